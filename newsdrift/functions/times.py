@@ -1,5 +1,7 @@
 """Time parsing and calendar expressions. None of them depends on the session's time zone."""
 
+from datetime import MAXYEAR, MINYEAR
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,7 +47,8 @@ def parse_feed_time(text: Column | str) -> Column:
     month_no = F.find_in_set(month, F.lit(",".join(MONTHS)))
     mail_time = F.concat_ws(" ", F.concat_ws("-", year, month_no, day), clock)
     local_time = F.coalesce(_to_time(F.regexp_extract(text, _ISO_TIME, 1)), _to_time(mail_time))
-    return local_time - F.make_dt_interval(mins=_minutes_ahead_of_utc(text))
+    in_utc = local_time - F.make_dt_interval(mins=_minutes_ahead_of_utc(text))
+    return F.when(F.year(in_utc).between(MINYEAR, MAXYEAR), in_utc)
 
 
 def parse_bar_time(text: Column | str) -> Column:

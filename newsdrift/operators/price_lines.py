@@ -74,14 +74,17 @@ def account_for_lines(downloads: DataFrame, universe: DataFrame, prices: DataFra
     )
     return (
         fates.unionByName(prices.select(*PRICE_KEY), allowMissingColumns=True)
-        .unionByName(universe.select("ticker"), allowMissingColumns=True)
+        .unionByName(universe.select("ticker", F.lit(True).alias("configured")), allowMissingColumns=True)
         .groupBy("ticker")
         .agg(
             F.count("fate").alias("n_lines"),
             *(F.count_if(F.col("fate") == fate).alias(f"n_{fate}") for fate in ("rejected", "inserted", "ignored")),
             F.count_if("is_restated").alias("n_restated"),
             F.max("date").alias("last_date"),
+            F.max("configured").alias("configured"),
         )
+        .where(F.col("configured") | (F.col("n_lines") > 0))
+        .drop("configured")
     )
 
 

@@ -1,6 +1,7 @@
 """Price lines landed as CSV files whose header rows differ."""
 
 import csv
+import re
 from collections import defaultdict
 from functools import reduce
 from typing import NamedTuple
@@ -60,7 +61,8 @@ def _files_by_columns(spark: SparkSession, folder: str) -> dict[tuple[str, ...],
 
 def _read_files(spark: SparkSession, paths: list[str], columns: tuple[str, ...]) -> DataFrame:
     schema = record(**{f"cell_{position}": STRING for position in range(len(columns))})
-    rows = spark.read.schema(schema).options(**CSV_OPTIONS).csv(paths)
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS).csv(literal_paths)
     cells = {"adj_close": F.lit(None)} | dict(zip(columns, map(F.col, schema.names)))
     return rows.select(
         *(cells[field.name].try_cast(field.dataType).alias(field.name) for field in PRICE_DOWNLOADS),

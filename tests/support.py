@@ -6,12 +6,14 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from newsdrift.queries.catalog import sql_of
 from newsdrift.schemas import TABLES
 
 
@@ -64,10 +66,10 @@ def write_rows(path: Path, schema: StructType, rows: list[dict]) -> str:
     return str(path)
 
 
-def write_data_dir(folder: Path, **tables: list[dict]) -> str:
-    """A data folder with the given rows; the tables that are left out are empty."""
-    for name, schema in TABLES.items():
-        write_rows(folder / f"{name}.parquet", schema, tables.get(name, []))
+def write_data_dir(folder: Path, only_given: bool = False, **tables: list[dict]) -> str:
+    """A data folder with the given rows. The other tables are empty, or with `only_given` absent."""
+    for name in tables if only_given else TABLES:
+        write_rows(folder / f"{name}.parquet", TABLES[name], tables.get(name, []))
     return str(folder)
 
 
@@ -87,7 +89,12 @@ def sql_rows(data_dir: str, sql: str) -> list[dict]:
         for name in TABLES:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = connection.sql(sql)
-        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+        columns = result.columns
+        return [dict(zip(columns, row)) for row in result.fetchall()]
+
+
+def sql_frame(data_dir: str, name: str) -> pd.DataFrame:
+    return pd.DataFrame(sql_rows(data_dir, sql_of(name)))
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
