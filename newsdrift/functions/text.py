@@ -92,6 +92,6 @@ def _decode_references(text: str) -> str:
 
 def _map_strings(convert: Callable[[str], str], column: Column | str) -> Column:
     def convert_strings(texts: pa.Array) -> pa.Array:
-        return pa.array([text and convert(text) for text in texts.to_pylist()], texts.type)
+        return pa.array([text and convert(text) for text in texts.to_numpy(zero_copy_only=False)], texts.type)
 
     return F.arrow_udf(convert_strings, STRING)(column)

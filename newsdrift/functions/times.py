@@ -5,7 +5,7 @@ from datetime import MAXYEAR, MINYEAR
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsdrift.functions.text import trim
+from newsdrift.functions.text import SPACE
 
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
@@ -30,35 +30,33 @@ _HOUR = r"(?:[01]\d|2[0-3])"
 _SIXTY = r"[0-5]\d"
 _DATE = rf"{_YEAR}-\d\d-\d\d"
 _CLOCK = f"{_HOUR}:{_SIXTY}:{_SIXTY}"
+_PADDING = f"[{SPACE}]*+"
 
-_ISO_TIME = rf"\A({_DATE}(?:\z|[T ]{_CLOCK}))(?:\.\d+)?(?:Z|[+-]{_HOUR}:{_SIXTY})?\z"
-_MAIL_TIME = (
-    rf"\A(?:[A-Za-z]+, *)?(\d\d?) +({'|'.join(MONTHS)}) +({_YEAR}) +({_HOUR}:{_SIXTY}(?::{_SIXTY})?)"
-    rf" +(?:[+-]{_HOUR}{_SIXTY}|{'|'.join(ZONE_HOURS)})\z"
-)
+_ISO_TIME = rf"{_DATE}(?:[T ]{_CLOCK}(?:\.\d+)?(?:Z|[+-]{_HOUR}:{_SIXTY})?)?"
+_MAIL_ZONE = f"[+-]{_HOUR}{_SIXTY}|{'|'.join(ZONE_HOURS)}"
+_MAIL_TIME = rf"\d\d? (?:{'|'.join(MONTHS)}) {_YEAR} {_HOUR}:{_SIXTY}(?::{_SIXTY})? (?:{_MAIL_ZONE})"
+_WEEKDAY = r"[A-Za-z]++, *+(?=\d\d? )"
+_FEED_TIME = rf"\A{_PADDING}(?:{_WEEKDAY})?({_ISO_TIME}|{_MAIL_TIME}){_PADDING}\z"
 _BAR_TIME = rf"\A{_DATE}(?: {_CLOCK})?\z"
-_ENTERED_TIME = rf"\A({_DATE}(?:\z|[T ]{_CLOCK}(?:\.\d{{1,6}})?))Z?\z"
+_ENTERED_TIME = rf"\A{_DATE}(?:[T ]{_CLOCK}(?:\.\d{{1,6}})?Z?)?\z"
 
 
-def parse_feed_time(text: Column | str) -> Column:
+def parse_feed_time(text: Column) -> Column:
     """A mail-style or ISO time in UTC and whole seconds; null if it is neither or names no real date."""
-    text = trim(text)
-    day, month, year, clock = (F.regexp_extract(text, _MAIL_TIME, group) for group in (1, 2, 3, 4))
-    month_no = F.find_in_set(month, F.lit(",".join(MONTHS)))
-    mail_time = F.concat_ws(" ", F.concat_ws("-", year, month_no, day), clock)
-    local_time = F.coalesce(_to_time(F.regexp_extract(text, _ISO_TIME, 1)), _to_time(mail_time))
-    in_utc = local_time - F.make_dt_interval(mins=_minutes_ahead_of_utc(text))
-    return F.when(F.year(in_utc).between(MINYEAR, MAXYEAR), in_utc)
+    # Mapping over an array of one keeps the match from being repeated wherever a part of it is used.
+    matched = F.array_remove(F.array(F.regexp_extract(text, _FEED_TIME, 1)), "")
+    in_utc = F.transform(matched, lambda time: F.when(time.substr(5, 1) == "-", _iso(time)).otherwise(_mail(time)))
+    return F.get(F.filter(in_utc, lambda time: F.year(time).between(MINYEAR, MAXYEAR)), 0)
 
 
-def parse_bar_time(text: Column | str) -> Column:
+def parse_bar_time(text: Column) -> Column:
     """A price file's `YYYY-MM-DD` with an optional ` HH:MM:SS`; null for anything else."""
-    return _to_time(F.regexp_extract(text, _BAR_TIME, 0))
+    return _to_time(F.when(text.rlike(_BAR_TIME), text))
 
 
-def parse_entered_time(text: Column | str) -> Column:
+def parse_entered_time(text: Column) -> Column:
     """A hand-entered UTC date with an optional time of day, kept to the microsecond; null for anything else."""
-    return _to_time(F.regexp_extract(text, _ENTERED_TIME, 1))
+    return _to_time(F.when(text.rlike(_ENTERED_TIME), text))
 
 
 def utc_time_of(instant: Column | str) -> Column:
@@ -92,12 +90,22 @@ def whole_seconds(time: Column) -> Column:
 
 
 def _to_time(text: Column) -> Column:
+    # A failing `try_cast` raises and catches an exception, so callers rule out what they can beforehand.
     return text.try_cast("timestamp_ntz")
 
 
-def _minutes_ahead_of_utc(text: Column) -> Column:
-    offset = F.regexp_substr(text, F.lit(r"[+-]\d\d:?\d\d\z"))
-    hhmm = F.replace(offset, F.lit(":")).cast("int")
-    zone_hours = F.str_to_map(F.lit(",".join(f"{zone}:{hours}" for zone, hours in ZONE_HOURS.items())))
-    named_hours = F.try_element_at(zone_hours, F.substring_index(text, " ", -1)).cast("int")
-    return F.coalesce(named_hours * 60, (hhmm / 100).cast("int") * 60 + hhmm % 100, F.lit(0))
+def _iso(time: Column) -> Column:
+    has_offset = (F.length(time) > 19) & time.substr(-6, 1).isin("+", "-")
+    return _minus_offset(time.substr(1, 19), F.when(has_offset, F.replace(time.substr(-6, 6), F.lit(":"))))
+
+
+def _mail(time: Column) -> Column:
+    day, month, year, clock, zone = (F.substring_index(F.substring_index(time, " ", n), " ", -1) for n in range(1, 6))
+    date = F.concat_ws("-", year, F.find_in_set(month, F.lit(",".join(MONTHS))), day)
+    offsets = F.str_to_map(F.lit(",".join(f"{name}:{hours}00" for name, hours in ZONE_HOURS.items())))
+    return _minus_offset(F.concat(date, F.lit(" "), clock), F.coalesce(F.try_element_at(offsets, zone), zone))
+
+
+def _minus_offset(local_time: Column, signed_hhmm: Column) -> Column:
+    hhmm = F.coalesce(signed_hhmm.cast("int"), F.lit(0))
+    return _to_time(local_time) - F.make_dt_interval(hours=(hhmm / 100).cast("int"), mins=hhmm % 100)

@@ -2,19 +2,23 @@
 
 Sorting all events of a ticker in one window would leave the busiest ticker to a single task. Here the events
 are first reduced to the distinct days they ask about, and the bars to one row per day. A ticker's window
-then holds at most one row per calendar day, however many articles or bars it has. The answers return to
-the events through an equi-join on ticker and day, which adaptive execution splits if one day is hot.
+then holds at most one row per calendar day, however many articles or bars it has.
+
+The answers return to the events through an equi-join, salted so that even one ticker's busiest day is spread
+over many tasks. Each day notes in a bit mask which salts its events have, and its answer is copied for those
+alone; so a quiet day costs no more than it would unsalted. Events are rows with `article_id`, `ticker` and `day`.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsdrift.functions.times import day_of, is_midnight
-
 KEY = ["ticker", "day"]
 
+_N_SALTS = 64
+_SALT = f"pmod(hash(article_id), {_N_SALTS})"
+
 
 def carry_forward(days: DataFrame, series: DataFrame) -> DataFrame:
     """Add `latest` to each of `days`: its ticker's last `series` row on or before its day, as a struct.
@@ -34,7 +38,8 @@ def carry_forward(days: DataFrame, series: DataFrame) -> DataFrame:
 
 def join_latest(events: DataFrame, series: DataFrame) -> DataFrame:
     """Like `carry_forward`, for any number of events per ticker and day."""
-    return events.join(carry_forward(events.select(*KEY).distinct(), series), KEY, "left")
+    days = _questions(events).groupBy(*KEY).agg(F.bit_or("salts").alias("salts"))
+    return _join_answers(events, carry_forward(days, series))
 
 
 def join_bars_around(
@@ -45,30 +50,41 @@ def join_bars_around(
     `before` is the last bar dated at or before that midnight. For each offset N, `after_N` is the first bar
     dated N or more calendar days later, however far off. A struct is null if there is no such bar.
     """
-    asked = events.where(F.col("day").isNotNull()).select(*KEY, F.lit(True).alias("is_asked"))
+
+    def bar_of_day(extreme: str) -> str:
+        # Aggregated field by field, since an aggregate over a struct would force a sort.
+        values = ", ".join(f"{extreme}_by({name}, date) AS {name}" for name in fields)
+        return f"if({extreme}(date) IS NULL, NULL, struct({extreme}(date) AS date, {values}))"
+
+    def nearest(bar: str, direction: str, days_away: int) -> str:
+        # A frame that only grows is evaluated in one pass, so the future is read in descending order.
+        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {days_away} PRECEDING"
+        return f"last({bar}) IGNORE NULLS OVER (PARTITION BY ticker ORDER BY day {direction} {frame})"
+
     days = (
-        bars.select("ticker", day_of("date").alias("day"), "date", *fields)
-        .unionByName(asked, allowMissingColumns=True)
+        bars.selectExpr("ticker", "date(date) AS day", "date", *fields)
+        .unionByName(_questions(events), allowMissingColumns=True)
         .groupBy(*KEY)
         .agg(
-            F.max("is_asked").alias("is_asked"),
-            _bar_of_day(F.min("date"), [F.min_by(name, "date").alias(name) for name in fields]).alias("first"),
-            _bar_of_day(F.max("date"), [F.max_by(name, "date").alias(name) for name in fields]).alias("last"),
+            F.expr("bit_or(salts) AS salts"),
+            F.expr(f"{bar_of_day('min')} AS first_bar"),
+            F.expr(f"{bar_of_day('max')} AS last_bar"),
         )
     )
-    by_ticker, day_no = Window.partitionBy("ticker"), F.unix_date("day")
+    starts_at_midnight = "first_bar.date = cast(day AS timestamp_ntz)"
+    before = f"if({starts_at_midnight}, first_bar, {nearest('last_bar', 'ASC', 1)}) AS before"
+    after = [f"{nearest('first_bar', 'DESC', offset)} AS after_{offset}" for offset in offsets]
+    return _join_answers(events, days.selectExpr(*KEY, "salts", before, *after))
 
-    def nearest(bar: str, order: Column, days_away: int) -> Column:
-        # A frame that only grows is evaluated in one pass, so the future is read in descending order.
-        frame = by_ticker.orderBy(order).rangeBetween(Window.unboundedPreceding, -days_away)
-        return F.last(bar, ignorenulls=True).over(frame)
 
-    before = F.when(is_midnight("first.date"), F.col("first")).otherwise(nearest("last", day_no.asc(), 1))
-    after = [nearest("first", day_no.desc(), offset).alias(f"after_{offset}") for offset in offsets]
-    answers = days.select(*KEY, "is_asked", before.alias("before"), *after).where("is_asked").drop("is_asked")
-    return events.join(answers, KEY, "left")
+def _questions(events: DataFrame) -> DataFrame:
+    return events.where("day IS NOT NULL").selectExpr(*KEY, f"shiftleft(1L, {_SALT}) AS salts")
 
 
-def _bar_of_day(date: Column, fields: list[Column]) -> Column:
-    # Aggregated field by field, since an aggregate over a struct would force a sort.
-    return F.when(date.isNotNull(), F.struct(date.alias("date"), *fields))
+def _join_answers(events: DataFrame, answers: DataFrame) -> DataFrame:
+    copies = (
+        answers.where("salts IS NOT NULL")
+        .selectExpr("*", f"explode(sequence(0, {_N_SALTS - 1})) AS salt")
+        .where("bit_get(salts, salt) = 1")
+    )
+    return events.selectExpr("*", f"{_SALT} AS salt").join(copies, [*KEY, "salt"], "left").drop("salt", "salts")

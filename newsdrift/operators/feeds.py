@@ -41,7 +41,9 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
 def with_publication_time(entries: DataFrame) -> DataFrame:
     """Add `published_at`, the first readable of three times, and `time_from`, which names the one taken."""
-    parsed = entries.withColumns({"_published": parse_feed_time("published"), "_updated": parse_feed_time("updated")})
+    parsed = entries.withColumn("_published", parse_feed_time(F.col("published"))).withColumn(
+        "_updated", F.when(F.col("_published").isNull(), parse_feed_time(F.col("updated")))
+    )
     time_from = (
         F.when(F.col("_published").isNotNull(), "published")
         .when(F.col("_updated").isNotNull(), "updated")

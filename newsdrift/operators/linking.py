@@ -34,25 +34,23 @@ def with_mentioned_tickers(articles: DataFrame, universe: DataFrame, use_body: b
 
 def mentions(articles: DataFrame, universe: DataFrame) -> DataFrame:
     """Every link of an article to a ticker, with the kinds of evidence and whether it needs no body."""
-    has_body = F.col("text") != ""
+    has_body = F.col("has_body")
     searched = with_phrase_hits(
-        articles,
+        articles.withColumn("has_body", F.col("text") != ""),
         phrases_of(universe),
         hits=search_text(),
         # Without a body the second search would only repeat the first.
         short_hits=search_form(F.when(has_body, F.concat_ws(" ", "title", "summary"))),
     )
-    short_tickers = F.when(has_body, F.col("short_hits.ticker")).otherwise(F.col("hits.ticker"))
-    evidence = F.concat(
-        F.transform("hits", lambda hit: _evidence(hit["ticker"], hit["kind"])),
-        F.transform(short_tickers, lambda ticker: _evidence(ticker, F.lit("short"))),
-    )
+    without_body = F.when(has_body, F.array_contains("short_hits.ticker", F.col("ticker"))).otherwise(True)
     return (
-        searched.select(F.col("id").alias("article_id"), F.inline(evidence))
-        .groupBy("article_id", "ticker")
+        # A plain `inline` would have Spark test for hits in a filter of its own, and so search twice.
+        searched.select("*", F.inline_outer("hits"))
+        .where(F.col("ticker").isNotNull())
+        .groupBy(F.col("id").alias("article_id"), "ticker")
         .agg(
             *(F.bool_or(F.col("kind") == kind).alias(f"by_{kind}") for kind in KINDS),
-            F.bool_or(F.col("kind") == "short").alias("without_body"),
+            F.bool_or(without_body).alias("without_body"),
         )
     )
 
@@ -111,7 +109,3 @@ def _names_of(universe: DataFrame) -> DataFrame:
 
 def _ticker_phrases(universe: DataFrame) -> DataFrame:
     return phrases_of(universe).select("ticker", "phrase").distinct()
-
-
-def _evidence(ticker: Column, kind: Column) -> Column:
-    return F.struct(ticker.alias("ticker"), kind.alias("kind"))

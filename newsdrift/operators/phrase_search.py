@@ -72,7 +72,7 @@ def _automaton_search(shared: Broadcast, entry_type: StructType):
         automaton = _build_automaton(shared.value.field("phrase").to_pylist())
         for texts in batches:
             found, offsets = [], [0]
-            for text in texts.to_pylist():
+            for text in texts.to_numpy(zero_copy_only=False):
                 if text and len(automaton):
                     found += _matching_entries(automaton, text)
                 offsets.append(len(found))

@@ -40,7 +40,7 @@ def judge_bars(bars: DataFrame, universe: DataFrame, lookback_days: int = LOOKBA
 
 def clean_lines(downloads: DataFrame, universe: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Every line with a typed date and values, and with its `verdict`."""
-    typed = {name: parse_number(F.col(name)) for name in BAR_VALUES} | {"date": parse_bar_time("date")}
+    typed = {name: parse_number(F.col(name)) for name in BAR_VALUES} | {"date": parse_bar_time(F.col("date"))}
     return judge_bars(downloads.withColumns(typed), universe, lookback_days)
 
 

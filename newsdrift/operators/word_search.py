@@ -92,7 +92,7 @@ def _search_batches(batches: Iterator[pa.Array], entries: pa.StructArray) -> Ite
     for texts in batches:
         split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts.fill_null("")))
         pieces = split.flatten().dictionary_encode()
-        words = [_word_of(piece) for piece in pieces.dictionary.to_pylist()]
+        words = [_word_of(piece) for piece in pieces.dictionary.to_numpy(zero_copy_only=False)]
         entry_of_word = np.array([entry_nos.get(word.lower(), -1) for word in words], np.int32)
 
         word_nos, starts = pieces.indices.to_numpy(), split.offsets.to_numpy()

@@ -58,7 +58,7 @@ def fix_dates(spark: SparkSession, fixes: str, store: str) -> dict:
 
 def winning_fixes(fixes: DataFrame) -> DataFrame:
     """For each article `id` with a readable fix, the `fix_id` and `new_time` of the one entered last."""
-    typed = fixes.withColumn("new_time", parse_entered_time("new_time")).withColumnRenamed("article_id", "id")
+    typed = fixes.withColumn("new_time", parse_entered_time(F.col("new_time"))).withColumnRenamed("article_id", "id")
     return last_per_key(typed.dropna(), ["id"], F.struct("entered_at", "fix_id")).drop("entered_at")
 
 

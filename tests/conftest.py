@@ -15,7 +15,6 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             # Not UTC, and with daylight saving time, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         }
