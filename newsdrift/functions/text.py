@@ -83,7 +83,7 @@ def _search_form(text: str) -> str:
 
 
 def _describe_emoji(text: str) -> str:
-    return _EMOJI.sub(lambda found: f" {unicodedata.name(found[0][0], '').lower()} ", text)
+    return text if text.isascii() else _EMOJI.sub(lambda found: f" {unicodedata.name(found[0][0], '').lower()} ", text)
 
 
 def _decode_references(text: str) -> str:

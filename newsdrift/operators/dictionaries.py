@@ -10,12 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_ENTRIES = 250_000
-MAX_ENTRY_BYTES = 1024
-MAX_BYTES = 16 * 2**20
+from newsdrift.limits import MAX_DICTIONARY_BYTES, MAX_DICTIONARY_ENTRIES, MAX_ENTRY_BYTES
 
 
-def fetch_if_small(dictionary: DataFrame, max_entries: int = MAX_ENTRIES) -> pa.StructArray | None:
+def fetch_if_small(dictionary: DataFrame, max_entries: int = MAX_DICTIONARY_ENTRIES) -> pa.StructArray | None:
     """The dictionary's rows in ascending order, or None if they are too many or too long to broadcast.
 
     At most `max_entries + 1` rows of `MAX_ENTRY_BYTES` each are fetched to find that out.
@@ -23,11 +21,16 @@ def fetch_if_small(dictionary: DataFrame, max_entries: int = MAX_ENTRIES) -> pa.
     texts = [name for name, kind in dictionary.dtypes if kind == "string"]
     entry = F.when(F.octet_length(F.concat_ws("", *texts)) <= MAX_ENTRY_BYTES, F.struct(*dictionary.columns))
     entries = dictionary.select(entry.alias("entry")).limit(max_entries + 1).toArrow()["entry"].combine_chunks()
-    if len(entries) > max_entries or entries.null_count or entries.nbytes > MAX_BYTES:
+    if len(entries) > max_entries or entries.null_count or entries.nbytes > MAX_DICTIONARY_BYTES:
         return None
     return entries.sort()
 
 
+def checksum(dictionary: DataFrame) -> int | None:
+    """A number that changes with the dictionary's distinct rows, and not with their order."""
+    return dictionary.distinct().agg(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()[0]
+
+
 def attach_joined_hits(
     rows: DataFrame, name: str, text: Column, find_hits: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

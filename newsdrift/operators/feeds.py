@@ -70,7 +70,7 @@ def articles_of_entries(entries: DataFrame, feeds: DataFrame, poll: str = "poll_
 
 def articles_of_documents(documents: DataFrame, feeds: DataFrame) -> DataFrame:
     """The article that each entry in the documents of the configured feeds would become."""
-    return articles_of_entries(parse_documents(documents), feeds, poll="document_id")
+    return articles_of_entries(parse_documents(distinct_documents(documents)), feeds, poll="document_id")
 
 
 def latest_wording(candidates: DataFrame, revisable: Sequence[str]) -> DataFrame:

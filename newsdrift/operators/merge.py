@@ -5,12 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsdrift.limits import MAX_BROADCAST_KEYS
 from newsdrift.schemas import CHANGE, DELETED, INSERTED, UNCHANGED, UPDATED
 from newsdrift.session import shuffle_partitions
 
-# Keys are broadcast as 8-byte hashes, so this many make a hash table of about 200 MB.
-MAX_BROADCAST_KEYS = 4_000_000
-
 _ID_LANES_PER_PARTITION = 16
 
 

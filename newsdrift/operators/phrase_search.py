@@ -4,18 +4,18 @@ A phrase matches where it occurs literally with a word boundary at both ends. A
 or underscore on exactly one side. Matches may overlap.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
 
 import ahocorasick
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from newsdrift.functions.text import WORD
-from newsdrift.operators.dictionaries import MAX_ENTRIES, attach_joined_hits, fetch_if_small
+from newsdrift.limits import MAX_DICTIONARY_ENTRIES
+from newsdrift.operators.dictionaries import attach_joined_hits, fetch_if_small
 
 # First words are hashed into this many slots, which bounds the one broadcast of the join plan.
 _SLOTS = 2**21
@@ -25,7 +25,7 @@ _FIRST_TO_LAST_WORD = f"(?s)[{WORD}](?:.*[{WORD}])?"
 
 
 def with_phrase_hits(
-    rows: DataFrame, dictionary: DataFrame, max_entries: int = MAX_ENTRIES, **texts: Column
+    rows: DataFrame, dictionary: DataFrame, max_entries: int = MAX_DICTIONARY_ENTRIES, **texts: Column
 ) -> DataFrame:
     """For each of `texts`, add a column with the dictionary rows whose `phrase` it holds, in ascending order.
 
@@ -36,7 +36,7 @@ def with_phrase_hits(
         for name, text in texts.items():
             rows = attach_joined_hits(rows, name, text, partial(_join_spans, dictionary))
         return rows
-    search = _automaton_search(rows.sparkSession.sparkContext.broadcast(entries), dictionary.schema)
+    search = _automaton_search(dictionary, entries)
     return rows.withColumns({name: search(text) for name, text in texts.items()})
 
 
@@ -67,18 +67,20 @@ def _join_spans(dictionary: DataFrame, texts: DataFrame) -> DataFrame:
     return spans.join(dictionary, "phrase").select("digest", F.struct(*dictionary.columns).alias("hit")).distinct()
 
 
-def _automaton_search(shared: Broadcast, entry_type: StructType):
-    def find_phrases(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = _build_automaton(shared.value.field("phrase").to_pylist())
-        for texts in batches:
-            found, offsets = [], [0]
-            for text in texts.to_numpy(zero_copy_only=False):
-                if text and len(automaton):
-                    found += _matching_entries(automaton, text)
-                offsets.append(len(found))
-            yield pa.ListArray.from_arrays(offsets, shared.value.take(pa.array(found, pa.int32())))
+def _automaton_search(dictionary: DataFrame, entries: pa.StructArray) -> Callable[[Column], Column]:
+    index = _build_automaton(entries.field("phrase").to_pylist()), entries
+    shared = dictionary.sparkSession.sparkContext.broadcast(index)
 
-    return F.arrow_udf(find_phrases, ArrayType(entry_type))
+    def find_phrases(texts: pa.Array) -> pa.Array:
+        automaton, known = shared.value
+        found, offsets = [], [0]
+        for text in texts.to_numpy(zero_copy_only=False):
+            if text and len(known):
+                found += _matching_entries(automaton, text)
+            offsets.append(len(found))
+        return pa.ListArray.from_arrays(offsets, known.take(pa.array(found, pa.int32())))
+
+    return F.arrow_udf(find_phrases, ArrayType(dictionary.schema.toNullable()))
 
 
 def _build_automaton(phrases: list[str]) -> ahocorasick.Automaton:

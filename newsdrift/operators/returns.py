@@ -116,22 +116,3 @@ def returns_over_trading_days(tags: DataFrame, prices: DataFrame) -> DataFrame:
         .withColumnRenamed("day", "base_day")
         .where(F.col(f"ret_{min(HORIZONS)}t").isNotNull())
     )
-
-
-def first_affected_days(bars: DataFrame, is_changed: Column) -> DataFrame:
-    """For each ticker with a changed bar, the first publication day `from_day` whose returns may differ now.
-
-    An article is settled if all its horizons end at or before an unchanged bar that precedes every changed
-    one. `from_day` is null if the ticker has no such bar.
-    """
-    first_changes = bars.where(is_changed).groupBy("ticker").agg(F.min("date").alias("first_change"))
-    settled_day = F.when((F.col("date") < F.col("first_change")) & is_finite("close"), day_of("date"))
-    from_day = F.date_sub(F.max(settled_day), max(HORIZONS) - 1)
-    return bars.join(first_changes, "ticker").groupBy("ticker").agg(from_day.alias("from_day"))
-
-
-def affected_rows(rows: DataFrame, first_days: DataFrame) -> DataFrame:
-    """The rows whose `ticker` and `published_at` lie in the range that `first_affected_days` gave."""
-    first_days = first_days.toDF("_ticker", "_from_day")
-    in_range = F.col("_from_day").isNull() | (day_of("published_at") >= F.col("_from_day"))
-    return rows.join(first_days, (F.col("ticker") == F.col("_ticker")) & in_range, "left_semi")

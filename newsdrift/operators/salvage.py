@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newsdrift.functions.feed_xml import entries_in
 from newsdrift.functions.text import decode_references, strip_markup, trim
+from newsdrift.schemas import ENTRY
 
 _ATTRIBUTES = r"(?:\s[^<>]*)?(?<!/)"
 _CDATA = r"<!\[CDATA\[.*?(?:\]\]>|\z)"
@@ -36,36 +37,31 @@ def salvage_entries(documents: DataFrame) -> DataFrame:
         F.posexplode(F.regexp_extract_all("body", F.lit(_ENTRY), 0)).alias("position", "entry"),
     ).withColumn("entry", F.regexp_replace("entry", _FOREIGN_PARTS, ""))
 
-    link = F.coalesce(_element("link"), F.regexp_extract("entry", _ATOM_LINK, 2))
+    link = F.coalesce(_element("link"), _null_if_empty(F.regexp_extract("entry", _ATOM_LINK, 2)))
     author = F.coalesce(_element("name", within=_element("author")), _element("author"), _element("dc:creator"))
     summary = F.coalesce(_element("description"), _element("summary"), _element("content(?::encoded)?"))
-    return fragments.select(
+    raw = fragments.select(
         "document_id",
         (F.col("position") + 1).alias("entry_seq"),
         "feed_seq",
         "fetched_at",
-        _value(link).alias("link"),
-        _wording(_element("title")).alias("title"),
-        _value(_element("pubDate|published")).alias("published"),
-        _value(_element("dc:date|updated")).alias("updated"),
-        _value(author).alias("author"),
-        _wording(summary).alias("summary"),
+        link.alias("link"),
+        _element("title").alias("title"),
+        _element("pubDate|published").alias("published"),
+        _element("dc:date|updated").alias("updated"),
+        author.alias("author"),
+        summary.alias("summary"),
         F.col("entry").rlike(_ENTRY_END).alias("is_complete"),
     ).dropna(how="all", subset=["link", "title", "summary"])
 
+    cleaners = dict.fromkeys(ENTRY.names, trim) | {"title": strip_markup, "summary": strip_markup}
+    return raw.withColumns({name: _null_if_empty(clean(decode_references(name))) for name, clean in cleaners.items()})
+
 
 def _element(name: str, within: Column | str = "entry") -> Column:
     """The raw content of the first whole element whose name matches; null if there is none or it is empty."""
     return _null_if_empty(F.regexp_extract(within, rf"(?s)<({name}){_ATTRIBUTES}>(.*?)</\1\s*>", 2))
 
 
-def _value(raw: Column) -> Column:
-    return _null_if_empty(trim(decode_references(raw)))
-
-
-def _wording(raw: Column) -> Column:
-    return _null_if_empty(strip_markup(decode_references(raw)))
-
-
 def _null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))

@@ -175,7 +175,8 @@ def _idiom_valence() -> Column:
     valences = F.create_map(*(F.lit(part) for idiom in IDIOMS.items() for part in idiom))
     lengths = sorted({len(idiom.split()) for idiom in IDIOMS})
     spans = [_span(-back, length) for length in lengths for back in range(length)]
-    return F.coalesce(*(F.try_element_at(valences, span) for span in spans))
+    may_be_part = _reads(0, *" ".join(IDIOMS).split())
+    return F.when(may_be_part, F.coalesce(*(F.try_element_at(valences, span) for span in spans)))
 
 
 def _reads(offset: int, *phrases: str) -> Column:

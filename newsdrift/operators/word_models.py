@@ -1,10 +1,12 @@
 """What single words say about the next day's return."""
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +24,15 @@ from newsdrift.scratch import materialize
 TEST_DAYS = 90
 
 # The wording model weighs the most frequent words, and only those with enough examples to learn from.
-VOCABULARY_SIZE = 50_000
+VOCABULARY_SIZE = 1000
 MIN_EXAMPLES_PER_WORD = 20
 
 # The prior spread of a word's weight in log-odds. Returns are noisy, so a word must earn its weight.
 WORD_PRIOR = 0.05
 
+# The fit of the token weights ends when a step gains less than this much of the summed loss.
+_LOSS_TOLERANCE = 1e-7
+
 _UNKNOWN = "cast(null as double)"
 
 
@@ -82,16 +87,20 @@ def fit_token_weights(articles: DataFrame, prices: DataFrame, lexicon: DataFrame
 
     counter = _word_counter(usage.select("token"), "tokens")
     # Spark averages the loss, so a penalty of 1/n on the raw features stands for 1 on the summed loss.
-    fitted = _regression(regParam=1 / n_examples, weightCol="n", tol=1e-10).fit(counter.transform(examples))
+    regression = LogisticRegression(labelCol="target", weightCol="n", standardization=False, regParam=1 / n_examples)
+    fitted = regression.setTol(_LOSS_TOLERANCE / n_examples).setMaxIter(500).fit(counter.transform(examples))
     weights = _as_lexicon(articles.sparkSession, counter, fitted.coefficients.toArray()).toDF("token", "weight")
-    return report.join(weights, "token", "left").fillna(0.0, ["weight"]).withColumn("intercept", F.lit(fitted.intercept))
+    weighted = report.join(weights, "token", "left").fillna(0.0, ["weight"])
+    return weighted.withColumn("intercept", F.lit(fitted.intercept))
 
 
 def predict_from_wording(model: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     """The chance of a next-day gain for the last `test_days`, from a model of the outcomes known before.
 
-    The model is logistic, in the sentiment and the presence of each frequent word. Only the words are held
-    back by a strong prior, so with little to learn it falls back on the sentiment baseline.
+    The log-odds are linear in the sentiment and the presence of each frequent word. Only the words are held
+    back by a strong prior, so with little to learn the model falls back on sentiment. Chances stay near the
+    base rate, where one Newton step all but solves a logistic fit; that step is a ridge regression, which
+    reads the examples once.
     """
     words = F.array_distinct(F.regexp_extract_all(search_form(wording()), F.lit(r"\p{L}+"), 0))
     examples = materialize(
@@ -101,8 +110,8 @@ def predict_from_wording(model: DataFrame, test_days: int = TEST_DAYS) -> DataFr
     training, test = examples.where(day_of("p1_date") < cut_day), examples.where(day_of("published_at") >= cut_day)
     columns = ["article_id", "ticker", "sentiment", "target"]
 
-    n_examples, n_positive = training.agg(F.count("*"), total("target")).first()
-    if not 0 < n_positive < n_examples:
+    n_examples, base_rate = training.agg(F.count("*"), F.avg("target")).first()
+    if base_rate in (None, 0, 1):
         return test.select(*columns, F.expr(_UNKNOWN).alias("probability"))
 
     counter = _word_counter(_frequent_words(training), "words").setOutputCol("word_counts")
@@ -110,12 +119,16 @@ def predict_from_wording(model: DataFrame, test_days: int = TEST_DAYS) -> DataFr
     # One penalty serves all features; scaling the sentiment up leaves it with the baseline's own.
     loud_sentiment = F.col("sentiment") / WORD_PRIOR
     features = assembler.transform(counter.transform(training.withColumn("loud_sentiment", loud_sentiment)))
-    fitted = _regression(regParam=1 / (WORD_PRIOR**2 * n_examples), tol=1e-7).fit(features)
+    variance = base_rate * (1 - base_rate)
+    # Spark averages the loss and divides the penalty by the target's standard deviation.
+    penalty = 1 / (WORD_PRIOR**2 * math.sqrt(variance) * n_examples)
+    fitted = LinearRegression(labelCol="target", solver="normal", standardization=False, regParam=penalty).fit(features)
 
     sentiment_weight, *word_weights = fitted.coefficients.toArray().tolist()
     weighed = with_valence_sum(test, F.concat_ws(" ", "words"), _as_lexicon(model.sparkSession, counter, word_weights))
-    log_odds = fitted.intercept + sentiment_weight * loud_sentiment + F.col("valence_sum")
-    return weighed.select(*columns, F.round(1 / (1 + F.exp(-log_odds)), 6).alias("probability"))
+    expected_target = fitted.intercept + sentiment_weight * loud_sentiment + F.col("valence_sum")
+    log_odds = math.log(base_rate / (1 - base_rate)) + (expected_target - base_rate) / variance
+    return weighed.select(*columns, F.round(1 / (1 + F.exp(-log_odds)), 8).alias("probability"))
 
 
 def _frequent_words(examples: DataFrame) -> DataFrame:
@@ -132,7 +145,3 @@ def _word_counter(vocabulary: DataFrame, column: str) -> CountVectorizerModel:
 
 def _as_lexicon(spark: SparkSession, counter: CountVectorizerModel, weights: Sequence[float]) -> DataFrame:
     return spark.createDataFrame(pa.table({"token": counter.vocabulary, "valence": weights}))
-
-
-def _regression(**settings) -> LogisticRegression:
-    return LogisticRegression(labelCol="target", family="binomial", standardization=False, maxIter=500, **settings)

@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from newsdrift.functions.text import SPACE
-from newsdrift.operators.dictionaries import MAX_ENTRIES, attach_joined_hits, fetch_if_small
+from newsdrift.limits import MAX_DICTIONARY_ENTRIES
+from newsdrift.operators.dictionaries import attach_joined_hits, fetch_if_small
 from newsdrift.schemas import DOUBLE, INT, STRING, record
 
 MIN_STRIPPED_LENGTH = 3
 
 
 def with_known_words(
-    rows: DataFrame, text: Column, vocabulary: DataFrame, max_entries: int = MAX_ENTRIES
+    rows: DataFrame, text: Column, vocabulary: DataFrame, max_entries: int = MAX_DICTIONARY_ENTRIES
 ) -> DataFrame:
     """Add `words`: for each word that has a token, its `position`, the `word` as written and the token's row.
 
@@ -47,7 +48,7 @@ def with_known_words(
 
 
 def with_valence_sum(
-    rows: DataFrame, text: Column, lexicon: DataFrame, max_entries: int = MAX_ENTRIES
+    rows: DataFrame, text: Column, lexicon: DataFrame, max_entries: int = MAX_DICTIONARY_ENTRIES
 ) -> DataFrame:
     """Add `valence_sum`: the summed `valence` of all words that have a token in the lexicon."""
     entries = fetch_if_small(lexicon, max_entries)

@@ -1,4 +1,8 @@
-"""Building the returns, sentiment and model datasets from the store."""
+"""Building the returns, sentiment and model datasets from the store.
+
+Each dataset notes what it was built from. With `skip_if_current`, a job whose sources have not changed since
+leaves the dataset as it is and reports `skipped`.
+"""
 
 from collections.abc import Sequence
 
@@ -6,35 +10,32 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from newsdrift.operators.diagnostics import explain_no_match
+from newsdrift.operators.dictionaries import checksum
 from newsdrift.operators.merge import differences
-from newsdrift.operators.returns import affected_rows, first_affected_days, forward_returns
+from newsdrift.operators.returns import forward_returns
 from newsdrift.operators.sentiment import score_articles
 from newsdrift.operators.sentiment_rules import score_with_all_rules
+from newsdrift.operators.staleness import StaleRange
 from newsdrift.operators.tags import per_tag
 from newsdrift.schemas import CHANGE, CHANGES, FORWARD_RETURNS, LEXICON, RETURNS, RULE_WORDS, UNCHANGED
-from newsdrift.scratch import materialize
 from newsdrift.sources.inputs import read_dataset, read_input
 from newsdrift.sources.store import article_table, price_table, returns_table, sentiment_table
 from newsdrift.sources.table import Table
 
-# Notes on a table of returns: the versions of the store's tables that it reflects.
-_ARTICLES_SEEN = "articles_version"
-_PRICES_SEEN = "prices_version"
-
 
-def build_returns(spark: SparkSession, store: str, output: str) -> dict:
+def build_returns(spark: SparkSession, store: str, output: str, skip_if_current: bool = False) -> dict:
     """Replace the returns dataset, ordered by ticker and publication time.
 
     If no article has a return, the old dataset stays and the counts come with `diagnostics` on why.
     """
     articles, prices = article_table(spark, store).require(), price_table(spark, store).require()
+    dataset, sources = returns_table(spark, output), {"articles": articles.write_id, "prices": prices.version}
+    if skip_if_current and dataset.notes == sources:
+        return {"skipped": True}
+
     returns = forward_returns(per_tag(articles.read(), repeats=True), prices.read()).select(*RETURNS.names)
-    n_rows = returns_table(spark, output).replace(
-        # The id lets the sort split even one ticker's articles of one instant over several tasks.
-        returns.orderBy("ticker", "published_at", "article_id"),
-        unless_empty=True,
-        notes={_ARTICLES_SEEN: articles.version, _PRICES_SEEN: prices.version},
-    )
+    # The id lets the sort split even one ticker's articles of one instant over several tasks.
+    n_rows = dataset.replace(returns.orderBy("ticker", "published_at", "article_id"), unless_empty=True, notes=sources)
     counts = {"rows": n_rows, "missing_time": articles.read().where(F.col("published_at").isNull()).count()}
     if n_rows == 0:
         counts["diagnostics"] = [row.asDict() for row in explain_no_match(articles.read(), prices.read()).collect()]
@@ -47,34 +48,53 @@ def update_returns(spark: SparkSession, store: str, output: str) -> dict:
     If the dataset is absent, or the articles have changed as well, it is built anew.
     """
     articles, dataset = article_table(spark, store).require(), returns_table(spark, output)
-    if dataset.notes.get(_ARTICLES_SEEN) != articles.version:
+    if dataset.notes.get("articles") != articles.write_id:
         return build_returns(spark, store, output)
     return catch_up_with_prices(dataset, per_tag(articles.read(), repeats=True), price_table(spark, store).require())
 
 
 def catch_up_with_prices(returns: Table, tags: DataFrame, prices: Table) -> dict:
     """Merge into a table of returns what follows from the bars written since it was last brought up to date."""
-    last_seen = returns.notes.get(_PRICES_SEEN, 0)
+    last_seen = returns.notes.get("prices", 0)
     if last_seen == prices.version:
         return dict.fromkeys(CHANGES, 0)
-    first_days = materialize(first_affected_days(prices.read_with_changes(last_seen), F.col(CHANGE) != UNCHANGED))
-    fresh = forward_returns(affected_rows(tags, first_days), prices.read().join(first_days, "ticker", "left_semi"))
-    changes = differences(fresh, affected_rows(returns.read(), first_days), returns.key, FORWARD_RETURNS.names)
-    return returns.merge(changes, notes={_PRICES_SEEN: prices.version})
-
-
-def build_sentiment(spark: SparkSession, store: str, lexicon: str, output: str, rule_words: str | None = None) -> dict:
+    stale = StaleRange(prices.read_with_changes(last_seen), is_changed=F.col(CHANGE) != UNCHANGED)
+    fresh = forward_returns(stale.published_within(tags), stale.bars_needed(prices.read()))
+    changes = differences(fresh, stale.published_within(returns.read()), returns.key, FORWARD_RETURNS.names)
+    return returns.merge(changes, notes={"prices": prices.version})
+
+
+def build_sentiment(
+    spark: SparkSession,
+    store: str,
+    lexicon: str,
+    output: str,
+    rule_words: str | None = None,
+    skip_if_current: bool = False,
+) -> dict:
     """Replace the sentiment dataset, even by an empty one. With `rule_words`, the context rules apply."""
-    articles, valences = article_table(spark, store).require().read(), read_input(spark, lexicon, LEXICON)
-    scored = score_articles(articles, valences)
+    articles, dataset = article_table(spark, store).require(), sentiment_table(spark, output)
+    valences = read_input(spark, lexicon, LEXICON)
+    kinds = read_input(spark, rule_words, RULE_WORDS) if rule_words else None
+    sources = {}
+    if skip_if_current:
+        sources = {"articles": articles.write_id, "lexicon": checksum(valences), "rules": kinds and checksum(kinds)}
+        if dataset.notes == sources:
+            return {"skipped": True}
+
+    scored = score_articles(articles.read(), valences)
     if rule_words:
-        in_context = score_with_all_rules(articles, valences, read_input(spark, rule_words, RULE_WORDS))
-        scored = scored.drop("sentiment").join(in_context, "article_id")
-    return {"scored": sentiment_table(spark, output).replace(scored)}
+        scored = scored.drop("sentiment").join(score_with_all_rules(articles.read(), valences, kinds), "article_id")
+    return {"scored": dataset.replace(scored, notes=sources)}
 
 
 def build_model(
-    spark: SparkSession, returns: str, sentiment: str, output: str, require: Sequence[str] = ("sentiment", "ret_1d")
+    spark: SparkSession,
+    returns: str,
+    sentiment: str,
+    output: str,
+    require: Sequence[str] = ("sentiment", "ret_1d"),
+    skip_if_current: bool = False,
 ) -> dict:
     """Replace the model dataset: every returns row beside its article's sentiment.
 
@@ -83,7 +103,13 @@ def build_model(
     """
     rows = read_dataset(spark, returns, ["article_id"])
     scores = read_dataset(spark, sentiment, ["article_id", "sentiment"]).select("article_id", "sentiment")
+    # Plain Parquet has no write id, so a dataset built from it never counts as current.
+    write_ids = [Table(spark, source).write_id for source in (returns, sentiment)]
+    dataset, sources = Table(spark, output), {"datasets": write_ids, "require": list(require)}
+    if skip_if_current and all(write_ids) and dataset.notes == sources:
+        return {"skipped": True}
+
     joined = Observation()
     complete = rows.join(scores, "article_id").observe(joined, F.count("*").alias("n")).dropna(subset=list(require))
-    n_kept = Table(spark, output).replace(complete)
+    n_kept = dataset.replace(complete, notes=sources)
     return {"kept": n_kept, "dropped": joined.get["n"] - n_kept}

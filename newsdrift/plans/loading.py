@@ -10,9 +10,6 @@ from newsdrift.schemas import CHANGE, INSERTED, UPDATED
 from newsdrift.scratch import materialize
 from newsdrift.sources.table import Table
 
-# Below this size, shuffling the table costs less than finding out whether that can be avoided.
-SMALL_TABLE_BYTES = 256 * 2**20
-
 
 def insert_unseen(table: Table, candidates: DataFrame, key: Sequence[str]) -> int:
     """Insert the candidate with the first `arrival` of every key that the table lacks; return their number."""
@@ -55,7 +52,7 @@ def merge_keeping_ids(table: Table, changes: DataFrame, key: Sequence[str]) -> d
 
 
 def _prepare_join(table: Table, batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    if table.size_in_bytes <= SMALL_TABLE_BYTES:
+    if not table.is_large:
         return batch, table.read()
     batch = materialize(batch)
     return batch, narrow_to_batch(table.read(), batch, key)

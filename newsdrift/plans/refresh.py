@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from newsdrift.plans.datasets import build_model, build_returns, build_sentiment
 from newsdrift.plans.ingest import ingest_documents, ingest_entries
-from newsdrift.plans.maintenance import create_store
+from newsdrift.plans.maintenance import compact_if_needed, create_store
 from newsdrift.plans.price_loads import load_downloads, load_frames
 from newsdrift.plans.tagging import tag_untagged
 from newsdrift.sources import files
@@ -20,7 +20,8 @@ def refresh(spark: SparkSession, inputs: str, output: str) -> dict:
     """Ingest, tag, load prices and rebuild the three datasets; return the counts of every stage.
 
     `inputs` is a data folder. `output` holds the store and the datasets `returns`, `sentiment` and `model`.
-    A new store starts from the `articles` and `prices` among the inputs, if there are any.
+    If there is no store yet, it starts from the `articles` and `prices` among the inputs, if any, and refers to
+    their files from then on; `create_store` makes one with files of its own.
     """
     return dict(refresh_stages(spark, inputs, output))
 
@@ -50,19 +51,24 @@ def _stages(spark: SparkSession, inputs: str, store: str) -> dict[str, Callable[
             return {"inserted": 0}
         return job(spark, landed(config), landed(name), store)
 
+    def tag() -> dict:
+        counts = tag_untagged(spark, landed("universe"), store)
+        compact_if_needed(article_table(spark, store))
+        return counts
+
     def combine() -> dict:
         if not returns_table(spark, returns).exists:
             return {"kept": 0, "dropped": 0}
-        return build_model(spark, returns, sentiment, model)
+        return build_model(spark, returns, sentiment, model, skip_if_current=True)
 
     return {
         "ingest_documents": partial(load_if_landed, ingest_documents, "feeds", "feed_documents"),
         "ingest_entries": partial(load_if_landed, ingest_entries, "feeds", "feed_entries"),
-        "tag": partial(tag_untagged, spark, landed("universe"), store),
+        "tag": tag,
         "load_frames": partial(load_if_landed, load_frames, "universe", "price_frames"),
         "load_downloads": partial(load_if_landed, load_downloads, "universe", "price_downloads"),
-        "returns": partial(build_returns, spark, store, returns),
-        "sentiment": partial(build_sentiment, spark, store, landed("lexicon"), sentiment),
+        "returns": partial(build_returns, spark, store, returns, skip_if_current=True),
+        "sentiment": partial(build_sentiment, spark, store, landed("lexicon"), sentiment, skip_if_current=True),
         "model": combine,
     }
 

@@ -15,7 +15,7 @@ def stream_ingest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that a stream of the landed entries adds to the store."""
     trial = Trial(spark, data_dir, "articles")
     entries, feeds = tables(spark, data_dir, "feed_entries", "feeds")
-    replay(entries, partial(loads.ingest_entries, feeds=feeds, store=trial.store))
+    replay(entries, "poll_id", partial(loads.ingest_entries, feeds=feeds, store=trial.store))
     added = trial.read("articles").where(was_written())
     return added.select("url", "source", "title", "published_at", "author", "summary")
 
@@ -24,7 +24,7 @@ def stream_load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that a stream of the landed price lines adds to the store."""
     trial = Trial(spark, data_dir, "prices")
     downloads, universe = tables(spark, data_dir, "price_downloads", "universe")
-    replay(downloads, partial(loads.load_downloads, universe=universe, store=trial.store))
+    replay(downloads, "download_id", partial(loads.load_downloads, universe=universe, store=trial.store))
     return trial.read("prices").where(was_written()).drop("id", CHANGE)
 
 
@@ -33,7 +33,7 @@ def stream_tag_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, data_dir, "articles")
     documents, *lookups = tables(spark, data_dir, "feed_documents", "feeds", "universe", "lexicon")
     signals = trial.output("signals")
-    replay(documents, lambda stream: loads.signal_documents(stream, *lookups, trial.store, signals))
+    replay(documents, "document_id", lambda stream: loads.signal_documents(stream, *lookups, trial.store, signals))
     return loads.read_signals(spark, signals)
 
 
@@ -42,7 +42,7 @@ def stream_ticker_sentiment_windows(spark: SparkSession, data_dir: str) -> DataF
     trial = Trial(spark, data_dir)
     articles, lexicon = tables(spark, data_dir, "articles", "lexicon")
     job = partial(aggregates.track_windows, lexicon=lexicon, output=trial.output("windows"))
-    replay(articles, job)
+    replay(articles, "id", job)
     return aggregates.read_windows(spark, trial.output("windows"))
 
 
@@ -51,7 +51,7 @@ def stream_running_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, data_dir)
     articles, prices, lexicon = tables(spark, data_dir, "articles", "prices", "lexicon")
     job = partial(aggregates.track_correlation, prices=prices, lexicon=lexicon, output=trial.output("correlation"))
-    replay(articles, job)
+    replay(articles, "id", job)
     return aggregates.read_correlation(spark, trial.output("correlation"))
 
 
@@ -60,5 +60,5 @@ def stream_maturing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, data_dir)
     prices, articles = tables(spark, data_dir, "prices", "articles")
     job = partial(maturing.mature_returns, articles=articles, output=trial.output("maturing"))
-    replay(prices, job)
+    replay(prices, "date", job)
     return maturing.read_matured_returns(spark, trial.output("maturing"))

@@ -8,18 +8,22 @@ changed or deleted, so a DataFrame read earlier keeps showing the version it was
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from newsdrift.limits import MAX_BROADCAST_KEYS, SMALL_TABLE_BYTES
 from newsdrift.schemas import CHANGE, CHANGES, DELETED, INSERTED, LONG, STRING, UNCHANGED, UPDATED, record
 from newsdrift.sources import files
 
-# Stored with every row: the version of the table that wrote it.
+# Stored with every row, beside its `_change`: the version of the table that wrote it.
 VERSION = "_version"
 
+# Beyond this many folders, the smaller half are written together as one.
+MAX_FOLDERS = 32
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -30,16 +34,12 @@ class WriteConflict(RuntimeError):
     """Another job wrote to the table after this one opened it. Running the job again is safe."""
 
 
-@dataclass(frozen=True)
-class _Manifest:
-    version: int = 0
-    schema: dict | None = None
-    key: list[str] = field(default_factory=list)
-    folders: list[str] = field(default_factory=list)
-    # Those of the folders whose rows update or delete earlier ones.
-    revising: list[str] = field(default_factory=list)
-    size_in_bytes: int = 0
-    notes: dict = field(default_factory=dict)
+class _Folder(NamedTuple):
+    # A name inside the table's location, or the absolute location of rows that the table started from.
+    path: str
+    n_bytes: int
+    # The number of its rows that update or delete earlier ones.
+    n_revisions: int = 0
 
 
 class Table:
@@ -47,22 +47,19 @@ class Table:
 
     `schema` declares the columns, and `key` those by which updates and deletions find their rows. Where
     either is left out, it is the one that the table was written with.
+
+    `version` counts the completed writes, and `write_id` tells the last one from any other write to any table.
+    `notes` holds what jobs recorded together with their writes, such as how far they had come.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, schema: StructType | None = None, key: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, location: str, schema: StructType | None = None, key: Sequence[str] = ()):
         self.spark = spark
         self.location = location.rstrip("/")
         self._declared_schema = schema
         latest = files.last_matching(spark, f"{self.location}/_manifests/*.json")
-        self._manifest = _Manifest(**json.loads(files.read_text(spark, latest))) if latest else _Manifest()
-        self.key = list(key) or self._manifest.key
-
-    @property
-    def version(self) -> int:
-        """The number of completed writes."""
-        return self._manifest.version
+        manifest = json.loads(files.read_text(spark, latest)) if latest else {}
+        self.key = list(key) or manifest.get("key", [])
+        self._take_state(manifest)
 
     @property
     def exists(self) -> bool:
@@ -72,17 +69,17 @@ class Table:
     @property
     def schema(self) -> StructType:
         """The columns that `read` gives."""
-        return self._declared_schema or StructType.fromJson(self.require()._manifest.schema)
+        return self._declared_schema or self.require()._written_schema
 
     @property
-    def size_in_bytes(self) -> int:
-        """The size of the files in use."""
-        return self._manifest.size_in_bytes
+    def is_large(self) -> bool:
+        """Whether it is worth some effort to keep the table out of a shuffle."""
+        return sum(folder.n_bytes for folder in self._folders) > SMALL_TABLE_BYTES
 
     @property
-    def notes(self) -> dict:
-        """What jobs recorded together with their writes, such as how far they had come."""
-        return self._manifest.notes
+    def needs_compaction(self) -> bool:
+        """Whether so many rows were updated or deleted that every read shuffles the table."""
+        return sum(folder.n_revisions for folder in self._folders) > MAX_BROADCAST_KEYS
 
     def require(self) -> "Table":
         """This table; raises FileNotFoundError if it was never completely written."""
@@ -100,25 +97,20 @@ class Table:
         return self._current_rows().withColumn(CHANGE, change).drop(VERSION)
 
     def start_from(self, source: str) -> None:
-        """Begin a new table with the rows of a Parquet location or another table, without copying them."""
+        """Begin a new table with the rows of a Parquet location or another table, whose files must then stay."""
         if self.exists:
             raise FileExistsError(f"There is already a table at {self.location}")
         origin = Table(self.spark, files.absolute(self.spark, source))
-        if origin.exists:
-            folders = [origin._locate(folder) for folder in origin._manifest.folders]
-            revising = [origin._locate(folder) for folder in origin._manifest.revising]
-            size = origin.size_in_bytes
-        else:
-            folders, revising, size = [origin.location], [], files.size_in_bytes(self.spark, source)
-        self._publish(origin.version + 1, self.schema, folders=folders, revising=revising, size_in_bytes=size)
+        borrowed = [folder._replace(path=origin._locate(folder.path)) for folder in origin._folders]
+        self.version = origin.version
+        self._publish(borrowed if origin.exists else [self._measure(origin.location)], self.schema, {})
 
     def replace(self, rows: DataFrame, *, unless_empty: bool = False, notes: dict | None = None) -> int:
         """Make `rows` the whole content and return their number."""
         schema = self._declared_schema or rows.schema
         folder, counts = self._write(rows.withColumn(CHANGE, F.lit(INSERTED)), schema)
         if counts[INSERTED] or not unless_empty:
-            size = files.size_in_bytes(self.spark, self._locate(folder))
-            self._publish(self.version + 1, schema, folders=[folder], size_in_bytes=size, notes=notes or {})
+            self._publish([folder], schema, notes or {})
         return counts[INSERTED]
 
     def append(self, rows: DataFrame) -> int:
@@ -132,65 +124,85 @@ class Table:
     def merge(self, changes: DataFrame, notes: dict | None = None) -> dict[str, int]:
         """Apply rows whose `_change` column holds one of `CHANGES`, and return how many there were of each."""
         folder, counts = self._write(changes, self.schema)
-        revising = [folder] if counts[UPDATED] or counts[DELETED] else []
-        added = [folder] if counts[INSERTED] or revising else []
+        added = [folder] if counts[INSERTED] or folder.n_revisions else []
         if added or notes or not self.exists:
-            old = self._manifest
-            self._publish(
-                old.version + 1,
-                self._widest_schema(),
-                folders=old.folders + added,
-                revising=old.revising + revising,
-                size_in_bytes=old.size_in_bytes + files.size_in_bytes(self.spark, self._locate(folder)),
-                notes=old.notes | (notes or {}),
-            )
+            # Columns that only other writers declare stay known, so that rewriting rows never loses them.
+            undeclared = [column for column in self._written_schema if column.name not in self.schema.names]
+            schema = StructType([*self.schema, *undeclared])
+            self._publish(self._at_most_a_few(self._folders + added, schema), schema, self.notes | (notes or {}))
         return counts
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of unfinished writes, for the owner to remove when no job runs."""
         names = files.names_matching(self.spark, f"{self.location}/rows-*")
-        return [self._locate(name) for name in sorted(set(names) - set(self._manifest.folders))]
+        in_use = {folder.path for folder in self._folders}
+        return [self._locate(name) for name in names if name not in in_use]
 
     def _current_rows(self) -> DataFrame:
-        rows = self._scan(self._manifest.folders)
-        if not self._manifest.revising:
+        rows = self._scan(self._folders, self.schema)
+        revising = [folder for folder in self._folders if folder.n_revisions]
+        if not revising:
             return rows
-        revisions = self._scan(self._manifest.revising).where(F.col(CHANGE) != INSERTED)
+        revisions = self._scan(revising, self.schema).where(F.col(CHANGE) != INSERTED).select(*self.key, VERSION)
+        if self.is_large and not self.needs_compaction:
+            revisions = F.broadcast(revisions)
         same_key = [rows[name] == revisions[name] for name in self.key]
         is_later = revisions[VERSION] > F.coalesce(rows[VERSION], F.lit(0))
         return rows.join(revisions, [*same_key, is_later], "left_anti").where(~F.col(CHANGE).eqNullSafe(DELETED))
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = record(self.schema, **{CHANGE: STRING, VERSION: LONG})
-        if not folders:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self._locate, folders))
+    def _scan(self, folders: list[_Folder], schema: StructType) -> DataFrame:
+        stored = record(schema, **{CHANGE: STRING, VERSION: LONG})
+        paths = [self._locate(folder.path) for folder in folders]
+        return self.spark.read.schema(stored).parquet(*paths) if paths else no_rows(self.spark, stored)
 
-    def _write(self, changes: DataFrame, schema: StructType) -> tuple[str, dict[str, int]]:
-        version = self.version + 1
-        folder = f"rows-{version:010d}-{uuid.uuid4().hex[:12]}"
-        counts = Observation()
+    def _write(self, changes: DataFrame, schema: StructType) -> tuple[_Folder, dict[str, int]]:
+        path, counts = self._new_path(), Observation()
         (
-            changes.select(*schema.names, CHANGE, F.lit(version).cast(LONG).alias(VERSION))
-            .observe(counts, *(F.count_if(F.col(CHANGE) == change).alias(change) for change in CHANGES))
+            changes.select(*schema.names, CHANGE, F.lit(self.version + 1).cast(LONG).alias(VERSION))
+            .observe(counts, *(F.expr(f"count_if({CHANGE} = '{change}') AS {change}") for change in CHANGES))
             .where(F.col(CHANGE) != UNCHANGED)
-            .write.parquet(self._locate(folder))
+            .write.parquet(self._locate(path))
         )
-        return folder, counts.get
-
-    def _publish(self, version: int, schema: StructType, **content) -> None:
-        manifest = _Manifest(version, schema.jsonValue(), self.key, **content)
-        name = f"{self.location}/_manifests/{version:010d}.json"
+        n_rows = counts.get
+        return self._measure(path, n_rows[UPDATED] + n_rows[DELETED]), n_rows
+
+    def _at_most_a_few(self, folders: list[_Folder], schema: StructType) -> list[_Folder]:
+        """Rows keep their `_change` and `_version`, so joining folders changes nothing that is read."""
+        if len(folders) <= MAX_FOLDERS:
+            return folders
+        by_size = sorted(folders, key=lambda folder: folder.n_bytes, reverse=True)
+        kept, joined, path = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :], self._new_path()
+        self._scan(joined, schema).write.parquet(self._locate(path))
+        return [*kept, self._measure(path, sum(folder.n_revisions for folder in joined))]
+
+    def _publish(self, folders: list[_Folder], schema: StructType, notes: dict) -> None:
+        manifest = {
+            "version": self.version + 1,
+            "write_id": uuid.uuid4().hex,
+            "schema": schema.jsonValue(),
+            "key": self.key,
+            "folders": [folder._asdict() for folder in folders],
+            "notes": notes,
+        }
+        name = f"{self.location}/_manifests/{manifest['version']:010d}.json"
         try:
-            files.publish_text(self.spark, name, json.dumps(asdict(manifest)))
+            files.publish_text(self.spark, name, json.dumps(manifest))
         except FileExistsError as error:
             raise WriteConflict(f"{self.location} was changed by another job") from error
-        self._manifest = manifest
+        self._take_state(manifest)
+
+    def _take_state(self, manifest: dict) -> None:
+        self.version = manifest.get("version", 0)
+        self.write_id = manifest.get("write_id")
+        self.notes = manifest.get("notes", {})
+        self._folders = [_Folder(**folder) for folder in manifest.get("folders", [])]
+        self._written_schema = StructType.fromJson(manifest.get("schema", {"fields": []}))
+
+    def _new_path(self) -> str:
+        return f"rows-{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
 
-    def _widest_schema(self) -> StructType:
-        """The declared columns and any others that earlier writes stored, so that a compaction keeps all."""
-        written = StructType.fromJson(self._manifest.schema) if self.exists else []
-        return StructType([*self.schema, *(extra for extra in written if extra.name not in self.schema.names)])
+    def _measure(self, path: str, n_revisions: int = 0) -> _Folder:
+        return _Folder(path, files.size_in_bytes(self.spark, self._locate(path)), n_revisions)
 
-    def _locate(self, folder: str) -> str:
-        return folder if "/" in folder else f"{self.location}/{folder}"
+    def _locate(self, path: str) -> str:
+        return path if "/" in path else f"{self.location}/{path}"

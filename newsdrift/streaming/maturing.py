@@ -8,6 +8,7 @@ from newsdrift.operators.merge import first_per_key
 from newsdrift.operators.tags import per_tag
 from newsdrift.plans.datasets import catch_up_with_prices
 from newsdrift.plans.loading import unseen
+from newsdrift.plans.maintenance import compact_if_needed
 from newsdrift.schemas import DOUBLE, FORWARD_RETURNS, HORIZONS, LONG, PRICE_KEY, RETURNS_KEY, STRING, TIME, record
 from newsdrift.sources.table import Table
 
@@ -26,7 +27,9 @@ def mature_returns(bars: DataFrame, articles: DataFrame, output: str) -> DataStr
     def merge(batch: DataFrame, _batch_id: int) -> None:
         closes = Table(spark, f"{output}/closes", _CLOSES, PRICE_KEY)
         closes.append(unseen(closes, first_per_key(batch.select(*_CLOSES.names), PRICE_KEY, "id"), PRICE_KEY))
-        catch_up_with_prices(_returns_table(spark, output), tags, closes)
+        returns = _returns_table(spark, output)
+        catch_up_with_prices(returns, tags, closes)
+        compact_if_needed(returns)
 
     return bars.writeStream.foreachBatch(merge)
 

@@ -44,16 +44,17 @@ def once_per_batch(
     return stream.writeStream.foreachBatch(add_unless_counted)
 
 
-def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], waves: int = 3) -> None:
+def replay(rows: DataFrame, order: str, job: Callable[[DataFrame], DataStreamWriter], waves: int = 3) -> None:
     """Feed all rows of a table through a job, to fill its tables from history.
 
-    Rows are dealt to the waves by a hash, so they arrive in no particular order. Each wave is landed in the
-    shared scratch folder; the job is then started from its checkpoint and stopped, as a scheduled run would be.
+    The rows are cut along the column `order` into waves of similar size. Each wave is landed in the shared
+    scratch folder; the job is then started from its checkpoint and stopped, as a scheduled run would be.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "replay")
-    wave = F.pmod(F.xxhash64(*rows.columns), F.lit(waves))
+    wave_ends = rows.agg(F.percentile_approx(order, [n / waves for n in range(1, waves + 1)], 100)).scalar()
+    wave = sum(F.when(F.get(wave_ends, n) < F.col(order), 1).otherwise(0) for n in range(waves))
     rows.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/waiting")
-    for name in files.names_matching(spark, f"{folder}/waiting/wave=*"):
+    for name in sorted(files.names_matching(spark, f"{folder}/waiting/wave=*"), key=len):
         files.move(spark, f"{folder}/waiting/{name}", f"{folder}/landing/{name}")
         run(job(read_landing(spark, f"{folder}/landing", rows.schema)), f"{folder}/checkpoint")

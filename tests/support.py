@@ -2,7 +2,9 @@
 
 import math
 import os
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -84,6 +86,12 @@ def pairs(result: DataFrame, key: str, value: str) -> dict:
     return by_key
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def sql_rows(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
         for name in TABLES:

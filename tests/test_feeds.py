@@ -6,9 +6,10 @@ from datetime import UTC
 
 import pytest
 
+from newsdrift.limits import SMALL_TABLE_BYTES
 from newsdrift.operators.feeds import parse_documents
 from newsdrift.operators.salvage import salvage_entries
-from newsdrift.plans import ingest, loading
+from newsdrift.plans import ingest
 from newsdrift.plans.maintenance import create_store
 from newsdrift.queries.feeds import recover_broken_feeds
 from newsdrift.schemas import ENTRY, FEED_DOCUMENTS
@@ -88,9 +89,9 @@ def test_salvage_recovers_every_entry_of_documents_that_lost_only_their_end(spar
     assert sorted(recover_broken_feeds(spark, damaged).select(*columns).collect()) == sorted(expected.collect())
 
 
-@pytest.mark.parametrize("small_table_bytes", [loading.SMALL_TABLE_BYTES, 0], ids=["small store", "large store"])
+@pytest.mark.parametrize("small_table_bytes", [SMALL_TABLE_BYTES, 0], ids=["small store", "large store"])
 def test_the_first_writer_of_a_url_wins_and_a_rerun_inserts_nothing(spark, tmp_path, monkeypatch, small_table_bytes):
-    monkeypatch.setattr(loading, "SMALL_TABLE_BYTES", small_table_bytes)
+    monkeypatch.setattr("newsdrift.sources.table.SMALL_TABLE_BYTES", small_table_bytes)
     entries = [
         entry(1, "stored", title="ignored"),
         entry(2, "new", title="later feed", feed_seq=2),

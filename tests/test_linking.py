@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from newsdrift import limits
 from newsdrift.operators import dictionaries
 from newsdrift.operators.linking import loose_mentions, with_mentioned_tickers
 from newsdrift.operators.phrase_search import with_phrase_hits
@@ -47,7 +48,7 @@ def stored_tags(spark, store: str) -> list[str | None]:
     return [tags for _, tags in sorted(pairs(article_table(spark, store).read(), "id", "tickers").items())]
 
 
-@pytest.mark.parametrize("max_entries", [dictionaries.MAX_ENTRIES, 0], ids=["broadcast", "joined"])
+@pytest.mark.parametrize("max_entries", [limits.MAX_DICTIONARY_ENTRIES, 0], ids=["broadcast", "joined"])
 def test_phrase_search_equals_trying_every_regular_expression(spark, max_entries):
     rng = random.Random(3)
 
@@ -72,7 +73,7 @@ def test_a_dictionary_is_broadcast_only_within_its_bounds(spark):
 
     assert fetched("b", "a").to_pylist() == [{"phrase": "a"}, {"phrase": "b"}]
     assert fetched("a", "b", "c") is None
-    assert fetched("x" * (dictionaries.MAX_ENTRY_BYTES + 1)) is None
+    assert fetched("x" * (limits.MAX_ENTRY_BYTES + 1)) is None
 
 
 def test_what_counts_as_a_mention(spark):

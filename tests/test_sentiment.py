@@ -7,7 +7,7 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
-from newsdrift.operators.dictionaries import MAX_ENTRIES
+from newsdrift.limits import MAX_DICTIONARY_ENTRIES
 from newsdrift.operators.sentiment_rules import score_with_all_rules, score_with_rules
 from newsdrift.operators.word_search import with_known_words, with_valence_sum
 from newsdrift.queries.sentiment import sentiment_full_rule_set, sentiment_with_rules
@@ -85,7 +85,7 @@ def test_the_full_rule_set_scores_the_same_articles_and_differs_only_in_special_
     assert sum(full[number] == score for number, score in basic.items()) > 0.95 * len(basic)
 
 
-@pytest.mark.parametrize("max_entries", [MAX_ENTRIES, 0], ids=["broadcast", "joined"])
+@pytest.mark.parametrize("max_entries", [MAX_DICTIONARY_ENTRIES, 0], ids=["broadcast", "joined"])
 def test_word_lookup_equals_a_plain_loop(spark, configure, max_entries):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     rng, valences = random.Random(5), odd_tables.LEXICON | {"": 1.0, "οδός": 1.0}

@@ -71,6 +71,7 @@ def test_a_refresh_stopped_after_every_stage_equals_an_unbroken_one(spark, odd_d
     assert resumed_counts == counts
 
     further = refresh(spark, odd_data, stopped)
+    assert [further[name] for name in ("returns", "sentiment", "model")] == [{"skipped": True}] * 3
     assert not any(stage.get("inserted") or stage.get("updated") for stage in further.values())
     for name in OUTPUTS:
         assert_same_rows(*(rows_of(read_dataset(spark, f"{output}/{name}")) for output in (stopped, unbroken)))
@@ -92,6 +93,10 @@ def test_the_command_line_takes_new_inputs_to_a_report(spark, tmp_path, capsys):
     assert json.loads(capsys.readouterr().out)["model"] == {"kept": 1, "dropped": 0}
     assert pairs(read_dataset(spark, f"{output}/model"), "sentiment", "ret_1d") == {0.25: 0.5}
 
+    write_data_dir(tmp_path / "inputs", only_given=True, lexicon=[{"token": "good", "valence": 7.0}])
+    assert refresh(spark, inputs, output)["returns"] == {"skipped": True}
+    assert pairs(read_dataset(spark, f"{output}/model"), "sentiment", "ret_1d") == {0.875: 0.5}
+
     cli.main(["query", "latest_prices_of_ticker", "--data-dir", output, "--ticker", "A", "--show", "1"], spark)
     assert "2024-01-05" in capsys.readouterr().out
 

@@ -5,11 +5,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from newsdrift.plans.maintenance import compact_table
+from newsdrift.plans.maintenance import compact_if_needed, compact_table
 from newsdrift.schemas import CHANGE, DOUBLE, LONG, STRING, record
 from newsdrift.sources.inputs import read_dataset
 from newsdrift.sources.table import Table, WriteConflict
-from tests.support import frame, pairs, write_rows
+from tests.support import frame, pairs, plan_of, write_rows
 
 SCHEMA = record(id=LONG, name=STRING)
 
@@ -100,6 +100,32 @@ def test_compaction_keeps_rows_and_notes_and_ends_the_join_on_read(spark, table,
     assert len({file.rsplit("/", 1)[0] for file in compacted.read().inputFiles()}) == 1
 
 
+def test_many_small_writes_are_kept_in_few_folders(table, named, monkeypatch):
+    monkeypatch.setattr("newsdrift.sources.table.MAX_FOLDERS", 2)
+    table.update(named({1: "x"}))
+    table.merge(named({2: None}).withColumn(CHANGE, F.lit("deleted")))
+    table.append(named({4: "d"}))
+    table.update(named({1: "y"}))
+
+    assert stored(table) == {1: "y", 3: "c", 4: "d"}
+    assert pairs(table.read_with_changes(since=4), "id", CHANGE) == {1: "updated", 3: "unchanged", 4: "unchanged"}
+    assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 2
+
+
+def test_updated_keys_are_broadcast_until_there_are_too_many(spark, table, named, monkeypatch, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("newsdrift.sources.table.SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr("newsdrift.sources.table.MAX_BROADCAST_KEYS", 1)
+    table.update(named({1: "x"}))
+    assert "BroadcastHashJoin" in plan_of(table.read())
+    table.update(named({2: "y"}))
+    assert "BroadcastHashJoin" not in plan_of(table.read())
+
+    compact_if_needed(table)
+    assert "Join" not in plan_of(Table(spark, table.location).read())
+    assert stored(table) == {1: "x", 2: "y", 3: "c"}
+
+
 @pytest.mark.parametrize("leftover", ["rows-0000000001-abc/part-0.parquet", "_temporary/0/part-1.parquet"])
 def test_a_half_written_dataset_counts_as_absent(spark, tmp_path, leftover):
     write_rows(tmp_path / leftover, SCHEMA, [{"id": 1}])
