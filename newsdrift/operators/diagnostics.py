@@ -1,7 +1,5 @@
 """Looks into the stores: what they hold, and why the returns dataset may be thinner than expected."""
 
-from functools import partial, reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from newsdrift.functions.numbers import is_finite, nan_to_null
 from newsdrift.functions.tags import is_tagged, is_tagged_and_dated, join_tags, split_tags
 from newsdrift.functions.text import cut, or_empty, trim
 from newsdrift.functions.times import day_of, is_midnight
+from newsdrift.operators.merge import stack
 from newsdrift.operators.returns import closes_around
 from newsdrift.operators.sentiment import wording
 from newsdrift.operators.tags import per_tag
@@ -61,7 +60,7 @@ def explain_no_match(articles: DataFrame, prices: DataFrame, examples: int = 3)
 
     Without tagged articles there is a single row, whose `example_no` is 0.
     """
-    dated = _stack(articles.select("id", "published_at", "tickers"), prices.select("date"))
+    dated = stack(articles.select("id", "published_at", "tickers"), prices.select("date"))
     summary = dated.agg(
         (F.count("id") - F.count("published_at")).alias("n_missing_time"),
         F.count("published_at").alias("n_articles"),
@@ -87,7 +86,7 @@ def coverage_by_ticker(articles: DataFrame, prices: DataFrame, universe: DataFra
     news = closes_around(per_tag(articles), prices).select("ticker", "published_at", "outcome")
     configured = universe.select("ticker", F.lit(True).alias("configured"))
     return (
-        _stack(news, prices.select("ticker", "date"), configured)
+        stack(news, prices.select("ticker", "date"), configured)
         .groupBy("ticker")
         .agg(
             (F.count("configured") > 0).alias("in_universe"),
@@ -119,7 +118,7 @@ def count_faults(articles: DataFrame, prices: DataFrame, universe: DataFrame) ->
     }
     tag_faults = {name: F.col(name) for name in ("unknown_tag", "tag_without_prices")}
     n_articles = articles.agg(F.count("*")).scalar()
-    return _stack(
+    return stack(
         _tally(articles, article_faults),
         _tally(_with_stray_tags(articles, prices, universe), tag_faults).withColumn("n_checked", n_articles),
         _tally(prices, price_faults),
@@ -129,7 +128,7 @@ def count_faults(articles: DataFrame, prices: DataFrame, universe: DataFrame) ->
 def _with_stray_tags(articles: DataFrame, prices: DataFrame, universe: DataFrame) -> DataFrame:
     """The ids of the articles with a tag that the universe or the prices lack, and which of the two."""
     known = (
-        _stack(
+        stack(
             universe.select("ticker", F.lit(True).alias("configured")),
             prices.select("ticker", F.lit(True).alias("priced")),
         )
@@ -158,7 +157,3 @@ def _tally(rows: DataFrame, faults: dict[str, Column]) -> DataFrame:
         for name, has_fault in faults.items()
     ]
     return rows.agg(F.array(*tallies).alias("tallies")).select(F.inline_outer("tallies"))
-
-
-def _stack(*frames: DataFrame) -> DataFrame:
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)

@@ -1,6 +1,7 @@
 """Pieces of a keyed merge: one winner per key, the stored rows it meets, and ids for new rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ from newsdrift.session import shuffle_partitions
 _ID_LANES_PER_PARTITION = 16
 
 
+def stack(*frames: DataFrame) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that a frame lacks is null in its rows."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
     """The row with the least `order` of each key. Every task sends on one row per key, however hot the key."""
     return _one_per_key(rows, key, order, F.min_by)

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsdrift.functions.aggregates import total
 from newsdrift.functions.numbers import parse_number, whole_or_zero
 from newsdrift.functions.times import days_before, parse_bar_time
-from newsdrift.operators.merge import first_per_key
+from newsdrift.operators.merge import stack
 from newsdrift.operators.tags import with_in_universe
 from newsdrift.schemas import PRICE_KEY
 
@@ -55,31 +56,36 @@ def bars_of_downloads(downloads: DataFrame, universe: DataFrame, lookback_days:
 
 
 def account_for_lines(downloads: DataFrame, universe: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per ticker, how many lines a load rejects, inserts and ignores, and how many ignored closes differ."""
-    lines = clean_lines(distinct_lines(downloads), universe).withColumn("arrival", _line_order())
-    is_ok = F.col("verdict") == OK
+    """Per ticker, how many lines a load rejects, inserts and ignores, and how many ignored closes differ.
 
-    # Stored bars have no arrival, which sorts first, so they win over every line.
-    offered = lines.where(is_ok).select(*PRICE_KEY, "close", "arrival")
-    contenders = prices.select(*PRICE_KEY, "close").unionByName(offered, allowMissingColumns=True)
-    after_load = first_per_key(contenders, PRICE_KEY, F.struct("arrival"))
-    held = after_load.select(*PRICE_KEY, F.struct("close", "arrival").alias("held"))
-
-    is_inserted = is_ok & (F.col("arrival") == F.col("held.arrival"))
-    fates = lines.join(held, list(PRICE_KEY), "left").select(
-        "ticker",
-        F.when(~is_ok, "rejected").when(is_inserted, "inserted").otherwise("ignored").alias("fate"),
-        (is_ok & (F.col("close") != F.col("held.close"))).alias("is_restated"),
-        F.when(is_ok, F.col("date")).alias("date"),
+    Lines and stored bars are counted by close, then by bar, then by ticker, so no join meets a hot key. A
+    stored bar has no arrival, which sorts first; rejected lines gather under a null date.
+    """
+    is_ok = F.col("verdict") == OK
+    lines = clean_lines(distinct_lines(downloads), universe).select(
+        "ticker", *(F.when(is_ok, F.col(name)).alias(name) for name in ("date", "close")), _line_order()
+    )
+    closes = (
+        stack(lines, prices.select(*PRICE_KEY, "close"))
+        .groupBy(*PRICE_KEY, "close")
+        .agg(F.count("arrival").alias("n"), F.min(F.struct("arrival")).alias("first"))
+    )
+    bars = closes.groupBy(*PRICE_KEY).agg(
+        F.sum("n").alias("n"),
+        (F.sum("n") - F.min_by("n", "first")).alias("n_other_close"),
+        F.min("first")["arrival"].isNotNull().alias("is_new"),
     )
+    is_bar = F.col("date").isNotNull()
+    n_inserted = F.count_if(is_bar & F.col("is_new"))
     return (
-        fates.unionByName(prices.select(*PRICE_KEY), allowMissingColumns=True)
-        .unionByName(universe.select("ticker", F.lit(True).alias("configured")), allowMissingColumns=True)
+        stack(bars, universe.select("ticker", F.lit(True).alias("configured")))
         .groupBy("ticker")
         .agg(
-            F.count("fate").alias("n_lines"),
-            *(F.count_if(F.col("fate") == fate).alias(f"n_{fate}") for fate in ("rejected", "inserted", "ignored")),
-            F.count_if("is_restated").alias("n_restated"),
+            total("n").alias("n_lines"),
+            total(F.when(~is_bar, F.col("n"))).alias("n_rejected"),
+            n_inserted.alias("n_inserted"),
+            (total(F.when(is_bar, F.col("n"))) - n_inserted).alias("n_ignored"),
+            total(F.when(is_bar, F.col("n_other_close"))).alias("n_restated"),
             F.max("date").alias("last_date"),
             F.max("configured").alias("configured"),
         )
@@ -89,4 +95,4 @@ def account_for_lines(downloads: DataFrame, universe: DataFrame, prices: DataFra
 
 
 def _line_order() -> Column:
-    return F.struct("fetched_at", "download_id", "line_no")
+    return F.struct("fetched_at", "download_id", "line_no").alias("arrival")

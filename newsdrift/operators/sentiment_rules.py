@@ -41,10 +41,11 @@ IDIOMS = {
 }
 DAMPENING_PHRASES = ["just enough", "kind of", "sort of"]
 
-BOOSTER, DAMPENER, NEGATION = "booster", "dampener", "negation"
+# The words that the special cases of negation look for, and the verbs that take n't, without that ending.
+SPECIAL_WORDS = ["at", "doubt", "least", "never", "no", "nor", "or", "so", "this", "very", "without"]
+CONTRACTED = "ai are ca could dare did do does had has have is might must need ought sha should was were wo would"
 
-_SPECIAL_WORDS = ["at", "doubt", "least", "never", "no", "nor", "or", "so", "this", "very", "without"]
-_CONTRACTED_VERBS = "ai are ca could dare did do does had has have is might must need ought sha should was were wo would"
+BOOSTER, DAMPENER, NEGATION = "booster", "dampener", "negation"
 
 _UPPER_CASE = r"\A(?=.*\p{IsUppercase})\P{IsLowercase}+\z"
 _WORD_NOT_UPPER_CASE = rf"\p{{IsLowercase}}|(?<![^{SPACE}])[^{SPACE}\p{{IsUppercase}}]++(?![^{SPACE}])"
@@ -70,8 +71,8 @@ def score_with_all_rules(articles: DataFrame, lexicon: DataFrame, rule_words: Da
     strengthen. An idiom replaces the valence of its words, and phrases like 'sort of' dampen.
     """
     phrase_words = " ".join([*IDIOMS, *DAMPENING_PHRASES]).split()
-    contractions = [f"{verb}{ending}" for verb in _CONTRACTED_VERBS.split() for ending in ("n't", "n’t", "nt")]
-    built_in = dict.fromkeys(["but", *_SPECIAL_WORDS, *phrase_words]) | dict.fromkeys(contractions, NEGATION)
+    contractions = [f"{verb}{ending}" for verb in CONTRACTED.split() for ending in ("n't", "n’t", "nt")]
+    built_in = dict.fromkeys(["but", *SPECIAL_WORDS, *phrase_words]) | dict.fromkeys(contractions, NEGATION)
     vocabulary = _vocabulary(lexicon, rule_words, built_in)
     words = _lexicon_words(articles, describe_emoji(wording()), vocabulary, reach_ahead=2)
 

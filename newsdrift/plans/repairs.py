@@ -14,6 +14,7 @@ from newsdrift.plans.loading import stored_rows_of
 from newsdrift.schemas import DATE_FIXES
 from newsdrift.sources.inputs import read_input
 from newsdrift.sources.store import article_table
+from newsdrift.sources.table import Table
 
 AUDIT_PREVIEW = 50
 
@@ -21,16 +22,16 @@ AUDIT_PREVIEW = 50
 def backdate_latest(spark: SparkSession, store: str, days: int = 1, limit: int = 5) -> dict:
     """Move the latest tagged articles back by whole days, so that they get next-day returns."""
     table = article_table(spark, store).require()
-    return {"moved": table.update(latest_tagged(table.read(), limit).withColumn("published_at", _earlier(days)))}
+    return {"moved": len(_move_latest(table, limit, days_before(F.col("published_at"), days)))}
 
 
 def backdate_and_audit(spark: SparkSession, store: str, days: int = 1, limit: int = 5) -> DataFrame:
     """Move the latest tagged articles back, to whole seconds, and show each as it was and as it is now stored."""
     table = article_table(spark, store).require()
-    chosen = latest_tagged(table.read(), limit)
-    table.update(chosen.withColumn("published_at", whole_seconds(_earlier(days))))
-    before = chosen.select("id", F.col("published_at").alias("published_before"))
-    return before.join(table.read(), "id").select(
+    before = table.read().select("id", F.col("published_at").alias("published_before"))
+    moved_ids = _move_latest(table, limit, whole_seconds(days_before(F.col("published_at"), days)))
+    moved = before.join(table.read(), "id").where(F.col("id").isin(moved_ids))
+    return moved.select(
         "id",
         "published_before",
         F.col("published_at").alias("published_after"),
@@ -70,5 +71,9 @@ def standardize_tags(spark: SparkSession, store: str) -> dict:
     return {"updated": table.update(irregular.withColumn("tickers", standard))}
 
 
-def _earlier(days: int) -> Column:
-    return days_before(F.col("published_at"), days)
+def _move_latest(table: Table, limit: int, new_time: Column) -> list[int]:
+    """The ids are chosen first, so that the texts are read only where those few articles lie."""
+    ids = [row.id for row in latest_tagged(table.read(), limit).select("id").collect()]
+    if ids:
+        table.update(table.read().where(F.col("id").isin(ids)).withColumn("published_at", new_time))
+    return ids

@@ -1,6 +1,7 @@
 -- uses: outcomes, daily_closes
 WITH daily AS (
-    SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY day) AS previous, (close - previous) / nullif(previous, 0) AS own
+    SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY day) AS previous,
+           (close - previous) / nullif(previous, 0) AS own
     FROM daily_closes
 ), adjusted AS (
     SELECT ticker, day_no, own - avg(own) OVER (PARTITION BY day) AS abnormal FROM daily

@@ -5,7 +5,8 @@ WITH votes AS (
     GROUP BY ALL
 ), trade_days AS (
     SELECT date::DATE AS trade_day, count(*) FILTER (side > 0) AS n_long, count(*) FILTER (side < 0) AS n_short,
-           avg(side * (close - open) / open) AS day_return, sum(day_return) OVER (ORDER BY trade_day) AS cumulative_return
+           avg(side * (close - open) / open) AS day_return,
+           sum(day_return) OVER (ORDER BY trade_day) AS cumulative_return
     FROM votes JOIN prices USING (ticker, date)
     WHERE side <> 0 AND isfinite(open) AND open > 0
     GROUP BY trade_day

@@ -10,7 +10,8 @@ WITH words AS (
     SELECT *, NOT bool_and(is_upper) OVER whole AS mixed_case,
            min(position) FILTER (token = 'but') OVER whole AS but_position,
            [lag(push, 1, 0) OVER in_order, lag(push, 2, 0) OVER in_order, lag(push, 3, 0) OVER in_order] AS pushes,
-           [lag(factor, 1, 1) OVER in_order, lag(factor, 2, 1) OVER in_order, lag(factor, 3, 1) OVER in_order] AS factors
+           [lag(factor, 1, 1) OVER in_order, lag(factor, 2, 1) OVER in_order, lag(factor, 3, 1) OVER in_order]
+               AS factors
     FROM words
     WINDOW whole AS (PARTITION BY article_id), in_order AS (PARTITION BY article_id ORDER BY position)
 ), valued AS (

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from newsdrift.functions.times import utc_time_of
 from newsdrift.session import shuffle_partitions
+from newsdrift.sources import files
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_FEED_AND_DOCUMENT = r"/(-?\d+)/(-?\d+)\.xml\z"
 
 
 def read_feed_folders(spark: SparkSession, root: str, feeds: DataFrame) -> DataFrame:
@@ -22,9 +22,10 @@ def read_feed_folders(spark: SparkSession, root: str, feeds: DataFrame) -> DataF
         .options(ignoreMissingFiles=True, ignoreCorruptFiles=True)
         .load(root)
     )
+    feed_and_document = rf"\A\Q{files.absolute(spark, root)}\E/(-?\d+)/(-?\d+)\.xml\z"
     documents = landed.select(
-        F.regexp_extract("path", _FEED_AND_DOCUMENT, 2).try_cast("bigint").alias("document_id"),
-        F.regexp_extract("path", _FEED_AND_DOCUMENT, 1).try_cast("bigint").alias("feed_seq"),
+        F.regexp_extract("path", feed_and_document, 2).try_cast("bigint").alias("document_id"),
+        F.regexp_extract("path", feed_and_document, 1).try_cast("bigint").alias("feed_seq"),
         utc_time_of("modificationTime").alias("fetched_at"),
         F.col("content").alias("body"),
     )

@@ -3,13 +3,24 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsdrift.functions.numbers import nan_to_null
+from newsdrift.functions.times import utc_time_of
 from newsdrift.schemas import PRICE_DOWNLOADS, TABLES
 from newsdrift.sources import files
 from newsdrift.sources.table import Table
 
+# RFC 4180: quoted values may hold commas, doubled quotes and line breaks.
+CSV_OPTIONS = {
+    "header": True,
+    "multiLine": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def read_input(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """The rows at a location, read with a declared schema. Columns that the files lack are null."""
@@ -17,9 +28,23 @@ def read_input(spark: SparkSession, location: str, schema: StructType) -> DataFr
     return table.read() if table.exists else spark.read.schema(schema).parquet(location)
 
 
+def read_export(spark: SparkSession, location: str, schema: StructType, required: Iterable[str]) -> DataFrame:
+    """Rows that another system exported as Parquet or as a `.csv` file, converted to a declared schema.
+
+    Columns are matched by name. A value that cannot be converted, such as an unreadable time, becomes null,
+    and so does a missing column unless it is `required`.
+    """
+    is_csv = location.endswith(".csv")
+    rows = spark.read.options(**CSV_OPTIONS).csv(location) if is_csv else _read_written(spark, location)
+    _require_columns(rows, location, required)
+    found = {name: utc_time_of(name) if kind == "timestamp" else F.col(name) for name, kind in rows.dtypes}
+    return rows.select(*(found.get(to.name, F.lit(None)).try_cast(to.dataType).alias(to.name) for to in schema))
+
+
 def read_price_downloads(spark: SparkSession, location: str) -> DataFrame:
     """Landed price lines. Raises ValueError if a column other than the adjusted close is missing."""
-    read_dataset(spark, location, [name for name in PRICE_DOWNLOADS.names if name != "adj_close"])
+    required = [name for name in PRICE_DOWNLOADS.names if name != "adj_close"]
+    _require_columns(_read_written(spark, location), location, required)
     return read_input(spark, location, PRICE_DOWNLOADS)
 
 
@@ -28,18 +53,9 @@ def read_dataset(spark: SparkSession, location: str, required: Iterable[str] = (
 
     Raises FileNotFoundError if it is absent or half-written, and ValueError if it lacks a required column.
     """
-    table = Table(spark, location)
-    if table.exists:
-        rows = table.read()
-    elif _is_whole_parquet(spark, location):
-        rows = spark.read.parquet(location)
-        rows = rows.withColumns({name: nan_to_null(name) for name, kind in rows.dtypes if kind == "double"})
-    else:
-        raise FileNotFoundError(f"No completely written dataset at {location}")
-    missing = [name for name in required if name not in rows.columns]
-    if missing:
-        raise ValueError(f"The dataset at {location} lacks the columns: {', '.join(missing)}")
-    return rows
+    rows = _read_written(spark, location)
+    _require_columns(rows, location, required)
+    return rows.withColumns({name: nan_to_null(name) for name, kind in rows.dtypes if kind == "double"})
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -53,6 +69,17 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_input(spark, table_location(spark, data_dir, name), TABLES[name])
 
 
-def _is_whole_parquet(spark: SparkSession, location: str) -> bool:
+def _read_written(spark: SparkSession, location: str) -> DataFrame:
+    table = Table(spark, location)
+    if table.exists:
+        return table.read()
     unfinished_write = files.last_matching(spark, f"{location}/{{_temporary,rows-*}}")
-    return files.exists(spark, location) and unfinished_write is None
+    if unfinished_write or not files.exists(spark, location):
+        raise FileNotFoundError(f"No completely written dataset at {location}")
+    return spark.read.parquet(location)
+
+
+def _require_columns(rows: DataFrame, location: str, required: Iterable[str]) -> None:
+    missing = [name for name in required if name not in rows.columns]
+    if missing:
+        raise ValueError(f"The dataset at {location} lacks the columns: {', '.join(missing)}")

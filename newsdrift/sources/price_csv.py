@@ -6,22 +6,15 @@ from collections import defaultdict
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsdrift.functions.times import utc_time_of
 from newsdrift.schemas import PRICE_DOWNLOADS, STRING, record
+from newsdrift.sources.inputs import CSV_OPTIONS
 from newsdrift.sources.table import no_rows
 
-REQUIRED_COLUMNS = frozenset(PRICE_DOWNLOADS.names) - {"adj_close"}
-
-# RFC 4180: quoted values may hold commas, doubled quotes and line breaks.
-CSV_OPTIONS = {
-    "header": True,
-    "multiLine": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+REQUIRED_COLUMNS = frozenset(["date", "open", "high", "low", "close", "volume"])
 
 
 class PriceFiles(NamedTuple):
@@ -36,7 +29,8 @@ def read_price_csv(spark: SparkSession, folder: str) -> PriceFiles:
 
     Spark matches CSV columns by position, so the files are grouped by header and each group is read with a
     schema of its own. Headers may be spelled `Adj Close` or `adj_close`. Files that lack a required column
-    are skipped.
+    are skipped. Where a file does not say which request it answers, it is taken for one download of the
+    ticker that it is named after, made when the file was written.
     """
     tables, skipped = [no_rows(spark, PRICE_DOWNLOADS).withColumn("had_adj_column", F.lit(False))], []
     for columns, paths in _files_by_columns(spark, folder).items():
@@ -63,8 +57,20 @@ def _read_files(spark: SparkSession, paths: list[str], columns: tuple[str, ...])
     schema = record(**{f"cell_{position}": STRING for position in range(len(columns))})
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
     rows = spark.read.schema(schema).options(**CSV_OPTIONS).csv(literal_paths)
-    cells = {"adj_close": F.lit(None)} | dict(zip(columns, map(F.col, schema.names)))
+    defaults = {
+        "download_id": F.xxhash64("_metadata.file_path"),
+        # One task reads a file from start to end, so this grows with the line's place in it.
+        "line_no": F.monotonically_increasing_id() % 2**31,
+        "ticker": F.regexp_replace(_unescape("_metadata.file_name"), r"\.csv\z", ""),
+        "fetched_at": utc_time_of("_metadata.file_modification_time"),
+        "adj_close": F.lit(None),
+    }
+    cells = defaults | dict(zip(columns, map(F.col, schema.names)))
     return rows.select(
         *(cells[field.name].try_cast(field.dataType).alias(field.name) for field in PRICE_DOWNLOADS),
         F.lit("adj_close" in columns).alias("had_adj_column"),
     )
+
+
+def _unescape(uri_part: str) -> Column:
+    return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))

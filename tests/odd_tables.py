@@ -24,12 +24,15 @@ LEXICON = {"good": 1.9, "bad": -2.5, "flat": 0.0, "ok": 1.2, ":)": 2.0, ":D": 2.
 RULE_WORDS = {"very": "booster", "sharply": "booster", "mildly": "dampener", "not": "negation", "isn't": "negation"}
 
 WORDS = (
-    "good GOOD Good! bad (bad) BAD?? flat ok ok. :) :D TRÈS très very VERY sharply mildly not isn't but BUT, "
+    "good GOOD Good! bad (bad) BAD?? flat ok ok. :) :D TRÈS tre\u0300s very VERY sharply mildly not isn't but BUT, "
     "the year 42 ! ? Alpha ALPHA's alphabet Alpha’s works inc b.x B.Xy beta–gamma beta gamma x^idx ^IDX index 300 "
-    "énergie s a É O’Neil’s o neil <b>good</b> _alpha a​b 📈"
+    "e\u0301nergie s a É O’Neil’s o neil <b>good</b> _alpha a\u200bb 📈"
 ).split(" ")
-SPACES = [" ", " ", " ", "  ", "\n", "\t", " ", "　"]
-TAG_LISTS = [None, "", "", " ", ",", "A", "A", "B.X", "É", "A,A", " B.X , ,A", "a", " A,É,^IDX", "LATE", "GONE,NONE"]
+SPACES = [" ", " ", " ", "  ", "\n", "\t", "\u00a0", "\u3000"]
+TAG_LISTS = [
+    *(None, "", "", " ", ",", "A", "A", "B.X", "É"),
+    *("A,A", " B.X , ,A", "a", "\u00a0A,É,^IDX", "LATE", "GONE,NONE"),
+]
 FEED_TIMES = [
     *(None, "", "yesterday", "2024-02-30", "Fri, 31 Feb 2024 10:00:00 GMT", "2024-03-10T02:30:00", "2024-03-12"),
     *("2024-03-11 23:30:00.75-07:00", " 9 Mar 2024 21:15 -0530\n", "Mon, 11 Mar 2024 01:02:03 PDT"),
@@ -59,7 +62,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
 
 def odd_text(rng: random.Random) -> str | None:
     if rng.random() < 0.2:
-        return rng.choice([None, "", " ", "VERY GOOD"])
+        return rng.choice([None, "", "\u00a0", "VERY GOOD"])
     return "".join(rng.choice(WORDS) + rng.choice(SPACES) for _ in range(rng.randrange(1, 14)))
 
 
@@ -134,7 +137,8 @@ def _document(rng: random.Random, number: int) -> dict:
 
 def _line(rng: random.Random, number: int) -> dict:
     fetched_at = _fetched_at(rng)
-    odd_dates = [None, "Date", "2024-02-30", "2024-03-01T00:00:00", *(str(fetched_at - timedelta(n)) for n in (365, 366))]
+    window_edges = [str(fetched_at - timedelta(days)) for days in (365, 366)]
+    odd_dates = [None, "Date", "2024-02-30", "2024-03-01T00:00:00", *window_edges]
     return {
         "download_id": number // 5,
         "line_no": number % 5,

@@ -50,8 +50,8 @@ def document(document_id: int, body: str | None, fetched: str = "2024-01-04 06:0
 
 
 def line(line_no: int, date: str | None, close: str | None = "10", fetched: str = "2024-02-01", **others) -> dict:
-    values = dict.fromkeys(["open", "high", "low"], "10") | {"close": close, "volume": "100"}
-    return {"download_id": 1, "line_no": line_no, "ticker": "A", "fetched_at": at(fetched), "date": date} | values | others
+    values = dict.fromkeys(["open", "high", "low"], "10") | {"date": date, "close": close, "volume": "100"}
+    return {"download_id": 1, "line_no": line_no, "ticker": "A", "fetched_at": at(fetched)} | values | others
 
 
 def rss(*items: str) -> str:

@@ -29,7 +29,8 @@ def test_ranks_are_exact_across_partitions(spark, configure):
 
 
 def test_a_missing_sentiment_is_neutral_in_boxes_and_left_out_of_means(spark):
-    rows = [{"sentiment": None, "ret_1d": value} for value in (1.0, 2.0, 3.0, 100.0)] + [{"sentiment": 1.0, "ret_1d": 7.0}]
+    rows = [{"sentiment": None, "ret_1d": value} for value in (1.0, 2.0, 3.0, 100.0)]
+    rows.append({"sentiment": 1.0, "ret_1d": 7.0})
     model = frame(spark, record(sentiment=DOUBLE, ret_1d=DOUBLE), rows)
     assert sorted(tuple(row) for row in boxes_by_label(model).collect()) == [
         (1, "Negative", 0, None, None, None, None, None),
@@ -59,8 +60,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     articles = pd.read_parquet(f"{data_dir}/articles.parquet").dropna(subset="published_at")
     articles["title"] = articles["title"].mask(articles["title"] == "")
     monthly = articles.assign(news_month=articles["published_at"].dt.strftime("%Y-%m"))
-    tags = sql_frame(data_dir, "distinct_tags")[["article_id", "ticker"]]
-    tagged = pd.concat([monthly, articles.assign(news_month="all")]).merge(tags, "left", left_on="id", right_on="article_id")
+    tags = sql_frame(data_dir, "distinct_tags").rename(columns={"article_id": "id"})[["id", "ticker"]]
+    tagged = pd.concat([monthly, articles.assign(news_month="all")]).merge(tags, "left")
     exact = tagged.groupby(["source", "news_month"])[["id", "ticker", "title"]].nunique()
 
     estimates = rows_of(monitoring.approx_distinct_coverage(spark, data_dir))

@@ -29,7 +29,7 @@ def entries_of(spark, reader, *bodies) -> list[dict]:
 def test_rss_fields_come_from_the_first_direct_child_of_their_name(spark):
     body = rss(
         "<media:title>Cover</media:title><image><title>Logo</title></image>"
-        "<title> A <b>bold</b>move &amp;amp; <![CDATA[<i>&lt;]]>&#8217;</title><title>Second</title>"
+        "<title>\u00a0A <b>bold</b>move &amp;amp; <![CDATA[<i>&lt;]]>&#8217;</title><title>Second</title>"
         "<author> </author><dc:creator>Ana</dc:creator><dc:date>soon</dc:date>",
         "",
     )
@@ -109,7 +109,8 @@ def test_the_first_writer_of_a_url_wins_and_a_rerun_inserts_nothing(spark, tmp_p
 
     assert [ingest.ingest_entries(*arguments) for _ in range(2)] == [{"inserted": 3}, {"inserted": 0}]
     articles = article_table(spark, store).read()
-    assert pairs(articles, "url", "title") == {"stored": "kept", "new": "earlier feed", "": "no link", "x" * 1024: "long"}
+    titles = pairs(articles, "url", "title")
+    assert titles == {"stored": "kept", "new": "earlier feed", "": "no link", "x" * 1024: "long"}
     assert min(pairs(articles, "id", "url")) == 40
 
 
@@ -137,6 +138,7 @@ def test_only_readable_files_in_the_configured_folders_are_ingested(spark, tmp_p
         "1/10.xml": rss("<link>é</link>").encode(),
         "1/11.xml": b"",
         "1/12.xml": rss("<link>ü</link>").encode("latin-1"),
+        "archive/1/14.xml": rss("<link>nested</link>").encode(),
         "9/13.xml": rss("<link>unconfigured</link>").encode(),
     }
     written_at = at("2024-03-10 02:30")

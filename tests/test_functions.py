@@ -30,7 +30,7 @@ def test_feed_times_are_converted_to_whole_utc_seconds(check):
         "Sun, 08 Oct 2025 07:02:31 GMT": "2025-10-08 07:02:31",
         "8 Oct 2025 23:02 -0530": "2025-10-09 04:32:00",
         "8 Oct 2025 00:10 -0030": "2025-10-08 00:40:00",
-        " 1 Jan 2025 00:00:00 EDT\n": "2025-01-01 04:00:00",
+        "\u00a01 Jan 2025 00:00:00 EDT\n": "2025-01-01 04:00:00",
         "1 Jul 2025 00:00:00 PST": "2025-07-01 08:00:00",
         "29 Feb 2024 12:00 Z": "2024-02-29 12:00:00",
         "2025-10-08": "2025-10-08 00:00:00",
@@ -71,14 +71,14 @@ def test_volumes_are_cut_toward_zero_or_become_zero(check):
 
 
 def test_tag_lists_are_split_and_standardized(check):
-    check(tags.split_tags, {" A, ,B,A": ["A", "B", "A"], "　a b ,": ["a b"], "": [], None: []})
+    check(tags.split_tags, {" A, ,B,A": ["A", "B", "A"], "\u3000a b\u00a0,": ["a b"], "": [], None: []})
     check(lambda value: tags.join_tags(tags.split_tags(value)), {"b,É,B,^X,B": "B,^X,b,É", " ": ""})
 
 
 def test_search_form_unifies_spellings(check):
     cases = {
-        " Énergie 　“A”–B’s\n": 'énergie "a"-b\'s',
-        "A​B <I>&amp;": "a​b <i>&amp;",
+        " E\u0301nergie\u00a0\u3000“A”–B’s\n": 'énergie "a"-b\'s',
+        "A\u200bB <I>&amp;": "a\u200bb <i>&amp;",
         "": "",
         None: None,
     }

@@ -53,7 +53,7 @@ def test_phrase_search_equals_trying_every_regular_expression(spark, max_entries
     rng = random.Random(3)
 
     def scribble(longest: int) -> str:
-        return "".join(rng.choices(["a", "b", "é", "7", "_", " ", " ", ".", "^", "́", "📈"], k=rng.randint(1, longest)))
+        return "".join(rng.choices("abé7_  .^\u0301📈", k=rng.randint(1, longest)))
 
     phrases = sorted({scribble(4) for _ in range(400)})
     texts = [None, "", "a", "a", *(scribble(25) for _ in range(400)), scribble(1) + " a." * 20_000]
@@ -82,7 +82,7 @@ def test_what_counts_as_a_mention(spark):
         "pineapple and apples": [],
         "(apl) beats them all": ["ALL", "APL"],
         "Tolqa-Zuna misses its own spelling": [],
-        "TOLQA \nZUNA": ["TZ"],
+        "TOLQA\u00a0\nZUNA": ["TZ"],
         "the ^IX": [],
         "the^IX": ["^IX"],
     }

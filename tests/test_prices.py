@@ -1,5 +1,8 @@
 """Cleaning, reshaping and loading prices. The corrupted files are made up for the tests."""
 
+import os
+from datetime import UTC
+
 import pytest
 
 from newsdrift.operators.price_frames import inspect_frames, unstack_frames
@@ -32,7 +35,8 @@ def test_each_line_gets_the_first_verdict_that_applies(spark):
         (line(4, "2024-01-02", close="NaN"), "missing_ohlc"),
         (line(5, "2023-02-01", close="-1"), "ok"),
     ]
-    lines, universe = frame(spark, PRICE_DOWNLOADS, [row for row, _ in cases]), frame(spark, UNIVERSE, [{"ticker": "A"}])
+    lines = frame(spark, PRICE_DOWNLOADS, [row for row, _ in cases])
+    universe = frame(spark, UNIVERSE, [{"ticker": "A"}])
     assert pairs(clean_lines(lines, universe), "line_no", "verdict") == {row["line_no"]: why for row, why in cases}
 
 
@@ -99,7 +103,8 @@ def test_csv_columns_are_matched_by_header(spark, tmp_path):
         "full.csv": f"{keys},date,open,high,low,close,adj_close,volume\n"
         '1,1,A,2024-02-01 00:00:00,2024-01-02,"1,5","a ""b""\nc",3,4,5,6\n'
         "1,2,A,2024-02-01 00:00:00,2024-01-03,1,2,3, 7 ,5,6\n",
-        "vendor [1].csv": f"﻿Volume,Close,Note,Low,High,Open,Date,{keys}\r\n6,8,x,3,2,1,2024-01-04,2,3,A,2024-02-01\r\n",
+        "vendor [1].csv": f"\ufeffVolume,Close,Note,Low,High,Open,Date,{keys}\r\n"
+        "6,8,x,3,2,1,2024-01-04,2,3,A,2024-02-01\r\n",
         "no_close.csv": f"{keys},date,open,high,low,volume\n3,4,A,2024-02-01,2024-01-05,1,2,3,6\n",
     }
     folder = tmp_path / "csv"
@@ -116,3 +121,14 @@ def test_csv_columns_are_matched_by_header(spark, tmp_path):
     ]
     universe = write_rows(tmp_path / "universe.parquet", UNIVERSE, [{"ticker": "A"}])
     assert price_loads.load_csv_files(spark, universe, str(folder), f"{tmp_path}/store")["inserted"] == 2
+
+
+def test_a_bare_vendor_file_takes_its_ticker_and_request_time_from_the_file(spark, tmp_path):
+    file = tmp_path / "^B.X.csv"
+    days = ["2024-01-02,1,2,1,5,9", "2024-01-02,1,2,1,6,9", "2024-01-03,1,2,1,7,9"]
+    file.write_text("\n".join(["Date,Open,High,Low,Close,Volume", *days]))
+    os.utime(file, (0, at("2024-01-03").replace(tzinfo=UTC).timestamp()))
+    universe = write_rows(tmp_path / "universe.parquet", UNIVERSE, [{"ticker": "^B.X"}])
+
+    price_loads.load_csv_files(spark, universe, str(tmp_path), f"{tmp_path}/store")
+    assert pairs(price_table(spark, f"{tmp_path}/store").read(), "ticker", "adj_close") == {"^B.X": 5}

@@ -94,7 +94,7 @@ def test_an_update_after_restated_prices_equals_a_rebuild(spark, odd_data):
 
 def test_the_sentiment_dataset_is_replaced_even_by_an_empty_one(spark, tmp_path):
     tables = {"lexicon": [{"token": "good", "valence": 1.0}], "rule_words": [{"word": "not", "kind": "negation"}]}
-    store = new_store(spark, tmp_path, articles=[article(1, title=" Not good ")], **tables)
+    store = new_store(spark, tmp_path, articles=[article(1, title=" Not good\u00a0")], **tables)
     arguments = spark, store, f"{tmp_path}/lexicon.parquet", f"{store}/sentiment"
 
     assert build_sentiment(*arguments) == {"scored": 1}

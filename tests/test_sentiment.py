@@ -15,7 +15,7 @@ from newsdrift.schemas import ARTICLES, INT, LEXICON, RULE_WORDS, STRING, record
 from tests import odd_tables
 from tests.support import article, frame, given_data, pairs
 
-VALENCES = {"good": 2.0, "bad": -2.0, "no": -1.0, "kind": 2.5, "death": -3.0, "die": -3.0, "sharply": -1.0, "rocket": 1.0}
+VALENCES = {"good": 2, "bad": -2, "no": -1, "kind": 2.5, "death": -3, "die": -3, "sharply": -1, "rocket": 1}
 KINDS = {"very": "booster", "sharply": "booster", "mildly": "dampener"}
 KINDS |= dict.fromkeys(["not", "never", "without"], "negation")
 

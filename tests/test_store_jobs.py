@@ -9,9 +9,10 @@ from newsdrift import cli
 from newsdrift.plans import repairs
 from newsdrift.plans.maintenance import create_store
 from newsdrift.plans.refresh import refresh, refresh_stages
+from newsdrift.schemas import PRICES, STRING, record
 from newsdrift.sources.inputs import read_dataset
 from newsdrift.sources.store import article_table, price_table
-from tests.support import article, assert_same_rows, at, bars, entry, line, pairs, rows_of, write_data_dir
+from tests.support import article, assert_same_rows, at, bars, entry, line, pairs, rows_of, write_data_dir, write_rows
 
 OUTPUTS = ("articles", "prices", "returns", "sentiment", "model")
 
@@ -25,7 +26,7 @@ def test_an_existing_store_is_left_untouched(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "tables",
-    [{"articles": [article(1, url="same"), article(2, url="same")]}, {"prices": bars({"2024-01-02": 1, "20240102": 2})}],
+    [{"articles": [article(1, url="a"), article(2, url="a")]}, {"prices": bars({"2024-01-02": 1, "20240102": 2})}],
     ids=["url", "ticker and date"],
 )
 def test_a_repeated_key_creates_nothing(spark, tmp_path, tables):
@@ -35,6 +36,20 @@ def test_a_repeated_key_creates_nothing(spark, tmp_path, tables):
     assert not article_table(spark, store).exists and not price_table(spark, store).exists
 
 
+def test_a_store_is_created_from_exports_that_hold_their_values_as_text(spark, tmp_path):
+    (tmp_path / "articles.csv").write_text(
+        'url,id,source,published_at,title\na,1,Wire,2024-03-10 02:30:00.250000,"Two\nlines"\nb,2,Wire,soon,\n'
+    )
+    as_text = [{name: str(value) for name, value in bar.items()} for bar in bars({"2024-01-02": 1.5})]
+    prices = write_rows(tmp_path / "prices.parquet", record(**dict.fromkeys(PRICES.names, STRING)), as_text)
+    store = f"{tmp_path}/store"
+
+    assert create_store(spark, store, f"{tmp_path}/articles.csv", prices) == {"articles": 2, "prices": 1}
+    times = pairs(article_table(spark, store).read(), "id", "published_at")
+    assert times == {1: at("2024-03-10 02:30:00.25"), 2: None}
+    assert rows_of(price_table(spark, store).read()) == bars({"2024-01-02": 1.5})
+
+
 def test_corrections_change_only_their_own_column(spark, tmp_path):
     stored = [article(1, "B, A", title="One", text="Body"), article(2, None, None, author="Ana"), article(3, "")]
     fixes = [{"fix_id": 1, "article_id": 2, "entered_at": at("2024-02-01"), "new_time": "2024-01-01"}]
@@ -56,11 +71,12 @@ def test_corrections_change_only_their_own_column(spark, tmp_path):
     ]
 
 
-def test_backdating_commits_nothing_if_no_article_qualifies(spark, tmp_path):
+def test_backdating_writes_nothing_if_no_article_qualifies(spark, tmp_path):
     data, store = write_data_dir(tmp_path, articles=[article(1, ""), article(2, published=None)]), f"{tmp_path}/store"
     create_store(spark, store, f"{data}/articles.parquet")
+    files = set(tmp_path.rglob("*"))
     assert repairs.backdate_and_audit(spark, store).isEmpty()
-    assert article_table(spark, store).version == 1
+    assert set(tmp_path.rglob("*")) == files
 
 
 def test_a_refresh_stopped_after_every_stage_equals_an_unbroken_one(spark, odd_data, tmp_path):
