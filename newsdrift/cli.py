@@ -40,6 +40,7 @@ JOBS = (
     repairs.fix_dates,
     repairs.standardize_tags,
     maintenance.compact_table,
+    maintenance.list_unused,
     maintenance.show_table,
     streams.stream_entries,
     streams.stream_downloads,

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsdrift.functions.aggregates import total
 from newsdrift.functions.numbers import is_finite, nan_to_null
 from newsdrift.functions.tags import is_tagged, is_tagged_and_dated, join_tags, split_tags
 from newsdrift.functions.text import cut, or_empty, trim
@@ -117,16 +118,16 @@ def count_faults(articles: DataFrame, prices: DataFrame, universe: DataFrame) ->
         "irregular_tag_list": join_tags(split_tags("tickers")) != or_empty("tickers"),
     }
     tag_faults = {name: F.col(name) for name in ("unknown_tag", "tag_without_prices")}
-    n_articles = articles.agg(F.count("*")).scalar()
+    stray_lists, n_articles = _lists_with_stray_tags(articles, prices, universe), articles.agg(F.count("*")).scalar()
     return stack(
         _tally(articles, article_faults),
-        _tally(_with_stray_tags(articles, prices, universe), tag_faults).withColumn("n_checked", n_articles),
+        _tally(stray_lists, tag_faults, weight=F.col("n")).withColumn("n_checked", n_articles),
         _tally(prices, price_faults),
     )
 
 
-def _with_stray_tags(articles: DataFrame, prices: DataFrame, universe: DataFrame) -> DataFrame:
-    """The ids of the articles with a tag that the universe or the prices lack, and which of the two."""
+def _lists_with_stray_tags(articles: DataFrame, prices: DataFrame, universe: DataFrame) -> DataFrame:
+    """The distinct tag lists with a tag that the universe or the prices lack, their `n` articles and first `id`."""
     known = (
         stack(
             universe.select("ticker", F.lit(True).alias("configured")),
@@ -137,21 +138,23 @@ def _with_stray_tags(articles: DataFrame, prices: DataFrame, universe: DataFrame
     )
     unknown, unpriced = F.col("configured").isNull(), F.col("priced").isNull()
     return (
-        per_tag(articles)
+        articles.groupBy("tickers")
+        .agg(F.count("*").alias("n"), F.min("id").alias("id"))
+        .withColumn("ticker", F.explode(split_tags("tickers")))
         .join(known, "ticker", "left")
         .where(unknown | unpriced)
-        .groupBy(F.col("article_id").alias("id"))
+        .groupBy("id", "n")
         .agg(F.bool_or(unknown).alias("unknown_tag"), F.bool_or(unpriced).alias("tag_without_prices"))
     )
 
 
-def _tally(rows: DataFrame, faults: dict[str, Column]) -> DataFrame:
-    """One row per fault, from a single pass over the rows."""
+def _tally(rows: DataFrame, faults: dict[str, Column], weight: Column | int = 1) -> DataFrame:
+    """One row per fault, from a single pass over rows that each stand for `weight` failures."""
     tallies = [
         F.struct(
             F.lit(name).alias("fault"),
             F.count("*").alias("n_checked"),
-            F.count_if(has_fault).alias("n_failed"),
+            total(F.when(has_fault, weight)).alias("n_failed"),
             F.min(F.when(has_fault, F.col("id"))).alias("first_id"),
         )
         for name, has_fault in faults.items()

@@ -26,10 +26,15 @@ def phrases_of(universe: DataFrame) -> DataFrame:
     return _names_of(universe).select("ticker", "kind", phrase.alias("phrase")).where("phrase != ''").distinct()
 
 
-def with_mentioned_tickers(articles: DataFrame, universe: DataFrame, use_body: bool = True) -> DataFrame:
-    """Add `mentioned`: the sorted array of the tickers that the article mentions."""
-    searched = with_phrase_hits(articles, _ticker_phrases(universe), _hits=search_text(use_body))
-    return searched.select(*articles.columns, F.array_distinct("_hits.ticker").alias("mentioned"))
+def with_mentioned_tickers(
+    articles: DataFrame, universe: DataFrame, use_body: bool = True, loose: bool = False
+) -> DataFrame:
+    """Add `mentioned`: the sorted array of the tickers that the article mentions, strictly or also `loose`ly."""
+    searched = _with_strict_hits(articles, universe, use_body)
+    if loose:
+        searched = _with_loose_hits(searched, universe)
+    tickers = F.array_union("_strict.ticker", "_loose.ticker") if loose else F.array_distinct("_strict.ticker")
+    return searched.select(*articles.columns, F.sort_array(tickers).alias("mentioned"))
 
 
 def mentions(articles: DataFrame, universe: DataFrame) -> DataFrame:
@@ -57,23 +62,15 @@ def mentions(articles: DataFrame, universe: DataFrame) -> DataFrame:
 
 def loose_mentions(articles: DataFrame, universe: DataFrame) -> DataFrame:
     """The links of `mentions`, and those where a name's words follow each other with anything between them."""
-    names = (
-        _names_of(universe)
-        .where(F.col("kind") != SYMBOL)
-        .select("ticker", words_only(search_form("name")).alias("phrase"))
-        .where("phrase != ''")
-        .distinct()
-    )
-    texts = articles.select(F.col("id").alias("article_id"), search_text().alias("text"))
-    searched = with_phrase_hits(texts, _ticker_phrases(universe), strict=F.col("text"))
-    searched = with_phrase_hits(searched, names, loose=words_only("text"))
+    searched = _with_loose_hits(_with_strict_hits(articles, universe), universe)
 
     def links(tickers: Column, found_strictly: bool) -> Column:
         flag = F.lit(found_strictly).alias("found_strictly")
         return F.transform(tickers, lambda ticker: F.struct(ticker.alias("ticker"), flag))
 
-    strict, only_loose = F.array_distinct("strict.ticker"), F.array_except("loose.ticker", "strict.ticker")
-    return searched.select("article_id", F.inline(F.concat(links(strict, True), links(only_loose, False))))
+    strict, only_loose = F.array_distinct("_strict.ticker"), F.array_except("_loose.ticker", "_strict.ticker")
+    all_links = F.concat(links(strict, True), links(only_loose, False))
+    return searched.select(F.col("id").alias("article_id"), F.inline(all_links))
 
 
 def audit_phrases(articles: DataFrame, universe: DataFrame) -> DataFrame:
@@ -100,6 +97,18 @@ def audit_phrases(articles: DataFrame, universe: DataFrame) -> DataFrame:
     )
 
 
+def _with_strict_hits(articles: DataFrame, universe: DataFrame, use_body: bool = True) -> DataFrame:
+    texts = articles.withColumn("_search_text", search_text(use_body))
+    return with_phrase_hits(texts, _ticker_phrases(universe), _strict=F.col("_search_text"))
+
+
+def _with_loose_hits(searched: DataFrame, universe: DataFrame) -> DataFrame:
+    """Texts and names are both reduced to their words, which makes a loose match an ordinary one."""
+    names = _names_of(universe).where(F.col("kind") != SYMBOL)
+    phrases = names.select("ticker", words_only(search_form("name")).alias("phrase")).where("phrase != ''")
+    return with_phrase_hits(searched, phrases.distinct(), _loose=words_only("_search_text"))
+
+
 def _names_of(universe: DataFrame) -> DataFrame:
     """Every `(ticker, kind, name)` as configured; names may be null."""
     by_kind = {SYMBOL: F.array("ticker"), OFFICIAL: F.array("official_name"), ALIAS: F.col("aliases")}

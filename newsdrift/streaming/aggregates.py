@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from newsdrift.operators.merge import narrow_to_batch
 from newsdrift.operators.moments import (
     STATISTICS_AND_MOMENTS,
     moments_of,
@@ -49,7 +50,7 @@ def track_correlation(articles: DataFrame, prices: DataFrame, lexicon: DataFrame
     """A job that keeps the correlation and fitted line of each horizon, pooling every batch into three rows."""
 
     def add(table: Table, batch: DataFrame, notes: dict) -> None:
-        mentioned_prices = prices.join(per_tag(batch).select("ticker").distinct(), "ticker", "left_semi")
+        mentioned_prices = narrow_to_batch(prices, per_tag(batch).select("ticker").distinct(), ["ticker"])
         arrived = moments_of(model_rows(batch, mentioned_prices, lexicon))
         pooled = pool_moments(arrived.unionByName(table.read().select(*arrived.columns)))
         table.replace(with_fitted_line(pooled), notes=notes)

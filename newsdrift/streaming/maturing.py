@@ -20,7 +20,8 @@ def mature_returns(bars: DataFrame, articles: DataFrame, output: str) -> DataStr
     """A job that keeps the closes seen so far, and the returns that follow from them, in the folder `output`.
 
     A late bar corrects the returns it lies closer to. The returns note which closes they reflect, so a stop
-    between the two writes is made good by the repeated batch.
+    between the two writes is made good by the repeated batch. The articles must stay the same for as long as
+    the folder is used; for a store that gains articles, `update_returns` does this work.
     """
     spark, tags = bars.sparkSession, per_tag(articles)
 

@@ -12,6 +12,8 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tables are too small to repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # Not UTC, and with daylight saving time, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/New_York",
@@ -26,7 +28,7 @@ def odd_data(tmp_path_factory) -> str:
     return write_data_dir(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
-@pytest.fixture(params=["given", "odd"])
+@pytest.fixture(scope="module", params=["given", "odd"])
 def data_dir(request, odd_data) -> str:
     return odd_data if request.param == "odd" else given_data("sf0.01")
 

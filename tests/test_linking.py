@@ -94,6 +94,8 @@ def test_loose_matching_recovers_punctuated_names(spark):
     articles = frame(spark, ARTICLES, [article(1, title="Apple buys Tolqa", summary="— Zuna")])
     found = loose_mentions(articles, frame(spark, UNIVERSE, TICKERS))
     assert pairs(found, "ticker", "found_strictly") == {"APL": True, "TZ": False}
+    tagged = with_mentioned_tickers(articles, frame(spark, UNIVERSE, TICKERS), loose=True)
+    assert pairs(tagged, "id", "mentioned") == {1: ["APL", "TZ"]}
 
 
 def test_tagging_changes_only_untagged_articles(spark, universe, store):

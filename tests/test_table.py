@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from newsdrift.plans.maintenance import compact_if_needed, compact_table
+from newsdrift.plans.maintenance import compact_if_needed, compact_table, list_unused
 from newsdrift.schemas import CHANGE, DOUBLE, LONG, STRING, record
 from newsdrift.sources.inputs import read_dataset
 from newsdrift.sources.table import Table, WriteConflict
@@ -95,7 +95,7 @@ def test_compaction_keeps_rows_and_notes_and_ends_the_join_on_read(spark, table,
     report = compact_table(spark, table.location)
 
     compacted = Table(spark, table.location)
-    assert (report["rows"], len(report["unused_folders"])) == (3, 2)
+    assert (report["rows"], len(list_unused(spark, table.location)["unused_folders"])) == (3, 2)
     assert (stored(compacted), compacted.notes) == ({1: "x", 2: "b", 3: "c"}, {"progress": 7})
     assert len({file.rsplit("/", 1)[0] for file in compacted.read().inputFiles()}) == 1
 
