@@ -6,6 +6,7 @@ A command's options are the parameters of its function, and its help is the func
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command. Counts are printed as JSON; rows are shown, or saved as Parquet with `--save`."""
     options = vars(build_parser().parse_args(arguments))
     function, n_shown, target = options.pop("function"), options.pop("show", None), options.pop("save", None)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("newsdrift").setLevel(logging.INFO)
     result = function(spark or build_session(), **options)
     if target:
         result.write.parquet(target)

@@ -102,7 +102,7 @@ def _iso(time: Column) -> Column:
 def _mail(time: Column) -> Column:
     day, month, year, clock, zone = (F.substring_index(F.substring_index(time, " ", n), " ", -1) for n in range(1, 6))
     date = F.concat_ws("-", year, F.find_in_set(month, F.lit(",".join(MONTHS))), day)
-    offsets = F.str_to_map(F.lit(",".join(f"{name}:{hours}00" for name, hours in ZONE_HOURS.items())))
+    offsets = F.expr("map(" + ", ".join(f"'{name}', '{hours}00'" for name, hours in ZONE_HOURS.items()) + ")")
     return _minus_offset(F.concat(date, F.lit(" "), clock), F.coalesce(F.try_element_at(offsets, zone), zone))
 
 

@@ -1,6 +1,6 @@
 """Returns after the publication of articles, measured in several ways.
 
-All operators take tag rows, as `tags.per_tag` gives them, and keep whatever other columns these carry.
+Where an operator takes `tags`, these are rows as `tags.per_tag` gives them.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from newsdrift.functions.times import day_of
 from newsdrift.operators.asof import join_bars_around, join_latest
 from newsdrift.operators.sentiment import score_articles
 from newsdrift.operators.tags import per_tag
-from newsdrift.schemas import HORIZONS
+from newsdrift.schemas import HORIZONS, RETURNS
 
 
 def usable_bars(prices: DataFrame) -> DataFrame:
@@ -44,6 +44,13 @@ def forward_returns(tags: DataFrame, prices: DataFrame, fields: Sequence[str] =
     )
 
 
+def returns_dataset(articles: DataFrame, prices: DataFrame) -> DataFrame:
+    """The forward returns of every listed tag, ordered by ticker and publication time."""
+    returns = forward_returns(per_tag(articles, repeats=True), prices).select(*RETURNS.names)
+    # The id lets the sort split even one ticker's articles of one instant over several tasks.
+    return returns.orderBy("ticker", "published_at", "article_id")
+
+
 def model_rows(articles: DataFrame, prices: DataFrame, lexicon: DataFrame, repeats: bool = True) -> DataFrame:
     """The model dataset straight from the stores: forward returns beside the article's sentiment.
 

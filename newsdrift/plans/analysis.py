@@ -1,5 +1,7 @@
 """The analysis of sentiment against returns, and the baseline model, from the written datasets."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from newsdrift.operators.classification import evaluate_scores
 from newsdrift.operators.distributions import boxes_by_label, means_by_label
 from newsdrift.operators.horizons import direction_counts, horizons_of
 from newsdrift.plans.datasets import build_model
+from newsdrift.session import side_by_side
 from newsdrift.sources.inputs import read_dataset
 from newsdrift.sources.table import Table
 
@@ -35,9 +38,12 @@ def analyze(spark: SparkSession, data: str, output: str) -> DataFrame:
     Only the horizons whose columns the dataset has are covered.
     """
     model = load_or_build_model(spark, data)
+
+    def write_chart(name: str) -> None:
+        Table(spark, f"{output}/{name}").replace(CHART_TABLES[name](model))
+
     if horizons_of(model):
-        for name, summarize in CHART_TABLES.items():
-            Table(spark, f"{output}/{name}").replace(summarize(model))
+        side_by_side(spark, *(partial(write_chart, name) for name in CHART_TABLES))
     return overview(model)
 
 

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from newsdrift.operators.diagnostics import explain_no_match
 from newsdrift.operators.dictionaries import checksum
 from newsdrift.operators.merge import differences
-from newsdrift.operators.returns import forward_returns
+from newsdrift.operators.returns import forward_returns, returns_dataset
 from newsdrift.operators.sentiment import score_articles
 from newsdrift.operators.sentiment_rules import score_with_all_rules
 from newsdrift.operators.staleness import StaleRange
 from newsdrift.operators.tags import per_tag
-from newsdrift.schemas import CHANGE, CHANGES, FORWARD_RETURNS, LEXICON, RETURNS, RULE_WORDS, UNCHANGED
+from newsdrift.schemas import CHANGE, CHANGES, FORWARD_RETURNS, LEXICON, RULE_WORDS, UNCHANGED
 from newsdrift.sources.inputs import read_dataset, read_input
 from newsdrift.sources.store import article_table, price_table, returns_table, sentiment_table
 from newsdrift.sources.table import Table
@@ -33,9 +33,7 @@ def build_returns(spark: SparkSession, store: str, output: str, skip_if_current:
     if skip_if_current and dataset.notes == sources:
         return {"skipped": True}
 
-    returns = forward_returns(per_tag(articles.read(), repeats=True), prices.read()).select(*RETURNS.names)
-    # The id lets the sort split even one ticker's articles of one instant over several tasks.
-    n_rows = dataset.replace(returns.orderBy("ticker", "published_at", "article_id"), unless_empty=True, notes=sources)
+    n_rows = dataset.replace(returns_dataset(articles.read(), prices.read()), unless_empty=True, notes=sources)
     counts = {"rows": n_rows, "missing_time": articles.read().where(F.col("published_at").isNull()).count()}
     if n_rows == 0:
         counts["diagnostics"] = [row.asDict() for row in explain_no_match(articles.read(), prices.read()).collect()]

@@ -7,7 +7,7 @@ from newsdrift.operators import returns
 from newsdrift.plans import datasets
 from newsdrift.plans.price_loads import load_downloads
 from newsdrift.queries.trial import Trial
-from newsdrift.queries.views import tags
+from newsdrift.queries.views import tables, tags
 from newsdrift.schemas import CHANGE, FORWARD_RETURNS, RETURNS_KEY
 from newsdrift.sources.inputs import load, read_dataset
 from newsdrift.sources.store import returns_table
@@ -40,6 +40,12 @@ def update_returns_incrementally(spark: SparkSession, data_dir: str) -> DataFram
     return updated.select(*RETURNS_KEY, *FORWARD_RETURNS.names, F.col(CHANGE).alias("outcome")).distinct()
 
 
+def returns_preview(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
+    """The first rows of the returns dataset in its written order, for a look at it without writing it."""
+    articles, prices = tables(spark, data_dir, "articles", "prices")
+    return returns.returns_dataset(articles, prices).limit(limit)
+
+
 def closes_around_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last close before and the first close after every tagged article, or the reason there is none."""
     asked = tags(spark, data_dir).select("article_id", "ticker", "day")

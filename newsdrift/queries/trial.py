@@ -1,11 +1,14 @@
 """A private store on which jobs can be tried without touching the data folder."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdrift.plans.datasets import build_returns, build_sentiment
 from newsdrift.schemas import CHANGE, UNCHANGED
 from newsdrift.scratch import new_folder
+from newsdrift.session import side_by_side
 from newsdrift.sources.inputs import table_location
 from newsdrift.sources.store import article_table, price_table, returns_table
 
@@ -42,10 +45,14 @@ class Trial:
 
     def build_datasets(self) -> None:
         """Write the returns and sentiment datasets. Without any returns, that dataset is written empty."""
-        if not build_returns(self.spark, self.store, self.output("returns"))["rows"]:
-            returns = returns_table(self.spark, self.output("returns"))
+        side_by_side(
+            self.spark,
+            partial(build_returns, self.spark, self.store, self.output("returns")),
+            partial(build_sentiment, self.spark, self.store, self.input("lexicon"), self.output("sentiment")),
+        )
+        returns = returns_table(self.spark, self.output("returns"))
+        if not returns.exists:
             returns.replace(returns.read())
-        build_sentiment(self.spark, self.store, self.input("lexicon"), self.output("sentiment"))
 
 
 def was_written() -> Column:

@@ -16,6 +16,8 @@ from newsdrift.sources.table import no_rows
 
 REQUIRED_COLUMNS = frozenset(["date", "open", "high", "low", "close", "volume"])
 
+_MAX_HEADER_BYTES = 4096
+
 
 class PriceFiles(NamedTuple):
     """The raw lines of the usable files, each with `had_adj_column`, and the files that were skipped."""
@@ -46,8 +48,9 @@ def _files_by_columns(spark: SparkSession, folder: str) -> dict[tuple[str, ...],
     landed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
     first_line = F.substring_index(F.col("content").cast("string"), "\n", 1)
     header = F.make_valid_utf8(F.substring_index(first_line, "\r", 1))
+    plausible_header = F.when(F.octet_length(header) <= _MAX_HEADER_BYTES, header).otherwise("")
     groups = defaultdict(list)
-    for path, line in landed.select("path", header).collect():
+    for path, line in landed.select("path", plausible_header).collect():
         names = next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")]), [])
         groups[tuple(name.strip().lower().replace(" ", "_") for name in names)].append(path)
     return groups

@@ -6,6 +6,7 @@ changed or deleted, so a DataFrame read earlier keeps showing the version it was
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -18,6 +19,8 @@ from newsdrift.limits import MAX_BROADCAST_KEYS, SMALL_TABLE_BYTES
 from newsdrift.schemas import CHANGE, CHANGES, DELETED, INSERTED, LONG, STRING, UNCHANGED, UPDATED, record
 from newsdrift.sources import files
 
+logger = logging.getLogger(__name__)
+
 # Stored with every row, beside its `_change`: the version of the table that wrote it.
 VERSION = "_version"
 
@@ -164,6 +167,7 @@ class Table:
             .write.parquet(self._locate(path))
         )
         n_rows = counts.get
+        logger.info("%s: %s", self.location, n_rows)
         return self._measure(path, n_rows[UPDATED] + n_rows[DELETED]), n_rows
 
     def _at_most_a_few(self, folders: list[_Folder], schema: StructType) -> list[_Folder]:

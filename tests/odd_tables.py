@@ -38,6 +38,7 @@ FEED_TIMES = [
     *("2024-03-11 23:30:00.75-07:00", " 9 Mar 2024 21:15 -0530\n", "Mon, 11 Mar 2024 01:02:03 PDT"),
 ]
 NUMBERS = [None, "", "NaN", "N/A", "1,200.5", "1d", "-Infinity", "inf", " 7.5 ", "+1.25e1", "-1.9", "0", ".5", "1e30"]
+NUMBERS += ['1"2', "3\n4", "5\r\n6", "7\\"]
 FIELDS = ["Open", "High", "Low", "Close", "Adj Close", "Volume"]
 
 
