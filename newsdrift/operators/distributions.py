@@ -164,7 +164,7 @@ def sample_points(model: DataFrame, size: int = 1000, seed: int = SEED) -> DataF
     """A repeatable sample of `size` points of every horizon and label: those with the lowest random draws.
 
     To keep a whole stratum out of one task, only the draws below a threshold are ranked. It lets through
-    twice the size and 200 more on average; the chance that too few pass is below 1e-80.
+    twice the size and 200 more on average; the chance that too few pass is below 1e-40.
     """
     returns = [f"ret_{days}d" for days in horizons_of(model)]
     points = scatter_points(materialize(model.select("article_id", "ticker", "sentiment", *returns)))
