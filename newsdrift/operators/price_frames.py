@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdrift.functions.numbers import nan_to_null
-from newsdrift.operators.price_lines import LOOKBACK_DAYS, accepted_bars, judge_bars
+from newsdrift.operators.price_lines import LOOKBACK_DAYS, accepted_bars, with_verdict
 
 # The vendor's field names, with the columns they fill.
 FIELD_COLUMNS = {
@@ -53,15 +53,10 @@ def inspect_frames(frames: DataFrame) -> DataFrame:
     )
 
 
-def unstack_frames(frames: DataFrame) -> DataFrame:
-    """One row per bar of each accepted frame, with the requested ticker's cells as columns."""
+def unstack_frames(inspected: DataFrame) -> DataFrame:
+    """One row per bar of each frame that `inspect_frames` accepted, with the requested ticker's cells as columns."""
     positions = {f"_at_{column}": _only_position(field) for field, column in FIELD_COLUMNS.items()}
-    bars = (
-        inspect_frames(frames)
-        .where("accepted")
-        .withColumns(positions)
-        .select("*", F.posexplode("bars").alias("position", "bar"))
-    )
+    bars = inspected.where("accepted").withColumns(positions).select("*", F.posexplode("bars").alias("position", "bar"))
     return bars.select(
         "frame_id",
         (F.col("position") + 1).alias("bar_no"),
@@ -72,10 +67,10 @@ def unstack_frames(frames: DataFrame) -> DataFrame:
     )
 
 
-def bars_of_frames(frames: DataFrame, universe: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The frames' bars that may be stored."""
-    judged = judge_bars(unstack_frames(frames), universe, lookback_days)
-    return accepted_bars(judged, F.struct("fetched_at", "frame_id", "bar_no"))
+def bars_of_frames(inspected: DataFrame, universe: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The inspected frames' bars that may be stored."""
+    checked = with_verdict(unstack_frames(inspected), universe, lookback_days)
+    return accepted_bars(checked, F.struct("fetched_at", "frame_id", "bar_no"))
 
 
 def _has_all_fields(level: Column) -> Column:

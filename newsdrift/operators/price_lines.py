@@ -22,7 +22,7 @@ def distinct_lines(downloads: DataFrame) -> DataFrame:
     return downloads.dropDuplicates(["download_id", "line_no"])
 
 
-def judge_bars(bars: DataFrame, universe: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+def with_verdict(bars: DataFrame, universe: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Fill in the defaults of numeric bars and add `verdict`: 'ok', or the first reason to reject the bar.
 
     A missing adjusted close becomes the close, and a missing volume 0.
@@ -42,12 +42,12 @@ def judge_bars(bars: DataFrame, universe: DataFrame, lookback_days: int = LOOKBA
 def clean_lines(downloads: DataFrame, universe: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Every line with a typed date and values, and with its `verdict`."""
     typed = {name: parse_number(F.col(name)) for name in BAR_VALUES} | {"date": parse_bar_time(F.col("date"))}
-    return judge_bars(downloads.withColumns(typed), universe, lookback_days)
+    return with_verdict(downloads.withColumns(typed), universe, lookback_days)
 
 
-def accepted_bars(judged: DataFrame, arrival: Column) -> DataFrame:
+def accepted_bars(checked: DataFrame, arrival: Column) -> DataFrame:
     """The bars that may be stored; `arrival` orders those of one ticker and date."""
-    return judged.where(F.col("verdict") == OK).select(*PRICE_KEY, *BAR_VALUES, arrival.alias("arrival"))
+    return checked.where(F.col("verdict") == OK).select(*PRICE_KEY, *BAR_VALUES, arrival.alias("arrival"))
 
 
 def bars_of_downloads(downloads: DataFrame, universe: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:

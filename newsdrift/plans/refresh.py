@@ -1,5 +1,6 @@
 """The whole refresh, from landed feeds and prices to the model dataset."""
 
+import hashlib
 import json
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -29,12 +30,13 @@ def refresh(spark: SparkSession, inputs: str, output: str) -> dict:
 def refresh_stages(spark: SparkSession, inputs: str, output: str) -> Iterator[tuple[str, dict]]:
     """Run the refresh stage by stage, yielding each one's name and counts.
 
-    Finished stages are recorded in a journal, and a refresh that was stopped goes on after the last of them.
-    A stop between a stage's write and its record is harmless, since every stage may be run twice.
+    Finished stages are recorded in a journal, and a stopped refresh from the same `inputs` goes on after the last
+    of them; files that landed meanwhile wait for the next refresh. A stop between a stage's write and its record
+    is harmless, since every stage may be run twice.
     """
     _open_store(spark, inputs, output)
     stages = _stages(spark, inputs, output)
-    journal = _journal(spark, output, last_stage=list(stages)[-1])
+    journal = _journal(spark, inputs, output, last_stage=list(stages)[-1])
     for name, run in stages.items():
         record = f"{journal}/{name}.json"
         if not files.exists(spark, record):
@@ -81,10 +83,11 @@ def _open_store(spark: SparkSession, inputs: str, store: str) -> None:
     create_store(spark, store)
 
 
-def _journal(spark: SparkSession, output: str, last_stage: str) -> str:
-    """The journal folder of the unfinished refresh, or that of a new one."""
+def _journal(spark: SparkSession, inputs: str, output: str, last_stage: str) -> str:
+    """The journal folder of an unfinished refresh from the same inputs, or that of a new one."""
+    origin = hashlib.sha256(files.absolute(spark, inputs).encode()).hexdigest()[:12]
     latest = files.last_matching(spark, f"{output}/_refreshes/*")
-    if latest and not files.exists(spark, f"{latest}/{last_stage}.json"):
+    number, latest_origin = latest.rsplit("/", 1)[1].split("-") if latest else (0, None)
+    if latest_origin == origin and not files.exists(spark, f"{latest}/{last_stage}.json"):
         return latest
-    number = int(latest.rsplit("/", 1)[1]) + 1 if latest else 1
-    return f"{output}/_refreshes/{number:010d}"
+    return f"{output}/_refreshes/{int(number) + 1:010d}-{origin}"

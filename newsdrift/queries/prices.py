@@ -25,7 +25,8 @@ def check_price_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_frame_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted frames as one long table of the requested tickers' bars."""
-    return price_frames.unstack_frames(price_frames.distinct_frames(load(spark, data_dir, "price_frames")))
+    frames = price_frames.distinct_frames(load(spark, data_dir, "price_frames"))
+    return price_frames.unstack_frames(price_frames.inspect_frames(frames))
 
 
 def price_load_report(spark: SparkSession, data_dir: str) -> DataFrame:

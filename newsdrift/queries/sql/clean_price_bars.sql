@@ -1,2 +1,2 @@
--- uses: judged_lines
-SELECT * EXCLUDE (fetched_at) FROM judged_lines
+-- uses: checked_lines
+SELECT * EXCLUDE (fetched_at) FROM checked_lines

@@ -2,7 +2,7 @@
 WITH lines AS (
     SELECT ticker, count(*) AS n_lines, count(*) FILTER (verdict = 'ok') AS n_ok,
            count(*) FILTER (verdict = 'ok' AND line.close <> held.close) AS n_restated
-    FROM judged_lines line LEFT JOIN prices_after_downloads held USING (ticker, date)
+    FROM checked_lines line LEFT JOIN prices_after_downloads held USING (ticker, date)
     GROUP BY ticker
     UNION ALL
     SELECT DISTINCT ticker, 0, 0, 0 FROM universe ANTI JOIN price_downloads USING (ticker)

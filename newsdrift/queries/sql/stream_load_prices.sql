@@ -1,5 +1,5 @@
--- uses: judged_lines
+-- uses: checked_lines
 SELECT ticker, date, open, high, low, adj_close, close, volume
-FROM judged_lines ANTI JOIN prices USING (ticker, date)
+FROM checked_lines ANTI JOIN prices USING (ticker, date)
 WHERE verdict = 'ok'
 QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at, download_id, line_no) = 1

@@ -1,9 +1,9 @@
--- uses: judged_lines
+-- uses: checked_lines
 WITH old AS (
     SELECT ticker, date, struct_pack(open, high, low, adj_close, close, volume) AS stored FROM prices
 ), new AS (
     SELECT ticker, date, struct_pack(open, high, low, adj_close, close, volume) AS latest
-    FROM judged_lines
+    FROM checked_lines
     WHERE verdict = 'ok'
     QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC, download_id DESC, line_no DESC) = 1
 )

@@ -94,6 +94,7 @@ def plan_of(result: DataFrame) -> str:
 
 def sql_rows(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
+        connection.execute("SET enable_progress_bar = false")
         for name in TABLES:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = connection.sql(sql)

@@ -63,7 +63,7 @@ def test_every_layout_gives_the_requested_tickers_close(spark):
         ("flat", "Open,Low,Volume"),
         ("empty", "Open,High,Low,Close,Volume"),
     ]
-    assert pairs(unstack_frames(frames), "frame_id", "close") == {0: 3, 1: 7, 2: 9, 3: 2, 4: None}
+    assert pairs(unstack_frames(inspect_frames(frames)), "frame_id", "close") == {0: 3, 1: 7, 2: 9, 3: 2, 4: None}
 
 
 def test_frames_of_a_wrong_shape_are_counted_and_skipped(spark, tmp_path):

@@ -93,6 +93,14 @@ def test_a_refresh_stopped_after_every_stage_equals_an_unbroken_one(spark, odd_d
         assert_same_rows(*(rows_of(read_dataset(spark, f"{output}/{name}")) for output in (stopped, unbroken)))
 
 
+def test_a_refresh_from_other_inputs_does_not_go_on_with_a_stopped_one(spark, tmp_path):
+    feeds, output = [{"feed_seq": 1, "name": "Wire", "url": ""}], f"{tmp_path}/output"
+    for day in ("monday", "tuesday"):
+        inputs = write_data_dir(tmp_path / day, only_given=True, feeds=feeds, feed_entries=[entry(1, day)])
+        assert dict(islice(refresh_stages(spark, inputs, output), 2))["ingest_entries"] == {"inserted": 1}
+    assert set(pairs(article_table(spark, output).read(), "url", "id")) == {"monday", "tuesday"}
+
+
 def test_the_command_line_takes_new_inputs_to_a_report(spark, tmp_path, capsys):
     inputs = write_data_dir(
         tmp_path / "inputs",
