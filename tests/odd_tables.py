@@ -4,7 +4,7 @@ import random
 from datetime import datetime, timedelta
 from xml.sax.saxutils import escape
 
-from tests.support import rss
+from tests.support import line, rss
 
 NAN, INF = float("nan"), float("inf")
 
@@ -47,7 +47,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     landed = {
         "feed_entries": [_entry(rng, number) for number in range(60)],
         "feed_documents": [_document(rng, number) for number in range(24)],
-        "price_downloads": [_line(rng, number) for number in range(160)],
+        "price_downloads": [_line(rng, number) for number in range(160)] + _ruinous_restatements(),
         "price_frames": [_frame(rng, number) for number in range(60)],
         "date_fixes": [_fix(rng, number) for number in range(40)],
     }
@@ -152,6 +152,15 @@ def _line(rng: random.Random, number: int) -> dict:
     }
 
 
+def _ruinous_restatements() -> list[dict]:
+    """Lines that turn some closes into 0, which removes returns, and others into infinity, which moves them."""
+    closes = {20: "0", 21: "0", 22: "0", 25: "inf", 26: "inf"}
+    return [
+        line(day, str(FIRST_DAY + timedelta(day)), close, fetched="2024-04-01", download_id=999, ticker="B.X")
+        for day, close in closes.items()
+    ]
+
+
 def _frame(rng: random.Random, number: int) -> dict:
     fields = rng.sample(FIELDS, rng.choice([5, 6, 6]))
     labels = rng.choice([[None], [None], ["A"], ["B.X", "A"], [""], ["X", "Y"], [None, "A"]])
