@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing and windows cost much per byte, so even a small shuffle is worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A refresh or a stream's batch generates more classes than the 100 that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
