@@ -3,8 +3,9 @@
 One weight vector over hashed text features places a text on a scale, and ordered thresholds cut that scale into
 grades: `P(grade >= k) = sigmoid(weights . features - threshold_k)`.
 
-The features are a text's words, the shapes of its tokens ("Word," and "WORD!!" become "Aa," and "A!"), and how
-much of it is repetition. Each counts with the square root of its share, so that length hardly matters.
+The shapes of a text's tokens ("Word," and "WORD!!" become "Aa," and "A!") and its repeated runs of words count with
+the square root of their share. A word counts by its presence, so that an insult is not diluted by a long text; an
+L1 penalty leaves all but the telling words without weight.
 """
 
 from collections.abc import Iterator
@@ -28,11 +29,15 @@ from newsdrift.llm.batches import (
 )
 from newsdrift.scratch import materialize
 
-_FEATURE_BITS = 20
+_FEATURES = 2**20
+# So many of them, the first, stand for shapes and repetition.
+_STYLE_FEATURES = 2**16
 _REPEATED_RUNS = (2, 6)
 _BATCH_EXAMPLES = 32
-_LEARNING_RATE = 4.0
+_LEARNING_RATE = 2.0
 _DAMPING = 0.5
+# The L1 penalty on words: about how many misjudged examples it takes to give a word any weight.
+_WORD_PENALTY = 1.0
 
 _SMALL = [*range(ord("a"), ord("z") + 1), *range(128, 256)]
 _SHAPES = np.arange(256, dtype=np.uint8)
@@ -74,7 +79,9 @@ class OrdinalModel:
         return pa.StructArray.from_arrays(columns, ["expected_grade", "tail_probability"])
 
 
-def fit_ordinal_model(docs: DataFrame, ratings: DataFrame, max_examples: int = 10_000, steps: int = 2500) -> OrdinalModel:
+def fit_ordinal_model(
+    docs: DataFrame, ratings: DataFrame, max_examples: int = 10_000, steps: int = 2500
+) -> OrdinalModel:
     """Fit on the whole texts of at most `max_examples` documents, drawn by a hash of their id from those rated.
 
     `ratings` has `doc_id` and a numeric `grade`; a document that is rated several times counts with its lowest
@@ -120,20 +127,24 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     kept = np.flatnonzero(changes)
     tokens, token_offsets = word_hashes(shapes[kept], np.searchsorted(kept, offsets))
     words, word_offsets = word_hashes(*utf8_bytes(pc.utf8_lower(texts)), _IN_WORD)
-    found = [(owners(token_offsets), mix(tokens)), (owners(word_offsets), words)]
+    styles = [_cells(owners(token_offsets), tokens, _STYLE_FEATURES)]
     for size in _REPEATED_RUNS:
         runs, run_offsets = run_hashes(words, word_offsets, size)
         runs = np.sort(owners(run_offsets) << 40 | (runs >> 24).astype(np.int64))
         repeats = runs[1:][runs[1:] == runs[:-1]] >> 40
-        found.append((repeats, mix(np.full(len(repeats), size, np.uint64))))
-    rows, hashes = map(np.concatenate, zip(*found))
-    cells = rows << _FEATURE_BITS | (hashes >> (64 - _FEATURE_BITS)).astype(np.int64)
-    cells, counts = np.unique(cells, return_counts=True)
-    rows, features = np.divmod(cells, 2**_FEATURE_BITS)
-    values = np.sqrt(counts / np.maximum(np.diff(token_offsets), np.diff(word_offsets))[rows])
+        styles.append(_cells(repeats, np.full(len(repeats), size, np.uint64), _STYLE_FEATURES))
+    vocabulary = _cells(owners(word_offsets), words, _FEATURES - _STYLE_FEATURES) + _STYLE_FEATURES
+    cells, counts = np.unique(np.concatenate([*styles, vocabulary]), return_counts=True)
+    rows, features = np.divmod(cells, _FEATURES)
+    shares = counts / np.maximum(np.diff(token_offsets), np.diff(word_offsets))[rows]
+    values = np.where(features < _STYLE_FEATURES, np.sqrt(shares), 1)
     return features.astype(np.int32), values.astype(np.float32), np.searchsorted(rows, np.arange(len(texts) + 1))
 
 
+def _cells(rows: np.ndarray, hashes: np.ndarray, features: int) -> np.ndarray:
+    return rows * _FEATURES + (hashes % features).astype(np.int64)
+
+
 def _passes(assessed: Column, min_probability: float) -> Column:
     return F.coalesce(assessed["tail_probability"] >= min_probability, F.lit(True))
 
@@ -149,23 +160,29 @@ def _ordered(parameters: np.ndarray) -> np.ndarray:
 
 
 def _fit(examples: pa.Table, steps: int) -> OrdinalModel:
-    """Maximize the likelihood by AdaGrad (Duchi, Hazan and Singer, 2011)."""
+    """Maximize the penalized likelihood by AdaGrad with dual averaging (Duchi, Hazan and Singer, 2011)."""
     grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
-    weights, parameters = np.zeros(2**_FEATURE_BITS), np.zeros(max(len(grades) - 1, 0))
-    squares, parameter_squares = np.zeros_like(weights), np.ones_like(parameters)
+    sums, parameters = np.zeros(_FEATURES), np.zeros(max(len(grades) - 1, 0))
+    squares, parameter_squares = np.zeros_like(sums), np.ones_like(parameters)
     batches = examples.combine_chunks().to_batches(_BATCH_EXAMPLES)
+
+    def weights(features: np.ndarray, step: int) -> np.ndarray:
+        penalty = (features >= _STYLE_FEATURES) * _WORD_PENALTY * (1 + step / max(len(batches), 1))
+        pull = sums[features]
+        return _LEARNING_RATE * (pull - pull.clip(-penalty, penalty)) / (np.sqrt(squares[features]) + _DAMPING)
+
     for step in range(steps if len(parameters) else 0):
         number = step % len(batches)
         batch, level = batches[number], levels[number * _BATCH_EXAMPLES :][:_BATCH_EXAMPLES]
         rows, values = batch["values"].value_parent_indices().to_numpy(), batch["values"].flatten().to_numpy()
         features = batch["features"].flatten().to_numpy().astype(np.intp)
         thresholds = _ordered(parameters)
-        at_least = _at_least(np.bincount(rows, weights[features] * values), thresholds)
+        at_least = _at_least(np.bincount(rows, weights(features, step) * values), thresholds)
         own, higher = np.take_along_axis(at_least, np.c_[level, level + 1], axis=1).T
 
         slopes = (1 - own - higher)[rows] * values
         np.add.at(squares, features, slopes**2)
-        np.add.at(weights, features, _LEARNING_RATE * slopes / (np.sqrt(squares[features]) + _DAMPING))
+        np.add.at(sums, features, slopes)
 
         widening = 1 / np.expm1(np.diff(np.r_[-np.inf, thresholds, np.inf]))[level]
         below = np.bincount(level, own - 1 - widening, len(grades))[1:]
@@ -173,4 +190,4 @@ def _fit(examples: pa.Table, steps: int) -> OrdinalModel:
         slopes = np.cumsum((below + above)[::-1])[::-1] * np.r_[1, np.exp(parameters[1:])]
         parameter_squares += slopes**2
         parameters += slopes / np.sqrt(parameter_squares)
-    return OrdinalModel(grades, _ordered(parameters), weights.astype(np.float32))
+    return OrdinalModel(grades, _ordered(parameters), weights(np.arange(_FEATURES), steps).astype(np.float32))

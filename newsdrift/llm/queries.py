@@ -13,7 +13,7 @@ from newsdrift.llm.near_duplicates import duplicate_classes
 from newsdrift.llm.tokens import token_pieces
 from newsdrift.llm.url_filter import Rule, fit_url_model, judge_urls, ruling
 
-POOR, TOXIC, GOOD = 0, 1, 2
+TOXIC, POOR, GOOD = 0, 1, 2
 SEQUENCE_TOKENS = 2048
 SHARDS = 16
 
@@ -32,9 +32,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two flags of `labels` as one `grade`: poorly written, well written but toxic, or good. Null if unclear."""
-    well_written = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, GOOD)
-    grade = F.when(F.col("quality") == 0, POOR).when(F.col("quality") == 1, well_written)
+    """The two flags of `labels` as one `grade`: toxic, poorly written or good. Null if a missing flag would decide."""
+    harmless = F.when(F.col("quality") == 0, POOR).when(F.col("quality") == 1, GOOD)
+    grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, harmless)
     return read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
 
 
