@@ -1,26 +1,19 @@
 """Token ids of whole documents, cut into pieces that fit a training sequence."""
 
-import json
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from newsdrift.llm.batches import offsets_of, owners, small_batches
+from newsdrift.llm.encoder import Encoder
 from newsdrift.sources import files
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _BATCH_BYTES = 2**22
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 4096
-_SPACE = ord(" ")
-# The first bytes of UTF-8 characters that cannot be white space.
-_STARTS_VISIBLE = (np.arange(256) > _SPACE) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def token_pieces(docs: DataFrame, max_length: int, tokenizer_file: str | None = None, end_id: int = 0) -> DataFrame:
@@ -35,13 +28,10 @@ def token_pieces(docs: DataFrame, max_length: int, tokenizer_file: str | None =
     folder that the environment variable TOKENIZER_DIR names. Executors need no copy.
     """
     location = tokenizer_file or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_TOKENIZER}"
-    definition = docs.sparkSession.sparkContext.broadcast(files.read_text(docs.sparkSession, location))
-    by_word = splits_at_spaces(definition.value)
+    encoder = Encoder(files.read_text(docs.sparkSession, location))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in small_batches(batches, _BATCH_BYTES):
-            encoder = encoder or Encoder(definition.value, by_word)
             ids, offsets = encoder.encode(batch["text"])
             yield _cut(batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_length)
 
@@ -49,66 +39,6 @@ def token_pieces(docs: DataFrame, max_length: int, tokenizer_file: str | None =
     return docs.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def splits_at_spaces(definition: str) -> bool:
-    """Whether a tokenizer gives the same ids when a text is cut before any space that a visible character follows.
-
-    This holds for plain byte-level BPE, whose split pattern attaches such a space to what comes after it.
-    """
-    parts = json.loads(definition)
-    splitter = parts["pre_tokenizer"] or {}
-    return (
-        parts["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in parts["added_tokens"])
-    )
-
-
-class Encoder:
-    """Encodes batches of texts. Where it may work `by_word`, each distinct word meets the tokenizer only once."""
-
-    def __init__(self, definition: str, by_word: bool) -> None:
-        self._tokenizer, self._by_word = Tokenizer.from_str(definition), by_word
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the offsets of each text's ids."""
-        texts = texts.cast(pa.string()).fill_null("")
-        if self._by_word:
-            words, first_words = _words(texts)
-            ids = self._remembered(words)
-        else:
-            ids, first_words = self._tokenize(texts), np.arange(len(texts) + 1)
-        return ids.flatten().to_numpy(), offsets_of(ids.value_lengths().to_numpy())[first_words]
-
-    def _remembered(self, words: pa.Array) -> pa.ListArray:
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        known = len(self._words)
-        ids = pa.concat_arrays([self._ids, self._tokenize(coded.dictionary[known:])])
-        self._words, self._ids = coded.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
-        return ids.take(coded.indices[known:])
-
-    def _tokenize(self, texts: pa.Array) -> pa.ListArray:
-        calls = (texts[first : first + _WORDS_PER_CALL].to_pylist() for first in range(0, len(texts), _WORDS_PER_CALL))
-        encode = self._tokenizer.encode_batch_fast
-        return pa.array([one.ids for call in calls for one in encode(call, add_special_tokens=False)], self._ids.type)
-
-
-def _words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut the texts before each space that a visible character follows; also give each text's first word."""
-    offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
-    buffer = texts.buffers()[2][offsets[0] : offsets[-1]]
-    data, offsets = np.frombuffer(buffer, np.uint8), offsets - offsets[0]
-    starts = np.zeros(len(data) + 1, bool)
-    starts[: len(data[1:])] = (data[:-1] == _SPACE) & _STARTS_VISIBLE.take(data[1:])
-    starts[offsets] = True
-    edges = np.flatnonzero(starts).astype(np.int32)
-    return pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), buffer), np.searchsorted(edges, offsets)
-
-
 def _cut(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, max_length: int) -> pa.RecordBatch:
     first_pieces = offsets_of(-(-totals // max_length))
     docs = owners(first_pieces)
