@@ -1,51 +1,39 @@
-"""Find benchmark items inside documents with SimHash (Charikar, 2002), using only built-in Spark functions.
+"""Find benchmark items inside documents by SimHash (see `simhash`), using only built-in Spark functions.
 
-Words are runs of letters and digits, in any case. The fingerprint of a window of words is the bitwise majority of
-their hashes, so a word weighs as often as it occurs and a small edit flips few bits.
+Words are runs of letters and digits, in any case.
 
 1. Windows of the items' sizes slide over every document, a few words at a time. An item's window is a few words
    shorter than the item and is indexed at every offset, so one of them lines up wherever a copy starts.
-2. Fingerprints are cut into four blocks. Two fingerprints within the radius differ by at most a quarter of it in
-   some block, and the index lists each block with all those variants (Norouzi, Punjani and Fleet, 2012). An
-   equi-join on blocks therefore finds every window within the radius.
+2. An equi-join on the blocks of the fingerprints finds every window within the Hamming radius of an item's.
 3. The item is compared with as many words at that place, by the exact weighted Jaccard similarity of their
    shingles. A shingle weighs its length in characters each time it occurs, so short common words count less.
 
-While the index is small enough to broadcast, all of this happens during the scan, and only matches are shuffled.
+The index is broadcast, so the search happens during the scan and only candidates are shuffled. A benchmark that is
+too large for that is searched in batches.
 """
 
-import operator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdrift import limits
 from newsdrift.llm.frames import broadcast_if_few
+from newsdrift.llm.simhash import BLOCKS, block_flips, hamming_blocks, window_fingerprints
 from newsdrift.scratch import materialize
 
-# The votes for the 63 bits of a fingerprint are counted in 9 longs of 7 lanes; one addition serves 7 bits.
-_LANE_BITS = 9
-_LANE_ONES = sum(1 << lane for lane in range(0, 63, _LANE_BITS))
-_BLOCKS, _BLOCK_BITS = 4, 16
+MAX_PART_WORDS = 128
 
-_STRIDE = 4
-# How far an item can reach beyond its window on either side.
-_MARGIN = 2 * _STRIDE
-# Documents are read in overlapping pieces of as many words as a lane can count.
-_PIECE_WORDS = 2**_LANE_BITS - _STRIDE
-MAX_PART_WORDS = 256
-
-_MAX_BROADCAST_BYTES = 64 * 2**20
-_SALTS = 16
-_MATCHES = "doc_id long, item_id long, first_word int, n_words int, distance int, similarity double"
+# Windows start every _STRIDE words, and those longer than _SHORT_WINDOW half as often.
+_STRIDE, _SHORT_WINDOW = 4, 24
+_MAX_BATCH_BYTES = 64 * 2**20
+_PLACE = {"first_word": "int", "n_words": "int", "distance": "int", "similarity": "double"}
 
 
 @dataclass(frozen=True)
 class SimHashSearch:
-    """A window is a candidate within `radius` bits of an item, and a match from a similarity of `threshold`."""
+    """A window is a candidate within `radius` bits of an item's, and a match from a similarity of `threshold`."""
 
     radius: int = 7
     shingle_words: int = 5
@@ -57,16 +45,16 @@ class SimHashSearch:
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: SimHashSearch = SimHashSearch()) -> DataFrame:
-    """One row for each `doc_id` and `item_id` of `benchmark` (item_id, text) that the document contains.
+    """One row for each `doc_id` and each `item_id` of `benchmark` (item_id, text) that the document contains.
 
     The row tells the most similar place, the earliest of equals: `first_word` (from 0), `n_words`, the Hamming
-    `distance` and the `similarity`. An item of more than `MAX_PART_WORDS` words is searched in equal parts, any of
-    which is a match. Null texts and texts shorter than a shingle match nothing. Documents are searched whole.
-    Rows with the same id, null included, are reported together. Other columns are ignored.
+    `distance` and the `similarity`. A copy with the same words is always found. An item of more than
+    `MAX_PART_WORDS` words is searched in equal parts, any of which is a match. Null texts and texts shorter than a
+    shingle match nothing. Documents are searched whole. Rows with the same id, null included, are reported
+    together. Other columns are ignored.
     """
-    matches = _matches(docs.select(F.col("doc_id").cast("long"), "text"), benchmark, search)
-    place = F.struct("first_word", "n_words", "distance", "similarity")
-    best = F.min_by(place, F.struct(-F.col("similarity"), place))
+    matches = _matches(docs.select("doc_id", "text"), benchmark, search)
+    best = F.min_by(F.struct(*_PLACE), F.struct(-F.col("similarity"), *_PLACE))
     return matches.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
@@ -78,49 +66,19 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: SimHashSear
     return docs.join(found, key == found["found"], "left_anti")
 
 
-def fingerprints(pieces: DataFrame, stride: int) -> DataFrame:
-    """Add `size`, `start` and `fingerprint` for the windows over each row's `words`.
-
-    There is a window for each of the row's `sizes` and every `stride` words from `first_start` to `last_start`,
-    as far as the words go. Sizes and the first start are multiples of the stride.
-    """
-    hashed = pieces.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-    counted = hashed.withColumn("votes", _running_votes(F.col("hashes"), stride))
-    sized = counted.withColumn("size", F.explode("sizes"))
-    sized = sized.withColumn("last_start", F.least("last_start", F.size("words") - F.col("size")))
-    starts = F.when(F.expr("first_start <= last_start"), F.sequence("first_start", "last_start", F.lit(stride)))
-    windows = sized.withColumn("start", F.explode(starts)).withColumns(
-        {
-            "before": F.get("votes", F.expr(f"int(start DIV {stride})")),
-            "after": F.get("votes", F.expr(f"int((start + size) DIV {stride})")),
-            # Starting from here, exactly the lanes with a majority reach their highest bit.
-            "lead": (2 ** (_LANE_BITS - 1) - 1 - F.shiftright("size", 1)) * F.lit(_LANE_ONES),
-        }
-    )
-    counts = [F.col(f"after.v{bit}") - F.col(f"before.v{bit}") + F.col("lead") for bit in range(_LANE_BITS)]
-    bits = [F.shiftleft(_lanes(count, _LANE_BITS - 1), bit) for bit, count in enumerate(counts)]
-    return windows.select(*pieces.columns, "size", "start", reduce(_either, bits).alias("fingerprint"))
-
-
 def _matches(docs: DataFrame, benchmark: DataFrame, search: SimHashSearch) -> DataFrame:
     parts = materialize(_item_parts(benchmark, search.shingle_words))
-    sizes = parts.groupBy("stride").agg(F.sort_array(F.collect_set("window")), F.sum(_bytes_of("words"))).collect()
-    if not sizes:
-        nothing = docs.sparkSession.createDataFrame([], _MATCHES).drop("doc_id")
-        return docs.select("doc_id").limit(0).unionByName(nothing, allowMissingColumns=True)
-    candidates = reduce(
-        DataFrame.unionByName,
-        (_candidates(docs, parts, stride, windows, search.radius) for stride, windows, _ in sizes),
-    )
-    items = parts.select("part", "item_id", F.col("words").alias("item_words"))
-    compared = _join_benchmark(candidates, items, "part", sum(size for *_, size in sizes) <= _MAX_BROADCAST_BYTES)
-    shingled = compared.withColumns(
-        {name: _shingles(F.col(name), search.shingle_words) for name in ("passage", "item_words")}
-    )
-    # The generator keeps the optimizer from moving this costly expression into the join's condition.
-    scored = shingled.withColumn("similarity", F.explode(F.array(_weighted_jaccard("passage", "item_words"))))
-    matches = scored.filter(F.col("similarity") >= search.threshold)
-    return matches.select("doc_id", "item_id", "first_word", "n_words", "distance", "similarity")
+    entries = F.sum(F.size("words") - F.col("window") + 1) * BLOCKS * len(block_flips(search.radius))
+    size = F.sum(F.octet_length(F.array_join("words", "")) + 16 * F.size("words"))
+    load = F.greatest(entries / limits.MAX_BROADCAST_KEYS, size / _MAX_BATCH_BYTES)
+    found = []
+    for stride, sizes, batches in parts.groupBy("stride").agg(F.collect_set("window"), F.ceil(load)).collect():
+        for batch in range(batches):
+            chosen = parts.filter((F.col("stride") == stride) & (F.pmod(F.hash("part"), F.lit(batches)) == batch))
+            matches = _verified(_candidates(docs, chosen, stride, sorted(sizes), search.radius), chosen, search)
+            found.append(matches if batches == 1 else materialize(matches))
+    nothing = [F.lit(None).cast(kind).alias(name) for name, kind in ({"item_id": "long"} | _PLACE).items()]
+    return reduce(DataFrame.unionByName, found, docs.select("doc_id", *nothing).limit(0))
 
 
 def _words(text: str) -> Column:
@@ -128,122 +86,60 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(F.upper(text), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
 
-def _bytes_of(words: str) -> Column:
-    return F.octet_length(F.array_join(words, "")) + 16 * F.size(words)
+def _with_starts(texts: DataFrame, window: Column | int, stride: int) -> DataFrame:
+    """Add the `hashes` of the `words`, and one row for each `start` of a window."""
+    hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    last = F.greatest(F.size("words") - window, F.lit(0))
+    return hashed.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(stride))))
 
 
 def _item_parts(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each part of an item with its `words`, and the `window` and `stride` that cannot miss a copy of it."""
+    """Each `part` of an item with its `words`, and the `window` and `stride` that cannot miss a copy of it."""
     items = benchmark.select(F.col("item_id").cast("long"), _words("text").alias("words")).distinct()
-    items = items.filter(F.size("words") >= shingle_words)
     count = F.ceil(F.size("words") / MAX_PART_WORDS)
     length = F.ceil(F.size("words") / count)
-    numbered = items.withColumn("number", F.explode(F.sequence(F.lit(0), count - 1)))
+    numbers = F.explode(F.sequence(F.lit(0), count - 1))
+    numbered = items.filter(F.size("words") >= shingle_words).withColumn("number", numbers)
     first = F.least(F.col("number") * length, F.size("words") - length)
     parts = numbered.select("item_id", F.slice("words", first + 1, length).alias("words"))
     stride = F.when(F.size("words") >= 3 * _STRIDE - 1, _STRIDE).otherwise(1)
     window = (F.floor((F.size("words") + 1) / stride) - 1) * stride
+    window = F.when(window > _SHORT_WINDOW, window - stride).otherwise(window)
     return parts.withColumns({"part": F.monotonically_increasing_id(), "stride": stride, "window": window.cast("int")})
 
 
+def _index(parts: DataFrame, sizes: list[int], radius: int) -> DataFrame:
+    windows = window_fingerprints(_with_starts(parts, F.col("window"), 1), sizes).filter("size = window")
+    variants = hamming_blocks(windows).withColumn("flip", F.explode(F.lit(block_flips(radius))))
+    return variants.select(
+        F.col("block").bitwiseXOR(F.col("flip")).alias("block"),
+        "part",
+        F.col("start").alias("offset"),
+        F.size("words").alias("item_size"),
+        F.col("fingerprint").alias("item_fingerprint"),
+    )
+
+
 def _candidates(docs: DataFrame, parts: DataFrame, stride: int, sizes: list[int], radius: int) -> DataFrame:
     """The item-sized `passage` around each window that lies within the radius of a window of a part."""
-    index, entries = _block_index(parts.filter(F.col("stride") == stride), stride, radius)
-    probes = _blocks(fingerprints(_pieces(docs, stride, sizes), stride))
-    met = _join_benchmark(probes, index, "block", entries <= limits.MAX_BROADCAST_KEYS)
+    starts = _with_starts(docs.select("doc_id", _words("text").alias("words")), min(sizes), stride)
+    is_due = (F.col("size") <= _SHORT_WINDOW) | (F.col("start") % (2 * stride) == 0)
+    probes = hamming_blocks(window_fingerprints(starts, sizes).filter(is_due))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
+    near = probes.join(F.broadcast(_index(parts, sizes, radius)), "block").filter(distance <= radius)
     first = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
     passage = F.slice("words", first + 1, F.col("start") - F.col("offset") + F.col("item_size") - first)
-    return met.filter(distance <= radius).select(
-        "doc_id",
-        "part",
-        (F.col("piece_start") + first).alias("first_word"),
-        F.size(passage).alias("n_words"),
-        passage.alias("passage"),
-        distance.alias("distance"),
-    )
-
-
-def _pieces(docs: DataFrame, stride: int, sizes: list[int]) -> DataFrame:
-    """Overlapping pieces of the documents. Every window starts in exactly one piece, which also holds its margins."""
-    step = _PIECE_WORDS - max(sizes) - 2 * _MARGIN
-    words = docs.select("doc_id", _words("text").alias("words"))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - min(sizes) - _MARGIN, F.lit(0)), F.lit(step))
-    return words.withColumn("piece_start", F.explode(starts)).withColumns(
-        {
-            "words": F.slice("words", F.col("piece_start") + 1, _PIECE_WORDS),
-            "sizes": F.lit(sizes),
-            "first_start": F.least("piece_start", F.lit(_MARGIN)),
-            "last_start": F.lit(_MARGIN + step - stride),
-        }
-    )
-
-
-def _running_votes(hashes: Column, stride: int) -> Column:
-    """How often each bit is set in the first 0, `stride`, 2 * `stride`, ... hashes."""
-
-    def extend(totals: Column, end: Column) -> Column:
-        def add(step: Column) -> Column:
-            words = [step[f"h{place}"] for place in range(stride)]
-            sums = [
-                reduce(operator.add, (_lanes(word, bit) for word in words), step["total"][f"v{bit}"])
-                for bit in range(_LANE_BITS)
-            ]
-            return F.struct(*(votes.alias(f"v{bit}") for bit, votes in enumerate(sums)))
-
-        words = (F.get(hashes, end - stride + place).alias(f"h{place}") for place in range(stride))
-        return F.concat(totals, F.transform(F.array(F.struct(F.element_at(totals, -1).alias("total"), *words)), add))
-
-    ends = F.when(F.size(hashes) >= stride, F.sequence(F.lit(stride), F.size(hashes), F.lit(stride)))
-    zero = F.struct(*(F.lit(0).cast("long").alias(f"v{bit}") for bit in range(_LANE_BITS)))
-    return F.aggregate(ends, F.array(zero), extend)
-
-
-def _lanes(value: Column, bit: int) -> Column:
-    """One bit of each lane, moved to the lane's lowest place."""
-    return F.shiftright(value, bit).bitwiseAND(_LANE_ONES)
-
+    places = near.groupBy("doc_id", "part", first.alias("first_word"), passage.alias("passage"))
+    return places.agg(F.min(distance).alias("distance"))
 
-def _either(left: Column, right: Column) -> Column:
-    return left.bitwiseOR(right)
 
-
-def _blocks(windows: DataFrame) -> DataFrame:
-    """One row per block of each fingerprint. The key `block` holds the window's size, the block's number and bits."""
-    bits = F.expr(f"shiftright(fingerprint, number * {_BLOCK_BITS})").bitwiseAND(2**_BLOCK_BITS - 1)
-    block = F.shiftleft(F.col("size") * _BLOCKS + F.col("number"), _BLOCK_BITS) + bits
-    return windows.withColumn("number", F.explode(F.lit(list(range(_BLOCKS))))).withColumn("block", block)
-
-
-def _block_index(parts: DataFrame, stride: int, radius: int) -> tuple[DataFrame, int]:
-    """Every block of the parts' windows with its variants, and the number of these entries."""
-    flips = [
-        sum(1 << bit for bit in bits)
-        for count in range(radius // _BLOCKS + 1)
-        for bits in combinations(range(_BLOCK_BITS), count)
-    ]
-    shifted = parts.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("window")))).select(
-        "part",
-        "offset",
-        F.size("words").alias("item_size"),
-        F.slice("words", F.col("offset") + 1, F.col("window")).alias("words"),
-        F.array("window").alias("sizes"),
-        F.lit(0).alias("first_start"),
-        F.lit(0).alias("last_start"),
-    )
-    windows = materialize(fingerprints(shifted, stride).select("part", "offset", "item_size", "size", "fingerprint"))
-    variants = _blocks(windows).withColumn("flip", F.explode(F.lit(flips)))
-    block = F.col("block").bitwiseXOR(F.col("flip")).alias("block")
-    index = variants.select(block, "part", "offset", "item_size", F.col("fingerprint").alias("item_fingerprint"))
-    return index, windows.count() * _BLOCKS * len(flips)
-
-
-def _join_benchmark(rows: DataFrame, table: DataFrame, key: str, is_small: bool) -> DataFrame:
-    """Join with a table made from the benchmark: by broadcast, or else salted against much-copied passages."""
-    if is_small:
-        return rows.join(F.broadcast(table), key)
-    copies = table.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-    return rows.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(_SALTS))).join(copies, [key, "salt"])
+def _verified(candidates: DataFrame, parts: DataFrame, search: SimHashSearch) -> DataFrame:
+    compared = candidates.join(F.broadcast(parts.select("part", "item_id", "words")), "part")
+    shingles = {name: _shingles(F.col(name), search.shingle_words) for name in ("passage", "words")}
+    shingled = compared.withColumns({"n_words": F.size("passage"), **shingles})
+    # The generator keeps the optimizer from moving this costly expression into the join's condition.
+    scored = shingled.withColumn("similarity", F.explode(F.array(_weighted_jaccard("passage", "words"))))
+    return scored.filter(F.col("similarity") >= search.threshold).select("doc_id", "item_id", *_PLACE)
 
 
 def _shingles(words: Column, size: int) -> Column:
@@ -257,6 +153,7 @@ def _shingles(words: Column, size: int) -> Column:
 
         return F.transform(shingles, numbered)
 
+    # As an argument, the array is computed once and not once per shingle.
     return F.transform(F.array(ordered), number)[0]
 
 
