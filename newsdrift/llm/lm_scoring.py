@@ -27,7 +27,7 @@ from newsdrift.scratch import materialize
 # No word equals this, because words have no capital A to Z.
 END = "END"
 
-_BATCH_BYTES = 2**21
+_BATCH_BYTES = 2**22
 _MAX_FREQUENT_BYTES = 64
 # Changes of weights travel as 16-bit multiples of this, whose sum does not depend on the order of addition.
 _RESOLUTION = 2.0**-11
@@ -146,7 +146,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _token_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 8 * _BATCH_BYTES):
+        for batch in small_batches(batches, 4 * _BATCH_BYTES):
             yield pa.record_batch(tokenize(batch["text"])[0].value_counts().flatten(), names=["token", "count"])
 
     counts = docs.select("text").mapInArrow(count, "token string, count long")
@@ -177,7 +177,8 @@ def _mean_change(
         for batch in batches:
             for changes, counts in zip(batch["changes"].to_pylist(), batch["uses"].to_pylist()):
                 counts = np.frombuffer(counts, np.int32).astype(np.int64)[:, None]
-                weighted, used = weighted + np.frombuffer(changes, np.int16).reshape(len(counts), -1) * counts, used + counts
+                weighted += np.frombuffer(changes, np.int16).reshape(len(counts), -1) * counts
+                used += counts
         mean = (weighted * _RESOLUTION / used.clip(1)).astype(np.float32)
         yield pa.record_batch({"chunk": batch["chunk"][:1], "changes": [mean.tobytes()], "uses": [used.tobytes()]})
 

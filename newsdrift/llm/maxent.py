@@ -79,22 +79,25 @@ class MaxEnt(NamedTuple):
 
     def learn(self, features: np.ndarray, leaves: np.ndarray, uses: np.ndarray) -> None:
         """Take gradient steps on the log-likelihood of these tokens. `uses` counts how often each row was used."""
-        flat, columns = self.weights.reshape(-1), np.arange(BRANCHES)
+        # Scattered additions cost the same for a complex number as for one weight, so weights are added in pairs.
+        pairs, columns = self.weights.view(np.complex64).reshape(-1), np.arange(BRANCHES // 2)
         for _, decision in self._decisions(features, leaves):
             slopes = decision.odds / -decision.totals[:, None]
             slopes[decision.taken] += 1
-            for rows in decision.rows:
-                np.add.at(uses, rows, 1)
-                steps = slopes * (_STEP / (uses[rows] + _PRIOR_USES)).astype(np.float32)[:, None]
-                np.add.at(flat, (rows[:, None] * BRANCHES + columns).ravel(), steps.ravel())
+            np.add.at(uses, decision.rows.ravel(), 1)
+            steps = slopes * (_STEP / (uses.take(decision.rows) + _PRIOR_USES)).astype(np.float32)[..., None]
+            places = decision.rows[..., None] * len(columns) + columns
+            np.add.at(pairs, places.ravel(), steps.view(np.complex64).ravel())
 
-    def _decisions(self, features: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[slice, _Decision]]:
+    def _decisions(self, features: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, _Decision]]:
+        """Batches of token positions with their softmax, level by level. A node with one branch decides nothing."""
         ones, last_row = np.ones(BRANCHES, np.float32), len(self.weights) - 1
-        for start in range(0, len(leaves), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            for level, shares in enumerate(self.shares):
-                nodes, branches = np.divmod(leaves[batch] // BRANCHES ** (LEVELS - 1 - level), BRANCHES)
-                rows = (features[:, batch].view(np.int64) + (nodes + BRANCHES**level)) & last_row
+        for level, shares in enumerate(self.shares):
+            nodes, branches = np.divmod(leaves // BRANCHES ** (LEVELS - 1 - level), BRANCHES)
+            uncertain = np.flatnonzero(shares[nodes, branches] < 1)
+            for start in range(0, len(uncertain), _BATCH_TOKENS):
+                batch = uncertain[start : start + _BATCH_TOKENS]
+                rows = (features.take(batch, axis=1).view(np.int64) + (nodes[batch] + BRANCHES**level)) & last_row
                 boosts = self.weights.take(rows, axis=0).sum(axis=0)
-                odds = shares.take(nodes, axis=0) * np.exp(boosts)
-                yield batch, _Decision(rows, (np.arange(len(nodes)), branches), boosts, odds, odds @ ones)
+                odds = shares.take(nodes[batch], axis=0) * np.exp(boosts)
+                yield batch, _Decision(rows, (np.arange(len(batch)), branches[batch]), boosts, odds, odds @ ones)
