@@ -1,10 +1,12 @@
 """Recognize private keys and signed tokens by their structure. Public keys and certificates are not secrets."""
 
 import base64
-import binascii
 import json
 import re
 
+# The most that two length bytes can describe: seven times the size of a 16,384-bit RSA key.
+MAX_KEY_BYTES = 2**16 + 4
+
 # The ASN.1 tags used below, each with a letter: integer, bit string, octet string, object id, sequence, [0] and [1].
 _TAGS = {0x02: "i", 0x03: "b", 0x04: "o", 0x06: "d", 0x30: "s", 0xA0: "0", 0xA1: "1", 0x81: "1"}
 _CONSTRUCTED = 0x20
@@ -37,11 +39,14 @@ _SIGNATURE_SIZES = {
 
 
 def decode_base64(text: str) -> bytes:
-    """Decode either base64 alphabet, with or without padding. What cannot be base64 gives no bytes."""
-    try:
-        return base64.urlsafe_b64decode(text + "==")
-    except binascii.Error:
-        return b""
+    """Decode either base64 alphabet, with or without padding. A last digit that completes no byte is ignored."""
+    digits = text.rstrip("=")
+    return base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
+
+
+def may_start_key(data: bytes) -> bool:
+    """Whether a key can start with these first two or more bytes."""
+    return data.startswith((b"\x30", _OPENSSH_MAGIC[:2]))
 
 
 def private_key_at_start(data: bytes) -> tuple[str, int] | None:

@@ -9,7 +9,7 @@ confirms them (see `key_formats`): a private key, a `signed_token`, or `encoded`
 
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsdrift.llm.key_formats import decode_base64, is_signed_token, private_key_at_start
+from newsdrift.llm.key_formats import MAX_KEY_BYTES, decode_base64, is_signed_token, may_start_key, private_key_at_start
 
 PLAIN_KINDS = ("assign", "access", "hex")
 REDACTION = "[REDACTED]"
@@ -34,6 +34,7 @@ _ANY_CANDIDATE = "|".join(
 )
 # A line break, plain or escaped as in JSON, with any indentation.
 _BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
+_LINE = r"[\w+/-]{32,}"
 _DECODING_DEPTH = 2
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
@@ -57,7 +58,7 @@ class _Encoding(NamedTuple):
 
 _ENCODINGS = (
     _Encoding(
-        run=re.compile(rf"[\w+/-]{{32,}}(?:(?:{_BREAK}| )[\w+/-]{{32,}})*(?:(?:{_BREAK}| )[\w+/]+)?=*", re.ASCII),
+        run=re.compile(rf"(?<!\\){_LINE}(?:(?:{_BREAK}| ){_LINE})*(?:(?:{_BREAK}| )[\w+/]+)?=*", re.ASCII),
         digits=re.compile(r"(?<!\\)[\w+/=-]+", re.ASCII),
         bits=6,
         decode=decode_base64,
@@ -107,7 +108,8 @@ def find_secrets(text: str, depth: int = _DECODING_DEPTH) -> list[Span]:
     spans = [Span("assign", *match.span()) for match in _ASSIGN.finditer(text) if len(match[1]) >= _MIN_ASSIGNED]
     spans += [Span("access", *match.span()) for match in _ACCESS.finditer(text)]
     spans += [Span("hex", *match.span()) for match in _HEX.finditer(text)]
-    spans += [Span("signed_token", *match.span()) for match in _TOKEN.finditer(text) if is_signed_token(*match.groups())]
+    tokens = (match for match in _TOKEN.finditer(text) if is_signed_token(*match.groups()))
+    spans += [Span("signed_token", *match.span()) for match in tokens]
     for encoding in _ENCODINGS if depth else ():
         spans += [span for run in encoding.run.finditer(text) for span in _confirmed(run, encoding, depth)]
     return sorted(spans, key=lambda span: span.start)
@@ -123,14 +125,19 @@ def redact(text: str) -> str:
     return REDACTION.join([*kept, text[place:]])
 
 
-def _confirmed(run: re.Match, encoding: _Encoding, depth: int) -> Iterator[Span]:
-    """The span of a run's secret, if it has one. The run's last line may be other text that only looks encoded."""
+def _confirmed(run: re.Match, encoding: _Encoding, depth: int) -> list[Span]:
+    """The keys that start on any line of a run, or else the whole run if it decodes to text that holds a secret.
+
+    A key ends where its own lengths say, since the lines around it may be other text that only looks encoded.
+    """
     groups = list(encoding.digits.finditer(run.string, *run.span()))
-    digits = [group[0] for group in groups]
-    data = encoding.decode("".join(digits)) or encoding.decode("".join(digits[:-1]))
-    if key := private_key_at_start(data):
-        kind, size = key
-        last = bisect_left(list(accumulate(map(len, digits))), 8 * size / encoding.bits)
-        yield Span(kind, run.start(), groups[last].end())
-    elif any(span.kind != "hex" for span in find_secrets(data.decode("latin-1"), depth - 1)):
-        yield Span("encoded", *run.span())
+    digits, edges = "".join(group[0] for group in groups), [0, *accumulate(len(group[0]) for group in groups)]
+    spans = []
+    for group, start in zip(groups, edges):
+        if may_start_key(encoding.decode(digits[start : start + 4])) and not (spans and group.start() < spans[-1].end):
+            if key := private_key_at_start(encoding.decode(digits[start : start + 2 * MAX_KEY_BYTES])):
+                kind, size = key
+                last = bisect_left(edges, start + 8 * size / encoding.bits) - 1
+                spans.append(Span(kind, group.start(), groups[last].end()))
+    hidden = () if spans else find_secrets(encoding.decode(digits).decode("latin-1"), depth - 1)
+    return [Span("encoded", *run.span())] if any(span.kind != "hex" for span in hidden) else spans
