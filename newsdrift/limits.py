@@ -6,7 +6,6 @@ MAX_BROADCAST_KEYS = 4_000_000
 # Below this size, shuffling a table costs less than the work of avoiding it.
 SMALL_TABLE_BYTES = 256 * 2**20
 
-# A lexicon or a dictionary of phrases is sent to every Python worker only if it keeps to all three.
+# A lexicon or a dictionary of phrases is sent to every Python worker only if it keeps to both.
 MAX_DICTIONARY_ENTRIES = 250_000
 MAX_DICTIONARY_BYTES = 8 * 2**20
-MAX_ENTRY_BYTES = 1024

@@ -10,20 +10,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsdrift.limits import MAX_DICTIONARY_BYTES, MAX_DICTIONARY_ENTRIES, MAX_ENTRY_BYTES
+from newsdrift import limits
 
+# The first of these columns that rows have identifies their article, and so their text.
+_ARTICLE_KEYS = ("article_id", "id", "url")
 
-def fetch_if_small(dictionary: DataFrame, max_entries: int = MAX_DICTIONARY_ENTRIES) -> pa.StructArray | None:
-    """The dictionary's rows in ascending order, or None if they are too many or too long to broadcast.
 
-    At most `max_entries + 1` rows of `MAX_ENTRY_BYTES` each are fetched to find that out.
-    """
-    texts = [name for name, kind in dictionary.dtypes if kind == "string"]
-    entry = F.when(F.octet_length(F.concat_ws("", *texts)) <= MAX_ENTRY_BYTES, F.struct(*dictionary.columns))
-    entries = dictionary.select(entry.alias("entry")).limit(max_entries + 1).toArrow()["entry"].combine_chunks()
-    if len(entries) > max_entries or entries.null_count or entries.nbytes > MAX_DICTIONARY_BYTES:
+def fetch_if_small(dictionary: DataFrame) -> pa.StructArray | None:
+    """The dictionary's rows in ascending order, or None if they are too many or too large to broadcast."""
+    n_bytes = F.sum(F.octet_length(F.struct("*").cast("string")))
+    fits = (F.count("*") <= limits.MAX_DICTIONARY_ENTRIES) & (F.zeroifnull(n_bytes) <= limits.MAX_DICTIONARY_BYTES)
+    if not dictionary.agg(fits).first()[0]:
         return None
-    return entries.sort()
+    entries = dictionary.toArrow()
+    entries = entries.sort_by([(field.name, "ascending") for field in entries.schema if not field.type.num_fields])
+    return pa.StructArray.from_arrays([column.combine_chunks() for column in entries.columns], entries.column_names)
 
 
 def checksum(dictionary: DataFrame) -> int | None:
@@ -36,10 +37,10 @@ def attach_joined_hits(
 ) -> DataFrame:
     """Add the sorted array of each text's hits as column `name`.
 
-    `find_hits` turns `(digest, text)` rows into `(digest, hit)` rows. Equal texts are searched once, so a
-    group never holds more than the hits of a single text.
+    `find_hits` turns `(key, text)` rows into `(key, hit)` rows. The key is the article's, which is never null
+    and never hot, and the texts stay where they are: only hits are shuffled.
     """
-    with_text = rows.withColumn("_text", text).withColumn("_digest", F.unhex(F.sha2("_text", 256)))
-    texts = with_text.select("_digest", "_text").distinct().toDF("digest", "text")
-    hits = find_hits(texts).groupBy("digest").agg(F.sort_array(F.collect_list("hit"))).toDF("_digest", name)
-    return with_text.join(hits, "_digest", "left").select(*rows.columns, F.coalesce(name, F.array()).alias(name))
+    key = next(column for column in _ARTICLE_KEYS if column in rows.columns)
+    hits = find_hits(rows.select(F.col(key).alias("key"), text.alias("text")))
+    hits = hits.groupBy("key").agg(F.sort_array(F.collect_set("hit"))).toDF(key, name)
+    return rows.join(hits, key, "left").select(*rows.columns, F.coalesce(name, F.array()).alias(name))

@@ -4,6 +4,7 @@ A phrase matches where it occurs literally with a word boundary at both ends. A
 or underscore on exactly one side. Matches may overlap.
 """
 
+import re
 from collections.abc import Callable
 from functools import partial
 
@@ -13,25 +14,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from newsdrift.functions.text import WORD
-from newsdrift.limits import MAX_DICTIONARY_ENTRIES
 from newsdrift.operators.dictionaries import attach_joined_hits, fetch_if_small
 
 # First words are hashed into this many slots, which bounds the one broadcast of the join plan.
 _SLOTS = 2**21
 
-_PIECE = f"[{WORD}]+|[^{WORD}]+"
-_FIRST_TO_LAST_WORD = f"(?s)[{WORD}](?:.*[{WORD}])?"
+# Both plans take their word characters from Python's \w. Java's classes follow another version of Unicode.
+_WORD_CHARACTER = re.compile(r"\w")
+_PIECE = re.compile(r"\w+|\W+")
+# The ends of a text are boundaries only beside a word, so whatever lies outside its words is no piece.
+_INNER_PIECE = re.compile(r"\w+|\b\W++\b")
 
 
-def with_phrase_hits(
-    rows: DataFrame, dictionary: DataFrame, max_entries: int = MAX_DICTIONARY_ENTRIES, **texts: Column
-) -> DataFrame:
+def with_phrase_hits(rows: DataFrame, dictionary: DataFrame, **texts: Column) -> DataFrame:
     """For each of `texts`, add a column with the dictionary rows whose `phrase` it holds, in ascending order.
 
     The dictionary's rows must be distinct, and its phrases not empty.
     """
-    entries = fetch_if_small(dictionary, max_entries)
+    entries = fetch_if_small(dictionary)
     if entries is None:
         for name, text in texts.items():
             rows = attach_joined_hits(rows, name, text, partial(_join_spans, dictionary))
@@ -47,24 +47,28 @@ def _join_spans(dictionary: DataFrame, texts: DataFrame) -> DataFrame:
     spans keeps a common first word such as 'the' from pairing every text with every phrase that starts so.
     """
 
-    def pieces(text: Column | str) -> Column:
-        return F.regexp_extract_all(text, F.lit(_PIECE), 0)
-
     def slot(piece: Column | str) -> Column:
         return F.pmod(F.xxhash64(piece), F.lit(_SLOTS))
 
-    openings = dictionary.groupBy(slot(F.get(pieces("phrase"), 0)).alias("slot")).agg(
-        F.collect_set(F.size(pieces("phrase"))).alias("lengths")
+    phrases = dictionary.select(_pieces("phrase", _PIECE).alias("pieces"))
+    openings = phrases.groupBy(slot(F.get("pieces", 0)).alias("slot")).agg(
+        F.collect_set(F.size("pieces")).alias("lengths")
     )
-    # The ends of a text are boundaries only beside a word, so whatever lies outside its words is cut off.
     spans = (
-        texts.select("digest", pieces(F.regexp_extract("text", _FIRST_TO_LAST_WORD, 0)).alias("pieces"))
+        texts.select("key", _pieces("text", _INNER_PIECE).alias("pieces"))
         .select("*", F.posexplode_outer("pieces").alias("position", "piece"))
         .join(F.broadcast(openings), slot("piece") == F.col("slot"))
         .withColumn("length", F.explode("lengths"))
-        .select("digest", F.concat_ws("", F.slice("pieces", F.col("position") + 1, "length")).alias("phrase"))
+        .select("key", F.concat_ws("", F.slice("pieces", F.col("position") + 1, "length")).alias("phrase"))
     )
-    return spans.join(dictionary, "phrase").select("digest", F.struct(*dictionary.columns).alias("hit")).distinct()
+    return spans.join(dictionary, "phrase").select("key", F.struct(*dictionary.columns).alias("hit"))
+
+
+def _pieces(column: str, piece: re.Pattern) -> Column:
+    def cut_texts(texts: pa.Array) -> pa.Array:
+        return pa.array([piece.findall(text or "") for text in texts.to_pylist()], pa.list_(pa.string()))
+
+    return F.arrow_udf(cut_texts, "array<string>")(column)
 
 
 def _automaton_search(dictionary: DataFrame, entries: pa.StructArray) -> Callable[[Column], Column]:
@@ -103,4 +107,4 @@ def _matching_entries(automaton: ahocorasick.Automaton, text: str) -> list[int]:
 
 
 def _is_word(character: str) -> bool:
-    return character.isalnum() or character == "_"
+    return _WORD_CHARACTER.match(character) is not None

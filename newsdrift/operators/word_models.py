@@ -1,12 +1,11 @@
 """What single words say about the next day's return."""
 
-import math
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +17,12 @@ from newsdrift.operators.horizons import went_up
 from newsdrift.operators.returns import forward_returns
 from newsdrift.operators.sentiment import scorable, with_lexicon_tokens, wording
 from newsdrift.operators.tags import per_tag
-from newsdrift.operators.word_search import with_valence_sum
 from newsdrift.scratch import materialize
 
 TEST_DAYS = 90
 
-# The wording model weighs the most frequent words, and only those with enough examples to learn from.
-VOCABULARY_SIZE = 1000
-MIN_EXAMPLES_PER_WORD = 20
+# The wording model hashes every word to one of so many weights.
+WORD_FEATURES = 2**18
 
 # The prior spread of a word's weight in log-odds. Returns are noisy, so a word must earn its weight.
 WORD_PRIOR = 0.05
@@ -97,10 +94,8 @@ def fit_token_weights(articles: DataFrame, prices: DataFrame, lexicon: DataFrame
 def predict_from_wording(model: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     """The chance of a next-day gain for the last `test_days`, from a model of the outcomes known before.
 
-    The log-odds are linear in the sentiment and the presence of each frequent word. Only the words are held
-    back by a strong prior, so with little to learn the model falls back on sentiment. Chances stay near the
-    base rate, where one Newton step all but solves a logistic fit; that step is a ridge regression, which
-    reads the examples once.
+    The log-odds are linear in the sentiment and the presence of each word, however rare. Only the words are held
+    back by a strong prior, so with little to learn the model falls back on sentiment.
     """
     words = F.array_distinct(F.regexp_extract_all(search_form(wording()), F.lit(r"\p{L}+"), 0))
     examples = materialize(
@@ -114,27 +109,17 @@ def predict_from_wording(model: DataFrame, test_days: int = TEST_DAYS) -> DataFr
     if base_rate in (None, 0, 1):
         return test.select(*columns, F.expr(_UNKNOWN).alias("probability"))
 
-    counter = _word_counter(_frequent_words(training), "words").setOutputCol("word_counts")
-    assembler = VectorAssembler(inputCols=["loud_sentiment", "word_counts"], outputCol="features")
-    # One penalty serves all features; scaling the sentiment up leaves it with the baseline's own.
-    loud_sentiment = F.col("sentiment") / WORD_PRIOR
-    features = assembler.transform(counter.transform(training.withColumn("loud_sentiment", loud_sentiment)))
-    variance = base_rate * (1 - base_rate)
-    # Spark averages the loss and divides the penalty by the target's standard deviation.
-    penalty = 1 / (WORD_PRIOR**2 * math.sqrt(variance) * n_examples)
-    fitted = LinearRegression(labelCol="target", solver="normal", standardization=False, regParam=penalty).fit(features)
-
-    sentiment_weight, *word_weights = fitted.coefficients.toArray().tolist()
-    weighed = with_valence_sum(test, F.concat_ws(" ", "words"), _as_lexicon(model.sparkSession, counter, word_weights))
-    expected_target = fitted.intercept + sentiment_weight * loud_sentiment + F.col("valence_sum")
-    log_odds = math.log(base_rate / (1 - base_rate)) + (expected_target - base_rate) / variance
-    return weighed.select(*columns, F.round(1 / (1 + F.exp(-log_odds)), 8).alias("probability"))
-
-
-def _frequent_words(examples: DataFrame) -> DataFrame:
-    counts = examples.select(F.explode("words").alias("word")).groupBy("word").count()
-    frequent = counts.where(F.col("count") >= MIN_EXAMPLES_PER_WORD)
-    return frequent.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).select("word")
+    hasher = HashingTF(numFeatures=WORD_FEATURES, binary=True, inputCol="words", outputCol="hashed")
+    assembler = VectorAssembler(inputCols=["loud_sentiment", "hashed"], outputCol="features")
+
+    def with_features(rows: DataFrame) -> DataFrame:
+        # One penalty serves all features; scaling the sentiment up leaves it with the baseline's own.
+        return assembler.transform(hasher.transform(rows.withColumn("loud_sentiment", F.col("sentiment") / WORD_PRIOR)))
+
+    # Spark averages the loss, so the penalty is divided by the number of examples.
+    regression = LogisticRegression(labelCol="target", standardization=False, regParam=1 / (WORD_PRIOR**2 * n_examples))
+    predicted = regression.fit(with_features(training)).transform(with_features(test))
+    return predicted.select(*columns, F.round(vector_to_array("probability")[1], 8).alias("probability"))
 
 
 def _word_counter(vocabulary: DataFrame, column: str) -> CountVectorizerModel:

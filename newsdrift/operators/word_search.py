@@ -18,21 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from newsdrift.functions.text import SPACE
-from newsdrift.limits import MAX_DICTIONARY_ENTRIES
 from newsdrift.operators.dictionaries import attach_joined_hits, fetch_if_small
 from newsdrift.schemas import DOUBLE, INT, STRING, record
 
 MIN_STRIPPED_LENGTH = 3
 
 
-def with_known_words(
-    rows: DataFrame, text: Column, vocabulary: DataFrame, max_entries: int = MAX_DICTIONARY_ENTRIES
-) -> DataFrame:
+def with_known_words(rows: DataFrame, text: Column, vocabulary: DataFrame) -> DataFrame:
     """Add `words`: for each word that has a token, its `position`, the `word` as written and the token's row.
 
     The array is in the order of the text, and positions count all words. Tokens must be unique.
     """
-    entries = fetch_if_small(vocabulary, max_entries)
+    entries = fetch_if_small(vocabulary)
     if entries is None:
         return attach_joined_hits(rows, "words", text, partial(_join_words, vocabulary))
     shared = rows.sparkSession.sparkContext.broadcast(entries)
@@ -47,11 +44,9 @@ def with_known_words(
     return rows.withColumn("words", F.arrow_udf(find_words, ArrayType(word_type))(text))
 
 
-def with_valence_sum(
-    rows: DataFrame, text: Column, lexicon: DataFrame, max_entries: int = MAX_DICTIONARY_ENTRIES
-) -> DataFrame:
+def with_valence_sum(rows: DataFrame, text: Column, lexicon: DataFrame) -> DataFrame:
     """Add `valence_sum`: the summed `valence` of all words that have a token in the lexicon."""
-    entries = fetch_if_small(lexicon, max_entries)
+    entries = fetch_if_small(lexicon)
     if entries is None:
         with_words = attach_joined_hits(rows, "_words", text, partial(_join_words, lexicon))
         valence_sum = F.aggregate("_words.valence", F.lit(0.0), lambda so_far, valence: so_far + valence)
@@ -70,10 +65,10 @@ def _join_words(vocabulary: DataFrame, texts: DataFrame) -> DataFrame:
     pieces = F.regexp_extract_all("text", F.lit(f"[^{SPACE}]+"), 0)
     stripped = F.btrim("piece", F.lit(string.punctuation))
     return (
-        texts.select("digest", F.posexplode(pieces).alias("position", "piece"))
+        texts.select("key", F.posexplode(pieces).alias("position", "piece"))
         .withColumn("word", F.when(F.length(stripped) >= MIN_STRIPPED_LENGTH, stripped).otherwise(F.col("piece")))
         .join(vocabulary, F.lower("word") == F.col("token"))
-        .select("digest", F.struct("position", "word", *vocabulary.columns).alias("hit"))
+        .select("key", F.struct("position", "word", *vocabulary.columns).alias("hit"))
     )
 
 
