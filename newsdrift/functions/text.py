@@ -3,7 +3,7 @@
 import html
 import re
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -22,7 +22,9 @@ WORD = r"\p{L}\p{N}_"
 PLAIN_PUNCTUATION = {"‘": "'", "’": "'", "“": '"', "”": '"', "–": "-", "—": "-"}
 
 # The Unicode blocks of pictographs, and the joiners, variation selectors and skin tones that modify them.
-_EMOJI = re.compile(r"[\u2600-\u27bf\u2b00-\u2bff\U0001f300-\U0001faff][\u200d\ufe0f\U0001f3fb-\U0001f3ff]*")
+_PICTOGRAPHS, _MODIFIERS = r"\u2600-\u27bf\u2b00-\u2bff\U0001f300-\U0001faff", r"\u200d\ufe0f\U0001f3fb-\U0001f3ff"
+_EMOJI = re.compile(f"[{_PICTOGRAPHS}][{_MODIFIERS}]*")
+_EMOJI_PART = re.compile(f"[{_PICTOGRAPHS}{_MODIFIERS}]")
 _CDATA_OR_ENTITY = re.compile(r"<!\[CDATA\[(.*?)\]\]>|&#?\w{1,32};", re.DOTALL)
 _HIDDEN_MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
 _INLINE_TAG = r"(?i)</?(?:a|b|i|u|em|strong|span)(?:\s[^<>]*)?>"
@@ -57,9 +59,15 @@ def search_form(text: Column | str) -> Column:
     return _map_strings(_search_form, text)
 
 
-def describe_emoji(text: Column | str) -> Column:
-    """The text with each emoji replaced by its Unicode name in lower case."""
-    return _map_strings(_describe_emoji, text)
+def describe_emoji(text: Column | str, descriptions: Mapping[str, str] | None = None) -> Column:
+    """The text with each emoji replaced by its description, as words of their own.
+
+    Without `descriptions` of single code points, the Unicode names serve. With them, other emoji become spaces.
+    """
+    if descriptions is None:
+        return _map_strings(_name_emoji, text)
+    spaced = str.maketrans({symbol: f" {words} " for symbol, words in descriptions.items()})
+    return _map_strings(lambda one: one if one.isascii() else _EMOJI_PART.sub(" ", one.translate(spaced)), text)
 
 
 def decode_references(text: Column | str) -> Column:
@@ -82,7 +90,7 @@ def _search_form(text: str) -> str:
     return " ".join(text.lower().split())
 
 
-def _describe_emoji(text: str) -> str:
+def _name_emoji(text: str) -> str:
     return text if text.isascii() else _EMOJI.sub(lambda found: f" {unicodedata.name(found[0][0], '').lower()} ", text)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from newsdrift.functions.aggregates import total
 from newsdrift.functions.scores import score_of
 from newsdrift.functions.text import SPACE, describe_emoji
+from newsdrift.operators.idioms import fuse_idioms, idiom_tokens
 from newsdrift.operators.sentiment import scorable, wording
 from newsdrift.operators.word_search import with_known_words
 
@@ -28,7 +29,7 @@ PER_EXCLAMATION, MAX_EXCLAMATIONS = 0.292, 4
 PER_QUESTION, MANY_QUESTIONS = 0.18, 0.96
 
 # The published idioms with their valences, and the modifiers that take two words.
-IDIOMS = {
+PUBLISHED_IDIOMS = {
     "bad ass": 1.5,
     "beating heart": 3.1,
     "broken heart": -2.9,
@@ -53,8 +54,8 @@ _WORD_NOT_UPPER_CASE = rf"\p{{IsLowercase}}|(?<![^{SPACE}])[^{SPACE}\p{{IsUpperc
 
 def score_with_rules(articles: DataFrame, lexicon: DataFrame, rule_words: DataFrame) -> DataFrame:
     """The `sentiment` of each scorable article under negation, boosters, capitals, 'but' and punctuation."""
-    words = _lexicon_words(articles, wording(), _vocabulary(lexicon, rule_words, {"but": None}), reach_ahead=0)
-    words = words.withColumn("value", _emphasized(F.col("word.valence")))
+    texts = _searched(articles, wording(), _vocabulary(lexicon, rule_words, {"but": None}))
+    words = _lexicon_words(texts, reach_ahead=0).withColumn("value", _emphasized(F.col("word.valence")))
     for distance, weight in WEIGHT_BY_DISTANCE.items():
         other = _neighbour(-distance)
         boosted = _push(F.col("value"), _direction(other) * BOOST * weight)
@@ -63,18 +64,30 @@ def score_with_rules(articles: DataFrame, lexicon: DataFrame, rule_words: DataFr
     return _score_articles(words)
 
 
-def score_with_all_rules(articles: DataFrame, lexicon: DataFrame, rule_words: DataFrame) -> DataFrame:
+def score_with_all_rules(
+    articles: DataFrame,
+    lexicon: DataFrame,
+    rule_words: DataFrame,
+    emoji: DataFrame | None = None,
+    idioms: DataFrame | None = None,
+) -> DataFrame:
     """Like `score_with_rules`, with the rest of the published rules.
 
-    Emoji are read as their names. Boosters in capitals push harder. All contractions with n't negate, and so
-    do 'no' and 'least', but not 'at least', 'very least' or 'without doubt', while 'never so' and 'never this'
-    strengthen. An idiom replaces the valence of its words, and phrases like 'sort of' dampen.
+    Emoji are read as their descriptions. Boosters in capitals push harder. All contractions with n't negate, and
+    so do 'no' and 'least', but not 'at least', 'very least' or 'without doubt', while 'never so' and 'never this'
+    strengthen. Phrases like 'sort of' dampen. An idiom counts once, in place of its words, whatever the lexicon
+    holds. Without tables of `emoji` and `idioms`, the Unicode names and the published idioms serve.
     """
-    phrase_words = " ".join([*IDIOMS, *DAMPENING_PHRASES]).split()
+    if idioms is None:
+        published = pa.table({"phrase": list(PUBLISHED_IDIOMS), "valence": list(PUBLISHED_IDIOMS.values())})
+        idioms = articles.sparkSession.createDataFrame(published)
+    phrase_words = " ".join(DAMPENING_PHRASES).split()
     contractions = [f"{verb}{ending}" for verb in CONTRACTED.split() for ending in ("n't", "n’t", "nt")]
     built_in = dict.fromkeys(["but", *SPECIAL_WORDS, *phrase_words]) | dict.fromkeys(contractions, NEGATION)
-    vocabulary = _vocabulary(lexicon, rule_words, built_in)
-    words = _lexicon_words(articles, describe_emoji(wording()), vocabulary, reach_ahead=2)
+    vocabulary = _vocabulary(lexicon, rule_words, built_in).join(idiom_tokens(idioms), "token", "full")
+    # A symbol is one code point, which bounds the table of emoji.
+    text = describe_emoji(wording(), emoji and dict(emoji.select("symbol", "description").collect()))
+    words = _lexicon_words(fuse_idioms(_searched(articles, text, vocabulary)), reach_ahead=1)
 
     value, valence = F.col("value"), F.col("word.valence")
     only_negates = _reads(0, "no") & _neighbour(1)["valence"].isNotNull()
@@ -91,7 +104,6 @@ def score_with_all_rules(articles: DataFrame, lexicon: DataFrame, rule_words: Da
     after_phrase = _reads(-2, *DAMPENING_PHRASES) | _reads(-3, *DAMPENING_PHRASES)
     after_least = _reads(-1, "least") & ~_reads(-2, "at", "very")
     for rule in (
-        F.coalesce(_idiom_valence(), value),
         _push(value, F.when(after_phrase, -BOOST).otherwise(0)),
         value * F.when(_reads(0, *DAMPENING_PHRASES), 0).when(after_least, NEGATION_FACTOR).otherwise(1),
     ):
@@ -110,9 +122,12 @@ def _vocabulary(lexicon: DataFrame, rule_words: DataFrame, built_in: dict[str, s
     )
 
 
-def _lexicon_words(articles: DataFrame, text: Column, vocabulary: DataFrame, reach_ahead: int) -> DataFrame:
+def _searched(articles: DataFrame, text: Column, vocabulary: DataFrame) -> DataFrame:
+    return with_known_words(scorable(articles).select("article_id", text.alias("text")), F.col("text"), vocabulary)
+
+
+def _lexicon_words(texts: DataFrame, reach_ahead: int) -> DataFrame:
     """A row for each `word` that carries valence, with its neighbours; a null `word` for articles without one."""
-    texts = scorable(articles).select("article_id", text.alias("text"))
     offsets = [*(-distance for distance in WEIGHT_BY_DISTANCE), *range(1, reach_ahead + 1)]
 
     def index_if_scored(word: Column, index: Column) -> Column:
@@ -131,8 +146,7 @@ def _lexicon_words(articles: DataFrame, text: Column, vocabulary: DataFrame, rea
         "punctuation": _punctuation_emphasis(F.col("text")),
     }
     return (
-        with_known_words(texts, F.col("text"), vocabulary)
-        .withColumns(per_article)
+        texts.withColumns(per_article)
         .withColumn("index", F.explode_outer(F.array_compact(F.transform("words", index_if_scored))))
         .withColumn("word", F.get("words", "index"))
         .withColumns({_neighbour_name(offset): word_at(offset) for offset in offsets})
@@ -171,15 +185,6 @@ def _negation_factor(distance: int) -> Column:
     )
 
 
-def _idiom_valence() -> Column:
-    """The valence of the idiom that the word is part of, or null."""
-    valences = F.create_map(*(F.lit(part) for idiom in IDIOMS.items() for part in idiom))
-    lengths = sorted({len(idiom.split()) for idiom in IDIOMS})
-    spans = [_span(-back, length) for length in lengths for back in range(length)]
-    may_be_part = _reads(0, *" ".join(IDIOMS).split())
-    return F.when(may_be_part, F.coalesce(*(F.try_element_at(valences, span) for span in spans)))
-
-
 def _reads(offset: int, *phrases: str) -> Column:
     """Whether the text from this offset on is one of the phrases, which are equally many words long."""
     return _span(offset, len(phrases[0].split())).isin(*phrases)

@@ -36,6 +36,8 @@ FEEDS = record(feed_seq=LONG, name=STRING, url=STRING)
 UNIVERSE = record(ticker=STRING, official_name=STRING, aliases=ArrayType(STRING))
 LEXICON = record(token=STRING, valence=DOUBLE)
 RULE_WORDS = record(word=STRING, kind=STRING)
+EMOJI = record(symbol=STRING, description=STRING)
+IDIOMS = record(phrase=STRING, valence=DOUBLE)
 
 ENTRY = record(link=STRING, title=STRING, published=STRING, updated=STRING, author=STRING, summary=STRING)
 FEED_ENTRIES = record(record(poll_id=LONG, feed_seq=LONG, fetched_at=TIME, entry_seq=INT), ENTRY)
@@ -122,4 +124,7 @@ TABLES = {
     "price_frames": PRICE_FRAMES,
     "lexicon": LEXICON,
     "rule_words": RULE_WORDS,
+    "emoji": EMOJI,
+    "idioms": IDIOMS,
+    "opinion_articles": ARTICLES,
 }
