@@ -14,13 +14,15 @@ LINE_POINTS = 100
 
 
 def overview(model: DataFrame) -> DataFrame:
-    """One row with the dataset's size and time range, its correlation per horizon and its label counts."""
-    figures = {
-        "n_rows": F.count("*"),
-        "n_tickers": F.count_distinct("ticker"),
-        "first_published": F.min("published_at"),
-        "last_published": F.max("published_at"),
-    }
+    """One row with the dataset's size and time range, its correlation per horizon and its label counts.
+
+    Figures about a column that the dataset lacks are left out.
+    """
+    figures = {"n_rows": F.count("*")}
+    if "ticker" in model.columns:
+        figures["n_tickers"] = F.count_distinct("ticker")
+    if "published_at" in model.columns:
+        figures |= {"first_published": F.min("published_at"), "last_published": F.max("published_at")}
     for days in horizons_of(model):
         figures[f"n_{days}d"] = F.regr_count(f"ret_{days}d", "sentiment")
         figures[f"corr_{days}d"] = correlation(F.col("sentiment"), F.col(f"ret_{days}d"))

@@ -39,6 +39,39 @@ def sentiment_panel(scored_tags: DataFrame, prices: DataFrame, days: int = 7) ->
     )
 
 
+def unusual_moves(scored_tags: DataFrame, prices: DataFrame, history: int = 20, limit: float = 3.0) -> DataFrame:
+    """The daily returns more than `limit` standard deviations from the ticker's `history` last ones, with their news.
+
+    The news are the articles from the previous trading day to the day itself; `n_before` counts those before it.
+    """
+    in_order = Window.partitionBy("ticker").orderBy("day")
+    earlier, day_return = in_order.rowsBetween(-history, -1), F.col("day_return")
+    returns = daily_closes(prices).withColumns(
+        {
+            "previous_day": F.lag("day").over(in_order),
+            "day_return": relative_change(F.lag("close").over(in_order), F.col("close")),
+        }
+    )
+    is_full = F.count("*").over(earlier) == history
+    varies = F.min(day_return).over(earlier) < F.max(day_return).over(earlier)
+    z_score = F.try_divide(day_return - F.avg(day_return).over(earlier), F.stddev_samp(day_return).over(earlier))
+    scored = returns.dropna(subset=["day_return"]).withColumn("z_score", F.when(is_full & varies, z_score))
+    moves = scored.where(F.abs(F.round("z_score", 9)) > limit).select(
+        "ticker", F.col("day").alias("trading_day"), "previous_day", "day_return", "z_score"
+    )
+    # A calendar day belongs to at most two moves of a ticker.
+    covered = moves.withColumn("day", F.explode(F.sequence("previous_day", "trading_day")))
+    return (
+        covered.join(scored_tags.groupBy("ticker", "day").agg(*tone_totals()), ["ticker", "day"], "left")
+        .groupBy(*moves.columns)
+        .agg(
+            total("n_articles").alias("n_articles"),
+            total(F.when(F.col("day") < F.col("trading_day"), F.col("n_articles"))).alias("n_before"),
+            mean_sentiment(F.sum("sentiment_bp"), F.sum("n_articles")).alias("mean_sentiment"),
+        )
+    )
+
+
 def abnormal_returns(prices: DataFrame) -> DataFrame:
     """For every ticker and trading `day`, its daily return minus that day's mean over all tickers."""
     previous_close = F.lag("close").over(Window.partitionBy("ticker").orderBy("day"))

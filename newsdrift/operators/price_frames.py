@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdrift.functions.numbers import nan_to_null
-from newsdrift.operators.price_lines import LOOKBACK_DAYS, accepted_bars, with_verdict
+from newsdrift.operators.price_lines import LOOKBACK_DAYS, OK, accepted_bars, with_verdict
+from newsdrift.operators.tags import with_in_universe
+from newsdrift.schemas import PRICE_KEY
 
 # The vendor's field names, with the columns they fill.
 FIELD_COLUMNS = {
@@ -73,6 +75,43 @@ def bars_of_frames(inspected: DataFrame, universe: DataFrame, lookback_days: int
     return accepted_bars(checked, F.struct("fetched_at", "frame_id", "bar_no"))
 
 
+def account_for_frames(frames: DataFrame, universe: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per frame, its `outcome` in a load, and how many of its bars are rejected, inserted and ignored."""
+    inspected = inspect_frames(distinct_frames(frames))
+    verdict, layout = F.col("verdict"), F.col("layout")
+    is_incomplete = verdict == "missing_ohlc"
+    tallies = with_verdict(unstack_frames(inspected), universe).groupBy("frame_id")
+    tallies = tallies.agg(
+        F.count_if(verdict.isin("bad_date", "outside_window")).alias("n_outside_window"),
+        F.count_if(is_incomplete).alias("n_missing_ohlc"),
+        F.count_if(verdict == OK).alias("n_ok"),
+        F.min_by("date", F.when(is_incomplete, F.col("bar_no"))).alias("first_missing_date"),
+    )
+    winners = bars_of_frames(inspect_frames(frames), universe).groupBy(*PRICE_KEY).agg(F.min("arrival").alias("first"))
+    inserted = winners.join(prices, list(PRICE_KEY), "left_anti").groupBy("first.frame_id")
+    outcome = (
+        F.when(~F.col("in_universe"), "unknown_ticker")
+        .when(layout == "empty", "no_data")
+        .when(layout == "unexpected", "bad_shape")
+        .when(~F.col("accepted"), "missing_columns")
+        .otherwise("loaded")
+    )
+    report = with_in_universe(inspected, universe).select(
+        "frame_id",
+        "ticker",
+        outcome.alias("outcome"),
+        F.when(outcome == "missing_columns", F.col("missing_fields")).alias("missing_fields"),
+        F.zeroifnull(F.array_size("bars")).cast("bigint").alias("n_bars"),
+    )
+    counts = ["n_outside_window", "n_missing_ohlc", "n_inserted"]
+    return (
+        report.join(tallies, "frame_id", "left")
+        .join(inserted.agg(F.count("*").alias("n_inserted")), "frame_id", "left")
+        .fillna(0, [*counts, "n_ok"])
+        .select(*report.columns, *counts, F.expr("n_ok - n_inserted AS n_ignored"), "first_missing_date")
+    )
+
+
 def _has_all_fields(level: Column) -> Column:
     return F.size(F.array_except(F.lit(list(FIELD_COLUMNS)), level)) == 0
 
