@@ -18,6 +18,7 @@ from newsdrift.streaming import jobs as streams
 
 JOBS = (
     refresh.refresh,
+    refresh.refresh_from_files,
     maintenance.create_store,
     ingest.ingest_documents,
     ingest.ingest_folders,
@@ -40,7 +41,7 @@ JOBS = (
     repairs.set_publication_time,
     repairs.fix_dates,
     repairs.standardize_tags,
-    maintenance.compact_table,
+    maintenance.compact_store,
     maintenance.list_unused,
     maintenance.show_table,
     streams.stream_entries,

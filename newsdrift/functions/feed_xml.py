@@ -4,6 +4,8 @@ Spark's `from_xml` cannot tell a malformed document from one with odd fields, an
 task on the first bad document. So each task hands its documents to Python's own XML parser.
 """
 
+import codecs
+import re
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
@@ -12,9 +14,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from newsdrift.schemas import ENTRY
+from newsdrift.schemas import ENTRY, STRING
 
 _ARROW_ENTRIES = pa.list_(pa.struct([(name, pa.string()) for name in ENTRY.names]))
+_DECLARED_ENCODING = re.compile(rb"""\s*<\?xml\s[^>]*?encoding\s*=\s*["']([\w.-]+)["']""")
+_BYTE_ORDER_MARKS = {
+    codecs.BOM_UTF32_LE: "utf-32",
+    codecs.BOM_UTF32_BE: "utf-32",
+    codecs.BOM_UTF16_LE: "utf-16",
+    codecs.BOM_UTF16_BE: "utf-16",
+}
 
 
 def entries_in(body: Column) -> Column:
@@ -22,6 +31,35 @@ def entries_in(body: Column) -> Column:
     return F.arrow_udf(_parse_documents, ArrayType(ENTRY))(body.cast("binary"))
 
 
+def decoded(content: Column, encoding: str | None = None) -> Column:
+    """The text of an XML file, in the given `encoding` or else by its byte order mark or declaration.
+
+    A file that tells no usable encoding is read as UTF-8 if it can be, and otherwise as windows-1252. A character
+    that was cut off at the end is left out.
+    """
+
+    def decode_files(contents: pa.Array) -> pa.Array:
+        return pa.array([_decode(one.as_py() or b"", encoding) for one in contents], pa.string())
+
+    return F.arrow_udf(decode_files, STRING)(content)
+
+
+def _decode(content: bytes, encoding: str | None) -> str:
+    marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]
+    declaration = _DECLARED_ENCODING.match(content)
+    # A declaration that can be read as ASCII is wrong if it claims UTF-16 or UTF-32.
+    declared = [declaration[1].decode()] if declaration and declaration[1][:3].lower() != b"utf" else []
+    for name in [] if encoding else [*marked, *declared, "utf-8"]:
+        try:
+            return content.decode(name)
+        except UnicodeDecodeError as error:
+            if error.end == len(content):
+                return content[: error.start].decode(name)
+        except (LookupError, UnicodeError):
+            continue
+    return content.decode(encoding or "windows-1252", "replace")
+
+
 def _parse_documents(bodies: pa.Array) -> pa.Array:
     return pa.array([_entries(body.as_py() or b"") for body in bodies], _ARROW_ENTRIES)
 

@@ -53,7 +53,9 @@ def with_publication_time(entries: DataFrame) -> DataFrame:
     return parsed.select(*entries.columns, published_at.alias("published_at"), time_from.alias("time_from"))
 
 
-def articles_of_entries(entries: DataFrame, feeds: DataFrame, poll: str = "poll_id") -> DataFrame:
+def articles_of_entries(
+    entries: DataFrame, feeds: DataFrame, poll: str = "poll_id", carried: Sequence[str] = ()
+) -> DataFrame:
     """The article that each entry of a configured feed would become; `arrival` orders those of one url."""
     return with_publication_time(with_source(entries, feeds)).select(
         "source",
@@ -65,12 +67,16 @@ def articles_of_entries(entries: DataFrame, feeds: DataFrame, poll: str = "poll_
         F.lit("").alias("text"),
         F.lit("").alias("tickers"),
         _arrival(poll),
+        *carried,
     )
 
 
 def articles_of_documents(documents: DataFrame, feeds: DataFrame) -> DataFrame:
-    """The article that each entry in the documents of the configured feeds would become."""
-    return articles_of_entries(parse_documents(distinct_documents(documents)), feeds, poll="document_id")
+    """The article that each entry in the documents of the configured feeds would become.
+
+    A document that landed twice gives its articles twice, which is cheaper than shuffling the bodies.
+    """
+    return articles_of_entries(parse_documents(configured_only(documents, feeds)), feeds, poll="document_id")
 
 
 def latest_wording(candidates: DataFrame, revisable: Sequence[str]) -> DataFrame:

@@ -62,15 +62,18 @@ def differences(fresh: DataFrame, written: DataFrame, key: Sequence[str], compar
 
     Several rows may share a key if they are copies.
     """
-    old, new = F.col("_old"), F.col("_new")
-    change = F.when(old.isNull(), INSERTED).when(new.isNull(), DELETED).when(new != old, UPDATED).otherwise(UNCHANGED)
     return (
         fresh.withColumn("_new", F.struct(*compared))
         .join(written.select(*key, F.struct(*compared).alias("_old")).distinct(), list(key), "full")
-        .select(*fresh.columns, change.alias(CHANGE))
+        .select(*fresh.columns, change_between(F.col("_old"), F.col("_new")).alias(CHANGE))
     )
 
 
+def change_between(old: Column, new: Column) -> Column:
+    """Which of the four changes turns one struct of values into the other. Null stands for no row."""
+    return F.when(old.isNull(), INSERTED).when(new.isNull(), DELETED).when(new != old, UPDATED).otherwise(UNCHANGED)
+
+
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: Column | str, pick: Callable) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name not in key))
     return rows.groupBy(*key).agg(pick(values, order).alias("_winner")).select(*key, "_winner.*")

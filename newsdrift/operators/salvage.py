@@ -4,6 +4,8 @@ Entries and their fields are cut out by their tags alone, so a bare ampersand, a
 inner tag or a missing end spoils nothing beyond the field it is in.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,17 +25,19 @@ _ATOM_LINK = r"""<link(?![^<>]*\srel\s*=\s*["'](?!alternate["']))[^<>]*?\shref\s
 _FOREIGN_PARTS = rf"(?s)<(source|image){_ATTRIBUTES}>.*?</\1\s*>"
 
 
-def salvage_entries(documents: DataFrame) -> DataFrame:
+def salvage_entries(documents: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The entries of the documents that `parse_documents` rejects, with their wording freed of markup.
 
     `is_complete` is false for an entry whose end tag is missing. It keeps only the fields that are whole,
-    so half a link is never taken for a url. Entries without a link, title or summary are left out.
+    so half a link is never taken for a url. Entries without a link, title or summary are left out. Each entry
+    also has its document's `carried` columns.
     """
     broken = documents.where(entries_in(F.col("body")).isNull())
     fragments = broken.select(
         "document_id",
         "feed_seq",
         "fetched_at",
+        *carried,
         F.posexplode(F.regexp_extract_all("body", F.lit(_ENTRY), 0)).alias("position", "entry"),
     ).withColumn("entry", F.regexp_replace("entry", _FOREIGN_PARTS, ""))
 
@@ -52,12 +56,30 @@ def salvage_entries(documents: DataFrame) -> DataFrame:
         author.alias("author"),
         summary.alias("summary"),
         F.col("entry").rlike(_ENTRY_END).alias("is_complete"),
+        *carried,
     ).dropna(how="all", subset=["link", "title", "summary"])
 
     cleaners = dict.fromkeys(ENTRY.names, trim) | {"title": strip_markup, "summary": strip_markup}
     return raw.withColumns({name: _null_if_empty(clean(decode_references(name))) for name, clean in cleaners.items()})
 
 
+def entries_of_files(documents: DataFrame, salvage: bool) -> DataFrame:
+    """The entries of well-formed files and, with `salvage`, of the others, with `file_name` and `salvaged`.
+
+    A well-formed file without entries has one row with a null `entry_seq`, so every usable file has a row.
+    """
+    parsed = documents.withColumn("entries", entries_in(F.col("body")))
+    rows = F.when(F.size("entries") == 0, F.array(F.lit(None).cast(ENTRY))).otherwise(F.col("entries"))
+    entries = parsed.select("*", F.posexplode(rows).alias("position", "entry")).select(
+        *documents.drop("body").columns,
+        F.when(F.col("entry").isNotNull(), F.col("position") + 1).alias("entry_seq"),
+        "entry.*",
+        F.lit(False).alias("salvaged"),
+    )
+    recovered = salvage_entries(documents, ["file_name"]).withColumn("salvaged", F.lit(True))
+    return entries.unionByName(recovered.drop("is_complete")) if salvage else entries
+
+
 def _element(name: str, within: Column | str = "entry") -> Column:
     """The raw content of the first whole element whose name matches; null if there is none or it is empty."""
     return _null_if_empty(F.regexp_extract(within, rf"(?s)<({name}){_ATTRIBUTES}>(.*?)</\1\s*>", 2))

@@ -1,6 +1,6 @@
-"""Which returns new or restated bars can change, so that an update recomputes only those."""
+"""Which returns new or restated bars can change, so that an update reads and recomputes only those."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,46 +8,66 @@ from pyspark.sql import functions as F
 from newsdrift.functions.numbers import is_finite
 from newsdrift.functions.times import day_of
 from newsdrift.limits import MAX_BROADCAST_KEYS
-from newsdrift.schemas import HORIZONS
+from newsdrift.schemas import HORIZONS, TIME
 from newsdrift.scratch import materialize
 
+# Settled days are first looked for this far back. Only new listings and long halts need the older bars.
+_RECENT = timedelta(days=31)
+
 
 class StaleRange:
-    """For each ticker with a changed bar, the time after its last settled day.
+    """For each ticker with a `changed` bar, the time after its last settled day among all `bars`.
 
     That is the last day with a usable bar before the first day with a changed one. An article whose horizons
-    all end by then keeps its returns.
+    all end by then keeps its returns. The earliest such time is also given to the scans as a plain filter, so
+    they skip older files and row groups.
     """
 
-    def __init__(self, bars: DataFrame, is_changed: Column):
-        day = day_of("date")
-
-        def last_usable_day_before(limit: Column) -> Column:
-            earlier = F.filter("usable_days", lambda usable: usable < limit)
-            return F.coalesce(F.array_max(earlier), F.lit(date.min.isoformat()).cast("date"))
-
-        starts = materialize(
-            bars.groupBy("ticker")
-            # The set holds calendar days, however many bars there are.
-            .agg(
-                F.min(F.when(is_changed, day)).alias("first_change"),
-                F.collect_set(F.when(is_finite("close"), day)).alias("usable_days"),
-            )
-            .where(F.col("first_change").isNotNull())
-            .withColumn("_first_article_day", last_usable_day_before(F.col("first_change")) - (max(HORIZONS) - 1))
-            .withColumn("_first_bar_day", last_usable_day_before(F.col("_first_article_day")))
-            .select(F.col("ticker").alias("_ticker"), "_first_article_day", "_first_bar_day")
-        )
-        self._starts = F.broadcast(starts) if starts.count() <= MAX_BROADCAST_KEYS else starts
+    def __init__(self, changed: DataFrame, bars: DataFrame):
+        firsts = changed.groupBy("ticker").agg(F.min(day_of("date")).alias("first_change"))
+        n_tickers, earliest = firsts.agg(F.count("*"), F.min("first_change")).first()
+        self._hint = F.broadcast if n_tickers <= MAX_BROADCAST_KEYS else lambda tickers: tickers
+        recent = _from_day("date", max(earliest or date.max, date.min + _RECENT) - _RECENT)
+        starts = materialize(_starts(firsts, bars.where(recent)))
+        unsettled = starts.where(~F.col("is_settled")).select("ticker", "first_change")
+        if not unsettled.isEmpty():
+            histories = bars.join(self._hint(unsettled), "ticker", "left_semi")
+            starts = starts.where("is_settled").union(materialize(_starts(unsettled, histories)))
+        self._starts = starts.select(F.col("ticker").alias("_ticker"), "_article_day", "_bar_day")
+        self._earliest = starts.agg(*(F.min(day).alias(day) for day in ("_article_day", "_bar_day"))).first()
 
     def published_within(self, rows: DataFrame) -> DataFrame:
         """The rows whose `ticker` and `published_at` lie in the range."""
-        return self._from_day_on(rows, "published_at", "_first_article_day")
+        return self._from_day_on(rows, "published_at", "_article_day")
 
     def bars_needed(self, bars: DataFrame) -> DataFrame:
         """The bars that the returns of those rows can rest on."""
-        return self._from_day_on(bars, "date", "_first_bar_day")
+        return self._from_day_on(bars, "date", "_bar_day")
 
     def _from_day_on(self, rows: DataFrame, time: str, first_day: str) -> DataFrame:
         in_range = (F.col("ticker") == F.col("_ticker")) & (day_of(time) >= F.col(first_day))
-        return rows.join(self._starts, in_range, "left_semi")
+        pruned = rows.where(_from_day(time, self._earliest[first_day] or date.max))
+        return pruned.join(self._hint(self._starts), in_range, "left_semi")
+
+
+def _from_day(time: str, day: date) -> Column:
+    return F.col(time) >= F.lit(day.isoformat()).cast(TIME)
+
+
+def _starts(firsts: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each ticker's first stale `_article_day` and the `_bar_day` of its base close, as far as these bars tell."""
+    # The set holds calendar days, however many bars there are.
+    usable = bars.where(is_finite("close")).groupBy("ticker").agg(F.collect_set(day_of("date")).alias("days"))
+
+    def last_usable_day_before(limit: str) -> Column:
+        return F.array_max(F.filter("days", lambda day: day < F.col(limit)))
+
+    # Without an earlier bar, no earlier article has a base close.
+    article_day = F.coalesce(last_usable_day_before("first_change") - (max(HORIZONS) - 1), "first_change")
+    bar_day = last_usable_day_before("_article_day")
+    return (
+        firsts.join(usable, "ticker", "left")
+        .withColumn("_article_day", F.greatest(article_day, F.lit(date.min.isoformat()).cast("date")))
+        .withColumns({"_bar_day": F.coalesce(bar_day, "_article_day"), "is_settled": bar_day.isNotNull()})
+        .drop("days")
+    )

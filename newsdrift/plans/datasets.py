@@ -1,7 +1,7 @@
 """Building the returns, sentiment and model datasets from the store.
 
-Each dataset notes what it was built from. With `skip_if_current`, a job whose sources have not changed since
-leaves the dataset as it is and reports `skipped`.
+Each dataset is a folder of plain Parquet with a note of what it was built from. With `skip_if_current`, a job whose
+sources have not changed since leaves the dataset as it is and reports `skipped`.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ from newsdrift.operators.sentiment import score_articles
 from newsdrift.operators.sentiment_rules import score_with_all_rules
 from newsdrift.operators.staleness import StaleRange
 from newsdrift.operators.tags import per_tag
-from newsdrift.schemas import CHANGE, CHANGES, FORWARD_RETURNS, LEXICON, RULE_WORDS, UNCHANGED
+from newsdrift.schemas import CHANGES, EMOJI, FORWARD_RETURNS, IDIOMS, LEXICON, RULE_WORDS
 from newsdrift.sources.inputs import read_dataset, read_input
 from newsdrift.sources.store import article_table, price_table, returns_table, sentiment_table
 from newsdrift.sources.table import Table
@@ -29,7 +29,7 @@ def build_returns(spark: SparkSession, store: str, output: str, skip_if_current:
     If no article has a return, the old dataset stays and the counts come with `diagnostics` on why.
     """
     articles, prices = article_table(spark, store).require(), price_table(spark, store).require()
-    dataset, sources = returns_table(spark, output), {"articles": articles.write_id, "prices": prices.version}
+    dataset, sources = returns_table(spark, output), {"articles": articles.fingerprint} | _progress(prices)
     if skip_if_current and dataset.notes == sources:
         return {"skipped": True}
 
@@ -41,25 +41,24 @@ def build_returns(spark: SparkSession, store: str, output: str, skip_if_current:
 
 
 def update_returns(spark: SparkSession, store: str, output: str) -> dict:
-    """Bring the returns dataset up to date after a price load, writing only the rows that change.
+    """Bring the returns dataset up to date after a price load, recomputing only what the new bars can change.
 
     If the dataset is absent, or the articles have changed as well, it is built anew.
     """
     articles, dataset = article_table(spark, store).require(), returns_table(spark, output)
-    if dataset.notes.get("articles") != articles.write_id:
+    if dataset.notes.get("articles") != articles.fingerprint:
         return build_returns(spark, store, output)
     return catch_up_with_prices(dataset, per_tag(articles.read(), repeats=True), price_table(spark, store).require())
 
 
 def catch_up_with_prices(returns: Table, tags: DataFrame, prices: Table) -> dict:
     """Merge into a table of returns what follows from the bars written since it was last brought up to date."""
-    last_seen = returns.notes.get("prices", 0)
-    if last_seen == prices.version:
+    if returns.notes.get("prices") == prices.fingerprint:
         return dict.fromkeys(CHANGES, 0)
-    stale = StaleRange(prices.read_with_changes(last_seen), is_changed=F.col(CHANGE) != UNCHANGED)
+    stale = StaleRange(prices.written_after(returns.notes.get("price_writes", 0)), prices.read())
     fresh = forward_returns(stale.published_within(tags), stale.bars_needed(prices.read()))
     changes = differences(fresh, stale.published_within(returns.read()), returns.key, FORWARD_RETURNS.names)
-    return returns.merge(changes, notes={"prices": prices.version})
+    return returns.merge(changes, notes=_progress(prices))
 
 
 def build_sentiment(
@@ -68,21 +67,26 @@ def build_sentiment(
     lexicon: str,
     output: str,
     rule_words: str | None = None,
+    emoji: str | None = None,
+    idioms: str | None = None,
     skip_if_current: bool = False,
 ) -> dict:
-    """Replace the sentiment dataset, even by an empty one. With `rule_words`, the context rules apply."""
+    """Replace the sentiment dataset, even by an empty one.
+
+    With `rule_words`, the context rules apply, and tables of `emoji` and `idioms` may replace the built-in ones.
+    """
     articles, dataset = article_table(spark, store).require(), sentiment_table(spark, output)
-    valences = read_input(spark, lexicon, LEXICON)
-    kinds = read_input(spark, rule_words, RULE_WORDS) if rule_words else None
+    given = (lexicon, LEXICON), (rule_words, RULE_WORDS), (emoji, EMOJI), (idioms, IDIOMS)
+    dictionaries = [read_input(spark, location, schema) if location else None for location, schema in given]
     sources = {}
     if skip_if_current:
-        sources = {"articles": articles.write_id, "lexicon": checksum(valences), "rules": kinds and checksum(kinds)}
+        sources = {"articles": articles.fingerprint, "dictionaries": [one and checksum(one) for one in dictionaries]}
         if dataset.notes == sources:
             return {"skipped": True}
 
-    scored = score_articles(articles.read(), valences)
+    scored = score_articles(articles.read(), dictionaries[0])
     if rule_words:
-        scored = scored.drop("sentiment").join(score_with_all_rules(articles.read(), valences, kinds), "article_id")
+        scored = scored.drop("sentiment").join(score_with_all_rules(articles.read(), *dictionaries), "article_id")
     return {"scored": dataset.replace(scored, notes=sources)}
 
 
@@ -101,13 +105,16 @@ def build_model(
     """
     rows = read_dataset(spark, returns, ["article_id"])
     scores = read_dataset(spark, sentiment, ["article_id", "sentiment"]).select("article_id", "sentiment")
-    # Plain Parquet has no write id, so a dataset built from it never counts as current.
-    write_ids = [Table(spark, source).write_id for source in (returns, sentiment)]
-    dataset, sources = Table(spark, output), {"datasets": write_ids, "require": list(require)}
-    if skip_if_current and all(write_ids) and dataset.notes == sources:
+    fingerprints = [Table(spark, source).fingerprint for source in (returns, sentiment)]
+    dataset, sources = Table(spark, output), {"datasets": fingerprints, "require": list(require)}
+    if skip_if_current and dataset.notes == sources:
         return {"skipped": True}
 
     joined = Observation()
     complete = rows.join(scores, "article_id").observe(joined, F.count("*").alias("n")).dropna(subset=list(require))
     n_kept = dataset.replace(complete, notes=sources)
     return {"kept": n_kept, "dropped": joined.get["n"] - n_kept}
+
+
+def _progress(prices: Table) -> dict:
+    return {"prices": prices.fingerprint, "price_writes": prices.writes}

@@ -7,87 +7,123 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from newsdrift.operators.price_lines import LOOKBACK_DAYS
 from newsdrift.plans.datasets import build_model, build_returns, build_sentiment
-from newsdrift.plans.ingest import ingest_documents, ingest_entries
-from newsdrift.plans.maintenance import compact_if_needed, create_store
-from newsdrift.plans.price_loads import load_downloads, load_frames
+from newsdrift.plans.ingest import ingest_documents, ingest_entries, ingest_folders
+from newsdrift.plans.maintenance import create_store
+from newsdrift.plans.price_loads import load_csv_files, load_downloads, load_frames
 from newsdrift.plans.tagging import tag_untagged
 from newsdrift.sources import files
-from newsdrift.sources.inputs import table_location
-from newsdrift.sources.store import article_table, price_table, returns_table
-
-
-def refresh(spark: SparkSession, inputs: str, output: str) -> dict:
-    """Ingest, tag, load prices and rebuild the three datasets; return the counts of every stage.
-
-    `inputs` is a data folder. `output` holds the store and the datasets `returns`, `sentiment` and `model`.
-    If there is no store yet, it starts from the `articles` and `prices` among the inputs, if any, and refers to
-    their files from then on; `create_store` makes one with files of its own.
+from newsdrift.sources.config import read_feeds, read_universe
+from newsdrift.sources.inputs import location_if_present, table_location
+from newsdrift.sources.store import returns_table
+
+Stages = dict[str, Callable[[], dict]]
+
+
+def refresh(
+    spark: SparkSession,
+    inputs: str,
+    output: str,
+    lookback_days: int = LOOKBACK_DAYS,
+    use_body: bool = True,
+    rules: bool = False,
+) -> dict:
+    """Ingest, tag, load prices and rebuild the three datasets from a data folder; return every stage's counts.
+
+    `output` holds the store and the datasets `returns`, `sentiment` and `model`. If there is no store yet, it is
+    created with copies of the `articles` and `prices` among the `inputs`, if any. With `rules`, the scores heed
+    context, by the inputs' `rule_words` and, where present, their `emoji` and `idioms`.
     """
-    return dict(refresh_stages(spark, inputs, output))
+    return dict(refresh_stages(spark, inputs, output, lookback_days, use_body, rules))
 
 
-def refresh_stages(spark: SparkSession, inputs: str, output: str) -> Iterator[tuple[str, dict]]:
-    """Run the refresh stage by stage, yielding each one's name and counts.
-
-    Finished stages are recorded in a journal, and a stopped refresh from the same `inputs` goes on after the last
-    of them; files that landed meanwhile wait for the next refresh. A stop between a stage's write and its record
-    is harmless, since every stage may be run twice.
-    """
-    _open_store(spark, inputs, output)
-    stages = _stages(spark, inputs, output)
-    journal = _journal(spark, inputs, output, last_stage=list(stages)[-1])
-    for name, run in stages.items():
-        record = f"{journal}/{name}.json"
-        if not files.exists(spark, record):
-            files.publish_text(spark, record, json.dumps(run(), default=str))
-        yield name, json.loads(files.read_text(spark, record))
+def refresh_stages(
+    spark: SparkSession,
+    inputs: str,
+    output: str,
+    lookback_days: int = LOOKBACK_DAYS,
+    use_body: bool = True,
+    rules: bool = False,
+) -> Iterator[tuple[str, dict]]:
+    """Run `refresh` stage by stage, yielding each one's name and counts."""
+    named, landed = partial(table_location, spark, inputs), partial(location_if_present, spark, inputs)
 
+    def load_if_landed(job: Callable[..., dict], config: str, name: str, *options: int) -> dict:
+        return job(spark, named(config), named(name), output, *options) if landed(name) else {"inserted": 0}
 
-def _stages(spark: SparkSession, inputs: str, store: str) -> dict[str, Callable[[], dict]]:
-    landed = partial(table_location, spark, inputs)
+    context = (named("rule_words"), landed("emoji"), landed("idioms")) if rules else ()
+    stages = {
+        "ingest_documents": partial(load_if_landed, ingest_documents, "feeds", "feed_documents"),
+        "ingest_entries": partial(load_if_landed, ingest_entries, "feeds", "feed_entries"),
+        "tag": partial(tag_untagged, spark, named("universe"), output, use_body),
+        "load_frames": partial(load_if_landed, load_frames, "universe", "price_frames", lookback_days),
+        "load_downloads": partial(load_if_landed, load_downloads, "universe", "price_downloads", lookback_days),
+    } | _dataset_stages(spark, output, named("lexicon"), *context)
+    create_store(spark, output, landed("articles"), landed("prices"))
+    yield from _run(spark, output, stages, [files.absolute(spark, inputs), lookback_days, use_body, rules])
+
+
+def refresh_from_files(
+    spark: SparkSession,
+    feeds: str,
+    universe: str,
+    feed_root: str,
+    price_folder: str,
+    lexicon: str,
+    output: str,
+    rule_words: str | None = None,
+    emoji: str | None = None,
+    idioms: str | None = None,
+    lookback_days: int = LOOKBACK_DAYS,
+    use_body: bool = True,
+) -> dict:
+    """Refresh from two YAML or JSON config files, a folder of XML files per feed, and a folder of CSV price files.
+
+    `output` is as for `refresh`, and its store starts empty unless `create_store` has filled it. With `rule_words`
+    the scores heed context. A faulty config entry raises ValueError before anything is written.
+    """
+    read_feeds(spark, feeds)
+    read_universe(spark, universe)
+    dictionaries = lexicon, rule_words, emoji, idioms
+    stages = {
+        "ingest_folders": partial(ingest_folders, spark, feeds, feed_root, output),
+        "tag": partial(tag_untagged, spark, universe, output, use_body),
+        "load_csv_files": partial(load_csv_files, spark, universe, price_folder, output, lookback_days),
+    } | _dataset_stages(spark, output, *dictionaries)
+    create_store(spark, output)
+    request = [feeds, universe, feed_root, price_folder, *dictionaries, lookback_days, use_body]
+    return dict(_run(spark, output, stages, request))
+
+
+def _dataset_stages(spark: SparkSession, store: str, lexicon: str, *context: str | None) -> Stages:
     returns, sentiment, model = (f"{store}/{name}" for name in ("returns", "sentiment", "model"))
 
-    def load_if_landed(job: Callable[..., dict], config: str, name: str) -> dict:
-        if not files.exists(spark, landed(name)):
-            return {"inserted": 0}
-        return job(spark, landed(config), landed(name), store)
-
-    def tag() -> dict:
-        counts = tag_untagged(spark, landed("universe"), store)
-        compact_if_needed(article_table(spark, store))
-        return counts
-
     def combine() -> dict:
         if not returns_table(spark, returns).exists:
             return {"kept": 0, "dropped": 0}
         return build_model(spark, returns, sentiment, model, skip_if_current=True)
 
     return {
-        "ingest_documents": partial(load_if_landed, ingest_documents, "feeds", "feed_documents"),
-        "ingest_entries": partial(load_if_landed, ingest_entries, "feeds", "feed_entries"),
-        "tag": tag,
-        "load_frames": partial(load_if_landed, load_frames, "universe", "price_frames"),
-        "load_downloads": partial(load_if_landed, load_downloads, "universe", "price_downloads"),
         "returns": partial(build_returns, spark, store, returns, skip_if_current=True),
-        "sentiment": partial(build_sentiment, spark, store, landed("lexicon"), sentiment, skip_if_current=True),
+        "sentiment": partial(build_sentiment, spark, store, lexicon, sentiment, *context, skip_if_current=True),
         "model": combine,
     }
 
 
-def _open_store(spark: SparkSession, inputs: str, store: str) -> None:
-    for name, table in {"articles": article_table(spark, store), "prices": price_table(spark, store)}.items():
-        earlier_rows = table_location(spark, inputs, name)
-        if not table.exists and files.exists(spark, earlier_rows):
-            table.start_from(earlier_rows)
-    create_store(spark, store)
-
+def _run(spark: SparkSession, output: str, stages: Stages, request: list) -> Iterator[tuple[str, dict]]:
+    """Run the stages, recording each finished one in a journal.
 
-def _journal(spark: SparkSession, inputs: str, output: str, last_stage: str) -> str:
-    """The journal folder of an unfinished refresh from the same inputs, or that of a new one."""
-    origin = hashlib.sha256(files.absolute(spark, inputs).encode()).hexdigest()[:12]
-    latest = files.last_matching(spark, f"{output}/_refreshes/*")
-    number, latest_origin = latest.rsplit("/", 1)[1].split("-") if latest else (0, None)
-    if latest_origin == origin and not files.exists(spark, f"{latest}/{last_stage}.json"):
-        return latest
-    return f"{output}/_refreshes/{int(number) + 1:010d}-{origin}"
+    A stopped refresh with the same `request` goes on after the last of them; files that landed meanwhile wait for
+    the next refresh. A stop between a stage's write and its record is harmless, since every stage may run twice.
+    """
+    origin = hashlib.sha256(json.dumps(request).encode()).hexdigest()[:12]
+    journal = files.last_matching(spark, f"{output}/_refreshes/*")
+    number, latest_origin = journal.rsplit("/", 1)[1].split("-") if journal else (0, None)
+    if latest_origin != origin or files.exists(spark, f"{journal}/{list(stages)[-1]}.json"):
+        journal = f"{output}/_refreshes/{int(number) + 1:010d}-{origin}"
+    for name, run in stages.items():
+        record = f"{journal}/{name}.json"
+        if not files.exists(spark, record):
+            files.publish_text(spark, record, json.dumps(run(), default=str))
+        yield name, json.loads(files.read_text(spark, record))

@@ -1,7 +1,8 @@
-"""Corrections of stored articles. Each writes only the rows it changes."""
+"""Corrections of stored articles. Each rewrites only the files that hold the rows it changes."""
 
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +12,15 @@ from newsdrift.functions.times import days_before, parse_entered_time, whole_sec
 from newsdrift.operators.diagnostics import latest_tagged
 from newsdrift.operators.merge import last_per_key
 from newsdrift.plans.loading import stored_rows_of
-from newsdrift.schemas import DATE_FIXES
+from newsdrift.schemas import DATE_FIXES, LONG, TIME, record
 from newsdrift.sources.inputs import read_input
 from newsdrift.sources.store import article_table
 from newsdrift.sources.table import Table
 
 AUDIT_PREVIEW = 50
 
+_EARLIER_TIMES = record(id=LONG, published_before=TIME)
+
 
 def backdate_latest(spark: SparkSession, store: str, days: int = 1, limit: int = 5) -> dict:
     """Move the latest tagged articles back by whole days, so that they get next-day returns."""
@@ -28,9 +31,8 @@ def backdate_latest(spark: SparkSession, store: str, days: int = 1, limit: int =
 def backdate_and_audit(spark: SparkSession, store: str, days: int = 1, limit: int = 5) -> DataFrame:
     """Move the latest tagged articles back, to whole seconds, and show each as it was and as it is now stored."""
     table = article_table(spark, store).require()
-    before = table.read().select("id", F.col("published_at").alias("published_before"))
-    moved_ids = _move_latest(table, limit, whole_seconds(days_before(F.col("published_at"), days)))
-    moved = before.join(table.read(), "id").where(F.col("id").isin(moved_ids))
+    before = _move_latest(table, limit, whole_seconds(days_before(F.col("published_at"), days)))
+    moved = table.read().join(F.broadcast(spark.createDataFrame(before, _EARLIER_TIMES)), "id")
     return moved.select(
         "id",
         "published_before",
@@ -71,9 +73,9 @@ def standardize_tags(spark: SparkSession, store: str) -> dict:
     return {"updated": table.update(irregular.withColumn("tickers", standard))}
 
 
-def _move_latest(table: Table, limit: int, new_time: Column) -> list[int]:
-    """The ids are chosen first, so that the texts are read only where those few articles lie."""
-    ids = [row.id for row in latest_tagged(table.read(), limit).select("id").collect()]
-    if ids:
+def _move_latest(table: Table, limit: int, new_time: Column) -> pa.Table:
+    """Return the moved ids with their earlier times. They are chosen first, so that only their texts are read."""
+    before = latest_tagged(table.read(), limit).select("id", "published_at").toDF(*_EARLIER_TIMES.names).toArrow()
+    if ids := before["id"].to_pylist():
         table.update(table.read().where(F.col("id").isin(ids)).withColumn("published_at", new_time))
-    return ids
+    return before

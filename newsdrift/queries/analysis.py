@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsdrift.operators import association, classification, distributions, market
+from newsdrift.operators import association, classification, controls, distributions, market
 from newsdrift.plans.analysis import analyze
 from newsdrift.queries.trial import Trial
 from newsdrift.queries.views import model, scored_tags
@@ -11,7 +11,7 @@ from newsdrift.sources.inputs import load
 
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview of the written model dataset: size, time range, correlations and label counts."""
-    trial = Trial(spark, data_dir, "articles", "prices")
+    trial = Trial(spark, data_dir)
     trial.build_datasets()
     return analyze(spark, trial.store, trial.output("charts"))
 
@@ -99,3 +99,13 @@ def event_study_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily results of buying after positive and selling after negative news, without look-ahead."""
     return market.backtest(scored_tags(spark, data_dir), load(spark, data_dir, "prices"))
+
+
+def sentiment_regression_with_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether sentiment predicts returns beyond the day's market move and the stock's own last move."""
+    return controls.regress_with_controls(scored_tags(spark, data_dir), load(spark, data_dir, "prices"))
+
+
+def unusual_moves_with_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unusually large daily move with the news around it, to see which moves the feeds missed."""
+    return market.unusual_moves(scored_tags(spark, data_dir), load(spark, data_dir, "prices"))

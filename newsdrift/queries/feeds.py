@@ -51,5 +51,5 @@ def upsert_revised_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article store after a merge in which the latest wording of a story wins, with each row's outcome."""
     trial = Trial(spark, data_dir, "articles")
     ingest.merge_revised_entries(spark, trial.input("feeds"), trial.input("feed_entries"), trial.store)
-    outcome = F.col(CHANGE).alias("outcome")
-    return trial.read("articles").select("url", "source", "published_at", *ingest.REVISABLE, outcome)
+    merged = trial.read("articles", *ingest.REVISABLE)
+    return merged.select("url", "source", "published_at", *ingest.REVISABLE, F.col(CHANGE).alias("outcome"))

@@ -34,6 +34,11 @@ def price_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_lines.account_for_lines(*tables(spark, data_dir, "price_downloads", "universe", "prices"))
 
 
+def frame_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landed frames a load skips and why, and what becomes of the bars of the others."""
+    return price_frames.account_for_frames(*tables(spark, data_dir, "price_frames", "universe", "prices"))
+
+
 def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price store after loading the landed lines, with the inserted bars marked."""
     trial = Trial(spark, data_dir, "prices")
@@ -52,5 +57,5 @@ def upsert_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price store after a merge in which the latest download wins, with each bar's outcome and old close."""
     trial = Trial(spark, data_dir, "prices")
     price_loads.merge_restated_downloads(spark, trial.input("universe"), trial.input("price_downloads"), trial.store)
-    before = load(spark, data_dir, "prices").select("id", F.col("close").alias("previous_close"))
-    return trial.read("prices").withColumnRenamed(CHANGE, "outcome").join(before, "id", "left").drop("id")
+    merged = trial.read("prices", *price_lines.BAR_VALUES).withColumnRenamed(CHANGE, "outcome")
+    return merged.withColumn("previous_close", F.col("before.close")).drop("id", "before")

@@ -4,25 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdrift.operators import returns
+from newsdrift.operators.merge import differences
 from newsdrift.plans import datasets
 from newsdrift.plans.price_loads import load_downloads
 from newsdrift.queries.trial import Trial
 from newsdrift.queries.views import tables, tags
-from newsdrift.schemas import CHANGE, FORWARD_RETURNS, RETURNS_KEY
+from newsdrift.schemas import CHANGE, DELETED, FORWARD_RETURNS, RETURNS_KEY
+from newsdrift.scratch import materialize
 from newsdrift.sources.inputs import load, read_dataset
 from newsdrift.sources.store import returns_table
 
 
 def build_returns_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written dataset of 1, 2 and 5 day forward returns for every article and tag."""
-    trial = Trial(spark, data_dir, "articles", "prices")
-    datasets.build_returns(spark, trial.store, trial.output("returns"))
-    return returns_table(spark, trial.output("returns")).read()
+    dataset = Trial(spark, data_dir).output("returns")
+    datasets.build_returns(spark, data_dir, dataset)
+    return returns_table(spark, dataset).read()
 
 
 def build_model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written model dataset: every forward return beside the sentiment of its article."""
-    trial = Trial(spark, data_dir, "articles", "prices")
+    trial = Trial(spark, data_dir)
     trial.build_datasets()
     datasets.build_model(spark, trial.output("returns"), trial.output("sentiment"), trial.output("model"))
     return read_dataset(spark, trial.output("model"))
@@ -33,11 +35,13 @@ def update_returns_incrementally(spark: SparkSession, data_dir: str) -> DataFram
     trial = Trial(spark, data_dir, "articles", "prices")
     dataset = trial.output("returns")
     datasets.build_returns(spark, trial.store, dataset)
-    old_version = returns_table(spark, dataset).version
+    columns = [*RETURNS_KEY, *FORWARD_RETURNS.names]
+    old = materialize(returns_table(spark, dataset).read().select(*columns))
     load_downloads(spark, trial.input("universe"), trial.input("price_downloads"), trial.store)
     datasets.update_returns(spark, trial.store, dataset)
-    updated = returns_table(spark, dataset).read_with_changes(old_version)
-    return updated.select(*RETURNS_KEY, *FORWARD_RETURNS.names, F.col(CHANGE).alias("outcome")).distinct()
+    updated = returns_table(spark, dataset).read().select(*columns).distinct()
+    outcomes = differences(updated, old, RETURNS_KEY, FORWARD_RETURNS.names)
+    return outcomes.where(F.col(CHANGE) != DELETED).withColumnRenamed(CHANGE, "outcome")
 
 
 def returns_preview(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:

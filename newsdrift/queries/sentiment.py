@@ -1,6 +1,7 @@
 """The sentiment of articles, and of tickers over time."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsdrift.functions.text import cut
 from newsdrift.operators import news_flow, sentiment_rules
@@ -11,14 +12,14 @@ from newsdrift.operators.tags import per_tag
 from newsdrift.plans.datasets import build_sentiment
 from newsdrift.queries.trial import Trial
 from newsdrift.queries.views import scored_tags, tables
-from newsdrift.sources.inputs import load
+from newsdrift.sources.inputs import load, location_if_present
 from newsdrift.sources.store import sentiment_table
 
 
 def score_article_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written sentiment dataset: a lexicon score from -1 to 1 for every tagged article."""
-    trial = Trial(spark, data_dir, "articles")
-    build_sentiment(spark, trial.store, trial.input("lexicon"), trial.output("sentiment"))
+    trial = Trial(spark, data_dir)
+    build_sentiment(spark, data_dir, trial.input("lexicon"), trial.output("sentiment"))
     return sentiment_table(spark, trial.output("sentiment")).read()
 
 
@@ -29,7 +30,15 @@ def sentiment_with_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_full_rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores that also heed idioms, two-word modifiers, emoji and the special cases of negation."""
-    return sentiment_rules.score_with_all_rules(*tables(spark, data_dir, "articles", "lexicon", "rule_words"))
+    return sentiment_rules.score_with_all_rules(load(spark, data_dir, "articles"), *_dictionaries(spark, data_dir))
+
+
+def opinion_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The opinion pieces' scores by the lexicon alone and under all rules, and whether context changes the label."""
+    opinions, (lexicon, *context) = load(spark, data_dir, "opinion_articles"), _dictionaries(spark, data_dir)
+    plain = with_sentiment(scorable(opinions), lexicon).select("article_id", F.col("sentiment").alias("plain_sentiment"))
+    scores = plain.join(sentiment_rules.score_with_all_rules(opinions, lexicon, *context), "article_id")
+    return scores.withColumn("label_differs", F.signum("plain_sentiment") != F.signum("sentiment"))
 
 
 def latest_news_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +57,8 @@ def daily_ticker_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feature table of every ticker and trading day: the past week's sentiment beside the next return."""
     return sentiment_panel(scored_tags(spark, data_dir), load(spark, data_dir, "prices"))
+
+
+def _dictionaries(spark: SparkSession, data_dir: str) -> list[DataFrame | None]:
+    optional = [location_if_present(spark, data_dir, name) and load(spark, data_dir, name) for name in ("emoji", "idioms")]
+    return [*tables(spark, data_dir, "lexicon", "rule_words"), *optional]

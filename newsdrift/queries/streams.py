@@ -30,10 +30,9 @@ def stream_load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_tag_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticker signals that a stream of the landed documents gives."""
-    trial = Trial(spark, data_dir, "articles")
     documents, *lookups = tables(spark, data_dir, "feed_documents", "feeds", "universe", "lexicon")
-    signals = trial.output("signals")
-    replay(documents, "document_id", lambda stream: loads.signal_documents(stream, *lookups, trial.store, signals))
+    signals = Trial(spark, data_dir).output("signals")
+    replay(documents, "document_id", lambda stream: loads.signal_documents(stream, *lookups, data_dir, signals))
     return loads.read_signals(spark, signals)
 
 

@@ -57,20 +57,20 @@ def tag_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tags after tagging the untagged articles."""
     trial = Trial(spark, data_dir, "articles")
     tag_untagged(spark, trial.input("universe"), trial.store)
-    processed = was_written() | ~is_tagged()
-    return trial.read("articles").select("id", "tickers", processed.alias("processed"), was_written().alias("changed"))
+    processed, changed = (was_written() | ~is_tagged()).alias("processed"), was_written().alias("changed")
+    return trial.read("articles", "tickers").select("id", "tickers", processed, changed)
 
 
 def retag_all_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tags before and after tagging the whole archive afresh."""
     trial = Trial(spark, data_dir, "articles")
     retag_archive(spark, trial.input("universe"), trial.store)
-    before = load(spark, data_dir, "articles").select("id", F.col("tickers").alias("old_tickers"))
-    return before.join(trial.read("articles").select("id", "tickers", was_written().alias("changed")), "id")
+    old_tickers = F.col("before.tickers").alias("old_tickers")
+    return trial.read("articles", "tickers").select("id", old_tickers, "tickers", was_written().alias("changed"))
 
 
 def repair_tag_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tags after rewriting hand-edited lists in standard form."""
     trial = Trial(spark, data_dir, "articles")
     standardize_tags(spark, trial.store)
-    return trial.read("articles").select("id", "tickers", was_written().alias("changed"))
+    return trial.read("articles", "tickers").select("id", "tickers", was_written().alias("changed"))

@@ -5,31 +5,30 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsdrift.operators.merge import change_between
 from newsdrift.plans.datasets import build_returns, build_sentiment
-from newsdrift.schemas import CHANGE, UNCHANGED
+from newsdrift.schemas import CHANGE, INSERTED, MODEL, UNCHANGED
 from newsdrift.scratch import new_folder
 from newsdrift.session import side_by_side
-from newsdrift.sources.inputs import table_location
+from newsdrift.sources.inputs import load, table_location
 from newsdrift.sources.store import article_table, price_table, returns_table
+from newsdrift.sources.table import Table
 
 _TABLES = {"articles": article_table, "prices": price_table}
 
 
 class Trial:
-    """A store in the shared scratch folder that starts from the named tables of a data folder.
+    """A store in the shared scratch folder that starts with copies of the named tables of a data folder.
 
-    It refers to their files instead of copying them, so a trial writes only what its jobs change.
+    Jobs that only read a store need no copy: the data folder itself serves them as one.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, *tables: str):
         self.spark = spark
         self.data_dir = data_dir
         self.store = new_folder(spark, "trial")
-        self._first_versions = {}
         for name in tables:
-            table = _TABLES[name](spark, self.store)
-            table.start_from(self.input(name))
-            self._first_versions[name] = table.version
+            _TABLES[name](spark, self.store).replace(load(spark, data_dir, name))
 
     def input(self, name: str) -> str:
         """The location of one of the data folder's tables."""
@@ -39,16 +38,30 @@ class Trial:
         """A location beside the trial's store."""
         return f"{self.store}/{name}"
 
-    def read(self, name: str) -> DataFrame:
-        """One of the store's tables as it is now, with each row's `_change` since the trial began."""
-        return _TABLES[name](self.spark, self.store).read_with_changes(self._first_versions[name])
+    def read(self, name: str, *watched: str) -> DataFrame:
+        """One of the store's tables as it is now, with each row's `_change` since the trial began.
+
+        A row counts as updated if one of the `watched` columns differs; the struct `before` holds their old values.
+        """
+        now, given = _TABLES[name](self.spark, self.store).read(), load(self.spark, self.data_dir, name)
+        if not watched:
+            is_new = F.col("id") > given.agg(F.zeroifnull(F.max("id"))).scalar()
+            return now.withColumn(CHANGE, F.when(is_new, INSERTED).otherwise(UNCHANGED))
+        compared = now.join(given.select("id", F.struct(*watched).alias("before")), "id", "left")
+        return compared.withColumn(CHANGE, change_between(F.col("before"), F.struct(*watched)))
+
+    def read_model(self) -> DataFrame:
+        """The model dataset beside the store, by `url`, with the rows of newly inserted articles marked."""
+        articles = self.read("articles").select(F.col("id").alias("article_id"), "url", was_written().alias("is_new"))
+        model = Table(self.spark, self.output("model"), MODEL).read()
+        return model.join(articles, "article_id").select("url", *MODEL.names, "is_new").drop("article_id")
 
     def build_datasets(self) -> None:
-        """Write the returns and sentiment datasets. Without any returns, that dataset is written empty."""
+        """Write the data folder's returns and sentiment datasets. Without any returns, that one is written empty."""
         side_by_side(
             self.spark,
-            partial(build_returns, self.spark, self.store, self.output("returns")),
-            partial(build_sentiment, self.spark, self.store, self.input("lexicon"), self.output("sentiment")),
+            partial(build_returns, self.spark, self.data_dir, self.output("returns")),
+            partial(build_sentiment, self.spark, self.data_dir, self.input("lexicon"), self.output("sentiment")),
         )
         returns = returns_table(self.spark, self.output("returns"))
         if not returns.exists:

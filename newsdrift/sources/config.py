@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from newsdrift.schemas import FEEDS, UNIVERSE
+from newsdrift.schemas import FEEDS, STRING, UNIVERSE, record
 from newsdrift.sources import files
 from newsdrift.sources.inputs import read_input
 
@@ -17,42 +17,66 @@ except ImportError:
     yaml = None
 
 _CONFIG_SUFFIXES = (".json", ".yaml", ".yml")
+_FEED_KEYS = ("name", "url", "folder")
+_KIND_NAMES = {str: "text (YAML needs quotes around numbers and words like ON)", list: "a list", dict: "a mapping"}
 
 
 def read_universe(spark: SparkSession, location: str) -> DataFrame:
     """The tickers with their official names and aliases.
 
     A config file lists the symbols under `universe`, their names under `map` or `name_map`, and lists of
-    other names under `aliases`. Whatever is left out counts as empty.
+    other names under `aliases`. Whatever is left out counts as empty. Raises ValueError, naming the entry, for a
+    value of the wrong type.
     """
     if not location.endswith(_CONFIG_SUFFIXES):
         return read_input(spark, location, UNIVERSE)
     config = _read_config(spark, location)
-    names = config.get("map") or config.get("name_map") or {}
-    aliases = config.get("aliases") or {}
-    tickers = [
-        {"ticker": ticker, "official_name": names.get(ticker), "aliases": aliases.get(ticker)}
-        for ticker in config.get("universe") or []
-    ]
+    names = _by_symbol(config.get("map") or config.get("name_map"), f"{location}: map")
+    aliases = _by_symbol(config.get("aliases"), f"{location}: aliases")
+    tickers = []
+    for number, ticker in enumerate(_checked(config.get("universe") or [], list, f"{location}: universe"), 1):
+        _checked(ticker, str, f"{location}: entry {number} of universe")
+        name = _checked(names.get(ticker, ""), str, f"{location}: the name of {ticker}")
+        others = _checked(aliases.get(ticker, []), list, f"{location}: the aliases of {ticker}")
+        others = [_checked(alias, str, f"{location}: an alias of {ticker}") for alias in others if alias is not None]
+        tickers.append({"ticker": ticker, "official_name": name, "aliases": others})
     return _frame(spark, tickers, UNIVERSE)
 
 
 def read_feeds(spark: SparkSession, location: str) -> DataFrame:
-    """The feeds in their configured order. A config file lists each one's `name` and `url` under `rss`."""
+    """The feeds in their configured order.
+
+    A config file lists them under `rss`, each with a `name`, a `url` and the `folder` in which its files land; that
+    is its place in the list unless given. Raises ValueError, naming the entry, for a value of the wrong type.
+    """
     if not location.endswith(_CONFIG_SUFFIXES):
         return read_input(spark, location, FEEDS)
-    listed = _read_config(spark, location).get("rss") or []
-    feeds = [{"feed_seq": seq, "name": feed["name"], "url": feed["url"]} for seq, feed in enumerate(listed, 1)]
-    return _frame(spark, feeds, FEEDS)
+    feeds = []
+    for seq, feed in enumerate(_checked(_read_config(spark, location).get("rss") or [], list, f"{location}: rss"), 1):
+        given = {"name": None, "url": "", "folder": str(seq)} | _checked(feed, dict, f"{location}: entry {seq} of rss")
+        texts = {key: _checked(given[key], str, f"{location}: the {key} of entry {seq} of rss") for key in _FEED_KEYS}
+        feeds.append({"feed_seq": seq} | texts)
+    return _frame(spark, feeds, record(FEEDS, folder=STRING))
 
 
 def _read_config(spark: SparkSession, location: str) -> dict:
     text = files.read_text(spark, location)
     if location.endswith(".json"):
-        return json.loads(text)
+        return _checked(json.loads(text), dict, location)
     if yaml is None:
         raise ImportError(f"Reading {location} needs PyYAML; a JSON file with the same content does not.")
-    return yaml.safe_load(text) or {}
+    return _checked(yaml.safe_load(text) or {}, dict, location)
+
+
+def _by_symbol(section: object, what: str) -> dict:
+    entries = _checked(section or {}, dict, what).items()
+    return {_checked(symbol, str, f"{what}: a symbol"): value for symbol, value in entries if value is not None}
+
+
+def _checked(value: object, kind: type, what: str):
+    if not isinstance(value, kind):
+        raise ValueError(f"{what} must be {_KIND_NAMES[kind]}, not {value!r}")
+    return value
 
 
 def _frame(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:

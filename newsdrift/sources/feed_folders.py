@@ -1,33 +1,53 @@
-"""Feed documents landed as files: `ROOT/FEED_SEQ/DOCUMENT_ID.xml`."""
+"""Feed documents landed as files, in one folder per feed."""
+
+import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsdrift.functions.feed_xml import decoded
 from newsdrift.functions.times import utc_time_of
+from newsdrift.schemas import TIME
 from newsdrift.session import shuffle_partitions
 from newsdrift.sources import files
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_POLL_TIME = r"\A(\d{4}-\d\d-\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d{1,6})?)(?:[_.].*)?\z"
+_POLL_NUMBER = r"(?:\A|_)(-?\d+)(?:\.\w+)?\z"
+
+
+class FeedFiles(NamedTuple):
+    """One document per file that holds anything, with its `file_name`, and the number of all files."""
 
+    documents: DataFrame
+    n_files: int
 
-def read_feed_folders(spark: SparkSession, root: str, feeds: DataFrame) -> DataFrame:
-    """The documents in the folders of the configured feeds; `fetched_at` is the time a file was written.
 
-    A missing folder, or a file that vanishes or cannot be read, gives no document and affects no other.
+def read_feed_folders(spark: SparkSession, root: str, feeds: DataFrame, encoding: str | None = None) -> FeedFiles:
+    """Read every file, but hidden ones, in the configured feeds' folders below `root`.
+
+    A feed's folder is its `folder`, if the feeds have that column, or else its `feed_seq`. A file is read in the
+    encoding that it declares, unless `encoding` overrides that. A name like `2025-10-20T030000.000000_17.rss` or
+    `17.xml` tells `fetched_at` and `document_id`; otherwise these are the time that the file was written and a hash
+    of its name. A missing folder, or a file that vanishes or cannot be read, affects no other.
     """
-    landed = (
-        spark.read.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, pathGlobFilter="*.xml")
-        .options(ignoreMissingFiles=True, ignoreCorruptFiles=True)
-        .load(root)
-    )
-    feed_and_document = rf"\A\Q{files.absolute(spark, root)}\E/(-?\d+)/(-?\d+)\.xml\z"
+    folder = F.col("folder") if "folder" in feeds.columns else F.col("feed_seq").cast("string")
+    configured = feeds.groupBy(folder).agg(F.min("feed_seq")).collect()
+    feed_of = {files.absolute(spark, f"{root}/{name}"): feed_seq for name, feed_seq in configured}
+    present = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in feed_of if files.exists(spark, path)]
+    landed = spark.read.load(present, "binaryFile", _FILE_SCHEMA, ignoreMissingFiles=True, ignoreCorruptFiles=True)
+
+    name = F.substring_index("path", "/", -1)
+    feed_seqs = F.map_from_arrays(F.lit(list(feed_of)).cast("array<string>"), F.lit(list(feed_of.values())))
+    polled_at = F.when(name.rlike(_POLL_TIME), F.regexp_replace(name, _POLL_TIME, "$1 $2:$3:$4").try_cast(TIME))
     documents = landed.select(
-        F.regexp_extract("path", feed_and_document, 2).try_cast("bigint").alias("document_id"),
-        F.regexp_extract("path", feed_and_document, 1).try_cast("bigint").alias("feed_seq"),
-        utc_time_of("modificationTime").alias("fetched_at"),
+        F.coalesce(F.regexp_extract(name, _POLL_NUMBER, 1).try_cast("bigint"), F.xxhash64(name)).alias("document_id"),
+        F.try_element_at(feed_seqs, F.regexp_replace("path", r"/[^/]*\z", "")).cast("bigint").alias("feed_seq"),
+        F.coalesce(polled_at, utc_time_of("modificationTime")).alias("fetched_at"),
         F.col("content").alias("body"),
+        name.alias("file_name"),
     )
     # Spark would start a task for every few dozen of these small files.
-    return documents.coalesce(shuffle_partitions(spark)).join(feeds, "feed_seq", "left_semi")
+    documents = documents.coalesce(shuffle_partitions(spark)).withColumn("body", decoded(F.col("body"), encoding))
+    return FeedFiles(documents, len(landed.inputFiles()))

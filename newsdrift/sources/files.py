@@ -1,16 +1,41 @@
 """Small file operations on any file system that the session can reach."""
 
+import re
 import uuid
+from typing import NamedTuple
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or folder, with the time of its last change in milliseconds."""
+
+    name: str
+    n_bytes: int
+    modified: int
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     system, path = _resolve(spark, location)
     return system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file, and not a folder, at the location."""
+    system, path = _resolve(spark, location)
+    return system.isFile(path)
+
+
+def listing(spark: SparkSession, location: str) -> dict[str, Entry]:
+    """What a folder holds, sorted by name. A file lists itself, and an unused location nothing."""
+    system, path = _resolve(spark, location)
+    found = system.listStatus(path) if system.exists(path) else []
+    entries = sorted(Entry(one.getPath().getName(), one.getLen(), one.getModificationTime()) for one in found)
+    return {entry.name: entry for entry in entries}
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """The location with its scheme and full path."""
     system, path = _resolve(spark, location)
@@ -68,6 +93,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(target)
 
 
+def in_task(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for an `absolute` location, since a task has no session."""
+    scheme, host, path = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", location).groups()
+    system, base = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host or ''}/")
+    return system, base.rstrip("/") + path
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,4 +1,4 @@
-"""Readers of job inputs. A location may hold plain Parquet or a table that this library wrote."""
+"""Readers of job inputs: Parquet files or folders, and CSV exports."""
 
 from collections.abc import Iterable
 
@@ -64,19 +64,19 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
     return parquet if files.exists(spark, parquet) else f"{data_dir}/{name}"
 
 
+def location_if_present(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Where a data folder keeps an optional table, or None if it has none."""
+    location = table_location(spark, data_dir, name)
+    return location if files.exists(spark, location) else None
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the named tables of a data folder."""
     return read_input(spark, table_location(spark, data_dir, name), TABLES[name])
 
 
 def _read_written(spark: SparkSession, location: str) -> DataFrame:
-    table = Table(spark, location)
-    if table.exists:
-        return table.read()
-    unfinished_write = files.last_matching(spark, f"{location}/{{_temporary,rows-*}}")
-    if unfinished_write or not files.exists(spark, location):
-        raise FileNotFoundError(f"No completely written dataset at {location}")
-    return spark.read.parquet(location)
+    return Table(spark, location).read()
 
 
 def _require_columns(rows: DataFrame, location: str, required: Iterable[str]) -> None:

@@ -1,78 +1,84 @@
 """Price lines landed as CSV files whose header rows differ."""
 
 import csv
-import re
-from collections import defaultdict
-from functools import reduce
+import io
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdrift.functions.times import utc_time_of
-from newsdrift.schemas import PRICE_DOWNLOADS, STRING, record
+from newsdrift.limits import MAX_BROADCAST_KEYS
+from newsdrift.schemas import INT, PRICE_DOWNLOADS, STRING, record
+from newsdrift.scratch import materialize
+from newsdrift.sources import files
 from newsdrift.sources.inputs import CSV_OPTIONS
-from newsdrift.sources.table import no_rows
 
-REQUIRED_COLUMNS = frozenset(["date", "open", "high", "low", "close", "volume"])
+REQUIRED_COLUMNS = ("date", "open", "high", "low", "close", "volume")
 
-_MAX_HEADER_BYTES = 4096
+_ALL_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+_PLACES = record(**dict.fromkeys(PRICE_DOWNLOADS.names, INT))
 
 
 class PriceFiles(NamedTuple):
-    """The raw lines of the usable files, each with `had_adj_column`, and the files that were skipped."""
+    """The raw lines of the usable files, each with `had_adj_column`, and the `path` of each skipped file."""
 
     lines: DataFrame
-    skipped: list[str]
+    skipped: DataFrame
 
 
 def read_price_csv(spark: SparkSession, folder: str) -> PriceFiles:
     """Read all CSV files below a folder as one table, matching columns by their headers.
 
-    Spark matches CSV columns by position, so the files are grouped by header and each group is read with a
-    schema of its own. Headers may be spelled `Adj Close` or `adj_close`. Files that lack a required column
-    are skipped. Where a file does not say which request it answers, it is taken for one download of the
-    ticker that it is named after, made when the file was written.
+    Spark matches CSV columns by position. So the executors first read just the header of each file, however long,
+    and every line then takes its cells from the places that its file's header gives. Headers may be spelled
+    `Adj Close` or `adj_close`. Files that lack a required column are skipped. Where a file does not say which
+    request it answers, it is taken for one download of the ticker that it is named after, made when it was written.
     """
-    tables, skipped = [no_rows(spark, PRICE_DOWNLOADS).withColumn("had_adj_column", F.lit(False))], []
-    for columns, paths in _files_by_columns(spark, folder).items():
-        if REQUIRED_COLUMNS.issubset(columns):
-            tables.append(_read_files(spark, paths, columns))
-        else:
-            skipped += paths
-    return PriceFiles(reduce(DataFrame.unionByName, tables), sorted(skipped))
-
-
-def _files_by_columns(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
-    """The executors read the headers; what comes back is a listing, one short row per file."""
-    landed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    first_line = F.substring_index(F.col("content").cast("string"), "\n", 1)
-    header = F.make_valid_utf8(F.substring_index(first_line, "\r", 1))
-    plausible_header = F.when(F.octet_length(header) <= _MAX_HEADER_BYTES, header).otherwise("")
-    groups = defaultdict(list)
-    for path, line in landed.select("path", plausible_header).collect():
-        names = next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")]), [])
-        groups[tuple(name.strip().lower().replace(" ", "_") for name in names)].append(path)
-    return groups
-
-
-def _read_files(spark: SparkSession, paths: list[str], columns: tuple[str, ...]) -> DataFrame:
-    schema = record(**{f"cell_{position}": STRING for position in range(len(columns))})
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    rows = spark.read.schema(schema).options(**CSV_OPTIONS).csv(literal_paths)
-    defaults = {
-        "download_id": F.xxhash64("_metadata.file_path"),
+    file_id = F.xxhash64("_metadata.file_path").alias("file_id")
+    listed = spark.read.load(folder, "binaryFile", **_ALL_CSV_FILES)
+    headers = materialize(listed.select("path", file_id, F.arrow_udf(_places, _PLACES)("path").alias("places")))
+    is_usable = F.least(*(F.col(f"places.{name}").isNotNull() for name in REQUIRED_COLUMNS))
+    usable = headers.where(is_usable).drop("path")
+    last_place = F.max(F.greatest(*(f"places.{name}" for name in _PLACES.names)))
+    n_files, width = usable.agg(F.count("*"), F.zeroifnull(last_place) + 1).first()
+
+    cells = record(**{f"cell_{place}": STRING for place in range(width)})
+    defaults = F.struct(
+        file_id.alias("download_id"),
         # One task reads a file from start to end, so this grows with the line's place in it.
-        "line_no": F.monotonically_increasing_id() % 2**31,
-        "ticker": F.regexp_replace(_unescape("_metadata.file_name"), r"\.csv\z", ""),
-        "fetched_at": utc_time_of("_metadata.file_modification_time"),
-        "adj_close": F.lit(None),
-    }
-    cells = defaults | dict(zip(columns, map(F.col, schema.names)))
-    return rows.select(
-        *(cells[field.name].try_cast(field.dataType).alias(field.name) for field in PRICE_DOWNLOADS),
-        F.lit("adj_close" in columns).alias("had_adj_column"),
+        (F.monotonically_increasing_id() % 2**31).alias("line_no"),
+        F.regexp_replace(_unescape("_metadata.file_name"), r"\.csv\z", "").alias("ticker"),
+        utc_time_of("_metadata.file_modification_time").alias("fetched_at"),
     )
+    rows = spark.read.schema(cells).options(**CSV_OPTIONS, **_ALL_CSV_FILES).csv(folder)
+    rows = rows.select(file_id, F.array(*cells.names).alias("cells"), defaults.alias("defaults"))
+    rows = rows.join(F.broadcast(usable) if n_files <= MAX_BROADCAST_KEYS else usable, "file_id")
+
+    def value(name: str) -> Column:
+        kind, place = PRICE_DOWNLOADS[name].dataType, F.col(f"places.{name}")
+        cell = F.get("cells", place).try_cast(kind)
+        has_default = name in rows.schema["defaults"].dataType.names
+        return F.when(place.isNull(), F.col(f"defaults.{name}").cast(kind)).otherwise(cell) if has_default else cell
+
+    had_adj_column = F.col("places.adj_close").isNotNull().alias("had_adj_column")
+    lines = rows.select(*(value(name).alias(name) for name in PRICE_DOWNLOADS.names), had_adj_column)
+    return PriceFiles(lines, headers.where(~is_usable).select("path"))
+
+
+def _places(paths: pa.Array) -> pa.Array:
+    """For each file, the place of each known column in its header row."""
+    headers = []
+    for path in paths.to_pylist():
+        system, name = files.in_task(path)
+        with io.TextIOWrapper(system.open_input_stream(name), "utf-8-sig", "replace", newline="") as text:
+            try:
+                header = next(filter(None, csv.reader(text)), [])
+            except csv.Error:
+                header = []
+        headers.append({column.strip().lower().replace(" ", "_"): place for place, column in enumerate(header)})
+    return pa.array(headers, pa.struct(dict.fromkeys(_PLACES.names, pa.int32())))
 
 
 def _unescape(uri_part: str) -> Column:

@@ -4,17 +4,18 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from newsdrift.schemas import ARTICLES, PRICES, RETURNS, RETURNS_KEY, SENTIMENT
+from newsdrift.sources.inputs import table_location
 from newsdrift.sources.table import Table
 
 
 def article_table(spark: SparkSession, store: str, schema: StructType = ARTICLES) -> Table:
     """The store's articles, one per url."""
-    return Table(spark, f"{store}/articles", schema, key=["id"])
+    return Table(spark, table_location(spark, store, "articles"), schema, key=["id"])
 
 
 def price_table(spark: SparkSession, store: str, schema: StructType = PRICES) -> Table:
     """The store's price bars, one per ticker and date."""
-    return Table(spark, f"{store}/prices", schema, key=["id"])
+    return Table(spark, table_location(spark, store, "prices"), schema, key=["id"])
 
 
 def returns_table(spark: SparkSession, location: str) -> Table:

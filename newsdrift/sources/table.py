@@ -1,88 +1,66 @@
-"""A Parquet table whose writes are all-or-nothing and cost only as much as the rows they change.
+"""A folder of plain Parquet files that jobs can write without fear of a stop.
 
-Every write puts its rows into a new Parquet folder and then publishes a small manifest that lists the
-folders making up the table. A job that stops before that leaves the table as it was. Files are never
-changed or deleted, so a DataFrame read earlier keeps showing the version it was read from.
+Any Parquet reader finds exactly the current rows in the folder. Inserts add files, and updates rewrite only the
+files that hold their rows. New files are first written to a draft in `LOCATION.work` and swapped in when they are
+complete; whoever opens the table next finishes a swap that was interrupted. The files that a write replaces are
+kept in `LOCATION.work/superseded` for their owner to remove. One job at a time may write a table.
 """
 
+import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsdrift.limits import MAX_BROADCAST_KEYS, SMALL_TABLE_BYTES
-from newsdrift.schemas import CHANGE, CHANGES, DELETED, INSERTED, LONG, STRING, UNCHANGED, UPDATED, record
+from newsdrift.schemas import CHANGE, CHANGES, DELETED, INSERTED, UNCHANGED, UPDATED
 from newsdrift.sources import files
 
 logger = logging.getLogger(__name__)
 
-# Stored with every row, beside its `_change`: the version of the table that wrote it.
-VERSION = "_version"
-
-# Beyond this many folders, the smaller half are written together as one.
-MAX_FOLDERS = 32
-
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").where(F.lit(False))
 
 
-class WriteConflict(RuntimeError):
-    """Another job wrote to the table after this one opened it. Running the job again is safe."""
-
-
-class _Folder(NamedTuple):
-    # A name inside the table's location, or the absolute location of rows that the table started from.
-    path: str
-    n_bytes: int
-    # The number of its rows that update or delete earlier ones.
-    n_revisions: int = 0
-
-
 class Table:
-    """The table at `location`, as of the moment it is opened or last written through this object.
+    """The Parquet files at `location`. A single file serves as a table that cannot be written.
 
-    `schema` declares the columns, and `key` those by which updates and deletions find their rows. Where
-    either is left out, it is the one that the table was written with.
-
-    `version` counts the completed writes, and `write_id` tells the last one from any other write to any table.
-    `notes` holds what jobs recorded together with their writes, such as how far they had come.
+    `schema` declares the columns, which are otherwise those of the files, and `key` those by which updates and
+    deletions find their rows. `notes` holds what jobs recorded together with their writes, such as how far they
+    had come. `writes` counts the completed writes, and the name of each file starts with the number of its write.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType | None = None, key: Sequence[str] = ()):
-        self.spark = spark
-        self.location = location.rstrip("/")
-        self._declared_schema = schema
-        latest = files.last_matching(spark, f"{self.location}/_manifests/*.json")
-        manifest = json.loads(files.read_text(spark, latest)) if latest else {}
-        self.key = list(key) or manifest.get("key", [])
-        self._take_state(manifest)
+        self.spark, self.location, self.key = spark, location.rstrip("/"), list(key)
+        self._declared_schema, self._work = schema, f"{self.location}.work"
+        self._open()
 
     @property
     def exists(self) -> bool:
-        """Whether any write has completed."""
-        return self.version > 0
+        """Whether the table was completely written."""
+        return bool(self.file_names)
 
     @property
     def schema(self) -> StructType:
         """The columns that `read` gives."""
-        return self._declared_schema or self.require()._written_schema
+        return self._declared_schema or self.read().schema
 
     @property
-    def is_large(self) -> bool:
-        """Whether it is worth some effort to keep the table out of a shuffle."""
-        return sum(folder.n_bytes for folder in self._folders) > SMALL_TABLE_BYTES
+    def fingerprint(self) -> str:
+        """Changes whenever the table's files do."""
+        return hashlib.sha256(repr([self._listing[name] for name in self.file_names]).encode()).hexdigest()
 
     @property
-    def needs_compaction(self) -> bool:
-        """Whether so many rows were updated or deleted that every read shuffles the table."""
-        return sum(folder.n_revisions for folder in self._folders) > MAX_BROADCAST_KEYS
+    def is_large(self) -> bool:
+        """Whether it is worth some effort to keep the table out of a shuffle."""
+        return self.exists and files.size_in_bytes(self.spark, self.location) > SMALL_TABLE_BYTES
 
     def require(self) -> "Table":
         """This table; raises FileNotFoundError if it was never completely written."""
@@ -91,34 +69,40 @@ class Table:
         return self
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current_rows().drop(CHANGE, VERSION)
-
-    def read_with_changes(self, since: int) -> DataFrame:
-        """The current rows, each with the last `_change` that it underwent after version `since`."""
-        change = F.when(F.col(VERSION) > since, F.col(CHANGE)).otherwise(UNCHANGED)
-        return self._current_rows().withColumn(CHANGE, change).drop(VERSION)
-
-    def start_from(self, source: str) -> None:
-        """Begin a new table with the rows of a Parquet location or another table, whose files must then stay."""
-        if self.exists:
-            raise FileExistsError(f"There is already a table at {self.location}")
-        origin = Table(self.spark, files.absolute(self.spark, source))
-        borrowed = [folder._replace(path=origin._locate(folder.path)) for folder in origin._folders]
-        self.version = origin.version
-        self._publish(borrowed if origin.exists else [self._measure(origin.location)], self.schema, {})
-
-    def replace(self, rows: DataFrame, *, unless_empty: bool = False, notes: dict | None = None) -> int:
-        """Make `rows` the whole content and return their number."""
-        schema = self._declared_schema or rows.schema
-        folder, counts = self._write(rows.withColumn(CHANGE, F.lit(INSERTED)), schema)
-        if counts[INSERTED] or not unless_empty:
-            self._publish([folder], schema, notes or {})
-        return counts[INSERTED]
+        """The current rows, by a plain scan. The DataFrame is good until the next update or replacement."""
+        if self._declared_schema is None:
+            return self.spark.read.parquet(self.require().location)
+        return self._scan([self.location] if self.exists else [])
+
+    def written_after(self, writes: int) -> DataFrame:
+        """The rows of the files that are newer than so many writes, among them all inserted or updated since."""
+        newer = [name for name in self.file_names if not name[:8].isdigit() or int(name[:8]) > writes]
+        return self._scan([f"{self.location}/{name}" for name in newer])
+
+    def replace(
+        self,
+        rows: DataFrame,
+        *,
+        unless_empty: bool = False,
+        notes: dict | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> int:
+        """Make `rows` the whole content and return their number. `check` sees the written rows and may refuse them."""
+        draft = self._new_draft()
+        n_rows = _write(rows.select(*(self._declared_schema or rows.schema).names), f"{draft}/rows")
+        if check:
+            check(self.spark.read.parquet(f"{draft}/rows"))
+        if n_rows or not unless_empty:
+            self._publish(draft, ["rows"], self.file_names, notes or {})
+        return n_rows
 
     def append(self, rows: DataFrame) -> int:
         """Add rows with unused keys and return their number."""
-        return self.merge(rows.withColumn(CHANGE, F.lit(INSERTED)))[INSERTED]
+        draft = self._new_draft()
+        n_rows = _write(rows.select(*self.schema.names), f"{draft}/rows")
+        if n_rows or not self.exists:
+            self._publish(draft, ["rows"], [], self.notes)
+        return n_rows
 
     def update(self, rows: DataFrame) -> int:
         """Put `rows` in place of the stored rows with their keys and return their number."""
@@ -126,87 +110,83 @@ class Table:
 
     def merge(self, changes: DataFrame, notes: dict | None = None) -> dict[str, int]:
         """Apply rows whose `_change` column holds one of `CHANGES`, and return how many there were of each."""
-        folder, counts = self._write(changes, self.schema)
-        added = [folder] if counts[INSERTED] or folder.n_revisions else []
-        if added or notes or not self.exists:
-            # Columns that only other writers declare stay known, so that rewriting rows never loses them.
-            undeclared = [column for column in self._written_schema if column.name not in self.schema.names]
-            schema = StructType([*self.schema, *undeclared])
-            self._publish(self._at_most_a_few(self._folders + added, schema), schema, self.notes | (notes or {}))
+        draft, observed = self._new_draft(), Observation()
+        tallies = (F.count_if(F.col(CHANGE) == change).alias(change) for change in CHANGES)
+        changed = changes.select(*self.schema.names, CHANGE).observe(observed, *tallies)
+        changed.where(F.col(CHANGE) != UNCHANGED).write.partitionBy(CHANGE).parquet(draft)
+        counts = observed.get
+
+        folders = {change: f"{CHANGE}={change}" for change in CHANGES if counts[change]}
+        added, replaced = [folders[change] for change in (INSERTED, UPDATED) if change in folders], []
+        if revising := [f"{draft}/{folders[change]}" for change in (UPDATED, DELETED) if change in folders]:
+            keys = self._scan(revising).select(*self.key)
+            few = counts[UPDATED] + counts[DELETED] <= MAX_BROADCAST_KEYS
+            replaced = self._copy_other_rows(F.broadcast(keys) if few else keys, f"{draft}/rows")
+        elif not added and not self.exists:
+            _write(self.read(), f"{draft}/rows")
+        if added or replaced or notes or not self.exists:
+            self._publish(draft, [*added, "rows"], replaced, self.notes | (notes or {}))
         return counts
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of unfinished writes, for the owner to remove when no job runs."""
-        names = files.names_matching(self.spark, f"{self.location}/rows-*")
-        in_use = {folder.path for folder in self._folders}
-        return [self._locate(name) for name in names if name not in in_use]
-
-    def _current_rows(self) -> DataFrame:
-        rows = self._scan(self._folders, self.schema)
-        revising = [folder for folder in self._folders if folder.n_revisions]
-        if not revising:
-            return rows
-        revisions = self._scan(revising, self.schema).where(F.col(CHANGE) != INSERTED).select(*self.key, VERSION)
-        if self.is_large and not self.needs_compaction:
-            revisions = F.broadcast(revisions)
-        same_key = [rows[name] == revisions[name] for name in self.key]
-        is_later = revisions[VERSION] > F.coalesce(rows[VERSION], F.lit(0))
-        return rows.join(revisions, [*same_key, is_later], "left_anti").where(~F.col(CHANGE).eqNullSafe(DELETED))
-
-    def _scan(self, folders: list[_Folder], schema: StructType) -> DataFrame:
-        stored = record(schema, **{CHANGE: STRING, VERSION: LONG})
-        paths = [self._locate(folder.path) for folder in folders]
-        return self.spark.read.schema(stored).parquet(*paths) if paths else no_rows(self.spark, stored)
-
-    def _write(self, changes: DataFrame, schema: StructType) -> tuple[_Folder, dict[str, int]]:
-        path, counts = self._new_path(), Observation()
-        (
-            changes.select(*schema.names, CHANGE, F.lit(self.version + 1).cast(LONG).alias(VERSION))
-            .observe(counts, *(F.expr(f"count_if({CHANGE} = '{change}') AS {change}") for change in CHANGES))
-            .where(F.col(CHANGE) != UNCHANGED)
-            .write.parquet(self._locate(path))
-        )
-        n_rows = counts.get
-        logger.info("%s: %s", self.location, n_rows)
-        return self._measure(path, n_rows[UPDATED] + n_rows[DELETED]), n_rows
-
-    def _at_most_a_few(self, folders: list[_Folder], schema: StructType) -> list[_Folder]:
-        """Rows keep their `_change` and `_version`, so joining folders changes nothing that is read."""
-        if len(folders) <= MAX_FOLDERS:
-            return folders
-        by_size = sorted(folders, key=lambda folder: folder.n_bytes, reverse=True)
-        kept, joined, path = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :], self._new_path()
-        self._scan(joined, schema).write.parquet(self._locate(path))
-        return [*kept, self._measure(path, sum(folder.n_revisions for folder in joined))]
-
-    def _publish(self, folders: list[_Folder], schema: StructType, notes: dict) -> None:
-        manifest = {
-            "version": self.version + 1,
-            "write_id": uuid.uuid4().hex,
-            "schema": schema.jsonValue(),
-            "key": self.key,
-            "folders": [folder._asdict() for folder in folders],
-            "notes": notes,
-        }
-        name = f"{self.location}/_manifests/{manifest['version']:010d}.json"
-        try:
-            files.publish_text(self.spark, name, json.dumps(manifest))
-        except FileExistsError as error:
-            raise WriteConflict(f"{self.location} was changed by another job") from error
-        self._take_state(manifest)
-
-    def _take_state(self, manifest: dict) -> None:
-        self.version = manifest.get("version", 0)
-        self.write_id = manifest.get("write_id")
-        self.notes = manifest.get("notes", {})
-        self._folders = [_Folder(**folder) for folder in manifest.get("folders", [])]
-        self._written_schema = StructType.fromJson(manifest.get("schema", {"fields": []}))
-
-    def _new_path(self) -> str:
-        return f"rows-{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-
-    def _measure(self, path: str, n_revisions: int = 0) -> _Folder:
-        return _Folder(path, files.size_in_bytes(self.spark, self._locate(path)), n_revisions)
-
-    def _locate(self, path: str) -> str:
-        return path if "/" in path else f"{self.location}/{path}"
+        """The folders of superseded files and of abandoned drafts, for the owner to remove when no job runs."""
+        return [f"{self._work}/{name}" for name in files.listing(self.spark, self._work)]
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
+
+    def _copy_other_rows(self, keys: DataFrame, target: str) -> list[str]:
+        """Find the files that hold one of the keys, and write their other rows with all columns, declared or not."""
+        names = self.file_names
+        if len(names) > 1:
+            located = self.read().select(*self.key, F.col("_metadata.file_name").alias("_file"))
+            touched = located.join(keys, self.key, "left_semi").select("_file").distinct()
+            names = [unquote(name) for (name,) in touched.collect()]
+        if names:
+            rows = self.spark.read.parquet(*(f"{self.location}/{name}" for name in names), mergeSchema=True)
+            rows.join(keys, self.key, "left_anti").select(*rows.columns).write.parquet(target)
+        return names
+
+    def _new_draft(self) -> str:
+        if files.is_file(self.spark, self.location):
+            raise NotADirectoryError(f"{self.location} is a single file; only a folder can be written as a table")
+        return f"{self._work}/drafts/{uuid.uuid4().hex}"
+
+    def _publish(self, draft: str, folders: list[str], replaced: list[str], notes: dict) -> None:
+        """List the moves of the swap inside the draft. Renaming the draft then makes the write count."""
+        number, ready = f"{self.writes + 1:08d}", f"{self._work}/ready"
+        files.publish_text(self.spark, f"{draft}/notes.json", json.dumps(notes))
+        entering = {"notes.json": f"_notes-{number}.json"}
+        for folder in folders:
+            for name in files.names_matching(self.spark, f"{draft}/{folder}/part-*"):
+                entering[f"{folder}/{name}"] = f"{number}-{len(entering):06d}-{draft[-12:]}.parquet"
+        # Whatever another writer left unfinished in the folder goes too.
+        leaving = replaced + [name for name in self._listing if name.startswith("_notes-") or not self.exists]
+        swap = {"name": f"{number}-{draft[-12:]}", "leaving": leaving, "entering": entering}
+        files.publish_text(self.spark, f"{draft}/swap.json", json.dumps(swap))
+        files.move(self.spark, draft, ready)
+        self._open()
+        logger.info("%s: %d files written, %d superseded", self.location, len(entering) - 1, len(replaced))
+
+    def _open(self) -> None:
+        ready = f"{self._work}/ready"
+        if files.exists(self.spark, ready):
+            swap = json.loads(files.read_text(self.spark, f"{ready}/swap.json"))
+            moves = {f"{self.location}/{name}": f"{ready}/before/{name}" for name in swap["leaving"]}
+            moves |= {f"{ready}/{source}": f"{self.location}/{name}" for source, name in swap["entering"].items()}
+            for source, target in moves.items():
+                if files.exists(self.spark, source):
+                    files.move(self.spark, source, target)
+            files.move(self.spark, ready, f"{self._work}/superseded/{swap['name']}")
+        self._listing = files.listing(self.spark, self.location)
+        is_complete = "_temporary" not in self._listing
+        self.file_names = [name for name in self._listing if is_complete and name[0] not in "_."]
+        noted = max((name for name in self._listing if name.startswith("_notes-")), default=None)
+        self.writes = int(noted.removeprefix("_notes-").removesuffix(".json")) if noted else 0
+        self.notes = json.loads(files.read_text(self.spark, f"{self.location}/{noted}")) if noted else {}
+
+
+def _write(rows: DataFrame, folder: str) -> int:
+    observed = Observation()
+    rows.observe(observed, F.count("*").alias("n")).write.parquet(folder)
+    return observed.get["n"]

@@ -1,5 +1,5 @@
 """Continuous versions of the loads and aggregates.
 
 No row is ever too late, so there are no watermarks. The state lives in the written tables, not in the
-executors' memory: each batch is merged into them in one atomic write that is safe to repeat.
+executors' memory: each batch is merged into them in one write that is safe to repeat.
 """

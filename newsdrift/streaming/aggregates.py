@@ -19,7 +19,6 @@ from newsdrift.operators.returns import model_rows
 from newsdrift.operators.sentiment import score_articles
 from newsdrift.operators.tags import per_tag
 from newsdrift.plans.loading import new_or_replacing
-from newsdrift.plans.maintenance import compact_if_needed
 from newsdrift.schemas import LONG, STRING, TIME, record
 from newsdrift.sources.table import Table
 from newsdrift.streaming.runner import once_per_batch
@@ -29,14 +28,13 @@ _WINDOW_TOTALS = record(n_articles=LONG, n_positive=LONG, n_negative=LONG, senti
 
 
 def track_windows(articles: DataFrame, lexicon: DataFrame, output: str) -> DataStreamWriter:
-    """A job that keeps every ticker's news totals over sliding 24-hour windows, rewriting only those touched."""
+    """A job that keeps every ticker's news totals over sliding 24-hour windows."""
 
     def add(table: Table, batch: DataFrame, notes: dict) -> None:
         arrived = sliding_tone(per_tag(score_articles(batch, lexicon)))
         touched = new_or_replacing(table, arrived, table.key, _WINDOW_TOTALS.names, replaces=F.lit(True))
         sums = {name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in _WINDOW_TOTALS.names}
         table.merge(touched.withColumns(sums), notes)
-        compact_if_needed(table)
 
     return once_per_batch(articles, partial(_window_table, articles.sparkSession, output), add)
 

@@ -7,11 +7,12 @@ from tests.support import given_data, write_data_dir
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     return build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # The tables are too small to repay the JVM's optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
@@ -45,3 +46,10 @@ def configure(spark):
     yield change
     for name, value in previous.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture(params=["broadcast", "joined"])
+def either_dictionary_plan(request, monkeypatch) -> None:
+    """Run a test as it is, and again as if every dictionary were too large to broadcast."""
+    if request.param == "joined":
+        monkeypatch.setattr("newsdrift.limits.MAX_DICTIONARY_ENTRIES", 0)

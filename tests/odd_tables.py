@@ -58,6 +58,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "universe": [dict(zip(["ticker", "official_name", "aliases"], ticker)) for ticker in UNIVERSE],
         "lexicon": [{"token": token, "valence": valence} for token, valence in LEXICON.items()],
         "rule_words": [{"word": word, "kind": kind} for word, kind in RULE_WORDS.items()],
+        "emoji": [{"symbol": "📈", "description": "Very good!"}],
+        "idioms": [{"phrase": "not bad", "valence": 1.0}],
+        "opinion_articles": [_article(rng, number) for number in range(2, 40, 2)],
     }
 
 

@@ -7,15 +7,16 @@ from datetime import UTC
 import pytest
 
 from newsdrift.limits import SMALL_TABLE_BYTES
-from newsdrift.operators.feeds import parse_documents
+from newsdrift.operators.feeds import articles_of_documents, parse_documents
 from newsdrift.operators.salvage import salvage_entries
 from newsdrift.plans import ingest
 from newsdrift.plans.maintenance import create_store
 from newsdrift.queries.feeds import recover_broken_feeds
+from newsdrift.queries.views import tables
 from newsdrift.schemas import ENTRY, FEED_DOCUMENTS
 from newsdrift.sources.inputs import load
 from newsdrift.sources.store import article_table
-from tests.support import article, at, document, entry, frame, given_data, pairs, rows_of, rss, write_data_dir
+from tests.support import article, at, document, entry, frame, given_data, pairs, plan_of, rows_of, rss, write_data_dir
 
 FEEDS = [{"feed_seq": 1, "name": "Wire", "url": ""}, {"feed_seq": 2, "name": "Daily", "url": ""}]
 
@@ -133,11 +134,21 @@ def test_broken_documents_are_ingested_only_on_request(spark, tmp_path):
     assert ingest.ingest_documents(*arguments, salvage=True) == {"inserted": 1}
 
 
-def test_only_readable_files_in_the_configured_folders_are_ingested(spark, tmp_path):
+def test_files_of_any_name_and_encoding_in_the_configured_folders_are_ingested(spark, tmp_path):
+    def declared(link: str, encoding: str) -> bytes:
+        return f"<?xml version='1.0' encoding='{encoding}'?>{rss(f'<link>{link}</link>')}".encode(encoding)
+
+    # The empty, cut-off and non-XML files are made up for the test.
     landed = {
         "1/10.xml": rss("<link>é</link>").encode(),
         "1/11.xml": b"",
         "1/12.xml": rss("<link>ü</link>").encode("latin-1"),
+        "1/2025-10-20.xml": declared("ñ", "ISO-8859-1"),
+        "1/latest feed": declared("日本", "UTF-16"),
+        "1/2024-01-02T030405.250000_7.rss": declared("€", "windows-1252"),
+        "1/cut.xml": "<rss><channel><item><link>ß</link><title>é".encode()[:-1],
+        "1/error.html": b"<html>Gone</html>",
+        "1/quiet.xml": rss().encode(),
         "archive/1/14.xml": rss("<link>nested</link>").encode(),
         "9/13.xml": rss("<link>unconfigured</link>").encode(),
     }
@@ -150,6 +161,13 @@ def test_only_readable_files_in_the_configured_folders_are_ingested(spark, tmp_p
     config = tmp_path / "sources.json"
     config.write_text(json.dumps({"rss": [{"name": "Wire", "url": ""}, {"name": "Never landed", "url": ""}]}))
 
-    ingest.ingest_folders(spark, str(config), f"{tmp_path}/feeds", f"{tmp_path}/store")
-    articles = article_table(spark, f"{tmp_path}/store").read().select("url", "source", "published_at")
-    assert rows_of(articles) == [{"url": "é", "source": "Wire", "published_at": written_at}]
+    counts = ingest.ingest_folders(spark, str(config), f"{tmp_path}/feeds", f"{tmp_path}/store")
+    assert counts == {"files": 9, "salvaged": 1, "unreadable": 2, "inserted": 6}
+    articles = article_table(spark, f"{tmp_path}/store").read().where("source = 'Wire'")
+    times = dict.fromkeys(["é", "ü", "ñ", "日本", "ß"], written_at) | {"€": at("2024-01-02 03:04:05.25")}
+    assert pairs(articles, "url", "published_at") == times
+
+
+def test_bodies_reach_the_parser_without_a_shuffle(spark, odd_data):
+    plan = plan_of(articles_of_documents(*tables(spark, odd_data, "feed_documents", "feeds")))
+    assert "Exchange hashpartitioning" not in plan and "Sort" not in plan

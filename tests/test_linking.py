@@ -12,10 +12,12 @@ from newsdrift.operators.linking import loose_mentions, with_mentioned_tickers
 from newsdrift.operators.phrase_search import with_phrase_hits
 from newsdrift.plans.maintenance import create_store
 from newsdrift.plans.tagging import retag_archive, tag_untagged
+from newsdrift.queries import tagging
+from newsdrift.queries.catalog import sql_of
 from newsdrift.schemas import ARTICLES, INT, STRING, UNIVERSE, record
 from newsdrift.sources.store import article_table
 from newsdrift.sources.table import Table
-from tests.support import article, frame, pairs, rows_of, write_rows
+from tests.support import article, assert_same_rows, frame, pairs, rows_of, sql_rows, write_data_dir, write_rows
 
 TICKERS = [
     {"ticker": "APL", "official_name": "Apple, Inc.", "aliases": ["Apple"]},
@@ -48,32 +50,47 @@ def stored_tags(spark, store: str) -> list[str | None]:
     return [tags for _, tags in sorted(pairs(article_table(spark, store).read(), "id", "tickers").items())]
 
 
-@pytest.mark.parametrize("max_entries", [limits.MAX_DICTIONARY_ENTRIES, 0], ids=["broadcast", "joined"])
-def test_phrase_search_equals_trying_every_regular_expression(spark, max_entries):
+def test_phrase_search_equals_trying_every_regular_expression(spark, either_dictionary_plan):
     rng = random.Random(3)
 
     def scribble(longest: int) -> str:
-        return "".join(rng.choices("abé7_  .^\u0301📈", k=rng.randint(1, longest)))
+        return "".join(rng.choices("abé7_  .^\u0301📈\u0870\U00031350", k=rng.randint(1, longest)))
 
     phrases = sorted({scribble(4) for _ in range(400)})
     texts = [None, "", "a", "a", *(scribble(25) for _ in range(400)), scribble(1) + " a." * 20_000]
-    rows = frame(spark, record(no=INT, text=STRING), [{"no": no, "text": text} for no, text in enumerate(texts)])
+    rows = frame(spark, record(id=INT, text=STRING), [{"id": no, "text": text} for no, text in enumerate(texts)])
     dictionary = frame(spark, record(phrase=STRING), [{"phrase": phrase} for phrase in phrases])
 
-    assert pairs(with_phrase_hits(rows, dictionary, max_entries, hits=F.col("text")), "no", "hits") == {
+    assert pairs(with_phrase_hits(rows, dictionary, hits=F.col("text")), "id", "hits") == {
         no: [{"phrase": phrase} for phrase in phrases if re.search(rf"\b{re.escape(phrase)}\b", text or "")]
         for no, text in enumerate(texts)
     }
 
 
-def test_a_dictionary_is_broadcast_only_within_its_bounds(spark):
+def test_a_dictionary_is_broadcast_only_within_its_bounds(spark, monkeypatch):
+    monkeypatch.setattr(limits, "MAX_DICTIONARY_ENTRIES", 2)
+    monkeypatch.setattr(limits, "MAX_DICTIONARY_BYTES", 100)
+
     def fetched(*phrases: str):
         rows = frame(spark, record(phrase=STRING), [{"phrase": phrase} for phrase in phrases])
-        return dictionaries.fetch_if_small(rows, max_entries=2)
+        return dictionaries.fetch_if_small(rows)
 
     assert fetched("b", "a").to_pylist() == [{"phrase": "a"}, {"phrase": "b"}]
     assert fetched("a", "b", "c") is None
-    assert fetched("x" * (limits.MAX_ENTRY_BYTES + 1)) is None
+    assert fetched("x" * 101) is None
+
+
+def test_a_very_long_alias_is_searched_like_any_other(spark, tmp_path, either_dictionary_plan):
+    alias = "long name " * 200
+    articles = [article(1, title="APL"), article(2, text=alias), article(3, text=alias[20:])]
+    data = write_data_dir(tmp_path, articles=articles, universe=[{"ticker": "APL", "aliases": [alias]}])
+    assert pairs(tagging.ticker_mentions(spark, data), "article_id", "by_alias") == {1: False, 2: True}
+
+
+@pytest.mark.parametrize("name", ["ticker_mentions", "loose_ticker_mentions", "phrase_hit_audit", "tag_new_articles"])
+def test_linking_by_a_join_on_article_ids_equals_the_sql(spark, odd_data, monkeypatch, name):
+    monkeypatch.setattr(limits, "MAX_DICTIONARY_ENTRIES", 0)
+    assert_same_rows(rows_of(getattr(tagging, name)(spark, odd_data)), sql_rows(odd_data, sql_of(name)))
 
 
 def test_what_counts_as_a_mention(spark):
@@ -113,7 +130,7 @@ def test_tagging_can_skip_bodies_and_limit_its_work(spark, store, tmp_path):
     assert stored_tags(spark, store)[:3] == ["APL", "", None]
 
 
-def stop_retagging_after_first_commit(spark, universe: str, store: str) -> None:
+def stop_retagging_after_first_commit(spark, universe: str, store: str, articles_per_commit: int = 3) -> None:
     merge = Table.merge
 
     def merge_then_stop(*arguments):
@@ -122,7 +139,7 @@ def stop_retagging_after_first_commit(spark, universe: str, store: str) -> None:
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "merge", merge_then_stop)
-        retag_archive(spark, universe, store, articles_per_commit=3)
+        retag_archive(spark, universe, store, articles_per_commit=articles_per_commit)
 
 
 def test_retagging_goes_on_where_it_was_stopped(spark, universe, store):
@@ -139,3 +156,8 @@ def test_retagging_starts_over_if_the_dictionary_changed_meanwhile(spark, univer
     renamed = write_rows(tmp_path / "renamed.parquet", UNIVERSE, [{"ticker": "NEW", "aliases": ["Apple"]}])
     retag_archive(spark, renamed, store)
     assert stored_tags(spark, store) == ["NEW", "NEW", None, "NEW", "", "NEW"]
+
+
+def test_retagging_commits_several_times_by_default(spark, universe, store):
+    stop_retagging_after_first_commit(spark, universe, store, articles_per_commit=0)
+    assert retag_archive(spark, universe, store) == {"processed": 4, "updated": 2}

@@ -70,7 +70,8 @@ def test_frames_of_a_wrong_shape_are_counted_and_skipped(spark, tmp_path):
     good = price_frame(1, [(field, None) for field in FIELDS], [1, 2, 0.5, 1.5, float("nan"), 9.9])
     data = write_data_dir(tmp_path, universe=[{"ticker": "A"}], price_frames=[good, price_frame(2, [])] * 2)
     counts = price_loads.load_frames(spark, f"{data}/universe.parquet", f"{data}/price_frames.parquet", f"{data}/store")
-    assert counts == {"inserted": 1, "skipped_frames": 1}
+    assert (counts["inserted"], counts["skipped_frames"]) == (1, 1)
+    assert [frame["missing_fields"] != "" for frame in counts["first_skipped"]] == [True]
     assert pairs(price_table(spark, f"{data}/store").read(), "adj_close", "volume") == {1.5: 9}
 
 
@@ -113,7 +114,7 @@ def test_csv_columns_are_matched_by_header(spark, tmp_path):
         (folder / name).write_bytes(content.encode())
 
     lines, skipped = read_price_csv(spark, str(folder))
-    assert [path.rsplit("/", 1)[1] for path in skipped] == ["no_close.csv"]
+    assert [path.rsplit("/", 1)[1] for (path,) in skipped.collect()] == ["no_close.csv"]
     assert rows_of(lines.orderBy("line_no").select("open", "high", "close", "adj_close", "had_adj_column")) == [
         {"open": "1,5", "high": 'a "b"\nc', "close": "4", "adj_close": "5", "had_adj_column": True},
         {"open": "1", "high": "2", "close": " 7 ", "adj_close": "5", "had_adj_column": True},
@@ -132,3 +133,12 @@ def test_a_bare_vendor_file_takes_its_ticker_and_request_time_from_the_file(spar
 
     price_loads.load_csv_files(spark, universe, str(tmp_path), f"{tmp_path}/store")
     assert pairs(price_table(spark, f"{tmp_path}/store").read(), "ticker", "adj_close") == {"^B.X": 5}
+
+
+def test_a_very_wide_file_loads_and_no_file_is_held_whole(spark, tmp_path, configure):
+    configure("spark.sql.sources.binaryFile.maxLength", 100)
+    extras = [f"extra column {number:036d}" for number in range(200)]
+    rows = [[*extras, "Date,Open,High,Low,Close,Volume"], [*extras, "2024-01-02,1,2,1,5,9"]]
+    (tmp_path / "A B%20.csv").write_text("\n".join(map(",".join, rows)))
+    lines, skipped = read_price_csv(spark, str(tmp_path))
+    assert (pairs(lines, "ticker", "close"), skipped.count()) == ({"A B%20": "5"}, 0)

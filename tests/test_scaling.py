@@ -10,6 +10,7 @@ from newsdrift.operators.linking import with_mentioned_tickers
 from newsdrift.operators.merge import narrow_to_batch, with_ids
 from newsdrift.operators.returns import forward_returns, returns_over_trading_days
 from newsdrift.operators.sentiment import score_articles
+from newsdrift.operators.staleness import StaleRange
 from newsdrift.operators.tags import co_mentions, per_tag
 from newsdrift.queries.catalog import all_queries
 from newsdrift.queries.views import tables
@@ -85,9 +86,18 @@ def test_a_very_long_tag_list_gives_each_pair_once(spark):
     assert pairs(found.where("ticker_a < ticker_b").groupBy("n_together").count(), "n_together", "count") == {2: 19_900}
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_the_shared_folder_is_the_checkpoint_folder_or_else_in_the_warehouse():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     settings = {"spark.checkpoint.dir": "hdfs:///shared/"}
     assert shared_folder(SimpleNamespace(sparkContext=context, conf=settings)) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    settings = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf=settings)) == "hdfs:///warehouse/_checkpoints"
+
+
+def test_an_update_of_returns_scans_only_the_days_that_its_bars_can_change(spark, tmp_path, configure):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    closes = {f"2024-{month:02d}-{day:02d}": 10 for month in range(1, 7) for day in (1, 10, 20)}
+    articles, prices = tables(spark, write_data_dir(tmp_path, prices=bars(closes)), "articles", "prices")
+    stale = StaleRange(frame(spark, PRICES, bars({"2024-06-25": 11})), prices)
+    assert "GreaterThanOrEqual(published_at,2024-06-16T00:00)" in plan_of(stale.published_within(per_tag(articles)))
+    assert "GreaterThanOrEqual(date,2024-06-10T00:00)" in plan_of(stale.bars_needed(prices))

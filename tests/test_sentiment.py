@@ -3,15 +3,16 @@
 import math
 import random
 import string
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from newsdrift.limits import MAX_DICTIONARY_ENTRIES
-from newsdrift.operators.sentiment_rules import score_with_all_rules, score_with_rules
+from newsdrift.operators.sentiment_rules import PUBLISHED_IDIOMS, score_with_all_rules, score_with_rules
 from newsdrift.operators.word_search import with_known_words, with_valence_sum
-from newsdrift.queries.sentiment import sentiment_full_rule_set, sentiment_with_rules
-from newsdrift.schemas import ARTICLES, INT, LEXICON, RULE_WORDS, STRING, record
+from newsdrift.queries.sentiment import opinion_sentiment, sentiment_full_rule_set, sentiment_with_rules
+from newsdrift.queries.views import tables
+from newsdrift.schemas import ARTICLES, EMOJI, IDIOMS, INT, LEXICON, RULE_WORDS, STRING, record
 from tests import odd_tables
 from tests.support import article, frame, given_data, pairs
 
@@ -77,6 +78,41 @@ def test_further_rules_add_to_the_basic_ones(spark):
     assert_scores(spark, score_with_all_rules, BASIC_RULES | FURTHER_RULES)
 
 
+def test_each_published_idiom_counts_without_any_of_its_words_in_the_lexicon(spark):
+    assert_scores(spark, score_with_all_rules, PUBLISHED_IDIOMS)
+
+
+def test_given_idioms_count_once_in_place_of_their_words(spark, either_dictionary_plan):
+    phrases = {"good bad": 1.0, "good bad day": -3.0, "day one": 2.0, "all but good": 0.5, "no good reason": 0.0}
+    idioms = frame(spark, IDIOMS, [{"phrase": phrase, "valence": valence} for phrase, valence in phrases.items()])
+    emoji = frame(spark, EMOJI, [{"symbol": "🌅", "description": "Day one."}])
+    sums = {
+        "good bad": 1,
+        "Good,\nbad; good bad": 2,
+        "good and bad": 0,
+        "good bad day one": -3,
+        "not day one": 2 * -0.74,
+        "good all but good good": 4.5,
+        "no good reason": 0,
+        "good🌅\ufe0f🌅🚀": 6,
+    }
+    assert_scores(spark, partial(score_with_all_rules, emoji=emoji, idioms=idioms), sums)
+
+
+def test_each_idiom_of_the_data_folder_scores_its_own_valence(spark):
+    dictionaries = tables(spark, given_data("sf0.01"), "lexicon", "rule_words", "emoji", "idioms")
+    idioms = dictionaries[-1].collect()
+    articles = frame(spark, ARTICLES, [article(number, title=idiom.phrase) for number, idiom in enumerate(idioms)])
+    assert pairs(score_with_all_rules(articles, *dictionaries), "article_id", "sentiment") == {
+        number: round(idiom.valence / math.sqrt(idiom.valence**2 + 15), 4) for number, idiom in enumerate(idioms)
+    }
+
+
+def test_context_changes_the_label_of_some_opinion_pieces(spark):
+    differs = list(pairs(opinion_sentiment(spark, given_data("sf0.001")), "article_id", "label_differs").values())
+    assert 0 < sum(differs) < len(differs)
+
+
 def test_the_full_rule_set_scores_the_same_articles_and_differs_only_in_special_cases(spark):
     queries = (sentiment_with_rules, sentiment_full_rule_set)
     basic, full = (pairs(query(spark, given_data("sf0.01")), "article_id", "sentiment") for query in queries)
@@ -85,12 +121,11 @@ def test_the_full_rule_set_scores_the_same_articles_and_differs_only_in_special_
     assert sum(full[number] == score for number, score in basic.items()) > 0.95 * len(basic)
 
 
-@pytest.mark.parametrize("max_entries", [MAX_DICTIONARY_ENTRIES, 0], ids=["broadcast", "joined"])
-def test_word_lookup_equals_a_plain_loop(spark, configure, max_entries):
+def test_word_lookup_equals_a_plain_loop(spark, configure, either_dictionary_plan):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     rng, valences = random.Random(5), odd_tables.LEXICON | {"": 1.0, "οδός": 1.0}
     texts = [*(odd_tables.odd_text(rng) for _ in range(300)), " ΟΔΌΣ", "good " * 20_000]
-    rows = frame(spark, record(no=INT, text=STRING), [{"no": no, "text": text} for no, text in enumerate(texts)])
+    rows = frame(spark, record(id=INT, text=STRING), [{"id": no, "text": text} for no, text in enumerate(texts)])
     lexicon = frame(spark, LEXICON, [{"token": token, "valence": valence} for token, valence in valences.items()])
 
     expected = {no: [] for no in range(len(texts))}
@@ -100,6 +135,6 @@ def test_word_lookup_equals_a_plain_loop(spark, configure, max_entries):
             if (token := word.lower()) in valences:
                 expected[no].append({"position": position, "word": word, "token": token, "valence": valences[token]})
 
-    assert pairs(with_known_words(rows, F.col("text"), lexicon, max_entries), "no", "words") == expected
-    sums = pairs(with_valence_sum(rows, F.col("text"), lexicon, max_entries), "no", "valence_sum")
+    assert pairs(with_known_words(rows, F.col("text"), lexicon), "id", "words") == expected
+    sums = pairs(with_valence_sum(rows, F.col("text"), lexicon), "id", "valence_sum")
     assert sums == pytest.approx({no: sum(word["valence"] for word in words) for no, words in expected.items()})

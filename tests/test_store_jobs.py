@@ -9,10 +9,25 @@ from newsdrift import cli
 from newsdrift.plans import repairs
 from newsdrift.plans.maintenance import create_store
 from newsdrift.plans.refresh import refresh, refresh_stages
+from newsdrift.queries.store import compact_store
 from newsdrift.schemas import PRICES, STRING, record
+from newsdrift.sources.config import read_feeds, read_universe
 from newsdrift.sources.inputs import read_dataset
 from newsdrift.sources.store import article_table, price_table
-from tests.support import article, assert_same_rows, at, bars, entry, line, pairs, rows_of, write_data_dir, write_rows
+from tests.support import (
+    article,
+    assert_same_rows,
+    at,
+    bars,
+    entry,
+    line,
+    pairs,
+    rows_of,
+    rss,
+    sql_frame,
+    write_data_dir,
+    write_rows,
+)
 
 OUTPUTS = ("articles", "prices", "returns", "sentiment", "model")
 
@@ -128,6 +143,53 @@ def test_the_command_line_takes_new_inputs_to_a_report(spark, tmp_path, capsys):
     assert pairs(spark.read.parquet(f"{tmp_path}/plain"), "url", "tickers") == {"story": "A"}
 
 
+def test_a_refreshed_store_does_not_depend_on_its_inputs(spark, tmp_path):
+    inputs, output = write_data_dir(tmp_path / "inputs", articles=[article(1), article(2)]), f"{tmp_path}/output"
+    next(refresh_stages(spark, inputs, output))
+    write_data_dir(tmp_path / "inputs", articles=[article(3)])
+    assert set(pairs(article_table(spark, output).read(), "id", "url")) == {1, 2}
+
+
+def test_the_command_line_goes_from_yaml_xml_and_csv_to_scores_that_heed_negation(spark, tmp_path):
+    landed = {
+        "feeds.yaml": "rss: [{name: Wire, url: '', folder: wire}]",
+        "universe.yaml": "universe: ['ON']\naliases: {'ON': [Onward]}",
+        "feed-root/wire/today.xml": rss("<title>Onward: not good</title><pubDate>2024-01-04T10:00:00Z</pubDate>"),
+        "price-folder/ON.csv": "Date,Open,High,Low,Close,Volume\n2024-01-04,1,1,1,10,1\n2024-01-05,1,1,1,15,1",
+    }
+    for name, content in landed.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+    words = {"lexicon": [{"token": "good", "valence": 1.0}], "rule_words": [{"word": "not", "kind": "negation"}]}
+    write_data_dir(tmp_path, only_given=True, **words)
+
+    options = [f"--{path.stem.replace('_', '-')}={path}" for path in [*tmp_path.iterdir(), tmp_path / "output"]]
+    cli.main(["refresh-from-files", *options, "--lookback-days=36500"], spark)
+    assert pairs(spark.read.parquet(f"{tmp_path}/output/model"), "sentiment", "ret_1d") == {-0.1877: 0.5}
+
+
+@pytest.mark.parametrize(
+    ("read", "config", "fault"),
+    [
+        (read_universe, "universe: [A, ON]", "entry 2 of universe must be text"),
+        (read_universe, "universe: [A]\naliases: {A: Apple}", "the aliases of A must be a list"),
+        (read_feeds, "rss: [{url: x}]", "the name of entry 1 of rss must be text"),
+        (read_feeds, "rss: [x]", "entry 1 of rss must be a mapping"),
+    ],
+)
+def test_a_faulty_config_entry_is_named(spark, tmp_path, read, config, fault):
+    (tmp_path / "config.yaml").write_text(config)
+    with pytest.raises(ValueError, match=fault):
+        read(spark, f"{tmp_path}/config.yaml")
+
+
+def test_merging_the_files_of_a_store_changes_no_row(spark, odd_data):
+    unchanged = pairs(compact_store(spark, odd_data), "row_key", "unchanged")
+    merged_bars = sql_frame(odd_data, "upsert_latest_prices")
+    bar_keys = [f"{bar.ticker} {bar.date:%Y-%m-%d %H:%M:%S.%f}" for bar in merged_bars.itertuples()]
+    assert unchanged == dict.fromkeys([*sql_frame(odd_data, "articles_after_entries")["url"], *bar_keys], True)
+
+
 @pytest.mark.parametrize("command", [[], ["query"], ["tag-untagged"], ["query", "mean_return_by_label"]])
 def test_help_is_available(capsys, command):
     with pytest.raises(SystemExit, match="0"):

@@ -1,14 +1,17 @@
-"""Atomic writes, merges and the readers of written datasets."""
+"""Stop-safe writes of plain Parquet, and the readers of written datasets."""
 
-import pyarrow.parquet as pq
+from pathlib import Path
+
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from newsdrift.plans.maintenance import compact_if_needed, compact_table, list_unused
+from newsdrift.plans.maintenance import list_unused
 from newsdrift.schemas import CHANGE, DOUBLE, LONG, STRING, record
+from newsdrift.sources import files
 from newsdrift.sources.inputs import read_dataset
-from newsdrift.sources.table import Table, WriteConflict
+from newsdrift.sources.table import Table
 from tests.support import frame, pairs, plan_of, write_rows
 
 SCHEMA = record(id=LONG, name=STRING)
@@ -16,27 +19,32 @@ SCHEMA = record(id=LONG, name=STRING)
 
 @pytest.fixture
 def named(spark):
-    return lambda names: frame(spark, SCHEMA, [{"id": id, "name": name} for id, name in names.items()])
+    return lambda names: frame(spark, SCHEMA, [{"id": id, "name": name} for id, name in names.items()]).coalesce(1)
 
 
 @pytest.fixture
 def table(spark, tmp_path, named) -> Table:
     table = Table(spark, str(tmp_path / "table"), SCHEMA, ["id"])
-    table.replace(named({1: "a", 2: "b", 3: "c"}))
+    table.replace(named({1: "a", 2: "b"}))
+    table.append(named({3: "c"}))
     return table
 
 
 def stored(table: Table) -> dict:
-    return pairs(Table(table.spark, table.location).read(), "id", "name")
+    """The table's rows, on which readers that know nothing of this library must agree."""
+    names = pairs(table.spark.read.parquet(table.location), "id", "name")
+    assert sorted(pd.read_parquet(table.location)[["id", "name"]].values.tolist()) == sorted(map(list, names.items()))
+    return names
 
 
-def test_merge_applies_each_kind_of_change(spark, table):
+def test_merge_applies_each_kind_of_change_and_leaves_a_plain_scan(spark, table):
     changes = [(1, "x", "updated"), (2, None, "deleted"), (3, "y", "unchanged"), (4, "d", "inserted")]
     counts = table.merge(spark.createDataFrame(changes, record(SCHEMA, **{CHANGE: STRING})))
 
     assert counts == {"inserted": 1, "updated": 1, "deleted": 1, "unchanged": 1}
     assert stored(table) == {1: "x", 3: "c", 4: "d"}
-    assert pairs(table.read_with_changes(since=1), "id", CHANGE) == {1: "updated", 3: "unchanged", 4: "inserted"}
+    assert spark.read.parquet(table.location, mergeSchema=True).schema == SCHEMA
+    assert "Join" not in plan_of(table.read())
 
 
 def test_the_latest_of_several_writes_to_a_key_wins(table, named):
@@ -47,92 +55,69 @@ def test_the_latest_of_several_writes_to_a_key_wins(table, named):
     assert stored(table) == {1: "y", 2: "back", 3: "c"}
 
 
-def test_an_update_writes_only_its_own_rows(table, named, tmp_path):
-    before = set(tmp_path.rglob("*.parquet"))
-    table.update(named({2: "x"}))
-    after = set(tmp_path.rglob("*.parquet"))
-    assert before < after
-    assert sum(pq.read_metadata(file).num_rows for file in after - before) == 1
-
+def test_a_replacement_leaves_exactly_the_new_rows_and_deletes_nothing(spark, table, named):
+    table.replace(named({9: "z"}), notes={"from": "today"})
+    assert (stored(table), Table(spark, table.location).notes) == ({9: "z"}, {"from": "today"})
+    kept = [file for folder in list_unused(spark, table.location)["unused_folders"] for file in Path(folder).rglob("*")]
+    assert sum(len(pd.read_parquet(file)) for file in kept if file.suffix == ".parquet") == 3
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
-    name = F.when(F.col("id") < 90, "new").otherwise(F.raise_error("stopped midway"))
-    with pytest.raises(PySparkException, match="stopped midway"):
-        table.replace(spark.range(100, numPartitions=4).withColumn("name", name))
-    assert stored(table) == {1: "a", 2: "b", 3: "c"}
 
+def test_an_update_rewrites_only_the_files_of_its_rows(table, named):
+    before, writes = table.file_names, table.writes
+    table.update(named({3: "x"}))
+    assert set(before) - set(table.file_names) == {before[1]}
+    assert pairs(table.written_after(writes), "id", "name") == {3: "x"}
 
-def test_a_write_without_rows_makes_no_new_version(table, named):
-    assert table.append(named({})) == 0
-    assert table.replace(named({}), unless_empty=True) == 0
-    assert (table.version, len(stored(table))) == (1, 3)
 
+def test_rewriting_a_file_keeps_columns_that_the_writer_does_not_declare(spark, table, named):
+    wider = Table(spark, table.location, record(SCHEMA, mark=LONG))
+    wider.append(named({4: "d", 5: "e"}).withColumn("mark", F.col("id")))
+    Table(spark, table.location, SCHEMA, ["id"]).update(named({1: "x", 4: "y"}))
+    assert pairs(wider.read().dropna(), "id", "mark") == {5: 5}
 
-def test_a_dataframe_keeps_the_version_it_was_read_from(table, named):
-    earlier = table.read()
-    table.replace(named({9: "z"}))
-    assert (earlier.count(), stored(table)) == (3, {9: "z"})
-
-
-def test_the_second_of_two_overlapping_writers_is_refused(spark, table, named):
-    rival = Table(spark, table.location)
-    table.append(named({4: "first"}))
-    with pytest.raises(WriteConflict):
-        rival.append(named({4: "second"}))
-    assert stored(table)[4] == "first"
-
-
-def test_a_table_started_from_another_leaves_it_unchanged(spark, table, named, tmp_path):
-    table.update(named({1: "x"}))
-    branch = Table(spark, str(tmp_path / "branch"), SCHEMA, ["id"])
-    branch.start_from(table.location)
-    branch.update(named({1: "y"}))
-    assert (stored(table), stored(branch)) == ({1: "x", 2: "b", 3: "c"}, {1: "y", 2: "b", 3: "c"})
 
-
-def test_compaction_keeps_rows_and_notes_and_ends_the_join_on_read(spark, table, named):
-    table.merge(named({1: "x"}).withColumn(CHANGE, F.lit("updated")), notes={"progress": 7})
-    report = compact_table(spark, table.location)
-
-    compacted = Table(spark, table.location)
-    assert (report["rows"], len(list_unused(spark, table.location)["unused_folders"])) == (3, 2)
-    assert (stored(compacted), compacted.notes) == ({1: "x", 2: "b", 3: "c"}, {"progress": 7})
-    assert len({file.rsplit("/", 1)[0] for file in compacted.read().inputFiles()}) == 1
+def test_a_failed_or_refused_write_leaves_the_table_as_it_was(spark, table, named):
+    name = F.when(F.col("id") < 90, "new").otherwise(F.raise_error("stopped midway"))
+    with pytest.raises(PySparkException, match="stopped midway"):
+        table.replace(spark.range(100, numPartitions=4).withColumn("name", name))
+    with pytest.raises(ZeroDivisionError):
+        table.replace(named({}), check=lambda written: 1 / written.count())
+    assert stored(table) == {1: "a", 2: "b", 3: "c"}
 
 
-def test_many_small_writes_are_kept_in_few_folders(table, named, monkeypatch):
-    monkeypatch.setattr("newsdrift.sources.table.MAX_FOLDERS", 2)
-    table.update(named({1: "x"}))
-    table.merge(named({2: None}).withColumn(CHANGE, F.lit("deleted")))
-    table.append(named({4: "d"}))
-    table.update(named({1: "y"}))
+@pytest.mark.parametrize("moves", [3, 4, 6, 8])
+def test_a_swap_that_was_stopped_is_finished_by_the_next_job(spark, table, named, moves):
+    move, allowed = files.move, iter(range(moves))
 
-    assert stored(table) == {1: "y", 3: "c", 4: "d"}
-    assert pairs(table.read_with_changes(since=4), "id", CHANGE) == {1: "updated", 3: "unchanged", 4: "unchanged"}
-    assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 2
+    def move_until_stopped(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(*arguments)
 
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", move_until_stopped)
+        table.merge(named({1: "x"}).withColumn(CHANGE, F.lit("updated")), notes={"progress": 7})
+    reopened = Table(spark, table.location)
+    assert (stored(reopened), reopened.notes) == ({1: "x", 2: "b", 3: "c"}, {"progress": 7})
 
-def test_updated_keys_are_broadcast_until_there_are_too_many(spark, table, named, monkeypatch, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr("newsdrift.sources.table.SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr("newsdrift.sources.table.MAX_BROADCAST_KEYS", 1)
-    table.update(named({1: "x"}))
-    assert "BroadcastHashJoin" in plan_of(table.read())
-    table.update(named({2: "y"}))
-    assert "BroadcastHashJoin" not in plan_of(table.read())
 
-    compact_if_needed(table)
-    assert "Join" not in plan_of(Table(spark, table.location).read())
-    assert stored(table) == {1: "x", 2: "y", 3: "c"}
+def test_a_write_without_rows_changes_no_file(table, named):
+    fingerprint = table.fingerprint
+    assert table.append(named({})) == table.update(named({})) == table.replace(named({}), unless_empty=True) == 0
+    assert (Table(table.spark, table.location).fingerprint, len(stored(table))) == (fingerprint, 3)
 
 
-@pytest.mark.parametrize("leftover", ["rows-0000000001-abc/part-0.parquet", "_temporary/0/part-1.parquet"])
-def test_a_half_written_dataset_counts_as_absent(spark, tmp_path, leftover):
-    write_rows(tmp_path / leftover, SCHEMA, [{"id": 1}])
+def test_a_half_written_dataset_counts_as_absent_and_can_be_replaced(spark, tmp_path, named):
+    for leftover in ("part-0.parquet", "_temporary/0/part-1.parquet"):
+        write_rows(tmp_path / "dataset" / leftover, SCHEMA, [{"id": 1}])
     with pytest.raises(FileNotFoundError):
-        read_dataset(spark, str(tmp_path))
+        read_dataset(spark, f"{tmp_path}/dataset")
+    Table(spark, f"{tmp_path}/dataset").replace(named({2: "b"}))
+    assert pairs(read_dataset(spark, f"{tmp_path}/dataset"), "id", "name") == {2: "b"}
 
 
-def test_plain_parquet_is_read_with_null_for_nan(spark, tmp_path):
+def test_a_single_file_is_read_with_null_for_nan_and_never_written(spark, tmp_path, named):
     file = write_rows(tmp_path / "plain.parquet", record(id=LONG, ret_1d=DOUBLE), [{"id": 1, "ret_1d": float("nan")}])
     assert pairs(read_dataset(spark, file), "id", "ret_1d") == {1: None}
+    with pytest.raises(NotADirectoryError):
+        Table(spark, file).replace(named({}))
