@@ -17,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +30,8 @@ END = "END"
 
 _BATCH_BYTES = 2**22
 _MAX_FREQUENT_BYTES = 64
-# Changes of weights travel as 16-bit multiples of this, whose sum does not depend on the order of addition.
-_RESOLUTION = 2.0**-11
+# Changes of weights travel as 8-bit multiples of this, whose sum does not depend on the order of addition.
+_RESOLUTION = 2.0**-5
 _WEIGHT_CHUNKS = 64
 _MIN_SHARDS = 2
 
@@ -71,31 +72,27 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the whole `text` of every row, repeated or not, in one pass of gradient steps.
 
-    The rows are dealt by a hash of `doc_id` into shards of about `shard_tokens`, and these into `syncs` groups.
+    The rows are dealt by a hash of id and text into shards of about `shard_tokens`, and these into `syncs` groups.
     The shards of a group each take their steps from the same weights, and their changes are then averaged by how
     often each used a weight (McDonald, Hall and Mann, 2010). The model does not depend on the partitioning. It has
     `2 ** hash_bits` rows of weights, and tasks hold `frequent_tokens` tokens. Other columns are ignored.
     """
-    docs = docs.select(F.xxhash64("doc_id").alias("draw"), "text")
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
     counts = materialize(_token_counts(docs))
     total, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    frequent = counts.filter(F.octet_length("token") <= _MAX_FREQUENT_BYTES)
-    frequent = frequent.orderBy(F.desc("count"), "token").limit(frequent_tokens).toArrow()
-    masses = frequent["count"].to_numpy() + 0.5
-    masses = np.append(masses, total + 0.5 * (distinct + 1) - masses.sum())
-    order, leaves = np.argsort(-masses, kind="stable"), np.empty(len(masses), np.int64)
-    leaves[order] = maxent.leaves_by_mass(masses[order])
-    vocabulary = Vocabulary(frequent["token"].combine_chunks(), frequent["count"].to_numpy(), leaves)
+    vocabulary, shares = _class_tree(counts, total + 0.5 * (distinct + 1), frequent_tokens)
 
-    shares = maxent.branch_shares(np.bincount(leaves, masses, maxent.LEAVES))
-    context = maxent.MaxEnt(shares, np.zeros((2**hash_bits, maxent.BRANCHES), np.float32))
-    uses = np.zeros(2**hash_bits, np.int64)
-    shards = syncs * max(math.ceil(total / syncs / shard_tokens), _MIN_SHARDS)
-    dealt = docs.withColumn("shard", F.pmod("draw", F.lit(shards)))
+    weights, uses = np.zeros((2**hash_bits, maxent.BRANCHES), np.float16), np.zeros(2**hash_bits, np.int64)
+    shards = max(math.ceil(total / syncs / shard_tokens), _MIN_SHARDS)
+    lot, broadcast = F.pmod("draw", F.lit(shards * syncs)), docs.sparkSession.sparkContext.broadcast
+    words = broadcast(tuple(vocabulary))
     for group in range(syncs):
-        change, used = _mean_change(dealt.filter(F.col("shard") % syncs == group), vocabulary, context, uses)
-        context, uses = context._replace(weights=context.weights + change), uses + used // (shards // syncs)
-    return LanguageModel(counts, total, distinct, vocabulary, context)
+        dealt = docs.filter(lot % syncs == group).withColumn("shard", (lot / syncs).cast("int"))
+        state = broadcast((shares, weights, uses))
+        change, used = _mean_change(dealt.repartitionById(shards, "shard"), words, state)
+        state.destroy()
+        weights, uses = weights + change, uses + used // shards
+    return LanguageModel(counts, total, distinct, vocabulary, maxent.MaxEnt(shares, weights.astype(np.float32)))
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -105,9 +102,13 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     under the unigram model and the full model; both are 0 if there was no training row. A null text counts as
     empty and has one token. Other columns are ignored.
     """
-    vocabulary, context = model.vocabulary, model.context
+    # Trained weights have half precision, so nothing is lost by sending them so.
+    compact = model.context.shares, model.context.weights.astype(np.float16), *model.vocabulary
+    shared = docs.sparkSession.sparkContext.broadcast(compact)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares, weights, *words = shared.value
+        context, vocabulary = maxent.MaxEnt(shares, weights.astype(np.float32)), Vocabulary(*words)
         # Until the join tells otherwise, a rare token counts as unknown.
         logs = np.log10(np.append(vocabulary.counts, 0) + 0.5)
         for batch in small_batches(batches, _BATCH_BYTES):
@@ -153,21 +154,33 @@ def _token_counts(docs: DataFrame) -> DataFrame:
     return counts.groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def _mean_change(
-    shards: DataFrame, vocabulary: Vocabulary, context: maxent.MaxEnt, uses: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _class_tree(counts: DataFrame, total_mass: float, size: int) -> tuple[Vocabulary, list[np.ndarray]]:
+    """Sort the most frequent tokens, and all others together, into the leaves. Also give the branches' shares."""
+    frequent = counts.filter(F.octet_length("token") <= _MAX_FREQUENT_BYTES)
+    frequent = frequent.orderBy(F.desc("count"), "token").limit(size).toArrow()
+    masses = frequent["count"].to_numpy() + 0.5
+    masses = np.append(masses, total_mass - masses.sum())
+    order, leaves = np.argsort(-masses, kind="stable"), np.empty(len(masses), np.int64)
+    leaves[order] = maxent.leaves_by_mass(masses[order])
+    vocabulary = Vocabulary(frequent["token"].combine_chunks(), frequent["count"].to_numpy(), leaves)
+    return vocabulary, maxent.branch_shares(np.bincount(leaves, masses, maxent.LEAVES))
+
+
+def _mean_change(shards: DataFrame, words: Broadcast, state: Broadcast) -> tuple[np.ndarray, np.ndarray]:
     """Train on each shard by itself. Return the mean change of the weights, and how often all used each row."""
 
     def train(shard: pa.Table) -> pa.Table:
-        texts = shard.sort_by([("draw", "ascending"), ("text", "ascending")])["text"].combine_chunks()
-        own, own_uses = context._replace(weights=context.weights.copy()), uses.copy()
+        texts = shard.sort_by("draw")["text"].combine_chunks()
+        vocabulary, (shares, weights, uses) = Vocabulary(*words.value), state.value
+        # Unlike `copy`, `astype` replaces the unpickled dtype, with which `np.add.at` is many times slower.
+        own, own_uses = maxent.MaxEnt(shares, weights.astype(np.float32)), uses.astype(np.int64)
         for rows in text_slices(texts, _BATCH_BYTES):
             _, numbers, offsets = vocabulary.encode(texts[rows])
             # A batch from one document would pull the weights towards its subject.
             order = np.random.default_rng(0).permutation(len(numbers))
             features = maxent.context_features(numbers, offsets)
             own.learn(features.take(order, axis=1), vocabulary.leaves[numbers[order]], own_uses)
-        changes = np.rint((own.weights - context.weights) / _RESOLUTION).clip(-(2**15), 2**15 - 1).astype(np.int16)
+        changes = np.rint((own.weights - weights) / _RESOLUTION).clip(-127, 127).astype(np.int8)
         parts = {"changes": changes, "uses": (own_uses - uses).astype(np.int32)}
         chunks = {name: [chunk.tobytes() for chunk in np.split(part, _WEIGHT_CHUNKS)] for name, part in parts.items()}
         return pa.table({"chunk": range(_WEIGHT_CHUNKS), **chunks})
@@ -177,15 +190,15 @@ def _mean_change(
         for batch in batches:
             for changes, counts in zip(batch["changes"].to_pylist(), batch["uses"].to_pylist()):
                 counts = np.frombuffer(counts, np.int32).astype(np.int64)[:, None]
-                weighted += np.frombuffer(changes, np.int16).reshape(len(counts), -1) * counts
+                weighted += np.frombuffer(changes, np.int8).reshape(len(counts), -1) * counts
                 used += counts
-        mean = (weighted * _RESOLUTION / used.clip(1)).astype(np.float32)
+        mean = (weighted * _RESOLUTION / used.clip(1)).astype(np.float16)
         yield pa.record_batch({"chunk": batch["chunk"][:1], "changes": [mean.tobytes()], "uses": [used.tobytes()]})
 
     schema = "chunk long, changes binary, uses binary"
     trained = shards.groupBy("shard").applyInArrow(train, schema)
-    change, used = np.zeros_like(context.weights), np.zeros_like(uses)
+    change, used = map(np.zeros_like, state.value[1:])
     for chunk in trained.groupBy("chunk").applyInArrow(average, schema).collect():
-        change.reshape(_WEIGHT_CHUNKS, -1)[chunk.chunk] = np.frombuffer(chunk.changes, np.float32)
+        change.reshape(_WEIGHT_CHUNKS, -1)[chunk.chunk] = np.frombuffer(chunk.changes, np.float16)
         used.reshape(_WEIGHT_CHUNKS, -1)[chunk.chunk] = np.frombuffer(chunk.uses, np.int64)
     return change, used

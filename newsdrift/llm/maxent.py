@@ -19,7 +19,7 @@ LEAVES = BRANCHES**LEVELS
 # The places before a token that each feature reads: a bigram, a trigram and a bigram that skips one word.
 FEATURES = ((1,), (1, 2), (2,))
 
-_BATCH_TOKENS = 2048
+_BATCH_TOKENS = 4096
 # A row that has been used n times takes steps of _STEP / (n + _PRIOR_USES), which shrinks rare features.
 _STEP, _PRIOR_USES = 12.0, 100.0
 
@@ -55,10 +55,11 @@ def context_features(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class _Decision(NamedTuple):
-    """One level's softmax for a batch: the weight `rows` used, the branch `taken`, and the odds of all branches."""
+    """One level's softmax for a batch: the `rows` used, the weights `read` there, and the flat places `taken`."""
 
     rows: np.ndarray
-    taken: tuple[np.ndarray, np.ndarray]
+    read: np.ndarray
+    taken: np.ndarray
     boosts: np.ndarray
     odds: np.ndarray
     totals: np.ndarray
@@ -74,30 +75,42 @@ class MaxEnt(NamedTuple):
         """For each token, the natural logarithm of its probability in context over its unigram probability."""
         gains = np.zeros(len(leaves))
         for batch, decision in self._decisions(features, leaves):
-            gains[batch] += decision.boosts[decision.taken] - np.log(decision.totals)
+            gains[batch] += decision.boosts.take(decision.taken) - np.log(decision.totals)
         return gains
 
     def learn(self, features: np.ndarray, leaves: np.ndarray, uses: np.ndarray) -> None:
         """Take gradient steps on the log-likelihood of these tokens. `uses` counts how often each row was used."""
-        # Scattered additions cost the same for a complex number as for one weight, so weights are added in pairs.
-        pairs, columns = self.weights.view(np.complex64).reshape(-1), np.arange(BRANCHES // 2)
         for _, decision in self._decisions(features, leaves):
             slopes = decision.odds / -decision.totals[:, None]
-            slopes[decision.taken] += 1
+            slopes.reshape(-1)[decision.taken] += 1
             np.add.at(uses, decision.rows.ravel(), 1)
             steps = slopes * (_STEP / (uses.take(decision.rows) + _PRIOR_USES)).astype(np.float32)[..., None]
-            places = decision.rows[..., None] * len(columns) + columns
-            np.add.at(pairs, places.ravel(), steps.view(np.complex64).ravel())
+            _add_rows(self.weights, decision.rows.ravel(), decision.read, steps)
 
     def _decisions(self, features: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, _Decision]]:
         """Batches of token positions with their softmax, level by level. A node with one branch decides nothing."""
         ones, last_row = np.ones(BRANCHES, np.float32), len(self.weights) - 1
         for level, shares in enumerate(self.shares):
-            nodes, branches = np.divmod(leaves // BRANCHES ** (LEVELS - 1 - level), BRANCHES)
-            uncertain = np.flatnonzero(shares[nodes, branches] < 1)
+            children = leaves // BRANCHES ** (LEVELS - 1 - level)
+            uncertain = np.flatnonzero(shares.take(children) < 1)
             for start in range(0, len(uncertain), _BATCH_TOKENS):
                 batch = uncertain[start : start + _BATCH_TOKENS]
-                rows = (features.take(batch, axis=1).view(np.int64) + (nodes[batch] + BRANCHES**level)) & last_row
-                boosts = self.weights.take(rows, axis=0).sum(axis=0)
-                odds = shares.take(nodes[batch], axis=0) * np.exp(boosts)
-                yield batch, _Decision(rows, (np.arange(len(batch)), branches[batch]), boosts, odds, odds @ ones)
+                nodes = children[batch] // BRANCHES
+                rows = (features.take(batch, axis=1).view(np.int64) + (nodes + BRANCHES**level)) & last_row
+                read = self.weights.take(rows, axis=0)
+                boosts = read.sum(axis=0)
+                odds = shares.take(nodes, axis=0)
+                odds *= np.exp(boosts)
+                taken = (np.arange(len(batch)) - nodes) * BRANCHES + children[batch]
+                yield batch, _Decision(rows, read, taken, boosts, odds, odds @ ones)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, read: np.ndarray, steps: np.ndarray) -> None:
+    """Add steps to the rows just `read`. This beats `np.add.at`, which here serves only the repeats of a row."""
+    turns, latest = np.arange(len(rows), dtype=np.uint16), np.empty(len(table), np.uint16)
+    latest.put(rows, turns)
+    repeats = np.flatnonzero(latest.take(rows) != turns)
+    whole_row = np.dtype((np.void, table.strides[0]))
+    table.view(whole_row).put(rows, np.add(read, steps, out=read).view(whole_row))
+    places = rows[repeats] * BRANCHES + np.arange(BRANCHES)[:, None]
+    np.add.at(table.reshape(-1), places.ravel(), steps.reshape(-1, BRANCHES).take(repeats, axis=0).T.ravel())
