@@ -1,6 +1,6 @@
 """Find and redact secrets.
 
-Three plain patterns are always reported: `assign` (a password, secret, token or API key being given a value),
+Three plain patterns are always reported: `assign` (the value given to a password, secret, token or API key),
 `access` (a cloud access key id) and `hex` (a long lower-case hexadecimal run).
 
 Other base64 and hexadecimal runs are mostly harmless, so they are decoded and reported only if their structure
@@ -105,7 +105,7 @@ def find_secrets(text: str, depth: int = _DECODING_DEPTH) -> list[Span]:
 
     Spans of different kinds may overlap. `depth` is the number of layers of encoding to look through.
     """
-    spans = [Span("assign", *match.span()) for match in _ASSIGN.finditer(text) if len(match[1]) >= _MIN_ASSIGNED]
+    spans = [Span("assign", *match.span(1)) for match in _ASSIGN.finditer(text) if len(match[1]) >= _MIN_ASSIGNED]
     spans += [Span("access", *match.span()) for match in _ACCESS.finditer(text)]
     spans += [Span("hex", *match.span()) for match in _HEX.finditer(text)]
     tokens = (match for match in _TOKEN.finditer(text) if is_signed_token(*match.groups()))

@@ -30,7 +30,7 @@ def planted(tmp_path_factory) -> tuple[str, dict[int, str]]:
     write_rows(folder / "documents.parquet", DOCUMENTS, rows)
     write_rows(folder / "labels.parquet", LABELS, labels)
     write_rows(folder / "benchmark.parquet", BENCHMARK, [{"item_id": 1, "text": item}])
-    return str(folder), dict(enumerate(clean)) | {320: story, 321: f"{note} [REDACTED] {note[::-1]}"}
+    return str(folder), dict(enumerate(clean)) | {320: story, 321: f"{note} password=[REDACTED] {note[::-1]}"}
 
 
 def test_only_the_clean_texts_are_packed(spark, planted, tmp_path):

@@ -33,13 +33,14 @@ def token(header: object, signature_bytes: int) -> str:
 
 
 VERSION, ALGORITHM = der(2, b"\0"), der(0x30, der(6, b"\x2b\x65\x70"))
+ONE_SSH_KEY = b"openssh-key-v1\0" + ssh_strings(b"none", b"none", b"") + b"\0\0\0\1"
 KEYS = {
     "rsa_key": der(0x30, VERSION, *(der(2, noise(64)) for _ in range(8))),
     "dsa_key": der(0x30, VERSION, *(der(2, noise(41)) for _ in range(5))),
     "ec_key": der(0x30, der(2, b"\1"), der(4, noise(32)), der(0xA0, der(6, noise(8))), der(0xA1, der(3, noise(66)))),
     "pkcs8_key": der(0x30, VERSION, ALGORITHM, der(4, der(4, noise(32)))),
     "encrypted_key": der(0x30, der(0x30, der(6, noise(9)), der(0x30, der(4, noise(8)))), der(4, noise(64))),
-    "openssh_key": b"openssh-key-v1\0" + ssh_strings(b"none", b"none", b"") + b"\0\0\0\1" + ssh_strings(noise(51), noise(136)),
+    "openssh_key": ONE_SSH_KEY + ssh_strings(noise(51), noise(136)),
 }
 SPELLINGS = {
     "one line": b64,
@@ -49,12 +50,12 @@ SPELLINGS = {
     "hex with colons": lambda key: key.hex(":"),
 }
 PLAIN = {
-    "PassWord' = \"abc.d-f\" x": [("assign", 0, 20)],
-    "token=short apikey:sixsix": [("assign", 12, 25)],
+    "PassWord' = \"abc.d-f\" x": [("assign", 13, 20)],
+    "token=short apikey:sixsix": [("assign", 19, 25)],
     "token=token =abcdefg": [],
-    "toKen=abcdefg".replace("K", "\N{KELVIN SIGN}"): [],
+    "to\N{KELVIN SIGN}en=abcdefg": [],
     "📈 AKIA" + "A" * 16 + " AKIA" + "B" * 15: [("access", 2, 22)],
-    "secret=" + "0a" * 12 + " " + "f" * 23: [("assign", 0, 31), ("hex", 7, 31)],
+    "secret=" + "0a" * 12 + " " + "f" * 23: [("assign", 7, 31), ("hex", 7, 31)],
 }
 
 
@@ -100,8 +101,8 @@ def test_look_alikes_are_left_alone():
     assert not any(map(find_secrets, [*map(b64, encoded), *tokens, "-" * 80, "eyJ" * 50_000]))
 
 
-def test_redaction_merges_overlaps_and_leaves_nothing_to_find():
-    assert redact(f"a token={'0a' * 12} b {b64(KEYS['rsa_key'])}.") == "a [REDACTED] b [REDACTED]."
+def test_redaction_merges_overlaps():
+    assert redact(f"a token={'0a' * 12} b {b64(KEYS['rsa_key'])}.") == "a token=[REDACTED] b [REDACTED]."
 
 
 def test_spark_finds_the_same_spans_also_at_the_end_of_a_long_text(spark):
