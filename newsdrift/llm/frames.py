@@ -1,5 +1,7 @@
 """Joins, ranks and components that stay balanced when one key holds a large share of the rows."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ def spread(rows: DataFrame) -> DataFrame:
     spark, paths = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     few = 0 < 2 * len(paths) <= cores
-    small = few and sum(files.size_in_bytes(spark, path) for path in paths) <= limits.SMALL_TABLE_BYTES
+    small = few and sum(files.size_in_bytes(spark, unquote(path)) for path in paths) <= limits.SMALL_TABLE_BYTES
     return rows.repartition(cores) if small else rows
 
 

@@ -16,7 +16,8 @@ from newsdrift.llm.frames import number_within
 from newsdrift.llm.packing_plan import Pattern, plan_sequences
 from newsdrift.scratch import materialize
 
-_RUNS = pa.schema(dict.fromkeys(["length", "first_rank", "end_rank", "first_sequence", "first_offset", "each"], "int64"))
+_RUN_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "first_offset", "each")
+_RUNS = pa.schema(dict.fromkeys(_RUN_COLUMNS, pa.int64()))
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -26,8 +27,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Every row gets a place of its own, also a repeated one or one without an id, and no rows give no sequences.
     Raises ValueError if a length is not between 1 and the capacity.
     """
-    row = F.struct(*(pieces[name] for name in pieces.drop("sequence_id", "offset").columns))
-    rows = materialize(pieces.select("doc_id", "piece", F.col("length").cast("long"), row.alias("row")))
+    pieces = pieces.drop("sequence_id", "offset")
+    rows = materialize(pieces.select("doc_id", "piece", F.col("length").cast("long"), F.struct("*").alias("row")))
     counts = dict(rows.groupBy("length").count().collect())
     # The plan has a few patterns per length, and fewer than sqrt(2 * capacity) lengths fit into each.
     runs = pa.Table.from_pylist(list(_runs(plan_sequences(counts, capacity))), _RUNS)
@@ -60,6 +61,6 @@ def _runs(patterns: list[Pattern]) -> Iterator[dict[str, int]]:
         for length, each in pattern.contents:
             first_rank = placed[length]
             placed[length] += each * pattern.sequences
-            yield dict(zip(_RUNS.names, (length, first_rank, placed[length], first_sequence, offset, each)))
+            yield dict(zip(_RUN_COLUMNS, (length, first_rank, placed[length], first_sequence, offset, each)))
             offset += each * length
         first_sequence += pattern.sequences

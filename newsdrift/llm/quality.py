@@ -17,16 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsdrift.llm.batches import (
-    list_array,
-    mix,
-    owners,
-    run_hashes,
-    small_batches,
-    text_slices,
-    utf8_bytes,
-    word_hashes,
-)
+from newsdrift.llm.batches import list_array, owners, run_hashes, small_batches, text_slices, utf8_bytes, word_hashes
 from newsdrift.scratch import materialize
 
 _FEATURES = 2**20

@@ -96,7 +96,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A quarter of the documents is held out from learning."""
     docs, held_out = _documents(spark, data_dir), _in_fold(2, of=4)
     found = language.fit_language_filters(docs.filter(~held_out)).identify("text")
-    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
+    return docs.select("doc_id", found.alias("found")).select("doc_id", held_out.alias("held_out"), "found.*")
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:

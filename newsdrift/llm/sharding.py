@@ -61,9 +61,8 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "text") -> DataFrame:
     overfill a shard. Every row gets a slot of its own, also a repeated one or one without an id. Other columns
     are carried along, except any named like the two added.
     """
-    nodes = ring.nodes()
-    row = F.struct(*(rows[name] for name in rows.drop("shard", "slot").columns))
-    hashed = materialize(rows.select("doc_id", F.xxhash64(key).alias("hash"), row.alias("row")))
+    nodes, rows = ring.nodes(), rows.drop("shard", "slot")
+    hashed = materialize(rows.select("doc_id", F.xxhash64(key).alias("hash"), F.struct("*").alias("row")))
     grouped = with_group_totals(hashed, "hash", "doc_id", (F.count("*") == 1).cast("int").alias("is_single"))
     positioned = grouped.withColumn("position", F.shiftrightunsigned("hash", 64 - _POSITION_BITS))
     edges = [-math.inf, *(position for position, _ in nodes), math.inf]

@@ -159,7 +159,10 @@ def _with_features(urls: DataFrame, suffixes: DataFrame, share: float, spread_by
     is_small = suffixes.count() <= limits.MAX_BROADCAST_KEYS
     for name in _SUFFIXES:
         table = suffixes.toDF(name, f"{name}_urls", f"{name}_blocked")
-        rows = rows.join(F.broadcast(table), name, "left") if is_small else look_up(rows, table, name, spread_by, "left")
+        if is_small:
+            rows = rows.join(F.broadcast(table), name, "left")
+        else:
+            rows = look_up(rows, table, name, spread_by, "left")
         seen, blocked = F.zeroifnull(f"{name}_urls"), F.zeroifnull(f"{name}_blocked")
         known = seen >= _MIN_SUFFIX_URLS
         features += [F.when(known, seen).otherwise(0), F.when(known, blocked / seen).otherwise(share)]

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from newsdrift.llm.decontamination import SimHashSearch, benchmark_matches, drop_contaminated
+from newsdrift.llm.decontamination import benchmark_matches, drop_contaminated
 from newsdrift.llm.simhash import block_flips, hamming_blocks, window_fingerprints
 from newsdrift.schemas import INT, LONG, record
 from tests.llm.corpus import BENCHMARK, documents, odd_documents, odd_rows, prose, with_clashes

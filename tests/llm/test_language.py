@@ -53,7 +53,7 @@ def test_more_languages_than_one_byte_has_bits_and_a_tie(spark):
 
 
 def test_odd_rows(spark):
-    docs = odd_documents(spark).withColumn("lang", F.expr("CASE WHEN doc_id < 3 THEN 'xx' WHEN doc_id < 6 THEN 'en' END"))
+    docs = odd_documents(spark).withColumn("lang", F.expr("if(doc_id < 3, 'xx', if(doc_id < 6, 'en', NULL))"))
     filters = fit_language_filters(docs)
     assert [lang for lang, _ in identified(docs, filters)] == ["und"] * 3 + ["en"] * 7
     assert identified(documents(spark, ["12 ½ _ 📈"]), filters) == [("und", 0)]

@@ -19,7 +19,7 @@ from newsdrift.llm.packing_plan import best_fit, plan_sequences
 from newsdrift.llm.tokens import DEFAULT_TOKENIZER, token_pieces
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose, with_clashes
 
-FRAGMENTS = [" ", "  ", "\n", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "'s", "'", "word", "42", "é", "<|endoftext|>"]
+FRAGMENTS = [*" \n\x1c\x85\u00a0\u2003\u3000'", "  ", "'s", "word", "42", "é", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join)
 
 
