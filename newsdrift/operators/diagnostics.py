@@ -9,6 +9,7 @@ from newsdrift.functions.tags import is_tagged, is_tagged_and_dated, join_tags,
 from newsdrift.functions.text import cut, or_empty, trim
 from newsdrift.functions.times import day_of, is_midnight
 from newsdrift.operators.merge import stack
+from newsdrift.operators.ranks import with_ranks
 from newsdrift.operators.returns import closes_around
 from newsdrift.operators.sentiment import wording
 from newsdrift.operators.tags import per_tag
@@ -52,8 +53,8 @@ def latest_bars(prices: DataFrame, ticker: str, limit: int = 5) -> DataFrame:
 def count_by_source(articles: DataFrame) -> DataFrame:
     """The number of articles of each source, and the source's place by that number."""
     counts = articles.groupBy("source").agg(F.count("*").alias("n_articles"))
-    # A source is the name of a feed, so the window is only as long as the list of feeds.
-    return counts.withColumn("place", F.row_number().over(Window.orderBy(F.desc("n_articles"), "source")))
+    ordered = counts.withColumns({"order": F.struct(-F.col("n_articles"), "source"), "n": F.lit(1)})
+    return with_ranks(ordered, [], "order").select(*counts.columns, (F.col("n_below") + 1).cast("int").alias("place"))
 
 
 def explain_no_match(articles: DataFrame, prices: DataFrame, examples: int = 3) -> DataFrame:

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsdrift import limits
 from newsdrift.functions.tags import is_tagged, split_tags
 from newsdrift.functions.times import day_of
 from newsdrift.session import shuffle_partitions
 
 _TAGS_PER_TASK = 64
+_SALTS = 32
 
 
 def per_tag(articles: DataFrame, repeats: bool = False) -> DataFrame:
@@ -24,10 +26,18 @@ def per_tag(articles: DataFrame, repeats: bool = False) -> DataFrame:
 
 
 def with_in_universe(rows: DataFrame, universe: DataFrame) -> DataFrame:
-    """Add `in_universe`: whether the row's `ticker` is configured, spelled exactly so."""
+    """Add `in_universe`: whether the row's `ticker` is configured, spelled exactly so.
+
+    A universe too large to broadcast is joined in several copies, so that a hot ticker's rows stay spread out.
+    """
     configured = universe.select("ticker", F.lit(True).alias("in_universe")).distinct()
-    in_universe = F.col("in_universe").isNotNull().alias("in_universe")
-    return rows.join(configured, "ticker", "left").select(*rows.columns, in_universe)
+    if universe.count() <= limits.MAX_DICTIONARY_ENTRIES:
+        joined = rows.join(F.broadcast(configured), "ticker", "left")
+    else:
+        copies = configured.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
+        joined = salted.join(copies, ["ticker", "_salt"], "left")
+    return joined.select(*rows.columns, F.col("in_universe").isNotNull().alias("in_universe"))
 
 
 def numbered_tags(articles: DataFrame) -> DataFrame:

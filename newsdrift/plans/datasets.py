@@ -55,7 +55,9 @@ def catch_up_with_prices(returns: Table, tags: DataFrame, prices: Table) -> dict
     """Merge into a table of returns what follows from the bars written since it was last brought up to date."""
     if returns.notes.get("prices") == prices.fingerprint:
         return dict.fromkeys(CHANGES, 0)
-    stale = StaleRange(prices.written_after(returns.notes.get("price_writes", 0)), prices.read())
+    # Without a further write to explain the change, the table was replaced, and every bar counts as new.
+    seen = returns.notes.get("price_writes", 0)
+    stale = StaleRange(prices.written_after(seen if seen < prices.writes else 0), prices.read())
     fresh = forward_returns(stale.published_within(tags), stale.bars_needed(prices.read()))
     changes = differences(fresh, stale.published_within(returns.read()), returns.key, FORWARD_RETURNS.names)
     return returns.merge(changes, notes=_progress(prices))

@@ -36,7 +36,7 @@ def sentiment_full_rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def opinion_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opinion pieces' scores by the lexicon alone and under all rules, and whether context changes the label."""
     opinions, (lexicon, *context) = load(spark, data_dir, "opinion_articles"), _dictionaries(spark, data_dir)
-    plain = with_sentiment(scorable(opinions), lexicon).select("article_id", F.col("sentiment").alias("plain_sentiment"))
+    plain = with_sentiment(scorable(opinions), lexicon).selectExpr("article_id", "sentiment AS plain_sentiment")
     scores = plain.join(sentiment_rules.score_with_all_rules(opinions, lexicon, *context), "article_id")
     return scores.withColumn("label_differs", F.signum("plain_sentiment") != F.signum("sentiment"))
 
@@ -60,5 +60,7 @@ def sentiment_price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dictionaries(spark: SparkSession, data_dir: str) -> list[DataFrame | None]:
-    optional = [location_if_present(spark, data_dir, name) and load(spark, data_dir, name) for name in ("emoji", "idioms")]
-    return [*tables(spark, data_dir, "lexicon", "rule_words"), *optional]
+    def if_present(name: str) -> DataFrame | None:
+        return load(spark, data_dir, name) if location_if_present(spark, data_dir, name) else None
+
+    return [*tables(spark, data_dir, "lexicon", "rule_words"), if_present("emoji"), if_present("idioms")]

@@ -9,12 +9,14 @@ WITH judged AS (
     FROM judged LEFT JOIN prices USING (ticker, date)
 ), frames AS (
     SELECT frame_id, ticker,
-           CASE WHEN ticker NOT IN (SELECT ticker FROM universe) THEN 'unknown_ticker'
+           CASE WHEN configured IS NULL THEN 'unknown_ticker'
                 WHEN layout = 'empty' THEN 'no_data'
                 WHEN layout = 'unexpected' THEN 'bad_shape'
                 WHEN NOT accepted THEN 'missing_columns' ELSE 'loaded' END AS outcome,
            if(outcome = 'missing_columns', missing_fields, NULL) AS missing_fields, n_bars
-    FROM check_price_frames JOIN (SELECT frame_id, coalesce(len(bars), 0) AS n_bars FROM inspected_frames) USING (frame_id)
+    FROM check_price_frames
+    JOIN (SELECT frame_id, coalesce(len(bars), 0) AS n_bars FROM inspected_frames) USING (frame_id)
+    LEFT JOIN (SELECT DISTINCT ticker, true AS configured FROM universe) USING (ticker)
 )
 SELECT frames.*, count(*) FILTER (verdict = 'outside') AS n_outside_window,
        count(*) FILTER (verdict = 'missing') AS n_missing_ohlc, count(*) FILTER (wins) AS n_inserted,
