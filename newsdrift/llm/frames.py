@@ -29,6 +29,16 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= limits.MAX_BROADCAST_KEYS else keys
 
 
+def hash_sample(rows: DataFrame, size: int) -> DataFrame:
+    """The `size` rows with the smallest hashes, out of materialized, distinct rows.
+
+    Only about twice as many pass a filter on the hash, so the task that picks them never sees all partitions' best.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1)
+    likely = rows.filter(draw / 2.0**63 * rows.count() < 2 * size + 100)
+    return materialize(likely.orderBy(draw).limit(size))
+
+
 def one_row_per_id(rows: DataFrame, key: str, prefer: str) -> DataFrame:
     """Drop the rows whose `key` is null. Of rows with the same key, keep the one with the greatest `prefer`."""
     rows = rows.filter(F.col(key).isNotNull())

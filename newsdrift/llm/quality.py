@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdrift.llm.batches import list_array, owners, run_hashes, small_batches, text_slices, utf8_bytes, word_hashes
+from newsdrift.llm.frames import hash_sample
 from newsdrift.scratch import materialize
 
 _FEATURES = 2**20
@@ -73,7 +74,7 @@ class OrdinalModel:
 def fit_ordinal_model(
     docs: DataFrame, ratings: DataFrame, max_examples: int = 10_000, steps: int = 2500
 ) -> OrdinalModel:
-    """Fit on the whole texts of at most `max_examples` documents, drawn by a hash of their id from those rated.
+    """Fit on the whole texts of at most `max_examples` documents, drawn by hash from those rated.
 
     `ratings` has `doc_id` and a numeric `grade`; a document that is rated several times counts with its lowest
     grade. Null ids and grades, blank texts, ratings of unknown documents and other columns are ignored.
@@ -81,7 +82,7 @@ def fit_ordinal_model(
     """
     rated = ratings.select("doc_id", F.col("grade").cast("double")).dropna()
     rated = rated.groupBy("doc_id").agg(F.min("grade").alias("grade")).join(docs.select("doc_id"), "doc_id", "semi")
-    sample = materialize(rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    sample = hash_sample(materialize(rated), max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

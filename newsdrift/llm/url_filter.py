@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdrift import limits
-from newsdrift.llm.frames import look_up
+from newsdrift.llm.frames import hash_sample, look_up
 from newsdrift.scratch import materialize
 
 _SUFFIXES = ("top_level_domain", "domain", "extension")
@@ -100,8 +100,8 @@ def fit_url_model(labelled: DataFrame, max_examples: int = 100_000, trees: int =
     suffixes = materialize(by_suffix.agg(F.count("*").alias("urls"), F.sum("label").alias("blocked")))
     if share in (0, 1):
         return UrlModel(None, suffixes, share)
-    sample = labelled.orderBy(F.xxhash64("url", "label")).limit(max_examples)
-    examples = _with_features(materialize(sample), suffixes, share, "url").select("url", "label", "features")
+    sample = hash_sample(labelled, max_examples)
+    examples = _with_features(sample, suffixes, share, "url").select("url", "label", "features")
     # A fixed layout makes the trees' own sampling of split points repeatable.
     examples = examples.repartition(_TRAINING_PARTITIONS, "url").sortWithinPartitions("url", "label")
     examples = materialize(examples.drop("url").coalesce(_TRAINING_PARTITIONS))

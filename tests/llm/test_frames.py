@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from newsdrift.llm.frames import connected_components, look_up, number_within, with_group_totals
+from newsdrift.llm.frames import connected_components, hash_sample, look_up, number_within, with_group_totals
 from newsdrift.schemas import LONG, record
 from tests.support import frame, pairs
 
@@ -16,6 +16,12 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     assert pairs(found, "node", "root") == dict.fromkeys(range(101, 160), 100) | dict.fromkeys(range(1, 20), 0)
 
 
+def test_a_sample_has_its_size_and_does_not_depend_on_the_partitioning(spark):
+    samples = [sorted(hash_sample(spark.range(5000, numPartitions=parts), 50).collect()) for parts in (1, 7)]
+    assert samples[0] == samples[1] and len(samples[0]) == 50
+    assert hash_sample(spark.range(30), 50).count() == 30
+
+
 def test_a_hot_key_is_joined_and_numbered_in_many_tasks(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
