@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdrift.llm import maxent
-from newsdrift.llm.batches import list_array, offsets_of, owners, small_batches, text_slices
+from newsdrift.llm.batches import list_array, offsets_of, small_batches
 from newsdrift.scratch import materialize
 
 # No word equals this, because words have no capital A to Z.
@@ -33,7 +33,8 @@ _MAX_FREQUENT_BYTES = 64
 # Changes of weights travel as 8-bit multiples of this, whose sum does not depend on the order of addition.
 _RESOLUTION = 2.0**-5
 _WEIGHT_CHUNKS = 64
-_MIN_SHARDS = 2
+# Beyond the maximum, shards grow longer instead of more numerous, which bounds the work of averaging them.
+_MIN_SHARDS, _MAX_SHARDS = 2, 8192
 
 
 class Vocabulary(NamedTuple):
@@ -57,7 +58,8 @@ class LanguageModel:
     train_tokens: int
     distinct_tokens: int
     vocabulary: Vocabulary
-    context: maxent.MaxEnt
+    shares: list[np.ndarray]
+    weights: np.ndarray
 
 
 def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -83,16 +85,16 @@ def fit_language_model(
     vocabulary, shares = _class_tree(counts, total + 0.5 * (distinct + 1), frequent_tokens)
 
     weights, uses = np.zeros((2**hash_bits, maxent.BRANCHES), np.float16), np.zeros(2**hash_bits, np.int64)
-    shards = max(math.ceil(total / syncs / shard_tokens), _MIN_SHARDS)
+    shards = min(max(math.ceil(total / syncs / shard_tokens), _MIN_SHARDS), _MAX_SHARDS)
     lot, broadcast = F.pmod("draw", F.lit(shards * syncs)), docs.sparkSession.sparkContext.broadcast
     words = broadcast(tuple(vocabulary))
     for group in range(syncs):
-        dealt = docs.filter(lot % syncs == group).withColumn("shard", (lot / syncs).cast("int"))
+        dealt = docs.filter(lot % syncs == group).repartitionById(shards, (lot / syncs).cast("int"))
         state = broadcast((shares, weights, uses))
-        change, used = _mean_change(dealt.repartitionById(shards, "shard"), words, state)
+        change, used = _mean_change(dealt, words, state)
         state.destroy()
         weights, uses = weights + change, uses + used // shards
-    return LanguageModel(counts, total, distinct, vocabulary, maxent.MaxEnt(shares, weights.astype(np.float32)))
+    return LanguageModel(counts, total, distinct, vocabulary, shares, weights)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -102,25 +104,23 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     under the unigram model and the full model; both are 0 if there was no training row. A null text counts as
     empty and has one token. Other columns are ignored.
     """
-    # Trained weights have half precision, so nothing is lost by sending them so.
-    compact = model.context.shares, model.context.weights.astype(np.float16), *model.vocabulary
-    shared = docs.sparkSession.sparkContext.broadcast(compact)
+    shared = docs.sparkSession.sparkContext.broadcast((model.shares, model.weights, *model.vocabulary))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shares, weights, *words = shared.value
-        context, vocabulary = maxent.MaxEnt(shares, weights.astype(np.float32)), Vocabulary(*words)
+        scorer, vocabulary = maxent.Scorer(shares, weights), Vocabulary(*words)
         # Until the join tells otherwise, a rare token counts as unknown.
         logs = np.log10(np.append(vocabulary.counts, 0) + 0.5)
         for batch in small_batches(batches, _BATCH_BYTES):
             tokens, numbers, offsets = vocabulary.encode(batch["text"])
-            gains = context.gains(maxent.context_features(numbers, offsets), vocabulary.leaves[numbers])
+            gains = scorer.gains(maxent.context_features(numbers, offsets), vocabulary.leaves.take(numbers))
             rare = np.flatnonzero(numbers == len(vocabulary.tokens))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_tokens": np.diff(offsets),
-                    "logs": np.bincount(owners(offsets), logs[numbers]),
-                    "gain": np.bincount(owners(offsets), gains) / math.log(10),
+                    "logs": np.add.reduceat(logs.take(numbers), offsets[:-1]),
+                    "gain": np.add.reduceat(gains, offsets[:-1]) / math.log(10),
                     "rare": list_array(tokens.take(rare), np.searchsorted(rare, offsets)),
                 }
             )
@@ -128,7 +128,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     schema = "doc_id long, n_tokens long, logs double, gain double, rare array<string>"
     scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-    seen = scored.select("row", F.explode("rare").alias("token")).join(model.counts, "token").groupBy("row")
+    rare = scored.select("row", F.explode("rare").alias("token"))
+    seen = rare.join(model.counts.hint("shuffle_hash"), "token").groupBy("row")
     # Decimals make the sum independent of the order of addition.
     lift = F.sum(F.log10(2 * F.col("count") + 1).cast("decimal(18, 14)")).cast("double")
     scored = scored.withColumn("rare", F.size("rare")).join(
@@ -147,17 +148,25 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _token_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 4 * _BATCH_BYTES):
+        for batch in small_batches(batches, 8 * _BATCH_BYTES):
             yield pa.record_batch(tokenize(batch["text"])[0].value_counts().flatten(), names=["token", "count"])
 
     counts = docs.select("text").mapInArrow(count, "token string, count long")
     return counts.groupBy("token").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(counts: DataFrame, size: int) -> pa.Table:
+    """A histogram of the counts' magnitudes first rules out the bulk, which would otherwise meet in one task."""
+    magnitude, least, tokens = F.floor(F.log2("count")), 0, 0
+    for least, more in sorted(counts.groupBy(magnitude).agg(F.count("*")).collect(), reverse=True):
+        if (tokens := tokens + more) >= size:
+            break
+    return counts.filter(magnitude >= least).orderBy(F.desc("count"), "token").limit(size).toArrow()
+
+
 def _class_tree(counts: DataFrame, total_mass: float, size: int) -> tuple[Vocabulary, list[np.ndarray]]:
     """Sort the most frequent tokens, and all others together, into the leaves. Also give the branches' shares."""
-    frequent = counts.filter(F.octet_length("token") <= _MAX_FREQUENT_BYTES)
-    frequent = frequent.orderBy(F.desc("count"), "token").limit(size).toArrow()
+    frequent = _most_frequent(counts.filter(F.octet_length("token") <= _MAX_FREQUENT_BYTES), size)
     masses = frequent["count"].to_numpy() + 0.5
     masses = np.append(masses, total_mass - masses.sum())
     order, leaves = np.argsort(-masses, kind="stable"), np.empty(len(masses), np.int64)
@@ -167,23 +176,21 @@ def _class_tree(counts: DataFrame, total_mass: float, size: int) -> tuple[Vocabu
 
 
 def _mean_change(shards: DataFrame, words: Broadcast, state: Broadcast) -> tuple[np.ndarray, np.ndarray]:
-    """Train on each shard by itself. Return the mean change of the weights, and how often all used each row."""
+    """Train on each partition by itself. Return the mean change of the weights, and how often all used each row."""
 
-    def train(shard: pa.Table) -> pa.Table:
-        texts = shard.sort_by("draw")["text"].combine_chunks()
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, (shares, weights, uses) = Vocabulary(*words.value), state.value
-        # Unlike `copy`, `astype` replaces the unpickled dtype, with which `np.add.at` is many times slower.
-        own, own_uses = maxent.MaxEnt(shares, weights.astype(np.float32)), uses.astype(np.int64)
-        for rows in text_slices(texts, _BATCH_BYTES):
-            _, numbers, offsets = vocabulary.encode(texts[rows])
+        learner = maxent.Learner(shares, weights, uses)
+        for batch in small_batches(batches, _BATCH_BYTES):
+            _, numbers, offsets = vocabulary.encode(batch["text"])
             # A batch from one document would pull the weights towards its subject.
             order = np.random.default_rng(0).permutation(len(numbers))
             features = maxent.context_features(numbers, offsets)
-            own.learn(features.take(order, axis=1), vocabulary.leaves[numbers[order]], own_uses)
-        changes = np.rint((own.weights - weights) / _RESOLUTION).clip(-127, 127).astype(np.int8)
-        parts = {"changes": changes, "uses": (own_uses - uses).astype(np.int32)}
+            learner.learn(features.take(order, axis=1), vocabulary.leaves.take(numbers[order]))
+        changes = np.rint((learner.weights - weights) / _RESOLUTION).clip(-127, 127).astype(np.int8)
+        parts = {"changes": changes, "uses": (learner.uses - uses).astype(np.int32)}
         chunks = {name: [chunk.tobytes() for chunk in np.split(part, _WEIGHT_CHUNKS)] for name, part in parts.items()}
-        return pa.table({"chunk": range(_WEIGHT_CHUNKS), **chunks})
+        yield pa.record_batch({"chunk": range(_WEIGHT_CHUNKS), **chunks})
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weighted = used = 0
@@ -196,7 +203,7 @@ def _mean_change(shards: DataFrame, words: Broadcast, state: Broadcast) -> tuple
         yield pa.record_batch({"chunk": batch["chunk"][:1], "changes": [mean.tobytes()], "uses": [used.tobytes()]})
 
     schema = "chunk long, changes binary, uses binary"
-    trained = shards.groupBy("shard").applyInArrow(train, schema)
+    trained = shards.sortWithinPartitions("draw").select("text").mapInArrow(train, schema)
     change, used = map(np.zeros_like, state.value[1:])
     for chunk in trained.groupBy("chunk").applyInArrow(average, schema).collect():
         change.reshape(_WEIGHT_CHUNKS, -1)[chunk.chunk] = np.frombuffer(chunk.changes, np.float16)

@@ -7,7 +7,6 @@ the tree node, so the model's size is fixed. With all weights at zero it is the
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 
@@ -20,6 +19,7 @@ LEAVES = BRANCHES**LEVELS
 FEATURES = ((1,), (1, 2), (2,))
 
 _BATCH_TOKENS = 4096
+_CACHE_LINE_BYTES = 64
 # A row that has been used n times takes steps of _STEP / (n + _PRIOR_USES), which shrinks rare features.
 _STEP, _PRIOR_USES = 12.0, 100.0
 
@@ -54,55 +54,68 @@ def context_features(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return features
 
 
-class _Decision(NamedTuple):
-    """One level's softmax for a batch: the `rows` used, the weights `read` there, and the flat places `taken`."""
+class Scorer:
+    """Applies the `shares` of `branch_shares` and `weights`: one column per branch, and a power of two of rows."""
 
-    rows: np.ndarray
-    read: np.ndarray
-    taken: np.ndarray
-    boosts: np.ndarray
-    odds: np.ndarray
-    totals: np.ndarray
-
-
-class MaxEnt(NamedTuple):
-    """The `shares` of `branch_shares`, and `weights` with one column per branch and a power of two of rows."""
-
-    shares: list[np.ndarray]
-    weights: np.ndarray
+    def __init__(self, shares: list[np.ndarray], weights: np.ndarray) -> None:
+        self._shares, self._factors = shares, _aligned(np.exp(weights, dtype=np.float32))
 
     def gains(self, features: np.ndarray, leaves: np.ndarray) -> np.ndarray:
         """For each token, the natural logarithm of its probability in context over its unigram probability."""
         gains = np.zeros(len(leaves))
-        for batch, decision in self._decisions(features, leaves):
-            gains[batch] += decision.boosts.take(decision.taken) - np.log(decision.totals)
+        for batch, rows, shares, taken in _decisions(self._shares, len(self._factors), features, leaves):
+            boosts = self._factors.take(rows[0], axis=0)
+            for more in rows[1:]:
+                boosts *= self._factors.take(more, axis=0)
+            gains[batch] += np.log(boosts.take(taken) / np.einsum("tb,tb->t", boosts, shares))
         return gains
 
-    def learn(self, features: np.ndarray, leaves: np.ndarray, uses: np.ndarray) -> None:
-        """Take gradient steps on the log-likelihood of these tokens. `uses` counts how often each row was used."""
-        for _, decision in self._decisions(features, leaves):
-            slopes = decision.odds / -decision.totals[:, None]
-            slopes.reshape(-1)[decision.taken] += 1
-            np.add.at(uses, decision.rows.ravel(), 1)
-            steps = slopes * (_STEP / (uses.take(decision.rows) + _PRIOR_USES)).astype(np.float32)[..., None]
-            _add_rows(self.weights, decision.rows.ravel(), decision.read, steps)
-
-    def _decisions(self, features: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, _Decision]]:
-        """Batches of token positions with their softmax, level by level. A node with one branch decides nothing."""
-        ones, last_row = np.ones(BRANCHES, np.float32), len(self.weights) - 1
-        for level, shares in enumerate(self.shares):
-            children = leaves // BRANCHES ** (LEVELS - 1 - level)
-            uncertain = np.flatnonzero(shares.take(children) < 1)
-            for start in range(0, len(uncertain), _BATCH_TOKENS):
-                batch = uncertain[start : start + _BATCH_TOKENS]
-                nodes = children[batch] // BRANCHES
-                rows = (features.take(batch, axis=1).view(np.int64) + (nodes + BRANCHES**level)) & last_row
-                read = self.weights.take(rows, axis=0)
-                boosts = read.sum(axis=0)
-                odds = shares.take(nodes, axis=0)
-                odds *= np.exp(boosts)
-                taken = (np.arange(len(batch)) - nodes) * BRANCHES + children[batch]
-                yield batch, _Decision(rows, read, taken, boosts, odds, odds @ ones)
+
+class Learner:
+    """Improves its own copy of the `weights`. `uses` counts how often each of their rows was used."""
+
+    def __init__(self, shares: list[np.ndarray], weights: np.ndarray, uses: np.ndarray) -> None:
+        # The conversions also replace unpickled dtype objects, with which `np.add.at` is twenty times slower.
+        self._shares = [level.astype(np.float32) for level in shares]
+        self.weights, self.uses = _aligned(weights), uses.astype(np.uint32)
+
+    def learn(self, features: np.ndarray, leaves: np.ndarray) -> None:
+        """Take gradient steps on the log-likelihood of these tokens."""
+        for _, rows, slopes, taken in _decisions(self._shares, len(self.weights), features, leaves):
+            read = self.weights.take(rows, axis=0)
+            slopes *= np.exp(read.sum(axis=0))
+            slopes *= (-1 / np.einsum("tb->t", slopes))[:, None]
+            slopes.reshape(-1)[taken] += 1
+            np.add.at(self.uses, rows.ravel(), np.uint32(1))
+            rates = _STEP / (self.uses.take(rows).astype(np.float32) + _PRIOR_USES)
+            _add_rows(self.weights, rows.ravel(), read, slopes * rates[..., None])
+
+
+def _decisions(
+    shares: list[np.ndarray], n_rows: int, features: np.ndarray, leaves: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The softmaxes to compute, level by level and in batches. A node with a single branch decides nothing.
+
+    A batch gives its tokens' positions, each feature's rows of weights, the branches' shares at each token's node,
+    and the flat places in these shares of the branches taken.
+    """
+    for level, level_shares in enumerate(shares):
+        children = leaves // BRANCHES ** (LEVELS - 1 - level)
+        uncertain = np.flatnonzero(level_shares.take(children) < 1)
+        for start in range(0, len(uncertain), _BATCH_TOKENS):
+            batch = uncertain[start : start + _BATCH_TOKENS]
+            chosen = children.take(batch)
+            nodes = chosen // BRANCHES
+            rows = (features.take(batch, axis=1).view(np.int64) + (nodes + BRANCHES**level)) & (n_rows - 1)
+            yield batch, rows, level_shares.take(nodes, axis=0), (np.arange(len(batch)) - nodes) * BRANCHES + chosen
+
+
+def _aligned(table: np.ndarray) -> np.ndarray:
+    """A single-precision copy in which every row is one cache line, which halves the memory to fetch for it."""
+    space = np.empty(table.size + BRANCHES, np.float32)
+    copy = space[-space.ctypes.data % _CACHE_LINE_BYTES // space.itemsize :][: table.size].reshape(table.shape)
+    copy[:] = table
+    return copy
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, read: np.ndarray, steps: np.ndarray) -> None:

@@ -62,20 +62,21 @@ def test_the_probabilities_of_all_next_tokens_add_up_to_one(model):
     unigram = (model.vocabulary.counts + 0.5) / (model.train_tokens + 0.5 * (model.distinct_tokens + 1))
     for history in ([0, 1], [5, 60]):
         features = maxent.context_features(np.array([*history, 0]), np.array([0, 3]))[:, [2] * len(numbers)]
-        gains = model.context.gains(features, model.vocabulary.leaves)
+        gains = maxent.Scorer(model.shares, model.weights).gains(features, model.vocabulary.leaves)
         assert np.exp(gains) @ np.append(unigram, 1 - unigram.sum()) == pytest.approx(1, abs=1e-5)
 
 
 def test_the_model_does_not_depend_on_the_partitioning(spark, training, model):
     again = fit_language_model(documents(spark, training).repartition(3), **SMALL)
-    assert np.array_equal(again.context.weights, model.context.weights)
+    assert np.array_equal(again.weights, model.weights)
 
 
 def test_odd_rows(spark):
     docs, texts = odd_documents(spark), [row["text"] for row in odd_rows()]
     scores = score_documents(docs, fit_language_model(docs, **SMALL)).collect()
     assert len(scores) == 10 and all(-math.inf < row.score < 0 for row in scores)
-    assert {row.doc_id: row[1:4] for row in scores} == {row["doc_id"]: counted(texts, row["text"]) for row in odd_rows()}
+    expected = {row["doc_id"]: counted(texts, row["text"]) for row in odd_rows()}
+    assert {row.doc_id: row[1:4] for row in scores} == expected
 
 
 def test_no_rows(spark, model):
