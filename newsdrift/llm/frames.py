@@ -1,8 +1,8 @@
-"""Joins, ranks and components that stay balanced when one key holds a large share of the rows."""
+"""Joins, samples and ranks that stay balanced when one key holds a large share of the rows."""
 
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from newsdrift import limits
@@ -24,6 +24,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if small else rows
 
 
+def condensed(rows: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
+    """Materialize rows, to be read by as many tasks as their number calls for, but at least one per core.
+
+    Links and candidates are far fewer than documents, and a shuffle costs much more from many tiny partitions.
+    """
+    counted = Observation()
+    rows = materialize(rows.observe(counted, F.count("*").alias("rows")))
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, counted.get["rows"] // rows_per_task))
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Count materialized rows of a few numbers each, and mark them for broadcast if they are few enough."""
     return F.broadcast(keys) if keys.count() <= limits.MAX_BROADCAST_KEYS else keys
@@ -77,25 +87,6 @@ def number_within(rows: DataFrame, group: str, order: list[str], name: str) -> D
     return shifted.withColumn(name, F.col("_before") + place).drop("_part", "_before")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For links between the ids in two columns: (`node`, `root`), with the smallest id of a component as its root.
-
-    Roots have no row of their own. Each step points both ends of every link at the smallest id that either end
-    knows, which also halves long chains, until only stars are left.
-    """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).filter("node > root")
-    while True:
-        lowest = edges.groupBy("node").agg(F.min("root").alias("above")).withColumnRenamed("node", "root")
-        known = with_group_totals(edges, "node", "root", F.min("root").alias("beside"))
-        known = look_up(known, lowest, "root", "node", "left")
-        steps = materialize(known.select("node", "root", F.least("beside", "above").alias("target")))
-        if steps.filter("target < root").isEmpty():
-            return steps.select("node", "root").distinct()
-        moved = steps.select(F.explode(F.array("node", "root")).alias("node"), F.col("target").alias("root"))
-        edges = moved.filter("node > root").distinct()
-
-
 def _salt(spread_by: str) -> Column:
     return F.pmod(F.hash(spread_by), F.lit(_SALTS))
 

@@ -4,7 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from newsdrift.llm.frames import connected_components, hash_sample, look_up, number_within, with_group_totals
+from newsdrift.llm.components import connected_components
+from newsdrift.llm.frames import hash_sample, look_up, number_within, with_group_totals
 from newsdrift.schemas import LONG, record
 from tests.support import frame, pairs
 
