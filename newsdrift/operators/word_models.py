@@ -21,8 +21,10 @@ from newsdrift.scratch import materialize
 
 TEST_DAYS = 90
 
-# The wording model hashes every word to one of so many weights.
-WORD_FEATURES = 2**18
+# The wording model hashes every word to a weight. A step of its fit costs as much as there are weights, so their
+# number follows the vocabulary; past the maximum, more words share one.
+WEIGHTS_PER_WORD, MAX_WEIGHTS = 4, 2**20
+_MIN_WEIGHTS = 2**10
 
 # The prior spread of a word's weight in log-odds. Returns are noisy, so a word must earn its weight.
 WORD_PRIOR = 0.05
@@ -109,7 +111,9 @@ def predict_from_wording(model: DataFrame, test_days: int = TEST_DAYS) -> DataFr
     if base_rate in (None, 0, 1):
         return test.select(*columns, F.expr(_UNKNOWN).alias("probability"))
 
-    hasher = HashingTF(numFeatures=WORD_FEATURES, binary=True, inputCol="words", outputCol="hashed")
+    n_words = training.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
+    n_weights = min(max(WEIGHTS_PER_WORD * n_words, _MIN_WEIGHTS), MAX_WEIGHTS)
+    hasher = HashingTF(numFeatures=n_weights, binary=True, inputCol="words", outputCol="hashed")
     assembler = VectorAssembler(inputCols=["loud_sentiment", "hashed"], outputCol="features")
 
     def with_features(rows: DataFrame) -> DataFrame:
