@@ -16,7 +16,7 @@ from newsdrift.queries.catalog import all_queries
 from newsdrift.queries.views import tables
 from newsdrift.schemas import ARTICLES, PRICES
 from newsdrift.scratch import shared_folder
-from tests.support import article, bars, frame, pairs, plan_of
+from tests.support import article, bars, frame, pairs, plan_of, write_data_dir
 
 # Queries with the number of times that their plan may hand texts to Python.
 PYTHON_PASSES = {
