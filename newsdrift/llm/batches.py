@@ -34,6 +34,12 @@ def small_batches(
             yield batch[rows]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python processes outlive their tasks, and their allocators hoard it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of sequences with these lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

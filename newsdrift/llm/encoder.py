@@ -15,7 +15,7 @@ from newsdrift.llm.batches import offsets_of
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 2**17
 _SPACE = ord(" ")
 # The first bytes of UTF-8 characters that cannot be white space.
 _STARTS_VISIBLE = (np.arange(256) > _SPACE) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])

@@ -17,7 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsdrift.llm.batches import list_array, owners, run_hashes, small_batches, text_slices, utf8_bytes, word_hashes
+from newsdrift.llm.batches import (
+    list_array,
+    owners,
+    release_memory,
+    run_hashes,
+    small_batches,
+    text_slices,
+    utf8_bytes,
+    word_hashes,
+)
 from newsdrift.llm.frames import hash_sample
 from newsdrift.scratch import materialize
 
@@ -93,7 +102,9 @@ def fit_ordinal_model(
 
     examples = examples.select(F.xxhash64("doc_id", "text").alias("draw"), "grade", "text")
     examples = examples.mapInArrow(featurize, "draw long, grade double, features array<int>, values array<float>")
-    return _fit(examples.filter(F.size("features") > 0).dropDuplicates(["draw"]).toArrow().sort_by("draw"), steps)
+    model = _fit(examples.filter(F.size("features") > 0).dropDuplicates(["draw"]).toArrow().sort_by("draw"), steps)
+    release_memory()
+    return model
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:

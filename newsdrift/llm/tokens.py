@@ -7,13 +7,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from newsdrift.llm.batches import offsets_of, owners, small_batches
+from newsdrift.llm.batches import offsets_of, owners, release_memory, small_batches
 from newsdrift.llm.encoder import Encoder
 from newsdrift.sources import files
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_BATCH_BYTES = 2**22
+_BATCH_BYTES = 2**21
 
 
 def token_pieces(docs: DataFrame, max_length: int, tokenizer_file: str | None = None, end_id: int = 0) -> DataFrame:
@@ -32,6 +32,7 @@ def token_pieces(docs: DataFrame, max_length: int, tokenizer_file: str | None =
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _BATCH_BYTES):
+            release_memory()
             ids, offsets = encoder.encode(batch["text"])
             yield _cut(batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_length)
 
