@@ -23,7 +23,8 @@ from newsdrift.llm.frames import broadcast_if_few
 from newsdrift.llm.simhash import BLOCKS, block_flips, hamming_blocks, window_fingerprints
 from newsdrift.scratch import materialize
 
-MAX_PART_WORDS = 128
+# With longer windows, the generated code would outgrow the largest method that the JVM compiles.
+MAX_PART_WORDS = 80
 
 # Windows start every _STRIDE words, and those longer than _SHORT_WINDOW half as often.
 _STRIDE, _SHORT_WINDOW = 4, 24

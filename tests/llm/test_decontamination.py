@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from newsdrift.llm.decontamination import benchmark_matches, drop_contaminated
+from newsdrift.llm.decontamination import MAX_PART_WORDS, benchmark_matches, drop_contaminated
 from newsdrift.llm.simhash import block_flips, hamming_blocks, window_fingerprints
 from newsdrift.schemas import INT, LONG, record
 from tests.llm.corpus import BENCHMARK, documents, odd_documents, odd_rows, prose, with_clashes
@@ -50,7 +50,7 @@ def test_some_block_finds_every_fingerprint_within_the_radius(spark, radius):
 
 def test_every_copy_is_found_at_its_place_and_nothing_else(spark):
     rng = random.Random(7)
-    items = [prose(rng, length) for length in [*range(5, 41), 59, 128]]
+    items = [prose(rng, length) for length in [*range(5, 41), 59, MAX_PART_WORDS]]
     texts, expected = [], {}
     for item_id, item in enumerate(items):
         for lead in range(9):
