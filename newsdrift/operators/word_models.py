@@ -4,8 +4,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,8 +121,13 @@ def predict_from_wording(model: DataFrame, test_days: int = TEST_DAYS) -> DataFr
 
     # Spark averages the loss, so the penalty is divided by the number of examples.
     regression = LogisticRegression(labelCol="target", standardization=False, regParam=1 / (WORD_PRIOR**2 * n_examples))
-    predicted = regression.fit(with_features(training)).transform(with_features(test))
-    return predicted.select(*columns, F.round(vector_to_array("probability")[1], 8).alias("probability"))
+    fitted = regression.fit(with_features(training))
+    # The fitted model refers to the session, which cannot be sent to tasks once it has observed any metrics.
+    weigher = ElementwiseProduct(scalingVec=fitted.coefficients.toArray(), inputCol="features", outputCol="terms")
+    terms = F.unwrap_udt("terms")["values"]
+    log_odds = F.aggregate(terms, F.lit(fitted.intercept), lambda so_far, term: so_far + term)
+    probability = F.round(1 / (1 + F.exp(-log_odds)), 8).alias("probability")
+    return weigher.transform(with_features(test)).select(*columns, probability)
 
 
 def _word_counter(vocabulary: DataFrame, column: str) -> CountVectorizerModel:
