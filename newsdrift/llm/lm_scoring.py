@@ -5,8 +5,9 @@ Tokens are the runs between ASCII white space, with A to Z in lower case, and on
 `(c + 0.5) / (N + 0.5 * (V + 1))`. Context changes the probability of the token's leaf in the class tree, and the
 tokens of a leaf divide it by their unigram probabilities, so every token of the corpus keeps its own count.
 
-Tasks hold only the most frequent tokens. The rare ones share a leaf and get their counts through a join, in which
-no key can be hot, because a frequent token is not among them.
+A token enters a context as the hash of its own text. Tasks hold only the most frequent tokens; every other token
+finds its leaf through a class chosen by its hash. These rare tokens get their counts through a join, in which no key
+can be hot, because a frequent token is not among them.
 """
 
 import math
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdrift.llm import maxent
-from newsdrift.llm.batches import list_array, offsets_of, small_batches
+from newsdrift.llm.batches import list_array, offsets_of, small_batches, utf8_bytes, word_hashes
 from newsdrift.scratch import materialize
 
 # No word equals this, because words have no capital A to Z.
@@ -30,6 +31,8 @@ END = "END"
 
 _BATCH_BYTES = 2**22
 _MAX_FREQUENT_BYTES = 64
+# The hashed classes grow with the rare tokens, up to a number that keeps the class tree small enough for a task.
+_CLASSES_PER_RARE_TOKEN, _MAX_HASHED_CLASSES = 4, 2**19
 # Changes of weights travel as 8-bit multiples of this, whose sum does not depend on the order of addition.
 _RESOLUTION = 2.0**-5
 _WEIGHT_CHUNKS = 64
@@ -38,16 +41,21 @@ _MIN_SHARDS, _MAX_SHARDS = 2, 8192
 
 
 class Vocabulary(NamedTuple):
-    """The frequent `tokens` with their `counts` and `leaves`. One more leaf at the end serves all other tokens."""
+    """The frequent `tokens` with their `counts`, `hashes` and `leaves`. The leaves of the hashed classes follow."""
 
     tokens: pa.Array
     counts: np.ndarray
+    hashes: np.ndarray
     leaves: np.ndarray
 
-    def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The tokens of the texts, their numbers (`len(self.tokens)` for a rare one) and the texts' offsets."""
-        tokens, offsets = tokenize(texts)
-        return tokens, pc.index_in(tokens, self.tokens).fill_null(len(self.tokens)).to_numpy(), offsets
+    def encode(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens' hashes, and their places in `leaves`, which start at `len(self.tokens)` for rare ones."""
+        size = len(self.tokens)
+        numbers = pc.index_in(tokens, self.tokens).fill_null(size).to_numpy().astype(np.int64)
+        hashes, rare = np.append(self.hashes, np.uint64(0)).take(numbers), np.flatnonzero(numbers == size)
+        hashes[rare] = _token_hashes(tokens.take(rare))
+        numbers[rare] += _hashed_classes(hashes[rare], len(self.leaves) - size)
+        return hashes, numbers
 
 
 @dataclass(frozen=True, eq=False)
@@ -82,7 +90,7 @@ def fit_language_model(
     docs = docs.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
     counts = materialize(_token_counts(docs))
     total, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    vocabulary, shares = _class_tree(counts, total + 0.5 * (distinct + 1), frequent_tokens)
+    vocabulary, shares = _class_tree(counts, distinct, frequent_tokens)
 
     weights, uses = np.zeros((2**hash_bits, maxent.BRANCHES), np.float16), np.zeros(2**hash_bits, np.int64)
     shards = min(max(math.ceil(total / syncs / shard_tokens), _MIN_SHARDS), _MAX_SHARDS)
@@ -112,14 +120,15 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         # Until the join tells otherwise, a rare token counts as unknown.
         logs = np.log10(np.append(vocabulary.counts, 0) + 0.5)
         for batch in small_batches(batches, _BATCH_BYTES):
-            tokens, numbers, offsets = vocabulary.encode(batch["text"])
-            gains = scorer.gains(maxent.context_features(numbers, offsets), vocabulary.leaves.take(numbers))
-            rare = np.flatnonzero(numbers == len(vocabulary.tokens))
+            tokens, offsets = tokenize(batch["text"])
+            hashes, numbers = vocabulary.encode(tokens)
+            gains = scorer.gains(maxent.context_features(hashes, offsets), vocabulary.leaves.take(numbers))
+            rare = np.flatnonzero(numbers >= len(vocabulary.tokens))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_tokens": np.diff(offsets),
-                    "logs": np.add.reduceat(logs.take(numbers), offsets[:-1]),
+                    "logs": np.add.reduceat(logs.take(numbers, mode="clip"), offsets[:-1]),
                     "gain": np.add.reduceat(gains, offsets[:-1]) / math.log(10),
                     "rare": list_array(tokens.take(rare), np.searchsorted(rare, offsets)),
                 }
@@ -146,6 +155,14 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _token_hashes(tokens: pa.Array) -> np.ndarray:
+    return word_hashes(*utf8_bytes(tokens))[0] if len(tokens) else np.empty(0, np.uint64)
+
+
+def _hashed_classes(hashes: np.ndarray, classes: int) -> np.ndarray:
+    return (hashes % np.uint64(classes)).astype(np.int64)
+
+
 def _token_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 8 * _BATCH_BYTES):
@@ -164,14 +181,30 @@ def _most_frequent(counts: DataFrame, size: int) -> pa.Table:
     return counts.filter(magnitude >= least).orderBy(F.desc("count"), "token").limit(size).toArrow()
 
 
-def _class_tree(counts: DataFrame, total_mass: float, size: int) -> tuple[Vocabulary, list[np.ndarray]]:
-    """Sort the most frequent tokens, and all others together, into the leaves. Also give the branches' shares."""
+def _class_masses(rare: DataFrame, classes: int) -> np.ndarray:
+    """The smoothed count of each hashed class. An unseen token may fall into any, so all share its half count."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, column="token"):
+            numbers = _hashed_classes(_token_hashes(batch["token"]), classes)
+            yield pa.record_batch({"number": numbers, "count": batch["count"]})
+
+    placed = rare.mapInArrow(place, "number long, count long")
+    sums = placed.groupBy("number").agg(F.sum(F.col("count") + 0.5).alias("mass")).toArrow()
+    return np.bincount(sums["number"].to_numpy(), sums["mass"].to_numpy(), classes) + 0.5 / classes
+
+
+def _class_tree(counts: DataFrame, distinct: int, size: int) -> tuple[Vocabulary, list[np.ndarray]]:
+    """Sort the most frequent tokens, and the hashed classes of all others, into the leaves of a tree."""
     frequent = _most_frequent(counts.filter(F.octet_length("token") <= _MAX_FREQUENT_BYTES), size)
-    masses = frequent["count"].to_numpy() + 0.5
-    masses = np.append(masses, total_mass - masses.sum())
+    tokens, own_counts = frequent["token"].combine_chunks(), frequent["count"].to_numpy()
+    listed = counts.sparkSession.createDataFrame(pa.table({"token": tokens}), "token string")
+    rare = counts.join(F.broadcast(listed), "token", "left_anti")
+    classes = min(max(_CLASSES_PER_RARE_TOKEN * (distinct - len(tokens)), 1), _MAX_HASHED_CLASSES)
+    masses = np.append(own_counts + 0.5, _class_masses(rare, classes))
     order, leaves = np.argsort(-masses, kind="stable"), np.empty(len(masses), np.int64)
     leaves[order] = maxent.leaves_by_mass(masses[order])
-    vocabulary = Vocabulary(frequent["token"].combine_chunks(), frequent["count"].to_numpy(), leaves)
+    vocabulary = Vocabulary(tokens, own_counts, _token_hashes(tokens), leaves)
     return vocabulary, maxent.branch_shares(np.bincount(leaves, masses, maxent.LEAVES))
 
 
@@ -182,10 +215,11 @@ def _mean_change(shards: DataFrame, words: Broadcast, state: Broadcast) -> tuple
         vocabulary, (shares, weights, uses) = Vocabulary(*words.value), state.value
         learner = maxent.Learner(shares, weights, uses)
         for batch in small_batches(batches, _BATCH_BYTES):
-            _, numbers, offsets = vocabulary.encode(batch["text"])
+            tokens, offsets = tokenize(batch["text"])
+            hashes, numbers = vocabulary.encode(tokens)
             # A batch from one document would pull the weights towards its subject.
             order = np.random.default_rng(0).permutation(len(numbers))
-            features = maxent.context_features(numbers, offsets)
+            features = maxent.context_features(hashes, offsets)
             learner.learn(features.take(order, axis=1), vocabulary.leaves.take(numbers[order]))
         changes = np.rint((learner.weights - weights) / _RESOLUTION).clip(-127, 127).astype(np.int8)
         parts = {"changes": changes, "uses": (learner.uses - uses).astype(np.int32)}

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from newsdrift.llm import maxent
@@ -57,13 +58,29 @@ def test_held_out_texts_gain_from_neighbours_and_from_skipped_words(spark, model
     assert gains[1] > max(gains[2], gains[3]) + 1
 
 
+@pytest.mark.parametrize(("stem", "frequent_tokens"), [("w", 1), ("w" * 70, 60)], ids=["rare", "long"])
+def test_the_order_of_words_outside_the_frequent_ones_is_learned(spark, stem, frequent_tokens):
+    rng = random.Random(24)
+    texts = [" ".join(f"{stem}a{n} {stem}b{n}" for n in rng.choices(range(15), k=25)) for _ in range(300)]
+    fitted = fit_language_model(documents(spark, texts), **SMALL | {"frequent_tokens": frequent_tokens})
+    probes = [f"{stem}{first} {stem}{second}" for first, second in [("a1", "b1"), ("a2", "b1"), ("a1", "b2")]]
+    scores = score_documents(documents(spark, probes), fitted).selectExpr("doc_id", "score - base_score AS gain")
+    gains = pairs(scores, "doc_id", "gain")
+    assert gains[0] > max(gains[1], gains[2]) + 0.5
+
+
 def test_the_probabilities_of_all_next_tokens_add_up_to_one(model):
-    numbers = np.arange(len(model.vocabulary.leaves))
-    unigram = (model.vocabulary.counts + 0.5) / (model.train_tokens + 0.5 * (model.distinct_tokens + 1))
-    for history in ([0, 1], [5, 60]):
-        features = maxent.context_features(np.array([*history, 0]), np.array([0, 3]))[:, [2] * len(numbers)]
-        gains = maxent.Scorer(model.shares, model.weights).gains(features, model.vocabulary.leaves)
-        assert np.exp(gains) @ np.append(unigram, 1 - unigram.sum()) == pytest.approx(1, abs=1e-5)
+    vocabulary, counts = model.vocabulary, model.counts.toArrow()
+    _, seen = vocabulary.encode(counts["token"].combine_chunks())
+    unseen = np.arange(len(vocabulary.tokens), len(vocabulary.leaves))
+    leaves = vocabulary.leaves.take(np.append(seen, unseen))
+    masses = np.append(counts["count"].to_numpy() + 0.5, np.full(len(unseen), 0.5 / len(unseen)))
+    unigram = masses / (model.train_tokens + 0.5 * (model.distinct_tokens + 1))
+    for history in (["a1", "b1"], ["b5", "unseen"]):
+        hashes, _ = vocabulary.encode(pa.array([*history, "next"]))
+        features = maxent.context_features(hashes, np.array([0, 3]))[:, [2] * len(leaves)]
+        gains = maxent.Scorer(model.shares, model.weights).gains(features, leaves)
+        assert np.exp(gains) @ unigram == pytest.approx(1, abs=1e-5)
 
 
 def test_the_model_does_not_depend_on_the_partitioning(spark, training, model):
