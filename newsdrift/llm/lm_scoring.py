@@ -11,7 +11,9 @@ can be hot, because a frequent token is not among them.
 """
 
 import math
+import pickle
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,11 +21,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdrift.llm import maxent
-from newsdrift.llm.batches import list_array, offsets_of, small_batches, utf8_bytes, word_hashes
+from newsdrift.llm.batches import list_array, offsets_of, release_memory, small_batches, utf8_bytes, word_hashes
 from newsdrift.scratch import materialize
 
 # No word equals this, because words have no capital A to Z.
@@ -33,11 +35,14 @@ _BATCH_BYTES = 2**22
 _MAX_FREQUENT_BYTES = 64
 # The hashed classes grow with the rare tokens, up to a number that keeps the class tree small enough for a task.
 _CLASSES_PER_RARE_TOKEN, _MAX_HASHED_CLASSES = 4, 2**19
+# The weights grow with the distinct tokens. At the most they take 64 MB, of which a task holds a few copies.
+_ROWS_PER_TOKEN, _MIN_HASH_BITS, _MAX_HASH_BITS = 16, 18, 20
 # Changes of weights travel as 8-bit multiples of this, whose sum does not depend on the order of addition.
 _RESOLUTION = 2.0**-5
 _WEIGHT_CHUNKS = 64
 # Beyond the maximum, shards grow longer instead of more numerous, which bounds the work of averaging them.
 _MIN_SHARDS, _MAX_SHARDS = 2, 8192
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Vocabulary(NamedTuple):
@@ -66,7 +71,7 @@ class LanguageModel:
     train_tokens: int
     distinct_tokens: int
     vocabulary: Vocabulary
-    shares: list[np.ndarray]
+    tree: list[maxent.Level]
     weights: np.ndarray
 
 
@@ -78,31 +83,39 @@ def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def fit_language_model(
-    docs: DataFrame, frequent_tokens: int = 2**17, hash_bits: int = 18, syncs: int = 3, shard_tokens: int = 2_000_000
+    docs: DataFrame,
+    frequent_tokens: int = 2**17,
+    hash_bits: int | None = None,
+    syncs: int = 3,
+    shard_tokens: int = 2_000_000,
 ) -> LanguageModel:
     """Learn from the whole `text` of every row, repeated or not, in one pass of gradient steps.
 
     The rows are dealt by a hash of id and text into shards of about `shard_tokens`, and these into `syncs` groups.
     The shards of a group each take their steps from the same weights, and their changes are then averaged by how
     often each used a weight (McDonald, Hall and Mann, 2010). The model does not depend on the partitioning. It has
-    `2 ** hash_bits` rows of weights, and tasks hold `frequent_tokens` tokens. Other columns are ignored.
+    `2 ** hash_bits` rows of weights, by default from 2 ** 18 to 2 ** 20 according to the number of distinct tokens,
+    and tasks hold `frequent_tokens` tokens. Other columns are ignored.
     """
     docs = docs.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
     counts = materialize(_token_counts(docs))
     total, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    vocabulary, shares = _class_tree(counts, distinct, frequent_tokens)
+    vocabulary, tree = _class_tree(counts, distinct, frequent_tokens)
+    if hash_bits is None:
+        hash_bits = min(max((_ROWS_PER_TOKEN * distinct).bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
 
     weights, uses = np.zeros((2**hash_bits, maxent.BRANCHES), np.float16), np.zeros(2**hash_bits, np.int64)
     shards = min(max(math.ceil(total / syncs / shard_tokens), _MIN_SHARDS), _MAX_SHARDS)
-    lot, broadcast = F.pmod("draw", F.lit(shards * syncs)), docs.sparkSession.sparkContext.broadcast
-    words = broadcast(tuple(vocabulary))
+    lot, spark = F.pmod("draw", F.lit(shards * syncs)), docs.sparkSession
+    words = _send(spark, tree, *vocabulary)
     for group in range(syncs):
         dealt = docs.filter(lot % syncs == group).repartitionById(shards, (lot / syncs).cast("int"))
-        state = broadcast((shares, weights, uses))
-        change, used = _mean_change(dealt, words, state)
+        state = _send(spark, weights, uses)
+        with _short_lived_shuffles(spark):
+            _add_mean_change(dealt, shards, words, state, weights, uses)
         state.destroy()
-        weights, uses = weights + change, uses + used // shards
-    return LanguageModel(counts, total, distinct, vocabulary, shares, weights)
+    words.destroy()
+    return LanguageModel(counts, total, distinct, vocabulary, tree, weights)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -112,11 +125,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     under the unigram model and the full model; both are 0 if there was no training row. A null text counts as
     empty and has one token. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.shares, model.weights, *model.vocabulary))
+    shared = _send(docs.sparkSession, model.tree, model.weights, *model.vocabulary)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shares, weights, *words = shared.value
-        scorer, vocabulary = maxent.Scorer(shares, weights), Vocabulary(*words)
+        tree, weights, *words = _received(shared)
+        scorer, vocabulary = maxent.Scorer(tree, weights), Vocabulary(*words)
         # Until the join tells otherwise, a rare token counts as unknown.
         logs = np.log10(np.append(vocabulary.counts, 0) + 0.5)
         for batch in small_batches(batches, _BATCH_BYTES):
@@ -155,6 +168,32 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _send(spark: SparkSession, *values: object) -> Broadcast:
+    """Broadcast the values compressed, because every executor keeps a file of what it was sent."""
+    release_memory()
+    packed = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(packed, "zstd") as stream:
+        pickle.dump(values, stream, pickle.HIGHEST_PROTOCOL)
+    return spark.sparkContext.broadcast(packed.getvalue())
+
+
+def _received(sent: Broadcast) -> tuple:
+    release_memory()
+    with pa.CompressedInputStream(pa.BufferReader(sent.value), "zstd") as stream:
+        return pickle.load(stream)
+
+
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of a query when it ends, instead of at some later garbage collection."""
+    previous = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, previous)
+
+
 def _token_hashes(tokens: pa.Array) -> np.ndarray:
     return word_hashes(*utf8_bytes(tokens))[0] if len(tokens) else np.empty(0, np.uint64)
 
@@ -194,7 +233,7 @@ def _class_masses(rare: DataFrame, classes: int) -> np.ndarray:
     return np.bincount(sums["number"].to_numpy(), sums["mass"].to_numpy(), classes) + 0.5 / classes
 
 
-def _class_tree(counts: DataFrame, distinct: int, size: int) -> tuple[Vocabulary, list[np.ndarray]]:
+def _class_tree(counts: DataFrame, distinct: int, size: int) -> tuple[Vocabulary, list[maxent.Level]]:
     """Sort the most frequent tokens, and the hashed classes of all others, into the leaves of a tree."""
     frequent = _most_frequent(counts.filter(F.octet_length("token") <= _MAX_FREQUENT_BYTES), size)
     tokens, own_counts = frequent["token"].combine_chunks(), frequent["count"].to_numpy()
@@ -203,17 +242,19 @@ def _class_tree(counts: DataFrame, distinct: int, size: int) -> tuple[Vocabulary
     classes = min(max(_CLASSES_PER_RARE_TOKEN * (distinct - len(tokens)), 1), _MAX_HASHED_CLASSES)
     masses = np.append(own_counts + 0.5, _class_masses(rare, classes))
     order, leaves = np.argsort(-masses, kind="stable"), np.empty(len(masses), np.int64)
-    leaves[order] = maxent.leaves_by_mass(masses[order])
+    leaves[order] = np.arange(len(masses))
     vocabulary = Vocabulary(tokens, own_counts, _token_hashes(tokens), leaves)
-    return vocabulary, maxent.branch_shares(np.bincount(leaves, masses, maxent.LEAVES))
+    return vocabulary, maxent.class_tree(masses[order])
 
 
-def _mean_change(shards: DataFrame, words: Broadcast, state: Broadcast) -> tuple[np.ndarray, np.ndarray]:
-    """Train on each partition by itself. Return the mean change of the weights, and how often all used each row."""
+def _add_mean_change(
+    shards: DataFrame, n_shards: int, words: Broadcast, state: Broadcast, all_weights: np.ndarray, all_uses: np.ndarray
+) -> None:
+    """Train on each partition by itself. Add the mean change to `all_weights`, and the mean uses to `all_uses`."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, (shares, weights, uses) = Vocabulary(*words.value), state.value
-        learner = maxent.Learner(shares, weights, uses)
+        (tree, *listed), (weights, uses) = _received(words), _received(state)
+        learner, vocabulary = maxent.Learner(tree, weights, uses), Vocabulary(*listed)
         for batch in small_batches(batches, _BATCH_BYTES):
             tokens, offsets = tokenize(batch["text"])
             hashes, numbers = vocabulary.encode(tokens)
@@ -221,7 +262,10 @@ def _mean_change(shards: DataFrame, words: Broadcast, state: Broadcast) -> tuple
             order = np.random.default_rng(0).permutation(len(numbers))
             features = maxent.context_features(hashes, offsets)
             learner.learn(features.take(order, axis=1), vocabulary.leaves.take(numbers[order]))
-        changes = np.rint((learner.weights - weights) / _RESOLUTION).clip(-127, 127).astype(np.int8)
+        changes = learner.weights
+        changes -= weights
+        changes /= _RESOLUTION
+        changes = np.rint(changes, out=changes).clip(-127, 127, out=changes).astype(np.int8)
         parts = {"changes": changes, "uses": (learner.uses - uses).astype(np.int32)}
         chunks = {name: [chunk.tobytes() for chunk in np.split(part, _WEIGHT_CHUNKS)] for name, part in parts.items()}
         yield pa.record_batch({"chunk": range(_WEIGHT_CHUNKS), **chunks})
@@ -238,8 +282,6 @@ def _mean_change(shards: DataFrame, words: Broadcast, state: Broadcast) -> tuple
 
     schema = "chunk long, changes binary, uses binary"
     trained = shards.sortWithinPartitions("draw").select("text").mapInArrow(train, schema)
-    change, used = map(np.zeros_like, state.value[1:])
     for chunk in trained.groupBy("chunk").applyInArrow(average, schema).collect():
-        change.reshape(_WEIGHT_CHUNKS, -1)[chunk.chunk] = np.frombuffer(chunk.changes, np.float16)
-        used.reshape(_WEIGHT_CHUNKS, -1)[chunk.chunk] = np.frombuffer(chunk.uses, np.int64)
-    return change, used
+        all_weights.reshape(_WEIGHT_CHUNKS, -1)[chunk.chunk] += np.frombuffer(chunk.changes, np.float16)
+        all_uses.reshape(_WEIGHT_CHUNKS, -1)[chunk.chunk] += np.frombuffer(chunk.uses, np.int64) // n_shards

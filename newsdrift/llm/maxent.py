@@ -1,19 +1,20 @@
 """The arithmetic of a hashed maximum-entropy language model (Goodman, 2001; Mikolov et al., 2011).
 
-Tokens are sorted into a tree of frequency classes. The probability of a token's leaf is a product of one small
-softmax per level: the class, the class within it, and so on. Each softmax adds, to the logarithm of the branches'
-shares of the corpus, one row of weights per feature of the context. The row is found by hashing the feature with
-the tree node, so the model's size is fixed. With all weights at zero it is the unigram model.
+Tokens are sorted into a tree of frequency classes, which is as deep as their number requires. The probability of a
+token's leaf is a product of one small softmax per level: the class, the class within it, and so on down to the word
+within its class. Each softmax adds, to the logarithm of the branches' shares of the corpus, one row of weights per
+feature of the context. The row is found by hashing the feature with the tree node, so the table does not grow during
+training. With all weights at zero it is the unigram model.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 from newsdrift.llm.batches import chain, mix, owners
 
-BRANCHES, LEVELS = 16, 3
-LEAVES = BRANCHES**LEVELS
+BRANCHES = 16
 
 # The places before a token that each feature reads: a bigram, a trigram and a bigram that skips one word.
 FEATURES = ((1,), (1, 2), (2,))
@@ -24,22 +25,33 @@ _CACHE_LINE_BYTES = 64
 _STEP, _PRIOR_USES = 12.0, 100.0
 
 
-def leaves_by_mass(masses: np.ndarray, levels: int = LEVELS) -> np.ndarray:
-    """The leaf of each of these falling masses. Each branch takes an equal share of the mass that is left."""
-    leaves, start = np.zeros(len(masses), np.int64), 0
-    for branch in range(BRANCHES if levels else 0):
-        if start < len(masses):
-            running = np.cumsum(masses[start:])
-            end = start + max(np.searchsorted(running, running[-1] / (BRANCHES - branch), "right"), 1)
-            leaves[start:end] = branch * BRANCHES ** (levels - 1) + leaves_by_mass(masses[start:end], levels - 1)
-            start = end
-    return leaves
+class Level(NamedTuple):
+    """The `shares` of each node's mass in its branches, and for each leaf the flat place there of its branch.
 
+    `children` is -1 for a leaf that a higher level has already set apart.
+    """
 
-def branch_shares(leaf_masses: np.ndarray) -> list[np.ndarray]:
-    """For each level and each of its nodes, the share of the node's mass that lies in each branch."""
-    masses = [leaf_masses.reshape(BRANCHES**level, BRANCHES, -1).sum(axis=2) for level in range(LEVELS)]
-    return [(mass / mass.sum(axis=1, keepdims=True).clip(1e-9)).astype(np.float32) for mass in masses]
+    shares: np.ndarray
+    children: np.ndarray
+
+
+def class_tree(masses: np.ndarray) -> list[Level]:
+    """A tree with one leaf for each of these falling masses. Each branch takes an equal share of what is left."""
+    # Leaves of almost no mass would make the tree deep for nothing, so they are placed as if they had one count.
+    running, exact = np.append(0, np.cumsum(masses.clip(1))), np.append(0, np.cumsum(masses))
+    tree, starts, ends, undecided = [], np.array([0]), np.array([len(masses)]), np.arange(len(masses))
+    while len(starts):
+        edges = [starts]
+        for left in range(BRANCHES, 1, -1):
+            goal = running[edges[-1]] + (running[ends] - running[edges[-1]]) / left
+            edges.append(np.minimum(np.maximum(np.searchsorted(running, goal, "right") - 1, edges[-1] + 1), ends))
+        edges = np.stack([*edges, ends], axis=1)
+        mass, sizes, children = np.diff(exact[edges]), np.diff(edges).ravel(), np.full(len(masses), -1, np.int32)
+        children[undecided] = np.repeat(np.arange(len(sizes)), sizes)
+        tree.append(Level((mass / mass.sum(axis=1, keepdims=True)).astype(np.float32), children))
+        starts, ends = edges[:, :-1].ravel()[sizes > 1], edges[:, 1:].ravel()[sizes > 1]
+        undecided = undecided[np.repeat(sizes > 1, sizes)]
+    return tree
 
 
 def context_features(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -55,15 +67,15 @@ def context_features(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class Scorer:
-    """Applies the `shares` of `branch_shares` and `weights`: one column per branch, and a power of two of rows."""
+    """Applies a `class_tree` and `weights`: one column per branch, and a power of two of rows."""
 
-    def __init__(self, shares: list[np.ndarray], weights: np.ndarray) -> None:
-        self._shares, self._factors = shares, _aligned(np.exp(weights, dtype=np.float32))
+    def __init__(self, tree: list[Level], weights: np.ndarray) -> None:
+        self._tree, self._factors = tree, _aligned(np.exp(weights, dtype=np.float32))
 
     def gains(self, features: np.ndarray, leaves: np.ndarray) -> np.ndarray:
         """For each token, the natural logarithm of its probability in context over its unigram probability."""
         gains = np.zeros(len(leaves))
-        for batch, rows, shares, taken in _decisions(self._shares, len(self._factors), features, leaves):
+        for batch, rows, shares, taken in _decisions(self._tree, len(self._factors), features, leaves):
             boosts = self._factors.take(rows[0], axis=0)
             for more in rows[1:]:
                 boosts *= self._factors.take(more, axis=0)
@@ -74,14 +86,14 @@ class Scorer:
 class Learner:
     """Improves its own copy of the `weights`. `uses` counts how often each of their rows was used."""
 
-    def __init__(self, shares: list[np.ndarray], weights: np.ndarray, uses: np.ndarray) -> None:
+    def __init__(self, tree: list[Level], weights: np.ndarray, uses: np.ndarray) -> None:
         # The conversions also replace unpickled dtype objects, with which `np.add.at` is twenty times slower.
-        self._shares = [level.astype(np.float32) for level in shares]
+        self._tree = [Level(shares.astype(np.float32), children) for shares, children in tree]
         self.weights, self.uses = _aligned(weights), uses.astype(np.uint32)
 
     def learn(self, features: np.ndarray, leaves: np.ndarray) -> None:
         """Take gradient steps on the log-likelihood of these tokens."""
-        for _, rows, slopes, taken in _decisions(self._shares, len(self.weights), features, leaves):
+        for _, rows, slopes, taken in _decisions(self._tree, len(self.weights), features, leaves):
             read = self.weights.take(rows, axis=0)
             slopes *= np.exp(read.sum(axis=0))
             slopes *= (-1 / np.einsum("tb->t", slopes))[:, None]
@@ -92,19 +104,19 @@ class Learner:
 
 
 def _decisions(
-    shares: list[np.ndarray], n_rows: int, features: np.ndarray, leaves: np.ndarray
+    tree: list[Level], n_rows: int, features: np.ndarray, leaves: np.ndarray
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """The softmaxes to compute, level by level and in batches. A node with a single branch decides nothing.
+    """The softmaxes to compute, level by level and in batches. A token takes part until it reaches its leaf.
 
     A batch gives its tokens' positions, each feature's rows of weights, the branches' shares at each token's node,
     and the flat places in these shares of the branches taken.
     """
-    for level, level_shares in enumerate(shares):
-        children = leaves // BRANCHES ** (LEVELS - 1 - level)
-        uncertain = np.flatnonzero(level_shares.take(children) < 1)
+    for level, (level_shares, leaf_children) in enumerate(tree):
+        children = leaf_children.take(leaves)
+        uncertain = np.flatnonzero(children >= 0)
         for start in range(0, len(uncertain), _BATCH_TOKENS):
             batch = uncertain[start : start + _BATCH_TOKENS]
-            chosen = children.take(batch)
+            chosen = children.take(batch).astype(np.int64)
             nodes = chosen // BRANCHES
             rows = (features.take(batch, axis=1).view(np.int64) + (nodes + BRANCHES**level)) & (n_rows - 1)
             yield batch, rows, level_shares.take(nodes, axis=0), (np.arange(len(batch)) - nodes) * BRANCHES + chosen

@@ -79,10 +79,26 @@ def test_the_probabilities_of_all_next_tokens_add_up_to_one(model):
     for history in (["a1", "b1"], ["b5", "unseen"]):
         hashes, _ = vocabulary.encode(pa.array([*history, "next"]))
         features = maxent.context_features(hashes, np.array([0, 3]))[:, [2] * len(leaves)]
-        gains = maxent.Scorer(model.shares, model.weights).gains(features, leaves)
+        gains = maxent.Scorer(model.tree, model.weights).gains(features, leaves)
         assert np.exp(gains) @ unigram == pytest.approx(1, abs=1e-5)
 
 
+def test_context_chooses_between_neighbouring_words_of_a_large_vocabulary():
+    tree = maxent.class_tree(1e6 / np.arange(1, 100_001))
+    leaves = np.tile([99_998, 99_999], 100)
+    features = maxent.context_features(leaves, np.array([0, len(leaves)]))
+    learner = maxent.Learner(tree, np.zeros((2**14, maxent.BRANCHES)), np.zeros(2**14))
+    learner.learn(features, leaves)
+    scorer = maxent.Scorer(tree, learner.weights)
+    assert (scorer.gains(features, leaves) > scorer.gains(features, leaves[::-1]) + 1)[2:].all()
+
+
+def test_the_leaves_and_weights_grow_with_the_vocabulary(spark):
+    fitted = fit_language_model(documents(spark, [" ".join(f"w{n}" for n in range(20_000))]), syncs=1)
+    assert len(np.unique(fitted.vocabulary.leaves)) > 20_000
+    assert len(fitted.weights) == 2**19
+
+
 def test_the_model_does_not_depend_on_the_partitioning(spark, training, model):
     again = fit_language_model(documents(spark, training).repartition(3), **SMALL)
     assert np.array_equal(again.weights, model.weights)
