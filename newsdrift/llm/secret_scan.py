@@ -28,13 +28,14 @@ _MIN_ASSIGNED = 6
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"(?<![\w-])(e[wy][\w-]{14,})\.([\w-]*)\.([\w-]{43,})", re.ASCII)
+# The shortest secret, "token=" and its value, has 12 bytes: 16 digits in base64 and 24 in hexadecimal.
+_SINGLE_RUN = r"[A-Za-z0-9+/_-]{16,}"
 # Whatever the scan can report contains a match of this, and Arrow rules out the other texts much faster.
-_ANY_CANDIDATE = "|".join(
-    [_ASSIGN.pattern, _ACCESS.pattern, _HEX.pattern, r"[A-Za-z0-9+/_-]{32}", r"([0-9A-Fa-f]{2}:){8}"]
-)
+_ANY_CANDIDATE = "|".join([_ASSIGN.pattern, _ACCESS.pattern, _HEX.pattern, _SINGLE_RUN, r"([0-9A-Fa-f]{2}:){8}"])
 # A line break, plain or escaped as in JSON, with any indentation.
 _BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
 _LINE = r"[\w+/-]{32,}"
+_LAST_LINE = r"[\w+/]+(?:-[\w+/]+)*"
 _DECODING_DEPTH = 2
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
@@ -58,13 +59,15 @@ class _Encoding(NamedTuple):
 
 _ENCODINGS = (
     _Encoding(
-        run=re.compile(rf"(?<!\\){_LINE}(?:(?:{_BREAK}| ){_LINE})*(?:(?:{_BREAK}| )[\w+/]+)?=*", re.ASCII),
+        run=re.compile(
+            rf"(?<!\\)(?:{_LINE}(?:(?:{_BREAK}| ){_LINE})*(?:(?:{_BREAK}| ){_LAST_LINE})?|{_SINGLE_RUN})=*", re.ASCII
+        ),
         digits=re.compile(r"(?<!\\)[\w+/=-]+", re.ASCII),
         bits=6,
         decode=decode_base64,
     ),
     _Encoding(
-        run=re.compile(rf"(?:[0-9A-Fa-f]{{32}}|(?:[0-9A-Fa-f]{{2}}:){{8}})(?:(?:{_BREAK})?[0-9A-Fa-f]{{2}}:?)*"),
+        run=re.compile(rf"(?:[0-9A-Fa-f]{{24}}|(?:[0-9A-Fa-f]{{2}}:){{8}})(?:(?:{_BREAK})?[0-9A-Fa-f]{{2}}:?)*"),
         digits=re.compile(r"[0-9A-Fa-f]+"),
         bits=4,
         decode=bytes.fromhex,
@@ -128,7 +131,8 @@ def redact(text: str) -> str:
 def _confirmed(run: re.Match, encoding: _Encoding, depth: int) -> list[Span]:
     """The keys that start on any line of a run, or else the whole run if it decodes to text that holds a secret.
 
-    A key ends where its own lengths say, since the lines around it may be other text that only looks encoded.
+    A key ends where its own lengths say, since the lines around it may be other text that only looks encoded. For the
+    same reason, the last line is also tried by itself.
     """
     groups = list(encoding.digits.finditer(run.string, *run.span()))
     digits, edges = "".join(group[0] for group in groups), [0, *accumulate(len(group[0]) for group in groups)]
@@ -139,5 +143,13 @@ def _confirmed(run: re.Match, encoding: _Encoding, depth: int) -> list[Span]:
                 kind, size = key
                 last = bisect_left(edges, start + 8 * size / encoding.bits) - 1
                 spans.append(Span(kind, group.start(), groups[last].end()))
-    hidden = () if spans else find_secrets(encoding.decode(digits).decode("latin-1"), depth - 1)
-    return [Span("encoded", *run.span())] if any(span.kind != "hex" for span in hidden) else spans
+    if not spans and _holds_secret(encoding.decode(digits), depth):
+        return [Span("encoded", *run.span())]
+    is_apart = len(groups) > 1 and not (spans and groups[-1].start() < spans[-1].end)
+    if is_apart and _holds_secret(encoding.decode(groups[-1][0]), depth):
+        spans.append(Span("encoded", *groups[-1].span()))
+    return spans
+
+
+def _holds_secret(decoded: bytes, depth: int) -> bool:
+    return any(span.kind != "hex" for span in find_secrets(decoded.decode("latin-1"), depth - 1))

@@ -90,6 +90,17 @@ def test_signed_tokens_and_encoded_secrets():
     assert find_secrets(f"data: {wrapped}") == [("encoded", 6, 6 + len(wrapped))]
 
 
+def test_the_shortest_secrets_are_found_when_encoded(spark):
+    secrets = [b"token=sixsix", b"password=hunter22", b"AKIA" + b"A" * 16]
+    runs = [*map(b64, secrets), secrets[0].hex().upper()]
+    cases = [(lead, run) for lead in ("see", "internationalization", "x" * 33) for run in runs]
+    texts = [f"{lead} {run} here" for lead, run in cases]
+    for text, (lead, run) in zip(texts, cases):
+        assert find_secrets(text) == [("encoded", len(lead) + 1, len(lead) + 1 + len(run))]
+    redacted = pairs(redact_documents(documents(spark, texts)), "doc_id", "text")
+    assert redacted == {number: f"{lead} [REDACTED] here" for number, (lead, _) in enumerate(cases)}
+
+
 def test_look_alikes_are_left_alone():
     public_key = der(0x30, ALGORITHM, der(3, noise(33)))
     wrong_inner_length = KEYS["pkcs8_key"].replace(ALGORITHM, b"\x30\x06" + ALGORITHM[2:])
