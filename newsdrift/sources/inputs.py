@@ -20,6 +20,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_QUOTED_VALUE = r'(?<![^,])(?:"[^"]*+")++(?![^,])'
 
 
 def read_input(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -29,13 +30,13 @@ def read_input(spark: SparkSession, location: str, schema: StructType) -> DataFr
 
 
 def read_export(spark: SparkSession, location: str, schema: StructType, required: Iterable[str]) -> DataFrame:
-    """Rows that another system exported as Parquet or as a `.csv` file, converted to a declared schema.
+    """Rows that another system exported as Parquet, a `.csv` file or a folder of them, converted to a declared schema.
 
     Columns are matched by name. A value that cannot be converted, such as an unreadable time, becomes null,
-    and so does a missing column unless it is `required`.
+    and so does a missing column unless it is `required`. The CSV files of a folder must have the same header.
+    Tasks share a CSV file, unless a value holds a line break; such an export is best given as many files.
     """
-    is_csv = location.endswith(".csv")
-    rows = spark.read.options(**CSV_OPTIONS).csv(location) if is_csv else _read_written(spark, location)
+    rows = _read_csv(spark, location) if _is_csv(spark, location) else _read_written(spark, location)
     _require_columns(rows, location, required)
     found = {name: utc_time_of(name) if kind == "timestamp" else F.col(name) for name, kind in rows.dtypes}
     return rows.select(*(found.get(to.name, F.lit(None)).try_cast(to.dataType).alias(to.name) for to in schema))
@@ -75,6 +76,20 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_input(spark, table_location(spark, data_dir, name), TABLES[name])
 
 
+def _is_csv(spark: SparkSession, location: str) -> bool:
+    def holds(suffix: str) -> bool:
+        return bool(files.names_matching(spark, f"{location}/*{suffix}"))
+
+    return location.endswith(".csv") or (holds(".csv") and not holds(".parquet"))
+
+
+def _read_csv(spark: SparkSession, location: str) -> DataFrame:
+    """Split the files at line breaks if every quote belongs to a value that ends on its own line."""
+    open_lines = spark.read.text(location).filter(F.regexp_replace("value", _QUOTED_VALUE, "").contains('"'))
+    options = CSV_OPTIONS | {"multiLine": not open_lines.isEmpty(), "enforceSchema": files.is_file(spark, location)}
+    return spark.read.options(**options).csv(location)
+
+
 def _read_written(spark: SparkSession, location: str) -> DataFrame:
     return Table(spark, location).read()
 

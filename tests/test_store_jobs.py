@@ -12,7 +12,7 @@ from newsdrift.plans.refresh import refresh, refresh_stages
 from newsdrift.queries.store import compact_store
 from newsdrift.schemas import PRICES, STRING, record
 from newsdrift.sources.config import read_feeds, read_universe
-from newsdrift.sources.inputs import read_dataset
+from newsdrift.sources.inputs import read_dataset, read_export
 from newsdrift.sources.store import article_table, price_table
 from tests.support import (
     article,
@@ -65,6 +65,29 @@ def test_a_store_is_created_from_exports_that_hold_their_values_as_text(spark, t
     assert rows_of(price_table(spark, store).read()) == bars({"2024-01-02": 1.5})
 
 
+@pytest.mark.parametrize(("title", "is_split"), [('One, "line"', True), ('Two,\n"lines"', False)])
+def test_tasks_share_a_csv_export_unless_a_value_holds_a_line_break(spark, tmp_path, configure, title, is_split):
+    configure("spark.sql.files.maxPartitionBytes", 1024)
+    quoted = title.replace('"', '""')
+    (tmp_path / "export.csv").write_text("id,title\n" + "".join(f'{n},"{quoted}"\n' for n in range(200)))
+    rows = read_export(spark, f"{tmp_path}/export.csv", record(id=STRING, title=STRING), ["id"])
+    assert sorted(map(tuple, rows.collect())) == sorted((str(n), title) for n in range(200))
+    assert (rows.rdd.getNumPartitions() > 1) == is_split
+
+
+def test_a_store_is_created_from_a_folder_of_csv_parts_with_one_header(spark, tmp_path):
+    (parts := tmp_path / "export").mkdir()
+    for n in range(3):
+        (parts / f"part-{n}.csv").write_text(f'url,id,source,title\nu{n},{n},Wire,"Two\nlines"\n')
+    assert create_store(spark, f"{tmp_path}/store", str(parts)) == {"articles": 3, "prices": 0}
+    stored = article_table(spark, f"{tmp_path}/store").read()
+    assert pairs(stored, "id", "title") == dict.fromkeys(range(3), "Two\nlines")
+
+    (parts / "part-3.csv").write_text("url,id,title,source\nu3,3,Swapped,Wire\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|CSV header"):
+        read_export(spark, str(parts), stored.schema, ["id"]).collect()
+
+
 def test_corrections_change_only_their_own_column(spark, tmp_path):
     stored = [article(1, "B, A", title="One", text="Body"), article(2, None, None, author="Ana"), article(3, "")]
     fixes = [{"fix_id": 1, "article_id": 2, "entered_at": at("2024-02-01"), "new_time": "2024-01-01"}]
