@@ -5,8 +5,9 @@ Words are runs of letters and digits, in any case.
 1. Windows of the items' sizes slide over every document, a few words at a time. An item's window is a few words
    shorter than the item and is indexed at every offset, so one of them lines up wherever a copy starts.
 2. An equi-join on the blocks of the fingerprints finds every window within the Hamming radius of an item's.
-3. The item is compared with as many words at that place, by the exact weighted Jaccard similarity of their
-   shingles. A shingle weighs its length in characters each time it occurs, so short common words count less.
+3. The item is compared with the passage at that place and a few words on either side. The similarity is the exact
+   weighted share of the item's shingles that these words contain. A shingle weighs its length in characters each
+   time it occurs, so short common words count less.
 
 The index is broadcast, so the search happens during the scan and only candidates are shuffled. A benchmark that is
 too large for that is searched in batches.
@@ -28,6 +29,8 @@ MAX_PART_WORDS = 80
 
 # Windows start every _STRIDE words, and those longer than _SHORT_WINDOW half as often.
 _STRIDE, _SHORT_WINDOW = 4, 24
+# Inserted words push the ends of a copy beyond the item's length.
+_MARGIN_WORDS = 8
 _MAX_BATCH_BYTES = 64 * 2**20
 _PLACE = {"first_word": "int", "n_words": "int", "distance": "int", "similarity": "double"}
 
@@ -48,14 +51,14 @@ class SimHashSearch:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: SimHashSearch = SimHashSearch()) -> DataFrame:
     """One row for each `doc_id` and each `item_id` of `benchmark` (item_id, text) that the document contains.
 
-    The row tells the most similar place, the earliest of equals: `first_word` (from 0), `n_words`, the Hamming
-    `distance` and the `similarity`. A copy with the same words is always found. An item of more than
-    `MAX_PART_WORDS` words is searched in equal parts, any of which is a match. Null texts and texts shorter than a
-    shingle match nothing. Documents are searched whole. Rows with the same id, null included, are reported
+    The row tells the most similar place, of equals the best aligned and then the earliest: `first_word` (from 0),
+    `n_words`, the Hamming `distance` and the `similarity`. A copy with the same words is always found. An item of
+    more than `MAX_PART_WORDS` words is searched in equal parts, any of which is a match. Null texts and texts shorter
+    than a shingle match nothing. Documents are searched whole. Rows with the same id, null included, are reported
     together. Other columns are ignored.
     """
     matches = _matches(docs.select("doc_id", "text"), benchmark, search)
-    best = F.min_by(F.struct(*_PLACE), F.struct(-F.col("similarity"), *_PLACE))
+    best = F.min_by(F.struct(*_PLACE), F.struct(-F.col("similarity"), -F.col("alignment"), *_PLACE))
     return matches.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
@@ -78,7 +81,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: SimHashSearch) -> Da
             chosen = parts.filter((F.col("stride") == stride) & (F.pmod(F.hash("part"), F.lit(batches)) == batch))
             matches = _verified(_candidates(docs, chosen, stride, sorted(sizes), search.radius), chosen, search)
             found.append(matches if batches == 1 else materialize(matches))
-    nothing = [F.lit(None).cast(kind).alias(name) for name, kind in ({"item_id": "long"} | _PLACE).items()]
+    kinds = {"item_id": "long", "alignment": "double"} | _PLACE
+    nothing = [F.lit(None).cast(kind).alias(name) for name, kind in kinds.items()]
     return reduce(DataFrame.unionByName, found, docs.select("doc_id", *nothing).limit(0))
 
 
@@ -122,25 +126,32 @@ def _index(parts: DataFrame, sizes: list[int], radius: int) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, parts: DataFrame, stride: int, sizes: list[int], radius: int) -> DataFrame:
-    """The item-sized `passage` around each window that lies within the radius of a window of a part."""
+    """The item-sized `passage`, and a `wider` one, around each window within the radius of a window of a part."""
     starts = _with_starts(docs.select("doc_id", _words("text").alias("words")), min(sizes), stride)
     is_due = (F.col("size") <= _SHORT_WINDOW) | (F.col("start") % (2 * stride) == 0)
     probes = hamming_blocks(window_fingerprints(starts, sizes).filter(is_due))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     near = probes.join(F.broadcast(_index(parts, sizes, radius)), "block").filter(distance <= radius)
     first = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
-    passage = F.slice("words", first + 1, F.col("start") - F.col("offset") + F.col("item_size") - first)
-    places = near.groupBy("doc_id", "part", first.alias("first_word"), passage.alias("passage"))
+    end = F.col("start") - F.col("offset") + F.col("item_size")
+    wider_first = F.greatest(first - _MARGIN_WORDS, F.lit(0))
+    passage = F.slice("words", first + 1, end - first)
+    wider = F.slice("words", wider_first + 1, end + _MARGIN_WORDS - wider_first)
+    places = near.groupBy("doc_id", "part", first.alias("first_word"), passage.alias("passage"), wider.alias("wider"))
     return places.agg(F.min(distance).alias("distance"))
 
 
 def _verified(candidates: DataFrame, parts: DataFrame, search: SimHashSearch) -> DataFrame:
-    compared = candidates.join(F.broadcast(parts.select("part", "item_id", "words")), "part")
-    shingles = {name: _shingles(F.col(name), search.shingle_words) for name in ("passage", "words")}
-    shingled = compared.withColumns({"n_words": F.size("passage"), **shingles})
+    items = parts.select("part", "item_id", _shingles(F.col("words"), search.shingle_words).alias("shingles"))
+    compared = candidates.join(F.broadcast(items), "part").withColumn("n_words", F.size("passage"))
+    similarity, alignment = (
+        _contained_share(F.col("shingles"), _shingles(F.col(name), search.shingle_words))
+        for name in ("wider", "passage")
+    )
     # The generator keeps the optimizer from moving this costly expression into the join's condition.
-    scored = shingled.withColumn("similarity", F.explode(F.array(_weighted_jaccard("passage", "words"))))
-    return scored.filter(F.col("similarity") >= search.threshold).select("doc_id", "item_id", *_PLACE)
+    scored = compared.withColumn("similarity", F.explode(F.array(similarity)))
+    matches = scored.filter(F.col("similarity") >= search.threshold)
+    return matches.select("doc_id", "item_id", alignment.alias("alignment"), *_PLACE)
 
 
 def _shingles(words: Column, size: int) -> Column:
@@ -158,8 +169,8 @@ def _shingles(words: Column, size: int) -> Column:
     return F.transform(F.array(ordered), number)[0]
 
 
-def _weighted_jaccard(left: str, right: str) -> Column:
+def _contained_share(item: Column, passage: Column) -> Column:
     def weight(shingles: Column) -> Column:
         return F.aggregate(shingles, F.lit(0.0), lambda total, shingle: total + F.length(shingle["text"]))
 
-    return weight(F.array_intersect(left, right)) / weight(F.array_union(left, right))
+    return weight(F.array_intersect(item, passage)) / weight(item)

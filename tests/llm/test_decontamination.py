@@ -73,14 +73,19 @@ def test_edited_copies_match_as_when_all_windows_are_compared(spark):
     def fingerprint(words: list[str]) -> int:
         return majority([xxhash.xxh64_intdigest(word.upper().encode(), seed=42) for word in words[:40]])
 
-    def best_similarity(copy: list[str]) -> float:
-        passages = [
-            weights(copy[max(start - offset, 0) : start - offset + 50])
+    def passages(copy: list[str], margin: int) -> list[Counter]:
+        return [
+            weights(copy[max(start - offset - margin, 0) : start - offset + 50 + margin])
             for start in (0, 8)
             for offset in range(11)
             if (fingerprint(copy[start:]) ^ fingerprint(item[offset:])).bit_count() <= 7
         ]
-        return max(((weights(item) & own).total() / (weights(item) | own).total() for own in passages), default=0)
+
+    def best_similarity(copy: list[str]) -> float:
+        return max(((weights(item) & own).total() / weights(item).total() for own in passages(copy, 8)), default=0)
+
+    def is_nearly_equal(copy: list[str]) -> bool:
+        return any((weights(item) & own).total() / (weights(item) | own).total() >= 0.8 for own in passages(copy, 0))
 
     item = prose(random.Random(8), 42).split()
     item += item[:8]
@@ -88,10 +93,27 @@ def test_edited_copies_match_as_when_all_windows_are_compared(spark):
     copies += [[*copy[:25], "again", *copy[26:]] for copy in copies]
     exact = {number: best for number, best in enumerate(map(best_similarity, copies)) if best >= 0.8}
     matches = benchmark_matches(documents(spark, list(map(" ".join, copies))), benchmark(spark, [" ".join(item)]))
-    assert 30 < len(exact) < 70
+    nearly_equal = {number for number, copy in enumerate(copies) if is_nearly_equal(copy)}
+    assert 30 < len(nearly_equal) < 70
+    assert nearly_equal < set(exact) < set(range(len(copies)))
     assert pairs(matches, "doc_id", "similarity") == pytest.approx(exact)
 
 
+def test_copies_with_one_edit_or_without_their_end_are_found(spark):
+    words = [f"word{number}" for number in range(38)]
+    # Edited copies, made up for the test.
+    copies = [
+        [*words[:31], "changed", *words[32:]],
+        [*words[:31], "added", *words[31:]],
+        [*words[:31], *words[32:]],
+        words[:33],
+        words[:28],
+    ]
+    texts = [" ".join([*copy, *["other"] * 20]) for copy in copies]
+    matches = benchmark_matches(documents(spark, texts), benchmark(spark, [" ".join(words)]))
+    assert pairs(matches, "doc_id", "item_id") == {0: 0, 1: 0, 2: 0, 3: 0}
+
+
 def test_a_benchmark_too_large_for_one_broadcast_gives_the_same_matches(spark, monkeypatch):
     monkeypatch.setattr("newsdrift.limits.MAX_BROADCAST_KEYS", 3000)
     rng = random.Random(9)
