@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdrift.llm import decontamination, language, lm_scoring, packing, quality, search, secret_scan, sharding
+from newsdrift.llm.exact_duplicates import copy_groups
 from newsdrift.llm.frames import spread
+from newsdrift.llm.lexical_search import build_lexical_index, ranked_search
 from newsdrift.llm.near_duplicates import duplicate_classes
 from newsdrift.llm.tokens import token_pieces
 from newsdrift.llm.url_filter import Rule, fit_url_model, judge_urls, ruling
@@ -131,6 +133,19 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its words best by BM25."""
+    index = build_lexical_index(_documents(spark, data_dir))
+    return ranked_search(index, read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of identical texts, of which the one with the largest id stays, and its digest."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    docs = read_table(spark, data_dir, "documents").withColumn("text_sha256", digest)
+    return copy_groups(docs, keep="largest", carry=["text_sha256"])
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 

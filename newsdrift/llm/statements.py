@@ -54,3 +54,44 @@ SELECT doc_id,
        len([one FOR one IN regexp_extract_all(text, '[0-9a-f]+') IF length(one) >= 24]) AS n_hex
 FROM assignments
 """
+
+GROUPS_OF_EQUAL_TEXTS = """
+SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
+       doc_id = max(doc_id) OVER equal AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW equal AS (PARTITION BY coalesce(text, ''))
+"""
+
+HIGHEST_BM25_SCORES = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents
+), counted AS MATERIALIZED (
+    SELECT is_item, id, term, count(*) AS tf
+    FROM (
+        SELECT is_item, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM texts
+    )
+    GROUP BY ALL
+), postings AS (
+    SELECT id AS doc_id, term, tf, (sum(tf) OVER (PARTITION BY id))::BIGINT AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM counted WHERE NOT is_item
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, sum(tf)::BIGINT AS n_terms FROM postings
+), impacts AS (
+    SELECT doc_id, term, floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+               * ((1000000000 * tf) // (1000 * tf + 8 * (25 + (75 * n * n_docs) // n_terms))) AS impact
+    FROM postings, corpus
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(tf * impact)::BIGINT AS score
+    FROM counted JOIN impacts USING (term)
+    WHERE is_item
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""

@@ -17,6 +17,8 @@ STATEMENTS = {
     queries.benchmark_leaks: statements.CONTAINED_ITEMS,
     queries.shard_manifest: statements.DOCUMENT_SIZES,
     queries.secret_report: statements.PLAIN_SECRET_COUNTS,
+    queries.best_matching_documents: statements.HIGHEST_BM25_SCORES,
+    queries.exact_copies: statements.GROUPS_OF_EQUAL_TEXTS,
 }
 
 
