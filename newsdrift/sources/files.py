@@ -36,6 +36,17 @@ def listing(spark: SparkSession, location: str) -> dict[str, Entry]:
     return {entry.name: entry for entry in entries}
 
 
+def tree(spark: SparkSession, location: str) -> dict[str, Entry]:
+    """Like `listing`, with the content of partition folders such as `period=2025-10` in place of these."""
+    found = {}
+    for name, entry in listing(spark, location).items():
+        if "=" in name and not is_file(spark, location) and not is_file(spark, f"{location}/{name}"):
+            found |= {f"{name}/{inner}": one for inner, one in tree(spark, f"{location}/{name}").items()}
+        else:
+            found[name] = entry
+    return found
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """The location with its scheme and full path."""
     system, path = _resolve(spark, location)
@@ -71,18 +82,29 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. Raises FileExistsError if the name is taken."""
-    draft = f"{location}.{uuid.uuid4().hex}.draft"
-    system, path = _resolve(spark, draft)
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small UTF-8 file under an unused name."""
+    system, path = _resolve(spark, location)
     stream = system.create(path, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. Raises FileExistsError if the name is taken."""
+    draft = f"{location}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
     move(spark, draft, location)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder with its parents, unless it is there."""
+    system, path = _resolve(spark, location)
+    system.mkdirs(path)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new, unused name. Raises FileExistsError if the name is taken."""
     system, source_path = _resolve(spark, source)
@@ -100,6 +122,13 @@ def in_task(location: str) -> tuple[fs.FileSystem, str]:
     return system, base.rstrip("/") + path
 
 
+def read_in_task(location: str) -> bytes:
+    """The content of the file at an `absolute` location, as it is stored."""
+    system, path = in_task(location)
+    with system.open_input_file(path) as file:
+        return file.read()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,16 +1,19 @@
 """A folder of plain Parquet files that jobs can write without fear of a stop.
 
-Any Parquet reader finds exactly the current rows in the folder. Inserts add files, and updates rewrite only the
-files that hold their rows. New files are first written to a draft in `LOCATION.work` and swapped in when they are
-complete; whoever opens the table next finishes a swap that was interrupted. The files that a write replaces are
-kept in `LOCATION.work/superseded` for their owner to remove. One job at a time may write a table.
+Inserts add files, and updates rewrite only the files that hold their rows. New files are first written to a draft in
+`LOCATION.work` and swapped in when they are complete. The marker `_SUCCESS` leaves first and returns last, so while
+it is there any Parquet reader finds exactly the current rows. If a swap is interrupted, this library still reads the
+right rows, without moving anything, and the next write finishes it. The files that a write replaces are kept in
+`LOCATION.work/superseded` for their owner to remove. One job at a time may write a table.
 """
 
 import hashlib
 import json
 import logging
+import posixpath
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,6 +26,9 @@ from newsdrift.sources import files
 
 logger = logging.getLogger(__name__)
 
+LAYOUT_FILE = "_layout.json"
+_MARKER = "_SUCCESS"
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -34,12 +40,13 @@ class Table:
 
     `schema` declares the columns, which are otherwise those of the files, and `key` those by which updates and
     deletions find their rows. `notes` holds what jobs recorded together with their writes, such as how far they
-    had come. `writes` counts the completed writes, and the name of each file starts with the number of its write.
+    had come. `writes` counts the completed writes, and `file_names` lists the files from the oldest write on.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType | None = None, key: Sequence[str] = ()):
         self.spark, self.location, self.key = spark, location.rstrip("/"), list(key)
         self._declared_schema, self._work = schema, f"{self.location}.work"
+        self._ready = f"{self._work}/ready"
         self._open()
 
     @property
@@ -47,20 +54,29 @@ class Table:
         """Whether the table was completely written."""
         return bool(self.file_names)
 
+    @property
+    def is_settled(self) -> bool:
+        """Whether no interrupted swap awaits its end, so that other tools can read the folder too."""
+        return self._swap is None
+
     @property
     def schema(self) -> StructType:
         """The columns that `read` gives."""
-        return self._declared_schema or self.read().schema
+        return self._declared_schema or self.spark.read.parquet(self._paths[self.require().file_names[0]]).schema
 
     @property
     def fingerprint(self) -> str:
         """Changes whenever the table's files do."""
-        return hashlib.sha256(repr([self._listing[name] for name in self.file_names]).encode()).hexdigest()
+        return self._fingerprints(self.file_names)[-1]
 
     @property
     def is_large(self) -> bool:
         """Whether it is worth some effort to keep the table out of a shuffle."""
-        return self.exists and files.size_in_bytes(self.spark, self.location) > SMALL_TABLE_BYTES
+        return self.exists and self.size_of(self.file_names) > SMALL_TABLE_BYTES
+
+    def size_of(self, names: Sequence[str]) -> int:
+        """The bytes in some of the files."""
+        return sum(self._listing[name].n_bytes for name in names)
 
     def require(self) -> "Table":
         """This table; raises FileNotFoundError if it was never completely written."""
@@ -70,14 +86,34 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows, by a plain scan. The DataFrame is good until the next update or replacement."""
-        if self._declared_schema is None:
-            return self.spark.read.parquet(self.require().location)
-        return self._scan([self.location] if self.exists else [])
+        if self.exists and self.is_settled:
+            reader = self.spark.read.schema(self._declared_schema) if self._declared_schema else self.spark.read
+            return reader.parquet(self.location)
+        return self.read_files(self.file_names)
+
+    def read_partitioned(self) -> DataFrame:
+        """The current rows, with any further columns by which a filter can skip whole folders."""
+        return self.read()
+
+    def read_files(self, names: Sequence[str], undeclared: bool = False) -> DataFrame:
+        """The rows of some of the files; with `undeclared`, with every column that any of them has."""
+        paths = [self._paths[name] for name in names]
+        if undeclared:
+            return self.spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True)
+        return self._scan(paths)
 
     def written_after(self, writes: int) -> DataFrame:
         """The rows of the files that are newer than so many writes, among them all inserted or updated since."""
-        newer = [name for name in self.file_names if not name[:8].isdigit() or int(name[:8]) > writes]
-        return self._scan([f"{self.location}/{name}" for name in newer])
+        return self.read_files([name for name in self.file_names if not 0 < write_number(name) <= writes])
+
+    def appended_since(self, fingerprint: str | None) -> DataFrame | None:
+        """The rows added since the table had this fingerprint, or None if it has changed in any other way."""
+        earlier = self._fingerprints(self.file_names)
+        return self.read_files(self.file_names[earlier.index(fingerprint) :]) if fingerprint in earlier else None
+
+    def ordered(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Rows for the table, sorted unless its layout gives them an order of its own."""
+        return rows.orderBy(*order)
 
     def replace(
         self,
@@ -86,65 +122,116 @@ class Table:
         unless_empty: bool = False,
         notes: dict | None = None,
         check: Callable[[DataFrame], None] | None = None,
+        within: Sequence[str] | None = None,
     ) -> int:
-        """Make `rows` the whole content and return their number. `check` sees the written rows and may refuse them."""
-        draft = self._new_draft()
-        n_rows = _write(rows.select(*(self._declared_schema or rows.schema).names), f"{draft}/rows")
+        """Put `rows` in place of the whole content, or of the files named by `within`, and return their number.
+
+        `check` sees the written rows and may refuse them.
+        """
+        draft, rows = self._new_draft(), rows.select(*(self._declared_schema or rows.schema).names)
+        n_rows = self._draft_inserts(rows, draft)
         if check:
-            check(self.spark.read.parquet(f"{draft}/rows"))
+            check(self.spark.read.schema(rows.schema).parquet(draft, recursiveFileLookup=True))
         if n_rows or not unless_empty:
-            self._publish(draft, ["rows"], self.file_names, notes or {})
+            self._publish(draft, rows.schema, self.file_names if within is None else within, notes or {})
+        self.settle()
         return n_rows
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, notes: dict | None = None) -> int:
         """Add rows with unused keys and return their number."""
-        draft = self._new_draft()
-        n_rows = _write(rows.select(*self.schema.names), f"{draft}/rows")
-        if n_rows or not self.exists:
-            self._publish(draft, ["rows"], [], self.notes)
+        draft, rows = self._new_draft(), rows.select(*self.schema.names)
+        n_rows = self._draft_inserts(rows, draft)
+        if n_rows or notes or not self.exists:
+            self._publish(draft if n_rows else self._new_draft(), rows.schema, [], self.notes | (notes or {}))
+        self.settle()
         return n_rows
 
     def update(self, rows: DataFrame) -> int:
         """Put `rows` in place of the stored rows with their keys and return their number."""
         return self.merge(rows.withColumn(CHANGE, F.lit(UPDATED)))[UPDATED]
 
-    def merge(self, changes: DataFrame, notes: dict | None = None) -> dict[str, int]:
-        """Apply rows whose `_change` column holds one of `CHANGES`, and return how many there were of each."""
-        draft, observed = self._new_draft(), Observation()
+    def merge(
+        self, changes: DataFrame, notes: dict | None = None, within: Sequence[str] | None = None
+    ) -> dict[str, int]:
+        """Apply rows whose `_change` column holds one of `CHANGES`, and return how many there were of each.
+
+        A caller who knows `within` which files the old rows lie spares the search of the others.
+        """
+        draft, observed, schema = self._new_draft(), Observation(), self.schema
         tallies = (F.count_if(F.col(CHANGE) == change).alias(change) for change in CHANGES)
-        changed = changes.select(*self.schema.names, CHANGE).observe(observed, *tallies)
-        changed.where(F.col(CHANGE) != UNCHANGED).write.partitionBy(CHANGE).parquet(draft)
-        counts = observed.get
+        changed = self._distribute(changes.select(*schema.names, CHANGE)).observe(observed, *tallies)
+        self._save(changed.where(F.col(CHANGE) != UNCHANGED), draft, CHANGE)
+        counts, replaced = observed.get, []
 
-        folders = {change: f"{CHANGE}={change}" for change in CHANGES if counts[change]}
-        added, replaced = [folders[change] for change in (INSERTED, UPDATED) if change in folders], []
-        if revising := [f"{draft}/{folders[change]}" for change in (UPDATED, DELETED) if change in folders]:
+        if revising := [f"{draft}/{CHANGE}={change}" for change in (UPDATED, DELETED) if counts[change]]:
             keys = self._scan(revising).select(*self.key)
+            searched = self._files_that_may_hold(keys) if within is None else within
             few = counts[UPDATED] + counts[DELETED] <= MAX_BROADCAST_KEYS
-            replaced = self._copy_other_rows(F.broadcast(keys) if few else keys, f"{draft}/rows")
-        elif not added and not self.exists:
-            _write(self.read(), f"{draft}/rows")
-        if added or replaced or notes or not self.exists:
-            self._publish(draft, [*added, "rows"], replaced, self.notes | (notes or {}))
+            replaced = self._copy_other_rows(searched, F.broadcast(keys) if few else keys, draft)
+        if counts[INSERTED] or counts[UPDATED] or replaced or notes or not self.exists:
+            self._publish(draft, schema, replaced, self.notes | (notes or {}))
+        self.settle()
         return counts
 
+    def settle(self) -> None:
+        """Make the moves of the swap that is ready, if there is one. Only the table's writer may do this."""
+        if self.is_settled:
+            return
+        moves = {f"{self.location}/{name}": f"{self._ready}/before/{name}" for name in self._swap["leaving"]}
+        moves |= {f"{self._ready}/{old}": f"{self.location}/{new}" for old, new in self._swap["entering"].items()}
+        for source, target in moves.items():
+            if not files.exists(self.spark, target):
+                files.move(self.spark, source, target)
+        files.move(self.spark, self._ready, f"{self._work}/superseded/{self._swap['name']}")
+        self._open()
+
     def unused_folders(self) -> list[str]:
         """The folders of superseded files and of abandoned drafts, for the owner to remove when no job runs."""
-        return [f"{self._work}/{name}" for name in files.listing(self.spark, self._work)]
+        return [f"{self._work}/{name}" for name in files.listing(self.spark, self._work) if name != "ready"]
+
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        """Bring rows to the tasks that `_save` them. They are counted afterwards: Spark drops an empty shuffle."""
+        return rows
+
+    def _save(self, rows: DataFrame, folder: str, *partition_by: str) -> None:
+        rows.write.partitionBy(*partition_by).parquet(folder)
+
+    def _name_for(self, drafted: str, stem: str) -> str:
+        """The name in the table of a file that `_save` wrote, or of the empty file of a table without rows."""
+        return f"{stem}.parquet"
+
+    def _files_that_may_hold(self, keys: DataFrame) -> list[str]:
+        return self.file_names
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*paths) if paths else no_rows(self.spark, self.schema)
+
+    def _fingerprints(self, names: Sequence[str]) -> list[str]:
+        """A digest of none of the files, of the first, of the first two, and so on."""
+
+        def chained(digest: str, name: str) -> str:
+            return hashlib.sha256(repr((digest, name, *self._listing[name][1:])).encode()).hexdigest()
+
+        return list(accumulate(names, chained, initial="empty"))
+
+    def _draft_inserts(self, rows: DataFrame, draft: str) -> int:
+        observed = Observation()
+        self._save(self._distribute(rows).observe(observed, F.count("*").alias("n")), f"{draft}/{CHANGE}={INSERTED}")
+        return observed.get["n"]
 
-    def _copy_other_rows(self, keys: DataFrame, target: str) -> list[str]:
+    def _copy_other_rows(self, names: Sequence[str], keys: DataFrame, draft: str) -> Sequence[str]:
         """Find the files that hold one of the keys, and write their other rows with all columns, declared or not."""
-        names = self.file_names
         if len(names) > 1:
-            located = self.read().select(*self.key, F.col("_metadata.file_name").alias("_file"))
+            searched = self.read() if names == self.file_names else self.read_files(names)
+            located = searched.select(*self.key, F.col("_metadata.file_name").alias("_file"))
             touched = located.join(keys, self.key, "left_semi").select("_file").distinct()
-            names = [unquote(name) for (name,) in touched.collect()]
+            touched = {unquote(name) for (name,) in touched.collect()}
+            names = [name for name in names if posixpath.basename(name) in touched]
         if names:
-            rows = self.spark.read.parquet(*(f"{self.location}/{name}" for name in names), mergeSchema=True)
-            rows.join(keys, self.key, "left_anti").select(*rows.columns).write.parquet(target)
+            rows = self.read_files(names, undeclared=True)
+            others = rows.join(keys, self.key, "left_anti").select(*rows.columns)
+            self._save(self._distribute(others), f"{draft}/{CHANGE}={UNCHANGED}")
         return names
 
     def _new_draft(self) -> str:
@@ -152,41 +239,59 @@ class Table:
             raise NotADirectoryError(f"{self.location} is a single file; only a folder can be written as a table")
         return f"{self._work}/drafts/{uuid.uuid4().hex}"
 
-    def _publish(self, draft: str, folders: list[str], replaced: list[str], notes: dict) -> None:
+    def _publish(self, draft: str, schema: StructType, replaced: Sequence[str], notes: dict) -> None:
         """List the moves of the swap inside the draft. Renaming the draft then makes the write count."""
-        number, ready = f"{self.writes + 1:08d}", f"{self._work}/ready"
-        files.publish_text(self.spark, f"{draft}/notes.json", json.dumps(notes))
-        entering = {"notes.json": f"_notes-{number}.json"}
-        for folder in folders:
-            for name in files.names_matching(self.spark, f"{draft}/{folder}/part-*"):
-                entering[f"{folder}/{name}"] = f"{number}-{len(entering):06d}-{draft[-12:]}.parquet"
+        self.settle()
+        if len(replaced) == len(self.file_names) and not self._drafted(draft):
+            no_rows(self.spark, schema).write.parquet(f"{draft}/{CHANGE}=none")
+        number = f"{self.writes + 1:08d}"
+        entering = {
+            name: self._name_for(name, f"{number}-{place:06d}-{draft[-12:]}")
+            for place, name in enumerate(self._drafted(draft), 1)
+        }
+        logger.info("%s: %d files written, %d superseded", self.location, len(entering), len(replaced))
+        entering |= {"notes.json": f"_notes-{number}.json", "marker": _MARKER}
+
         # Whatever another writer left unfinished in the folder goes too.
-        leaving = replaced + [name for name in self._listing if name.startswith("_notes-") or not self.exists]
+        outdated = [name for name in self._listing if name.startswith((_MARKER, "_notes-")) or not self.exists]
+        leaving = sorted({*outdated, *replaced} - {LAYOUT_FILE}, key=lambda name: (name != _MARKER, name))
         swap = {"name": f"{number}-{draft[-12:]}", "leaving": leaving, "entering": entering}
-        files.publish_text(self.spark, f"{draft}/swap.json", json.dumps(swap))
-        files.move(self.spark, draft, ready)
-        self._open()
-        logger.info("%s: %d files written, %d superseded", self.location, len(entering) - 1, len(replaced))
+        for name, text in {"notes.json": json.dumps(notes), "marker": "", "swap.json": json.dumps(swap)}.items():
+            files.write_text(self.spark, f"{draft}/{name}", text)
+        files.move(self.spark, draft, self._ready)
+        self._swap = swap
+
+    def _drafted(self, draft: str) -> list[str]:
+        written = [name for name in files.tree(self.spark, draft) if posixpath.basename(name).startswith("part-")]
+        return [name for name in written if not name.startswith(f"{CHANGE}={DELETED}/")]
 
     def _open(self) -> None:
-        ready = f"{self._work}/ready"
-        if files.exists(self.spark, ready):
-            swap = json.loads(files.read_text(self.spark, f"{ready}/swap.json"))
-            moves = {f"{self.location}/{name}": f"{ready}/before/{name}" for name in swap["leaving"]}
-            moves |= {f"{ready}/{source}": f"{self.location}/{name}" for source, name in swap["entering"].items()}
-            for source, target in moves.items():
-                if files.exists(self.spark, source):
-                    files.move(self.spark, source, target)
-            files.move(self.spark, ready, f"{self._work}/superseded/{swap['name']}")
-        self._listing = files.listing(self.spark, self.location)
-        is_complete = "_temporary" not in self._listing
-        self.file_names = [name for name in self._listing if is_complete and name[0] not in "_."]
+        """Find the files. Those of a swap that is ready count as swapped, wherever they are now."""
+        self._listing, self._swap = files.tree(self.spark, self.location), None
+        is_file = files.is_file(self.spark, self.location)
+        self._paths = {name: self.location if is_file else f"{self.location}/{name}" for name in self._listing}
+        if files.exists(self.spark, self._ready):
+            self._swap = json.loads(files.read_text(self.spark, f"{self._ready}/swap.json"))
+            waiting = files.tree(self.spark, self._ready)
+            for name in self._swap["leaving"]:
+                self._listing.pop(name, None)
+            for source, name in self._swap["entering"].items():
+                if source in waiting:
+                    self._listing[name], self._paths[name] = waiting[source], f"{self._ready}/{source}"
+
+        visible = [name for name in self._listing if posixpath.basename(name)[0] not in "_."]
+        self.file_names = [] if "_temporary" in self._listing else sorted(visible, key=file_order)
         noted = max((name for name in self._listing if name.startswith("_notes-")), default=None)
         self.writes = int(noted.removeprefix("_notes-").removesuffix(".json")) if noted else 0
-        self.notes = json.loads(files.read_text(self.spark, f"{self.location}/{noted}")) if noted else {}
+        self.notes = json.loads(files.read_text(self.spark, self._paths[noted])) if noted else {}
+
+
+def write_number(file_name: str) -> int:
+    """The number of the write that made one of a table's files, or 0 if another tool made it."""
+    name = posixpath.basename(file_name)
+    return int(name[:8]) if name[:8].isdigit() and name[8:9] == "-" else 0
 
 
-def _write(rows: DataFrame, folder: str) -> int:
-    observed = Observation()
-    rows.observe(observed, F.count("*").alias("n")).write.parquet(folder)
-    return observed.get["n"]
+def file_order(file_name: str) -> tuple[int, str]:
+    """Sorts a table's files from the oldest write to the newest."""
+    return write_number(file_name), file_name

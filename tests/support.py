@@ -2,7 +2,8 @@
 
 import math
 import os
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from io import StringIO
 from pathlib import Path
@@ -11,12 +12,14 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from newsdrift.queries.catalog import sql_of
 from newsdrift.schemas import TABLES
+from newsdrift.sources.table import Table
 
 
 def given_data(scale: str) -> str:
@@ -92,6 +95,26 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def files_below(folder: Path | str) -> dict[str, int]:
+    """The Parquet files below a folder, by their relative paths, with the times of their last change."""
+    return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}
+
+
+@contextmanager
+def stopped_after_committing(table_name: str) -> Iterator[None]:
+    """Expect a job to stop when its write to a table counts, before any of that write's files is in place."""
+    publish = Table._publish
+
+    def publish_then_stop(table: Table, *arguments) -> None:
+        publish(table, *arguments)
+        if table.location.endswith(f"/{table_name}"):
+            raise InterruptedError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Table, "_publish", publish_then_stop)
+        yield
+
+
 def sql_rows(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
         connection.execute("SET enable_progress_bar = false")

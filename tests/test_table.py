@@ -85,8 +85,8 @@ def test_a_failed_or_refused_write_leaves_the_table_as_it_was(spark, table, name
     assert stored(table) == {1: "a", 2: "b", 3: "c"}
 
 
-@pytest.mark.parametrize("moves", [3, 4, 6, 8])
-def test_a_swap_that_was_stopped_is_finished_by_the_next_job(spark, table, named, moves):
+@pytest.mark.parametrize("moves", range(1, 9))
+def test_a_stopped_swap_is_read_as_finished_and_only_a_write_finishes_it(spark, tmp_path, table, named, moves):
     move, allowed = files.move, iter(range(moves))
 
     def move_until_stopped(*arguments):
@@ -97,8 +97,20 @@ def test_a_swap_that_was_stopped_is_finished_by_the_next_job(spark, table, named
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "move", move_until_stopped)
         table.merge(named({1: "x"}).withColumn(CHANGE, F.lit("updated")), notes={"progress": 7})
+    paths, expected = sorted(tmp_path.rglob("*")), {1: "x", 2: "b", 3: "c"}
     reopened = Table(spark, table.location)
-    assert (stored(reopened), reopened.notes) == ({1: "x", 2: "b", 3: "c"}, {"progress": 7})
+    assert (pairs(reopened.read(), "id", "name"), reopened.notes) == (expected, {"progress": 7})
+    assert pairs(read_dataset(spark, table.location), "id", "name") == expected
+    assert sorted(tmp_path.rglob("*")) == paths
+
+    whole_versions = {1: {1: "a", 2: "b", 3: "c"}, 8: expected}
+    assert Path(table.location, "_SUCCESS").exists() == (moves in whole_versions)
+    assert moves not in whole_versions or stored(table) == whole_versions[moves]
+
+    fingerprint = reopened.fingerprint
+    reopened.append(named({}))
+    assert (stored(reopened), reopened.fingerprint) == (expected, fingerprint)
+    assert Path(table.location, "_SUCCESS").exists()
 
 
 def test_a_write_without_rows_changes_no_file(table, named):
