@@ -10,14 +10,23 @@ from newsdrift import limits
 from newsdrift.operators import dictionaries
 from newsdrift.operators.linking import loose_mentions, with_mentioned_tickers
 from newsdrift.operators.phrase_search import with_phrase_hits
-from newsdrift.plans.maintenance import create_store
 from newsdrift.plans.tagging import retag_archive, tag_untagged
 from newsdrift.queries import tagging
 from newsdrift.queries.catalog import sql_of
 from newsdrift.schemas import ARTICLES, INT, STRING, UNIVERSE, record
 from newsdrift.sources.store import article_table
 from newsdrift.sources.table import Table
-from tests.support import article, assert_same_rows, frame, pairs, rows_of, sql_rows, write_data_dir, write_rows
+from tests.support import (
+    article,
+    assert_same_rows,
+    files_below,
+    frame,
+    pairs,
+    rows_of,
+    sql_rows,
+    write_data_dir,
+    write_rows,
+)
 
 TICKERS = [
     {"ticker": "APL", "official_name": "Apple, Inc.", "aliases": ["Apple"]},
@@ -37,7 +46,8 @@ def store(spark, tmp_path) -> str:
         article(5, "STALE", title="Nothing"),
         article(6, "APL", title="Apple"),
     ]
-    create_store(spark, f"{tmp_path}/store", write_rows(tmp_path / "articles.parquet", ARTICLES, articles))
+    for one in articles:
+        write_rows(tmp_path / "store" / "articles" / f"part-{one['id']}.parquet", ARTICLES, [one])
     return f"{tmp_path}/store"
 
 
@@ -130,7 +140,7 @@ def test_tagging_can_skip_bodies_and_limit_its_work(spark, store, tmp_path):
     assert stored_tags(spark, store)[:3] == ["APL", "", None]
 
 
-def stop_retagging_after_first_commit(spark, universe: str, store: str, articles_per_commit: int = 3) -> None:
+def stop_retagging_after_first_commit(spark, universe: str, store: str, files_per_commit: int = 3) -> None:
     merge = Table.merge
 
     def merge_then_stop(*arguments):
@@ -139,14 +149,14 @@ def stop_retagging_after_first_commit(spark, universe: str, store: str, articles
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "merge", merge_then_stop)
-        retag_archive(spark, universe, store, articles_per_commit=articles_per_commit)
+        retag_archive(spark, universe, store, files_per_commit=files_per_commit)
 
 
 def test_retagging_goes_on_where_it_was_stopped(spark, universe, store):
     stop_retagging_after_first_commit(spark, universe, store)
     assert stored_tags(spark, store) == ["APL", "APL", None, " ", "STALE", "APL"]
 
-    assert retag_archive(spark, universe, store, articles_per_commit=2) == {"processed": 3, "updated": 2}
+    assert retag_archive(spark, universe, store, files_per_commit=2) == {"processed": 3, "updated": 2}
     assert stored_tags(spark, store) == ["APL", "APL", None, "APL", "", "APL"]
     assert retag_archive(spark, universe, store) == {"processed": 6, "updated": 0}
 
@@ -159,5 +169,14 @@ def test_retagging_starts_over_if_the_dictionary_changed_meanwhile(spark, univer
 
 
 def test_retagging_commits_several_times_by_default(spark, universe, store):
-    stop_retagging_after_first_commit(spark, universe, store, articles_per_commit=0)
+    stop_retagging_after_first_commit(spark, universe, store, files_per_commit=0)
     assert retag_archive(spark, universe, store) == {"processed": 4, "updated": 2}
+
+
+def test_retagging_rewrites_no_row_twice_even_if_files_do_not_follow_the_ids(spark, universe, tmp_path):
+    for part in range(6):
+        rows = [article(id, "APL" if part == 4 else None, title="Apple") for id in range(part, 60, 6)]
+        write_rows(tmp_path / "store" / "articles" / f"part-{part}.parquet", ARTICLES, rows)
+    assert retag_archive(spark, universe, f"{tmp_path}/store") == {"processed": 60, "updated": 50}
+    superseded = [name.rsplit("/", 1)[1] for name in files_below(tmp_path / "store" / "articles.work")]
+    assert sorted(superseded) == [f"part-{part}.parquet" for part in (0, 1, 2, 3, 5)]
