@@ -9,3 +9,6 @@ SMALL_TABLE_BYTES = 256 * 2**20
 # A lexicon or a dictionary of phrases is sent to every Python worker only if it keeps to both.
 MAX_DICTIONARY_ENTRIES = 250_000
 MAX_DICTIONARY_BYTES = 8 * 2**20
+
+# A batch of up to so many keys is looked up by value in a table that is kept in buckets.
+MAX_LOOKUP_KEYS = 1_000

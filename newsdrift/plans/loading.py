@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsdrift import limits
 from newsdrift.operators.merge import first_per_key, narrow_to_batch, with_ids
 from newsdrift.schemas import CHANGE, INSERTED, UPDATED
 from newsdrift.scratch import materialize
+from newsdrift.sources.layouts import BucketedTable, MonthlyTable
 from newsdrift.sources.table import Table
 
 
@@ -52,7 +54,21 @@ def merge_keeping_ids(table: Table, changes: DataFrame, key: Sequence[str]) -> d
 
 
 def _prepare_join(table: Table, batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    if not table.is_large:
+    """The batch and the stored rows that it may meet, such that their join does not shuffle a large table."""
+    if isinstance(table, BucketedTable) and table.bucket_by == list(key):
+        batch = materialize(batch)
+        return table.in_buckets(batch), _look_up_in_buckets(table, batch)
+    by_month = isinstance(table, MonthlyTable) and table.time in key
+    if not by_month and not table.is_large:
         return batch, table.read()
     batch = materialize(batch)
-    return batch, narrow_to_batch(table.read(), batch, key)
+    stored = table.read_periods(table.periods_in(batch)) if by_month else table.read()
+    return batch, narrow_to_batch(stored, batch, key) if table.is_large else stored
+
+
+def _look_up_in_buckets(table: BucketedTable, batch: DataFrame) -> DataFrame:
+    """A few keys go into the scan by value. It then skips other buckets, and most pages of the sorted files."""
+    first_column = table.bucket_by[0]
+    values = [value for (value,) in batch.select(first_column).take(limits.MAX_LOOKUP_KEYS + 1)]
+    stored = table.read_buckets()
+    return stored.where(F.col(first_column).isin(values)) if len(values) <= limits.MAX_LOOKUP_KEYS else stored

@@ -11,8 +11,8 @@ from newsdrift.schemas import CHANGE, INSERTED, MODEL, UNCHANGED
 from newsdrift.scratch import new_folder
 from newsdrift.session import side_by_side
 from newsdrift.sources.inputs import load, table_location
+from newsdrift.sources.layouts import open_table
 from newsdrift.sources.store import article_table, price_table, returns_table
-from newsdrift.sources.table import Table
 
 _TABLES = {"articles": article_table, "prices": price_table}
 
@@ -53,7 +53,7 @@ class Trial:
     def read_model(self) -> DataFrame:
         """The model dataset beside the store, by `url`, with the rows of newly inserted articles marked."""
         articles = self.read("articles").select(F.col("id").alias("article_id"), "url", was_written().alias("is_new"))
-        model = Table(self.spark, self.output("model"), MODEL).read()
+        model = open_table(self.spark, self.output("model"), MODEL).read()
         return model.join(articles, "article_id").select("url", *MODEL.names, "is_new").drop("article_id")
 
     def build_datasets(self) -> None:

@@ -25,6 +25,9 @@ HORIZONS = (1, 2, 5)
 CHANGE = "_change"
 INSERTED, UPDATED, DELETED, UNCHANGED = CHANGES = ("inserted", "updated", "deleted", "unchanged")
 
+# The column by which tables that are kept by month are partitioned, and its value for rows without a time.
+PERIOD, NO_PERIOD = "period", "none"
+
 
 def record(*bases: StructType, **columns: DataType) -> StructType:
     """A schema with the fields of `bases`, followed by `columns`."""
@@ -41,6 +44,7 @@ IDIOMS = record(phrase=STRING, valence=DOUBLE)
 
 ENTRY = record(link=STRING, title=STRING, published=STRING, updated=STRING, author=STRING, summary=STRING)
 FEED_ENTRIES = record(record(poll_id=LONG, feed_seq=LONG, fetched_at=TIME, entry_seq=INT), ENTRY)
+ENTRY_ARRIVAL = record(fetched_at=TIME, feed_seq=LONG, poll_id=LONG, entry_seq=INT)
 FEED_DOCUMENTS = record(document_id=LONG, feed_seq=LONG, fetched_at=TIME, body=STRING)
 DATE_FIXES = record(fix_id=LONG, article_id=LONG, entered_at=TIME, new_time=STRING)
 PRICE_DOWNLOADS = record(

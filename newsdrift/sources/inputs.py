@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from newsdrift.functions.faults import UNREADABLE, WHOLE_LINE, fault, faults_of_line
 from newsdrift.functions.numbers import nan_to_null
 from newsdrift.functions.times import utc_time_of
-from newsdrift.schemas import PRICE_DOWNLOADS, TABLES
+from newsdrift.schemas import PRICE_DOWNLOADS, STRING, TABLES, record
 from newsdrift.sources import files
-from newsdrift.sources.table import Table
+from newsdrift.sources.layouts import open_table
 
 # RFC 4180: quoted values may hold commas, doubled quotes and line breaks.
 CSV_OPTIONS = {
@@ -20,12 +21,13 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_MALFORMED = "_malformed_line"
 _QUOTED_VALUE = r'(?<![^,])(?:"[^"]*+")++(?![^,])'
 
 
 def read_input(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """The rows at a location, read with a declared schema. Columns that the files lack are null."""
-    table = Table(spark, location, schema)
+    table = open_table(spark, location, schema)
     return table.read() if table.exists else spark.read.schema(schema).parquet(location)
 
 
@@ -36,10 +38,25 @@ def read_export(spark: SparkSession, location: str, schema: StructType, required
     and so does a missing column unless it is `required`. The CSV files of a folder must have the same header.
     Tasks share a CSV file, unless a value holds a line break; such an export is best given as many files.
     """
+    return screen_export(spark, location, schema, required).drop("faults")
+
+
+def screen_export(spark: SparkSession, location: str, schema: StructType, required: Iterable[str]) -> DataFrame:
+    """Like `read_export`, with each row's `faults`: its values that became null, or else its malformed CSV line.
+
+    Spark notices a line with too few or too many fields only if it parses all columns, so none may be pruned.
+    """
     rows = _read_csv(spark, location) if _is_csv(spark, location) else _read_written(spark, location)
     _require_columns(rows, location, required)
     found = {name: utc_time_of(name) if kind == "timestamp" else F.col(name) for name, kind in rows.dtypes}
-    return rows.select(*(found.get(to.name, F.lit(None)).try_cast(to.dataType).alias(to.name) for to in schema))
+    given = {name: found.get(name, F.lit(None)) for name in [*schema.names, _MALFORMED]}
+    typed = {to.name: given[to.name].try_cast(to.dataType) for to in schema}
+    is_lost = {name: given[name].isNotNull() & value.isNull() for name, value in typed.items()}
+    faults = faults_of_line(
+        fault(WHOLE_LINE, F.when(given[_MALFORMED].isNotNull(), "malformed"), given[_MALFORMED]),
+        *(fault(name, F.when(is_lost[name], UNREADABLE), given[name]) for name in typed),
+    )
+    return rows.select(*(value.alias(name) for name, value in typed.items()), faults.alias("faults"))
 
 
 def read_price_downloads(spark: SparkSession, location: str) -> DataFrame:
@@ -87,11 +104,12 @@ def _read_csv(spark: SparkSession, location: str) -> DataFrame:
     """Split the files at line breaks if every quote belongs to a value that ends on its own line."""
     open_lines = spark.read.text(location).filter(F.regexp_replace("value", _QUOTED_VALUE, "").contains('"'))
     options = CSV_OPTIONS | {"multiLine": not open_lines.isEmpty(), "enforceSchema": files.is_file(spark, location)}
-    return spark.read.options(**options).csv(location)
+    columns = record(spark.read.options(**options).csv(location).schema, **{_MALFORMED: STRING})
+    return spark.read.options(**options).csv(location, columns, columnNameOfCorruptRecord=_MALFORMED)
 
 
 def _read_written(spark: SparkSession, location: str) -> DataFrame:
-    return Table(spark, location).read()
+    return open_table(spark, location).read()
 
 
 def _require_columns(rows: DataFrame, location: str, required: Iterable[str]) -> None:

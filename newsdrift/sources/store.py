@@ -1,28 +1,59 @@
 """The store, which is a folder with the article table and the price table, and the datasets built from it."""
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from newsdrift.schemas import ARTICLES, PRICES, RETURNS, RETURNS_KEY, SENTIMENT
+from newsdrift.schemas import ARTICLE_KEY, ARTICLES, MODEL, PRICE_KEY, PRICES, RETURNS, RETURNS_KEY, SENTIMENT
 from newsdrift.sources.inputs import table_location
+from newsdrift.sources.layouts import MonthlyTable, open_table
 from newsdrift.sources.table import Table
 
 
+class Output(NamedTuple):
+    """One of the tables that a refresh writes: its columns, its natural key, and the time that tells a row's month."""
+
+    schema: StructType
+    key: tuple[str, ...]
+    time: str
+
+
+OUTPUTS = {
+    "articles": Output(ARTICLES, ARTICLE_KEY, "published_at"),
+    "prices": Output(PRICES, PRICE_KEY, "date"),
+    "returns": Output(RETURNS, RETURNS_KEY, "published_at"),
+    "sentiment": Output(SENTIMENT, ("article_id",), "published_at"),
+    "model": Output(MODEL, RETURNS_KEY, "published_at"),
+}
+
+# The time follows from the article, but as part of the key it leads a merge straight to the row's month.
+TIMED_RETURNS_KEY = (*RETURNS_KEY, "published_at")
+
+
 def article_table(spark: SparkSession, store: str, schema: StructType = ARTICLES) -> Table:
     """The store's articles, one per url."""
-    return Table(spark, table_location(spark, store, "articles"), schema, key=["id"])
+    return open_table(spark, table_location(spark, store, "articles"), schema, key=["id"])
 
 
 def price_table(spark: SparkSession, store: str, schema: StructType = PRICES) -> Table:
     """The store's price bars, one per ticker and date."""
-    return Table(spark, table_location(spark, store, "prices"), schema, key=["id"])
+    return open_table(spark, table_location(spark, store, "prices"), schema, key=["id"])
 
 
 def returns_table(spark: SparkSession, location: str) -> Table:
     """The returns dataset: one row per tag of an article."""
-    return Table(spark, location, RETURNS, RETURNS_KEY)
+    return open_table(spark, location, RETURNS, TIMED_RETURNS_KEY)
 
 
 def sentiment_table(spark: SparkSession, location: str) -> Table:
     """The sentiment dataset: one row per scored article."""
-    return Table(spark, location, SENTIMENT, key=["article_id"])
+    return open_table(spark, location, SENTIMENT, key=["article_id"])
+
+
+def monthly_tables(spark: SparkSession, store: str) -> dict[str, MonthlyTable]:
+    """The two tables of a store and the three datasets beside them. Raises ValueError unless all are kept by month."""
+    tables = {name: open_table(spark, f"{store}/{name}", output.schema) for name, output in OUTPUTS.items()}
+    if not all(isinstance(table, MonthlyTable) for table in tables.values()):
+        raise ValueError(f"The store at {store} is not kept by month")
+    return tables
