@@ -1,14 +1,17 @@
 """Which returns new or restated bars can change, so that an update reads and recomputes only those."""
 
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdrift.functions.numbers import is_finite
-from newsdrift.functions.times import day_of
+from newsdrift.functions.times import day_of, month_of
 from newsdrift.limits import MAX_BROADCAST_KEYS
-from newsdrift.schemas import HORIZONS, TIME
+from newsdrift.operators.merge import stack
+from newsdrift.schemas import HORIZONS, PERIOD, TIME
 from newsdrift.scratch import materialize
 
 # Settled days are first looked for this far back. Only new listings and long halts need the older bars.
@@ -16,42 +19,72 @@ _RECENT = timedelta(days=31)
 
 
 class StaleRange:
-    """For each ticker with a `changed` bar, the time after its last settled day among all `bars`.
+    """The days, ticker by ticker, whose articles may get other returns because of some `changed` bars.
 
-    That is the last day with a usable bar before the first day with a changed one. An article whose horizons
-    all end by then keeps its returns. The earliest such time is also given to the scans as a plain filter, so
-    they skip older files and row groups.
+    Around each changed day, that is from a few days before the previous day with a usable bar, among all `bars`,
+    to the next such day. Articles before have all their horizons closed by then, and those after have a later
+    base close. `new_tags` are those of articles that have no returns yet, for which bars are needed too.
+
+    The earliest time is also given to the scans as a plain filter, so they skip older files and row groups. Rows
+    that have a `period` column are filtered by it, so they skip the folders of all other months.
     """
 
-    def __init__(self, changed: DataFrame, bars: DataFrame):
-        firsts = changed.groupBy("ticker").agg(F.min(day_of("date")).alias("first_change"))
-        n_tickers, earliest = firsts.agg(F.count("*"), F.min("first_change")).first()
-        self._hint = F.broadcast if n_tickers <= MAX_BROADCAST_KEYS else lambda tickers: tickers
-        recent = _from_day("date", max(earliest or date.max, date.min + _RECENT) - _RECENT)
-        starts = materialize(_starts(firsts, bars.where(recent)))
-        unsettled = starts.where(~F.col("is_settled")).select("ticker", "first_change")
-        if not unsettled.isEmpty():
-            histories = bars.join(self._hint(unsettled), "ticker", "left_semi")
-            starts = starts.where("is_settled").union(materialize(_starts(unsettled, histories)))
-        self._starts = starts.select(F.col("ticker").alias("_ticker"), "_article_day", "_bar_day")
-        self._earliest = starts.agg(*(F.min(day).alias(day) for day in ("_article_day", "_bar_day"))).first()
+    def __init__(self, changed: DataFrame, bars: DataFrame, new_tags: DataFrame | None = None):
+        changed_days = changed.select("ticker", day_of("date").alias("day"))
+        asked_days = changed_days if new_tags is None else changed_days.union(new_tags.select("ticker", "day").dropna())
+        self._starts, self._first_bar_day = _first_bar_days(asked_days, bars)
+
+        spans = materialize(_spans(changed_days, self.bars_needed(bars)))
+        by_month = spans.groupBy(month_of("_first")).agg(F.min("_first"), F.max("_last"), F.count("*")).collect()
+        self._spans = _broadcast_if_few(spans, sum(n_spans for *_, n_spans in by_month))
+        self._stretches = [(first, last) for _, first, last, _ in by_month]
 
     def published_within(self, rows: DataFrame) -> DataFrame:
         """The rows whose `ticker` and `published_at` lie in the range."""
-        return self._from_day_on(rows, "published_at", "_article_day")
+        return _pruned(rows, "published_at", self._stretches).join(self._spans, _in_span(), "left_semi")
+
+    def published_outside(self, rows: DataFrame) -> DataFrame:
+        """The other rows."""
+        return rows.join(self._spans, _in_span(), "left_anti")
 
     def bars_needed(self, bars: DataFrame) -> DataFrame:
-        """The bars that the returns of those rows can rest on."""
-        return self._from_day_on(bars, "date", "_bar_day")
+        """The bars on which the returns in the range, and those of the new tags, can rest."""
+        is_needed = (F.col("ticker") == F.col("_ticker")) & (day_of("date") >= F.col("_bar_day"))
+        stretches = [(self._first_bar_day, date.max)] if self._first_bar_day else []
+        return _pruned(bars, "date", stretches).join(self._starts, is_needed, "left_semi")
+
+
+def _broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_KEYS else rows
 
-    def _from_day_on(self, rows: DataFrame, time: str, first_day: str) -> DataFrame:
-        in_range = (F.col("ticker") == F.col("_ticker")) & (day_of(time) >= F.col(first_day))
-        pruned = rows.where(_from_day(time, self._earliest[first_day] or date.max))
-        return pruned.join(self._hint(self._starts), in_range, "left_semi")
 
+def _in_span() -> Column:
+    return (F.col("ticker") == F.col("_ticker")) & day_of("published_at").between(F.col("_first"), F.col("_last"))
 
-def _from_day(time: str, day: date) -> Column:
-    return F.col(time) >= F.lit(day.isoformat()).cast(TIME)
+
+def _pruned(rows: DataFrame, time: str, stretches: list[tuple[date, date]]) -> DataFrame:
+    """The rows that may lie in one of some stretches of days, by filters that reach the scan."""
+    if not stretches:
+        return rows.drop(PERIOD).where(F.lit(False))
+    if PERIOD in rows.columns:
+        months = (F.col(PERIOD).between(first.isoformat()[:7], last.isoformat()[:7]) for first, last in stretches)
+        rows = rows.where(reduce(or_, months)).drop(PERIOD)
+    return rows.where(F.col(time) >= F.lit(min(stretches)[0].isoformat()).cast(TIME))
+
+
+def _first_bar_days(days: DataFrame, bars: DataFrame) -> tuple[DataFrame, date | None]:
+    """For each `_ticker` among the days, the `_bar_day` from which its bars are needed, and the earliest of all."""
+    firsts = materialize(days.groupBy("ticker").agg(F.min("day").alias("first_change")))
+    n_tickers, earliest = firsts.agg(F.count("*"), F.min("first_change")).first()
+    recent = [(max(earliest, date.min + _RECENT) - _RECENT, date.max)] if earliest else []
+    starts = materialize(_starts(firsts, _pruned(bars, "date", recent)))
+    n_unsettled, first_bar_day = starts.agg(F.count_if(~F.col("is_settled")), F.min("_bar_day")).first()
+    if n_unsettled:
+        unsettled = starts.where(~F.col("is_settled")).select("ticker", "first_change")
+        histories = bars.join(_broadcast_if_few(unsettled, n_unsettled), "ticker", "left_semi")
+        starts = starts.where("is_settled").union(materialize(_starts(unsettled, histories)))
+        first_bar_day = starts.agg(F.min("_bar_day")).first()[0]
+    return _broadcast_if_few(starts.select(F.col("ticker").alias("_ticker"), "_bar_day"), n_tickers), first_bar_day
 
 
 def _starts(firsts: DataFrame, bars: DataFrame) -> DataFrame:
@@ -62,12 +95,40 @@ def _starts(firsts: DataFrame, bars: DataFrame) -> DataFrame:
     def last_usable_day_before(limit: str) -> Column:
         return F.array_max(F.filter("days", lambda day: day < F.col(limit)))
 
-    # Without an earlier bar, no earlier article has a base close.
-    article_day = F.coalesce(last_usable_day_before("first_change") - (max(HORIZONS) - 1), "first_change")
     bar_day = last_usable_day_before("_article_day")
     return (
         firsts.join(usable, "ticker", "left")
-        .withColumn("_article_day", F.greatest(article_day, F.lit(date.min.isoformat()).cast("date")))
+        .withColumn("_article_day", _first_stale_day(last_usable_day_before("first_change"), "first_change"))
         .withColumns({"_bar_day": F.coalesce(bar_day, "_article_day"), "is_settled": bar_day.isNotNull()})
         .drop("days")
     )
+
+
+def _spans(changed_days: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each `_ticker`'s stale days as runs from `_first` to `_last`. The windows hold one row per calendar day."""
+    usable_days = bars.where(is_finite("close")).select("ticker", day_of("date").alias("day"))
+    days = stack(changed_days.withColumn("is_changed", F.lit(True)), usable_days.withColumn("usable", F.col("day")))
+    days = days.groupBy("ticker", "day").agg(F.max("is_changed").alias("is_changed"), F.max("usable").alias("usable"))
+
+    forwards, backwards = (Window.partitionBy("ticker").orderBy(order) for order in (F.asc("day"), F.desc("day")))
+    previous = F.max("usable").over(forwards.rowsBetween(Window.unboundedPreceding, -1))
+    following = F.min("usable").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    ends = {"_first": _first_stale_day(previous, "day"), "_last": F.coalesce(following, _day(date.max))}
+    return (
+        days.withColumns(ends)
+        .where("is_changed")
+        .withColumn("opens_run", F.col("_first") > F.lag("_last").over(forwards))
+        .withColumn("run", F.count_if("opens_run").over(forwards))
+        .groupBy(F.col("ticker").alias("_ticker"), "run")
+        .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+        .drop("run")
+    )
+
+
+def _first_stale_day(previous_usable_day: Column, changed_day: str) -> Column:
+    # Without an earlier bar, no earlier article has a base close.
+    return F.greatest(F.coalesce(previous_usable_day - (max(HORIZONS) - 1), changed_day), _day(date.min))
+
+
+def _day(day: date) -> Column:
+    return F.lit(day.isoformat()).cast("date")

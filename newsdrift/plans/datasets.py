@@ -1,7 +1,8 @@
 """Building the returns, sentiment and model datasets from the store.
 
 Each dataset is a folder of plain Parquet with a note of what it was built from. With `skip_if_current`, a job whose
-sources have not changed since leaves the dataset as it is and reports `skipped`.
+sources have not changed since leaves the dataset as it is and reports `skipped`. The `update_` jobs tell from that
+note which files of the sources are new, and work on these alone.
 """
 
 from collections.abc import Sequence
@@ -17,20 +18,21 @@ from newsdrift.operators.sentiment import score_articles
 from newsdrift.operators.sentiment_rules import score_with_all_rules
 from newsdrift.operators.staleness import StaleRange
 from newsdrift.operators.tags import per_tag
-from newsdrift.schemas import CHANGES, EMOJI, FORWARD_RETURNS, IDIOMS, LEXICON, RULE_WORDS
+from newsdrift.schemas import CHANGES, EMOJI, FORWARD_RETURNS, IDIOMS, LEXICON, MODEL, RULE_WORDS
 from newsdrift.sources.inputs import read_dataset, read_input
+from newsdrift.sources.layouts import MonthlyTable, open_table
 from newsdrift.sources.store import article_table, price_table, returns_table, sentiment_table
 from newsdrift.sources.table import Table
 
 
 def build_returns(spark: SparkSession, store: str, output: str, skip_if_current: bool = False) -> dict:
-    """Replace the returns dataset, ordered by ticker and publication time.
+    """Replace the returns dataset, ordered by ticker and publication time unless it is kept by month.
 
     If no article has a return, the old dataset stays and the counts come with `diagnostics` on why.
     """
     articles, prices = article_table(spark, store).require(), price_table(spark, store).require()
     dataset, sources = returns_table(spark, output), {"articles": articles.fingerprint} | _progress(prices)
-    if skip_if_current and dataset.notes == sources:
+    if skip_if_current and _is_current(dataset, sources):
         return {"skipped": True}
 
     n_rows = dataset.replace(returns_dataset(articles.read(), prices.read()), unless_empty=True, notes=sources)
@@ -41,26 +43,42 @@ def build_returns(spark: SparkSession, store: str, output: str, skip_if_current:
 
 
 def update_returns(spark: SparkSession, store: str, output: str) -> dict:
-    """Bring the returns dataset up to date after a price load, recomputing only what the new bars can change.
+    """Bring the returns dataset up to date after loads, computing only what new articles and bars can change.
 
-    If the dataset is absent, or the articles have changed as well, it is built anew.
+    If the dataset is absent, or stored articles were changed, it is built anew.
     """
     articles, dataset = article_table(spark, store).require(), returns_table(spark, output)
-    if dataset.notes.get("articles") != articles.fingerprint:
+    added = articles.appended_since(dataset.notes.get("articles"))
+    if added is None:
         return build_returns(spark, store, output)
-    return catch_up_with_prices(dataset, per_tag(articles.read(), repeats=True), price_table(spark, store).require())
+    tags, new_tags = (per_tag(rows, repeats=True) for rows in (articles.read_partitioned(), added))
+    prices = price_table(spark, store).require()
+    return catch_up_with_prices(dataset, tags, prices, new_tags, {"articles": articles.fingerprint})
 
 
-def catch_up_with_prices(returns: Table, tags: DataFrame, prices: Table) -> dict:
-    """Merge into a table of returns what follows from the bars written since it was last brought up to date."""
-    if returns.notes.get("prices") == prices.fingerprint:
+def catch_up_with_prices(
+    returns: Table, tags: DataFrame, prices: Table, new_tags: DataFrame | None = None, notes: dict | None = None
+) -> dict:
+    """Merge into a table of returns what follows from the bars written since it was last brought up to date.
+
+    `new_tags` are those of the `tags` that the table does not cover yet, and `notes` records that it then does.
+    """
+    sources = (notes or {}) | _progress(prices)
+    if _is_current(returns, sources):
         return dict.fromkeys(CHANGES, 0)
-    # Without a further write to explain the change, the table was replaced, and every bar counts as new.
-    seen = returns.notes.get("price_writes", 0)
-    stale = StaleRange(prices.written_after(seen if seen < prices.writes else 0), prices.read())
-    fresh = forward_returns(stale.published_within(tags), stale.bars_needed(prices.read()))
-    changes = differences(fresh, stale.published_within(returns.read()), returns.key, FORWARD_RETURNS.names)
-    return returns.merge(changes, notes=_progress(prices))
+    changed = prices.appended_since(returns.notes.get("prices"))
+    if changed is None:
+        # Without a further write to explain the change, the table was replaced, and every bar counts as new.
+        seen = returns.notes.get("price_writes", 0)
+        changed = prices.written_after(seen if seen < prices.writes else 0)
+
+    bars = prices.read_partitioned()
+    stale = StaleRange(changed, bars, new_tags)
+    asked = stale.published_within(tags)
+    if new_tags is not None:
+        asked = asked.unionByName(stale.published_outside(new_tags))
+    fresh, written = forward_returns(asked, stale.bars_needed(bars)), stale.published_within(returns.read_partitioned())
+    return returns.merge(differences(fresh, written, returns.key, FORWARD_RETURNS.names), notes=sources)
 
 
 def build_sentiment(
@@ -82,8 +100,8 @@ def build_sentiment(
     dictionaries = [read_input(spark, location, schema) if location else None for location, schema in given]
     sources = {}
     if skip_if_current:
-        sources = {"articles": articles.fingerprint, "dictionaries": [one and checksum(one) for one in dictionaries]}
-        if dataset.notes == sources:
+        sources = _scored_from(articles, dictionaries)
+        if _is_current(dataset, sources):
             return {"skipped": True}
 
     scored = score_articles(articles.read(), dictionaries[0])
@@ -92,6 +110,22 @@ def build_sentiment(
     return {"scored": dataset.replace(scored, notes=sources)}
 
 
+def update_sentiment(spark: SparkSession, store: str, lexicon: str, output: str) -> dict:
+    """Add the scores of the articles that were inserted since the sentiment dataset was written.
+
+    If the dataset is absent, or the lexicon or stored articles were changed, it is built anew.
+    """
+    articles, dataset = article_table(spark, store).require(), sentiment_table(spark, output)
+    valences = read_input(spark, lexicon, LEXICON)
+    sources = _scored_from(articles, [valences])
+    added = articles.appended_since(dataset.notes.get("articles"))
+    if _is_current(dataset, sources):
+        return {"scored": 0}
+    if added is None or dataset.notes["dictionaries"] != sources["dictionaries"]:
+        return {"scored": dataset.replace(score_articles(articles.read(), valences), notes=sources)}
+    return {"scored": dataset.append(score_articles(added, valences), notes=sources)}
+
+
 def build_model(
     spark: SparkSession,
     returns: str,
@@ -108,14 +142,51 @@ def build_model(
     rows = read_dataset(spark, returns, ["article_id"])
     scores = read_dataset(spark, sentiment, ["article_id", "sentiment"]).select("article_id", "sentiment")
     fingerprints = [Table(spark, source).fingerprint for source in (returns, sentiment)]
-    dataset, sources = Table(spark, output), {"datasets": fingerprints, "require": list(require)}
-    if skip_if_current and dataset.notes == sources:
+    dataset, sources = open_table(spark, output), {"datasets": fingerprints, "require": list(require)}
+    if skip_if_current and _is_current(dataset, sources):
         return {"skipped": True}
 
-    joined = Observation()
-    complete = rows.join(scores, "article_id").observe(joined, F.count("*").alias("n")).dropna(subset=list(require))
+    joined, counted = rows.join(scores, "article_id"), Observation()
+    complete = joined.observe(counted, F.count("*").alias("n")).dropna(subset=list(require))
     n_kept = dataset.replace(complete, notes=sources)
-    return {"kept": n_kept, "dropped": joined.get["n"] - n_kept}
+    # Spark may forget what it observed on the way to an empty result.
+    return {"kept": n_kept, "dropped": counted.get["n"] - n_kept if n_kept else joined.count()}
+
+
+def update_model(spark: SparkSession, returns: str, sentiment: str, output: str) -> dict:
+    """Overwrite those months of the model dataset in which the returns have changed, and leave the others alone.
+
+    All three datasets must be kept by month, or ValueError is raised. If scores were changed, and not only added,
+    every month is overwritten. Returns the number of `rows` written.
+    """
+    dataset = open_table(spark, output, MODEL)
+    rows, scores = returns_table(spark, returns), sentiment_table(spark, sentiment)
+    if not all(isinstance(table, MonthlyTable) for table in (dataset, rows, scores)):
+        raise ValueError("Only datasets that are kept by month can be updated by month; use build_model")
+    if rows.exists and rows.notes.get("articles") != scores.notes.get("articles"):
+        raise ValueError(f"{returns} and {sentiment} were not built from the same articles; update both first")
+
+    present = rows.periods
+    are_scores_kept = scores.appended_since(dataset.notes.get("scores")) is not None
+    current = dataset.notes["months"].items() & present.items() if are_scores_kept else set()
+    stale = sorted({*present, *dataset.notes.get("months", dataset.periods)} - {period for period, _ in current})
+    sources = {"months": present, "scores": scores.fingerprint}
+    if _is_current(dataset, sources):
+        return {"rows": 0}
+    joined = rows.read_periods(stale).join(scores.read_periods(stale).select("article_id", "sentiment"), "article_id")
+    complete = joined.dropna(subset=["sentiment", "ret_1d"])
+    return {"rows": dataset.replace(complete, notes=sources, within=dataset.files_of(stale))}
+
+
+def _is_current(dataset: Table, sources: dict) -> bool:
+    """Whether the dataset was built from these sources. If so, no write will follow to finish a stopped swap."""
+    if dataset.notes == sources:
+        dataset.settle()
+    return dataset.notes == sources
+
+
+def _scored_from(articles: Table, dictionaries: Sequence[DataFrame | None]) -> dict:
+    return {"articles": articles.fingerprint, "dictionaries": [checksum(one) for one in dictionaries if one]}
 
 
 def _progress(prices: Table) -> dict:

@@ -12,6 +12,7 @@ from newsdrift.queries.views import tables, tags
 from newsdrift.schemas import CHANGE, DELETED, FORWARD_RETURNS, RETURNS_KEY
 from newsdrift.scratch import materialize
 from newsdrift.sources.inputs import load, read_dataset
+from newsdrift.sources.layouts import keep_by_month
 from newsdrift.sources.store import returns_table
 
 
@@ -34,6 +35,7 @@ def update_returns_incrementally(spark: SparkSession, data_dir: str) -> DataFram
     """The returns dataset after the landed prices are loaded and merged into it, with each pair's outcome."""
     trial = Trial(spark, data_dir, "articles", "prices")
     dataset = trial.output("returns")
+    keep_by_month(spark, dataset, "published_at")
     datasets.build_returns(spark, trial.store, dataset)
     columns = [*RETURNS_KEY, *FORWARD_RETURNS.names]
     old = materialize(returns_table(spark, dataset).read().select(*columns))
