@@ -6,6 +6,7 @@ task on the first bad document. So each task hands its documents to Python's own
 
 import codecs
 import re
+from contextlib import suppress
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
@@ -14,16 +15,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from newsdrift.schemas import ENTRY, STRING
+from newsdrift.schemas import ENTRY
 
 _ARROW_ENTRIES = pa.list_(pa.struct([(name, pa.string()) for name in ENTRY.names]))
 _DECLARED_ENCODING = re.compile(rb"""\s*<\?xml\s[^>]*?encoding\s*=\s*["']([\w.-]+)["']""")
-_BYTE_ORDER_MARKS = {
+# How a document begins in the wide encodings: with a byte order mark, or else with its first `<`.
+_OPENINGS = {
     codecs.BOM_UTF32_LE: "utf-32",
     codecs.BOM_UTF32_BE: "utf-32",
     codecs.BOM_UTF16_LE: "utf-16",
     codecs.BOM_UTF16_BE: "utf-16",
-}
+} | {"<".encode(name): name for name in ("utf-32-le", "utf-32-be", "utf-16-le", "utf-16-be")}
+
+# From the stand-ins that the error handler `surrogateescape` gives bytes to what these mean in windows-1252.
+_STRAY_BYTES = {0xDC00 + byte: bytes([byte]).decode("windows-1252", "replace") for byte in range(128, 256)}
 
 
 def entries_in(body: Column) -> Column:
@@ -31,33 +36,50 @@ def entries_in(body: Column) -> Column:
     return F.arrow_udf(_parse_documents, ArrayType(ENTRY))(body.cast("binary"))
 
 
-def decoded(content: Column, encoding: str | None = None) -> Column:
-    """The text of an XML file, in the given `encoding` or else by its byte order mark or declaration.
+def decode_document(content: bytes, encoding: str | None = None) -> str:
+    """The text of an XML file, in the given `encoding`, or else in that of its first bytes or its declaration.
 
-    A file that tells no usable encoding is read as UTF-8 if it can be, and otherwise as windows-1252. A character
-    that was cut off at the end is left out.
+    A file that tells no usable encoding is read as UTF-8. A bad byte spoils only itself; amid UTF-8 it is read as
+    windows-1252, which is what it nearly always is. A character that was cut off at the end is left out.
     """
+    wide = next((name for opening, name in _OPENINGS.items() if content.startswith(opening)), None)
+    codec = codecs.lookup(encoding or wide or _declared_encoding(content) or "utf-8")
+    try:
+        return codec.incrementaldecoder().decode(content)
+    except UnicodeDecodeError:
+        errors = "surrogateescape" if codec.name == "utf-8" else "replace"
+        return codec.incrementaldecoder(errors).decode(content).translate(_STRAY_BYTES)
 
-    def decode_files(contents: pa.Array) -> pa.Array:
-        return pa.array([_decode(one.as_py() or b"", encoding) for one in contents], pa.string())
 
-    return F.arrow_udf(decode_files, STRING)(content)
+def parse_tree(body: bytes) -> Element | None:
+    """The root of a UTF-8 document, or None if it is not well-formed. Names stay as written, prefix included."""
+    parser, tree = expat.ParserCreate("UTF-8"), TreeBuilder()
+    parser.buffer_text = True
+    parser.StartElementHandler = tree.start
+    parser.EndElementHandler = tree.end
+    parser.CharacterDataHandler = tree.data
+    try:
+        parser.Parse(body, True)
+    except expat.ExpatError:
+        return None
+    return tree.close()
+
+
+def own_text(element: Element | None) -> str | None:
+    """The trimmed text outside nested elements, or None if there is none."""
+    if element is None:
+        return None
+    pieces = [element.text, *(nested.tail for nested in element)]
+    return "".join(filter(None, pieces)).strip() or None
 
 
-def _decode(content: bytes, encoding: str | None) -> str:
-    marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]
-    declaration = _DECLARED_ENCODING.match(content)
-    # A declaration that can be read as ASCII is wrong if it claims UTF-16 or UTF-32.
-    declared = [declaration[1].decode()] if declaration and declaration[1][:3].lower() != b"utf" else []
-    for name in [] if encoding else [*marked, *declared, "utf-8"]:
-        try:
-            return content.decode(name)
-        except UnicodeDecodeError as error:
-            if error.end == len(content):
-                return content[: error.start].decode(name)
-        except (LookupError, UnicodeError):
-            continue
-    return content.decode(encoding or "windows-1252", "replace")
+def _declared_encoding(content: bytes) -> str | None:
+    """The declared encoding, if it is known and is one in which the declaration reads as it does in ASCII."""
+    if declaration := _DECLARED_ENCODING.match(content):
+        with suppress(LookupError, UnicodeError):
+            if declaration[0].decode(declaration[1].decode()) == declaration[0].decode("ascii"):
+                return declaration[1].decode()
+    return None
 
 
 def _parse_documents(bodies: pa.Array) -> pa.Array:
@@ -65,17 +87,9 @@ def _parse_documents(bodies: pa.Array) -> pa.Array:
 
 
 def _entries(body: bytes) -> list[dict] | None:
-    # Without namespace handling, element names stay as written, prefix included.
-    parser, tree = expat.ParserCreate("UTF-8"), TreeBuilder()
-    parser.buffer_text = True
-    parser.StartElementHandler = tree.start
-    parser.EndElementHandler = tree.end
-    parser.CharacterDataHandler = tree.data
-    try:
-        parser.Parse(body, True)
-    except expat.ExpatError:
+    root = parse_tree(body)
+    if root is None:
         return None
-    root = tree.close()
     if root.tag == "rss":
         return [_rss_entry(item) for item in root.findall("channel/item")]
     if root.tag == "feed":
@@ -86,12 +100,12 @@ def _entries(body: bytes) -> list[dict] | None:
 def _rss_entry(item: Element) -> dict:
     child = _first_children(item).get
     return {
-        "link": _own_text(child("link")),
-        "title": _own_text(child("title")),
-        "published": _own_text(child("pubDate")),
-        "updated": _own_text(child("dc:date")),
-        "author": _own_text(child("author")) or _own_text(child("dc:creator")),
-        "summary": _own_text(child("description")),
+        "link": own_text(child("link")),
+        "title": own_text(child("title")),
+        "published": own_text(child("pubDate")),
+        "updated": own_text(child("dc:date")),
+        "author": own_text(child("author")) or own_text(child("dc:creator")),
+        "summary": own_text(child("description")),
     }
 
 
@@ -101,21 +115,13 @@ def _atom_entry(entry: Element) -> dict:
     link, author = next(links, None), child("author")
     return {
         "link": None if link is None else link.get("href", "").strip() or None,
-        "title": _own_text(child("title")),
-        "published": _own_text(child("published")),
-        "updated": _own_text(child("updated")),
-        "author": None if author is None else _own_text(author.find("name")),
-        "summary": _own_text(child("summary")),
+        "title": own_text(child("title")),
+        "published": own_text(child("published")),
+        "updated": own_text(child("updated")),
+        "author": None if author is None else own_text(author.find("name")),
+        "summary": own_text(child("summary")),
     }
 
 
 def _first_children(parent: Element) -> dict[str, Element]:
     return {child.tag: child for child in reversed(parent)}
-
-
-def _own_text(element: Element | None) -> str | None:
-    """The trimmed text outside nested elements, or None if there is none."""
-    if element is None:
-        return None
-    pieces = [element.text, *(nested.tail for nested in element)]
-    return "".join(filter(None, pieces)).strip() or None

@@ -28,6 +28,7 @@ ZONE_HOURS = {
 _YEAR = r"(?!0000)\d{4}"
 _HOUR = r"(?:[01]\d|2[0-3])"
 _SIXTY = r"[0-5]\d"
+_TIMED_NAME = r"\A[_.]*(\d{4}-\d\d-\d\d)T(\d\d):?(\d\d):?(\d\d(?:\.\d{1,6})?)Z?(?:[_.].*)?\z"
 _DATE = rf"{_YEAR}-\d\d-\d\d"
 _CLOCK = f"{_HOUR}:{_SIXTY}:{_SIXTY}"
 _PADDING = f"[{SPACE}]*+"
@@ -61,7 +62,17 @@ def parse_entered_time(text: Column) -> Column:
 
 def utc_time_of(instant: Column | str) -> Column:
     """The UTC clock time of a timestamp that has a zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _to_time(F.lit("1970-01-01")))
+    return time_of_micros(F.unix_micros(instant))
+
+
+def time_of_micros(micros: Column) -> Column:
+    """The time so many microseconds after the start of 1970."""
+    return F.timestamp_add("MICROSECOND", micros, _to_time(F.lit("1970-01-01")))
+
+
+def time_in_name(name: Column) -> Column:
+    """The time with which a file name like `2025-10-20T03:00:00.5_17.xml` begins, with or without colons; else null."""
+    return _to_time(F.when(name.rlike(_TIMED_NAME), F.regexp_replace(name, _TIMED_NAME, "$1 $2:$3:$4")))
 
 
 def day_of(time: str) -> Column:

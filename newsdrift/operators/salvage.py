@@ -63,23 +63,6 @@ def salvage_entries(documents: DataFrame, carried: Sequence[str] = ()) -> DataFr
     return raw.withColumns({name: _null_if_empty(clean(decode_references(name))) for name, clean in cleaners.items()})
 
 
-def entries_of_files(documents: DataFrame, salvage: bool) -> DataFrame:
-    """The entries of well-formed files and, with `salvage`, of the others, with `file_name` and `salvaged`.
-
-    A well-formed file without entries has one row with a null `entry_seq`, so every usable file has a row.
-    """
-    parsed = documents.withColumn("entries", entries_in(F.col("body")))
-    rows = F.when(F.size("entries") == 0, F.array(F.lit(None).cast(ENTRY))).otherwise(F.col("entries"))
-    entries = parsed.select("*", F.posexplode(rows).alias("position", "entry")).select(
-        *documents.drop("body").columns,
-        F.when(F.col("entry").isNotNull(), F.col("position") + 1).alias("entry_seq"),
-        "entry.*",
-        F.lit(False).alias("salvaged"),
-    )
-    recovered = salvage_entries(documents, ["file_name"]).withColumn("salvaged", F.lit(True))
-    return entries.unionByName(recovered.drop("is_complete")) if salvage else entries
-
-
 def _element(name: str, within: Column | str = "entry") -> Column:
     """The raw content of the first whole element whose name matches; null if there is none or it is empty."""
     return _null_if_empty(F.regexp_extract(within, rf"(?s)<({name}){_ATTRIBUTES}>(.*?)</\1\s*>", 2))

@@ -1,53 +1,59 @@
-"""Feed documents landed as files, in one folder per feed."""
+"""Feed documents landed as files, in one folder per feed.
 
-import re
-from typing import NamedTuple
+A feed's folder is its `folder`, if the feeds have that column, or else its `feed_seq`. Every file directly inside it
+is a document, whatever its name, and is read in the encoding that it declares. A name like
+`2025-10-20T03:00:00.000000_17.xml`, with or without the colons, or `17.xml` tells `fetched_at` and `document_id`;
+otherwise these are the time that the file was written and a hash of its name.
+
+A missing folder has no files. A file that cannot be read is tried again, and then fails the job: it is never taken
+for an unreadable feed.
+"""
+
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdrift.functions.feed_xml import decoded
-from newsdrift.functions.times import utc_time_of
-from newsdrift.schemas import TIME
+from newsdrift.functions.times import time_in_name
 from newsdrift.session import shuffle_partitions
 from newsdrift.sources import files
+from newsdrift.sources.feed_source import FeedFolderSource
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_POLL_TIME = r"\A(\d{4}-\d\d-\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d{1,6})?)(?:[_.].*)?\z"
 _POLL_NUMBER = r"(?:\A|_)(-?\d+)(?:\.\w+)?\z"
 
 
-class FeedFiles(NamedTuple):
-    """One document per file that holds anything, with its `file_name`, and the number of all files."""
-
-    documents: DataFrame
-    n_files: int
+def read_feed_folders(spark: SparkSession, root: str, feeds: DataFrame, encoding: str | None = None) -> DataFrame:
+    """A document, with its `file_name`, for every file in the configured feeds' folders below `root`."""
+    options = _source_options(spark, root, feeds) | ({"encoding": encoding} if encoding else {})
+    return _as_documents(spark.read.load(format=FeedFolderSource.name(), **options))
 
 
-def read_feed_folders(spark: SparkSession, root: str, feeds: DataFrame, encoding: str | None = None) -> FeedFiles:
-    """Read every file, but hidden ones, in the configured feeds' folders below `root`.
+def stream_feed_folders(
+    spark: SparkSession, root: str, feeds: DataFrame, ledger: str, quiet_seconds: float = 0
+) -> DataFrame:
+    """The same documents as a stream, each once. The folder `ledger` belongs with the stream's checkpoint.
 
-    A feed's folder is its `folder`, if the feeds have that column, or else its `feed_seq`. A file is read in the
-    encoding that it declares, unless `encoding` overrides that. A name like `2025-10-20T030000.000000_17.rss` or
-    `17.xml` tells `fetched_at` and `document_id`; otherwise these are the time that the file was written and a hash
-    of its name. A missing folder, or a file that vanishes or cannot be read, affects no other.
+    Where files are written in place, and not moved in whole, `quiet_seconds` lets them wait until they are finished.
     """
+    own = {"ledger": files.absolute(spark, ledger), "quiet_seconds": quiet_seconds}
+    options = _source_options(spark, root, feeds) | own
+    return _as_documents(spark.readStream.load(format=FeedFolderSource.name(), **options))
+
+
+def _source_options(spark: SparkSession, root: str, feeds: DataFrame) -> dict:
+    spark.dataSource.register(FeedFolderSource)
     folder = F.col("folder") if "folder" in feeds.columns else F.col("feed_seq").cast("string")
-    configured = feeds.groupBy(folder).agg(F.min("feed_seq")).collect()
-    feed_of = {files.absolute(spark, f"{root}/{name}"): feed_seq for name, feed_seq in configured}
-    present = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in feed_of if files.exists(spark, path)]
-    landed = spark.read.load(present, "binaryFile", _FILE_SCHEMA, ignoreMissingFiles=True, ignoreCorruptFiles=True)
-
-    name = F.substring_index("path", "/", -1)
-    feed_seqs = F.map_from_arrays(F.lit(list(feed_of)).cast("array<string>"), F.lit(list(feed_of.values())))
-    polled_at = F.when(name.rlike(_POLL_TIME), F.regexp_replace(name, _POLL_TIME, "$1 $2:$3:$4").try_cast(TIME))
-    documents = landed.select(
-        F.coalesce(F.regexp_extract(name, _POLL_NUMBER, 1).try_cast("bigint"), F.xxhash64(name)).alias("document_id"),
-        F.try_element_at(feed_seqs, F.regexp_replace("path", r"/[^/]*\z", "")).cast("bigint").alias("feed_seq"),
-        F.coalesce(polled_at, utc_time_of("modificationTime")).alias("fetched_at"),
-        F.col("content").alias("body"),
-        name.alias("file_name"),
+    configured, root = feeds.groupBy(folder).agg(F.min("feed_seq")).collect(), files.absolute(spark, root)
+    folders = {f"{root}/{name}": feed_seq for name, feed_seq in configured}
+    return {"folders": json.dumps(folders), "tasks": shuffle_partitions(spark)}
+
+
+def _as_documents(landed: DataFrame) -> DataFrame:
+    number = F.regexp_extract("file_name", _POLL_NUMBER, 1).try_cast("bigint")
+    return landed.select(
+        F.coalesce(number, F.xxhash64("file_name")).alias("document_id"),
+        "feed_seq",
+        F.coalesce(time_in_name(F.col("file_name")), "modified_at").alias("fetched_at"),
+        "body",
+        "file_name",
     )
-    # Spark would start a task for every few dozen of these small files.
-    documents = documents.coalesce(shuffle_partitions(spark)).withColumn("body", decoded(F.col("body"), encoding))
-    return FeedFiles(documents, len(landed.inputFiles()))

@@ -162,7 +162,7 @@ def test_files_of_any_name_and_encoding_in_the_configured_folders_are_ingested(s
     config.write_text(json.dumps({"rss": [{"name": "Wire", "url": ""}, {"name": "Never landed", "url": ""}]}))
 
     counts = ingest.ingest_folders(spark, str(config), f"{tmp_path}/feeds", f"{tmp_path}/store")
-    assert counts == {"files": 9, "salvaged": 1, "unreadable": 2, "inserted": 6}
+    assert counts == {"files": 9, "salvaged": 1, "unreadable": 2, "entries": 6, "inserted": 6}
     articles = article_table(spark, f"{tmp_path}/store").read().where("source = 'Wire'")
     times = dict.fromkeys(["é", "ü", "ñ", "日本", "ß"], written_at) | {"€": at("2024-01-02 03:04:05.25")}
     assert pairs(articles, "url", "published_at") == times
