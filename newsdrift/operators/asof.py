@@ -42,6 +42,12 @@ def join_latest(events: DataFrame, series: DataFrame) -> DataFrame:
     return _join_answers(events, carry_forward(days, series))
 
 
+def join_by_day(events: DataFrame, answers: DataFrame) -> DataFrame:
+    """The events whose ticker and day have a row among `answers`, with that row's columns."""
+    days = _questions(events).groupBy(*KEY).agg(F.bit_or("salts").alias("salts"))
+    return _join_answers(events, days.join(answers, KEY), "inner")
+
+
 def join_bars_around(
     events: DataFrame, bars: DataFrame, offsets: Sequence[int], fields: Sequence[str] = ("close",)
 ) -> DataFrame:
@@ -81,10 +87,10 @@ def _questions(events: DataFrame) -> DataFrame:
     return events.where("day IS NOT NULL").selectExpr(*KEY, f"shiftleft(1L, {_SALT}) AS salts")
 
 
-def _join_answers(events: DataFrame, answers: DataFrame) -> DataFrame:
+def _join_answers(events: DataFrame, answers: DataFrame, how: str = "left") -> DataFrame:
     copies = (
         answers.where("salts IS NOT NULL")
         .selectExpr("*", f"explode(sequence(0, {_N_SALTS - 1})) AS salt")
         .where("bit_get(salts, salt) = 1")
     )
-    return events.selectExpr("*", f"{_SALT} AS salt").join(copies, [*KEY, "salt"], "left").drop("salt", "salts")
+    return events.selectExpr("*", f"{_SALT} AS salt").join(copies, [*KEY, "salt"], how).drop("salt", "salts")

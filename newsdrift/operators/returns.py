@@ -34,14 +34,20 @@ def forward_returns(tags: DataFrame, prices: DataFrame, fields: Sequence[str] =
     arrived is null. Rows without a base close other than 0, or without any later bar, are left out. The bars
     stay attached as `before` and `after_N`, with any further `fields` asked for.
     """
-    base = F.col("before.close")
+    around = join_bars_around(tags, usable_bars(prices), HORIZONS, ["close", *fields])
+    return around.where(has_returns()).withColumns(return_columns())
+
+
+def has_returns() -> Column:
+    """Whether the bars around a row give any return."""
+    return (F.col("before.close") != 0) & F.col(f"after_{min(HORIZONS)}").isNotNull()
+
+
+def return_columns() -> dict[str, Column]:
+    """The dates and returns that the bars around a row give."""
     dates = {f"p{days}_date": F.col(f"after_{days}.date") for days in HORIZONS}
-    returns = {f"ret_{days}d": relative_change(base, F.col(f"after_{days}.close")) for days in HORIZONS}
-    return (
-        join_bars_around(tags, usable_bars(prices), HORIZONS, ["close", *fields])
-        .where((base != 0) & F.col(f"after_{min(HORIZONS)}").isNotNull())
-        .withColumns({"p0_date": F.col("before.date")} | dates | returns)
-    )
+    returns = {f"ret_{n}d": relative_change(F.col("before.close"), F.col(f"after_{n}.close")) for n in HORIZONS}
+    return {"p0_date": F.col("before.date")} | dates | returns
 
 
 def returns_dataset(articles: DataFrame, prices: DataFrame) -> DataFrame:

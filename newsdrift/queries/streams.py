@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from newsdrift.queries.trial import Trial, was_written
 from newsdrift.queries.views import tables
 from newsdrift.schemas import CHANGE
-from newsdrift.streaming import aggregates, loads, maturing
-from newsdrift.streaming.runner import replay
+from newsdrift.streaming import aggregates, loads, maturing, pairs
+from newsdrift.streaming.runner import replay, replay_together
 
 
 def stream_ingest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +61,12 @@ def stream_maturing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     job = partial(maturing.mature_returns, articles=articles, output=trial.output("maturing"))
     replay(prices, "date", job)
     return maturing.read_matured_returns(spark, trial.output("maturing"))
+
+
+def stream_news_and_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tagged article's sentiment, returns and status, from a stream of the articles and one of the bars."""
+    articles, prices, lexicon = tables(spark, data_dir, "articles", "prices", "lexicon")
+    output = Trial(spark, data_dir).output("pairs")
+    job = partial(pairs.pair_news_with_prices, lexicon=lexicon, output=output)
+    replay_together([(articles, "id"), (prices, "date")], job)
+    return pairs.read_pairs(spark, output)

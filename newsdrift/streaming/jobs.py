@@ -1,33 +1,39 @@
 """The streams as jobs that take locations.
 
-Each reads the Parquet files that arrive in `landing`. It stops when it has caught up, unless an `interval`
-such as '1 minute' keeps it running, and goes on from its `checkpoint` when started again.
+Each reads the files that arrive in a folder, which for a `landing` are Parquet files. It stops when it has caught up,
+unless an `interval` such as '1 minute' keeps it running, and goes on from its `checkpoint` when started again. Jobs
+that load rows log the counts of every batch, and return their sums.
 """
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
+from newsdrift.operators.price_lines import LOOKBACK_DAYS
 from newsdrift.schemas import ARTICLES, FEED_DOCUMENTS, FEED_ENTRIES, LEXICON, PRICE_DOWNLOADS, PRICES
 from newsdrift.sources.config import read_feeds, read_universe
+from newsdrift.sources.feed_folders import stream_feed_folders
 from newsdrift.sources.inputs import read_input
 from newsdrift.sources.store import article_table, price_table
-from newsdrift.streaming import aggregates, loads, maturing
-from newsdrift.streaming.runner import read_landing, run
+from newsdrift.streaming import aggregates, loads, maturing, pairs, watch
+from newsdrift.streaming.runner import read_landing, run, run_counting
 
 
 def stream_entries(
     spark: SparkSession, feeds: str, landing: str, store: str, checkpoint: str, interval: str | None = None
-) -> None:
+) -> dict:
     """Ingest arriving feed entries into the article store."""
     entries = read_landing(spark, landing, FEED_ENTRIES)
-    run(loads.ingest_entries(entries, read_feeds(spark, feeds), store), checkpoint, interval)
+    return run_counting(partial(loads.ingest_entries, entries, read_feeds(spark, feeds), store), checkpoint, interval)
 
 
 def stream_downloads(
     spark: SparkSession, universe: str, landing: str, store: str, checkpoint: str, interval: str | None = None
-) -> None:
+) -> dict:
     """Load arriving price lines into the price store."""
     downloads = read_landing(spark, landing, PRICE_DOWNLOADS)
-    run(loads.load_downloads(downloads, read_universe(spark, universe), store), checkpoint, interval)
+    job = partial(loads.load_downloads, downloads, read_universe(spark, universe), store, LOOKBACK_DAYS)
+    return run_counting(job, checkpoint, interval)
 
 
 def stream_signals(
@@ -40,11 +46,11 @@ def stream_signals(
     output: str,
     checkpoint: str,
     interval: str | None = None,
-) -> None:
+) -> dict:
     """Turn arriving feed documents into a table of ticker signals."""
     documents = read_landing(spark, landing, FEED_DOCUMENTS)
     lookups = read_feeds(spark, feeds), read_universe(spark, universe), read_input(spark, lexicon, LEXICON)
-    run(loads.signal_documents(documents, *lookups, store, output), checkpoint, interval)
+    return run_counting(partial(loads.signal_documents, documents, *lookups, store, output), checkpoint, interval)
 
 
 def stream_windows(
@@ -72,7 +78,42 @@ def stream_correlation(
 
 def stream_returns(
     spark: SparkSession, landing: str, store: str, output: str, checkpoint: str, interval: str | None = None
-) -> None:
+) -> dict:
     """Fill in the returns of the stored articles from arriving price bars."""
-    bars, articles = read_landing(spark, landing, PRICES), article_table(spark, store).require().read()
-    run(maturing.mature_returns(bars, articles, output), checkpoint, interval)
+    bars, articles = read_landing(spark, landing, PRICES), article_table(spark, store).require().read_partitioned()
+    return run_counting(partial(maturing.mature_returns, bars, articles, output), checkpoint, interval)
+
+
+def stream_pairs(
+    spark: SparkSession,
+    lexicon: str,
+    article_landing: str,
+    price_landing: str,
+    output: str,
+    checkpoint: str,
+    interval: str | None = None,
+) -> dict:
+    """Keep every arriving article's sentiment and returns, and whether it still waits for arriving bars."""
+    articles, bars = read_landing(spark, article_landing, ARTICLES), read_landing(spark, price_landing, PRICES)
+    job = partial(pairs.pair_news_with_prices, articles, bars, read_input(spark, lexicon, LEXICON), output)
+    return run_counting(job, checkpoint, interval)
+
+
+def watch_folders(
+    spark: SparkSession,
+    feeds: str,
+    root: str,
+    store: str,
+    log: str,
+    checkpoint: str,
+    interval: str | None = None,
+    quiet_seconds: float = 0,
+) -> dict:
+    """Load the files that land in the feeds' folders below `root`, whatever their names, and keep a `log` of them.
+
+    Where files are written in place, and not moved in whole, `quiet_seconds` lets them wait until they are finished.
+    """
+    configured = read_feeds(spark, feeds)
+    documents = stream_feed_folders(spark, root, configured, f"{checkpoint}/ledger", quiet_seconds)
+    job = partial(watch.load_landing_files, documents, configured, store, log)
+    return run_counting(job, checkpoint, interval, by_polling=True)

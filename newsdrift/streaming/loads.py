@@ -2,6 +2,7 @@
 
 A row written by a stream carries its place in that order as the extra column `arrival`, and gives way to a
 row that precedes it. Rows that a batch job wrote or has since rewritten have no arrival, and never give way.
+Each batch reports how many rows it inserted, and how many it updated in that way.
 """
 
 from collections.abc import Sequence
@@ -18,43 +19,67 @@ from newsdrift.operators.merge import first_per_key
 from newsdrift.operators.price_lines import LOOKBACK_DAYS, bars_of_downloads
 from newsdrift.operators.sentiment import with_sentiment
 from newsdrift.plans.loading import merge_keeping_ids, new_or_replacing, unseen
-from newsdrift.schemas import ARTICLE_KEY, ARTICLES, DOUBLE, INT, LONG, PRICE_KEY, PRICES, STRING, TIME, record
+from newsdrift.schemas import (
+    ARTICLE_KEY,
+    ARTICLES,
+    DOUBLE,
+    ENTRY_ARRIVAL,
+    INSERTED,
+    INT,
+    LONG,
+    PRICE_KEY,
+    PRICES,
+    STRING,
+    TIME,
+    UPDATED,
+    record,
+)
 from newsdrift.sources.store import article_table, price_table
 from newsdrift.sources.table import Table
+from newsdrift.streaming.runner import Report, each_batch, log_counts
 
-_ENTRY_ARRIVAL = record(fetched_at=TIME, feed_seq=LONG, poll_id=LONG, entry_seq=INT)
 _LINE_ARRIVAL = record(fetched_at=TIME, download_id=LONG, line_no=INT)
 _SIGNALS = record(
-    url=STRING, source=STRING, published_at=TIME, sentiment=DOUBLE, mentioned=ArrayType(STRING), arrival=_ENTRY_ARRIVAL
+    url=STRING, source=STRING, published_at=TIME, sentiment=DOUBLE, mentioned=ArrayType(STRING), arrival=ENTRY_ARRIVAL
 )
 
 
-def ingest_entries(entries: DataFrame, feeds: DataFrame, store: str) -> DataStreamWriter:
+def ingest_entries(entries: DataFrame, feeds: DataFrame, store: str, report: Report = log_counts) -> DataStreamWriter:
     """A job that merges a stream of feed entries into the article store."""
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        table = article_table(entries.sparkSession, store, record(ARTICLES, arrival=_ENTRY_ARRIVAL))
+    def merge(batch: DataFrame, _batch_id: int) -> dict:
+        table = article_table(entries.sparkSession, store, record(ARTICLES, arrival=ENTRY_ARRIVAL))
         winners = first_per_key(articles_of_entries(batch, feeds), ARTICLE_KEY, "arrival")
-        merge_keeping_ids(table, _new_or_earlier(table, winners, ARTICLE_KEY), ARTICLE_KEY)
+        return merge_keeping_ids(table, _new_or_earlier(table, winners, ARTICLE_KEY), ARTICLE_KEY)
 
-    return entries.writeStream.foreachBatch(merge)
+    return each_batch(entries, merge, report)
 
 
 def load_downloads(
-    downloads: DataFrame, universe: DataFrame, store: str, lookback_days: int = LOOKBACK_DAYS
+    downloads: DataFrame,
+    universe: DataFrame,
+    store: str,
+    lookback_days: int = LOOKBACK_DAYS,
+    report: Report = log_counts,
 ) -> DataStreamWriter:
     """A job that merges a stream of price lines into the price store."""
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
+    def merge(batch: DataFrame, _batch_id: int) -> dict:
         table = price_table(downloads.sparkSession, store, record(PRICES, arrival=_LINE_ARRIVAL))
         winners = first_per_key(bars_of_downloads(batch, universe, lookback_days), PRICE_KEY, "arrival")
-        merge_keeping_ids(table, _new_or_earlier(table, winners, PRICE_KEY), PRICE_KEY)
+        return merge_keeping_ids(table, _new_or_earlier(table, winners, PRICE_KEY), PRICE_KEY)
 
-    return downloads.writeStream.foreachBatch(merge)
+    return each_batch(downloads, merge, report)
 
 
 def signal_documents(
-    documents: DataFrame, feeds: DataFrame, universe: DataFrame, lexicon: DataFrame, store: str, output: str
+    documents: DataFrame,
+    feeds: DataFrame,
+    universe: DataFrame,
+    lexicon: DataFrame,
+    store: str,
+    output: str,
+    report: Report = log_counts,
 ) -> DataStreamWriter:
     """A job that tags and scores the entries of arriving documents whose urls the store lacks.
 
@@ -62,13 +87,14 @@ def signal_documents(
     """
     spark = documents.sparkSession
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
+    def merge(batch: DataFrame, _batch_id: int) -> dict:
         signals = _signal_table(spark, output)
         winners = first_per_key(articles_of_documents(batch, feeds), ARTICLE_KEY, "arrival")
         articles = _new_or_earlier(signals, unseen(article_table(spark, store), winners, ARTICLE_KEY), ARTICLE_KEY)
-        signals.merge(with_sentiment(with_mentioned_tickers(articles, universe, use_body=False), lexicon))
+        counts = signals.merge(with_sentiment(with_mentioned_tickers(articles, universe, use_body=False), lexicon))
+        return {change: counts[change] for change in (INSERTED, UPDATED)}
 
-    return documents.writeStream.foreachBatch(merge)
+    return each_batch(documents, merge, report)
 
 
 def read_signals(spark: SparkSession, location: str) -> DataFrame:

@@ -9,27 +9,30 @@ from newsdrift.operators.tags import per_tag
 from newsdrift.plans.datasets import catch_up_with_prices
 from newsdrift.plans.loading import unseen
 from newsdrift.schemas import DOUBLE, FORWARD_RETURNS, HORIZONS, LONG, PRICE_KEY, RETURNS_KEY, STRING, TIME, record
-from newsdrift.sources.table import Table
+from newsdrift.sources.layouts import MonthlyTable
+from newsdrift.sources.store import TIMED_RETURNS_KEY
+from newsdrift.streaming.runner import Report, each_batch, log_counts
 
 _CLOSES = record(id=LONG, ticker=STRING, date=TIME, close=DOUBLE)
 _RETURNS = record(record(article_id=LONG, ticker=STRING, published_at=TIME), FORWARD_RETURNS)
 
 
-def mature_returns(bars: DataFrame, articles: DataFrame, output: str) -> DataStreamWriter:
+def mature_returns(bars: DataFrame, articles: DataFrame, output: str, report: Report = log_counts) -> DataStreamWriter:
     """A job that keeps the closes seen so far, and the returns that follow from them, in the folder `output`.
 
-    A late bar corrects the returns it lies closer to. The returns note which closes they reflect, so a stop
-    between the two writes is made good by the repeated batch. The articles must stay the same for as long as
-    the folder is used; for a store that gains articles, `update_returns` does this work.
+    Both are kept by month, and a batch reads and rewrites only the months that its bars can change. A late bar
+    corrects the returns it lies closer to. The returns note which closes they reflect, so a stop between the two
+    writes is made good by the repeated batch. The articles must stay the same for as long as the folder is used; for
+    articles that arrive too, see `pairs`.
     """
     spark, tags = bars.sparkSession, per_tag(articles)
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        closes = Table(spark, f"{output}/closes", _CLOSES, PRICE_KEY)
+    def merge(batch: DataFrame, _batch_id: int) -> dict:
+        closes = MonthlyTable(spark, f"{output}/closes", _CLOSES, PRICE_KEY, time="date")
         closes.append(unseen(closes, first_per_key(batch.select(*_CLOSES.names), PRICE_KEY, "id"), PRICE_KEY))
-        catch_up_with_prices(_returns_table(spark, output), tags, closes)
+        return catch_up_with_prices(_returns_table(spark, output), tags, closes)
 
-    return bars.writeStream.foreachBatch(merge)
+    return each_batch(bars, merge, report)
 
 
 def read_matured_returns(spark: SparkSession, output: str) -> DataFrame:
@@ -47,5 +50,5 @@ def read_matured_returns(spark: SparkSession, output: str) -> DataFrame:
     return returns.select(*RETURNS_KEY, F.inline(F.array(*horizons))).where(F.col("end_date").isNotNull())
 
 
-def _returns_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/returns", _RETURNS, RETURNS_KEY)
+def _returns_table(spark: SparkSession, output: str) -> MonthlyTable:
+    return MonthlyTable(spark, f"{output}/returns", _RETURNS, TIMED_RETURNS_KEY, time="published_at")

@@ -1,6 +1,8 @@
-"""Reading a landing folder as a stream, running a job over it, and replaying a table through such a job."""
+"""Reading a landing folder as a stream, running a job over it, and replaying tables through such a job."""
 
-from collections.abc import Callable
+import logging
+from collections import Counter
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,27 @@ from newsdrift.scratch import new_folder
 from newsdrift.sources import files
 from newsdrift.sources.table import Table
 
+logger = logging.getLogger(__name__)
+
+# Is told the number and the counts of every batch.
+Report = Callable[[int, dict], None]
+
+
+def log_counts(batch_id: int, counts: dict) -> None:
+    """The report of jobs that are given no other."""
+    logger.info("Batch %d: %s", batch_id, counts)
+
+
+class Totals:
+    """A report that logs each batch and adds up the `counts` of a run."""
+
+    def __init__(self):
+        self.counts = Counter(batches=0)
+
+    def __call__(self, batch_id: int, counts: dict) -> None:
+        log_counts(batch_id, counts)
+        self.counts.update(counts, batches=1)
+
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000) -> DataFrame:
     """The Parquet files that arrive anywhere below a folder, as a stream with a declared schema."""
@@ -18,10 +41,45 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
-def run(job: DataStreamWriter, checkpoint: str, interval: str | None = None) -> None:
-    """Run a job until it has caught up or, with an `interval` such as '1 minute', until it is stopped."""
-    triggered = job.trigger(processingTime=interval) if interval else job.trigger(availableNow=True)
-    triggered.start(checkpointLocation=checkpoint).awaitTermination()
+def each_batch(stream: DataFrame, merge: Callable[[DataFrame, int], dict], report: Report) -> DataStreamWriter:
+    """A job that hands every batch to `merge`, and the counts that this returns to `report`."""
+    return stream.writeStream.foreachBatch(lambda batch, batch_id: report(batch_id, merge(batch, batch_id)))
+
+
+def run(job: DataStreamWriter, checkpoint: str, interval: str | None = None, by_polling: bool = False) -> None:
+    """Run a job until it has caught up or, with an `interval` such as '1 minute', until it is stopped.
+
+    A source that is written in Python cannot tell beforehand how much there is, so it catches up `by_polling`.
+    """
+    if by_polling and not interval:
+        query = job.start(checkpointLocation=checkpoint)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    else:
+        triggered = job.trigger(processingTime=interval) if interval else job.trigger(availableNow=True)
+        triggered.start(checkpointLocation=checkpoint).awaitTermination()
+
+
+def run_counting(
+    job: Callable[[Report], DataStreamWriter], checkpoint: str, interval: str | None = None, by_polling: bool = False
+) -> dict:
+    """Run a job that reports its batches, and return the sums of their counts."""
+    totals = Totals()
+    run(job(totals), checkpoint, interval, by_polling)
+    return dict(totals.counts)
+
+
+def batch_notes(table: Table, batch_id: int) -> dict | None:
+    """The notes to commit with a batch's write to a table, or None if that write was made before a stop.
+
+    They tie the table to the checkpoint of the stream that began it; any other stream gets a ValueError.
+    """
+    stream_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if table.notes.get("stream_id", stream_id) != stream_id:
+        raise ValueError(f"{table.location} belongs to a stream with another checkpoint.")
+    return {"stream_id": stream_id, "batch_id": batch_id} if batch_id > table.notes.get("batch_id", -1) else None
 
 
 def once_per_batch(
@@ -29,17 +87,15 @@ def once_per_batch(
 ) -> DataStreamWriter:
     """A job for totals, which would count a repeated batch twice.
 
-    `add(table, batch, notes)` must commit `notes` with its write. A batch that Spark repeats after a stop is
-    then recognized and skipped. The table stays tied to the checkpoint of the stream that began it.
+    `add(table, batch, notes)` must commit the `batch_notes` with its write. A batch that Spark repeats after a stop
+    is then recognized and skipped.
     """
 
     def add_unless_counted(batch: DataFrame, batch_id: int) -> None:
         table = open_table()
-        stream_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if table.notes.get("stream_id", stream_id) != stream_id:
-            raise ValueError(f"{table.location} holds the totals of a stream with another checkpoint.")
-        if batch_id > table.notes.get("batch_id", -1):
-            add(table, batch, {"stream_id": stream_id, "batch_id": batch_id})
+        table.settle()
+        if notes := batch_notes(table, batch_id):
+            add(table, batch, notes)
 
     return stream.writeStream.foreachBatch(add_unless_counted)
 
@@ -50,11 +106,25 @@ def replay(rows: DataFrame, order: str, job: Callable[[DataFrame], DataStreamWri
     The rows are cut along the column `order` into waves of similar size. Each wave is landed in the shared
     scratch folder; the job is then started from its checkpoint and stopped, as a scheduled run would be.
     """
-    spark = rows.sparkSession
+    replay_together([(rows, order)], job, waves)
+
+
+def replay_together(
+    tables: Sequence[tuple[DataFrame, str]], job: Callable[..., DataStreamWriter], waves: int = 3
+) -> None:
+    """Like `replay`, for a job of several streams. Each table comes with the column along which it is cut."""
+    spark = tables[0][0].sparkSession
     folder = new_folder(spark, "replay")
-    wave_ends = rows.agg(F.percentile_approx(order, [n / waves for n in range(1, waves + 1)], 100)).scalar()
-    wave = sum(F.when(F.get(wave_ends, n) < F.col(order), 1).otherwise(0) for n in range(waves))
-    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/waiting")
-    for name in sorted(files.names_matching(spark, f"{folder}/waiting/wave=*"), key=len):
-        files.move(spark, f"{folder}/waiting/{name}", f"{folder}/landing/{name}")
-        run(job(read_landing(spark, f"{folder}/landing", rows.schema)), f"{folder}/checkpoint")
+    for number, (rows, order) in enumerate(tables):
+        wave_ends = rows.agg(F.percentile_approx(order, [n / waves for n in range(1, waves + 1)], 100)).scalar()
+        wave = sum((F.when(F.get(wave_ends, n) < F.col(order), 1).otherwise(0) for n in range(waves - 1)), F.lit(0))
+        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/waiting/{number}")
+        files.make_folder(spark, f"{folder}/landing/{number}")
+
+    for wave in range(waves):
+        due = [number for number in range(len(tables)) if files.exists(spark, f"{folder}/waiting/{number}/wave={wave}")]
+        for number in due:
+            files.move(spark, f"{folder}/waiting/{number}/wave={wave}", f"{folder}/landing/{number}/wave={wave}")
+        if due:
+            streams = [read_landing(spark, f"{folder}/landing/{n}", rows.schema) for n, (rows, _) in enumerate(tables)]
+            run(job(*streams), f"{folder}/checkpoint")
