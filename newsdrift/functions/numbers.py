@@ -13,9 +13,14 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
+def fits_64_bits(number: Column) -> Column:
+    """Whether the number's whole part is a `bigint`."""
+    return (number >= -_LONG_LIMIT) & (number < _LONG_LIMIT)
+
+
 def whole_or_zero(number: Column) -> Column:
     """The number cut toward zero, or 0 if it is missing or does not fit 64 bits."""
-    return F.when((number >= -_LONG_LIMIT) & (number < _LONG_LIMIT), number.try_cast("bigint")).otherwise(0)
+    return F.when(fits_64_bits(number), number.try_cast("bigint")).otherwise(0)
 
 
 def nan_to_null(number: Column | str) -> Column:

@@ -14,13 +14,28 @@ from newsdrift import limits
 
 # The first of these columns that rows have identifies their article, and so their text.
 _ARTICLE_KEYS = ("article_id", "id", "url")
+_SALTS = 32
 
 
-def fetch_if_small(dictionary: DataFrame) -> pa.StructArray | None:
-    """The dictionary's rows in ascending order, or None if they are too many or too large to broadcast."""
+def is_small(dictionary: DataFrame) -> bool:
+    """Whether the dictionary's rows are few and short enough to broadcast."""
     n_bytes = F.sum(F.octet_length(F.struct("*").cast("string")))
     fits = (F.count("*") <= limits.MAX_DICTIONARY_ENTRIES) & (F.zeroifnull(n_bytes) <= limits.MAX_DICTIONARY_BYTES)
-    if not dictionary.agg(fits).first()[0]:
+    return dictionary.agg(fits).first()[0]
+
+
+def join_dictionary(rows: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
+    """An inner join for rows with hot keys. A dictionary that is too large to broadcast is joined in several copies."""
+    if is_small(dictionary):
+        return rows.join(F.broadcast(dictionary), key)
+    copies = dictionary.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
+def fetch_if_small(dictionary: DataFrame) -> pa.StructArray | None:
+    """The dictionary's rows in ascending order, or None if they are too many or too large to broadcast."""
+    if not is_small(dictionary):
         return None
     entries = dictionary.toArrow()
     entries = entries.sort_by([(field.name, "ascending") for field in entries.schema if not field.type.num_fields])

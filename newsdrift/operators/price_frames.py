@@ -57,7 +57,7 @@ def inspect_frames(frames: DataFrame) -> DataFrame:
 
 def unstack_frames(inspected: DataFrame) -> DataFrame:
     """One row per bar of each frame that `inspect_frames` accepted, with the requested ticker's cells as columns."""
-    positions = {f"_at_{column}": _only_position(field) for field, column in FIELD_COLUMNS.items()}
+    positions = {f"_at_{column}": position_of(field) for field, column in FIELD_COLUMNS.items()}
     bars = inspected.where("accepted").withColumns(positions).select("*", F.posexplode("bars").alias("position", "bar"))
     return bars.select(
         "frame_id",
@@ -112,6 +112,12 @@ def account_for_frames(frames: DataFrame, universe: DataFrame, prices: DataFrame
     )
 
 
+def position_of(field: str) -> Column:
+    """The index of the field's column in an inspected frame; null if no column or more than one holds the field."""
+    n_columns = F.size("fields") - F.size(F.array_remove("fields", field))
+    return F.when(n_columns == 1, F.array_position("fields", field).cast("int") - 1)
+
+
 def _has_all_fields(level: Column) -> Column:
     return F.size(F.array_except(F.lit(list(FIELD_COLUMNS)), level)) == 0
 
@@ -122,9 +128,3 @@ def _names_ticker(level: Column) -> Column:
 
 def _own(fields: Column, labels: Column) -> Column:
     return F.zip_with(fields, labels, lambda field, label: F.when(label == F.col("ticker"), field))
-
-
-def _only_position(field: str) -> Column:
-    """The index of the field's column; null if no column or more than one holds the field."""
-    n_columns = F.size("fields") - F.size(F.array_remove("fields", field))
-    return F.when(n_columns == 1, F.array_position("fields", field).cast("int") - 1)

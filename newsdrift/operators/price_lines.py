@@ -22,16 +22,21 @@ def distinct_lines(downloads: DataFrame) -> DataFrame:
     return downloads.dropDuplicates(["download_id", "line_no"])
 
 
+def is_outside_window(lookback_days: int) -> Column:
+    """Whether a bar's `date` is not within so many days before it was fetched."""
+    date, fetched_at = F.col("date"), F.col("fetched_at")
+    return (date >= fetched_at) | (date < days_before(fetched_at, lookback_days))
+
+
 def with_verdict(bars: DataFrame, universe: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Fill in the defaults of numeric bars and add `verdict`: 'ok', or the first reason to reject the bar.
 
     A missing adjusted close becomes the close, and a missing volume 0.
     """
-    date, fetched_at = F.col("date"), F.col("fetched_at")
     verdict = (
         F.when(~F.col("in_universe"), "unknown_ticker")
-        .when(date.isNull(), "bad_date")
-        .when((date >= fetched_at) | (date < days_before(fetched_at, lookback_days)), "outside_window")
+        .when(F.col("date").isNull(), "bad_date")
+        .when(is_outside_window(lookback_days), "outside_window")
         .when(F.greatest(*(F.col(name).isNull() for name in OHLC)), "missing_ohlc")
         .otherwise(OK)
     )

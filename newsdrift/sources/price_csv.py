@@ -1,28 +1,22 @@
 """Price lines landed as CSV files whose header rows differ."""
 
-import csv
-import io
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdrift.functions.times import utc_time_of
-from newsdrift.limits import MAX_BROADCAST_KEYS
-from newsdrift.schemas import INT, PRICE_DOWNLOADS, STRING, record
+from newsdrift.functions.text import trim
+from newsdrift.operators.dictionaries import join_dictionary
+from newsdrift.schemas import PRICE_DOWNLOADS
 from newsdrift.scratch import materialize
-from newsdrift.sources import files
-from newsdrift.sources.inputs import CSV_OPTIONS
+from newsdrift.sources.csv_records import has_unclosed_quote, read_csv_files
 
 REQUIRED_COLUMNS = ("date", "open", "high", "low", "close", "volume")
-
-_ALL_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
-_PLACES = record(**dict.fromkeys(PRICE_DOWNLOADS.names, INT))
+MISSING_COLUMNS = "missing_columns"
 
 
 class PriceFiles(NamedTuple):
-    """The raw lines of the usable files, each with `had_adj_column`, and the `path` of each skipped file."""
+    """Raw price `lines`, each with `had_adj_column`, and the `path` of each file that lacks a required column."""
 
     lines: DataFrame
     skipped: DataFrame
@@ -31,55 +25,61 @@ class PriceFiles(NamedTuple):
 def read_price_csv(spark: SparkSession, folder: str) -> PriceFiles:
     """Read all CSV files below a folder as one table, matching columns by their headers.
 
-    Spark matches CSV columns by position. So the executors first read just the header of each file, however long,
-    and every line then takes its cells from the places that its file's header gives. Headers may be spelled
-    `Adj Close` or `adj_close`. Files that lack a required column are skipped. Where a file does not say which
+    Every line takes its cells from the places that its file's header gives, however long that is. Headers may be
+    spelled `Adj Close` or `adj_close`. Files that lack a required column are skipped. Where a file does not say which
     request it answers, it is taken for one download of the ticker that it is named after, made when it was written.
     """
-    file_id = F.xxhash64("_metadata.file_path").alias("file_id")
-    listed = spark.read.load(folder, "binaryFile", **_ALL_CSV_FILES)
-    headers = materialize(listed.select("path", file_id, F.arrow_udf(_places, _PLACES)("path").alias("places")))
+    lines, skipped = read_all_price_lines(spark, folder)
+    usable = lines.where(~F.col("defect").eqNullSafe(MISSING_COLUMNS))
+    return PriceFiles(usable.select(*PRICE_DOWNLOADS.names, "had_adj_column"), skipped)
+
+
+def read_all_price_lines(spark: SparkSession, folder: str) -> PriceFiles:
+    """Like `read_price_csv`, with every line but headers and blank ones, and with where it stands and how it reads.
+
+    That is its file's `path`, its `record_no` there and its `raw_text`. Its `defect`, if it has one, is
+    'missing_columns', 'unclosed_quote', 'too_few_fields' or 'too_many_fields'.
+    """
+    csv_files, records = read_csv_files(spark, folder)
+    records = records.where(F.col("raw_text") != "")
+    firsts = materialize(records.groupBy("file_id").agg(F.min("record_no").alias("header_no")))
+    headers = join_dictionary(records, firsts, "file_id").where(F.col("record_no") == F.col("header_no"))
+    headers = headers.select("file_id", "header_no", F.size("cells").alias("width"), _places().alias("places"))
     is_usable = F.least(*(F.col(f"places.{name}").isNotNull() for name in REQUIRED_COLUMNS))
-    usable = headers.where(is_usable).drop("path")
-    last_place = F.max(F.greatest(*(f"places.{name}" for name in _PLACES.names)))
-    n_files, width = usable.agg(F.count("*"), F.zeroifnull(last_place) + 1).first()
-
-    cells = record(**{f"cell_{place}": STRING for place in range(width)})
-    defaults = F.struct(
-        file_id.alias("download_id"),
-        # One task reads a file from start to end, so this grows with the line's place in it.
-        (F.monotonically_increasing_id() % 2**31).alias("line_no"),
-        F.regexp_replace(_unescape("_metadata.file_name"), r"\.csv\z", "").alias("ticker"),
-        utc_time_of("_metadata.file_modification_time").alias("fetched_at"),
-    )
-    rows = spark.read.schema(cells).options(**CSV_OPTIONS, **_ALL_CSV_FILES).csv(folder)
-    rows = rows.select(file_id, F.array(*cells.names).alias("cells"), defaults.alias("defaults"))
-    rows = rows.join(F.broadcast(usable) if n_files <= MAX_BROADCAST_KEYS else usable, "file_id")
+    described = materialize(csv_files.join(headers, "file_id", "left").withColumn("is_usable", is_usable))
+
+    defaults = {
+        "download_id": F.col("file_id"),
+        "line_no": F.col("record_no"),
+        "ticker": F.left("file_name", F.length("file_name") - len(".csv")),
+        "fetched_at": F.col("modified_at"),
+    }
 
     def value(name: str) -> Column:
         kind, place = PRICE_DOWNLOADS[name].dataType, F.col(f"places.{name}")
-        cell = F.get("cells", place).try_cast(kind)
-        has_default = name in rows.schema["defaults"].dataType.names
-        return F.when(place.isNull(), F.col(f"defaults.{name}").cast(kind)).otherwise(cell) if has_default else cell
-
-    had_adj_column = F.col("places.adj_close").isNotNull().alias("had_adj_column")
-    lines = rows.select(*(value(name).alias(name) for name in PRICE_DOWNLOADS.names), had_adj_column)
-    return PriceFiles(lines, headers.where(~is_usable).select("path"))
-
-
-def _places(paths: pa.Array) -> pa.Array:
-    """For each file, the place of each known column in its header row."""
-    headers = []
-    for path in paths.to_pylist():
-        system, name = files.in_task(path)
-        with io.TextIOWrapper(system.open_input_stream(name), "utf-8-sig", "replace", newline="") as text:
-            try:
-                header = next(filter(None, csv.reader(text)), [])
-            except csv.Error:
-                header = []
-        headers.append({column.strip().lower().replace(" ", "_"): place for place, column in enumerate(header)})
-    return pa.array(headers, pa.struct(dict.fromkeys(_PLACES.names, pa.int32())))
-
-
-def _unescape(uri_part: str) -> Column:
-    return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
+        default = defaults.get(name, F.lit(None)).cast(kind)
+        return F.when(place.isNull(), default).otherwise(F.get("cells", place).try_cast(kind)).alias(name)
+
+    defect = (
+        F.when(~F.col("is_usable"), MISSING_COLUMNS)
+        .when(has_unclosed_quote(F.col("raw_text")), "unclosed_quote")
+        .when(F.size("cells") < F.col("width"), "too_few_fields")
+        .when(F.size("cells") > F.col("width"), "too_many_fields")
+    )
+    below_headers = join_dictionary(records, described, "file_id").where(F.col("record_no") > F.col("header_no"))
+    lines = below_headers.select(
+        *map(value, PRICE_DOWNLOADS.names),
+        F.col("places.adj_close").isNotNull().alias("had_adj_column"),
+        "path",
+        "record_no",
+        "raw_text",
+        defect.alias("defect"),
+    )
+    return PriceFiles(lines, described.where(~F.col("is_usable")).select("path"))
+
+
+def _places() -> Column:
+    """The place of each known column among the `cells` of a header row."""
+    names = F.transform("cells", lambda cell: F.replace(F.lower(trim(cell)), F.lit(" "), F.lit("_")))
+    places = {name: F.nullifzero(F.array_position(names, name)).cast("int") - 1 for name in PRICE_DOWNLOADS.names}
+    return F.struct(*(place.alias(name) for name, place in places.items()))
