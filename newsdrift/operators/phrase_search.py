@@ -21,9 +21,9 @@ _SLOTS = 2**21
 
 # Both plans take their word characters from Python's \w. Java's classes follow another version of Unicode.
 _WORD_CHARACTER = re.compile(r"\w")
-_PIECE = re.compile(r"\w+|\W+")
+PIECE = re.compile(r"\w+|\W+")
 # The ends of a text are boundaries only beside a word, so whatever lies outside its words is no piece.
-_INNER_PIECE = re.compile(r"\w+|\b\W++\b")
+INNER_PIECE = re.compile(r"\w+|\b\W++\b")
 
 
 def with_phrase_hits(rows: DataFrame, dictionary: DataFrame, **texts: Column) -> DataFrame:
@@ -40,6 +40,15 @@ def with_phrase_hits(rows: DataFrame, dictionary: DataFrame, **texts: Column) ->
     return rows.withColumns({name: search(text) for name, text in texts.items()})
 
 
+def pieces_of(column: str, piece: re.Pattern) -> Column:
+    """The array of a text's pieces; empty for null."""
+
+    def cut_texts(texts: pa.Array) -> pa.Array:
+        return pa.array([piece.findall(text or "") for text in texts.to_pylist()], pa.list_(pa.string()))
+
+    return F.arrow_udf(cut_texts, "array<string>")(column)
+
+
 def _join_spans(dictionary: DataFrame, texts: DataFrame) -> DataFrame:
     """Join the phrases with the spans of text that start like a phrase and are as many pieces long.
 
@@ -50,12 +59,12 @@ def _join_spans(dictionary: DataFrame, texts: DataFrame) -> DataFrame:
     def slot(piece: Column | str) -> Column:
         return F.pmod(F.xxhash64(piece), F.lit(_SLOTS))
 
-    phrases = dictionary.select(_pieces("phrase", _PIECE).alias("pieces"))
+    phrases = dictionary.select(pieces_of("phrase", PIECE).alias("pieces"))
     openings = phrases.groupBy(slot(F.get("pieces", 0)).alias("slot")).agg(
         F.collect_set(F.size("pieces")).alias("lengths")
     )
     spans = (
-        texts.select("key", _pieces("text", _INNER_PIECE).alias("pieces"))
+        texts.select("key", pieces_of("text", INNER_PIECE).alias("pieces"))
         .select("*", F.posexplode_outer("pieces").alias("position", "piece"))
         .join(F.broadcast(openings), slot("piece") == F.col("slot"))
         .withColumn("length", F.explode("lengths"))
@@ -64,13 +73,6 @@ def _join_spans(dictionary: DataFrame, texts: DataFrame) -> DataFrame:
     return spans.join(dictionary, "phrase").select("key", F.struct(*dictionary.columns).alias("hit"))
 
 
-def _pieces(column: str, piece: re.Pattern) -> Column:
-    def cut_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([piece.findall(text or "") for text in texts.to_pylist()], pa.list_(pa.string()))
-
-    return F.arrow_udf(cut_texts, "array<string>")(column)
-
-
 def _automaton_search(dictionary: DataFrame, entries: pa.StructArray) -> Callable[[Column], Column]:
     index = _build_automaton(entries.field("phrase").to_pylist()), entries
     shared = dictionary.sparkSession.sparkContext.broadcast(index)
