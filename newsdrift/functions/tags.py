@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from newsdrift.functions.text import SPACE, or_empty
 
-_TRIMMED_TAG = f"[^,{SPACE}](?:[^,]*[^,{SPACE}])?"
+TRIMMED_TAG = f"[^,{SPACE}](?:[^,]*[^,{SPACE}])?"
 
 
 def split_tags(tickers: Column | str) -> Column:
     """The list's trimmed, non-empty pieces in order. Case and repeats are kept; null has no pieces."""
-    return F.regexp_extract_all(or_empty(tickers), F.lit(_TRIMMED_TAG), 0)
+    return F.regexp_extract_all(or_empty(tickers), F.lit(TRIMMED_TAG), 0)
 
 
 def join_tags(tags: Column | str) -> Column:
