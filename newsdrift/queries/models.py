@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsdrift.operators import baseline, word_models
 from newsdrift.plans.analysis import train_baseline
+from newsdrift.plans.predictions import predict_entries, train_model
 from newsdrift.queries.trial import Trial
 from newsdrift.queries.views import model, scored_tags, tables
-from newsdrift.sources.inputs import load
+from newsdrift.sources.inputs import load, read_dataset
 
 
 def train_direction_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +55,13 @@ def fit_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the latest 90 days from a model of the articles' wording, trained on the time before."""
     return word_models.predict_from_wording(model(spark, data_dir, repeats=False))
+
+
+def predict_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next-day direction of the tickers in the landed entries, by a baseline that was saved and loaded again."""
+    trial = Trial(spark, data_dir)
+    trial.build_datasets()
+    train_model(spark, trial.store, trial.output("baseline"))
+    inputs = map(trial.input, ("feeds", "feed_entries", "universe", "lexicon"))
+    predict_entries(spark, trial.output("baseline"), *inputs, data_dir, trial.output("predictions"))
+    return read_dataset(spark, trial.output("predictions"))
