@@ -24,7 +24,6 @@ PLAIN_PUNCTUATION = {"‘": "'", "’": "'", "“": '"', "”": '"', "–": "-",
 # The Unicode blocks of pictographs, and the joiners, variation selectors and skin tones that modify them.
 _PICTOGRAPHS, _MODIFIERS = r"\u2600-\u27bf\u2b00-\u2bff\U0001f300-\U0001faff", r"\u200d\ufe0f\U0001f3fb-\U0001f3ff"
 _EMOJI = re.compile(f"[{_PICTOGRAPHS}][{_MODIFIERS}]*")
-_EMOJI_PART = re.compile(f"[{_PICTOGRAPHS}{_MODIFIERS}]")
 _CDATA_OR_ENTITY = re.compile(r"<!\[CDATA\[(.*?)\]\]>|&#?\w{1,32};", re.DOTALL)
 _HIDDEN_MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
 _INLINE_TAG = r"(?i)</?(?:a|b|i|u|em|strong|span)(?:\s[^<>]*)?>"
@@ -62,12 +61,13 @@ def search_form(text: Column | str) -> Column:
 def describe_emoji(text: Column | str, descriptions: Mapping[str, str] | None = None) -> Column:
     """The text with each emoji replaced by its description, as words of their own.
 
-    Without `descriptions` of single code points, the Unicode names serve. With them, other emoji become spaces.
+    Without `descriptions` of single code points, the Unicode names serve. With them, other emoji stay as they are.
     """
     if descriptions is None:
         return _map_strings(_name_emoji, text)
     spaced = str.maketrans({symbol: f" {words} " for symbol, words in descriptions.items()})
-    return _map_strings(lambda one: one if one.isascii() else _EMOJI_PART.sub(" ", one.translate(spaced)), text)
+    is_beyond_ascii = not any(map(str.isascii, descriptions))
+    return _map_strings(lambda one: one if one.isascii() and is_beyond_ascii else one.translate(spaced), text)
 
 
 def decode_references(text: Column | str) -> Column:

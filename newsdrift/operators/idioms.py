@@ -1,35 +1,39 @@
-"""Idioms: runs of words that count as one word with a valence of its own."""
+"""Idioms and other phrases: runs of words that count as one word with a valence or a kind of its own."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SPANS = "array<struct<start: int, end: int, word: string, valence: double, kind: string>>"
+
 
 def idiom_tokens(idioms: DataFrame) -> DataFrame:
-    """One row per `token` of any idiom, with the `idioms` that start with it, longest first."""
+    """For rows of `phrase`, `valence` and `kind`: one row per `token`, with the `idioms` it starts, longest first."""
     tokens = F.split("phrase", " ")
-    idiom = F.struct(F.size(tokens).alias("length"), tokens.alias("tokens"), "valence")
+    idiom = F.struct(F.size(tokens).alias("length"), tokens.alias("tokens"), "valence", "kind")
     parts = idioms.select(idiom.alias("idiom"), F.posexplode(tokens).alias("place", "token"))
     starting = F.collect_list(F.when(F.col("place") == 0, F.col("idiom")))
     return parts.groupBy("token").agg(F.sort_array(starting, asc=False).alias("idioms"))
 
 
 def fuse_idioms(texts: DataFrame) -> DataFrame:
-    """Replace the words of each idiom in `words` by one word, at its start, that has the idiom's valence.
+    """Replace the words of each idiom in `words` by one word that has the idiom's valence and kind.
 
     `words` is what `with_known_words` finds for a vocabulary with the columns of `idiom_tokens`, `valence` and
     `kind`. Of idioms that overlap, the earliest and then the longest counts. Its words lose their own valences and
-    no longer act as negations, boosters or contrast.
+    no longer act as negations, boosters or contrast. It takes a single position, so the words after it move up.
     """
 
     def starting_at(word: Column, index: Column) -> Column:
+        def run(idiom: Column) -> Column:
+            return F.slice("words", index + 1, idiom["length"])
+
         def follows(idiom: Column) -> Column:
-            run = F.slice("words", index + 1, idiom["length"])
-            is_unbroken = F.element_at(run, -1)["position"] - word["position"] == idiom["length"] - 1
-            return is_unbroken & (run["token"] == idiom["tokens"])
+            is_unbroken = F.element_at(run(idiom), -1)["position"] - word["position"] == idiom["length"] - 1
+            return is_unbroken & (run(idiom)["token"] == idiom["tokens"])
 
         def span(idiom: Column) -> Column:
-            start, end = word["position"], word["position"] + idiom["length"]
-            return F.struct(start.alias("start"), end.alias("end"), idiom["valence"].alias("valence"))
+            start, written = word["position"], F.array_join(run(idiom)["word"], " ")
+            return F.struct(start, start + idiom["length"], written, idiom["valence"], idiom["kind"])
 
         return F.get(F.transform(F.filter(word["idioms"], follows), span), 0)
 
@@ -39,16 +43,20 @@ def fuse_idioms(texts: DataFrame) -> DataFrame:
 
     def fused(word: Column) -> Column:
         def as_idiom(span: Column) -> Column:
-            neutral = word.withField("token", F.lit("")).withField("kind", F.lit(None).cast("string"))
-            return neutral.withField("valence", span["valence"])
+            whole = word.withField("word", span["word"]).withField("token", F.lit(""))
+            return whole.withField("valence", span["valence"]).withField("kind", span["kind"])
+
+        def moved_up(position: Column, span: Column) -> Column:
+            return position - F.when(span["end"] <= word["position"], span["end"] - span["start"] - 1).otherwise(0)
 
         own = F.filter("_spans", lambda span: span["start"] == word["position"])
-        return F.coalesce(F.get(F.transform(own, as_idiom), 0), word)
+        position = F.aggregate("_spans", word["position"], moved_up)
+        return F.coalesce(F.get(F.transform(own, as_idiom), 0), word).withField("position", position)
 
     def is_swallowed(word: Column) -> Column:
         return F.exists("_spans", lambda span: (span["start"] < word["position"]) & (word["position"] < span["end"]))
 
-    none = F.array().cast("array<struct<start: int, end: int, valence: double>>")
-    spans = F.aggregate(F.array_compact(F.transform("words", starting_at)), none, unless_overlapping)
+    found = F.array_compact(F.transform("words", starting_at)).cast(_SPANS)
+    spans = F.aggregate(found, F.array().cast(_SPANS), unless_overlapping)
     kept = F.transform(F.filter("words", lambda word: ~is_swallowed(word)), lambda word: word.dropFields("idioms"))
     return texts.withColumn("_spans", spans).withColumn("words", F.transform(kept, fused)).drop("_spans")

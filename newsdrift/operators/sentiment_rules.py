@@ -15,6 +15,7 @@ from newsdrift.functions.aggregates import total
 from newsdrift.functions.scores import score_of
 from newsdrift.functions.text import SPACE, describe_emoji
 from newsdrift.operators.idioms import fuse_idioms, idiom_tokens
+from newsdrift.operators.merge import stack
 from newsdrift.operators.sentiment import scorable, wording
 from newsdrift.operators.word_search import with_known_words
 
@@ -42,9 +43,9 @@ PUBLISHED_IDIOMS = {
 }
 DAMPENING_PHRASES = ["just enough", "kind of", "sort of"]
 
-# The words that the special cases of negation look for, and the verbs that take n't, without that ending.
+# The words that the special cases of negation look for, and what makes any word a negation.
 SPECIAL_WORDS = ["at", "doubt", "least", "never", "no", "nor", "or", "so", "this", "very", "without"]
-CONTRACTED = "ai are ca could dare did do does had has have is might must need ought sha should was were wo would"
+CONTRACTED_NOT = "n't"
 
 BOOSTER, DAMPENER, NEGATION = "booster", "dampener", "negation"
 
@@ -54,10 +55,10 @@ _WORD_NOT_UPPER_CASE = rf"\p{{IsLowercase}}|(?<![^{SPACE}])[^{SPACE}\p{{IsUpperc
 
 def score_with_rules(articles: DataFrame, lexicon: DataFrame, rule_words: DataFrame) -> DataFrame:
     """The `sentiment` of each scorable article under negation, boosters, capitals, 'but' and punctuation."""
-    texts = _searched(articles, wording(), _vocabulary(lexicon, rule_words, {"but": None}))
-    words = _lexicon_words(texts, reach_ahead=0).withColumn("value", _emphasized(F.col("word.valence")))
+    texts = _searched(articles, wording(), _vocabulary(lexicon, rule_words, ["but"]))
+    words = _lexicon_words(texts).withColumn("value", _emphasized(F.col("word.valence")))
     for distance, weight in WEIGHT_BY_DISTANCE.items():
-        other = _neighbour(-distance)
+        other = _before(distance)
         boosted = _push(F.col("value"), _direction(other) * BOOST * weight)
         factor = F.when(other["kind"] == NEGATION, NEGATION_FACTOR).otherwise(1)
         words = words.withColumn("value", _unless_in_lexicon(other, boosted * factor))
@@ -73,71 +74,60 @@ def score_with_all_rules(
 ) -> DataFrame:
     """Like `score_with_rules`, with the rest of the published rules.
 
-    Emoji are read as their descriptions. Boosters in capitals push harder. All contractions with n't negate, and
-    so do 'no' and 'least', but not 'at least', 'very least' or 'without doubt', while 'never so' and 'never this'
-    strengthen. Phrases like 'sort of' dampen. An idiom counts once, in place of its words, whatever the lexicon
-    holds. Without tables of `emoji` and `idioms`, the Unicode names and the published idioms serve.
+    Emoji are read as their descriptions. Boosters in capitals push harder. All words with n't negate, and so do 'no'
+    and 'least', but not 'at least', 'very least' or 'without doubt', while 'never so' and 'never this' strengthen.
+    For all rules, an idiom is one word with its own valence, whatever the lexicon holds, and a phrase like 'sort of'
+    is one dampener. Without tables of `emoji` and `idioms`, the Unicode names and the published idioms serve.
     """
     if idioms is None:
         published = pa.table({"phrase": list(PUBLISHED_IDIOMS), "valence": list(PUBLISHED_IDIOMS.values())})
         idioms = articles.sparkSession.createDataFrame(published)
-    phrase_words = " ".join(DAMPENING_PHRASES).split()
-    contractions = [f"{verb}{ending}" for verb in CONTRACTED.split() for ending in ("n't", "n’t", "nt")]
-    built_in = dict.fromkeys(["but", *SPECIAL_WORDS, *phrase_words]) | dict.fromkeys(contractions, NEGATION)
-    vocabulary = _vocabulary(lexicon, rule_words, built_in).join(idiom_tokens(idioms), "token", "full")
+    dampeners = pa.table({"phrase": DAMPENING_PHRASES, "kind": [DAMPENER] * len(DAMPENING_PHRASES)})
+    phrases = idiom_tokens(stack(idioms, articles.sparkSession.createDataFrame(dampeners)))
+    built_in = ["but", CONTRACTED_NOT, *SPECIAL_WORDS]
+    vocabulary = _vocabulary(lexicon, rule_words, built_in).join(phrases, "token", "full")
+    kind = F.coalesce("kind", F.when(F.col("token").contains(CONTRACTED_NOT), NEGATION))
     # A symbol is one code point, which bounds the table of emoji.
     text = describe_emoji(wording(), emoji and dict(emoji.select("symbol", "description").collect()))
-    words = _lexicon_words(fuse_idioms(_searched(articles, text, vocabulary)), reach_ahead=1)
+    words = _lexicon_words(fuse_idioms(_searched(articles, text, vocabulary.withColumn("kind", kind), CONTRACTED_NOT)))
 
-    value, valence = F.col("value"), F.col("word.valence")
-    only_negates = _reads(0, "no") & _neighbour(1)["valence"].isNotNull()
-    after_no = _reads(-1, "no") | _reads(-2, "no") | (_reads(-3, "no") & _reads(-1, "or", "nor"))
-    start = F.when(after_no, valence * NEGATION_FACTOR).when(only_negates, 0.0).otherwise(valence)
+    value = F.col("value")
+    after_no = _reads(1, "no") | _reads(2, "no") | (_reads(3, "no") & _reads(1, "or", "nor"))
+    start = F.col("word.valence") * F.when(after_no, NEGATION_FACTOR).otherwise(1)
     words = words.withColumn("value", start).withColumn("value", _emphasized(value))
 
     for distance, weight in WEIGHT_BY_DISTANCE.items():
-        other = _neighbour(-distance)
+        other = _before(distance)
         boost = BOOST + F.when(_stands_out(other), CAPITALS_BOOST).otherwise(0)
         boosted = _push(value, _direction(other) * boost * weight)
         words = words.withColumn("value", _unless_in_lexicon(other, boosted * _negation_factor(distance)))
 
-    after_phrase = _reads(-2, *DAMPENING_PHRASES) | _reads(-3, *DAMPENING_PHRASES)
-    after_least = _reads(-1, "least") & ~_reads(-2, "at", "very")
-    for rule in (
-        _push(value, F.when(after_phrase, -BOOST).otherwise(0)),
-        value * F.when(_reads(0, *DAMPENING_PHRASES), 0).when(after_least, NEGATION_FACTOR).otherwise(1),
-    ):
-        words = words.withColumn("value", rule)
-    return _score_articles(words)
+    after_least = _reads(1, "least") & _before(1)["valence"].isNull() & ~_reads(2, "at", "very")
+    return _score_articles(words.withColumn("value", value * F.when(after_least, NEGATION_FACTOR).otherwise(1)))
 
 
-def _vocabulary(lexicon: DataFrame, rule_words: DataFrame, built_in: dict[str, str | None]) -> DataFrame:
-    """Every `token` that matters, with its `valence` and `kind`. A configured kind overrides a built-in one."""
-    defaults = pa.table({"token": list(built_in), "default_kind": pa.array(built_in.values(), pa.string())})
-    return (
-        lexicon.unionByName(rule_words.withColumnRenamed("word", "token"), allowMissingColumns=True)
-        .unionByName(lexicon.sparkSession.createDataFrame(defaults), allowMissingColumns=True)
-        .groupBy("token")
-        .agg(F.max("valence").alias("valence"), F.coalesce(F.max("kind"), F.max("default_kind")).alias("kind"))
-    )
+def _vocabulary(lexicon: DataFrame, rule_words: DataFrame, built_in: list[str]) -> DataFrame:
+    """Every `token` that matters, with its `valence` and `kind`."""
+    others = lexicon.sparkSession.createDataFrame(pa.table({"token": built_in}))
+    tokens = stack(lexicon, rule_words.withColumnRenamed("word", "token"), others)
+    return tokens.groupBy("token").agg(F.max("valence").alias("valence"), F.max("kind").alias("kind"))
 
 
-def _searched(articles: DataFrame, text: Column, vocabulary: DataFrame) -> DataFrame:
-    return with_known_words(scorable(articles).select("article_id", text.alias("text")), F.col("text"), vocabulary)
+def _searched(articles: DataFrame, text: Column, vocabulary: DataFrame, infix: str | None = None) -> DataFrame:
+    texts = scorable(articles).select("article_id", text.alias("text"))
+    return with_known_words(texts, F.col("text"), vocabulary, infix)
 
 
-def _lexicon_words(texts: DataFrame, reach_ahead: int) -> DataFrame:
-    """A row for each `word` that carries valence, with its neighbours; a null `word` for articles without one."""
-    offsets = [*(-distance for distance in WEIGHT_BY_DISTANCE), *range(1, reach_ahead + 1)]
+def _lexicon_words(texts: DataFrame) -> DataFrame:
+    """A row for each `word` that carries valence, with those before it; a null `word` for articles without one."""
 
     def index_if_scored(word: Column, index: Column) -> Column:
         return F.when(word["valence"].isNotNull() & (_direction(word) == 0), index)
 
-    def word_at(offset: int) -> Column:
-        # Unknown words are not listed, so the word at an offset is at most that many list places away.
-        steps = range(offset, 0) if offset < 0 else range(1, offset + 1)
-        listed = [F.get("words", F.col("index") + step) for step in steps]
-        return F.coalesce(*(F.when(other["position"] == F.col("word.position") + offset, other) for other in listed))
+    def word_before(distance: int) -> Column:
+        # Unknown words are not listed, so the word at a distance is at most that many list places away.
+        listed = [F.get("words", F.col("index") - step) for step in range(1, distance + 1)]
+        return F.coalesce(*(F.when(other["position"] == F.col("word.position") - distance, other) for other in listed))
 
     first_but = F.get("words", F.array_position("words.token", "but").cast("int") - 1)
     per_article = {
@@ -149,7 +139,7 @@ def _lexicon_words(texts: DataFrame, reach_ahead: int) -> DataFrame:
         texts.withColumns(per_article)
         .withColumn("index", F.explode_outer(F.array_compact(F.transform("words", index_if_scored))))
         .withColumn("word", F.get("words", "index"))
-        .withColumns({_neighbour_name(offset): word_at(offset) for offset in offsets})
+        .withColumns({f"before_{distance}": word_before(distance) for distance in WEIGHT_BY_DISTANCE})
     )
 
 
@@ -175,31 +165,23 @@ def _negation_factor(distance: int) -> Column:
     """What the word at this distance multiplies a value by, given the words between the two."""
 
     def between(*tokens: str) -> Column:
-        return reduce(or_, (_reads(-nearer, *tokens) for nearer in range(1, distance)), F.lit(False))
+        return reduce(or_, (_reads(nearer, *tokens) for nearer in range(1, distance)), F.lit(False))
 
     return (
-        F.when(_reads(-distance, "never") & between("so", "this"), NEVER_SO_FACTOR)
-        .when(_reads(-distance, "without") & between("doubt"), 1)
-        .when(_neighbour(-distance)["kind"] == NEGATION, NEGATION_FACTOR)
+        F.when(_reads(distance, "never") & between("so", "this"), NEVER_SO_FACTOR)
+        .when(_reads(distance, "without") & between("doubt"), 1)
+        .when(_before(distance)["kind"] == NEGATION, NEGATION_FACTOR)
         .otherwise(1)
     )
 
 
-def _reads(offset: int, *phrases: str) -> Column:
-    """Whether the text from this offset on is one of the phrases, which are equally many words long."""
-    return _span(offset, len(phrases[0].split())).isin(*phrases)
-
-
-def _span(offset: int, length: int) -> Column:
-    return F.concat_ws(" ", *(F.coalesce(_neighbour(offset + step)["token"], F.lit("")) for step in range(length)))
-
-
-def _neighbour(offset: int) -> Column:
-    return F.col(_neighbour_name(offset))
+def _reads(distance: int, *tokens: str) -> Column:
+    """Whether the word so many places before is one of the tokens."""
+    return F.coalesce(_before(distance)["token"].isin(*tokens), F.lit(False))
 
 
-def _neighbour_name(offset: int) -> str:
-    return f"before_{-offset}" if offset < 0 else f"after_{offset}" if offset else "word"
+def _before(distance: int) -> Column:
+    return F.col(f"before_{distance}")
 
 
 def _direction(word: Column) -> Column:

@@ -24,19 +24,20 @@ from newsdrift.schemas import DOUBLE, INT, STRING, record
 MIN_STRIPPED_LENGTH = 3
 
 
-def with_known_words(rows: DataFrame, text: Column, vocabulary: DataFrame) -> DataFrame:
+def with_known_words(rows: DataFrame, text: Column, vocabulary: DataFrame, infix: str | None = None) -> DataFrame:
     """Add `words`: for each word that has a token, its `position`, the `word` as written and the token's row.
 
-    The array is in the order of the text, and positions count all words. Tokens must be unique.
+    The array is in the order of the text, and positions count all words. Tokens must be unique. The token `infix`
+    also serves every word that contains it and has no token of its own.
     """
     entries = fetch_if_small(vocabulary)
     if entries is None:
-        return attach_joined_hits(rows, "words", text, partial(_join_words, vocabulary))
+        return attach_joined_hits(rows, "words", text, partial(_join_words, vocabulary, infix=infix))
     shared = rows.sparkSession.sparkContext.broadcast(entries)
     word_type = record(record(position=INT, word=STRING), vocabulary.schema.toNullable())
 
     def find_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for hits in _search_batches(batches, shared.value):
+        for hits in _search_batches(batches, shared.value, infix):
             fields = [hits.position, hits.word, *shared.value.take(hits.entry_no).flatten()]
             offsets = np.searchsorted(hits.text_no, np.arange(hits.n_texts + 1))
             yield pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, word_type.names))
@@ -61,15 +62,18 @@ def with_valence_sum(rows: DataFrame, text: Column, lexicon: DataFrame) -> DataF
     return rows.withColumn("valence_sum", F.arrow_udf(sum_valences, DOUBLE)(text))
 
 
-def _join_words(vocabulary: DataFrame, texts: DataFrame) -> DataFrame:
+def _join_words(vocabulary: DataFrame, texts: DataFrame, infix: str | None = None) -> DataFrame:
     pieces = F.regexp_extract_all("text", F.lit(f"[^{SPACE}]+"), 0)
     stripped = F.btrim("piece", F.lit(string.punctuation))
-    return (
+    words = (
         texts.select("key", F.posexplode(pieces).alias("position", "piece"))
         .withColumn("word", F.when(F.length(stripped) >= MIN_STRIPPED_LENGTH, stripped).otherwise(F.col("piece")))
-        .join(vocabulary, F.lower("word") == F.col("token"))
-        .select("key", F.struct("position", "word", *vocabulary.columns).alias("hit"))
+        .withColumn("token", F.lower("word"))
     )
+    if infix:
+        unknown = words.where(F.col("token").contains(infix)).join(vocabulary, "token", "left_anti")
+        words = words.unionByName(unknown.withColumn("token", F.lit(infix)))
+    return words.join(vocabulary, "token").select("key", F.struct("position", "word", *vocabulary.columns).alias("hit"))
 
 
 class _Hits(NamedTuple):
@@ -82,14 +86,18 @@ class _Hits(NamedTuple):
     entry_no: np.ndarray
 
 
-def _search_batches(batches: Iterator[pa.Array], entries: pa.StructArray) -> Iterator[_Hits]:
+def _search_batches(batches: Iterator[pa.Array], entries: pa.StructArray, infix: str | None = None) -> Iterator[_Hits]:
     """Arrow splits the texts; Python only sees each distinct piece of a batch, once."""
-    entry_nos = {token: entry_no for entry_no, token in enumerate(entries.field("token").to_pylist()) if token}
+    entry_nos = {token: number for number, token in enumerate(entries.field("token").to_pylist()) if token}
+
+    def entry_no(token: str) -> int:
+        return entry_nos.get(token, entry_nos[infix] if infix and infix in token else -1)
+
     for texts in batches:
         split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts.fill_null("")))
         pieces = split.flatten().dictionary_encode()
         words = [_word_of(piece) for piece in pieces.dictionary.to_numpy(zero_copy_only=False)]
-        entry_of_word = np.array([entry_nos.get(word.lower(), -1) for word in words], np.int32)
+        entry_of_word = np.array([entry_no(word.lower()) for word in words], np.int32)
 
         word_nos, starts = pieces.indices.to_numpy(), split.offsets.to_numpy()
         known = np.flatnonzero(entry_of_word[word_nos] >= 0)

@@ -29,8 +29,15 @@ def sentiment_with_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_full_rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores that also heed idioms, two-word modifiers, emoji and the special cases of negation."""
-    return sentiment_rules.score_with_all_rules(load(spark, data_dir, "articles"), *_dictionaries(spark, data_dir))
+    """The scores of news and opinion pieces that also heed idioms, modifiers, emoji and special cases of negation."""
+
+    def scores(table: str, is_opinion: bool) -> DataFrame:
+        scored = sentiment_rules.score_with_all_rules(load(spark, data_dir, table), *_dictionaries(spark, data_dir))
+        return scored.select(F.lit(is_opinion).alias("is_opinion"), "*")
+
+    news = scores("articles", False)
+    has_opinions = location_if_present(spark, data_dir, "opinion_articles")
+    return news.union(scores("opinion_articles", True)) if has_opinions else news
 
 
 def opinion_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

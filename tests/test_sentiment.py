@@ -43,9 +43,11 @@ BASIC_RULES = {
 }
 FURTHER_RULES = {
     "VERY good": 2 + 0.293 + 0.733,
-    "didn’t look good": 2 * -0.74,
+    "didn't look good": 2 * -0.74,
+    "mayn't've looked good": 2 * -0.74,
+    "didn’t look good": 2,
     "no": -1,
-    "no good": 2 * -0.74,
+    "no good": -1 + 2 * -0.74,
     "no cheap or good": -1 + 2 * -0.74,
     "least good": 2 * -0.74,
     "at least good": 2,
@@ -53,7 +55,10 @@ FURTHER_RULES = {
     "never good": 2 * -0.74,
     "without doubt good": 2,
     "kind of good": 2 - 0.293,
-    "sort of a bad": -2 + 0.293,
+    "sort of a bad": -2 + 0.293 * 0.95,
+    "not sort of a bad": (-2 + 0.293 * 0.95) * -0.74,
+    "KIND OF good": 2 - 1.026,
+    "KIND of good": 2 - 0.293,
     "the kiss of death": -1.5,
     "to die for": 3,
     "to die": -3,
@@ -92,6 +97,9 @@ def test_given_idioms_count_once_in_place_of_their_words(spark, either_dictionar
         "good and bad": 0,
         "good bad day one": -3,
         "not day one": 2 * -0.74,
+        "not good bad day good": (-3 + 2) * -0.74,
+        "DAY ONE began": 2.733,
+        "shan't be good": 2 * -0.74,
         "good all but good good": 4.5,
         "no good reason": 0,
         "good🌅\ufe0f🌅🚀": 6,
@@ -114,8 +122,9 @@ def test_context_changes_the_label_of_some_opinion_pieces(spark):
 
 
 def test_the_full_rule_set_scores_the_same_articles_and_differs_only_in_special_cases(spark):
-    queries = (sentiment_with_rules, sentiment_full_rule_set)
-    basic, full = (pairs(query(spark, given_data("sf0.01")), "article_id", "sentiment") for query in queries)
+    data = given_data("sf0.01")
+    basic = pairs(sentiment_with_rules(spark, data), "article_id", "sentiment")
+    full = pairs(sentiment_full_rule_set(spark, data).where("NOT is_opinion"), "article_id", "sentiment")
     assert basic.keys() == full.keys()
     assert all(-1 <= score <= 1 for score in full.values())
     assert sum(full[number] == score for number, score in basic.items()) > 0.95 * len(basic)
