@@ -11,7 +11,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsdrift.plans import analysis, datasets, ingest, maintenance, price_loads, refresh, repairs, tagging
+from newsdrift.plans import (
+    analysis,
+    daily,
+    datasets,
+    dictionary_changes,
+    ingest,
+    maintenance,
+    predictions,
+    price_loads,
+    quarantine,
+    refresh,
+    repairs,
+    sql_access,
+    tagging,
+)
 from newsdrift.queries.catalog import all_queries
 from newsdrift.session import build_session
 from newsdrift.streaming import jobs as streams
@@ -19,23 +33,36 @@ from newsdrift.streaming import jobs as streams
 JOBS = (
     refresh.refresh,
     refresh.refresh_from_files,
+    daily.start_by_month,
+    daily.refresh_day,
     maintenance.create_store,
     ingest.ingest_documents,
     ingest.ingest_folders,
+    ingest.ingest_dialects,
     ingest.ingest_entries,
     ingest.merge_revised_entries,
     tagging.tag_untagged,
     tagging.retag_archive,
+    dictionary_changes.index_words,
+    dictionary_changes.preview_retagging,
     price_loads.load_downloads,
     price_loads.load_csv_files,
     price_loads.load_frames,
+    price_loads.load_vendor_files,
     price_loads.merge_restated_downloads,
+    quarantine.screen_price_files,
     datasets.build_returns,
     datasets.update_returns,
     datasets.build_sentiment,
+    datasets.update_sentiment,
     datasets.build_model,
+    datasets.update_model,
     analysis.analyze,
     analysis.train_baseline,
+    predictions.train_model,
+    predictions.predict_entries,
+    sql_access.run_sql,
+    sql_access.publish_store,
     repairs.backdate_latest,
     repairs.backdate_and_audit,
     repairs.set_publication_time,
@@ -50,6 +77,8 @@ JOBS = (
     streams.stream_windows,
     streams.stream_correlation,
     streams.stream_returns,
+    streams.stream_pairs,
+    streams.watch_folders,
 )
 
 
