@@ -1,29 +1,34 @@
 """Exact top-k search over integer vectors, with one KD-tree per shard.
 
 Vectors are dealt to shards, and queries to blocks, by a hash of their id, so both stay small however many vectors
-are equal. A block visits the shards in waves of growing size. After each wave its queries' k-th scores are merged
+are equal. The trees stay where they are: a block is broadcast, and a task carries its queries' k-th scores from each
+of its trees to the next. The shards are visited in waves of growing size. After each wave the k-th scores are merged
 and passed on, so that later trees prune against them and return only what can still enter the result.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdrift.llm.frames import one_row_per_id
 from newsdrift.llm.kd_tree import METRICS, KDTree, Metric
 from newsdrift.scratch import materialize
-from newsdrift.session import shuffle_partitions
+
+# Queries are broadcast in blocks of about this size.
+BLOCK_BYTES = 16 * 2**20
 
 _WAVE_GROWTH = 16
-_NO_FLOOR = -(2**63)
-# Just below the squared lengths from which a score could exceed a long.
-_MAX_SQUARED_LENGTH = {"inner_product": 9.2e18, "euclidean": 2.3e18}
-_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+_BYTES_PER_NUMBER = 8
+_LONGS = range(-(2**63), 2**63)
+_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "overflows": pa.bool_()})
+_HIT_COLUMNS = "query_id long, vec_id long, score long, overflows boolean"
 
 
 @dataclass(frozen=True)
@@ -50,9 +55,9 @@ def build_index(
 ) -> TreeIndex:
     """Index all rows (`vec_id`, `vector` of integers) for a metric: "inner_product" or "euclidean".
 
-    A row takes no part if its id or vector is null, a component is null, or the vector is so long (billions) that
-    a score could exceed a long. Components that a shorter vector lacks count as 0. Of rows with the same id the
-    greatest vector counts. Other columns are ignored.
+    A row takes no part if its id or vector is null, or a component is. Components that a shorter vector lacks count
+    as 0. Of rows with the same id the greatest vector counts. Other columns are ignored, and an empty table gives an
+    index in which nothing is found.
     """
     if metric not in METRICS or leaf_size < 2:
         raise ValueError(f"Expected one of the metrics {', '.join(METRICS)} and leaves of at least 2 vectors")
@@ -61,73 +66,91 @@ def build_index(
         tree = KDTree.build(rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks()), leaf_size)
         return pa.table({"shard": [key[0].as_py()], **{name: [part.ravel()] for name, part in tree._asdict().items()}})
 
-    dealt, shards = _dealt(vectors, metric, shard_rows, "shard")
+    usable = _usable(vectors)
+    shards = max(math.ceil(usable.count() / shard_rows), 1)
+    dealt = usable.withColumn("shard", _lot(shards))
     schema = ", ".join(["shard long", *(f"{name} array<long>" for name in KDTree._fields)])
     return TreeIndex(materialize(dealt.groupBy("shard").applyInArrow(plant, schema)), shards, metric)
 
 
-def top_k(index: TreeIndex, queries: DataFrame, k: int, block_rows: int = 256) -> DataFrame:
+def top_k(index: TreeIndex, queries: DataFrame, k: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The `k` best vectors for each query, or all if there are fewer: `query_id`, `rank`, `vec_id` and `score`.
 
     Queries have the columns and rules of `build_index`. A vector with the query's own id is never returned. The
     score is the inner product or the negated squared distance. Ranks start at 1, and ties go to the smaller id.
+    Scores are exact for vectors of any length; OverflowError is raised if one of those returned exceeds a long.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, _ = _dealt(queries, index.metric, block_rows, "block")
-    queries = materialize(queries.withColumnRenamed("vec_id", "query_id"))
-    best = queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long").limit(0)
+    queries = materialize(_usable(queries))
+    n_numbers = queries.agg(F.zeroifnull(F.sum(F.size("vector") + 1))).first()[0]
+    blocks = math.ceil(n_numbers * _BYTES_PER_NUMBER / block_bytes)
+    nothing = _best(queries.sparkSession.createDataFrame([], _HIT_COLUMNS).limit(0), k)
+    found = (_search_block(index, queries.filter(_lot(blocks) == n).toArrow(), nothing, k) for n in range(blocks))
+    best = reduce(DataFrame.union, found, nothing)
+    if overflow := best.filter("overflows").first():
+        raise OverflowError(f"The score of vector {overflow.vec_id} for query {overflow.query_id} exceeds a long")
+    return best.drop("overflows")
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    return one_row_per_id(typed, "vec_id", "vector").filter(~F.exists("vector", F.isnull))
+
+
+def _lot(lots: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(lots))
+
+
+def _best(hits: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
-    visited = 0
-    while visited < index.shards:
+    return hits.select("query_id", rank, "vec_id", "score", "overflows").filter(F.col("rank") <= k)
+
+
+def _search_block(index: TreeIndex, queries: pa.Table, best: DataFrame, k: int) -> DataFrame:
+    context = index.trees.sparkSession.sparkContext
+    block, visited = context.broadcast(queries), 0
+    while len(queries) and visited < index.shards:
         wave = range(visited, min(visited * _WAVE_GROWTH + 1, index.shards))
-        floors = best.filter(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-        hits = _search_wave(index, queries.join(floors, "query_id", "left"), wave, k).unionByName(best.drop("rank"))
-        best = materialize(hits.select("query_id", rank, "vec_id", "score").filter(F.col("rank") <= k))
-        visited = wave.stop
+        floors = dict(best.filter(F.col("rank") == k).select("query_id", "score").collect())
+        trees = index.trees.filter(F.col("shard").between(wave.start, wave.stop - 1))
+        hits = trees.mapInArrow(partial(_search_trees, block, floors, k, METRICS[index.metric]), _HIT_COLUMNS)
+        best, visited = materialize(_best(hits.union(best.drop("rank")), k)), wave.stop
+    block.unpersist()
     return best
 
 
-def _dealt(vectors: DataFrame, metric: str, rows_per_group: int, group: str) -> tuple[DataFrame, int]:
-    """The usable vectors with the number of their group, and the number of groups."""
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = one_row_per_id(typed, "vec_id", "vector")
-    groups = max(math.ceil(usable.count() / rows_per_group), 1)
-    usable = usable.filter(squared_length < _MAX_SQUARED_LENGTH[metric])
-    return usable.withColumn(group, F.pmod(F.xxhash64("vec_id"), F.lit(groups))), groups
-
-
-def _search_wave(index: TreeIndex, queries: DataFrame, wave: range, k: int) -> DataFrame:
-    metric = METRICS[index.metric]
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for visit in batch.to_struct_array():
-                yield pa.RecordBatch.from_pylist(list(_hits(visit, k, metric)), _HITS)
-
-    query = F.struct("query_id", "vector", F.coalesce("floor", F.lit(_NO_FLOOR)).alias("floor"))
-    blocks = queries.groupBy("block").agg(F.collect_list(query).alias("queries"))
-    # Each block starts at another shard, so that the first waves are spread out too.
-    steps = blocks.withColumn("step", F.explode(F.sequence(F.lit(wave.start), F.lit(wave.stop - 1))))
-    visits = steps.select(((F.col("block") + F.col("step")) % index.shards).alias("shard"), "queries")
-    visits = visits.repartition(shuffle_partitions(queries.sparkSession), "shard").join(index.trees, "shard")
-    return visits.mapInArrow(search, "query_id long, vec_id long, score long")
-
-
-def _hits(visit: pa.StructScalar, k: int, metric: Metric) -> Iterator[dict[str, int]]:
-    """Search one tree for one block of queries."""
-    ids, edges, *flat = (visit[name].values.to_numpy() for name in KDTree._fields)
-    block, dimensions = visit["queries"].values, len(flat[0]) // len(ids)
-    matrices = [_matrix(block.field("vector")), *(part.reshape(-1, dimensions) for part in flat)]
-    width, largest = max(matrix.shape[1] for matrix in matrices), max(int(abs(matrix).max()) for matrix in matrices)
+def _search_trees(
+    block: Broadcast, floors: dict[int, int], k: int, metric: Metric, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Search a task's trees for a block of queries, and give each query's k best of them all."""
+    queries = _matrix(block.value["vector"].combine_chunks())
+    leaders = {query_id: [] for query_id in block.value["vec_id"].to_pylist()}
+    for stored in (tree for batch in batches for tree in batch.to_struct_array()):
+        tree, vectors = _comparable(stored, queries)
+        for (query_id, best), vector in zip(leaders.items(), vectors):
+            floor = best[-1][1] if len(best) == k else floors.get(query_id, -math.inf)
+            best += tree.search(vector, k, floor, query_id, metric)
+            best[:] = sorted(best, key=lambda hit: (-hit[1], hit[0]))[:k]
+    hits = [
+        (query_id, vec_id, min(max(score, _LONGS[0]), _LONGS[-1]), score not in _LONGS)
+        for query_id, best in leaders.items()
+        for vec_id, score in best
+    ]
+    if hits:
+        yield pa.record_batch(list(zip(*hits)), schema=_HITS)
+
+
+def _comparable(stored: pa.StructScalar, queries: np.ndarray) -> tuple[KDTree, np.ndarray]:
+    """A stored tree and the queries, with equally many dimensions and in numbers that keep all scores exact."""
+    ids, edges, *flat = (stored[name].values.to_numpy() for name in KDTree._fields)
+    matrices = [queries, *(part.reshape(-1, len(flat[0]) // len(ids)) for part in flat)]
+    width = max(matrix.shape[1] for matrix in matrices)
+    largest = max(max(int(matrix.max()), -int(matrix.min())) for matrix in matrices)
     # Doubles are fast, and exact while no sum passes 2**53. Python's integers are exact beyond.
     kind = np.float64 if 4 * width * largest**2 < 2**53 else object
     vectors, *parts = (np.pad(matrix, [(0, 0), (0, width - matrix.shape[1])]).astype(kind) for matrix in matrices)
-    tree = KDTree(ids, edges, *parts)
-    for query_id, floor, vector in zip(block.field("query_id").to_pylist(), block.field("floor").to_pylist(), vectors):
-        for vec_id, score in tree.search(vector, k, floor, query_id, metric):
-            yield {"query_id": query_id, "vec_id": vec_id, "score": score}
+    return KDTree(ids, edges, *parts), vectors
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:

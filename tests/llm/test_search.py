@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql.types import ArrayType
 
 from newsdrift.llm.kd_tree import METRICS, KDTree
+from newsdrift.llm.queries import nearest_vectors
 from newsdrift.llm.search import build_index, quantize, top_k
 from newsdrift.schemas import DOUBLE, LONG, record
 from tests.llm.corpus import with_clashes
-from tests.support import frame
+from tests.support import frame, write_rows
 
 SCORES = {"inner_product": lambda x, y: x * y, "euclidean": lambda x, y: -((x - y) ** 2)}
 
@@ -33,7 +34,8 @@ def test_many_shards_with_many_ties(spark, metric):
     rng = random.Random(11)
     vectors = {number: [rng.randint(-4, 4) if number % 3 else 2 for _ in range(3)] for number in range(900)}
     rows = table(spark, vectors.items())
-    found = top_k(build_index(rows, metric, shard_rows=40, leaf_size=4), rows.where("vec_id % 20 = 0"), 7, block_rows=9)
+    index = build_index(rows, metric, shard_rows=40, leaf_size=4)
+    found = top_k(index, rows.where("vec_id % 20 = 0"), 7, block_bytes=500)
     assert sorted(map(tuple, found.collect())) == best_of_all(vectors, list(range(0, 900, 20)), 7, metric)
 
 
@@ -48,11 +50,22 @@ def test_boxes_and_a_known_floor_prune_the_search():
 
 def test_odd_rows(spark):
     usable = {1: [3, -1], 2: [], 3: [1, 1, 5], 4: [2**31 + 1, 7], 5: [2**31 - 1], -6: [0, 0]}
-    unusable = [(7, None), (8, [1, None]), (None, [1, 1]), (9, [2**62])]
+    unusable = [(7, None), (8, [1, None]), (None, [1, 1])]
     rows = with_clashes(table(spark, [*usable.items(), (1, [3, -1]), (1, [2, 9]), *unusable]))
     assert sorted(map(tuple, top_k(build_index(rows), rows, 10).collect())) == best_of_all(usable, sorted(usable), 10)
 
 
+def test_very_long_vectors_take_part_and_only_a_returned_overflow_is_an_error(spark, tmp_path):
+    embeddings = [{"vec_id": n, "embedding": [x, 0.0]} for n, x in enumerate([1.0, 2.0, 4e6])]
+    write_rows(tmp_path / "embeddings.parquet", record(vec_id=LONG, embedding=ArrayType(DOUBLE)), embeddings)
+    assert min(map(tuple, nearest_vectors(spark, str(tmp_path)).collect())) == (0, 1, 2, 4_000_000 * 1024**2)
+
+    rows = table(spark, [(0, [4]), (1, [5]), (2, [-(2**62)])])
+    assert top_k(build_index(rows), rows.limit(1), 1).first().score == 20
+    with pytest.raises(OverflowError, match="vector 2 for query 0"):
+        top_k(build_index(rows), rows.limit(1), 2)
+
+
 def test_no_rows(spark):
     assert top_k(build_index(table(spark, [])), table(spark, [(1, [1])]), 3).isEmpty()
 
