@@ -15,6 +15,10 @@ SLICE_BYTES = 2**19
 
 NOT_WHITE_SPACE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
+# The scripts that put no spaces between words, as the body of a character class: Thai and Lao, Burmese, Khmer, the
+# Japanese kana, and the Chinese characters. Each of their characters is taken for a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003134f"
+
 _BASE = 0x9E3779B97F4A7C15
 
 

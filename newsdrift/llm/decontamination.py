@@ -1,16 +1,18 @@
 """Find benchmark items inside documents by SimHash (see `simhash`), using only built-in Spark functions.
 
-Words are runs of letters and digits, in any case.
+Words are runs of letters and digits, in any case, and the single characters of scripts that use no spaces.
 
-1. Windows of the items' sizes slide over every document, a few words at a time. An item's window is a few words
-   shorter than the item and is indexed at every offset, so one of them lines up wherever a copy starts.
+1. Windows of the items' sizes slide over every document, a few words at a time, and one of each size ends with it.
+   An item's window is a few words shorter than the item and is indexed at every offset, so one of them lines up
+   wherever a copy starts. A long item is indexed in parts, any of which points to the place of the whole.
 2. An equi-join on the blocks of the fingerprints finds every window within the Hamming radius of an item's.
-3. The item is compared with the passage at that place and a few words on either side. The similarity is the exact
-   weighted share of the item's shingles that these words contain. A shingle weighs its length in characters each
-   time it occurs, so short common words count less.
+3. The whole item is compared with the passage at that place and a few words on either side. The similarity is the
+   exact weighted share of the item's shingles that these words contain. A shingle weighs its length in characters
+   each time it occurs, so short common words count less.
 
-The index is broadcast, so the search happens during the scan and only candidates are shuffled. A benchmark that is
-too large for that is searched in batches.
+Every window is fingerprinted once. An index of a checked size is broadcast, so that the search happens during the
+scan; a larger one is joined by a salted shuffle. Only the places found travel on, and a second scan fetches their
+passages.
 """
 
 from dataclasses import dataclass
@@ -20,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdrift import limits
-from newsdrift.llm.frames import broadcast_if_few
+from newsdrift.llm.batches import UNSPACED
+from newsdrift.llm.frames import broadcast_if_few, look_up
 from newsdrift.llm.simhash import BLOCKS, block_flips, hamming_blocks, window_fingerprints
 from newsdrift.scratch import materialize
 
@@ -31,7 +34,8 @@ MAX_PART_WORDS = 80
 _STRIDE, _SHORT_WINDOW = 4, 24
 # Inserted words push the ends of a copy beyond the item's length.
 _MARGIN_WORDS = 8
-_MAX_BATCH_BYTES = 64 * 2**20
+_MAX_BROADCAST_BYTES = 16 * 2**20
+_SALTS = 16
 _PLACE = {"first_word": "int", "n_words": "int", "distance": "int", "similarity": "double"}
 
 
@@ -52,116 +56,150 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: SimHashSear
     """One row for each `doc_id` and each `item_id` of `benchmark` (item_id, text) that the document contains.
 
     The row tells the most similar place, of equals the best aligned and then the earliest: `first_word` (from 0),
-    `n_words`, the Hamming `distance` and the `similarity`. A copy with the same words is always found. An item of
-    more than `MAX_PART_WORDS` words is searched in equal parts, any of which is a match. Null texts and texts shorter
-    than a shingle match nothing. Documents are searched whole. Rows with the same id, null included, are reported
-    together. Other columns are ignored.
+    `n_words`, the Hamming `distance` and the `similarity`. A copy with the same words is always found, however short
+    or long the item; one that is shorter than a shingle must occur whole. Null texts and texts without a word match
+    nothing. Documents are searched whole. Rows with the same id, null included, are reported together. Other columns
+    are ignored, and if either table is empty there are no rows.
     """
-    matches = _matches(docs.select("doc_id", "text"), benchmark, search)
+    matches = _matches(docs, benchmark, search).withColumn("doc_id", F.col("row.doc_id"))
     best = F.min_by(F.struct(*_PLACE), F.struct(-F.col("similarity"), -F.col("alignment"), *_PLACE))
     return matches.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: SimHashSearch = SimHashSearch()) -> DataFrame:
     """The rows of `docs`, unchanged, whose text holds no item. Each row is judged by its own text, whatever its id."""
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    matches = _matches(docs.select(key.alias("doc_id"), "text"), benchmark, search)
-    found = broadcast_if_few(materialize(matches.select(F.col("doc_id").alias("found")).distinct()))
-    return docs.join(found, key == found["found"], "left_anti")
+    found = _matches(docs, benchmark, search).select(F.col("row").alias("found")).distinct()
+    found = broadcast_if_few(materialize(found))
+    return docs.join(found, _row_key() == found["found"], "left_anti")
+
+
+def _row_key() -> Column:
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, search: SimHashSearch) -> DataFrame:
-    parts = materialize(_item_parts(benchmark, search.shingle_words))
+    docs = docs.select(_row_key().alias("row"), "text")
+    items = benchmark.select(F.col("item_id").cast("long"), _words("text").alias("words")).distinct()
+    items = materialize(items.filter(F.size("words") > 0).withColumn("item", F.monotonically_increasing_id()))
+    parts = _item_parts(items)
     entries = F.sum(F.size("words") - F.col("window") + 1) * BLOCKS * len(block_flips(search.radius))
-    size = F.sum(F.octet_length(F.array_join("words", "")) + 16 * F.size("words"))
-    load = F.greatest(entries / limits.MAX_BROADCAST_KEYS, size / _MAX_BATCH_BYTES)
-    found = []
-    for stride, sizes, batches in parts.groupBy("stride").agg(F.collect_set("window"), F.ceil(load)).collect():
-        for batch in range(batches):
-            chosen = parts.filter((F.col("stride") == stride) & (F.pmod(F.hash("part"), F.lit(batches)) == batch))
-            matches = _verified(_candidates(docs, chosen, stride, sorted(sizes), search.radius), chosen, search)
-            found.append(matches if batches == 1 else materialize(matches))
-    kinds = {"item_id": "long", "alignment": "double"} | _PLACE
-    nothing = [F.lit(None).cast(kind).alias(name) for name, kind in kinds.items()]
-    return reduce(DataFrame.unionByName, found, docs.select("doc_id", *nothing).limit(0))
+    hits = [
+        _near_windows(docs, parts.filter(F.col("stride") == stride), stride, sorted(sizes), search.radius, n_entries)
+        for stride, sizes, n_entries in parts.groupBy("stride").agg(F.collect_set("window"), entries).collect()
+    ]
+    nothing = docs.selectExpr("row", "0L AS item", "0 AS start", "0 AS item_size", "0 AS distance").limit(0)
+    places = reduce(DataFrame.unionByName, hits, nothing).groupBy("row", "item", "start", "item_size")
+    return _verified(_passages(docs, materialize(places.agg(F.min("distance").alias("distance")))), items, search)
 
 
 def _words(text: str) -> Column:
     # Upper case, unlike lower case, makes "ß" equal to "SS".
-    return F.regexp_extract_all(F.upper(text), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
+    letters = r"\p{L}\p{N}\p{M}"
+    return F.regexp_extract_all(F.upper(text), F.lit(f"[{letters}&&[^{UNSPACED}]]+|[{letters}]"), 0)
 
 
-def _with_starts(texts: DataFrame, window: Column | int, stride: int) -> DataFrame:
+def _with_starts(texts: DataFrame, starts: Column) -> DataFrame:
     """Add the `hashes` of the `words`, and one row for each `start` of a window."""
     hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-    last = F.greatest(F.size("words") - window, F.lit(0))
-    return hashed.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(stride))))
+    return hashed.withColumn("start", F.explode(starts))
 
 
-def _item_parts(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each `part` of an item with its `words`, and the `window` and `stride` that cannot miss a copy of it."""
-    items = benchmark.select(F.col("item_id").cast("long"), _words("text").alias("words")).distinct()
+def _item_parts(items: DataFrame) -> DataFrame:
+    """The `words` of each part of an item from `part_start` on, and the `window` and `stride` that cannot miss it."""
     count = F.ceil(F.size("words") / MAX_PART_WORDS)
     length = F.ceil(F.size("words") / count)
-    numbers = F.explode(F.sequence(F.lit(0), count - 1))
-    numbered = items.filter(F.size("words") >= shingle_words).withColumn("number", numbers)
-    first = F.least(F.col("number") * length, F.size("words") - length)
-    parts = numbered.select("item_id", F.slice("words", first + 1, length).alias("words"))
+    first = F.least(F.col("number") * length, F.size("words") - length).cast("int")
+    parts = items.withColumn("number", F.explode(F.sequence(F.lit(0), count - 1))).select(
+        "item",
+        F.size("words").alias("item_size"),
+        first.alias("part_start"),
+        F.slice("words", first + 1, length).alias("words"),
+    )
     stride = F.when(F.size("words") >= 3 * _STRIDE - 1, _STRIDE).otherwise(1)
     window = (F.floor((F.size("words") + 1) / stride) - 1) * stride
     window = F.when(window > _SHORT_WINDOW, window - stride).otherwise(window)
-    return parts.withColumns({"part": F.monotonically_increasing_id(), "stride": stride, "window": window.cast("int")})
+    return parts.withColumns({"stride": stride, "window": window.cast("int")})
 
 
 def _index(parts: DataFrame, sizes: list[int], radius: int) -> DataFrame:
-    windows = window_fingerprints(_with_starts(parts, F.col("window"), 1), sizes).filter("size = window")
+    starts = _with_starts(parts, F.sequence(F.lit(0), F.size("hashes") - F.col("window")))
+    windows = window_fingerprints(starts, sizes).filter("size = window")
     variants = hamming_blocks(windows).withColumn("flip", F.explode(F.lit(block_flips(radius))))
     return variants.select(
         F.col("block").bitwiseXOR(F.col("flip")).alias("block"),
-        "part",
-        F.col("start").alias("offset"),
-        F.size("words").alias("item_size"),
+        "item",
+        (F.col("part_start") + F.col("start")).alias("offset"),
+        "item_size",
         F.col("fingerprint").alias("item_fingerprint"),
     )
 
 
-def _candidates(docs: DataFrame, parts: DataFrame, stride: int, sizes: list[int], radius: int) -> DataFrame:
-    """The item-sized `passage`, and a `wider` one, around each window within the radius of a window of a part."""
-    starts = _with_starts(docs.select("doc_id", _words("text").alias("words")), min(sizes), stride)
-    is_due = (F.col("size") <= _SHORT_WINDOW) | (F.col("start") % (2 * stride) == 0)
-    probes = hamming_blocks(window_fingerprints(starts, sizes).filter(is_due))
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    near = probes.join(F.broadcast(_index(parts, sizes, radius)), "block").filter(distance <= radius)
-    first = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
-    end = F.col("start") - F.col("offset") + F.col("item_size")
+def _near_windows(
+    docs: DataFrame, parts: DataFrame, stride: int, sizes: list[int], radius: int, n_entries: int
+) -> DataFrame:
+    """For each window within the radius of a window of a part, the word at which its item would `start`."""
+    n_words, start, size = F.size("hashes"), F.col("start"), F.col("size")
+    regular = F.sequence(F.lit(0), F.greatest(n_words - min(sizes), F.lit(0)), F.lit(stride))
+    closing = F.array(*(F.greatest(n_words - one, F.lit(0)) for one in sizes))
+    starts = _with_starts(docs.select("row", _words("text").alias("words")), F.array_union(regular, closing))
+    is_due = (start % F.when(size <= _SHORT_WINDOW, stride).otherwise(2 * stride) == 0) | (start + size == n_words)
+    probes, index = hamming_blocks(window_fingerprints(starts, sizes).filter(is_due)), _index(parts, sizes, radius)
+    if n_entries <= limits.MAX_BROADCAST_KEYS:
+        met = probes.join(F.broadcast(index), "block")
+    else:
+        copies = index.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+        met = probes.withColumn("salt", F.pmod(F.hash("row", "start"), F.lit(_SALTS))).join(copies, ["block", "salt"])
+    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))).alias("distance")
+    near = met.filter(distance <= radius)
+    return near.select("row", "item", (start - F.col("offset")).alias("start"), "item_size", distance)
+
+
+def _passages(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The item-sized `passage` at each place, and a `wider` one. A document is cut into words once for all of its."""
+    by_row = places.groupBy("row").agg(F.collect_list(F.struct(*places.drop("row").columns)).alias("places"))
+    found = docs.join(F.broadcast(by_row) if places.count() <= limits.MAX_BROADCAST_KEYS else by_row, "row")
+    first, end = F.greatest("start", F.lit(0)), F.col("start") + F.col("item_size")
     wider_first = F.greatest(first - _MARGIN_WORDS, F.lit(0))
-    passage = F.slice("words", first + 1, end - first)
-    wider = F.slice("words", wider_first + 1, end + _MARGIN_WORDS - wider_first)
-    places = near.groupBy("doc_id", "part", first.alias("first_word"), passage.alias("passage"), wider.alias("wider"))
-    return places.agg(F.min(distance).alias("distance"))
-
-
-def _verified(candidates: DataFrame, parts: DataFrame, search: SimHashSearch) -> DataFrame:
-    items = parts.select("part", "item_id", _shingles(F.col("words"), search.shingle_words).alias("shingles"))
-    compared = candidates.join(F.broadcast(items), "part").withColumn("n_words", F.size("passage"))
-    similarity, alignment = (
-        _contained_share(F.col("shingles"), _shingles(F.col(name), search.shingle_words))
-        for name in ("wider", "passage")
+    return (
+        found.withColumn("words", _words("text"))
+        .select("row", "words", F.inline("places"))
+        .select(
+            "row",
+            "item",
+            "distance",
+            first.alias("first_word"),
+            F.slice("words", first + 1, end - first).alias("passage"),
+            F.slice("words", wider_first + 1, end + _MARGIN_WORDS - wider_first).alias("wider"),
+        )
     )
+
+
+def _verified(passages: DataFrame, items: DataFrame, search: SimHashSearch) -> DataFrame:
+    n_bytes = items.agg(F.sum(F.octet_length(F.array_join("words", "")) + 16 * F.size("words"))).first()[0]
+    shingled = items.withColumn("shingle_words", F.least(F.size("words"), F.lit(search.shingle_words)))
+    shingled = shingled.withColumn("shingles", _shingles(F.col("words"))).drop("words")
+    if (n_bytes or 0) <= _MAX_BROADCAST_BYTES:
+        compared = passages.join(F.broadcast(shingled), "item")
+    else:
+        spread = materialize(passages.withColumn("place", F.xxhash64("row", "first_word")))
+        compared = look_up(spread, shingled, "item", "place")
+    similarity, alignment = (_contained_share(F.col("shingles"), _shingles(F.col(one))) for one in ("wider", "passage"))
     # The generator keeps the optimizer from moving this costly expression into the join's condition.
-    scored = compared.withColumn("similarity", F.explode(F.array(similarity)))
+    scored = compared.withColumn("n_words", F.size("passage")).withColumn("similarity", F.explode(F.array(similarity)))
     matches = scored.filter(F.col("similarity") >= search.threshold)
-    return matches.select("doc_id", "item_id", alignment.alias("alignment"), *_PLACE)
+    return matches.select("row", "item_id", alignment.alias("alignment"), *_PLACE)
 
 
-def _shingles(words: Column, size: int) -> Column:
+def _shingles(words: Column) -> Column:
     """The shingles of the words, each with the number of its occurrence, so that set operations count repeats."""
+    size = F.col("shingle_words")
     starts = F.filter(F.sequence(F.lit(1), F.size(words)), lambda start: start + size - 1 <= F.size(words))
     ordered = F.sort_array(F.transform(starts, lambda start: F.array_join(F.slice(words, start, size), " ")))
 
     def number(shingles: Column) -> Column:
         def numbered(shingle: Column, place: Column) -> Column:
-            return F.struct(shingle.alias("text"), (place - F.array_position(shingles, shingle)).alias("occurrence"))
+            repeats = F.when(F.get(shingles, place - 1) == shingle, place + 1 - F.array_position(shingles, shingle))
+            return F.struct(shingle.alias("text"), repeats.otherwise(0).alias("occurrence"))
 
         return F.transform(shingles, numbered)
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from newsdrift.llm.decontamination import MAX_PART_WORDS, benchmark_matches, drop_contaminated
+from newsdrift.llm.queries import benchmark_leaks
 from newsdrift.llm.simhash import block_flips, hamming_blocks, window_fingerprints
 from newsdrift.schemas import INT, LONG, record
-from tests.llm.corpus import BENCHMARK, documents, odd_documents, odd_rows, prose, with_clashes
-from tests.support import frame, pairs, plan_of
+from tests.llm.corpus import BENCHMARK, DOCUMENTS, documents, odd_documents, odd_rows, prose, with_clashes
+from tests.support import frame, pairs, plan_of, write_rows
 
 
 def benchmark(spark, texts: list[str | None]):
@@ -76,7 +77,7 @@ def test_edited_copies_match_as_when_all_windows_are_compared(spark):
     def passages(copy: list[str], margin: int) -> list[Counter]:
         return [
             weights(copy[max(start - offset - margin, 0) : start - offset + 50 + margin])
-            for start in (0, 8)
+            for start in (0, 8, 10)
             for offset in range(11)
             if (fingerprint(copy[start:]) ^ fingerprint(item[offset:])).bit_count() <= 7
         ]
@@ -114,8 +115,30 @@ def test_copies_with_one_edit_or_without_their_end_are_found(spark):
     assert pairs(matches, "doc_id", "item_id") == {0: 0, 1: 0, 2: 0, 3: 0}
 
 
+def test_short_unspaced_and_long_items_follow_one_rule(spark, tmp_path):
+    rng = random.Random(10)
+    long_items = [prose(rng, length).split() for length in (MAX_PART_WORDS, MAX_PART_WORDS + 1, 5000)]
+    items = ["Who wrote the Iliad?", "Photosynthesis", "中国的首都是哪个城市？", *map(" ".join, long_items)]
+    texts = [f"{prose(rng, 9)} {item} {prose(rng, 9)}" for item in items]
+    texts[2] = f"请回答{items[2]}答案是北京"
+    texts += ["Who wrote the Odyssey?", *(" ".join(words[: len(words) // 2 + 1]) for words in long_items)]
+    write_rows(tmp_path / "documents.parquet", DOCUMENTS, [{"doc_id": n, "text": one} for n, one in enumerate(texts)])
+    write_rows(tmp_path / "benchmark.parquet", BENCHMARK, [{"item_id": n, "text": one} for n, one in enumerate(items)])
+    found = benchmark_leaks(spark, str(tmp_path)).select("doc_id", "item_id", "similarity")
+    assert sorted(map(tuple, found.collect())) == [(number, number, 1.0) for number in range(len(items))]
+
+
+def test_cut_copies_that_end_their_document_are_found(spark):
+    rng = random.Random(11)
+    items = [[f"w{rng.randrange(10**5, 10**6)}" for _ in range(length)] for length in range(28, 60)]
+    texts = [" ".join([prose(rng, lead), *item[: round(0.86 * len(item))]]) for item in items for lead in range(20, 28)]
+    found = benchmark_matches(documents(spark, texts), benchmark(spark, list(map(" ".join, items))))
+    assert found.count() >= 0.9 * len(texts)
+
+
 def test_a_benchmark_too_large_for_one_broadcast_gives_the_same_matches(spark, monkeypatch):
-    monkeypatch.setattr("newsdrift.limits.MAX_BROADCAST_KEYS", 3000)
+    monkeypatch.setattr("newsdrift.limits.MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("newsdrift.llm.decontamination._MAX_BROADCAST_BYTES", 0)
     rng = random.Random(9)
     items = [prose(rng, 11) for _ in range(20)]
     matches = benchmark_matches(documents(spark, items), benchmark(spark, items))
@@ -125,7 +148,7 @@ def test_a_benchmark_too_large_for_one_broadcast_gives_the_same_matches(spark, m
 def test_odd_rows(spark):
     rows, docs = odd_rows(), odd_documents(spark)
     end_of_long_text = " ".join(rows[5]["text"].split()[-130:])
-    items = with_clashes(benchmark(spark, [None, "", "42", end_of_long_text, rows[-1]["text"], rows[-1]["text"]]))
+    items = with_clashes(benchmark(spark, [None, "", "?!", "43", end_of_long_text, rows[-1]["text"], rows[-1]["text"]]))
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == [0, 1, 2, 3, 3, 4, 6, 7]
