@@ -9,6 +9,7 @@ N-grams are taken from the lower-cased letters, with one space for each run of a
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ from newsdrift.scratch import materialize
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
-_CELL_BITS, _HASHES = 21, 3
+_HASHES, _CELLS_PER_GRAM, _MIN_CELLS = 3, 16, 2**21
+_WORD_BITS = 64
 _COUNTING_BYTES = 2**21
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
@@ -58,7 +60,7 @@ class LanguageFilters:
         hits, totals = np.zeros((len(texts), 8 * len(self.planes))), np.zeros(len(texts))
         for size in self.sizes:
             grams, gram_offsets = run_hashes(letters, offsets, size)
-            rows, cells = owners(gram_offsets) * 256, _cells(grams)
+            rows, cells = owners(gram_offsets) * 256, _cells(grams, self.planes.shape[1])
             totals += np.diff(gram_offsets)
             for number, plane in enumerate(self.planes):
                 masks = np.bitwise_and.reduce([plane.take(cell) for cell in cells])
@@ -74,40 +76,50 @@ class LanguageFilters:
 
 
 def fit_language_filters(
-    docs: DataFrame, sizes: tuple[int, ...] = (2, 3, 5), min_rate: float = 1e-6, min_ratio: float = 0.25
+    docs: DataFrame, sizes: tuple[int, ...] = (2, 3, 5), min_ratio: float = 0.25, max_bytes: int = 64 * 2**20
 ) -> LanguageFilters:
-    """Learn from the whole `text` of every row that has a `lang` and a letter. Other columns are ignored.
+    """Learn from the whole `text` of every row that has a `lang` and a letter, each time that it is repeated.
 
-    An n-gram is typical of a language if it makes up `min_rate` of its n-grams, and is at least `min_ratio` times
-    as frequent there as in any other. Mere presence would not do: quotations and wrong labels put every common
-    n-gram into every language of a large corpus. Raises ValueError for more than `MAX_LANGUAGES` languages.
+    An n-gram, however rare, is typical of a language if it is at least `min_ratio` times as frequent there as in any
+    other. Mere presence would not do: quotations and wrong labels put every common n-gram into every language of a
+    large corpus. The filters grow with the number of these n-grams up to `max_bytes` in all; beyond that they only get
+    fuller, which the correction allows for. Other columns are ignored, and an empty table teaches no language.
+    Raises ValueError for more than `MAX_LANGUAGES` languages.
     """
     counts = materialize(_gram_counts(docs.select("lang", "text").dropna(), sizes))
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
     totals = totals.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES + 1).toArrow()
     if len(totals) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values")
-    rate = F.col("count") / F.col("total")
-    rates = counts.join(F.broadcast(docs.sparkSession.createDataFrame(totals)), "lang").filter(rate >= min_rate)
-    typical = rates.withColumn("highest", F.max(rate).over(Window.partitionBy("gram")))
-    typical = typical.filter(rate >= min_ratio * F.col("highest")).select("lang", "gram")
-
-    # A language has at most 1 / min_rate typical n-grams, so one task can fill its filter.
-    def fill(grams: pa.Table) -> pa.Table:
-        bits = np.zeros(2**_CELL_BITS, bool)
-        bits[np.concatenate(_cells(grams["gram"].to_numpy().view(np.uint64)))] = True
-        return pa.table({"lang": grams["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
-
-    filters = dict(typical.groupBy("lang").applyInArrow(fill, "lang string, bits binary").collect())
-    languages = [name for name in totals["lang"].to_pylist() if name in filters]
-    planes, loads = np.zeros((-(-len(languages) // 8), 2**_CELL_BITS), np.uint8), np.zeros(len(languages))
-    for number, name in enumerate(languages):
-        bits = np.unpackbits(np.frombuffer(filters[name], np.uint8))
-        planes[number // 8] |= bits << number % 8
-        loads[number] = bits.mean()
+    languages, rate = totals["lang"].to_pylist(), F.col("count") / F.col("total")
+    numbered = docs.sparkSession.createDataFrame(totals.append_column("number", [np.arange(len(languages))]))
+    rates = counts.join(F.broadcast(numbered), "lang").select("number", "gram", rate.alias("rate"))
+    typical = rates.withColumn("highest", F.max("rate").over(Window.partitionBy("gram")))
+    typical = materialize(typical.filter(F.col("rate") >= min_ratio * F.col("highest")).select("number", "gram"))
+
+    n_planes, most = -(-len(languages) // 8), typical.groupBy("number").count().agg(F.max("count")).first()[0] or 0
+    n_cells = min(max(_CELLS_PER_GRAM * most, _MIN_CELLS), max_bytes // max(n_planes, 1))
+    planes = _filled(typical, n_planes, max(2 ** (n_cells.bit_length() - 1), _WORD_BITS))
+    loads = np.array([(planes[number // 8] >> number % 8 & 1).mean() for number in range(len(languages))])
     return LanguageFilters(languages, sizes, planes, loads**_HASHES)
 
 
+def _filled(typical: DataFrame, n_planes: int, n_cells: int) -> np.ndarray:
+    """Tasks set the bits of their n-grams, and Spark merges these by words. No more words exist than fit the planes."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            planes, bits = np.divmod(batch["number"].to_numpy(), 8)
+            for cells in _cells(batch["gram"].to_numpy().view(np.uint64), n_cells):
+                words, shifts = np.divmod((planes * n_cells + cells) * 8 + bits, _WORD_BITS)
+                yield pa.record_batch({"word": words, "bits": 1 << shifts})
+
+    words = typical.mapInArrow(place, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    words, planes = words.toArrow(), np.zeros((n_planes, n_cells), np.uint8)
+    planes.reshape(-1).view("<i8")[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return planes
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of each text's words, with a space around each word. Without a letter, none at all."""
     spaced = [f" {text} " for text in pc.utf8_lower(texts.fill_null("")).to_pylist()]
@@ -120,8 +132,10 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.where(is_letter, points, ord(" "))[kept].astype(np.uint64), offsets_of(lengths)
 
 
-def _cells(grams: np.ndarray) -> list[np.ndarray]:
-    return [(grams >> (_CELL_BITS * number)).view(np.int64) & (2**_CELL_BITS - 1) for number in range(_HASHES)]
+def _cells(grams: np.ndarray, n_cells: int) -> list[np.ndarray]:
+    """Double hashing (Kirsch and Mitzenmacher, 2006) into a power of two of cells."""
+    first, step = grams.view(np.int64), (grams >> 32).view(np.int64) | 1
+    return [cells & (n_cells - 1) for cells in accumulate([step] * (_HASHES - 1), initial=first)]
 
 
 def _gram_counts(labelled: DataFrame, sizes: tuple[int, ...]) -> DataFrame:

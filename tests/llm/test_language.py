@@ -1,6 +1,7 @@
 """Language filters on held-out texts."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -33,6 +34,26 @@ def test_held_out_texts_are_identified_despite_wrong_labels(spark, filters):
     assert all(0.5 < score <= 1 for _, score in found)
 
 
+def test_the_filters_answer_like_exact_sets_of_even_the_rarest_n_grams(spark):
+    def grams(text: str) -> list[str]:
+        padded = f" {text} "
+        return [padded[start : start + size] for size in (2, 3, 5) for start in range(len(padded) + 1 - size)]
+
+    rng = random.Random(20)
+    texts = {lang: f"{prose(rng, 300, lang)} {prose(rng, 5)}" for lang in SYLLABLES}
+    texts["en"] += f" {prose(rng, 200_000)} qvjxz"
+    counts = {lang: Counter(grams(text)) for lang, text in texts.items()}
+    totals = {lang: own.total() for lang, own in counts.items()}
+    fitted = fit_language_filters(frame(spark, DOCUMENTS, [{"lang": lang, "text": texts[lang]} for lang in texts]))
+
+    def is_typical(gram: str, lang: str) -> bool:
+        return 0 < counts[lang][gram] / totals[lang] >= 0.25 * max(counts[one][gram] / totals[one] for one in counts)
+
+    for probe in ["qvjxz", *(f"{prose(rng, 200, lang)} {prose(rng, 50)}" for lang in SYLLABLES)]:
+        exact = [np.mean([is_typical(gram, lang) for gram in grams(probe)]) for lang in fitted.languages]
+        assert fitted.shares(pa.array([probe]))[0] == pytest.approx(exact, abs=0.02)
+
+
 def test_the_whole_text_decides(spark, filters):
     rng = random.Random(17)
     text = f"{prose(rng, 20_000, 'en')} {prose(rng, 60_000, 'el')}"
