@@ -5,11 +5,12 @@ Tokens are the runs between ASCII white space, with A to Z in lower case, and on
 `(c + 0.5) / (N + 0.5 * (V + 1))`. Context changes the probability of the token's leaf in the class tree, and the
 tokens of a leaf divide it by their unigram probabilities, so every token of the corpus keeps its own count.
 
-A token enters a context as the hash of its own text. Tasks hold only the most frequent tokens; every other token
-finds its leaf through a class chosen by its hash. These rare tokens get their counts through a join, in which no key
-can be hot, because a frequent token is not among them.
+A token enters a context as the hash of its own text, and a very long word goes by its digest. Tasks hold only the
+most frequent tokens; every other token finds its leaf through a class chosen by its hash. These rare tokens get their
+counts through a join. The few that are common in the scored texts all the same are looked up apart, so no key is hot.
 """
 
+import hashlib
 import math
 import pickle
 from collections.abc import Iterator
@@ -32,14 +33,17 @@ from newsdrift.scratch import materialize
 END = "END"
 
 _BATCH_BYTES = 2**22
-_MAX_FREQUENT_BYTES = 64
+_MAX_WORD_BYTES = 64
+# Hot tokens are looked for in every so many-th text, and there are at most so many of them.
+_PROBE_EVERY, _MAX_HOT_TOKENS = 16, 4096
 # The hashed classes grow with the rare tokens, up to a number that keeps the class tree small enough for a task.
 _CLASSES_PER_RARE_TOKEN, _MAX_HASHED_CLASSES = 4, 2**19
 # The weights grow with the distinct tokens. At the most they take 64 MB, of which a task holds a few copies.
 _ROWS_PER_TOKEN, _MIN_HASH_BITS, _MAX_HASH_BITS = 16, 18, 20
 # Changes of weights travel as 8-bit multiples of this, whose sum does not depend on the order of addition.
 _RESOLUTION = 2.0**-5
-_WEIGHT_CHUNKS = 64
+# The weights are averaged in so many chunks per shard, so no task reads more as the shards grow in number.
+_CHUNKS_PER_SHARD = 4
 # Beyond the maximum, shards grow longer instead of more numerous, which bounds the work of averaging them.
 _MIN_SHARDS, _MAX_SHARDS = 2, 8192
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -79,7 +83,7 @@ def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The tokens of all texts and the offsets of each text's tokens. A null text has only its end token."""
     ended = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string()).fill_null("")), END, " ")
     tokens = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
-    return tokens.flatten(), offsets_of(tokens.value_lengths().to_numpy())
+    return _shortened(tokens.flatten()), offsets_of(tokens.value_lengths().to_numpy())
 
 
 def fit_language_model(
@@ -150,8 +154,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     schema = "doc_id long, n_tokens long, logs double, gain double, rare array<string>"
     scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-    rare = scored.select("row", F.explode("rare").alias("token"))
-    seen = rare.join(model.counts.hint("shuffle_hash"), "token").groupBy("row")
+    seen = _with_counts(scored.select("row", F.explode("rare").alias("token")), model.counts).groupBy("row")
     # Decimals make the sum independent of the order of addition.
     lift = F.sum(F.log10(2 * F.col("count") + 1).cast("decimal(18, 14)")).cast("double")
     scored = scored.withColumn("rare", F.size("rare")).join(
@@ -168,6 +171,22 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _shortened(tokens: pa.Array) -> pa.Array:
+    """Long words are replaced by their SHA-256, behind a capital letter so that it equals no word."""
+    is_long = pc.greater(pc.binary_length(tokens), _MAX_WORD_BYTES)
+    digests = [f"H{hashlib.sha256(word.as_buffer()).hexdigest()}" for word in tokens.filter(is_long)]
+    return pc.replace_with_mask(tokens, is_long, pa.array(digests, tokens.type)) if digests else tokens
+
+
+def _with_counts(rare: DataFrame, counts: DataFrame) -> DataFrame:
+    """The rows (`row`, `token`) whose token was seen in training, with its `count`."""
+    probed = rare.filter(F.pmod(F.hash("row"), F.lit(_PROBE_EVERY)) == 0).groupBy("token").count()
+    hot = rare.sparkSession.createDataFrame(_most_frequent(probed, _MAX_HOT_TOKENS).select(["token"]), "token string")
+    hot_counts = counts.join(F.broadcast(hot), "token")
+    others = rare.join(F.broadcast(hot), "token", "left_anti").join(counts.hint("shuffle_hash"), "token")
+    return others.union(rare.join(F.broadcast(hot_counts), "token"))
+
+
 def _send(spark: SparkSession, *values: object) -> Broadcast:
     """Broadcast the values compressed, because every executor keeps a file of what it was sent."""
     release_memory()
@@ -235,7 +254,7 @@ def _class_masses(rare: DataFrame, classes: int) -> np.ndarray:
 
 def _class_tree(counts: DataFrame, distinct: int, size: int) -> tuple[Vocabulary, list[maxent.Level]]:
     """Sort the most frequent tokens, and the hashed classes of all others, into the leaves of a tree."""
-    frequent = _most_frequent(counts.filter(F.octet_length("token") <= _MAX_FREQUENT_BYTES), size)
+    frequent = _most_frequent(counts, size)
     tokens, own_counts = frequent["token"].combine_chunks(), frequent["count"].to_numpy()
     listed = counts.sparkSession.createDataFrame(pa.table({"token": tokens}), "token string")
     rare = counts.join(F.broadcast(listed), "token", "left_anti")
@@ -251,6 +270,7 @@ def _add_mean_change(
     shards: DataFrame, n_shards: int, words: Broadcast, state: Broadcast, all_weights: np.ndarray, all_uses: np.ndarray
 ) -> None:
     """Train on each partition by itself. Add the mean change to `all_weights`, and the mean uses to `all_uses`."""
+    n_chunks = min(_CHUNKS_PER_SHARD * 2 ** n_shards.bit_length(), len(all_uses))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (tree, *listed), (weights, uses) = _received(words), _received(state)
@@ -267,8 +287,8 @@ def _add_mean_change(
         changes /= _RESOLUTION
         changes = np.rint(changes, out=changes).clip(-127, 127, out=changes).astype(np.int8)
         parts = {"changes": changes, "uses": (learner.uses - uses).astype(np.int32)}
-        chunks = {name: [chunk.tobytes() for chunk in np.split(part, _WEIGHT_CHUNKS)] for name, part in parts.items()}
-        yield pa.record_batch({"chunk": range(_WEIGHT_CHUNKS), **chunks})
+        chunks = {name: [chunk.tobytes() for chunk in np.split(part, n_chunks)] for name, part in parts.items()}
+        yield pa.record_batch({"chunk": range(n_chunks), **chunks})
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weighted = used = 0
@@ -283,5 +303,5 @@ def _add_mean_change(
     schema = "chunk long, changes binary, uses binary"
     trained = shards.sortWithinPartitions("draw").select("text").mapInArrow(train, schema)
     for chunk in trained.groupBy("chunk").applyInArrow(average, schema).collect():
-        all_weights.reshape(_WEIGHT_CHUNKS, -1)[chunk.chunk] += np.frombuffer(chunk.changes, np.float16)
-        all_uses.reshape(_WEIGHT_CHUNKS, -1)[chunk.chunk] += np.frombuffer(chunk.uses, np.int64) // n_shards
+        all_weights.reshape(n_chunks, -1)[chunk.chunk] += np.frombuffer(chunk.changes, np.float16)
+        all_uses.reshape(n_chunks, -1)[chunk.chunk] += np.frombuffer(chunk.uses, np.int64) // n_shards

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +84,28 @@ def test_the_probabilities_of_all_next_tokens_add_up_to_one(model):
         assert np.exp(gains) @ unigram == pytest.approx(1, abs=1e-5)
 
 
+def test_gains_are_those_of_a_dense_softmax_at_each_node(model):
+    hashes, numbers = model.vocabulary.encode(pa.array("a1 b1 th c1 unseen b9".split()))
+    features, leaves = maxent.context_features(hashes, np.array([0, 6])), model.vocabulary.leaves[numbers]
+    expected = np.zeros(6)
+    for place, (depth, (shares, children)) in product(range(6), enumerate(model.tree)):
+        node, branch = divmod(int(children[leaves[place]]), maxent.BRANCHES)
+        if node >= 0:
+            rows = [(int(one) + node + maxent.BRANCHES**depth) % len(model.weights) for one in features[:, place]]
+            odds = shares[node] * np.exp(model.weights[rows].sum(axis=0, dtype=float))
+            expected[place] += math.log(odds[branch] / odds.sum() / shares[node, branch])
+    assert maxent.Scorer(model.tree, model.weights).gains(features, leaves) == pytest.approx(expected, abs=1e-5)
+
+
+def test_a_common_long_word_is_among_the_frequent_tokens(spark, monkeypatch):
+    monkeypatch.setattr("newsdrift.llm.lm_scoring._MAX_HOT_TOKENS", 3)
+    texts = [f"{'x' * 100} {'x' * 100} {'x' * 99}{number % 7}" for number in range(200)]
+    fitted = fit_language_model(documents(spark, texts), **SMALL | {"frequent_tokens": 1, "syncs": 1})
+    assert fitted.vocabulary.counts.tolist() == [400]
+    scores = score_documents(documents(spark, texts), fitted).orderBy("doc_id").take(7)
+    assert [row[1:4] for row in scores] == [counted(texts, text) for text in texts[:7]]
+
+
 def test_context_chooses_between_neighbouring_words_of_a_large_vocabulary():
     tree = maxent.class_tree(1e6 / np.arange(1, 100_001))
     leaves = np.tile([99_998, 99_999], 100)
