@@ -81,13 +81,13 @@ class OrdinalModel:
 
 
 def fit_ordinal_model(
-    docs: DataFrame, ratings: DataFrame, max_examples: int = 10_000, steps: int = 2500
+    docs: DataFrame, ratings: DataFrame, max_examples: int = 10_000, epochs: int = 8, min_steps: int = 2500
 ) -> OrdinalModel:
     """Fit on the whole texts of at most `max_examples` documents, drawn by hash from those rated.
 
     `ratings` has `doc_id` and a numeric `grade`; a document that is rated several times counts with its lowest
     grade. Null ids and grades, blank texts, ratings of unknown documents and other columns are ignored.
-    `steps` is the number of gradient steps, each on a few examples.
+    Every example is learned from `epochs` times, or more often if that makes fewer than `min_steps` gradient steps.
     """
     rated = ratings.select("doc_id", F.col("grade").cast("double")).dropna()
     rated = rated.groupBy("doc_id").agg(F.min("grade").alias("grade")).join(docs.select("doc_id"), "doc_id", "semi")
@@ -102,7 +102,8 @@ def fit_ordinal_model(
 
     examples = examples.select(F.xxhash64("doc_id", "text").alias("draw"), "grade", "text")
     examples = examples.mapInArrow(featurize, "draw long, grade double, features array<int>, values array<float>")
-    model = _fit(examples.filter(F.size("features") > 0).dropDuplicates(["draw"]).toArrow().sort_by("draw"), steps)
+    examples = examples.filter(F.size("features") > 0).dropDuplicates(["draw"])
+    model = _fit(examples.toArrow().sort_by("draw"), epochs, min_steps)
     release_memory()
     return model
 
@@ -162,12 +163,13 @@ def _ordered(parameters: np.ndarray) -> np.ndarray:
     return np.cumsum(np.r_[parameters[:1], np.exp(parameters[1:])])
 
 
-def _fit(examples: pa.Table, steps: int) -> OrdinalModel:
+def _fit(examples: pa.Table, epochs: int, min_steps: int) -> OrdinalModel:
     """Maximize the penalized likelihood by AdaGrad with dual averaging (Duchi, Hazan and Singer, 2011)."""
     grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     sums, parameters = np.zeros(_FEATURES), np.zeros(max(len(grades) - 1, 0))
     squares, parameter_squares = np.zeros_like(sums), np.ones_like(parameters)
     batches = examples.combine_chunks().to_batches(_BATCH_EXAMPLES)
+    steps = max(epochs * len(batches), min_steps)
 
     def weights(features: np.ndarray, step: int) -> np.ndarray:
         penalty = (features >= _STYLE_FEATURES) * _WORD_PENALTY * (1 + step / max(len(batches), 1))

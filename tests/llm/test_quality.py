@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from newsdrift.llm.quality import fit_ordinal_model, grade_documents, select_by_grade
+from newsdrift.llm.quality import fit_ordinal_model, grade_documents, hashed_features, select_by_grade
 from newsdrift.schemas import INT, LONG, record
 from tests.llm.corpus import documents, odd_documents, prose, with_clashes
 from tests.support import frame, pairs
@@ -47,6 +48,27 @@ def test_the_expected_grade_is_the_sum_of_the_tails(corpus, model):
         assert tails[0].expected_grade == pytest.approx(steps)
 
 
+def test_the_fit_nearly_maximizes_the_dense_likelihood(corpus, model):
+    def log_likelihood(scale: float, shift: float) -> float:
+        at_least = 1 / (1 + np.exp(model.thresholds + shift - scale * margins[:, None]))
+        return np.log(-np.diff(at_least, prepend=1, append=0)[np.arange(600), np.arange(600) % 4]).mean()
+
+    rated = corpus[0].where("doc_id < 600").select("text", model.assess("text", 3)["tail_probability"].alias("tail"))
+    texts, tails = rated.toArrow().columns
+    sparse = (hashed_features(pa.array([text])) for text in texts.to_pylist())
+    margins = np.array([model.weights[features].astype(float) @ values for features, values, _ in sparse])
+    assert tails.to_pylist() == pytest.approx(1 / (1 + np.exp(model.thresholds[1] - margins)), abs=1e-5)
+    others = [log_likelihood(*other) for other in [(0.5, 0), (2, 0), (1, -2), (1, 2)]]
+    assert log_likelihood(1, 0) > max(-0.1, *others)
+
+
+def test_every_example_is_learned_from_however_few_the_steps(spark):
+    docs = documents(spark, [f"{'!' * (number % 2)}{f'{number:b}'.replace('0', 'a')}" for number in range(1, 200)])
+    ratings = frame(spark, RATINGS, [{"doc_id": number, "grade": number % 2} for number in range(199)])
+    features, _, _ = hashed_features(docs.toArrow()["text"].combine_chunks())
+    assert fit_ordinal_model(docs, ratings, epochs=1, min_steps=1).weights[features[features < 2**16]].all()
+
+
 def test_the_model_does_not_depend_on_the_partitioning(corpus, model):
     again = fit_ordinal_model(*(rows.repartition(3) for rows in corpus), max_examples=500)
     assert np.array_equal(again.weights, model.weights)
