@@ -2,10 +2,13 @@
 
 import base64
 import json
+import math
 import re
 
 # The most that two length bytes can describe: seven times the size of a 16,384-bit RSA key.
 MAX_KEY_BYTES = 2**16 + 4
+# Enough for a tag, its length and the tag of the first value inside.
+HEAD_BYTES = 8
 
 # The ASN.1 tags used below, each with a letter: integer, bit string, octet string, object id, sequence, [0] and [1].
 _TAGS = {0x02: "i", 0x03: "b", 0x04: "o", 0x06: "d", 0x30: "s", 0xA0: "0", 0xA1: "1", 0x81: "1"}
@@ -44,9 +47,14 @@ def decode_base64(text: str) -> bytes:
     return base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
 
 
-def may_start_key(data: bytes) -> bool:
-    """Whether a key can start with these first two or more bytes."""
-    return data.startswith((b"\x30", _OPENSSH_MAGIC[:2]))
+def bytes_to_parse(head: bytes) -> float:
+    """How long a key can be that starts with these `HEAD_BYTES`: 0 if none does, and infinite if it does not say."""
+    if head.startswith(_OPENSSH_MAGIC[:HEAD_BYTES]):
+        return math.inf
+    if len(head) < HEAD_BYTES or _TAGS.get(head[0]) != "s":
+        return 0
+    start, end = _der_extent(head)
+    return end if start < HEAD_BYTES and _TAGS.get(head[start]) in ("i", "s") else 0
 
 
 def private_key_at_start(data: bytes) -> tuple[str, int] | None:
@@ -69,12 +77,17 @@ def is_signed_token(header: str, payload: str, signature: str) -> bool:
     return len(decode_base64(signature)) in sizes and len(payload) % 4 != 1
 
 
+def _der_extent(data: bytes | memoryview) -> tuple[int, int]:
+    """Where the content of the first DER value starts, and where its header says that it ends."""
+    start = 2 + max(data[1] - 0x80, 0)
+    return start, start + (data[1] if start == 2 else int.from_bytes(data[2:start]))
+
+
 def _der_value(data: memoryview, depth: int) -> tuple[str, int]:
     """The outline and size of the first DER value. Raises ValueError unless its children fill it exactly."""
     if len(data) < 2 or data[1] == 0x80 or not depth:
         raise ValueError("not a value of definite length")
-    start = 2 + max(data[1] - 0x80, 0)
-    end = start + (data[1] if start == 2 else int.from_bytes(data[2:start]))
+    start, end = _der_extent(data)
     if end > len(data):
         raise ValueError("a value is longer than what holds it")
     letter, children = _TAGS.get(data[0], "x"), []

@@ -18,7 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsdrift.llm.key_formats import MAX_KEY_BYTES, decode_base64, is_signed_token, may_start_key, private_key_at_start
+from newsdrift.llm.key_formats import (
+    HEAD_BYTES,
+    MAX_KEY_BYTES,
+    bytes_to_parse,
+    decode_base64,
+    is_signed_token,
+    private_key_at_start,
+)
 
 PLAIN_KINDS = ("assign", "access", "hex")
 REDACTION = "[REDACTED]"
@@ -36,10 +43,16 @@ _ANY_CANDIDATE = "|".join([_ASSIGN.pattern, _ACCESS.pattern, _HEX.pattern, _SING
 _BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
 _LINE = r"[\w+/-]{32,}"
 _LAST_LINE = r"[\w+/]+(?:-[\w+/]+)*"
-_DECODING_DEPTH = 2
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
+class Decoding(NamedTuple):
+    """How many `layers` of encoding the scan looks through, and the size of the largest key that it parses."""
+
+    layers: int = 2
+    max_key_bytes: int = MAX_KEY_BYTES
+
+
 class Span(NamedTuple):
     """A secret from code point `start` up to, but not including, `end`."""
 
@@ -75,60 +88,64 @@ _ENCODINGS = (
 )
 
 
-def secret_spans(text: Column | str) -> Column:
+def secret_spans(text: Column | str, decoding: Decoding = Decoding()) -> Column:
     """The array of `find_secrets` for a column of texts, with the fields `kind`, `start` and `end`."""
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")
     def scan_texts(texts: pa.Array) -> pa.Array:
         suspect = pc.match_substring_regex(texts, _ANY_CANDIDATE).to_pylist()
-        return pa.array([find_secrets(texts[row].as_py()) if hit else [] for row, hit in enumerate(suspect)], _SPANS)
+        spans = [find_secrets(texts[row].as_py(), decoding) if hit else [] for row, hit in enumerate(suspect)]
+        return pa.array(spans, _SPANS)
 
     return scan_texts(text)
 
 
-def scan_documents(docs: DataFrame) -> DataFrame:
-    """For each row, repeated or not: `doc_id` and the `spans` in its whole text, none if that is null or empty."""
-    return docs.select("doc_id", secret_spans("text").alias("spans"))
+def scan_documents(docs: DataFrame, decoding: Decoding = Decoding()) -> DataFrame:
+    """For each row, repeated or not: `doc_id` and the `spans` in its whole text, none if that is null or empty.
+
+    Other columns are ignored, and an empty table gives no rows.
+    """
+    return docs.select("doc_id", secret_spans("text", decoding).alias("spans"))
 
 
-def redact_documents(docs: DataFrame) -> DataFrame:
+def redact_documents(docs: DataFrame, decoding: Decoding = Decoding()) -> DataFrame:
     """The same rows and columns, with `redact` applied to `text`. Null and clean texts stay as they are."""
 
     @F.arrow_udf("string")
     def redact_texts(texts: pa.Array) -> pa.Array:
         suspect = pc.match_substring_regex(texts, _ANY_CANDIDATE).fill_null(False)
-        redacted = [redact(text) for text in texts.filter(suspect).to_pylist()]
+        redacted = [redact(text, decoding) for text in texts.filter(suspect).to_pylist()]
         return pc.replace_with_mask(texts, suspect, pa.array(redacted, texts.type))
 
     return docs.withColumn("text", redact_texts("text"))
 
 
-def find_secrets(text: str, depth: int = _DECODING_DEPTH) -> list[Span]:
+def find_secrets(text: str, decoding: Decoding = Decoding()) -> list[Span]:
     """All spans by their start; at the same start, the plain kinds come first, in the order of `PLAIN_KINDS`.
 
-    Spans of different kinds may overlap. `depth` is the number of layers of encoding to look through.
+    Spans of different kinds may overlap.
     """
     spans = [Span("assign", *match.span(1)) for match in _ASSIGN.finditer(text) if len(match[1]) >= _MIN_ASSIGNED]
     spans += [Span("access", *match.span()) for match in _ACCESS.finditer(text)]
     spans += [Span("hex", *match.span()) for match in _HEX.finditer(text)]
     tokens = (match for match in _TOKEN.finditer(text) if is_signed_token(*match.groups()))
     spans += [Span("signed_token", *match.span()) for match in tokens]
-    for encoding in _ENCODINGS if depth else ():
-        spans += [span for run in encoding.run.finditer(text) for span in _confirmed(run, encoding, depth)]
+    for encoding in _ENCODINGS if decoding.layers else ():
+        spans += [span for run in encoding.run.finditer(text) for span in _confirmed(run, encoding, decoding)]
     return sorted(spans, key=lambda span: span.start)
 
 
-def redact(text: str) -> str:
+def redact(text: str, decoding: Decoding = Decoding()) -> str:
     """Replace each secret by `REDACTION`, and overlapping ones by a single one."""
     kept, place = [], 0
-    for span in find_secrets(text):
+    for span in find_secrets(text, decoding):
         if span.start >= place:
             kept.append(text[place : span.start])
         place = max(place, span.end)
     return REDACTION.join([*kept, text[place:]])
 
 
-def _confirmed(run: re.Match, encoding: _Encoding, depth: int) -> list[Span]:
+def _confirmed(run: re.Match, encoding: _Encoding, decoding: Decoding) -> list[Span]:
     """The keys that start on any line of a run, or else the whole run if it decodes to text that holds a secret.
 
     A key ends where its own lengths say, since the lines around it may be other text that only looks encoded. For the
@@ -138,18 +155,20 @@ def _confirmed(run: re.Match, encoding: _Encoding, depth: int) -> list[Span]:
     digits, edges = "".join(group[0] for group in groups), [0, *accumulate(len(group[0]) for group in groups)]
     spans = []
     for group, start in zip(groups, edges):
-        if may_start_key(encoding.decode(digits[start : start + 4])) and not (spans and group.start() < spans[-1].end):
-            if key := private_key_at_start(encoding.decode(digits[start : start + 2 * MAX_KEY_BYTES])):
+        n_bytes = min(bytes_to_parse(encoding.decode(digits[start : start + 2 * HEAD_BYTES])), decoding.max_key_bytes)
+        if n_bytes and not (spans and group.start() < spans[-1].end):
+            if key := private_key_at_start(encoding.decode(digits[start : start + 2 * n_bytes])[:n_bytes]):
                 kind, size = key
                 last = bisect_left(edges, start + 8 * size / encoding.bits) - 1
                 spans.append(Span(kind, group.start(), groups[last].end()))
-    if not spans and _holds_secret(encoding.decode(digits), depth):
+    if not spans and _holds_secret(encoding.decode(digits), decoding):
         return [Span("encoded", *run.span())]
     is_apart = len(groups) > 1 and not (spans and groups[-1].start() < spans[-1].end)
-    if is_apart and _holds_secret(encoding.decode(groups[-1][0]), depth):
+    if is_apart and _holds_secret(encoding.decode(groups[-1][0]), decoding):
         spans.append(Span("encoded", *groups[-1].span()))
     return spans
 
 
-def _holds_secret(decoded: bytes, depth: int) -> bool:
-    return any(span.kind != "hex" for span in find_secrets(decoded.decode("latin-1"), depth - 1))
+def _holds_secret(decoded: bytes, decoding: Decoding) -> bool:
+    inner = find_secrets(decoded.decode("latin-1"), decoding._replace(layers=decoding.layers - 1))
+    return any(span.kind != "hex" for span in inner)

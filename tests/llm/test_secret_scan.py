@@ -1,15 +1,18 @@
 """Plain patterns and structural confirmation. Every key, token and password here is made up for the tests."""
 
 import base64
+import hashlib
 import json
 import random
+import re
 import textwrap
 
 import pytest
 
-from newsdrift.llm.secret_scan import find_secrets, redact, redact_documents, scan_documents
+from newsdrift.llm.queries import read_table, secret_report
+from newsdrift.llm.secret_scan import Decoding, find_secrets, redact, redact_documents, scan_documents
 from tests.llm.corpus import documents, odd_documents
-from tests.support import pairs, rows_of
+from tests.support import given_data, pairs, rows_of
 
 noise = random.Random(20).randbytes
 
@@ -112,6 +115,38 @@ def test_look_alikes_are_left_alone():
     assert not any(map(find_secrets, [*map(b64, encoded), *tokens, "-" * 80, "eyJ" * 50_000]))
 
 
+def test_layers_and_the_size_of_keys_are_parameters(spark):
+    texts = [b64(b64(b64(b"password=made-up").encode()).encode()), b64(KEYS["rsa_key"])]
+
+    def kinds(decoding: Decoding) -> list:
+        return [spans for (spans,) in scan_documents(documents(spark, texts), decoding).select("spans.kind").collect()]
+
+    assert kinds(Decoding()) == [[], ["rsa_key"]]
+    assert kinds(Decoding(layers=3, max_key_bytes=20)) == [["encoded"], []]
+
+
+def test_the_report_has_the_digest_of_the_plain_matches(spark):
+    patterns = {
+        "assign": (r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        "access": ("(AKIA[A-Z0-9]+)", 20),
+        "hex": ("([0-9a-f]+)", 24),
+    }
+
+    def digest(text: str) -> str:
+        found = [
+            (match.start(1), f"{kind}:{match.start(1)}:{match.end(1)}")
+            for kind, (pattern, least) in patterns.items()
+            for match in re.finditer(pattern, text)
+            if len(match[1]) >= least
+        ]
+        return hashlib.sha256(",".join(span for _, span in sorted(found, key=lambda one: one[0])).encode()).hexdigest()
+
+    texts = pairs(read_table(spark, given_data("sf0.01"), "documents"), "doc_id", "text")
+    expected = {doc_id: digest(text or "") for doc_id, text in texts.items()}
+    assert len(set(expected.values())) > 5
+    assert pairs(secret_report(spark, given_data("sf0.01")), "doc_id", "base_sha256") == expected
+
+
 def test_redaction_merges_overlaps():
     assert redact(f"a token={'0a' * 12} b {b64(KEYS['rsa_key'])}.") == "a token=[REDACTED] b [REDACTED]."
 
