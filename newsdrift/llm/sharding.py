@@ -22,6 +22,8 @@ from newsdrift.scratch import materialize
 
 # Positions on the ring are exact as doubles.
 _POSITION_BITS = 48
+# Copies stand together in their queue, unless they are so many that tasks must share them.
+_MAX_ADJACENT_COPIES = 1024
 _FLOWS = pa.schema({"queue": pa.int32(), "first_rank": pa.int64(), "end_rank": pa.int64(), "shard": pa.int32()})
 
 
@@ -58,32 +60,33 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "text") -> DataFrame:
 
     The column `key` places a row on the ring; a digest of the text serves as well and is cheaper to move. Rows
     that share a key, null included, are placed before all others, so they stay together unless such rows alone
-    overfill a shard. Every row gets a slot of its own, also a repeated one or one without an id. Other columns
-    are carried along, except any named like the two added.
+    overfill a shard, and even then a full shard parts only one small group. Every row gets a slot of its own, also a
+    repeated one or one without an id. Other columns are carried along, except any named like the two added. An empty
+    table stays empty.
     """
     nodes, rows = ring.nodes(), rows.drop("shard", "slot")
     hashed = materialize(rows.select("doc_id", F.xxhash64(key).alias("hash"), F.struct("*").alias("row")))
-    grouped = with_group_totals(hashed, "hash", "doc_id", (F.count("*") == 1).cast("int").alias("is_single"))
+    grouped = with_group_totals(hashed, "hash", "doc_id", F.count("*").alias("copies"))
     positioned = grouped.withColumn("position", F.shiftrightunsigned("hash", 64 - _POSITION_BITS))
     edges = [-math.inf, *(position for position, _ in nodes), math.inf]
     arcs = Bucketizer(splits=edges, inputCol="position", outputCol="arc").transform(positioned)
-    queue = F.col("arc").cast("int") % len(nodes) + F.col("is_single") * len(nodes)
-    queued = materialize(arcs.select("doc_id", "row", queue.alias("queue")))
+    queue = F.col("arc").cast("int") % len(nodes) + (F.col("copies") == 1).cast("int") * len(nodes)
+    party = F.when(F.col("copies") <= _MAX_ADJACENT_COPIES, F.col("hash")).otherwise(F.xxhash64("hash", "doc_id"))
+    queued = materialize(arcs.select("doc_id", "row", queue.alias("queue"), party.alias("party")))
 
     # There are two queues per node, and a queue is split only where a shard fills up.
     flows = pa.Table.from_pylist(list(_flows(ring, dict(queued.groupBy("queue").count().collect()))), _FLOWS)
-    ranked = number_within(queued, "queue", ["doc_id"], "rank")
+    ranked = number_within(queued, "queue", ["party", "doc_id"], "rank")
     placed = ranked.join(F.broadcast(rows.sparkSession.createDataFrame(flows)), "queue")
     placed = materialize(placed.filter("first_rank <= rank AND rank < end_rank").select("doc_id", "row", "shard"))
     return number_within(placed, "shard", ["doc_id"], "slot").select("row.*", "shard", "slot")
 
 
-def write_shards(docs: DataFrame, assignment: DataFrame, location: str) -> None:
-    """Write the documents to a new location, as Parquet in one folder `shard=N` per shard.
+def write_shards(placed: DataFrame, location: str) -> None:
+    """Write the rows of `assign_shards`, each once and with all its columns, as Parquet in a folder `shard=N` each.
 
-    `assignment` gives each `doc_id` its shard and slot. A shard's files, by name, hold its rows in slot order.
+    The location must be new. A shard's files, by name, hold its rows in slot order.
     """
-    placed = docs.drop("shard", "slot").join(assignment.select("doc_id", "shard", "slot"), "doc_id")
     placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(location)
 
 

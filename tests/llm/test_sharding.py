@@ -47,14 +47,29 @@ def test_a_group_larger_than_a_shard_overflows_and_files_follow_the_slots(spark,
     placed = assign_shards(docs, Ring(4))
     assert_balanced_and_gapless(placed.collect(), 4)
 
-    write_shards(docs, placed, f"{tmp_path}/shards")
+    write_shards(placed, f"{tmp_path}/shards")
     shards = [pd.read_parquet(f"{tmp_path}/shards/shard={shard}") for shard in range(4)]
     assert all(shard["slot"].tolist() == list(range(len(shard))) for shard in shards)
     assert dict(pd.concat(shards)[["doc_id", "text"]].values) == pairs(docs, "doc_id", "text")
 
 
-def test_odd_rows(spark):
-    placed = assign_shards(odd_documents(spark), Ring(16)).drop("text").collect()
+def test_loads_per_arc_are_those_of_placing_one_row_at_a_time(spark):
+    ring = Ring(6, virtual_nodes=3)
+    placed = assign_shards(documents(spark, [f"text {number // 2}" for number in range(4000)]), ring)
+    placed = placed.select(F.shiftrightunsigned(F.xxhash64("text"), 16), "shard").collect()
+    (positions, shards), room, expected = zip(*ring.nodes()), ring.capacities(4000), Counter()
+    found = Counter((bisect_right(positions, position) % len(shards), shard) for position, shard in placed)
+    for arc, _ in sorted(found.elements()):
+        shard = next(shard for shard in (shards * 2)[arc:] if room[shard])
+        room[shard] -= 1
+        expected[arc, shard] += 1
+    assert found == expected
+    assert len(set(placed)) < 2000 + ring.shards
+
+
+def test_odd_rows(spark, tmp_path):
+    write_shards(assign_shards(odd_documents(spark), Ring(16)), f"{tmp_path}/shards")
+    placed = spark.read.parquet(f"{tmp_path}/shards").drop("text").collect()
     assert len(placed) == 10 and {row.queue for row in placed} == {"extra"}
     assert_balanced_and_gapless(placed, 16)
 
