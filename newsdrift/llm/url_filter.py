@@ -13,7 +13,8 @@ from newsdrift import limits
 from newsdrift.llm.frames import hash_sample, look_up
 from newsdrift.scratch import materialize
 
-_SUFFIXES = ("top_level_domain", "domain", "extension")
+# Statistics are kept for the ends of hosts and paths, and for a path's first segment, alone and within its domain.
+_SUFFIXES = ("top_level_domain", "domain", "extension", "section", "domain_section")
 # The block rate of a rarer suffix would give away the labels of its own URLs, so it counts as unknown.
 _MIN_SUFFIX_URLS = 20
 _TRAINING_PARTITIONS = 4
@@ -149,7 +150,9 @@ def _entropy(text: Column) -> Column:
 
 def _suffix_keys(url: str) -> list[Column]:
     host, path = url_host(url), F.lower(url_path(url))
-    ends = [F.substring_index(host, ".", -1), F.substring_index(host, ".", -2), F.regexp_extract(path, r"\.\w+$", 0)]
+    domain, extension = F.substring_index(host, ".", -2), F.regexp_extract(path, r"\.\w+$", 0)
+    section = F.substring_index(path, "/", 2)
+    ends = [F.substring_index(host, ".", -1), domain, extension, section, F.concat(domain, section)]
     return [F.xxhash64(F.lit(name), end).alias(name) for name, end in zip(_SUFFIXES, ends)]
 
 

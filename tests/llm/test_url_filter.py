@@ -1,9 +1,12 @@
 """URL rules by hand, and the boosted trees on held-out URLs. All URLs are made up for the tests."""
 
+import math
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
+from newsdrift.llm import url_filter
 from newsdrift.llm.queries import URL_RULES
 from newsdrift.llm.url_filter import fit_url_model, judge_urls, lexical_features
 from newsdrift.schemas import LONG, STRING, record
@@ -40,6 +43,23 @@ def test_held_out_urls_are_told_apart_on_both_plans(crawl, model, monkeypatch):
     assert pairs(judge_urls(crawl.where("page_id >= 600"), model), "page_id", "verdict") == verdicts
 
 
+def test_probabilities_are_those_of_walking_the_saved_trees(crawl, model, tmp_path):
+    def leaf_value(tree: int, features) -> float:
+        node = nodes[tree, 0]
+        while node["leftChild"] >= 0:
+            goes_left = features[node["split"]["featureIndex"]] <= node["split"]["leftCategoriesOrThreshold"][0]
+            node = nodes[tree, node["leftChild" if goes_left else "rightChild"]]
+        return node["prediction"]
+
+    model.trees.save(f"{tmp_path}/trees")
+    saved, weights = pq.read_table(tmp_path / "trees" / "data").to_pylist(), model.trees.treeWeights
+    nodes = {(row["treeID"], row["nodeData"]["id"]): row["nodeData"] for row in saved}
+    rows = url_filter._with_features(crawl, model.suffixes, model.blocked_share, "page_id").collect()
+    margins = {row.page_id: sum(w * leaf_value(tree, row.features) for tree, w in enumerate(weights)) for row in rows}
+    expected = {page_id: 1 / (1 + math.exp(-2 * margin)) for page_id, margin in margins.items()}
+    assert pairs(model.score(crawl), "page_id", "block_probability") == pytest.approx(expected)
+
+
 def test_the_longest_fitting_rule_decides(spark, model):
     cases = {
         "http://WWW.Example.ORG/es/1?x#y": ("www.example.org", "/es/1", "example.org/es/", "block"),
