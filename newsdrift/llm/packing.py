@@ -42,7 +42,10 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per `sequence_id`: its `ids` end to end, its `length`, and the `doc_id` and `offset` of its `pieces`."""
+    """One row per `sequence_id`: its `ids` end to end, its `length`, and the `doc_id` and `offset` of its `pieces`.
+
+    Every placed piece counts, also one without an id. Other columns are ignored, and an empty table gives no rows.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = placed.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("length"))
     return sequences.select(

@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import combinations_with_replacement
 from pathlib import Path
 
 import numpy as np
@@ -65,6 +66,20 @@ def test_a_plan_places_every_piece_once(counts):
     assert placed == counts
 
 
+def test_small_plans_against_the_best_of_all_packings():
+    @cache
+    def fewest(lengths: tuple[int, ...], room: int) -> int:
+        rests = {length: lengths[:place] + lengths[place + 1 :] for place, length in enumerate(lengths)}
+        tried = [fewest(rest, room - n) if n <= room else 1 + fewest(rest, 12 - n) for n, rest in rests.items()]
+        return min(tried, default=0)
+
+    excess = Counter(
+        sum(pattern.sequences for pattern in plan_sequences(Counter(lengths), 12)) - fewest(lengths, 0)
+        for lengths in combinations_with_replacement(range(1, 10), 6)
+    )
+    assert set(excess) <= {0, 1} and excess[0] > 0.99 * excess.total()
+
+
 def test_exact_complements_need_fewer_sequences_than_best_fit_alone():
     counts = {51: 6, 27: 6, 26: 6, 23: 12}
     assert sum(pattern.sequences for pattern in best_fit(counts, 100)) == 11

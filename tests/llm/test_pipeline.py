@@ -1,6 +1,7 @@
 """The pipeline on a made-up corpus with planted faults."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,6 +14,15 @@ from tests.support import pairs, write_rows
 
 LABELS = record(doc_id=LONG, quality=INT, toxic=INT)
 
+# The ids of the odd rows that each stage keeps. The grades of the two unusual texts, 6 and 7, are open.
+ODD_SURVIVORS = {
+    "quality": [3, 3, 4, 5, None],
+    "near_duplicates": [0, 3, 5, 6, 7],
+    "decontamination": [0, 1, 2, 3, 3, 4, 5, 6, 7, None],
+    "secrets": [0, 1, 2, 3, 3, 4, 5, 6, 7, None],
+    "packing": [0, 1, 2, 3, 3, 4, 5, 6, 7, None],
+}
+
 
 @pytest.fixture(scope="module")
 def planted(tmp_path_factory) -> tuple[str, dict[int, str]]:
@@ -35,9 +45,10 @@ def planted(tmp_path_factory) -> tuple[str, dict[int, str]]:
 
 def test_only_the_clean_texts_are_packed(spark, planted, tmp_path):
     folder, expected = planted
-    restored = {}
+    restored, settings = {}, spark.conf.getAll
     for piece in corpus_pipeline.run(spark, folder, f"{tmp_path}/out").orderBy("doc_id", "piece").collect():
         restored.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
+    assert spark.conf.getAll == settings
     assert restored.keys() == expected.keys()
     assert restored == {doc_id: [*true_ids(text), 0] for doc_id, text in expected.items()}
 
@@ -51,5 +62,7 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, planted, name, stage):
     docs = odd_documents(spark)
     result = stage(spark, docs, planted[0])
     assert name == "packing" or result.dtypes == docs.dtypes
-    assert {3, 5} <= {row.doc_id for row in result.select("doc_id").collect()}
+    firsts = result.where("piece = 0") if name == "packing" else result
+    judged = [row.doc_id for row in firsts.collect() if name != "quality" or row.doc_id not in (6, 7)]
+    assert Counter(judged) == Counter(ODD_SURVIVORS[name])
     assert stage(spark, documents(spark, []), planted[0]).isEmpty()
