@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`, or else one in the warehouse, which executors share too."""
-    context = spark.sparkContext
+    """The folder named by `spark.checkpoint.dir`, or else one in the warehouse.
+
+    Raises ValueError on a cluster that names none and whose warehouse is a folder of one machine.
+    """
+    context, warehouse = spark.sparkContext, spark.conf.get("spark.sql.warehouse.dir")
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
+    if not folder and warehouse.startswith("file:") and not context.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
+    folder = folder or f"{warehouse}/_checkpoints"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
