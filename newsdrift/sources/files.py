@@ -2,11 +2,18 @@
 
 import re
 import uuid
+from collections.abc import Sequence
+from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from newsdrift.session import side_by_side
+
+_MOVES_PER_THREAD = 32
+
 
 class Entry(NamedTuple):
     """A file or folder, with the time of its last change in milliseconds."""
@@ -115,6 +122,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(target)
 
 
+def move_all(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
+    """Make those of some independent moves whose target is not there yet. Many are made side by side."""
+
+    def make(some: Sequence[tuple[str, str]]) -> None:
+        for source, target in some:
+            if not exists(spark, target):
+                move(spark, source, target)
+
+    if len(moves) <= _MOVES_PER_THREAD:
+        make(moves)
+    else:
+        side_by_side(spark, *(partial(make, some) for some in batched(moves, _MOVES_PER_THREAD)))
+
+
 def in_task(location: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for an `absolute` location, since a task has no session."""
     scheme, host, path = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", location).groups()

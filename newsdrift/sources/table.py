@@ -177,11 +177,11 @@ class Table:
         """Make the moves of the swap that is ready, if there is one. Only the table's writer may do this."""
         if self.is_settled:
             return
-        moves = {f"{self.location}/{name}": f"{self._ready}/before/{name}" for name in self._swap["leaving"]}
-        moves |= {f"{self._ready}/{old}": f"{self.location}/{new}" for old, new in self._swap["entering"].items()}
-        for source, target in moves.items():
-            if not files.exists(self.spark, target):
-                files.move(self.spark, source, target)
+        moves = [(f"{self.location}/{name}", f"{self._ready}/before/{name}") for name in self._swap["leaving"]]
+        moves += [(f"{self._ready}/{old}", f"{self.location}/{new}") for old, new in self._swap["entering"].items()]
+        # The first move takes the marker away and the last brings it back. The others need no order.
+        for together in (moves[:1], moves[1:-1], moves[-1:]):
+            files.move_all(self.spark, together)
         files.move(self.spark, self._ready, f"{self._work}/superseded/{self._swap['name']}")
         self._open()
 
