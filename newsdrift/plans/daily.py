@@ -1,8 +1,9 @@
-"""The daily refresh of a store that is kept by month. Its cost follows the day's rows, not the history's.
+"""The daily refresh of a store that is kept by month. What it computes and writes follows the day's rows.
 
 New articles are tagged before they are inserted, so the two stores only gain files. Each dataset notes which files
 of its sources it reflects, and takes from the newer ones what it has to score, recompute or join. A run that stops
-anywhere is therefore made good by the next, and months in which nothing changes keep their very files.
+anywhere is therefore made good by the next, and months in which nothing changes keep their very files. Of the
+articles of those months only the urls and ids are read, since a story can come again with any date.
 """
 
 from datetime import date, timedelta
@@ -39,6 +40,7 @@ def start_by_month(
     before: str,
     lookback_days: int = LOOKBACK_DAYS,
     use_body: bool = True,
+    rules: bool = False,
 ) -> dict:
     """Create a store and datasets that are kept by month, from all raw rows fetched `before` a day (YYYY-MM-DD).
 
@@ -49,21 +51,27 @@ def start_by_month(
     landed = partial(location_if_present, spark, inputs)
     create_store(spark, output, landed("articles"), landed("prices"), by_month=True)
     tagged = tag_untagged(spark, table_location(spark, inputs, "universe"), output, use_body)
-    return {"tag": tagged} | _advance(spark, inputs, output, is_earlier, lookback_days, use_body)
+    return {"tag": tagged} | _advance(spark, inputs, output, is_earlier, lookback_days, use_body, rules)
 
 
 def refresh_day(
-    spark: SparkSession, inputs: str, output: str, day: str, lookback_days: int = LOOKBACK_DAYS, use_body: bool = True
+    spark: SparkSession,
+    inputs: str,
+    output: str,
+    day: str,
+    lookback_days: int = LOOKBACK_DAYS,
+    use_body: bool = True,
+    rules: bool = False,
 ) -> dict:
     """Add the news and prices that were fetched on a day (YYYY-MM-DD) to a store that is kept by month.
 
     Only the new articles are tagged and scored, and only the returns that they or the new bars can affect are
     recomputed. Returns each table's counts, and the `months` whose files changed. Raises ValueError if the store
-    was not begun by `start_by_month`.
+    was not begun by `start_by_month`. The options are those of `refresh`.
     """
     start = date.fromisoformat(day)
     is_of_day = (F.col("fetched_at") >= _midnight(start)) & (F.col("fetched_at") < _midnight(start + timedelta(1)))
-    return _advance(spark, inputs, output, is_of_day, lookback_days, use_body)
+    return _advance(spark, inputs, output, is_of_day, lookback_days, use_body, rules)
 
 
 def last_fetched_day(spark: SparkSession, inputs: str) -> date | None:
@@ -72,9 +80,12 @@ def last_fetched_day(spark: SparkSession, inputs: str) -> date | None:
     return times.agg(F.max(day_of("fetched_at"))).first()[0]
 
 
-def _advance(spark: SparkSession, inputs: str, store: str, taken: Column, lookback_days: int, use_body: bool) -> dict:
+def _advance(
+    spark: SparkSession, inputs: str, store: str, taken: Column, lookback_days: int, use_body: bool, rules: bool
+) -> dict:
     before = {name: table.periods for name, table in monthly_tables(spark, store).items()}
-    named = partial(table_location, spark, inputs)
+    named, landed = partial(table_location, spark, inputs), partial(location_if_present, spark, inputs)
+    context = (named("rule_words"), landed("emoji"), landed("idioms")) if rules else ()
     feeds, universe = read_feeds(spark, named("feeds")), read_universe(spark, named("universe"))
     documents, entries, frames, downloads = (_raw_rows(spark, inputs, name).where(taken) for name in RAW_TABLES)
     returns, sentiment, model = (f"{store}/{name}" for name in ("returns", "sentiment", "model"))
@@ -96,7 +107,7 @@ def _advance(spark: SparkSession, inputs: str, store: str, taken: Column, lookba
     counts["returns"], counts["sentiment"] = side_by_side(
         spark,
         partial(update_returns, spark, store, returns),
-        partial(update_sentiment, spark, store, named("lexicon"), sentiment),
+        partial(update_sentiment, spark, store, named("lexicon"), sentiment, *context),
     )
     counts["model"] = update_model(spark, returns, sentiment, model)
     for name, table in monthly_tables(spark, store).items():

@@ -96,34 +96,36 @@ def build_sentiment(
     With `rule_words`, the context rules apply, and tables of `emoji` and `idioms` may replace the built-in ones.
     """
     articles, dataset = article_table(spark, store).require(), sentiment_table(spark, output)
-    given = (lexicon, LEXICON), (rule_words, RULE_WORDS), (emoji, EMOJI), (idioms, IDIOMS)
-    dictionaries = [read_input(spark, location, schema) if location else None for location, schema in given]
+    dictionaries = _read_dictionaries(spark, lexicon, rule_words, emoji, idioms)
     sources = {}
     if skip_if_current:
         sources = _scored_from(articles, dictionaries)
         if _is_current(dataset, sources):
             return {"skipped": True}
+    return {"scored": dataset.replace(_scored(articles.read(), *dictionaries), notes=sources)}
 
-    scored = score_articles(articles.read(), dictionaries[0])
-    if rule_words:
-        scored = scored.drop("sentiment").join(score_with_all_rules(articles.read(), *dictionaries), "article_id")
-    return {"scored": dataset.replace(scored, notes=sources)}
 
-
-def update_sentiment(spark: SparkSession, store: str, lexicon: str, output: str) -> dict:
+def update_sentiment(
+    spark: SparkSession,
+    store: str,
+    lexicon: str,
+    output: str,
+    rule_words: str | None = None,
+    emoji: str | None = None,
+    idioms: str | None = None,
+) -> dict:
     """Add the scores of the articles that were inserted since the sentiment dataset was written.
 
-    If the dataset is absent, or the lexicon or stored articles were changed, it is built anew.
+    If the dataset is absent, or a dictionary or stored articles were changed, it is built anew.
     """
     articles, dataset = article_table(spark, store).require(), sentiment_table(spark, output)
-    valences = read_input(spark, lexicon, LEXICON)
-    sources = _scored_from(articles, [valences])
-    added = articles.appended_since(dataset.notes.get("articles"))
+    dictionaries = _read_dictionaries(spark, lexicon, rule_words, emoji, idioms)
+    sources, added = _scored_from(articles, dictionaries), articles.appended_since(dataset.notes.get("articles"))
     if _is_current(dataset, sources):
         return {"scored": 0}
     if added is None or dataset.notes["dictionaries"] != sources["dictionaries"]:
-        return {"scored": dataset.replace(score_articles(articles.read(), valences), notes=sources)}
-    return {"scored": dataset.append(score_articles(added, valences), notes=sources)}
+        return {"scored": dataset.replace(_scored(articles.read(), *dictionaries), notes=sources)}
+    return {"scored": dataset.append(_scored(added, *dictionaries), notes=sources)}
 
 
 def build_model(
@@ -185,8 +187,20 @@ def _is_current(dataset: Table, sources: dict) -> bool:
     return dataset.notes == sources
 
 
+def _read_dictionaries(spark: SparkSession, *locations: str | None) -> list[DataFrame | None]:
+    given = zip(locations, (LEXICON, RULE_WORDS, EMOJI, IDIOMS))
+    return [read_input(spark, location, schema) if location else None for location, schema in given]
+
+
+def _scored(articles: DataFrame, lexicon: DataFrame, *context: DataFrame | None) -> DataFrame:
+    scored = score_articles(articles, lexicon)
+    if context[0] is None:
+        return scored
+    return scored.drop("sentiment").join(score_with_all_rules(articles, lexicon, *context), "article_id")
+
+
 def _scored_from(articles: Table, dictionaries: Sequence[DataFrame | None]) -> dict:
-    return {"articles": articles.fingerprint, "dictionaries": [checksum(one) for one in dictionaries if one]}
+    return {"articles": articles.fingerprint, "dictionaries": [one and checksum(one) for one in dictionaries]}
 
 
 def _progress(prices: Table) -> dict:
