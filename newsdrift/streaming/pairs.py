@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from newsdrift.functions.times import day_of
 from newsdrift.operators.asof import KEY, join_by_day
-from newsdrift.operators.merge import stack
+from newsdrift.operators.merge import narrow_to_batch, stack
 from newsdrift.operators.returns import has_returns, return_columns
 from newsdrift.operators.sentiment import scorable, with_sentiment
 from newsdrift.operators.tags import per_tag
@@ -42,11 +43,8 @@ def pair_news_with_prices(
         answers = batch.dropna(subset=["is_revised"]).select(*KEY, "is_revised", *BARS_AROUND)
         arrived = batch.dropna(subset=["article_id"]).select(*_WORDED).dropDuplicates(["article_id"])
         new = unseen(pairs, per_tag(with_sentiment(arrived, lexicon)).select(*_NEWS.names), pairs.key)
-
-        revised_days = answers.where("is_revised").select(F.col("day").alias(pairs.time))
-        written = pairs.read_periods(pairs.periods_in(revised_days))
-        rows = stack(new, written.select(*_NEWS.names, F.struct(*_OUTCOME.names).alias("written")))
-        answered = join_by_day(rows.withColumn("day", F.col("published_at").cast("date")), answers)
+        rows = stack(new.withColumn("day", day_of(pairs.time)), _written_on(answers.where("is_revised"), pairs))
+        answered = join_by_day(rows, answers)
         is_same = F.col("written") == F.struct(*_OUTCOME.names)
         change = F.when(F.col("written").isNull(), INSERTED).when(is_same, UNCHANGED).otherwise(UPDATED)
         counts = pairs.merge(answered.withColumns(_outcome()).withColumn(CHANGE, change), batch_notes(pairs, batch_id))
@@ -64,6 +62,13 @@ def _pair_table(spark: SparkSession, location: str) -> MonthlyTable:
     return MonthlyTable(spark, location, record(_NEWS, _OUTCOME), TIMED_RETURNS_KEY, time="published_at")
 
 
+def _written_on(days: DataFrame, pairs: MonthlyTable) -> DataFrame:
+    """Written pairs, among them all those of some tickers and days, with their outcome as the struct `written`."""
+    months = pairs.read_periods(pairs.periods_in(days.withColumnRenamed("day", pairs.time)))
+    written = months.select(*_NEWS.names, day_of(pairs.time).alias("day"), F.struct(*_OUTCOME.names).alias("written"))
+    return narrow_to_batch(written, days, KEY) if pairs.is_large else written
+
+
 def _outcome() -> dict[str, Column]:
     status = (
         F.when(has_returns() & F.col(BARS_AROUND[-1]).isNotNull(), "complete")

@@ -59,7 +59,8 @@ def test_pairs_wait_mature_and_are_corrected_without_touching_other_months(spark
     assert far_future and far_future == files_below(tmp_path / "pairs" / "period=9999-12")
 
 
-def test_any_order_of_arrival_and_a_stop_give_the_batch_result(spark, arrive, tmp_path):
+def test_any_order_of_arrival_and_a_stop_give_the_batch_result(spark, arrive, tmp_path, monkeypatch):
+    monkeypatch.setattr("newsdrift.sources.table.SMALL_TABLE_BYTES", 0)
     rng = random.Random(4)
 
     def time() -> str:
