@@ -68,6 +68,16 @@ def feed_in(body: Column, feed_url: Column) -> Column:
     return F.arrow_udf(read_feeds, _FEED)(body.cast("binary"), feed_url)
 
 
+def resolved(link: Column, base: Column) -> Column:
+    """`resolve_link` for columns. A null link stays null."""
+
+    def resolve_links(links: pa.Array, bases: pa.Array) -> pa.Array:
+        given = zip(links.to_pylist(), bases.to_pylist())
+        return pa.array([one and resolve_link(url or "", one) for one, url in given], pa.string())
+
+    return F.arrow_udf(resolve_links, STRING)(link, base)
+
+
 def resolve_link(base: str, link: str) -> str:
     """The link as an absolute url, if the base makes it one. One that is absolute already stays exactly as written."""
     try:

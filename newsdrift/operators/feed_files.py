@@ -5,19 +5,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsdrift.functions.feed_dialects import feed_in
+from newsdrift.functions.feed_dialects import feed_in, resolved
 from newsdrift.functions.feed_xml import entries_in
 from newsdrift.operators.feeds import articles_of_entries
 from newsdrift.operators.merge import first_per_key
 from newsdrift.operators.salvage import salvage_entries
-from newsdrift.schemas import ARTICLE_KEY
+from newsdrift.schemas import ARTICLE_KEY, FEED_DOCUMENTS
 from newsdrift.scratch import materialize
 
 READ, SALVAGED, UNREADABLE = "read", "salvaged", "unreadable"
 FILE_KEY = ["feed_seq", "file_name"]
 
-_FILE = ["document_id", "feed_seq", "fetched_at", "file_name"]
-
 
 class FileContents(NamedTuple):
     """The `entries` of some files, each with its `file_name`, and all `files` with `outcome` and `n_entries`."""
@@ -41,23 +39,15 @@ def read_files(documents: DataFrame, salvage: bool = True) -> FileContents:
 
     With `salvage`, a file that is not well-formed gives the entries that can be made out.
     """
-    parsed = documents.withColumn("entries", entries_in(F.col("body")))
-    is_broken = F.col("entries").isNull() & F.lit(salvage)
-    parsed = materialize(parsed.select(*_FILE, "entries", F.when(is_broken, F.col("body")).alias("body")))
-    recovered = materialize(salvage_entries(parsed.dropna(subset=["body"]), ["file_name"]).drop("is_complete"))
-    entries = _entries_of(parsed).withColumn("salvaged", F.lit(False))
-    counted = parsed.join(recovered.groupBy(*FILE_KEY).agg(F.count("*").alias("n_recovered")), FILE_KEY, "left")
-    return FileContents(
-        entries.unionByName(recovered.withColumn("salvaged", F.lit(True))), _outcomes(counted, F.col("n_recovered"))
-    )
+    return _contents(documents.withColumn("entries", entries_in(F.col("body"))), salvage, F.col("link"))
 
 
-def read_dialect_files(documents: DataFrame, feeds: DataFrame) -> FileContents:
-    """The contents of well-formed files in any dialect. Every entry has its `dialect` and a resolved link."""
-    located = documents.join(feeds.select("feed_seq", "url"), "feed_seq")
-    parsed = located.select(*_FILE, feed_in(F.col("body"), F.col("url")).alias("feed"))
-    parsed = materialize(parsed).select(*_FILE, "feed.*")
-    return FileContents(_entries_of(parsed, "dialect"), _outcomes(parsed, F.lit(None)))
+def read_dialect_files(documents: DataFrame, feeds: DataFrame, salvage: bool = True) -> FileContents:
+    """The same for files in any dialect. Every entry has a resolved link and, unless it was salvaged, its `dialect`."""
+    feed_url = F.col("feed_url")
+    located = documents.join(feeds.select("feed_seq", F.col("url").alias("feed_url")), "feed_seq")
+    parsed = located.withColumn("feed", feed_in(F.col("body"), feed_url)).select(*located.columns, "feed.*")
+    return _contents(parsed, salvage, resolved(F.col("link"), feed_url))
 
 
 def polling_order(row: str = "") -> Column:
@@ -70,12 +60,18 @@ def first_entries(candidates: DataFrame) -> DataFrame:
     return first_per_key(candidates, ARTICLE_KEY, polling_order())
 
 
-def _entries_of(parsed: DataFrame, *carried: str) -> DataFrame:
-    entries = parsed.select(*_FILE, *carried, F.posexplode("entries").alias("position", "entry"))
-    return entries.select(*_FILE, *carried, (F.col("position") + 1).alias("entry_seq"), "entry.*")
-
-
-def _outcomes(parsed: DataFrame, n_recovered: Column) -> DataFrame:
-    outcome = F.when(F.col("entries").isNotNull(), READ).when(n_recovered > 0, SALVAGED).otherwise(UNREADABLE)
-    n_entries = F.coalesce(F.array_size("entries"), n_recovered, F.lit(0)).cast("bigint")
-    return parsed.select(*FILE_KEY, outcome.alias("outcome"), n_entries.alias("n_entries"))
+def _contents(parsed: DataFrame, salvage: bool, salvaged_link: Column) -> FileContents:
+    """From documents whose `entries` are null if they are no well-formed feed. Only the bodies of those are kept."""
+    is_broken, of_file = F.col("entries").isNull(), parsed.drop("body", "entries").columns
+    parsed = materialize(parsed.withColumn("body", F.when(is_broken & F.lit(salvage), F.col("body"))))
+    whole = parsed.select(*of_file, F.posexplode("entries").alias("position", "entry"))
+    whole = whole.select(*of_file, (F.col("position") + 1).alias("entry_seq"), "entry.*")
+    recovered = salvage_entries(parsed.dropna(subset=["body"]), parsed.drop(*FEED_DOCUMENTS.names, "entries").columns)
+    recovered = materialize(recovered.withColumn("link", salvaged_link).drop("is_complete"))
+    entries = whole.withColumn("salvaged", F.lit(False)).unionByName(recovered.withColumn("salvaged", F.lit(True)))
+
+    files = parsed.select(*FILE_KEY, F.array_size("entries").alias("n_whole"))
+    files = files.join(recovered.groupBy(*FILE_KEY).agg(F.count("*").alias("n_recovered")), FILE_KEY, "left")
+    outcome = F.when(F.col("n_whole").isNotNull(), READ).when(F.col("n_recovered") > 0, SALVAGED).otherwise(UNREADABLE)
+    n_entries = F.coalesce("n_whole", "n_recovered", F.lit(0))
+    return FileContents(entries, files.select(*FILE_KEY, outcome.alias("outcome"), n_entries.alias("n_entries")))

@@ -9,9 +9,9 @@ from pyspark.sql import SparkSession
 
 from newsdrift.operators.price_lines import LOOKBACK_DAYS
 from newsdrift.plans.datasets import build_model, build_returns, build_sentiment
-from newsdrift.plans.ingest import ingest_documents, ingest_entries, ingest_folders
+from newsdrift.plans.ingest import ingest_dialects, ingest_documents, ingest_entries, ingest_folders
 from newsdrift.plans.maintenance import create_store
-from newsdrift.plans.price_loads import load_csv_files, load_downloads, load_frames
+from newsdrift.plans.price_loads import load_csv_files, load_downloads, load_frames, load_vendor_files
 from newsdrift.plans.tagging import tag_untagged
 from newsdrift.sources import files
 from newsdrift.sources.config import read_feeds, read_universe
@@ -77,22 +77,27 @@ def refresh_from_files(
     idioms: str | None = None,
     lookback_days: int = LOOKBACK_DAYS,
     use_body: bool = True,
+    dialects: bool = False,
+    vendor_files: bool = False,
 ) -> dict:
     """Refresh from two YAML or JSON config files, a folder of XML files per feed, and a folder of CSV price files.
 
     `output` is as for `refresh`, and its store starts empty unless `create_store` has filled it. With `rule_words`
-    the scores heed context. A faulty config entry raises ValueError before anything is written.
+    the scores heed context. With `dialects` the feeds are read by `ingest_dialects`, and with `vendor_files` the prices
+    by `load_vendor_files`. A faulty config entry raises ValueError before anything is written.
     """
     read_feeds(spark, feeds)
     read_universe(spark, universe)
     dictionaries = lexicon, rule_words, emoji, idioms
+    ingest = ingest_dialects if dialects else ingest_folders
+    load_prices = load_vendor_files if vendor_files else load_csv_files
     stages = {
-        "ingest_folders": partial(ingest_folders, spark, feeds, feed_root, output),
+        ingest.__name__: partial(ingest, spark, feeds, feed_root, output),
         "tag": partial(tag_untagged, spark, universe, output, use_body),
-        "load_csv_files": partial(load_csv_files, spark, universe, price_folder, output, lookback_days),
+        load_prices.__name__: partial(load_prices, spark, universe, price_folder, output, lookback_days),
     } | _dataset_stages(spark, output, *dictionaries)
     create_store(spark, output)
-    request = [feeds, universe, feed_root, price_folder, *dictionaries, lookback_days, use_body]
+    request = [feeds, universe, feed_root, price_folder, *dictionaries, lookback_days, use_body, *stages]
     return dict(_run(spark, output, stages, request))
 
 

@@ -5,8 +5,8 @@ is a document, whatever its name, and is read in the encoding that it declares.
 `2025-10-20T03:00:00.000000_17.xml`, with or without the colons, or `17.xml` tells `fetched_at` and `document_id`;
 otherwise these are the time that the file was written and a hash of its name.
 
-A missing folder has no files. A file that cannot be read is tried again, and then fails the job: it is never taken
-for an unreadable feed.
+A missing folder has no files, and a file that is removed meanwhile affects no other. One that cannot be read is tried
+again, and then fails the job: it is never taken for an unreadable feed.
 """
 
 import json
@@ -29,13 +29,13 @@ def read_feed_folders(spark: SparkSession, root: str, feeds: DataFrame, encoding
 
 
 def stream_feed_folders(
-    spark: SparkSession, root: str, feeds: DataFrame, ledger: str, quiet_seconds: float = 0
+    spark: SparkSession, root: str, feeds: DataFrame, checkpoint: str, quiet_seconds: float = 0
 ) -> DataFrame:
-    """The same documents as a stream, each once. The folder `ledger` belongs with the stream's checkpoint.
+    """The same documents as a stream, each once. The files seen are noted inside the job's `checkpoint`.
 
     Where files are written in place, and not moved in whole, `quiet_seconds` lets them wait until they are finished.
     """
-    own = {"ledger": files.absolute(spark, ledger), "quiet_seconds": quiet_seconds}
+    own = {"ledger": files.absolute(spark, f"{checkpoint}/ledger"), "quiet_seconds": quiet_seconds}
     options = _source_options(spark, root, feeds) | own
     return _as_documents(spark.readStream.load(format=FeedFolderSource.name(), **options))
 

@@ -80,11 +80,14 @@ class _FolderReader:
 
     def read(self, partition: _Files) -> Iterator[pa.RecordBatch]:
         for some in _runs(partition.value, _BATCH_BYTES):
-            rows = [(file.feed_seq, file.name, file.modified, self._text_of(file)) for file in some]
-            yield pa.record_batch(list(zip(*rows)), schema=to_arrow_schema(FEED_FILES))
-
-    def _text_of(self, file: LandedFile) -> str:
-        return decode_document(_content_of(f"{file.folder}/{file.name}"), self._encoding)
+            contents = ((file, _content_unless_removed(file)) for file in some)
+            rows = [
+                (file.feed_seq, file.name, file.modified, decode_document(content, self._encoding))
+                for file, content in contents
+                if content is not None
+            ]
+            if rows:
+                yield pa.record_batch(list(zip(*rows)), schema=to_arrow_schema(FEED_FILES))
 
     def _list(self) -> Iterator[LandedFile]:
         for folder, feed_seq in self._folders.items():
@@ -158,6 +161,17 @@ def _runs(landed: Sequence[LandedFile], limit: float) -> Iterator[list[LandedFil
         yield run
 
 
+def _content_unless_removed(file: LandedFile) -> bytes | None:
+    """None for a file that was removed after it was listed. If its folder has gone too, that is an outage."""
+    try:
+        return _content_of(f"{file.folder}/{file.name}")
+    except FileNotFoundError:
+        system, folder = files.in_task(file.folder)
+        if system.get_file_info(folder).type != fs.FileType.Directory:
+            raise
+        return None
+
+
 def _content_of(location: str) -> bytes:
     for pause in RETRY_PAUSES:
         try:

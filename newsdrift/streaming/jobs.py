@@ -108,12 +108,14 @@ def watch_folders(
     checkpoint: str,
     interval: str | None = None,
     quiet_seconds: float = 0,
+    dialects: bool = False,
 ) -> dict:
     """Load the files that land in the feeds' folders below `root`, whatever their names, and keep a `log` of them.
 
     Where files are written in place, and not moved in whole, `quiet_seconds` lets them wait until they are finished.
+    `dialects` also reads RSS 1.0 and prefixed Atom, and resolves relative links.
     """
     configured = read_feeds(spark, feeds)
-    documents = stream_feed_folders(spark, root, configured, f"{checkpoint}/ledger", quiet_seconds)
-    job = partial(watch.load_landing_files, documents, configured, store, log)
+    documents = stream_feed_folders(spark, root, configured, checkpoint, quiet_seconds)
+    job = partial(watch.load_landing_files, documents, configured, store, log, dialects=dialects)
     return run_counting(job, checkpoint, interval, by_polling=True)

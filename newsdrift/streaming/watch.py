@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
-from newsdrift.operators.feed_files import FILE_KEY, first_entries, polling_order, read_files
+from newsdrift.operators.feed_files import FILE_KEY, first_entries, polling_order, read_dialect_files, read_files
 from newsdrift.plans.loading import merge_keeping_ids, new_or_replacing, stored_rows_of
 from newsdrift.schemas import (
     ARTICLE_KEY,
@@ -37,17 +37,18 @@ _LOG = record(feed_seq=LONG, file_name=STRING, outcome=STRING, n_entries=LONG, s
 
 
 def load_landing_files(
-    documents: DataFrame, feeds: DataFrame, store: str, log: str, report: Report = log_counts
+    documents: DataFrame, feeds: DataFrame, store: str, log: str, report: Report = log_counts, dialects: bool = False
 ) -> DataStreamWriter:
     """A job that merges a stream of feed files into the article store, and keeps the table `log` of them.
 
-    Each batch reports its numbers of files and entries, and of the articles that it inserted and updated.
+    Each batch reports its numbers of files and entries, and of the articles that it inserted and updated. With
+    `dialects`, the files are read as `ingest_dialects` reads them.
     """
     spark = documents.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> dict:
         articles, logged = article_table(spark, store, _TRACED_ARTICLES), _log_table(spark, log)
-        contents = read_files(batch)
+        contents = read_dialect_files(batch, feeds) if dialects else read_files(batch)
         is_earlier = F.col("stored.arrival").isNotNull() & (polling_order() < polling_order("stored"))
         winners, compared = first_entries(contents.candidates(feeds)), ["id", "arrival", "file_name"]
         changes = materialize(new_or_replacing(articles, winners, ARTICLE_KEY, compared, is_earlier))

@@ -110,6 +110,15 @@ def test_a_failed_read_is_retried_and_a_lasting_failure_is_no_unreadable_feed(tm
         names_in(reader, reader.partitions())
 
 
+def test_a_file_that_is_removed_after_it_was_listed_affects_no_other(tmp_path, monkeypatch):
+    monkeypatch.setattr(feed_source, "RETRY_PAUSES", ())
+    land(tmp_path, dict.fromkeys("ab", ""))
+    reader = source(tmp_path).reader(None)
+    partitions = reader.partitions()
+    (tmp_path / "feeds" / "1" / "a").unlink()
+    assert names_in(reader, partitions) == ["b"]
+
+
 def test_offsets_name_the_same_files_after_a_restart(tmp_path):
     def restarted(**options):
         return source(tmp_path, ledger=f"file:{tmp_path}/ledger", files_per_batch=2, **options).streamReader(None)
@@ -126,12 +135,13 @@ def test_offsets_name_the_same_files_after_a_restart(tmp_path):
 
 def test_dialects_are_read_by_namespace_and_their_links_resolved(spark, feeds, tmp_path):
     rss2 = rss("<title>By its guid</title><guid>https://wire.example/3</guid><dc:creator>Cy</dc:creator>")
-    landed = {f"2024-02-01T000000_{n}.xml": body for n, body in enumerate([RSS1, PREFIXED_ATOM, rss2, "<html/>", ""])}
+    bodies = [RSS1, PREFIXED_ATOM, rss2, stories("Q&A", "4"), "<html/>", ""]
+    landed = {f"2024-02-01T000000_{number}.xml": body for number, body in enumerate(bodies)}
     store, known = f"{tmp_path}/store", [article(1, url="https://wire.example/stored")]
     create_store(spark, store, write_rows(tmp_path / "articles.parquet", ARTICLES, known))
 
     counts = ingest_dialects(spark, feeds, land(tmp_path, landed), store, trace=f"{tmp_path}/trace")
-    assert counts == {"files": 5, "salvaged": 0, "unreadable": 2, "entries": 7, "inserted": 5}
+    assert counts == {"files": 6, "salvaged": 1, "unreadable": 2, "entries": 8, "inserted": 6}
     trace = read_dataset(spark, f"{tmp_path}/trace").orderBy("document_id", "entry_seq")
     assert [tuple(row) for row in trace.select("dialect", "title", "url", "author", "inserted").collect()] == [
         ("rss1", "Own", "https://wire.example/story/1", "Ana", True),
@@ -141,6 +151,7 @@ def test_dialects_are_read_by_namespace_and_their_links_resolved(spark, feeds, t
         ("atom", "Same story", "https://wire.example/story/1", "", False),
         ("atom", "No link", "", "", True),
         ("rss2", "By its guid", "https://wire.example/3", "Cy", True),
+        (None, "Q&A", "https://wire.example/feeds/4", "", True),
     ]
     assert trace.first().published_at == at("2024-01-02 03:04:05")
     assert ingest_dialects(spark, feeds, f"{tmp_path}/feeds", store)["inserted"] == 0
