@@ -15,6 +15,9 @@ from newsdrift.operators.sentiment import score_articles
 from newsdrift.operators.tags import per_tag
 from newsdrift.schemas import HORIZONS, RETURNS
 
+# The id lets the sort split even one ticker's articles of one instant over several tasks.
+DATASET_ORDER = ("ticker", "published_at", "article_id")
+
 
 def usable_bars(prices: DataFrame) -> DataFrame:
     """The bars with a finite close. The others count as absent."""
@@ -52,9 +55,7 @@ def return_columns() -> dict[str, Column]:
 
 def returns_dataset(articles: DataFrame, prices: DataFrame) -> DataFrame:
     """The forward returns of every listed tag, ordered by ticker and publication time."""
-    returns = forward_returns(per_tag(articles, repeats=True), prices).select(*RETURNS.names)
-    # The id lets the sort split even one ticker's articles of one instant over several tasks.
-    return returns.orderBy("ticker", "published_at", "article_id")
+    return forward_returns(per_tag(articles, repeats=True), prices).select(*RETURNS.names).orderBy(*DATASET_ORDER)
 
 
 def model_rows(articles: DataFrame, prices: DataFrame, lexicon: DataFrame, repeats: bool = True) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from newsdrift.operators.diagnostics import explain_no_match
 from newsdrift.operators.dictionaries import checksum
 from newsdrift.operators.merge import differences
-from newsdrift.operators.returns import forward_returns, returns_dataset
+from newsdrift.operators.returns import DATASET_ORDER, forward_returns
 from newsdrift.operators.sentiment import score_articles
 from newsdrift.operators.sentiment_rules import score_with_all_rules
 from newsdrift.operators.staleness import StaleRange
@@ -35,7 +35,8 @@ def build_returns(spark: SparkSession, store: str, output: str, skip_if_current:
     if skip_if_current and _is_current(dataset, sources):
         return {"skipped": True}
 
-    n_rows = dataset.replace(returns_dataset(articles.read(), prices.read()), unless_empty=True, notes=sources)
+    rows = forward_returns(per_tag(articles.read(), repeats=True), prices.read()).select(*dataset.schema.names)
+    n_rows = dataset.replace(dataset.ordered(rows, DATASET_ORDER), unless_empty=True, notes=sources)
     counts = {"rows": n_rows, "missing_time": articles.read().where(F.col("published_at").isNull()).count()}
     if n_rows == 0:
         counts["diagnostics"] = [row.asDict() for row in explain_no_match(articles.read(), prices.read()).collect()]

@@ -28,6 +28,7 @@ MAX_LINES_PER_RECORD = 1000
 
 _SUFFIX = ".csv"
 _ALL_FILES = {"recursiveFileLookup": True, "pathGlobFilter": f"*{_SUFFIX}"}
+_IN_HIDDEN_FOLDER = re.compile(r"/[_.][^/]*/")
 _RECORDS_PER_BATCH = 10_000
 
 # RFC 4180, in patterns that Python and Java read alike. A doubled quote parts a value into adjacent quoted runs.
@@ -44,7 +45,10 @@ class CsvFiles(NamedTuple):
 
 
 def read_csv_files(spark: SparkSession, folder: str) -> CsvFiles:
-    """Read every `.csv` file below a folder, empty ones too. Records count from 1, blank lines included."""
+    """Read every `.csv` file below a folder, empty ones too. Records count from 1, blank lines included.
+
+    Folders like `_temporary`, in which other jobs keep what they have not finished, are left alone.
+    """
     # Hadoop cannot open a file with a colon in its name.
     file_id, can_be_opened = F.xxhash64("_metadata.file_path"), ~F.col("_metadata.file_name").contains(":")
     lines = spark.read.text(folder, **_ALL_FILES).where(can_be_opened)
@@ -101,7 +105,8 @@ def _list_files(folder: str, _batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     system, path = files.in_task(folder)
     itself = system.get_file_info(path)
     found = [itself] if itself.is_file else system.get_file_info(fs.FileSelector(path, recursive=True))
-    for some in batched((one for one in found if one.is_file and one.path.endswith(_SUFFIX)), _RECORDS_PER_BATCH):
+    finished = (one for one in found if not _IN_HIDDEN_FOLDER.search(one.path.removeprefix(path)))
+    for some in batched((one for one in finished if one.is_file and one.path.endswith(_SUFFIX)), _RECORDS_PER_BATCH):
         times = pa.array([one.mtime_ns // 1000 for one in some], pa.timestamp("us"))
         yield pa.record_batch({"path": [folder + one.path.removeprefix(path) for one in some], "modified_at": times})
 

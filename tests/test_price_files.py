@@ -42,7 +42,8 @@ def test_records_are_those_that_a_csv_writer_wrote(spark, tmp_path, configure):
         csv.writer(text := io.StringIO()).writerows(tables[name])
         landed[name] = text.getvalue()
 
-    files, records = read_csv_files(spark, land(tmp_path, landed | {"empty.csv": "", "notes.txt": "a"}))
+    others = {"empty.csv": "", "notes.txt": "a", "_temporary/0/part.csv": "a"}
+    files, records = read_csv_files(spark, land(tmp_path, landed | others))
     assert files.count() == 5
     for name, rows in tables.items():
         own = records.join(files.where(F.col("path").endswith(f"/{name}")), "file_id")
