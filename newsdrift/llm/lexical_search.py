@@ -122,7 +122,8 @@ def ranked_search(
     hits = [spark.createDataFrame([], _HIT).limit(0)]
     for batch in _batches(items, batch_bytes) if index.n_docs else []:
         weights = _term_weights(index, {term for terms in batch.values() for term in terms}, scoring)
-        groups = spark.sparkContext.broadcast(list(_groups(batch, weights)))
+        # Plain tuples, since a broadcast does not take this package's classes along.
+        groups = spark.sparkContext.broadcast([tuple(group) for group in _groups(batch, weights)])
         search = partial(_search_shards, groups, k, scoring, block_docs, (index.n_docs, index.n_terms))
         hits.append(materialize(index.shards.mapInArrow(search, _HIT)))
         groups.unpersist()
@@ -213,17 +214,18 @@ def _group(members: dict[int, dict[str, int]], vocabulary: set[str], weights: di
     terms = sorted(vocabulary, key=lambda term: (-weights[term], term))
     number_of = {term: number for number, term in enumerate(terms)}
     weighted = (sorted((number_of[term], n * weights[term]) for term, n in own.items()) for own in members.values())
-    queries = [Query(*np.array(pairs, np.int64).T.copy()) for pairs in weighted]
+    queries = [tuple(np.array(pairs, np.int64).T.copy()) for pairs in weighted]
     return _Group(list(members), queries, pa.array(terms), np.array([weights[term] for term in terms], np.float32))
 
 
 def _search_shards(
-    groups: Broadcast, k: int, scoring: Bm25, block_docs: int, totals: tuple, batches: Iterator[pa.RecordBatch]
+    sent: Broadcast, k: int, scoring: Bm25, block_docs: int, totals: tuple, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    leaders = {item_id: Leaders(k) for group in groups.value for item_id in group.item_ids}
+    groups = [_Group(*group) for group in sent.value]
+    leaders = {item_id: Leaders(k) for group in groups for item_id in group.item_ids}
     for ids, postings in _read_shards(batches):
         relative_lengths = scoring.relative_lengths(postings.lengths, *totals)
-        for group in groups.value:
+        for group in groups:
             terms, docs, counts = _postings_of(group.terms, postings)
             values = scoring.impacts(counts, relative_lengths[docs])
             own, width = [leaders[item_id] for item_id in group.item_ids], max(_MAX_CELLS // len(group.terms), 1)

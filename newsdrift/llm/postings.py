@@ -17,6 +17,9 @@ from newsdrift.llm.batches import offsets_of, owners, text_slices, utf8_bytes
 _IN_TERM = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
+# Ascending numbers of terms, where a rarer term has a smaller number, and what a unit of each one's impact is worth.
+Query = tuple[np.ndarray, np.ndarray]
+
 
 class Postings(NamedTuple):
     """Term `i` occurs in `docs[offsets[i]:offsets[i + 1]]`, as often as `counts` says. `lengths` are the documents'."""
@@ -28,13 +31,6 @@ class Postings(NamedTuple):
     lengths: np.ndarray
 
 
-class Query(NamedTuple):
-    """Ascending numbers of terms, where a rarer term has a smaller number, and what a unit of each impact is worth."""
-
-    terms: np.ndarray
-    weights: np.ndarray
-
-
 class Blocks(NamedTuple):
     """A posting list in blocks of similar `docs`. `summaries[c, b]` is block b's highest impact of coordinate c."""
 

@@ -1,6 +1,7 @@
 """Ranked search against scoring every document for every item. All texts are made up for the tests."""
 
 import math
+import pickle
 import random
 import re
 from collections import Counter
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 
 from newsdrift.llm.lexical_search import Bm25, build_lexical_index, ranked_search
-from newsdrift.llm.postings import Leaders, Query, cluster, search_blocks
+from newsdrift.llm.postings import Leaders, cluster, search_blocks
 from tests.llm.corpus import BENCHMARK, documents, odd_documents, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -83,6 +84,13 @@ def test_nothing_to_match_gives_no_rows(spark, texts, items):
     assert found.count() == 0
 
 
+def test_executors_need_no_copy_of_the_package_to_read_the_queries(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    assert ranked_search(build_lexical_index(documents(spark, ["a", "b"])), benchmark(spark, ["a"])).count() == 1
+    assert sent and b"newsdrift" not in pickle.dumps(sent)
+
+
 def topical_impacts(n_topics: int = 20, n_docs: int = 2000) -> np.ndarray:
     """Every document has the first term, and the ten terms of its topic."""
     rng = np.random.default_rng(1)
@@ -101,7 +109,7 @@ def test_blocks_gather_similar_documents_under_their_exact_maximum():
 
 
 def test_summaries_spare_the_documents_of_other_topics():
-    impacts, query, leaders = topical_impacts(), Query(np.arange(11), np.ones(11, np.int64)), Leaders(10)
+    impacts, query, leaders = topical_impacts(), (np.arange(11), np.ones(11, np.int64)), Leaders(10)
     scale = np.ones(len(impacts), np.float32)
     search_blocks(impacts[:, :1000], np.arange(1000), [query], [leaders], scale, 4)
     n_scored = search_blocks(impacts[:, 1000:], np.arange(1000, 2000), [query], [leaders], scale, 4)
