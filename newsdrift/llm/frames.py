@@ -73,13 +73,13 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: st
     return salted.join(_per_salt(wanted), [key, "_salt"], how).drop("_salt")
 
 
-def number_within(rows: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
+def number_within(rows: DataFrame, group: str, order: list[str], name: str, party: str | None = None) -> DataFrame:
     """Number the rows of each group from 0, in a pseudo-random order that only the `order` columns decide.
 
-    Rows that agree in the first of these follow each other, so that column must have no hot value.
-    The parts of a group are numbered side by side and then shifted by the sizes of the parts before them.
+    The parts of a group are numbered side by side and then shifted by the sizes of the parts before them. Rows that
+    agree in a column `party` follow each other, so that column must have no hot value.
     """
-    draw = F.xxhash64(F.lit(name), order[0])
+    draw = F.xxhash64(F.lit(name), *([party] if party else order))
     parted = rows.withColumn("_part", F.pmod(draw, F.lit(_RANK_PARTS)))
     sizes = parted.groupBy(group, "_part").agg(F.count("*").alias("_size"))
     before = F.sum("_size").over(Window.partitionBy(group).orderBy("_part")) - F.col("_size")

@@ -76,7 +76,7 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "text") -> DataFrame:
 
     # There are two queues per node, and a queue is split only where a shard fills up.
     flows = pa.Table.from_pylist(list(_flows(ring, dict(queued.groupBy("queue").count().collect()))), _FLOWS)
-    ranked = number_within(queued, "queue", ["party", "doc_id"], "rank")
+    ranked = number_within(queued, "queue", ["doc_id"], "rank", party="party")
     placed = ranked.join(F.broadcast(rows.sparkSession.createDataFrame(flows)), "queue")
     placed = materialize(placed.filter("first_rank <= rank AND rank < end_rank").select("doc_id", "row", "shard"))
     return number_within(placed, "shard", ["doc_id"], "slot").select("row.*", "shard", "slot")
