@@ -36,6 +36,7 @@ _STRIDE, _SHORT_WINDOW = 4, 24
 _MARGIN_WORDS = 8
 _MAX_BROADCAST_BYTES = 16 * 2**20
 _SALTS = 16
+_NUMBER_SIGN = "#"
 _PLACE = {"first_word": "int", "n_words": "int", "distance": "int", "similarity": "double"}
 
 
@@ -191,7 +192,10 @@ def _verified(passages: DataFrame, items: DataFrame, search: SimHashSearch) -> D
 
 
 def _shingles(words: Column) -> Column:
-    """The shingles of the words, each with the number of its occurrence, so that set operations count repeats."""
+    """The shingles of the words, each with the number of its occurrence, so that set operations count repeats.
+
+    They are strings, which Spark intersects by hashing. Structs it would compare each with each.
+    """
     size = F.col("shingle_words")
     starts = F.filter(F.sequence(F.lit(1), F.size(words)), lambda start: start + size - 1 <= F.size(words))
     ordered = F.sort_array(F.transform(starts, lambda start: F.array_join(F.slice(words, start, size), " ")))
@@ -199,7 +203,7 @@ def _shingles(words: Column) -> Column:
     def number(shingles: Column) -> Column:
         def numbered(shingle: Column, place: Column) -> Column:
             repeats = F.when(F.get(shingles, place - 1) == shingle, place + 1 - F.array_position(shingles, shingle))
-            return F.struct(shingle.alias("text"), repeats.otherwise(0).alias("occurrence"))
+            return F.concat_ws(_NUMBER_SIGN, shingle, repeats.otherwise(0))
 
         return F.transform(shingles, numbered)
 
@@ -209,6 +213,6 @@ def _shingles(words: Column) -> Column:
 
 def _contained_share(item: Column, passage: Column) -> Column:
     def weight(shingles: Column) -> Column:
-        return F.aggregate(shingles, F.lit(0.0), lambda total, shingle: total + F.length(shingle["text"]))
+        return F.aggregate(shingles, F.lit(0.0), lambda total, shingle: total + F.instr(shingle, _NUMBER_SIGN) - 1)
 
     return weight(F.array_intersect(item, passage)) / weight(item)
