@@ -6,6 +6,7 @@ anywhere is therefore made good by the next, and months in which nothing changes
 articles of those months only the urls and ids are read, since a story can come again with any date.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -31,6 +32,7 @@ from newsdrift.sources.store import article_table, monthly_tables, price_table
 from newsdrift.sources.table import no_rows
 
 RAW_TABLES = ("feed_documents", "feed_entries", "price_frames", "price_downloads")
+DATASETS = ("returns", "sentiment", "model")
 
 
 def start_by_month(
@@ -41,15 +43,17 @@ def start_by_month(
     lookback_days: int = LOOKBACK_DAYS,
     use_body: bool = True,
     rules: bool = False,
+    buckets: int = 0,
 ) -> dict:
     """Create a store and datasets that are kept by month, from all raw rows fetched `before` a day (YYYY-MM-DD).
 
     The store starts with copies of the `articles` and `prices` among the `inputs`, if any, and its untagged articles
-    are tagged. It ends with the rows that `refresh` would leave, and `refresh_day` can go on from there.
+    are tagged. It ends with the rows that `refresh` would leave, and `refresh_day` can go on from there. With
+    `buckets`, as in `create_store`, no day's check for known urls shuffles the store, however many it brings.
     """
     is_earlier = F.col("fetched_at") < _midnight(date.fromisoformat(before))
     landed = partial(location_if_present, spark, inputs)
-    create_store(spark, output, landed("articles"), landed("prices"), by_month=True)
+    create_store(spark, output, landed("articles"), landed("prices"), by_month=True, buckets=buckets)
     tagged = tag_untagged(spark, table_location(spark, inputs, "universe"), output, use_body)
     return {"tag": tagged} | _advance(spark, inputs, output, is_earlier, lookback_days, use_body, rules)
 
@@ -74,6 +78,29 @@ def refresh_day(
     return _advance(spark, inputs, output, is_of_day, lookback_days, use_body, rules)
 
 
+def update_datasets(
+    spark: SparkSession,
+    store: str,
+    lexicon: str,
+    rule_words: str | None = None,
+    emoji: str | None = None,
+    idioms: str | None = None,
+) -> dict:
+    """Carry all loads, repairs and retaggings of a store that is kept by month into its three datasets.
+
+    Absent datasets are built. Returns each one's counts, and the `months` whose files changed. Raises ValueError if
+    the store is not kept by month. The dictionaries are those of `build_sentiment`.
+    """
+    before = _months_of(spark, store, DATASETS)
+    returns, sentiment, model = (f"{store}/{name}" for name in DATASETS)
+    counts = side_by_side(
+        spark,
+        partial(update_returns, spark, store, returns),
+        partial(update_sentiment, spark, store, lexicon, sentiment, rule_words, emoji, idioms),
+    )
+    return _with_changed_months(spark, store, before, [*counts, update_model(spark, returns, sentiment, model)])
+
+
 def last_fetched_day(spark: SparkSession, inputs: str) -> date | None:
     """The latest calendar day on which any raw row of a data folder was fetched."""
     times = stack(*(_raw_rows(spark, inputs, name).select("fetched_at") for name in RAW_TABLES))
@@ -83,12 +110,11 @@ def last_fetched_day(spark: SparkSession, inputs: str) -> date | None:
 def _advance(
     spark: SparkSession, inputs: str, store: str, taken: Column, lookback_days: int, use_body: bool, rules: bool
 ) -> dict:
-    before = {name: table.periods for name, table in monthly_tables(spark, store).items()}
+    before = _months_of(spark, store, ("articles", "prices"))
     named, landed = partial(table_location, spark, inputs), partial(location_if_present, spark, inputs)
     context = (named("rule_words"), landed("emoji"), landed("idioms")) if rules else ()
     feeds, universe = read_feeds(spark, named("feeds")), read_universe(spark, named("universe"))
     documents, entries, frames, downloads = (_raw_rows(spark, inputs, name).where(taken) for name in RAW_TABLES)
-    returns, sentiment, model = (f"{store}/{name}" for name in ("returns", "sentiment", "model"))
 
     def add_articles() -> dict:
         table = article_table(spark, store)
@@ -102,17 +128,18 @@ def _advance(
         candidates = _in_turn(from_frames, bars_of_downloads(downloads, universe, lookback_days))
         return {"inserted": insert_unseen(price_table(spark, store), candidates, PRICE_KEY)}
 
-    counts = {}
-    counts["articles"], counts["prices"] = side_by_side(spark, add_articles, add_bars)
-    counts["returns"], counts["sentiment"] = side_by_side(
-        spark,
-        partial(update_returns, spark, store, returns),
-        partial(update_sentiment, spark, store, named("lexicon"), sentiment, *context),
-    )
-    counts["model"] = update_model(spark, returns, sentiment, model)
-    for name, table in monthly_tables(spark, store).items():
-        counts[name]["months"] = sorted({period for period, _ in before[name].items() ^ table.periods.items()})
-    return counts
+    loaded = _with_changed_months(spark, store, before, side_by_side(spark, add_articles, add_bars))
+    return loaded | update_datasets(spark, store, named("lexicon"), *context)
+
+
+def _months_of(spark: SparkSession, store: str, names: Sequence[str]) -> dict:
+    tables = monthly_tables(spark, store, names)
+    return {name: table.periods for name, table in tables.items()}
+
+
+def _with_changed_months(spark: SparkSession, store: str, before: dict, counts: Sequence[dict]) -> dict:
+    tables = monthly_tables(spark, store, list(before))
+    return {name: own | {"months": tables[name].changed_since(before[name])} for name, own in zip(before, counts)}
 
 
 def _raw_rows(spark: SparkSession, inputs: str, name: str) -> DataFrame:

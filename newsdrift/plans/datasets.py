@@ -2,7 +2,8 @@
 
 Each dataset is a folder of plain Parquet with a note of what it was built from. With `skip_if_current`, a job whose
 sources have not changed since leaves the dataset as it is and reports `skipped`. The `update_` jobs tell from that
-note which files of the sources are new, and work on these alone.
+note which files of the sources are new, and work on these alone. Where stored articles were changed, as by a repair
+or a retagging, they overwrite the months of these articles, if both the store and the dataset are kept by month.
 """
 
 from collections.abc import Sequence
@@ -31,7 +32,7 @@ def build_returns(spark: SparkSession, store: str, output: str, skip_if_current:
     If no article has a return, the old dataset stays and the counts come with `diagnostics` on why.
     """
     articles, prices = article_table(spark, store).require(), price_table(spark, store).require()
-    dataset, sources = returns_table(spark, output), {"articles": articles.fingerprint} | _progress(prices)
+    dataset, sources = returns_table(spark, output), _edition(articles) | _progress(prices)
     if skip_if_current and _is_current(dataset, sources):
         return {"skipped": True}
 
@@ -46,15 +47,22 @@ def build_returns(spark: SparkSession, store: str, output: str, skip_if_current:
 def update_returns(spark: SparkSession, store: str, output: str) -> dict:
     """Bring the returns dataset up to date after loads, computing only what new articles and bars can change.
 
-    If the dataset is absent, or stored articles were changed, it is built anew.
+    If stored articles were changed, the rows of their months are `rebuilt` first. A dataset that is absent, or has
+    no months to go by, is then built anew.
     """
-    articles, dataset = article_table(spark, store).require(), returns_table(spark, output)
+    articles, prices = article_table(spark, store).require(), price_table(spark, store).require()
+    dataset, tags = returns_table(spark, output), per_tag(articles.read_partitioned(), repeats=True)
     added = articles.appended_since(dataset.notes.get("articles"))
-    if added is None:
+    if added is not None:
+        return catch_up_with_prices(dataset, tags, prices, per_tag(added, repeats=True), _edition(articles))
+    months = _outdated_months(dataset, articles)
+    if months is None:
         return build_returns(spark, store, output)
-    tags, new_tags = (per_tag(rows, repeats=True) for rows in (articles.read_partitioned(), added))
-    prices = price_table(spark, store).require()
-    return catch_up_with_prices(dataset, tags, prices, new_tags, {"articles": articles.fingerprint})
+
+    rows = forward_returns(per_tag(articles.read_periods(months), repeats=True), prices.read())
+    # The note on the prices stays as it is, since the other months have yet to see the new bars.
+    n_rows = dataset.replace(rows, notes=dataset.notes | _edition(articles), within=dataset.files_of(months))
+    return catch_up_with_prices(dataset, tags, prices, notes=_edition(articles)) | {"rebuilt": n_rows}
 
 
 def catch_up_with_prices(
@@ -117,16 +125,21 @@ def update_sentiment(
 ) -> dict:
     """Add the scores of the articles that were inserted since the sentiment dataset was written.
 
-    If the dataset is absent, or a dictionary or stored articles were changed, it is built anew.
+    If stored articles were changed, their months are scored again. A dataset that is absent, or has no months to go
+    by, is then built anew, as is any after a change of a dictionary.
     """
     articles, dataset = article_table(spark, store).require(), sentiment_table(spark, output)
     dictionaries = _read_dictionaries(spark, lexicon, rule_words, emoji, idioms)
     sources, added = _scored_from(articles, dictionaries), articles.appended_since(dataset.notes.get("articles"))
     if _is_current(dataset, sources):
         return {"scored": 0}
-    if added is None or dataset.notes["dictionaries"] != sources["dictionaries"]:
-        return {"scored": dataset.replace(_scored(articles.read(), *dictionaries), notes=sources)}
-    return {"scored": dataset.append(_scored(added, *dictionaries), notes=sources)}
+    if dataset.notes.get("dictionaries") == sources["dictionaries"]:
+        if added is not None:
+            return {"scored": dataset.append(_scored(added, *dictionaries), notes=sources)}
+        if (months := _outdated_months(dataset, articles)) is not None:
+            scores = _scored(articles.read_periods(months), *dictionaries)
+            return {"scored": dataset.replace(scores, notes=sources, within=dataset.files_of(months))}
+    return {"scored": dataset.replace(_scored(articles.read(), *dictionaries), notes=sources)}
 
 
 def build_model(
@@ -157,10 +170,10 @@ def build_model(
 
 
 def update_model(spark: SparkSession, returns: str, sentiment: str, output: str) -> dict:
-    """Overwrite those months of the model dataset in which the returns have changed, and leave the others alone.
+    """Overwrite those months of the model dataset whose returns or scores have changed, and leave the others alone.
 
-    All three datasets must be kept by month, or ValueError is raised. If scores were changed, and not only added,
-    every month is overwritten. Returns the number of `rows` written.
+    All three datasets must be kept by month, or ValueError is raised. Scores that were only added change no month by
+    themselves. Returns the number of `rows` written.
     """
     dataset = open_table(spark, output, MODEL)
     rows, scores = returns_table(spark, returns), sentiment_table(spark, sentiment)
@@ -169,13 +182,13 @@ def update_model(spark: SparkSession, returns: str, sentiment: str, output: str)
     if rows.exists and rows.notes.get("articles") != scores.notes.get("articles"):
         raise ValueError(f"{returns} and {sentiment} were not built from the same articles; update both first")
 
-    present = rows.periods
-    are_scores_kept = scores.appended_since(dataset.notes.get("scores")) is not None
-    current = dataset.notes["months"].items() & present.items() if are_scores_kept else set()
-    stale = sorted({*present, *dataset.notes.get("months", dataset.periods)} - {period for period, _ in current})
-    sources = {"months": present, "scores": scores.fingerprint}
+    sources, noted = {"months": rows.periods, "score_months": scores.periods}, dataset.notes
     if _is_current(dataset, sources):
         return {"rows": 0}
+    if noted.keys() == sources.keys():
+        stale = sorted({*rows.changed_since(noted["months"]), *scores.rewritten_since(noted["score_months"])})
+    else:
+        stale = sorted({*rows.periods, *dataset.periods})
     joined = rows.read_periods(stale).join(scores.read_periods(stale).select("article_id", "sentiment"), "article_id")
     complete = joined.dropna(subset=["sentiment", "ret_1d"])
     return {"rows": dataset.replace(complete, notes=sources, within=dataset.files_of(stale))}
@@ -201,7 +214,19 @@ def _scored(articles: DataFrame, lexicon: DataFrame, *context: DataFrame | None)
 
 
 def _scored_from(articles: Table, dictionaries: Sequence[DataFrame | None]) -> dict:
-    return {"articles": articles.fingerprint, "dictionaries": [one and checksum(one) for one in dictionaries]}
+    return _edition(articles) | {"dictionaries": [one and checksum(one) for one in dictionaries]}
+
+
+def _edition(articles: Table) -> dict:
+    months = {"article_months": articles.periods} if isinstance(articles, MonthlyTable) else {}
+    return {"articles": articles.fingerprint} | months
+
+
+def _outdated_months(dataset: Table, articles: Table) -> list[str] | None:
+    """The months whose articles have changed since the dataset was written, or None if there is no telling."""
+    noted = dataset.notes.get("article_months")
+    by_month = isinstance(dataset, MonthlyTable) and isinstance(articles, MonthlyTable)
+    return articles.changed_since(noted) if by_month and noted else None
 
 
 def _progress(prices: Table) -> dict:

@@ -2,7 +2,7 @@
 
 *By month*, the files lie in folders `period=YYYY-MM`. Filters on time skip whole folders, and a change leaves the
 files of other months alone. *In buckets*, each file holds the keys of one hash bucket in order. A join on that key
-then needs no shuffle of the table, however large the other side is.
+then needs no shuffle of the table, however large the other side is. The two can be combined.
 
 A layout is declared once, before the first write, in a small file inside the table's folder. Every job opens its
 tables through `open_table`, and so works with any layout.
@@ -32,6 +32,8 @@ _BUCKET_NUMBER = re.compile(r"_\d+(?=\.[^/]*\Z)")
 def open_table(spark: SparkSession, location: str, schema: StructType | None = None, key: Sequence[str] = ()) -> Table:
     """The table at a location, in the layout that was declared for it."""
     match _layout_of(spark, location):
+        case {"month_of": time, "bucket_by": columns, "buckets": n_buckets}:
+            return MonthlyBucketedTable(spark, location, schema, key, time=time, bucket_by=columns, n_buckets=n_buckets)
         case {"month_of": time}:
             return MonthlyTable(spark, location, schema, key, time=time)
         case {"bucket_by": columns, "buckets": n_buckets}:
@@ -44,9 +46,15 @@ def keep_by_month(spark: SparkSession, location: str, time: str) -> None:
     _declare(spark, location, {"month_of": time})
 
 
-def keep_in_buckets(spark: SparkSession, location: str, bucket_by: Sequence[str], n_buckets: int) -> None:
-    """Declare that a table is kept in hash buckets of some columns. Raises ValueError if it has another layout."""
-    _declare(spark, location, {"bucket_by": list(bucket_by), "buckets": n_buckets})
+def keep_in_buckets(
+    spark: SparkSession, location: str, bucket_by: Sequence[str], n_buckets: int, within_month_of: str | None = None
+) -> None:
+    """Declare that a table, or each month of it, is kept in hash buckets of some columns.
+
+    Raises ValueError if it has another layout.
+    """
+    months = {"month_of": within_month_of} if within_month_of else {}
+    _declare(spark, location, months | {"bucket_by": list(bucket_by), "buckets": n_buckets})
 
 
 def period_of(time: str) -> Column:
@@ -60,15 +68,26 @@ class MonthlyTable(Table):
     If that column is part of the `key`, a merge searches only the months of its rows.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | None, key: Sequence[str], time: str):
+    def __init__(
+        self, spark: SparkSession, location: str, schema: StructType | None, key: Sequence[str], time: str, **buckets
+    ):
         self.time = time
-        super().__init__(spark, location, schema, key)
+        super().__init__(spark, location, schema, key, **buckets)
 
     @property
     def periods(self) -> dict[str, str]:
         """Each period that has files, with a fingerprint of these."""
         return {period: self._fingerprints(names)[-1] for period, names in self._files_by_period().items()}
 
+    def changed_since(self, earlier: dict[str, str]) -> list[str]:
+        """The periods whose files differ from those of some `earlier` value of `periods`."""
+        return sorted({period for period, _ in earlier.items() ^ self.periods.items()})
+
+    def rewritten_since(self, earlier: dict[str, str]) -> list[str]:
+        """Those periods of `changed_since` that have done more than gain files."""
+        stages = {period: self._fingerprints(names) for period, names in self._files_by_period().items()}
+        return sorted(period for period, fingerprint in earlier.items() if fingerprint not in stages.get(period, []))
+
     def files_of(self, periods: Iterable[str]) -> list[str]:
         """The names of the files of some periods."""
         by_period = self._files_by_period()
@@ -104,7 +123,7 @@ class MonthlyTable(Table):
 
     def _name_for(self, drafted: str, stem: str) -> str:
         folder = _PERIOD_FOLDER.search(drafted)
-        return f"{folder[0] if folder else f'{PERIOD}={NO_PERIOD}'}/{stem}.parquet"
+        return f"{folder[0] if folder else f'{PERIOD}={NO_PERIOD}'}/{super()._name_for(drafted, stem)}"
 
     def _files_that_may_hold(self, keys: DataFrame) -> list[str]:
         return self.files_of(self.periods_in(keys)) if self.time in self.key else self.file_names
@@ -141,7 +160,7 @@ class BucketedTable(Table):
             return self.read()
         columns = ", ".join(self.bucket_by)
         definition = (
-            f"({self.schema.toDDL()}) USING parquet"
+            f"({self.schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup true)"
             f" CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {self.n_buckets} BUCKETS"
             f" LOCATION {sql_text(files.absolute(self.spark, self.location))}"
         )
@@ -172,6 +191,19 @@ class BucketedTable(Table):
         return f"{stem}{number[0] if number else '_00000'}.parquet"
 
 
+class MonthlyBucketedTable(MonthlyTable, BucketedTable):
+    """A table with the same buckets in every month, for a key that does not tell a row's month.
+
+    Reads by time skip months, while a key check reads each bucket across all months in one task, with no shuffle.
+    """
+
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        return BucketedTable._distribute(self, rows)
+
+    def _save(self, rows: DataFrame, folder: str, *partition_by: str) -> None:
+        BucketedTable._save(self, rows.select("*", period_of(self.time)), folder, *partition_by, PERIOD)
+
+
 def sql_text(value: str) -> str:
     """A string as a literal of Spark SQL."""
     return "'" + re.sub(r"['\\]", r"\\\g<0>", value) + "'"

@@ -1,5 +1,6 @@
 """The store, which is a folder with the article table and the price table, and the datasets built from it."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -51,9 +52,9 @@ def sentiment_table(spark: SparkSession, location: str) -> Table:
     return open_table(spark, location, SENTIMENT, key=["article_id"])
 
 
-def monthly_tables(spark: SparkSession, store: str) -> dict[str, MonthlyTable]:
-    """The two tables of a store and the three datasets beside them. Raises ValueError unless all are kept by month."""
-    tables = {name: open_table(spark, f"{store}/{name}", output.schema) for name, output in OUTPUTS.items()}
+def monthly_tables(spark: SparkSession, store: str, names: Sequence[str] = tuple(OUTPUTS)) -> dict[str, MonthlyTable]:
+    """Tables of a store and datasets beside them, by default all five. Raises ValueError unless kept by month."""
+    tables = {name: open_table(spark, f"{store}/{name}", OUTPUTS[name].schema) for name in names}
     if not all(isinstance(table, MonthlyTable) for table in tables.values()):
         raise ValueError(f"The store at {store} is not kept by month")
     return tables

@@ -10,13 +10,14 @@ from newsdrift.operators.returns import forward_returns
 from newsdrift.operators.staleness import StaleRange
 from newsdrift.operators.tags import per_tag
 from newsdrift.plans.accounting import changes_since, take_snapshot
-from newsdrift.plans.daily import refresh_day, start_by_month
+from newsdrift.plans.daily import DATASETS, refresh_day, start_by_month, update_datasets
+from newsdrift.plans.datasets import build_model, build_returns, build_sentiment
 from newsdrift.plans.maintenance import create_store
 from newsdrift.plans.refresh import refresh
 from newsdrift.plans.repairs import set_publication_time
 from newsdrift.schemas import ARTICLES, FORWARD_RETURNS, LEXICON, PRICES
 from newsdrift.sources.inputs import read_dataset
-from newsdrift.sources.store import OUTPUTS, article_table
+from newsdrift.sources.store import OUTPUTS, article_table, price_table
 from tests.support import (
     article,
     assert_same_rows,
@@ -108,6 +109,31 @@ def test_only_new_articles_are_scored_until_stored_ones_or_the_lexicon_change(sp
     assert pairs(model.dropna(subset=["title"]), "title", "sentiment") == {"Alpha": 0, "Alpha was good": -0.25}
 
 
+def test_repairs_overwrite_only_their_months_and_end_like_a_rebuild_despite_a_stop(spark, inputs, tmp_path):
+    store, lexicon = f"{tmp_path}/store", f"{inputs}/lexicon.parquet"
+    start_by_month(spark, inputs, store, before=DAY, buckets=2)
+    set_publication_time(spark, store, 2, "2024-04-11")
+    counts = update_datasets(spark, store, lexicon)
+    assert [counts[name]["months"] for name in DATASETS] == [["2024-02", "2024-04"]] * 3
+    assert (counts["returns"]["rebuilt"], counts["sentiment"]["scored"], counts["model"]["rows"]) == (4, 2, 4)
+
+    april = [files_below(f"{store}/{name}/period=2024-04") for name in DATASETS]
+    article_table(spark, store).update(frame(spark, ARTICLES, [article(3, "A", "2024-03-03", title="Now good")]))
+    price_table(spark, store).append(frame(spark, PRICES, bars({"2024-01-04": 50}, first_id=100)))
+    with stopped_after_committing("returns"):
+        update_datasets(spark, store, lexicon)
+    assert update_datasets(spark, store, lexicon)["model"]["months"] == ["2024-01", "2024-03"]
+    assert [files_below(f"{store}/{name}/period=2024-04") for name in DATASETS] == april
+    assert not any(any(own.values()) for own in update_datasets(spark, store, lexicon).values())
+
+    returns, sentiment, model = rebuilt = [f"{tmp_path}/rebuilt/{name}" for name in DATASETS]
+    build_returns(spark, store, returns)
+    build_sentiment(spark, store, lexicon, sentiment)
+    build_model(spark, returns, sentiment, model)
+    for name, whole in zip(DATASETS, rebuilt):
+        assert_same_rows(rows_of(read_dataset(spark, f"{store}/{name}")), rows_of(read_dataset(spark, whole)))
+
+
 def test_a_plain_store_is_refused(spark, inputs, tmp_path):
     create_store(spark, f"{tmp_path}/store")
     with pytest.raises(ValueError, match="not kept by month"):
