@@ -35,6 +35,7 @@ JOBS = (
     refresh.refresh_from_files,
     daily.start_by_month,
     daily.refresh_day,
+    daily.update_datasets,
     maintenance.create_store,
     ingest.ingest_documents,
     ingest.ingest_folders,
@@ -45,6 +46,7 @@ JOBS = (
     tagging.retag_archive,
     dictionary_changes.index_words,
     dictionary_changes.preview_retagging,
+    dictionary_changes.retag_affected,
     price_loads.load_downloads,
     price_loads.load_csv_files,
     price_loads.load_frames,
