@@ -63,6 +63,7 @@ JOBS = (
     analysis.train_baseline,
     predictions.train_model,
     predictions.predict_entries,
+    predictions.grade_predictions,
     sql_access.run_sql,
     sql_access.publish_store,
     repairs.backdate_latest,

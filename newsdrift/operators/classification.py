@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from newsdrift.functions.aggregates import total
 from newsdrift.functions.scores import basis_points
-from newsdrift.operators.horizons import direction_counts, for_all_groups, horizons_of, outcomes
+from newsdrift.functions.times import day_of
+from newsdrift.operators.horizons import direction_counts, for_all_groups, horizons_of, outcomes, went_up
 from newsdrift.operators.ranks import centered_rank, with_ranks_of_few
+from newsdrift.operators.returns import forward_returns
 
 
 def evaluate_scores(counts: DataFrame, by: list[str], score: Column) -> DataFrame:
@@ -63,3 +65,23 @@ def roc_curve(model: DataFrame, forward_return: str = "ret_1d") -> DataFrame:
         F.try_divide(false_pos, negatives).alias("fpr"),
         ((true_pos + negatives - false_pos) / (positives + negatives)).alias("accuracy"),
     )
+
+
+def grade_by_day(predictions: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per publication `day`: how many predictions were made, and how those with a known next-day return fared.
+
+    A `mean_probability` far from `share_up` shows a model that has lost its calibration. The `brier_score` is the
+    mean squared error of the probabilities, 0.25 for a coin. Rows without a probability or a time are left out.
+    """
+    made = predictions.dropna(subset=["probability", "published_at"]).withColumn("day", day_of("published_at"))
+    # These articles may not be stored yet. The join needs an id only to spread a busy ticker's day over tasks.
+    known = forward_returns(made.withColumn("article_id", F.xxhash64("url")), prices)
+    gain = went_up("ret_1d").cast("int")
+    grades = known.groupBy("day").agg(
+        F.count("*").alias("n_known"),
+        F.avg((F.col("predicted") == gain).cast("int")).alias("accuracy"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(gain).alias("share_up"),
+        F.avg((F.col("probability") - gain) ** 2).alias("brier_score"),
+    )
+    return made.groupBy("day").agg(F.count("*").alias("n_predicted")).join(grades, "day", "left").fillna(0, ["n_known"])

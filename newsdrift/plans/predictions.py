@@ -1,4 +1,4 @@
-"""Training the next-day baseline once, and applying the saved model to fresh news as often as that lands."""
+"""Training the next-day baseline once, applying the saved model to fresh news, and grading what it predicted."""
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsdrift.operators.classification import grade_by_day
 from newsdrift.operators.feeds import articles_of_entries
 from newsdrift.operators.horizons import direction_counts
 from newsdrift.operators.linking import with_mentioned_tickers
@@ -17,9 +18,9 @@ from newsdrift.plans.loading import unseen
 from newsdrift.schemas import ARTICLE_KEY, DOUBLE, FEED_ENTRIES, INT, LEXICON, LONG
 from newsdrift.scratch import materialize
 from newsdrift.sources.config import read_feeds, read_universe
-from newsdrift.sources.inputs import read_input
+from newsdrift.sources.inputs import read_dataset, read_input
 from newsdrift.sources.models import FittedModel, load_model, save_model
-from newsdrift.sources.store import article_table
+from newsdrift.sources.store import article_table, price_table
 from newsdrift.sources.table import Table
 
 _TOLERANCE = 1e-12
@@ -49,6 +50,15 @@ def predict_entries(
     return {"predicted": Table(spark, output).replace(apply_baseline(fitted, mentions.dropna(subset=["ticker"])))}
 
 
+def grade_predictions(spark: SparkSession, predictions: str, store: str) -> DataFrame:
+    """Hold the output of `predict_entries` against the store's prices, to see day by day whether the model still fits.
+
+    A prediction whose return is not known yet is only counted, so this can be run again after every price load.
+    """
+    written = read_dataset(spark, predictions, ["url", "ticker", "published_at", "probability", "predicted"])
+    return grade_by_day(written, price_table(spark, store).require().read())
+
+
 def fit_baseline(examples: DataFrame) -> FittedModel:
     """The fit of `baseline.fit_next_day` as a pipeline.
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsdrift.operators import baseline, word_models
 from newsdrift.plans.analysis import train_baseline
-from newsdrift.plans.predictions import predict_entries, train_model
+from newsdrift.plans.predictions import grade_predictions, predict_entries, train_model
+from newsdrift.plans.price_loads import load_downloads
 from newsdrift.queries.trial import Trial
 from newsdrift.queries.views import model, scored_tags, tables
 from newsdrift.sources.inputs import load, read_dataset
@@ -59,9 +60,21 @@ def text_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next-day direction of the tickers in the landed entries, by a baseline that was saved and loaded again."""
-    trial = Trial(spark, data_dir)
+    return read_dataset(spark, _write_predictions(Trial(spark, data_dir)))
+
+
+def grade_saved_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the saved baseline's predictions for the landed entries fare, day by day, once the landed prices are in."""
+    trial = Trial(spark, data_dir, "prices")
+    predictions = _write_predictions(trial)
+    load_downloads(spark, trial.input("universe"), trial.input("price_downloads"), trial.store)
+    return grade_predictions(spark, predictions, trial.store)
+
+
+def _write_predictions(trial: Trial) -> str:
+    saved, predictions = trial.output("baseline"), trial.output("predictions")
     trial.build_datasets()
-    train_model(spark, trial.store, trial.output("baseline"))
+    train_model(trial.spark, trial.store, saved)
     inputs = map(trial.input, ("feeds", "feed_entries", "universe", "lexicon"))
-    predict_entries(spark, trial.output("baseline"), *inputs, data_dir, trial.output("predictions"))
-    return read_dataset(spark, trial.output("predictions"))
+    predict_entries(trial.spark, saved, *inputs, trial.data_dir, predictions)
+    return predictions

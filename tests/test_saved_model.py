@@ -1,6 +1,7 @@
 """Saving the baseline, and predicting with what was saved."""
 
 import math
+from statistics import fmean
 
 import pytest
 from pyspark.ml import Pipeline
@@ -8,7 +9,7 @@ from pyspark.ml import Pipeline
 from newsdrift.operators.baseline import fit_next_day
 from newsdrift.plans.predictions import apply_baseline, fit_baseline, predict_entries
 from newsdrift.queries.catalog import sql_of
-from newsdrift.queries.models import predict_with_saved_model
+from newsdrift.queries.models import grade_saved_predictions, predict_with_saved_model
 from newsdrift.queries.views import model
 from newsdrift.schemas import DOUBLE, record
 from newsdrift.sources.inputs import read_dataset
@@ -41,6 +42,22 @@ def test_the_saved_model_is_the_optimum_and_predicts_the_fresh_mentions(spark, d
         assert row["predicted"] == (row["probability"] > 0.5)
 
 
+def test_the_grades_are_those_of_the_optimum_on_the_outcomes_that_sql_finds(spark, data_dir):
+    grades = {row.pop("day"): row for row in rows_of(grade_saved_predictions(spark, data_dir))}
+    optimum, outcomes = fit_next_day(model(spark, data_dir)), sql_rows(data_dir, sql_of("unseen_mention_outcomes"))
+    assert grades.keys() == {row["day"] for row in outcomes}
+
+    def chance(row: dict) -> float:
+        return 1 / (1 + math.exp(-optimum.coefficient * row["sentiment"] - optimum.intercept))
+
+    for day, graded in grades.items():
+        made = [row for row in outcomes if row["day"] == day]
+        known = [(chance(row), row["went_up"]) for row in made if row["went_up"] is not None]
+        measures = zip(*(((p > 0.5) == up, p, up, (p - up) ** 2) for p, up in known))
+        means = list(map(fmean, measures)) or [None] * 4
+        assert list(graded.values()) == pytest.approx([len(made), len(known), *means], abs=1e-5)
+
+
 def test_loading_changes_no_probability_and_predicting_fits_nothing(spark, fitted, tmp_path, monkeypatch):
     monkeypatch.setattr(Pipeline, "fit", None)
     save_model(spark, f"{tmp_path}/model", fitted)
