@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from newsdrift.llm.frames import one_row_per_id
 from newsdrift.llm.kd_tree import METRICS, KDTree, Metric
@@ -41,11 +42,18 @@ class TreeIndex:
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """`floor(scale * x)` for each component, and null where that is not a finite number within a long's range."""
+    """`floor(scale * x)` for each finite component, as a double since it may exceed a long, and null for others.
+
+    A product that exceeds even a double is an error.
+    """
 
     def floor(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return (
+            F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double"))
+            .when(F.abs(scaled) < math.inf, scaled)
+            .when(F.abs(component) < math.inf, F.raise_error(f"A component times {scale} exceeds a double"))
+        )
 
     return F.transform(vector, floor)
 
@@ -55,9 +63,10 @@ def build_index(
 ) -> TreeIndex:
     """Index all rows (`vec_id`, `vector` of integers) for a metric: "inner_product" or "euclidean".
 
-    A row takes no part if its id or vector is null, or a component is. Components that a shorter vector lacks count
-    as 0. Of rows with the same id the greatest vector counts. Other columns are ignored, and an empty table gives an
-    index in which nothing is found.
+    Components of a floating type are rounded down, and may be of any finite size. A row takes no part if its id or
+    vector is null, or a component is null or not finite. Components that a shorter vector lacks count as 0. Of rows
+    with the same id the greatest vector counts. Other columns are ignored, and an empty table gives an index in which
+    nothing is found.
     """
     if metric not in METRICS or leaf_size < 2:
         raise ValueError(f"Expected one of the metrics {', '.join(METRICS)} and leaves of at least 2 vectors")
@@ -69,7 +78,8 @@ def build_index(
     usable = _usable(vectors)
     shards = max(math.ceil(usable.count() / shard_rows), 1)
     dealt = usable.withColumn("shard", _lot(shards))
-    schema = ", ".join(["shard long", *(f"{name} array<long>" for name in KDTree._fields)])
+    numbers = usable.schema["vector"].dataType.simpleString()
+    schema = f"shard long, ids array<long>, edges array<long>, points {numbers}, lows {numbers}, highs {numbers}"
     return TreeIndex(materialize(dealt.groupBy("shard").applyInArrow(plant, schema)), shards, metric)
 
 
@@ -94,7 +104,9 @@ def top_k(index: TreeIndex, queries: DataFrame, k: int, block_bytes: int = BLOCK
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    is_floating = isinstance(vectors.schema["vector"].dataType.elementType, DoubleType | FloatType)
+    vector = quantize("vector", 1) if is_floating else F.col("vector").cast("array<long>")
+    typed = vectors.select(F.col("vec_id").cast("long"), vector.alias("vector"))
     return one_row_per_id(typed, "vec_id", "vector").filter(~F.exists("vector", F.isnull))
 
 
@@ -148,13 +160,13 @@ def _comparable(stored: pa.StructScalar, queries: np.ndarray) -> tuple[KDTree, n
     width = max(matrix.shape[1] for matrix in matrices)
     largest = max(max(int(matrix.max()), -int(matrix.min())) for matrix in matrices)
     # Doubles are fast, and exact while no sum passes 2**53. Python's integers are exact beyond.
-    kind = np.float64 if 4 * width * largest**2 < 2**53 else object
-    vectors, *parts = (np.pad(matrix, [(0, 0), (0, width - matrix.shape[1])]).astype(kind) for matrix in matrices)
+    exact = partial(np.asarray, dtype=np.float64) if 4 * width * largest**2 < 2**53 else np.frompyfunc(int, 1, 1)
+    vectors, *parts = (exact(np.pad(matrix, [(0, 0), (0, width - matrix.shape[1])])) for matrix in matrices)
     return KDTree(ids, edges, *parts), vectors
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(lengths.max(), 1)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    lengths, components = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    matrix = np.zeros((len(vectors), max(lengths.max(), 1)), components.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = components
     return matrix

@@ -66,6 +66,14 @@ def test_very_long_vectors_take_part_and_only_a_returned_overflow_is_an_error(sp
         top_k(build_index(rows), rows.limit(1), 2)
 
 
+def test_components_beyond_a_long_take_part_exactly(spark, tmp_path):
+    vectors = [[1.0, 1.0, 1.0, 0.0], [2.0, 0.0, 0.0, 3e38], [1e30, 3.0, -1e30, 0.0], [1.0, 0.0, 0.0, 0.0]]
+    embeddings = [{"vec_id": n, "embedding": vector} for n, vector in enumerate(vectors)]
+    write_rows(tmp_path / "embeddings.parquet", record(vec_id=LONG, embedding=ArrayType(DOUBLE)), embeddings)
+    found = sorted(map(tuple, nearest_vectors(spark, str(tmp_path)).collect()))
+    assert found == [(0, 1, 2, 3 * 1024**2), (0, 2, 1, 2 * 1024**2), (0, 3, 3, 1024**2)]
+
+
 def test_no_rows(spark):
     assert top_k(build_index(table(spark, [])), table(spark, [(1, [1])]), 3).isEmpty()
 
@@ -73,4 +81,6 @@ def test_no_rows(spark):
 def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
     values = [0.9999, -0.0001, None, float("nan"), float("-inf"), 1e300]
     rows = frame(spark, record(embedding=ArrayType(DOUBLE)), [{"embedding": values}])
-    assert rows.select(quantize("embedding", 1024)).first()[0] == [1023, -1, None, None, None, None]
+    assert rows.select(quantize("embedding", 1024)).first()[0] == [1023, -1, None, None, None, 1024 * 1e300]
+    with pytest.raises(Exception, match="exceeds a double"):
+        rows.select(quantize("embedding", 2**30)).first()
