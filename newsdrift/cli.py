@@ -25,6 +25,7 @@ from newsdrift.plans import (
     repairs,
     sql_access,
     tagging,
+    url_index,
 )
 from newsdrift.queries.catalog import all_queries
 from newsdrift.session import build_session
@@ -37,6 +38,8 @@ JOBS = (
     daily.refresh_day,
     daily.update_datasets,
     maintenance.create_store,
+    url_index.index_urls,
+    url_index.find_articles,
     ingest.ingest_documents,
     ingest.ingest_folders,
     ingest.ingest_dialects,

@@ -2,8 +2,8 @@
 
 New articles are tagged before they are inserted, so the two stores only gain files. Each dataset notes which files
 of its sources it reflects, and takes from the newer ones what it has to score, recompute or join. A run that stops
-anywhere is therefore made good by the next, and months in which nothing changes keep their very files. Of the
-articles of those months only the urls and ids are read, since a story can come again with any date.
+anywhere is therefore made good by the next, and months in which nothing changes keep their very files. A story can
+come again with any date, so an index of the urls tells in which months to look for it.
 """
 
 from collections.abc import Sequence
@@ -17,13 +17,14 @@ from newsdrift.functions.tags import join_tags
 from newsdrift.functions.times import day_of
 from newsdrift.operators.feeds import articles_of_documents, articles_of_entries
 from newsdrift.operators.linking import with_mentioned_tickers
-from newsdrift.operators.merge import first_per_key, stack, with_ids
+from newsdrift.operators.merge import first_per_key, stack
 from newsdrift.operators.price_frames import bars_of_frames, inspect_frames
 from newsdrift.operators.price_lines import LOOKBACK_DAYS, bars_of_downloads
 from newsdrift.plans.datasets import update_model, update_returns, update_sentiment
-from newsdrift.plans.loading import insert_unseen, unseen
+from newsdrift.plans.loading import insert_new, insert_unseen, unseen
 from newsdrift.plans.maintenance import create_store
 from newsdrift.plans.tagging import tag_untagged
+from newsdrift.plans.url_index import index_urls
 from newsdrift.schemas import ARTICLE_KEY, PRICE_KEY, TABLES, TIME
 from newsdrift.session import side_by_side
 from newsdrift.sources.config import read_feeds, read_universe
@@ -48,14 +49,16 @@ def start_by_month(
     """Create a store and datasets that are kept by month, from all raw rows fetched `before` a day (YYYY-MM-DD).
 
     The store starts with copies of the `articles` and `prices` among the `inputs`, if any, and its untagged articles
-    are tagged. It ends with the rows that `refresh` would leave, and `refresh_day` can go on from there. With
-    `buckets`, as in `create_store`, no day's check for known urls shuffles the store, however many it brings.
+    are tagged. It ends with the rows that `refresh` would leave and an index of their urls, and `refresh_day` can go
+    on from there. With `buckets`, as in `create_store`, no day's check for known urls shuffles the store, however many
+    it brings.
     """
     is_earlier = F.col("fetched_at") < _midnight(date.fromisoformat(before))
     landed = partial(location_if_present, spark, inputs)
     create_store(spark, output, landed("articles"), landed("prices"), by_month=True, buckets=buckets)
     tagged = tag_untagged(spark, table_location(spark, inputs, "universe"), output, use_body)
-    return {"tag": tagged} | _advance(spark, inputs, output, is_earlier, lookback_days, use_body, rules)
+    counts = _advance(spark, inputs, output, is_earlier, lookback_days, use_body, rules)
+    return {"tag": tagged} | counts | {"urls": index_urls(spark, output)}
 
 
 def refresh_day(
@@ -121,7 +124,7 @@ def _advance(
         candidates = _in_turn(articles_of_documents(documents, feeds), articles_of_entries(entries, feeds))
         new = unseen(table, first_per_key(candidates, ARTICLE_KEY, "arrival"), ARTICLE_KEY)
         tagged = with_mentioned_tickers(new, universe, use_body).withColumn("tickers", join_tags("mentioned"))
-        return {"inserted": table.append(with_ids(tagged, table.read(), ARTICLE_KEY))}
+        return {"inserted": insert_new(table, tagged, ARTICLE_KEY)}
 
     def add_bars() -> dict:
         from_frames = bars_of_frames(inspect_frames(frames), universe, lookback_days)

@@ -1,14 +1,14 @@
 """Merging candidate rows into a table with a unique key; shared by the batch loads and the streams."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsdrift import limits
 from newsdrift.operators.merge import first_per_key, narrow_to_batch, with_ids
 from newsdrift.schemas import CHANGE, INSERTED, UPDATED
 from newsdrift.scratch import materialize
+from newsdrift.sources.key_index import index_of
 from newsdrift.sources.layouts import BucketedTable, MonthlyTable
 from newsdrift.sources.table import Table
 
@@ -16,7 +16,14 @@ from newsdrift.sources.table import Table
 def insert_unseen(table: Table, candidates: DataFrame, key: Sequence[str]) -> int:
     """Insert the candidate with the first `arrival` of every key that the table lacks; return their number."""
     new_rows = unseen(table, first_per_key(candidates, key, "arrival").drop("arrival"), key)
-    return table.append(with_ids(new_rows, table.read(), key))
+    return insert_new(table, new_rows, key)
+
+
+def insert_new(table: Table, rows: DataFrame, key: Sequence[str]) -> int:
+    """Give ids to rows with distinct keys that the table lacks, and insert them; return their number."""
+    n_rows = table.append(with_ids(rows, _highest_id(table), key))
+    _update_index(table)
+    return n_rows
 
 
 def unseen(table: Table, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -49,26 +56,47 @@ def new_or_replacing(
 
 def merge_keeping_ids(table: Table, changes: DataFrame, key: Sequence[str]) -> dict[str, int]:
     """Write the rows of `new_or_replacing`; replaced rows keep their id. Returns the two counts."""
-    counts = table.merge(with_ids(changes, table.read(), key, known_id="stored.id"))
+    counts = table.merge(with_ids(changes, _highest_id(table), key, known_id="stored.id"))
+    _update_index(table)
     return {change: counts[change] for change in (INSERTED, UPDATED)}
 
 
 def _prepare_join(table: Table, batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The batch and the stored rows that it may meet, such that their join does not shuffle a large table."""
+    find_periods = _period_finder(table, key)
     if isinstance(table, BucketedTable) and table.bucket_by == list(key):
         batch = materialize(batch)
-        return table.in_buckets(batch), _look_up_in_buckets(table, batch)
-    by_month = isinstance(table, MonthlyTable) and table.time in key
-    if not by_month and not table.is_large:
+        stored = table.read_buckets_for(batch)
+        return table.in_buckets(batch), table.only_periods(stored, find_periods(batch)) if find_periods else stored
+    if not find_periods and not table.is_large:
         return batch, table.read()
     batch = materialize(batch)
-    stored = table.read_periods(table.periods_in(batch)) if by_month else table.read()
+    stored = table.read_periods(find_periods(batch)) if find_periods else table.read()
     return batch, narrow_to_batch(stored, batch, key) if table.is_large else stored
 
 
-def _look_up_in_buckets(table: BucketedTable, batch: DataFrame) -> DataFrame:
-    """A few keys go into the scan by value. It then skips other buckets, and most pages of the sorted files."""
-    first_column = table.bucket_by[0]
-    values = [value for (value,) in batch.select(first_column).take(limits.MAX_LOOKUP_KEYS + 1)]
-    stored = table.read_buckets()
-    return stored.where(F.col(first_column).isin(values)) if len(values) <= limits.MAX_LOOKUP_KEYS else stored
+def _period_finder(table: Table, key: Sequence[str]) -> Callable[[DataFrame], list[str]] | None:
+    """What tells the months in which a batch's keys may lie: the keys themselves, or else an index on them."""
+    if isinstance(table, MonthlyTable) and table.time in key:
+        return table.periods_in
+    index = index_of(table)
+    return index.periods_for if index and index.key == list(key) else None
+
+
+def _highest_id(table: Table) -> DataFrame:
+    """Rows among whose `id`s is the table's highest.
+
+    A table that is large or kept by month notes that id with each load. The next reads only the files written since.
+    """
+    if not isinstance(table, MonthlyTable) and not table.is_large:
+        return table.read()
+    noted = table.notes.get("ids", {"highest": 0, "writes": 0})
+    (highest,) = table.written_after(noted["writes"]).agg(F.greatest(F.max("id"), F.lit(noted["highest"]))).first()
+    # The note goes along with the load's own write, so a load that finds nothing new still writes nothing.
+    table.notes["ids"] = {"highest": highest, "writes": table.writes}
+    return table.spark.range(1).select(F.lit(highest).cast("bigint").alias("id"))
+
+
+def _update_index(table: Table) -> None:
+    if index := index_of(table):
+        index.update()

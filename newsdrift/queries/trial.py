@@ -45,11 +45,14 @@ class Trial:
         """
         now, given = _TABLES[name](self.spark, self.store).read(), load(self.spark, self.data_dir, name)
         if not watched:
-            is_new = F.col("id") > given.agg(F.zeroifnull(F.max("id"))).scalar()
-            return now.withColumn(CHANGE, F.when(is_new, INSERTED).otherwise(UNCHANGED))
+            return now.withColumn(CHANGE, F.when(self.is_new(name), INSERTED).otherwise(UNCHANGED))
         compared = now.join(given.select("id", F.struct(*watched).alias("before")), "id", "left")
         return compared.withColumn(CHANGE, change_between(F.col("before"), F.struct(*watched)))
 
+    def is_new(self, name: str) -> Column:
+        """Whether the trial inserted a row of one of the store's tables, as its `id` tells."""
+        return F.col("id") > load(self.spark, self.data_dir, name).agg(F.zeroifnull(F.max("id"))).scalar()
+
     def read_model(self) -> DataFrame:
         """The model dataset beside the store, by `url`, with the rows of newly inserted articles marked."""
         articles = self.read("articles").select(F.col("id").alias("article_id"), "url", was_written().alias("is_new"))

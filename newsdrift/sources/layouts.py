@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from newsdrift import limits
 from newsdrift.functions.times import day_of, month_of
 from newsdrift.schemas import CHANGE, NO_PERIOD, PERIOD, STRING, UNCHANGED, record
 from newsdrift.sources import files
@@ -169,6 +170,16 @@ class BucketedTable(Table):
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
+    def read_buckets_for(self, batch: DataFrame) -> DataFrame:
+        """Those rows of `read_buckets` that a batch may meet.
+
+        A few keys go into the scan by value. It then skips other buckets, and most pages of the sorted files.
+        """
+        first_column = self.bucket_by[0]
+        values = [value for (value,) in batch.select(first_column).take(limits.MAX_LOOKUP_KEYS + 1)]
+        stored = self.read_buckets()
+        return stored.where(F.col(first_column).isin(values)) if len(values) <= limits.MAX_LOOKUP_KEYS else stored
+
     def in_buckets(self, rows: DataFrame) -> DataFrame:
         """Other rows, partitioned like the table."""
         return rows.repartition(self.n_buckets, *self.bucket_by)
@@ -197,6 +208,13 @@ class MonthlyBucketedTable(MonthlyTable, BucketedTable):
     Reads by time skip months, while a key check reads each bucket across all months in one task, with no shuffle.
     """
 
+    def only_periods(self, buckets: DataFrame, periods: Sequence[str]) -> DataFrame:
+        """Narrow a scan of the buckets to some periods. It stays in its buckets, and opens no file of another."""
+        if not (self.exists and self.is_settled):
+            return buckets.where(period_of(self.time).isin(periods))
+        folder = F.regexp_extract("_metadata.file_path", f"/{PERIOD}=([^/]+)/[^/]+$", 1)
+        return buckets.where(folder.isin(periods))
+
     def _distribute(self, rows: DataFrame) -> DataFrame:
         return BucketedTable._distribute(self, rows)
 
