@@ -11,9 +11,9 @@ from newsdrift.queries.analysis import sentiment_label_counts
 from newsdrift.queries.monitoring import articles_per_source
 from newsdrift.queries.tagging import article_tags
 from newsdrift.queries.trial import Trial
-from newsdrift.schemas import ARTICLES
-from newsdrift.sources.store import article_table
-from tests.support import article, assert_same_rows, frame, plan_of, rows_of, stopped_after_committing
+from newsdrift.schemas import ARTICLES, PRICES
+from newsdrift.sources.store import article_table, price_table
+from tests.support import article, assert_same_rows, bars, frame, plan_of, rows_of, stopped_after_committing
 
 
 def test_sql_gives_what_the_named_queries_give(spark, odd_data):
@@ -31,6 +31,24 @@ def test_sql_gives_what_the_named_queries_give(spark, odd_data):
     tags = spark.sql("SELECT id, explode(tags) FROM (SELECT id, split_tags(tickers) AS tags FROM articles)")
     assert sorted(tags.collect()) == sorted(article_tags(spark, odd_data).select("article_id", "ticker").collect())
     assert tuple(spark.sql("SELECT price_return(4, 5), price_return(0, 5)").first()) == (0.25, None)
+    ticker = spark.table("returns").first().ticker
+    own = spark.sql("SELECT * FROM returns_of(:ticker, DATE '0001-01-01', DATE '9999-12-31')", {"ticker": ticker})
+    assert_same_rows(rows_of(own), [row for row in rows_of(spark.table("returns")) if row["ticker"] == ticker])
+
+
+@pytest.mark.parametrize("by_month", [False, True])
+def test_a_table_function_gives_whole_days_and_pushes_its_arguments_down(spark, tmp_path, configure, by_month):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    store, query = str(tmp_path), "SELECT close FROM prices_of('A', DATE '2024-02-01', DATE '2024-03-01')"
+    create_store(spark, store, by_month=by_month)
+    assert run_sql(spark, store, query).isEmpty()
+
+    closes = {"2024-01-31 23:59": 1, "2024-02-01": 2, "2024-03-01 23:59": 3, "2024-03-02": 4}
+    price_table(spark, store).append(frame(spark, PRICES, bars(closes) + bars(closes, "B", first_id=5)))
+    assert sorted(close for (close,) in spark.sql(query).collect()) == [2, 3]
+    plan = plan_of(spark.sql(query))
+    assert "EqualTo(ticker,A)" in plan and "LessThan(date,2024-03-02T00:00)" in plan and "Join" not in plan
+    assert bool(re.search(r"PartitionFilters: \[[^\]]*2024-02[^\]]*2024-03", plan)) == by_month
 
 
 def test_published_names_see_later_loads_and_push_filters_down(spark, tmp_path, configure):
