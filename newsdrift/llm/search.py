@@ -105,9 +105,9 @@ def top_k(index: TreeIndex, queries: DataFrame, k: int, block_bytes: int = BLOCK
 
 def _usable(vectors: DataFrame) -> DataFrame:
     is_floating = isinstance(vectors.schema["vector"].dataType.elementType, DoubleType | FloatType)
-    vector = quantize("vector", 1) if is_floating else F.col("vector").cast("array<long>")
-    typed = vectors.select(F.col("vec_id").cast("long"), vector.alias("vector"))
-    return one_row_per_id(typed, "vec_id", "vector").filter(~F.exists("vector", F.isnull))
+    vector = F.col("vector").cast("array<double>" if is_floating else "array<long>")
+    rows = one_row_per_id(vectors.select(F.col("vec_id").cast("long"), vector), "vec_id", "vector")
+    return rows.filter(F.forall("vector", lambda component: F.abs(component.cast("double")) < math.inf))
 
 
 def _lot(lots: int) -> Column:
@@ -168,5 +168,5 @@ def _comparable(stored: pa.StructScalar, queries: np.ndarray) -> tuple[KDTree, n
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     lengths, components = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
     matrix = np.zeros((len(vectors), max(lengths.max(), 1)), components.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = components
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = components // 1
     return matrix

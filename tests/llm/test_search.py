@@ -74,6 +74,14 @@ def test_components_beyond_a_long_take_part_exactly(spark, tmp_path):
     assert found == [(0, 1, 2, 3 * 1024**2), (0, 2, 1, 2 * 1024**2), (0, 3, 3, 1024**2)]
 
 
+def test_floating_components_are_rounded_down_and_must_be_finite(spark):
+    vectors = [[2.9], [-0.5], [3.5], [float("nan")], [float("-inf")], [None], None]
+    given = [{"vec_id": n, "vector": vector} for n, vector in enumerate(vectors)]
+    rows = frame(spark, record(vec_id=LONG, vector=ArrayType(DOUBLE)), given)
+    found = sorted(map(tuple, top_k(build_index(rows), rows, 10).collect()))
+    assert found == best_of_all({0: [2], 1: [-1], 2: [3]}, [0, 1, 2], 10)
+
+
 def test_no_rows(spark):
     assert top_k(build_index(table(spark, [])), table(spark, [(1, [1])]), 3).isEmpty()
 
