@@ -102,7 +102,10 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's number of secrets of each plain kind, a digest of these, and all spans as `kind:start:end`."""
+    """Every document's number of secrets of each plain kind, a digest of these, and all spans as `kind:start:end`.
+
+    A plain span is the whole match of its pattern, so that of an assignment begins with the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -110,7 +113,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return secret_scan.scan_documents(_documents(spark, data_dir)).select(
+    return secret_scan.scan_documents(_documents(spark, data_dir), with_names=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PLAIN_KINDS),
         F.sha2(listed(of_kinds(*secret_scan.PLAIN_KINDS)), 256).alias("base_sha256"),

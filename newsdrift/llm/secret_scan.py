@@ -88,24 +88,24 @@ _ENCODINGS = (
 )
 
 
-def secret_spans(text: Column | str, decoding: Decoding = Decoding()) -> Column:
+def secret_spans(text: Column | str, decoding: Decoding = Decoding(), with_names: bool = False) -> Column:
     """The array of `find_secrets` for a column of texts, with the fields `kind`, `start` and `end`."""
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")
     def scan_texts(texts: pa.Array) -> pa.Array:
         suspect = pc.match_substring_regex(texts, _ANY_CANDIDATE).to_pylist()
-        spans = [find_secrets(texts[row].as_py(), decoding) if hit else [] for row, hit in enumerate(suspect)]
+        spans = [find_secrets(texts[n].as_py(), decoding, with_names) if hit else [] for n, hit in enumerate(suspect)]
         return pa.array(spans, _SPANS)
 
     return scan_texts(text)
 
 
-def scan_documents(docs: DataFrame, decoding: Decoding = Decoding()) -> DataFrame:
+def scan_documents(docs: DataFrame, decoding: Decoding = Decoding(), with_names: bool = False) -> DataFrame:
     """For each row, repeated or not: `doc_id` and the `spans` in its whole text, none if that is null or empty.
 
-    Other columns are ignored, and an empty table gives no rows.
+    `with_names` is as in `find_secrets`. Other columns are ignored, and an empty table gives no rows.
     """
-    return docs.select("doc_id", secret_spans("text", decoding).alias("spans"))
+    return docs.select("doc_id", secret_spans("text", decoding, with_names).alias("spans"))
 
 
 def redact_documents(docs: DataFrame, decoding: Decoding = Decoding()) -> DataFrame:
@@ -120,12 +120,14 @@ def redact_documents(docs: DataFrame, decoding: Decoding = Decoding()) -> DataFr
     return docs.withColumn("text", redact_texts("text"))
 
 
-def find_secrets(text: str, decoding: Decoding = Decoding()) -> list[Span]:
+def find_secrets(text: str, decoding: Decoding = Decoding(), with_names: bool = False) -> list[Span]:
     """All spans by their start; at the same start, the plain kinds come first, in the order of `PLAIN_KINDS`.
 
-    Spans of different kinds may overlap.
+    Spans of different kinds may overlap. An `assign` span is the value alone, or `with_names` the whole match, from
+    the name that the value is given to.
     """
-    spans = [Span("assign", *match.span(1)) for match in _ASSIGN.finditer(text) if len(match[1]) >= _MIN_ASSIGNED]
+    assignments = (match for match in _ASSIGN.finditer(text) if len(match[1]) >= _MIN_ASSIGNED)
+    spans = [Span("assign", *match.span(0 if with_names else 1)) for match in assignments]
     spans += [Span("access", *match.span()) for match in _ACCESS.finditer(text)]
     spans += [Span("hex", *match.span()) for match in _HEX.finditer(text)]
     tokens = (match for match in _TOKEN.finditer(text) if is_signed_token(*match.groups()))

@@ -134,7 +134,7 @@ def test_the_report_has_the_digest_of_the_plain_matches(spark):
 
     def digest(text: str) -> str:
         found = [
-            (match.start(1), f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), f"{kind}:{match.start()}:{match.end()}")
             for kind, (pattern, least) in patterns.items()
             for match in re.finditer(pattern, text)
             if len(match[1]) >= least
@@ -147,6 +147,15 @@ def test_the_report_has_the_digest_of_the_plain_matches(spark):
     assert pairs(secret_report(spark, given_data("sf0.01")), "doc_id", "base_sha256") == expected
 
 
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    texts = [f'📈 Token = "{"0a" * 12}"', f"api_key:AKIA{'A' * 16}", "secret=short", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = dict(enumerate(["assign:2:35,hex:11:35", "assign:0:28,access:8:28", "", ""]))
+    report = secret_report(spark, str(tmp_path))
+    assert pairs(report, "doc_id", "spans") == spans
+    assert pairs(report, "doc_id", "base_sha256") == {n: hashlib.sha256(spans[n].encode()).hexdigest() for n in spans}
+
+
 def test_redaction_merges_overlaps():
     assert redact(f"a token={'0a' * 12} b {b64(KEYS['rsa_key'])}.") == "a token=[REDACTED] b [REDACTED]."
 
