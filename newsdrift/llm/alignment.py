@@ -28,6 +28,33 @@ def aligns(left: np.ndarray, right: np.ndarray, threshold: float) -> bool:
     return True
 
 
+def may_align(
+    values: np.ndarray, offsets: np.ndarray, lefts: np.ndarray, rights: np.ndarray, threshold: float
+) -> np.ndarray:
+    """For pairs of sequences, given by their numbers: whether they pass a quick test that all pass which `aligns`.
+
+    An alignment that reaches the threshold skips few elements of either side. So it can match an element only if the
+    other side has that value within so many places, and there must be enough such elements.
+    """
+    distinct, numbers = np.unique(values, return_inverse=True)
+    sizes, far = np.diff(offsets), 2 * len(values)
+    firsts, lasts, passed = np.full(len(distinct), far), np.full(len(distinct), -far), np.zeros(len(lefts), bool)
+    for left in np.unique(lefts):
+        own, pairs = numbers[offsets[left] : offsets[left + 1]], np.flatnonzero(lefts == left)
+        np.minimum.at(firsts, own, np.arange(len(own)))
+        np.maximum.at(lasts, own, np.arange(len(own)))
+        lengths = sizes[rights[pairs]]
+        needed = np.ceil(threshold / (1 + threshold) * (len(own) + lengths) - TOLERANCE).astype(np.int64)
+        pair = np.repeat(np.arange(len(pairs)), lengths)
+        places = np.arange(len(pair)) - (np.cumsum(lengths) - lengths)[pair]
+        others = numbers[offsets[rights[pairs]][pair] + places]
+        earliest, latest = places - (lengths - needed)[pair], places + (len(own) - needed)[pair]
+        is_near = (firsts[others] <= latest) & (lasts[others] >= earliest)
+        passed[pairs] = np.bincount(pair[is_near], minlength=len(pairs)) >= needed
+        firsts[own], lasts[own] = far, -far
+    return passed
+
+
 def banded_matches(left: np.ndarray, right: np.ndarray, band: int) -> int:
     """The length of a common subsequence, at least as long as any that skips at most `band` of the shorter side.
 

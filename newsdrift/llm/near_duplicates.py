@@ -13,14 +13,14 @@ lower for texts whose passages were moved.
 4. A bucket whose other texts lie in several stars may hide more links. The rarest shingles of those texts tell
    exactly which pairs could reach the threshold. Each text is aligned with its most promising partners first.
 5. The classes are the connected components of these links. The possible pairs that still lie in different classes
-   are aligned last. Where even a text's rarest shingles occur in many classes, as in texts that are put together from
-   stock passages, they would pair it with nearly all of these. Such texts are told apart by order instead: their
-   buckets are split by ever longer sketches until they are small. So the alignments stay linear in the texts.
+   are aligned last, and none is left out. In texts that are put together from stock passages, even the rarest
+   shingles pair each with nearly all others. Such pairs are first tested in bulk, block against block, for whether
+   their shared shingles lie close enough for any alignment. That test is quadratic in such texts, but loses no link.
 """
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsdrift.llm.alignment import TOLERANCE, aligns
+from newsdrift.llm.alignment import TOLERANCE, aligns, may_align
 from newsdrift.llm.batches import (
     UNSPACED,
     chain,
@@ -46,10 +46,9 @@ from newsdrift.llm.components import connected_components
 from newsdrift.llm.frames import broadcast_if_few, condensed, look_up, one_row_per_id, with_group_totals
 
 _SKETCHES_PER_TASK, _TEXTS_PER_TASK = 100_000, 5000
-# A rare shingle of more classes than this is crowded, and a bucket of more texts is split.
-_CROWDED_CLASSES, _SMALL_BUCKET = 8, 4
-# Crowded texts get so many times more sketches, each in these multiples of the sample size.
-_MORE_SKETCHES, _LONGER_SAMPLES = 2, (1, 2, 3, 4, 6, 8)
+# Up to so many pairs per text, aligning them all costs less than testing them in blocks first.
+_FEW_PARTNERS = 4
+_TEXTS_PER_BLOCK, _BYTES_PER_BLOCK = 256, 2**22
 _FIRST_UNSPACED_BYTE = UNSPACED.encode()[0]
 _PAIR = ("doc_id", "partner", "class_id", "partner_class")
 _LOW_HALF = np.uint64(2**32 - 1)
@@ -251,38 +250,28 @@ def _most_promising_pairs(rare: DataFrame) -> DataFrame:
 
 def _pairs_across_classes(rare: DataFrame, sequences: DataFrame, method: OrderMinHash) -> DataFrame:
     """The pairs of texts of different classes that remain to be aligned, with their two classes."""
-    classes = rare.filter("reach >= size").groupBy("shingle").agg(F.count_distinct("class_id").alias("classes"))
-    crowded = condensed(classes.filter(F.col("classes") > _CROWDED_CLASSES))
-    if crowded.isEmpty():
-        return _pairs_by_rare_shingles(rare)
-    rare = condensed(look_up(rare, crowded, "shingle", "doc_id", "left"))
-    crowd = sequences.join(rare.dropna().select("doc_id", "class_id").distinct(), "doc_id")
-    return _pairs_by_rare_shingles(rare.filter("classes IS NULL")).union(_pairs_by_longer_sketches(crowd, method))
-
-
-def _pairs_by_longer_sketches(sequences: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Pair the texts within small buckets. In one that even the longest sketch leaves large, pair all with one."""
-    n_sketches = _MORE_SKETCHES * method.sketches
-    longer = [replace(method, sample_size=n * method.sample_size, sketches=n_sketches) for n in _LONGER_SAMPLES]
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, column="shingles"):
-            shingles, offsets = _unpacked_together(batch["shingles"])
-            for one in longer:
-                texts = batch.select(["doc_id", "class_id"]).append_column("buckets", one.sketch(shingles, offsets))
-                yield texts.append_column("is_longest", pa.repeat(one == longer[-1], len(batch)))
-
-    texts = sequences.mapInArrow(sketch, "doc_id long, class_id long, buckets array<long>, is_longest boolean")
-    entries = condensed(texts, _SKETCHES_PER_TASK).withColumn("bucket", F.explode("buckets")).drop("buckets")
-    member = F.struct(F.col("doc_id").alias("partner"), F.col("class_id").alias("partner_class"))
-    totals = F.count("*").alias("size"), F.min(member).alias("first")
-    entries = condensed(with_group_totals(entries, "bucket", "doc_id", *totals, having=F.col("size") > 1))
-
-    is_small = F.col("size") <= _SMALL_BUCKET
-    small = entries.filter(is_small).withColumn("members", F.collect_list(member).over(Window.partitionBy("bucket")))
-    stars = entries.filter(~is_small & F.col("is_longest")).select("doc_id", "class_id", "first.*")
-    pairs = small.select("doc_id", "class_id", F.inline("members")).union(stars)
-    return pairs.filter("partner < doc_id AND partner_class != class_id").select(*_PAIR)
+    pairs = condensed(_pairs_by_rare_shingles(rare).distinct())
+    ids = condensed(pairs.select(F.explode(F.array("doc_id", "partner")).alias("doc_id")).distinct())
+    if pairs.count() <= _FEW_PARTNERS * ids.count():
+        return pairs
+    return _in_similar_order(pairs, sequences.join(broadcast_if_few(ids), "doc_id", "left_semi"), method.threshold)
+
+
+def _in_similar_order(pairs: DataFrame, sequences: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that `may_align`. A text travels once for each block that holds partners, not once for each pair."""
+    n_texts, n_bytes = sequences.agg(F.count("*"), F.sum(F.length("shingles"))).first()
+    n_blocks = max(n_texts // _TEXTS_PER_BLOCK, n_bytes // _BYTES_PER_BLOCK) + 1
+
+    def sift(some: pa.Table, texts: pa.Table) -> pa.Table:
+        ends = (pc.index_in(some[end], texts["text_id"].combine_chunks()).to_numpy() for end in ("doc_id", "partner"))
+        return some.select(_PAIR).filter(may_align(*_unpacked_together(texts["shingles"]), *ends, threshold))
+
+    blocks = [F.pmod(F.xxhash64(end), F.lit(n_blocks)) for end in ("doc_id", "partner")]
+    tile = F.least(*blocks) * n_blocks + F.greatest(*blocks)
+    wanted = pairs.select(tile.alias("tile"), F.explode(F.array("doc_id", "partner")).alias("text_id")).distinct()
+    texts = wanted.join(sequences.toDF("text_id", "shingles"), "text_id")
+    tiles = pairs.withColumn("tile", tile).groupBy("tile").cogroup(texts.groupBy("tile"))
+    return tiles.applyInArrow(sift, pairs.schema)
 
 
 def _pairs_by_rare_shingles(rare: DataFrame) -> DataFrame:

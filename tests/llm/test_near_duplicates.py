@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from newsdrift.llm import alignment, near_duplicates
-from newsdrift.llm.batches import mix
+from newsdrift.llm.batches import mix, offsets_of
 from newsdrift.llm.near_duplicates import OrderMinHash, drop_near_duplicates, duplicate_classes
 from tests.llm.corpus import documents, edited, odd_documents, prose
 from tests.support import pairs
@@ -51,6 +51,17 @@ def test_banded_alignment_decides_like_the_full_table(shared, inserted, cut):
         assert alignment.banded_matches(np.array(shared), np.array(inserted), 40) == most_matches(shared, inserted)
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(SEQUENCES, SEQUENCES, st.integers(0, 6))
+def test_the_quick_test_passes_every_pair_that_aligns(shared, inserted, cut):
+    text = [*range(4, 24), *shared]
+    texts = [text, inserted[:cut] + text, text[cut:] + inserted[:cut], text[::-1]]
+    lefts, rights = np.array(list(permutations(range(4), 2))).T
+    passed = alignment.may_align(np.concatenate(texts), offsets_of([*map(len, texts)]), lefts, rights, 0.8)
+    assert all(passed[[is_similar(texts[left], texts[right]) for left, right in zip(lefts, rights)]])
+    assert not passed[(lefts == 0) & (rights == 3)].any()
+
+
 def test_sketches_heed_order_and_repeats():
     def agreement(left: np.ndarray, right: np.ndarray) -> float:
         offsets = np.array([0, len(left), len(left) + len(right)])
@@ -98,6 +109,15 @@ def test_texts_of_stock_passages_cost_linearly_many_alignments_and_keep_their_co
     assert n_aligned[1] < 2.5 * n_aligned[0] and n_aligned[1] < 60 * 440, n_aligned
 
 
+def test_no_similar_pair_is_lost_where_many_classes_share_all_rare_shingles(spark):
+    rng, method = random.Random(7), OrderMinHash()
+    passage = prose(rng, 200)
+    sequences = near_duplicates._sequences(documents(spark, [f"{passage} end{n}" for n in range(30)]), method)
+    rare = near_duplicates._rare_shingles(sequences.withColumn("star", sequences.doc_id), method.threshold)
+    possible = near_duplicates._pairs_across_classes(rare.withColumn("class_id", rare.doc_id), sequences, method)
+    assert {tuple(sorted(row[:2])) for row in possible.collect()} == set(combinations(range(30), 2))
+
+
 def test_unspaced_texts_match_and_links_are_counted(spark):
     rng = random.Random(6)
     text, other = ("".join(rng.choices([chr(point) for point in range(0x4E00, 0x5000)], k=2000)) for _ in range(2))
