@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,8 @@ from newsdrift.operators.horizons import went_up
 from newsdrift.operators.returns import forward_returns
 from newsdrift.operators.sentiment import scorable, with_lexicon_tokens, wording
 from newsdrift.operators.tags import per_tag
-from newsdrift.scratch import materialize
+from newsdrift.schemas import INT, record
+from newsdrift.scratch import materialize, new_folder
 
 TEST_DAYS = 90
 
@@ -113,21 +115,36 @@ def predict_from_wording(model: DataFrame, test_days: int = TEST_DAYS) -> DataFr
     n_words = training.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
     n_weights = min(max(WEIGHTS_PER_WORD * n_words, _MIN_WEIGHTS), MAX_WEIGHTS)
     hasher = HashingTF(numFeatures=n_weights, binary=True, inputCol="words", outputCol="hashed")
-    assembler = VectorAssembler(inputCols=["loud_sentiment", "hashed"], outputCol="features")
-
-    def with_features(rows: DataFrame) -> DataFrame:
-        # One penalty serves all features; scaling the sentiment up leaves it with the baseline's own.
-        return assembler.transform(hasher.transform(rows.withColumn("loud_sentiment", F.col("sentiment") / WORD_PRIOR)))
+    # One penalty serves all features; scaling the sentiment up leaves it with the baseline's own.
+    loud_sentiment = F.col("sentiment") / WORD_PRIOR
 
     # Spark averages the loss, so the penalty is divided by the number of examples.
     regression = LogisticRegression(labelCol="target", standardization=False, regParam=1 / (WORD_PRIOR**2 * n_examples))
-    fitted = regression.fit(with_features(training))
+    fitted = regression.fit(_feature_table(hasher.transform(training), loud_sentiment))
     # The fitted model refers to the session, which cannot be sent to tasks once it has observed any metrics.
-    weigher = ElementwiseProduct(scalingVec=fitted.coefficients.toArray(), inputCol="features", outputCol="terms")
-    terms = F.unwrap_udt("terms")["values"]
-    log_odds = F.aggregate(terms, F.lit(fitted.intercept), lambda so_far, term: so_far + term)
+    weights = fitted.coefficients.toArray()
+    weigher = ElementwiseProduct(scalingVec=weights[1:], inputCol="hashed", outputCol="terms")
+    terms, without_words = F.unwrap_udt("terms")["values"], loud_sentiment * float(weights[0]) + fitted.intercept
+    log_odds = F.aggregate(terms, without_words, lambda so_far, term: so_far + term)
     probability = F.round(1 / (1 + F.exp(-log_odds)), 8).alias("probability")
-    return weigher.transform(with_features(test)).select(*columns, probability)
+    return weigher.transform(hasher.transform(test)).select(*columns, probability)
+
+
+def _feature_table(examples: DataFrame, first: Column) -> DataFrame:
+    """Each example's `target` and `features`: the number `first`, followed by its sparse vector `hashed`.
+
+    `VectorAssembler` would put a name for every feature into the schema, which every task of every step of a fit then
+    has to unpack. So the vectors are written in their Parquet form and read back.
+    """
+    hashed, folder = F.unwrap_udt("hashed"), new_folder(examples.sparkSession, "features")
+    features = F.struct(
+        hashed["type"].alias("type"),
+        (hashed["size"] + 1).alias("size"),
+        F.array_prepend(F.transform(hashed["indices"], lambda index: index + 1), 0).alias("indices"),
+        F.array_prepend(hashed["values"], first).alias("values"),
+    )
+    examples.select("target", features.alias("features")).write.parquet(folder)
+    return examples.sparkSession.read.schema(record(target=INT, features=VectorUDT())).parquet(folder)
 
 
 def _word_counter(vocabulary: DataFrame, column: str) -> CountVectorizerModel:
