@@ -12,6 +12,7 @@ from newsdrift.operators.merge import first_per_key
 from newsdrift.operators.salvage import salvage_entries
 from newsdrift.schemas import ARTICLE_KEY, FEED_DOCUMENTS
 from newsdrift.scratch import materialize
+from newsdrift.session import small_arrow_batches
 
 READ, SALVAGED, UNREADABLE = "read", "salvaged", "unreadable"
 FILE_KEY = ["feed_seq", "file_name"]
@@ -63,11 +64,13 @@ def first_entries(candidates: DataFrame) -> DataFrame:
 def _contents(parsed: DataFrame, salvage: bool, salvaged_link: Column) -> FileContents:
     """From documents whose `entries` are null if they are no well-formed feed. Only the bodies of those are kept."""
     is_broken, of_file = F.col("entries").isNull(), parsed.drop("body", "entries").columns
-    parsed = materialize(parsed.withColumn("body", F.when(is_broken & F.lit(salvage), F.col("body"))))
+    with small_arrow_batches(parsed.sparkSession):
+        parsed = materialize(parsed.withColumn("body", F.when(is_broken & F.lit(salvage), F.col("body"))))
     whole = parsed.select(*of_file, F.posexplode("entries").alias("position", "entry"))
     whole = whole.select(*of_file, (F.col("position") + 1).alias("entry_seq"), "entry.*")
     recovered = salvage_entries(parsed.dropna(subset=["body"]), parsed.drop(*FEED_DOCUMENTS.names, "entries").columns)
-    recovered = materialize(recovered.withColumn("link", salvaged_link).drop("is_complete"))
+    with small_arrow_batches(parsed.sparkSession):
+        recovered = materialize(recovered.withColumn("link", salvaged_link).drop("is_complete"))
     entries = whole.withColumn("salvaged", F.lit(False)).unionByName(recovered.withColumn("salvaged", F.lit(True)))
 
     files = parsed.select(*FILE_KEY, F.array_size("entries").alias("n_whole"))

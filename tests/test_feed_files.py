@@ -1,10 +1,13 @@
 """The source of feed files, the dialects, and the watch over the folders. All files are made up for the tests."""
 
 import json
+import tracemalloc
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
+from newsdrift.functions import feed_xml
 from newsdrift.functions.feed_xml import decode_document
 from newsdrift.plans.ingest import ingest_dialects, ingest_folders
 from newsdrift.plans.maintenance import create_store
@@ -179,3 +182,16 @@ def test_the_watch_keeps_store_and_log_right_through_late_files_and_stops(spark,
         "empty": ("unreadable", 0, 0, 0, None),
         "quiet.xml": ("read", 0, 0, 0, None),
     }
+
+
+def test_parsing_holds_few_documents_as_python_objects():
+    bodies = pa.array([rss(*[f"<title>Story {number}</title>"] * 20).encode() for number in range(2000)])
+    feed_xml._parse_documents(bodies[:1])
+    tracemalloc.start()
+    try:
+        entries = feed_xml._parse_documents(bodies)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert entries.flatten().field("title").to_pylist() == [f"Story {number // 20}" for number in range(40_000)]
+    assert peak < 3 * 2**20
