@@ -80,6 +80,15 @@ def test_the_store_is_narrowed_only_by_a_batch_small_enough_to_broadcast(spark):
     assert narrow_to_batch(stored, batch, ["id"], max_keys=4) is stored
 
 
+def test_narrowing_broadcasts_a_bounded_filter_and_loses_no_key(spark, monkeypatch):
+    broadcast, n_sent = F.broadcast, []
+    monkeypatch.setattr(F, "broadcast", lambda rows: n_sent.append(rows.count()) or broadcast(rows))
+    narrowed = narrow_to_batch(spark.range(4_000_000), spark.range(2_000_000), ["id"])
+    n_met, n_others = narrowed.selectExpr("count_if(id < 2000000)", "count_if(id >= 2000000)").first()
+    assert n_met == 2_000_000 and n_others < 40_000
+    assert sum(n_sent) <= 2**19
+
+
 def test_a_very_long_tag_list_gives_each_pair_once(spark):
     tickers = ",".join(f"T{number}" for number in range(200))
     found = co_mentions(frame(spark, ARTICLES, [article(1, tickers), article(2, tickers)]))
