@@ -133,3 +133,11 @@ def test_a_single_file_is_read_with_null_for_nan_and_never_written(spark, tmp_pa
     assert pairs(read_dataset(spark, file), "id", "ret_1d") == {1: None}
     with pytest.raises(NotADirectoryError):
         Table(spark, file).replace(named({}))
+
+
+def test_texts_take_less_room_than_in_a_plain_write(spark, tmp_path):
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("concat('https://news.example/', md5(string(id))) AS url")
+    rows.write.parquet(f"{tmp_path}/plain")
+    plain, table = Table(spark, f"{tmp_path}/plain"), Table(spark, f"{tmp_path}/table")
+    assert table.replace(rows) == 20_000 and table.read().exceptAll(rows).isEmpty()
+    assert table.size_of(table.file_names) < 0.75 * plain.size_of(plain.file_names)
