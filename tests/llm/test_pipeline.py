@@ -2,11 +2,15 @@
 
 import random
 from collections import Counter
+from functools import partial
+from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from newsdrift.llm.near_duplicates import OrderMinHash, drop_near_duplicates
 from newsdrift.schemas import INT, LONG, record
 from tests.llm.corpus import BENCHMARK, DOCUMENTS, documents, edited, odd_documents, prose
 from tests.llm.test_packing import true_ids
@@ -66,3 +70,17 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, planted, name, stage):
     judged = [row.doc_id for row in firsts.collect() if name != "quality" or row.doc_id not in (6, 7)]
     assert Counter(judged) == Counter(ODD_SURVIVORS[name])
     assert stage(spark, documents(spark, []), planted[0]).isEmpty()
+
+
+def test_copies_are_dropped_from_a_bucket_that_no_sketch_can_split(spark, planted, monkeypatch):
+    class OneBucket(OrderMinHash):
+        def sketch(self, shingles, offsets):
+            return pa.array([[0]] * (len(offsets) - 1))
+
+    monkeypatch.setattr(corpus_pipeline, "drop_near_duplicates", partial(drop_near_duplicates, method=OneBucket()))
+    rng = random.Random(25)
+    orders = list(permutations(prose(rng, 40) for _ in range(7)))
+    texts = [" ".join(order) for order in rng.sample(orders, 120)]
+    docs = documents(spark, [*texts, *(edited(rng, text, 3) for text in texts[:30])])
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, planted[0])
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(120))
