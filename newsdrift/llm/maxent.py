@@ -19,7 +19,7 @@ BRANCHES = 16
 # The places before a token that each feature reads: a bigram, a trigram and a bigram that skips one word.
 FEATURES = ((1,), (1, 2), (2,))
 
-_BATCH_TOKENS = 4096
+_BATCH_TOKENS = _BATCH_NODES = 4096
 _CACHE_LINE_BYTES = 64
 # A row that has been used n times takes steps of _STEP / (n + _PRIOR_USES), which shrinks rare features.
 _STEP, _PRIOR_USES = 12.0, 100.0
@@ -39,18 +39,19 @@ def class_tree(masses: np.ndarray) -> list[Level]:
     """A tree with one leaf for each of these falling masses. Each branch takes an equal share of what is left."""
     # Leaves of almost no mass would make the tree deep for nothing, so they are placed as if they had one count.
     running, exact = np.append(0, np.cumsum(masses.clip(1))), np.append(0, np.cumsum(masses))
-    tree, starts, ends, undecided = [], np.array([0]), np.array([len(masses)]), np.arange(len(masses))
-    while len(starts):
-        edges = [starts]
-        for left in range(BRANCHES, 1, -1):
-            goal = running[edges[-1]] + (running[ends] - running[edges[-1]]) / left
-            edges.append(np.minimum(np.maximum(np.searchsorted(running, goal, "right") - 1, edges[-1] + 1), ends))
-        edges = np.stack([*edges, ends], axis=1)
-        mass, sizes, children = np.diff(exact[edges]), np.diff(edges).ravel(), np.full(len(masses), -1, np.int32)
-        children[undecided] = np.repeat(np.arange(len(sizes)), sizes)
-        tree.append(Level((mass / mass.sum(axis=1, keepdims=True)).astype(np.float32), children))
-        starts, ends = edges[:, :-1].ravel()[sizes > 1], edges[:, 1:].ravel()[sizes > 1]
-        undecided = undecided[np.repeat(sizes > 1, sizes)]
+    tree, nodes = [], np.array([[0, len(masses)]])
+    while len(nodes):
+        level, below = Level(np.empty((len(nodes), BRANCHES), np.float32), np.full(len(masses), -1, np.int32)), []
+        for first in range(0, len(nodes), _BATCH_NODES):
+            starts, ends = nodes[first : first + _BATCH_NODES].T
+            edges = _branch_edges(running, starts, ends)
+            mass, sizes = np.diff(exact[edges]), np.diff(edges)
+            level.shares[first : first + _BATCH_NODES] = mass / mass.sum(axis=1, keepdims=True)
+            leaves = np.arange(sizes.sum()) + np.repeat(ends - np.cumsum(ends - starts), ends - starts)
+            level.children[leaves] = np.repeat(np.arange(sizes.size) + first * BRANCHES, sizes.ravel())
+            below.append(np.column_stack([edges[:, :-1][sizes > 1], edges[:, 1:][sizes > 1]]))
+        tree.append(level)
+        nodes = np.concatenate(below)
     return tree
 
 
@@ -103,6 +104,15 @@ class Learner:
             _add_rows(self.weights, rows.ravel(), read, slopes * rates[..., None])
 
 
+def _branch_edges(running: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For nodes that hold the leaves from `starts` to `ends`: the leaf at which each branch begins, and the end."""
+    edges = [starts]
+    for left in range(BRANCHES, 1, -1):
+        goal = running[edges[-1]] + (running[ends] - running[edges[-1]]) / left
+        edges.append(np.minimum(np.maximum(np.searchsorted(running, goal, "right") - 1, edges[-1] + 1), ends))
+    return np.stack([*edges, ends], axis=1)
+
+
 def _decisions(
     tree: list[Level], n_rows: int, features: np.ndarray, leaves: np.ndarray
 ) -> Iterator[tuple[np.ndarray, ...]]:

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import product
 
@@ -139,3 +140,16 @@ def test_no_rows(spark, model):
     assert score_documents(documents(spark, []), model).isEmpty()
     untrained = fit_language_model(documents(spark, []), **SMALL)
     assert tuple(score_documents(documents(spark, ["a b"]), untrained).first()) == pytest.approx((0, 3, 0, 0, 0))
+
+
+def test_a_large_class_tree_is_built_in_little_more_memory_than_it_takes():
+    masses = np.append(1e7 / np.arange(1, 2**17 + 1), np.full(2**19, 0.5))
+    tracemalloc.start()
+    try:
+        tree = maxent.class_tree(masses)
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    shares = [np.where(level.children >= 0, level.shares.take(level.children), 1) for level in tree]
+    assert np.allclose(np.prod(shares, axis=0), masses / masses.sum(), rtol=1e-5, atol=0)
+    assert peak < kept + 32 * 2**20
