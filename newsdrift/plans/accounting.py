@@ -6,16 +6,18 @@ whole store before and after, so it is an audit to run now and then, and no part
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdrift.operators.merge import stack
-from newsdrift.schemas import DOUBLE, PERIOD
+from newsdrift.schemas import PERIOD
 from newsdrift.scratch import materialize
 from newsdrift.sources.layouts import MonthlyTable
 from newsdrift.sources.store import OUTPUTS, monthly_tables
 
 _AVERAGED = ("sentiment", "ret_1d")
+# The key columns of all tables. In each row, those of other tables are null.
+_KEY = sorted({column for output in OUTPUTS.values() for column in output.key})
 
 
 class Snapshot(NamedTuple):
@@ -28,7 +30,7 @@ class Snapshot(NamedTuple):
 def take_snapshot(spark: SparkSession, store: str) -> Snapshot:
     """Record the store and its datasets as they are now."""
     tables = monthly_tables(spark, store)
-    return Snapshot(materialize(_digests(tables).drop(*_AVERAGED)), _fingerprints(tables))
+    return Snapshot(materialize(_digests(tables)), _fingerprints(tables))
 
 
 def changes_since(spark: SparkSession, store: str, before: Snapshot) -> DataFrame:
@@ -37,40 +39,37 @@ def changes_since(spark: SparkSession, store: str, before: Snapshot) -> DataFram
     Beside these stand the present number of rows, their mean sentiment and next-day return where the dataset has
     such a column, and whether the period's files are `untouched`.
     """
-    tables, is_now = monthly_tables(spark, store), F.col("is_now")
-    rows = stack(before.rows.withColumn("is_now", F.lit(False)), _digests(tables).withColumn("is_now", F.lit(True)))
-
-    def content(side: Column) -> Column:
-        return F.sum(F.when(side, F.col("hash").cast("decimal(28)")))
-
-    keys = rows.groupBy("dataset", PERIOD, "key").agg(
-        content(~is_now).alias("old"),
-        content(is_now).alias("new"),
-        F.count_if(is_now).alias("n_rows"),
-        *(F.struct(F.sum(name).alias("sum"), F.count(name).alias("n")).alias(name) for name in _AVERAGED),
-    )
+    tables = monthly_tables(spark, store)
+    present = stack(*(table.read_partitioned().withColumn("dataset", F.lit(name)) for name, table in tables.items()))
+    facts = stack(_changed_keys(before.rows, _digests(tables)), present.select("dataset", PERIOD, *_AVERAGED))
     untouched = [name for name, _ in before.files.items() & _fingerprints(tables).items()]
-    return keys.groupBy("dataset", PERIOD).agg(
-        F.count_if(F.col("old").isNull()).alias("n_inserted"),
-        F.count_if(F.col("old") != F.col("new")).alias("n_updated"),
-        F.count_if(F.col("new").isNull()).alias("n_removed"),
-        F.sum("n_rows").alias("n_rows"),
-        *(F.round(F.try_divide(F.sum(f"{one}.sum"), F.sum(f"{one}.n")), 12).alias(f"mean_{one}") for one in _AVERAGED),
+    return facts.groupBy("dataset", PERIOD).agg(
+        F.count_if(~F.col("was_there")).alias("n_inserted"),
+        F.count_if(F.col("was_there") & F.col("is_there")).alias("n_updated"),
+        F.count_if(~F.col("is_there")).alias("n_removed"),
+        F.count_if(F.col("is_there").isNull()).alias("n_rows"),
+        *(F.round(F.avg(one), 12).alias(f"mean_{one}") for one in _AVERAGED),
         F.concat_ws("/", "dataset", PERIOD).isin(untouched).alias("untouched"),
     )
 
 
+def _changed_keys(old: DataFrame, new: DataFrame) -> DataFrame:
+    """A row for each key whose digests differ, which tells whether it `was_there` and whether it `is_there`."""
+    rows, sign = stack(old.withColumn("sign", F.lit(-1)), new.withColumn("sign", F.lit(1))), F.col("sign")
+    # Equal hashes cancel out. They are summed in halves, which is as exact as a decimal sum and far quicker.
+    high, low = (F.sum(sign * half) for half in (F.shiftright("hash", 32), F.col("hash").bitwiseAND(2**32 - 1)))
+    # A key's old and new row never start in the same task, so there is nothing to aggregate before the shuffle.
+    key = ["dataset", PERIOD, *_KEY]
+    by_key, differs = rows.repartition(*key).groupBy(*key), ((high != 0) | (low != 0)).alias("differs")
+    keys = by_key.agg(F.bool_or(sign < 0).alias("was_there"), F.bool_or(sign > 0).alias("is_there"), differs)
+    return keys.where("differs OR was_there != is_there").select("dataset", PERIOD, "was_there", "is_there")
+
+
 def _digests(tables: dict[str, MonthlyTable]) -> DataFrame:
     def of_table(name: str) -> DataFrame:
         columns = OUTPUTS[name].schema.names
-        rows = tables[name].read_partitioned()
-        return rows.select(
-            F.lit(name).alias("dataset"),
-            PERIOD,
-            F.array(*(F.col(column).cast("string") for column in OUTPUTS[name].key)).alias("key"),
-            F.xxhash64(*columns, *map(F.isnull, columns)).alias("hash"),
-            *(F.col(column) if column in columns else F.lit(None).cast(DOUBLE).alias(column) for column in _AVERAGED),
-        )
+        digest = F.xxhash64(*columns, *map(F.isnull, columns)).alias("hash")
+        return tables[name].read_partitioned().select(F.lit(name).alias("dataset"), PERIOD, *OUTPUTS[name].key, digest)
 
     return stack(*map(of_table, tables))
 

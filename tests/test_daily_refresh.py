@@ -168,3 +168,20 @@ def test_the_stale_range_holds_every_changed_return_and_its_bars(spark):
     recomputed = returns(stale.published_within(tags), stale.bars_needed(stored))
     assert_same_rows(rows_of(kept.union(recomputed)), rows_of(returns(tags, stored)))
     assert 0 < recomputed.count() < kept.count()
+
+
+def test_the_account_shuffles_only_keys_and_hashes_and_counts_repeated_and_null_keys_once(spark, tmp_path):
+    store = str(tmp_path)
+    create_store(spark, store, by_month=True)
+    table, nameless, may = article_table(spark, store), article(5, url=None), article(6, published="2024-05-01")
+    table.replace(frame(spark, ARTICLES.toNullable(), [article(1), article(2), *[article(3)] * 2, nameless, may]))
+    snapshot = take_snapshot(spark, store)
+    now = [article(1), *[article(2)] * 3, *[article(3, "B")] * 2, *[article(4)] * 2, nameless]
+    table.replace(frame(spark, ARTICLES.toNullable(), now))
+
+    account = changes_since(spark, store, snapshot)
+    assert "decimal" not in plan_of(account) and "array" not in snapshot.rows.schema.simpleString()
+    assert sorted(map(tuple, account.collect())) == [
+        ("articles", "2024-01", 1, 2, 0, 9, None, None, False),
+        ("articles", "2024-05", 0, 0, 1, 0, None, None, False),
+    ]
