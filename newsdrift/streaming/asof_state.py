@@ -4,10 +4,13 @@ The bars around an article depend only on its ticker and day. So a ticker's stat
 that articles have asked about, and the first and last bar of each day. That is at most one entry per calendar day,
 about 13 KB a year, and since no row is ever too late, none expires. Each task reduces its rows to such days before
 the shuffle, so a ticker with a third of all rows sends its state no more than any other that trades daily.
+
+Spark spends much time on each row and column that it hands to a function with state. So a ticker's events arrive
+packed into bytes, as its state is, and its answers leave in that form.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,11 +28,14 @@ BARS_AROUND = ["before", *(f"after_{days}" for days in HORIZONS)]
 
 _MICROS_PER_DAY = 86_400 * 10**6
 _BATCHES_PER_SUMMARY = 64
+_TICKERS_PER_SLICE = 128
 
 _BAR = np.dtype([("at", "<i8"), ("id", "<i8"), ("close", "<f8")])
 _DAY = np.dtype("<i4")
-_EVENT = "ticker string, day int, is_bar boolean, at long, id long, close double"
+_AROUND = [[(f"has_{bar}", "?"), (f"{bar}_at", "<i8"), (f"{bar}_close", "<f8")] for bar in BARS_AROUND]
+_TOLD = np.dtype([("day", _DAY), ("is_revised", "?"), *(field for fields in _AROUND for field in fields)])
 _STATE = "bars binary, days binary"
+_PACKED_EVENTS, _PACKED_ANSWERS = f"ticker string, {_STATE}", "ticker string, answers binary"
 _ANSWER = "ticker string, day int, is_revised boolean, " + ", ".join(
     f"has_{bar} boolean, {bar}_at long, {bar}_close double" for bar in BARS_AROUND
 )
@@ -44,8 +50,9 @@ def bars_around_days(asking: DataFrame, bars: DataFrame) -> DataFrame:
     """
     dated = usable_bars(bars).select("ticker", day_of("date").alias("day"), F.col("date").alias("at"), "id", "close")
     events = stack(dated, asking.select("ticker", "day")).dropna(subset=["ticker", "day"])
-    by_ticker = events.withColumn("day", F.unix_date("day")).mapInArrow(_reduce_to_days, _EVENT).groupBy("ticker")
-    answers = by_ticker.applyInPandasWithState(_update, _ANSWER, _STATE, "update", GroupStateTimeout.NoTimeout)
+    by_ticker = events.withColumn("day", F.unix_date("day")).mapInArrow(_pack_events, _PACKED_EVENTS).groupBy("ticker")
+    packed = by_ticker.applyInPandasWithState(_update, _PACKED_ANSWERS, _STATE, "update", GroupStateTimeout.NoTimeout)
+    answers = packed.mapInArrow(_unpack_answers, _ANSWER)
 
     def bar(name: str) -> Column:
         date, close = time_of_micros(F.col(f"{name}_at")), F.col(f"{name}_close")
@@ -66,24 +73,57 @@ def _reduce_to_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from events.take(distinct.index[~is_inner].to_numpy()).to_batches()
 
 
+def _pack_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce events to days, and these to a row per ticker with its `bars` and the `days` asked about."""
+    for events in _reduce_to_days(batches):
+        tickers, is_bar = events["ticker"].dictionary_encode(), events["is_bar"].to_numpy(zero_copy_only=False)
+        owners, n_tickers = tickers.indices.to_numpy(), len(tickers.dictionary)
+        bars = _records([events[name].to_numpy()[is_bar] for name in _BAR.names], _BAR)
+        days = events["day"].to_numpy().astype(_DAY)[~is_bar]
+        packed = {"bars": _packed(bars, owners[is_bar], n_tickers), "days": _packed(days, owners[~is_bar], n_tickers)}
+        yield pa.record_batch({"ticker": tickers.dictionary} | packed)
+
+
+def _packed(values: np.ndarray, owners: np.ndarray, n_owners: int) -> pa.Array:
+    order = np.argsort(owners, kind="stable")
+    values, offsets = values[order], np.searchsorted(owners[order], np.arange(n_owners + 1))
+    return pa.array([values[start:end].tobytes() for start, end in pairwise(offsets)], pa.binary())
+
+
+def _records(columns: list[np.ndarray], kind: np.dtype) -> np.ndarray:
+    records = np.empty(len(columns[0]), kind)
+    for name, column in zip(kind.names, columns):
+        records[name] = column
+    return records
+
+
+def _unpack_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _TICKERS_PER_SLICE):
+            some = batch.slice(start, _TICKERS_PER_SLICE)
+            packed = some["answers"].to_pylist()
+            owners = np.repeat(np.arange(len(some)), [len(own) // _TOLD.itemsize for own in packed])
+            answers = np.frombuffer(b"".join(packed), _TOLD)
+            columns = {name: answers[name].copy() for name in _TOLD.names}
+            yield pa.record_batch({"ticker": some["ticker"].take(owners)} | columns)
+
+
 def _update(key: tuple[str], batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     old_bars, old_days = map(np.frombuffer, state.get if state.exists else (b"", b""), (_BAR, _DAY))
     bars, asked = old_bars, old_days[:0]
     for events in batches:
-        is_bar = events["is_bar"].to_numpy()
-        arrived = np.rec.fromarrays([events[name].to_numpy()[is_bar] for name in _BAR.names], _BAR)
-        bars = _first_and_last_of_days(np.concatenate([bars, arrived]))
-        asked = np.union1d(asked, events["day"].to_numpy(_DAY)[~is_bar])
+        if arrived := b"".join(events["bars"]):
+            bars = _first_and_last_of_days(np.frombuffer(bars.tobytes() + arrived, _BAR))
+        asked = np.union1d(asked, np.frombuffer(b"".join(events["days"]), _DAY))
 
     days = np.union1d(old_days, asked)
     state.update((bars.tobytes(), days.astype(_DAY).tobytes()))
     (were_found, before), (are_found, now) = _look_up(old_bars, days), _look_up(bars, days)
     is_revised = np.isin(days, old_days) & ((were_found != are_found) | (before != now)).any(axis=0)
     told = is_revised | np.isin(days, asked)
-    answers = {"ticker": key[0], "day": days[told], "is_revised": is_revised[told]}
-    for name, is_found, found in zip(BARS_AROUND, are_found[:, told], now[:, told]):
-        answers |= {f"has_{name}": is_found, f"{name}_at": found["at"], f"{name}_close": found["close"]}
-    yield pd.DataFrame(answers)
+    around = (column for is_found, found in zip(are_found, now) for column in (is_found, found["at"], found["close"]))
+    answers = _records([days, is_revised, *around], _TOLD)[told]
+    yield pd.DataFrame({"ticker": [key[0]], "answers": [answers.tobytes()]})
 
 
 def _first_and_last_of_days(bars: np.ndarray) -> np.ndarray:

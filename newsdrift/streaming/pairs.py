@@ -20,7 +20,7 @@ from newsdrift.scratch import materialize
 from newsdrift.sources.layouts import MonthlyTable
 from newsdrift.sources.store import TIMED_RETURNS_KEY
 from newsdrift.streaming.asof_state import BARS_AROUND, bars_around_days
-from newsdrift.streaming.runner import Report, batch_notes, each_batch, log_counts
+from newsdrift.streaming.runner import Report, adaptive_plans, batch_notes, each_batch, log_counts
 
 _NEWS = record(article_id=LONG, ticker=STRING, published_at=TIME, sentiment=DOUBLE)
 _OUTCOME = record(FORWARD_RETURNS, status=STRING)
@@ -39,7 +39,11 @@ def pair_news_with_prices(
 
     def merge(batch: DataFrame, batch_id: int) -> dict:
         # Even a repeated batch must be read, and only once, for its state to be saved.
-        batch, pairs = materialize(batch), _pair_table(spark, output)
+        batch = materialize(batch)
+        with adaptive_plans(batch, spark):
+            return merge_into(_pair_table(spark, output), batch, batch_id)
+
+    def merge_into(pairs: MonthlyTable, batch: DataFrame, batch_id: int) -> dict:
         answers = batch.dropna(subset=["is_revised"]).select(*KEY, "is_revised", *BARS_AROUND)
         arrived = batch.dropna(subset=["article_id"]).select(*_WORDED).dropDuplicates(["article_id"])
         new = unseen(pairs, per_tag(with_sentiment(arrived, lexicon)).select(*_NEWS.names), pairs.key)

@@ -3,6 +3,7 @@
 import random
 from datetime import datetime, timedelta
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -89,3 +90,19 @@ def test_a_hot_ticker_sends_its_state_three_rows_a_day():
     batches = pa.table(events | {"close": [1.0] * 20_000}).to_batches(1000)
     sent = pa.Table.from_batches(list(asof_state._reduce_to_days(iter(batches))))
     assert sent.select(["is_bar", "id"]).to_pydict() == {"is_bar": [False, True, True], "id": [0, 1, 19_999]}
+
+
+def test_a_tickers_events_reach_its_state_as_one_row():
+    times = [at("2024-01-03") + timedelta(n) if n % 3 else None for n in range(600)]
+    events = {"ticker": ["A", "B"] * 300, "day": range(19725, 20325), "at": times, "id": range(600)}
+    (sent,) = asof_state._pack_events(iter(pa.table(events | {"close": [1.0] * 600}).to_batches(100)))
+    assert sorted(sent["ticker"].to_pylist()) == ["A", "B"]
+    for row in sent.to_pylist():
+        own = range("AB".index(row["ticker"]), 600, 2)
+        assert sorted(np.frombuffer(row["bars"], asof_state._BAR)["id"]) == [n for n in own if n % 3]
+        assert sorted(np.frombuffer(row["days"], asof_state._DAY)) == [19725 + n for n in own if not n % 3]
+
+
+def test_a_batch_writes_the_pairs_of_a_day_together(arrive, tmp_path):
+    assert arrive([article(id, f"T{id % 20}") for id in range(200)])["new"] == 200
+    assert len(files_below(tmp_path / "pairs" / "period=2024-01")) == 1
