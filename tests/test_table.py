@@ -1,5 +1,6 @@
 """Stop-safe writes of plain Parquet, and the readers of written datasets."""
 
+from collections import Counter
 from pathlib import Path
 
 import pandas as pd
@@ -11,6 +12,7 @@ from newsdrift.plans.maintenance import list_unused
 from newsdrift.schemas import CHANGE, DOUBLE, LONG, STRING, record
 from newsdrift.sources import files
 from newsdrift.sources.inputs import read_dataset
+from newsdrift.sources.layouts import keep_by_month, keep_in_buckets, open_table
 from newsdrift.sources.table import Table
 from tests.support import frame, pairs, plan_of, write_rows
 
@@ -141,3 +143,34 @@ def test_texts_take_less_room_than_in_a_plain_write(spark, tmp_path):
     plain, table = Table(spark, f"{tmp_path}/plain"), Table(spark, f"{tmp_path}/table")
     assert table.replace(rows) == 20_000 and table.read().exceptAll(rows).isEmpty()
     assert table.size_of(table.file_names) < 0.75 * plain.size_of(plain.file_names)
+
+
+def test_a_large_update_broadcasts_a_bit_per_row_and_none_of_its_keys(spark, tmp_path, monkeypatch):
+    table, broadcast, n_sent = Table(spark, str(tmp_path / "table"), SCHEMA, ["id"]), F.broadcast, []
+    table.replace(spark.range(0, 384_000, 1, 3).withColumn("name", F.lit("old")))
+    last_file = table.file_names[-1]
+    monkeypatch.setattr(F, "broadcast", lambda rows: n_sent.append(rows.count()) or broadcast(rows))
+
+    assert table.update(spark.range(0, 256_000, 2).withColumn("name", F.lit("new"))) == 128_000
+    assert n_sent == [256_000 // 64] and last_file in table.file_names
+    assert pairs(table.read(), "id", "name") == {n: "old" if n % 2 or n >= 256_000 else "new" for n in range(384_000)}
+
+
+@pytest.mark.parametrize("layout, max_words", [("plain", 0), ("monthly", 1000), ("bucketed", 1000)])
+def test_rows_found_by_their_places_are_those_with_the_keys(spark, tmp_path, monkeypatch, layout, max_words):
+    monkeypatch.setattr("newsdrift.sources.table.MAX_BROADCAST_REVISIONS", 0)
+    monkeypatch.setattr("newsdrift.sources.table.MAX_BROADCAST_KEYS", max_words)
+    location, day = str(tmp_path / "my table"), "date'2024-01-01' + int(id % 50) AS day"
+    if layout == "monthly":
+        keep_by_month(spark, location, "day")
+    if layout == "bucketed":
+        keep_in_buckets(spark, location, ["id"], 2)
+    rows = spark.range(0, 400, 1, 2).selectExpr("nullif(id % 200, 7) AS id", "'old' AS name", day, "id AS undeclared")
+    open_table(spark, location).replace(rows)
+
+    table = open_table(spark, location, rows.drop("undeclared").schema, ["id"])
+    change = f"if(id % 2 = 0, 'updated', 'deleted') AS {CHANGE}"
+    table.merge(spark.range(0, 200, 3).selectExpr("id", "'new' AS name", day, change))
+    kept = [(row.id, "old", row.undeclared) for row in rows.collect() if row.id is None or row.id % 3]
+    found = table.read_files(table.file_names, undeclared=True).select("id", "name", "undeclared").collect()
+    assert Counter(map(tuple, found)) == Counter(kept + [(id, "new", None) for id in range(0, 200, 6)])
