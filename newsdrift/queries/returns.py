@@ -49,7 +49,7 @@ def update_returns_incrementally(spark: SparkSession, data_dir: str) -> DataFram
 def returns_preview(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
     """The first rows of the returns dataset in its written order, for a look at it without writing it."""
     articles, prices = tables(spark, data_dir, "articles", "prices")
-    return returns.returns_dataset(articles, prices).limit(limit)
+    return returns.returns_dataset(articles, prices, limit)
 
 
 def closes_around_articles(spark: SparkSession, data_dir: str) -> DataFrame:

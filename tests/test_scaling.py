@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether they hold on a cluster."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -8,15 +9,18 @@ from pyspark.sql import functions as F
 
 from newsdrift.operators.linking import with_mentioned_tickers
 from newsdrift.operators.merge import narrow_to_batch, with_ids
-from newsdrift.operators.returns import forward_returns, returns_over_trading_days
+from newsdrift.operators.returns import DATASET_ORDER, forward_returns, returns_dataset, returns_over_trading_days
 from newsdrift.operators.sentiment import score_articles
 from newsdrift.operators.staleness import StaleRange
 from newsdrift.operators.tags import co_mentions, per_tag
+from newsdrift.plans.datasets import build_returns
+from newsdrift.plans.loading import insert_unseen
 from newsdrift.queries.catalog import all_queries
 from newsdrift.queries.views import tables
-from newsdrift.schemas import ARTICLES, PRICES
+from newsdrift.schemas import ARTICLES, PRICES, RETURNS
 from newsdrift.scratch import shared_folder
-from tests.support import article, bars, frame, pairs, plan_of, write_data_dir
+from newsdrift.sources.table import Table
+from tests.support import article, bars, frame, pairs, plan_of, rows_of, write_data_dir
 
 # Queries with the number of times that their plan may hand texts to Python.
 PYTHON_PASSES = {
@@ -67,6 +71,53 @@ def test_one_tickers_articles_of_one_day_are_spread_over_all_tasks(spark, config
     assert max(rows_by_task.values()) < 1000
 
 
+def test_the_written_returns_are_not_shuffled_between_their_join_and_their_sort(spark, tmp_path, monkeypatch):
+    articles = [article(number, title="News") for number in range(100)]
+    store = write_data_dir(tmp_path, articles=articles, prices=bars({"2024-01-03": 10, "2024-01-04": 11}))
+    save, plans = Table._save, []
+    monkeypatch.setattr(Table, "_save", lambda table, rows, to: plans.append(plan_of(rows)) or save(table, rows, to))
+    assert build_returns(spark, store, f"{tmp_path}/returns")["rows"] == 100
+    after_join, before_join = plans[0].split("Join")
+    assert "Sort" in after_join and "Exchange" not in after_join
+    assert not re.search("hashpartitioning.*_range", before_join)
+
+
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_a_busy_day_is_cut_into_ranges_that_keep_every_return_and_the_order(spark, configure, monkeypatch, adaptive):
+    configure("spark.sql.adaptive.enabled", adaptive)
+    monkeypatch.setattr("newsdrift.operators.ranges._ROWS_PER_RANGE", 100)
+    monkeypatch.setattr("newsdrift.operators.ranges._SAMPLED_PER_RANGE", 30)
+    times = [None, "0001-01-01", "2024-01-03 09:00:00.000001", "2024-01-04", "2024-03-10 02:30", "9999-12-31"]
+    busy = [article(number) for number in range(1200)]
+    others = [article(-number, "É,a,A,a,B", times[number % 6]) for number in range(1, 181)]
+    closes = {"2024-01-03": 10, "2024-01-04": 11, "2024-01-08": 12, "2024-03-11": 13}
+    articles = frame(spark, ARTICLES, busy + others)
+    prices = frame(spark, PRICES, bars(closes) + bars(closes, "a", 11) + bars(closes, "É", 21))
+
+    found = rows_of(returns_dataset(articles, prices).withColumn("task", F.spark_partition_id()))
+    rows_by_task = Counter(row.pop("task") for row in found)
+    expected = forward_returns(per_tag(articles, repeats=True), prices).select(*RETURNS.names).orderBy(*DATASET_ORDER)
+    assert found == rows_of(expected) and len(found) == 1560
+    assert max(rows_by_task.values()) < 200
+    assert rows_of(returns_dataset(articles, prices, limit=7)) == found[:7]
+
+
+def test_a_load_sorts_urls_by_their_hash_and_keeps_those_that_share_one(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    urls = spark.range(300_000).selectExpr("concat('https://news.example/', md5(string(id))) AS url")
+    colliding = urls.groupBy(F.hash("url")).agg(F.collect_list("url").alias("urls")).where("size(urls) = 2")
+    stored, *unseen = [url for row in colliding.take(2) for url in row.urls]
+    table = Table(spark, f"{tmp_path}/articles", ARTICLES, ["id"])
+    table.replace(frame(spark, ARTICLES, [article(1, url=stored)]))
+
+    save, plans = Table._save, []
+    monkeypatch.setattr(Table, "_save", lambda table, rows, to: plans.append(plan_of(rows)) or save(table, rows, to))
+    landed = frame(spark, ARTICLES, [article(number, url=url) for number, url in enumerate([stored, *unseen] * 2)])
+    assert insert_unseen(table, landed.withColumnRenamed("id", "arrival"), ["url"]) == 3
+    assert set(pairs(table.read(), "url", "id")) == {stored, *unseen}
+    assert "SortMergeJoin" in plans[0] and "Sort [url" not in plans[0]
+
+
 def test_new_ids_are_unused_nearly_dense_and_independent_of_the_partitioning(spark):
     rows, stored = spark.range(20_000).select(F.col("id").cast("string").alias("url")), spark.range(500)
     ids = pairs(with_ids(rows, stored, ["url"]), "id", "url")
